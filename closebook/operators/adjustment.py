@@ -25,6 +25,11 @@ def _adjusts() -> Column:
     return F.expr("coalesce(ratio_value > 0, false)") & affects_factor("event_type")
 
 
+def _rounded_factor(product: Column) -> Column:
+    """Rounds half up. Cutting to 15 digits first lets an exact tie round up even if the product fell just short of it."""
+    return F.round(F.format_string("%.14e", product).cast("double"), FACTOR_PLACES)
+
+
 def adjusting_events(events: DataFrame) -> DataFrame:
     """The dated events with a positive ratio and a type that moves prices. Each stored row counts, twins too."""
     return dated_events(events).where(_adjusts())
@@ -44,7 +49,7 @@ def factor_steps(adjusting: DataFrame) -> DataFrame:
         "instrument_id",
         F.expr("event_date AS valid_from"),
         F.lead("event_date").over(by_date).alias("valid_to"),
-        F.round(F.product("ratio").over(by_date), FACTOR_PLACES).alias("adjustment_factor"),
+        _rounded_factor(F.product("ratio").over(by_date)).alias("adjustment_factor"),
         F.sum("events").over(by_date).cast("int").alias("event_count"),
     )
 
@@ -126,7 +131,7 @@ def factors_on(events: DataFrame, cut_off: date) -> DataFrame:
     product = F.product(F.when(applied, F.col("ratio_value").cast("double")).otherwise(1.0))
     return judged.groupBy("instrument_id").agg(
         F.count("*").alias("stored_events"),
-        F.round(product, FACTOR_PLACES).alias("cumulative_factor"),
+        _rounded_factor(product).alias("cumulative_factor"),
         F.count_if(applied).alias("applied_events"),
         F.min(F.when(~applied, F.col("adjusts_on"))).alias("next_event_date"),
     )
