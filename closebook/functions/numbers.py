@@ -1,4 +1,8 @@
-"""Comparisons of computed doubles that ignore floating-point noise."""
+"""Comparisons of computed doubles that ignore floating-point noise.
+
+Spark's ``round`` converts every value to a decimal and back, which costs more than the windows that feed it. These
+expressions stay in doubles.
+"""
 
 from __future__ import annotations
 
@@ -10,14 +14,13 @@ COMPARED_PLACES = 9
 NEGLIGIBLE = 10.0**-COMPARED_PLACES
 
 
-def comparable(value: Column | str) -> Column:
-    """The value as it is ranked and compared."""
-    return F.round(value, COMPARED_PLACES)
+def comparable(value: str, places: int = COMPARED_PLACES) -> Column:
+    """The SQL expression ``value`` as it is ranked and compared: rounded, with halves away from zero."""
+    scaled = f"(({value}) * 1e{places})"
+    rounded_inward = f"({scaled} - rint({scaled})) * signum({scaled}) = 0.5D"
+    return F.expr(f"(rint({scaled}) + IF({rounded_inward}, signum({scaled}), 0)) / 1e{places}")
 
 
 def exceeds(value: str, limit: float) -> Column:
-    """Whether the SQL expression ``value``, once rounded, is above ``limit``.
-
-    Moving the limit by half a unit gives the same answer as rounding, without a decimal conversion for every row.
-    """
-    return F.expr(f"{value} >= {round(limit + NEGLIGIBLE / 2, COMPARED_PLACES + 1)!r}D")
+    """Whether the SQL expression ``value``, once rounded, is above ``limit``."""
+    return comparable(value) > limit

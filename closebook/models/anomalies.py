@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.operators.features import benchmark_closes, instrument_series
+from closebook.operators.features import benchmark_closes
+from closebook.operators.rolling import instrument_series
 from closebook.operators.validation import breaks_ohlc, negative_cells
 from closebook.sources.tables import Table
 

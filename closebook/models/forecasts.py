@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from closebook.config import FeatureSpec
 from closebook.functions.numbers import comparable
-from closebook.operators.features import instrument_series
 from closebook.operators.ordering import with_ranks
+from closebook.operators.rolling import instrument_series, rolling_moments, rolling_sum, sample_deviation, with_rolling
 from closebook.plans.context import JobContext
 from closebook.research.cross_section import information_coefficients, with_forward_return
 from closebook.session import materialize
@@ -39,21 +39,20 @@ _LARGEST_MOVE = 0.15
 _VOLATILITY_FLOOR = 0.001
 
 
-def _trailing_mean(value: str, bars: int | None = None) -> Column:
-    start = Window.unboundedPreceding if bars is None else 1 - bars
-    return F.avg(F.expr(value)).over(instrument_series().rowsBetween(start, Window.currentRow))
+def _mean_so_far(value: str) -> Column:
+    return F.avg(F.expr(value)).over(instrument_series().rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
 def _with_moves(screened: DataFrame) -> DataFrame:
-    return screened.selectExpr("*", f"signum(bar_return) * least(abs(bar_return), {_LARGEST_MOVE}D) AS move")
+    return screened.selectExpr("*", f"coalesce(signum(bar_return), 0) * least(abs(bar_return), {_LARGEST_MOVE}D) AS move")
 
 
-def _cases(screened: DataFrame, horizon: int, cut_off: date, columns: dict[str, Column]) -> DataFrame:
+def _cases(screened: DataFrame, horizon: int, cut_off: date, columns: Sequence[str]) -> DataFrame:
     """The members with all core features, with the given columns and the flags ``trains`` and ``scored``."""
     known_on = F.lead("trade_date", horizon).over(instrument_series())
     roles = {"trains": F.coalesce(known_on < cut_off, F.lit(False)), "scored": F.col("snapshot_date") >= cut_off}
     complete = " AND ".join(f"{name} IS NOT NULL" for name in FeatureSpec().measures)
-    cases = screened.withColumns({**columns, **roles}).where(f"included_flag AND {complete} AND (trains OR scored)")
+    cases = screened.withColumns(roles).where(f"included_flag AND {complete} AND (trains OR scored)")
     return materialize(cases.selectExpr("snapshot_date", "instrument_id", *columns, *roles))
 
 
@@ -89,13 +88,10 @@ def forward_return_scores(context: JobContext, screened: DataFrame, cut_off: dat
     Inputs and outcome are standardised on each date, which removes the market's own move. The inputs overlap and are
     noisy, so a strong ridge penalty blends them instead of playing one against another.
     """
-    signals = {
-        "drift_20": _trailing_mean("move", 20),
-        "drift_60": _trailing_mean("move", 60),
-        "momentum": F.expr("tanh(2 * ret_60d)"),
-    }
-    bars = _with_moves(with_forward_return(screened, HORIZON_BARS))
-    cases = _cases(bars, HORIZON_BARS, cut_off, {**signals, **{name: F.col(name) for name in ("forward_return", "ret_60d")}})
+    signals = ("drift_20", "drift_60", "momentum")
+    bars = with_rolling(_with_moves(screened), drift_20=rolling_sum("move", 20), drift_60=rolling_sum("move", 60))
+    bars = with_forward_return(bars, HORIZON_BARS).selectExpr("*", "tanh(2 * ret_60d) AS momentum")
+    cases = _cases(bars, HORIZON_BARS, cut_off, [*signals, "forward_return", "ret_60d"])
     cases = cases.selectExpr("*", "IF(trains, tanh(2 * forward_return), NULL) AS outcome")
     scales = cases.groupBy("snapshot_date").agg(
         *(F.expr(f"struct(avg({name}) AS mean, stddev_pop({name}) AS deviation) AS {name}_scale") for name in (*signals, "outcome"))
@@ -130,20 +126,21 @@ def volatility_forecasts(context: JobContext, screened: DataFrame, cut_off: date
 
     This is a heterogeneous autoregression (Corsi, 2009) in logarithms, so it aims at the median outcome.
     """
-    ahead = instrument_series().rowsBetween(1, HORIZON_BARS)
-    realised = F.when(F.count("bar_return").over(ahead) == HORIZON_BARS, F.stddev_samp("bar_return").over(ahead))
-    sizes = {f"size_{bars or 'all'}": _trailing_mean("abs(move)", bars) for bars in (5, 20, None)}
-    columns = {**sizes, "vol_20d": F.col("vol_20d"), "realised_volatility": realised}
+    recent = {f"size_{bars}": rolling_sum(f"abs(move) / {bars}", bars) for bars in (5, 20)}
+    sizes = [*recent, "size_all"]
+    realised = F.lead(sample_deviation("bar_return", HORIZON_BARS), HORIZON_BARS).over(instrument_series())
+    bars = with_rolling(_with_moves(screened), **recent, **rolling_moments("bar_return", HORIZON_BARS))
+    bars = bars.withColumns({"size_all": _mean_so_far("abs(move)"), "realised_volatility": realised})
     predicted = _fit_and_score(
         context,
         "volatility",
         GeneralizedLinearRegression(regParam=1e-4),
-        _cases(_with_moves(screened), HORIZON_BARS, cut_off, columns),
+        _cases(bars, HORIZON_BARS, cut_off, [*sizes, "vol_20d", "realised_volatility"]),
         label=f"ln(IF(realised_volatility > {_LARGEST_MOVE}D, {_LARGEST_MOVE}D, realised_volatility) + {_VOLATILITY_FLOOR}D)",
         inputs=[f"ln({name} + {_VOLATILITY_FLOOR}D)" for name in sizes],
         untrained=f"ln(vol_20d + {_VOLATILITY_FLOOR}D)",
     )
-    forecast = comparable(F.expr(f"greatest(exp(least(prediction, 0)) - {_VOLATILITY_FLOOR}D, 0)"))
+    forecast = comparable(f"greatest(exp(least(prediction, 0)) - {_VOLATILITY_FLOOR}D, 0)")
     forecasts = predicted.select("snapshot_date", "instrument_id", "vol_20d", "realised_volatility", forecast.alias("forecast"))
     quality = forecasts.selectExpr(
         "'mean_absolute_error' AS measure",
@@ -166,14 +163,13 @@ def exit_probabilities(context: JobContext, screened: DataFrame, cut_off: date)
     ahead = instrument_series().rowsBetween(1, EXIT_BARS)
     columns = {
         "exits": F.when(F.count("*").over(ahead) == EXIT_BARS, ~F.min("included_flag").over(ahead)),
-        "adv_20d": F.col("adv_20d"),
         "usual_room": F.expr(f"log1p(greatest(adv_20d, 0)) - log1p({spec.min_turnover})"),
         "todays_room": F.expr(f"log1p(greatest(turnover, 0)) - log1p({spec.min_turnover})"),
-        "price_room": F.expr(f"log1p(adj_close) - log1p({spec.min_price})") / (_trailing_mean("abs(move)") + _VOLATILITY_FLOOR),
-        "excluded_lately": _trailing_mean("IF(included_flag, 0D, 1D)", 20),
-        "excluded_ever": _trailing_mean("IF(included_flag, 0D, 1D)"),
+        "price_room": F.expr(f"log1p(adj_close) - log1p({spec.min_price})") / (_mean_so_far("abs(move)") + _VOLATILITY_FLOOR),
+        "excluded_ever": _mean_so_far("IF(included_flag, 0D, 1D)"),
     }
-    cases = _cases(_with_moves(screened), EXIT_BARS, cut_off, columns)
+    bars = with_rolling(_with_moves(screened), excluded_lately=rolling_sum("IF(included_flag, 0, 1) / 20", 20))
+    cases = _cases(bars.withColumns(columns), EXIT_BARS, cut_off, [*columns, "excluded_lately", "adv_20d"])
     base_rate = cases.where("trains").selectExpr("coalesce(avg(CAST(exits AS DOUBLE)), 0.5D)").first()[0]
     rooms = ["least(usual_room, 2)", "least(todays_room, 2)", "least(price_room, 8)"]
     predicted = _fit_and_score(

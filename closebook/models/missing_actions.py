@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from closebook.functions.event_types import canonical_event_type
 from closebook.operators.adjustment import adjusting_events
 from closebook.operators.bar_audit import PRICE_LIMIT
-from closebook.operators.features import instrument_series
 from closebook.operators.relational import first_per_key, lookup
+from closebook.operators.rolling import instrument_series
 from closebook.research.series import priced
 
 # Shares after per share before, for the usual splits and consolidations.

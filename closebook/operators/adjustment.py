@@ -16,6 +16,7 @@ from closebook.functions.event_types import affects_factor, canonical_event_type
 from closebook.operators.actions import dated_events
 from closebook.operators.bars import BAR_KEY, current_bars, in_traded_markets, traded_keys
 from closebook.operators.ordering import running_product, running_sum, with_running
+from closebook.operators.relational import lookup
 
 FACTOR_PLACES = 10
 PRICES = ("open", "high", "low", "close")
@@ -173,10 +174,10 @@ def stale_bars(raw: DataFrame, old_events: DataFrame, new_events: DataFrame) ->
         daily_ratios(new)
         .join(before, ["instrument_id", "event_date"], "full")
         .where("NOT (ratio <=> old_ratio AND events <=> old_events)")
-        .groupBy(F.expr("instrument_id AS changed_instrument"))
+        .groupBy("instrument_id")
         .agg(F.expr("min(event_date) AS changed_from"))
     )
-    affected = raw.join(changes, F.expr("instrument_id = changed_instrument AND trade_date >= changed_from"), "left_semi")
+    affected = lookup(raw, changes, ["instrument_id"], "left_semi", where=F.expr("trade_date >= changed_from"))
     as_stored = with_factors(current_bars(affected), old).withColumnsRenamed(
         {"adjustment_factor": "old_factor", "event_count": "old_event_count"}
     )

@@ -11,9 +11,9 @@ from closebook.functions.numbers import exceeds
 from closebook.functions.text import slug
 from closebook.operators.bars import BAR_KEY, in_traded_markets, traded_keys
 from closebook.operators.calendar import open_dates
-from closebook.operators.features import instrument_series, simple_return
 from closebook.operators.instruments import listed_spans
 from closebook.operators.relational import lookup, union_all
+from closebook.operators.rolling import instrument_series, simple_return
 from closebook.operators.validation import is_covered
 from closebook.sources.tables import Table
 

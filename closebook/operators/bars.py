@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.config import INDEX_FAMILIES, TRADED_MARKETS
-from closebook.operators.relational import first_per_key
+from closebook.operators.relational import first_per_key, lookup
 from closebook.sources.tables import INDEX_BARS, RAW_PRICES
 
 BAR_KEY = ("instrument_id", "trade_date")
@@ -16,6 +16,7 @@ BAR_SOURCE = "KRX"
 BAR_VALUES = ("open", "high", "low", "close", "volume", "turnover", "market_cap", "shares_outstanding")
 # Of several versions of a bar, the one that sorts last by these columns, with nulls first, is current.
 VERSION_ORDER = ("ingested_at", "market_code", *BAR_VALUES, "data_source")
+_VERSION = f"struct({', '.join(VERSION_ORDER)})"
 
 
 def in_traded_markets(bars: DataFrame) -> DataFrame:
@@ -47,30 +48,30 @@ def current_bars(raw: DataFrame) -> DataFrame:
 
     From here on an instrument has at most one row per date, which is what bounds every window over its history.
     """
-    return first_per_key(in_traded_markets(raw), BAR_KEY, [F.expr(f"struct({', '.join(VERSION_ORDER)})").desc()])
+    latest = in_traded_markets(raw).groupBy(*BAR_KEY).agg(F.expr(f"max({_VERSION}) AS bar"))
+    return latest.selectExpr(*(name if name in BAR_KEY else f"bar.{name}" for name in RAW_PRICES.columns))
 
 
-def current_bars_with_versions(raw: DataFrame) -> DataFrame:
-    """The current bars, each with its number of ``versions`` and ``distinct_closes`` and its ``first_ingested_at``."""
-    by_close = in_traded_markets(raw).groupBy(*BAR_KEY, "close").agg(
-        F.expr(f"max(struct({', '.join(VERSION_ORDER)})) AS bar"),
+def repeated_keys(raw: DataFrame) -> DataFrame:
+    """Each instrument and date with several rows: its ``versions``, ``distinct_closes`` and ``first_ingested_at``."""
+    counted = in_traded_markets(raw).groupBy(*BAR_KEY).agg(
         F.expr("count(*) AS versions"),
+        F.expr("count(DISTINCT close) AS distinct_closes"),
         F.expr("min(ingested_at) AS first_ingested_at"),
     )
-    by_key = by_close.groupBy(*BAR_KEY).agg(
-        F.expr("max(bar) AS bar"),
-        F.expr("sum(versions) AS versions"),
-        F.expr("count(*) AS distinct_closes"),
-        F.expr("min(first_ingested_at) AS first_ingested_at"),
-    )
-    return by_key.selectExpr(*BAR_KEY, "bar.*", "versions", "distinct_closes", "first_ingested_at")
+    return counted.where("versions > 1")
+
+
+def with_version_counts(current: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Adds the counts of :func:`repeated_keys` to the current bars; any other bar is its own single version."""
+    counted = current.join(repeated, list(BAR_KEY), "left").fillna(1, ["versions", "distinct_closes"])
+    return counted.withColumn("first_ingested_at", F.coalesce("first_ingested_at", "ingested_at"))
 
 
-def superseded_bars(raw: DataFrame, versioned: DataFrame) -> DataFrame:
-    """The traded markets' rows that are left once one copy of each current bar is taken out."""
-    repeated = versioned.where("versions > 1")
-    candidates = in_traded_markets(raw).join(repeated.selectExpr(*BAR_KEY), list(BAR_KEY), "left_semi")
-    return RAW_PRICES.conform(candidates).exceptAll(RAW_PRICES.conform(repeated))
+def superseded_bars(raw: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The rows of the repeated keys that are left once one copy of each current bar is taken out."""
+    versions = lookup(in_traded_markets(raw), repeated, BAR_KEY, "left_semi")
+    return versions.exceptAll(current_bars(versions))
 
 
 def traded_keys(raw: DataFrame) -> DataFrame:

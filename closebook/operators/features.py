@@ -8,7 +8,6 @@ build per date.
 from __future__ import annotations
 
 from datetime import date
-from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,16 +16,17 @@ from closebook.config import FeatureSpec, UniverseSpec
 from closebook.functions.dates import first_of_month
 from closebook.operators.bars import in_index_families, index_closes
 from closebook.operators.instruments import active
+from closebook.operators.rolling import (
+    instrument_series,
+    rolling_max,
+    rolling_moments,
+    rolling_sum,
+    sample_deviation,
+    simple_return,
+    with_rolling,
+)
 from closebook.operators.universe import universe_snapshots
 
-# Spark rescans a sliding frame for every row, so a longer maximum than this is taken over the maxima of short frames.
-_LONGEST_PLAIN_MAXIMUM = 40
-
-
-def instrument_series() -> WindowSpec:
-    """An instrument's bars in date order."""
-    return Window.partitionBy("instrument_id").orderBy("trade_date")
-
 
 def history_start(day: date, spec: FeatureSpec) -> date | None:
     """The earliest date that the features of ``day`` may use, or ``None`` if there is no limit."""
@@ -44,20 +44,6 @@ def _reaches_back(bars: int, series: WindowSpec) -> Column:
     return F.lag("trade_date", bars).over(series) >= F.col("history_start")
 
 
-def simple_return(price: str, bars: int, series: WindowSpec) -> Column:
-    """The price over the one that many rows earlier, minus 1; null without such a row or if its price is zero."""
-    return F.try_divide(price, F.lag(price, bars).over(series)) - 1
-
-
-def _with_previous_high(bars: DataFrame, length: int, series: WindowSpec) -> DataFrame:
-    block = length if length <= _LONGEST_PLAIN_MAXIMUM else isqrt(length)
-    highs = bars.withColumn("previous_high", F.max("adj_close").over(series.rowsBetween(-block, -1)))
-    if block == length:
-        return highs
-    offsets = sorted({*range(0, length - block, block), length - block})
-    return highs.withColumn("previous_high", F.greatest(*(F.lag("previous_high", n).over(series) for n in offsets)))
-
-
 def with_features(adjusted: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """Adds the features that come from an instrument's own adjusted bars, named as in ``spec``.
 
@@ -65,23 +51,28 @@ def with_features(adjusted: DataFrame, spec: FeatureSpec = FeatureSpec()) -> Dat
     false rather than null.
     """
     series = instrument_series()
-
-    def over_last(bars: int, aggregate, value: str, oldest: int) -> Column:
-        frame = series.rowsBetween(1 - bars, Window.currentRow)
-        complete = _reaches_back(oldest, series) & (F.count(value).over(frame) == bars)
-        return F.when(complete, aggregate(value).over(frame))
-
-    values = [
-        *(F.when(_reaches_back(n, series), simple_return("adj_close", n, series)) for n in spec.return_bars),
-        over_last(spec.volatility_bars, F.stddev_samp, "bar_return", spec.volatility_bars),
-        over_last(spec.turnover_bars, F.avg, "turnover", spec.turnover_bars - 1),
+    folds = {
+        **rolling_moments("bar_return", spec.volatility_bars),
+        "turnover_sum": rolling_sum("turnover", spec.turnover_bars),
+        "previous_high": rolling_max("previous_close", spec.breakout_bars),
+    }
+    # Each measure with how many bars back the oldest bar lies that it needs.
+    measures = [
+        *((simple_return("adj_close", bars, series), bars) for bars in spec.return_bars),
+        (sample_deviation("bar_return", spec.volatility_bars), spec.volatility_bars),
+        (F.col("turnover_sum") / spec.turnover_bars, spec.turnover_bars - 1),
     ]
+    columns = {name: F.when(_reaches_back(bars, series), value) for name, (value, bars) in zip(spec.measures, measures)}
     breakout = _reaches_back(spec.breakout_bars, series) & F.expr("adj_close >= previous_high")
-    prepared = _with_history_start(adjusted, spec).withColumn("bar_return", simple_return("adj_close", 1, series))
+    prepared = (
+        _with_history_start(adjusted, spec)
+        .withColumn("previous_close", F.lag("adj_close").over(series))
+        .selectExpr("*", "try_divide(adj_close, previous_close) - 1 AS bar_return")
+    )
     return (
-        _with_previous_high(prepared, spec.breakout_bars, series)
-        .withColumns({**dict(zip(spec.measures, values)), spec.breakout: F.coalesce(breakout, F.lit(False))})
-        .drop("history_start", "previous_high")
+        with_rolling(prepared, **folds)
+        .withColumns({**columns, spec.breakout: F.coalesce(breakout, F.lit(False))})
+        .drop("history_start", "previous_close", *folds)
     )
 
 

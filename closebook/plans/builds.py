@@ -32,22 +32,12 @@ from closebook.plans.context import (
     JobRun,
     Outcome,
 )
-from closebook.session import materialize
+from closebook.session import materialize, stage
 from closebook.sources import tables
 from closebook.sources.tables import Table
 
 CHECK_KEY = ("target_date", "data_domain", "check_name", "run_id")
 WITHDRAWN_NOTE = "rerun_not_finished"
-# What the builds need of the adjusted bars, for a caller that computes them once for all.
-SHARED_COLUMNS = (
-    *bars.BAR_KEY,
-    *(f"adj_{price}" for price in adjustment.PRICES),
-    "market_code",
-    "asset_type",
-    "turnover",
-    "adjustment_factor",
-    "event_count",
-)
 
 
 def traded_dates(context: JobContext) -> list[date]:
@@ -67,6 +57,13 @@ def adjusted_on(context: JobContext, dates: Collection[date]) -> DataFrame:
     return adjustment.adjusted_bars(warehouse.read_slices(tables.RAW_PRICES, dates), warehouse.read(tables.EVENTS))
 
 
+def shared_bars(context: JobContext, dates: Collection[date]) -> DataFrame:
+    """What the builds need of the dates' adjusted bars, computed once and saved for a caller that runs several."""
+    prices = (f"adj_{price}" for price in adjustment.PRICES)
+    needed = (*bars.BAR_KEY, *prices, "market_code", "asset_type", "turnover", "adjustment_factor", "event_count")
+    return stage(adjusted_on(context, dates).selectExpr(*needed), "adjusted")
+
+
 def validate(
     context: JobContext, dates: Collection[date], roster: DataFrame | None = None, run_id: int | None = None
 ) -> JobRun:

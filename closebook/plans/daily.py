@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import cache
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,7 @@ from closebook.plans.context import (
     Outcome,
     worst_status,
 )
-from closebook.session import local_frame, materialize
+from closebook.session import concurrently, local_frame, materialize
 from closebook.sources.feeds import CALENDAR_FEED, INDEX_FEED, INSTRUMENT_FEED, PRICE_FEED
 from closebook.sources.payloads import ParsedFeed
 from closebook.sources.tables import INSTRUMENTS
@@ -70,7 +70,7 @@ class DailyFeeds(NamedTuple):
     @classmethod
     def parse(cls, context: JobContext, dates: Sequence[date]) -> DailyFeeds:
         feeds = (CALENDAR_FEED, INSTRUMENT_FEED, PRICE_FEED, INDEX_FEED)
-        return cls(*(loads.parse_feed(context, feed, dates) for feed in feeds))
+        return cls(*concurrently(context.spark, *(partial(loads.parse_feed, context, feed, dates) for feed in feeds)))
 
 
 def run_date(context: JobContext, target_date: date | str) -> DataFrame:
@@ -101,7 +101,7 @@ def run_steps(
 
     @cache
     def adjusted() -> DataFrame:
-        return materialize(builds.adjusted_on(context, dates).selectExpr(*builds.SHARED_COLUMNS))
+        return builds.shared_bars(context, dates)
 
     work: dict[Job, Callable[[list[date]], JobRun]] = {
         SYNC_CALENDAR: lambda days: loads.sync_calendar(context, feeds.calendar.only(days)),

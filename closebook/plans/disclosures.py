@@ -11,7 +11,7 @@ from closebook.functions.dates import days_between
 from closebook.operators import actions, adjustment, bars, calendar, instruments
 from closebook.plans import loads
 from closebook.plans.context import JobContext
-from closebook.session import local_frame, materialize
+from closebook.session import concurrently, local_frame, materialize
 from closebook.sources import tables
 from closebook.sources.feeds import ACTION_FEED
 from closebook.sources.tables import Table
@@ -46,10 +46,14 @@ def restate(context: JobContext, old_events: DataFrame) -> DataFrame:
     version = context.settings.adjustment.factor_version
     stale = materialize(adjustment.stale_bars(warehouse.read(tables.RAW_PRICES), old_events, warehouse.read(tables.EVENTS)))
     dates = calendar.distinct_dates(stale)
-    warehouse.upsert(tables.FACTORS, adjustment.factor_rows(stale, version, now), bars.BAR_KEY, dates, name=version)
-    warehouse.upsert(tables.ADJUSTED_PRICES, adjustment.adjusted_rows(stale, version, now), bars.BAR_KEY, dates)
+    factors, prices = adjustment.factor_rows(stale, version, now), adjustment.adjusted_rows(stale, version, now)
     reruns = stale.groupBy("trade_date").agg(F.count("*").alias("stale_bars"), F.lit(now).alias("noted_at"))
-    warehouse.replace(SNAPSHOT_RERUNS, reruns, dates)
+    concurrently(
+        context.spark,
+        lambda: warehouse.upsert(tables.FACTORS, factors, bars.BAR_KEY, dates, name=version),
+        lambda: warehouse.upsert(tables.ADJUSTED_PRICES, prices, bars.BAR_KEY, dates),
+        lambda: warehouse.replace(SNAPSHOT_RERUNS, reruns, dates),
+    )
     return stale
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -28,10 +29,11 @@ from closebook.plans.context import (
     JobRun,
     Outcome,
 )
-from closebook.session import materialize
+from closebook.session import concurrently, materialize
 from closebook.sources import tables
 from closebook.sources.feeds import FEEDS, Feed
 from closebook.sources.payloads import ParsedFeed, payloads_of, read_entries, rejects
+from closebook.sources.tables import Table
 
 MERGE_NOTES = ("merge_action",)
 
@@ -98,9 +100,12 @@ def sync_instruments(context: JobContext, parsed: ParsedFeed) -> JobRun:
         taken_ids = union_all(warehouse.read(table).selectExpr("instrument_id") for table in dependants)
         merged = instruments.merge_master(warehouse.read(tables.INSTRUMENTS), records, now, taken_ids)
         master = run.written[tables.INSTRUMENTS] = warehouse.overwrite(tables.INSTRUMENTS, merged, notes=MERGE_NOTES)
-        for table, merge in dependants.items():
-            merged = merge(warehouse.read(table), records, master, now)
-            run.written[table] = warehouse.overwrite(table, merged, notes=MERGE_NOTES)
+
+        def store(table: Table) -> None:
+            rows = dependants[table](warehouse.read(table), records, master, now)
+            run.written[table] = warehouse.overwrite(table, rows, notes=MERGE_NOTES)
+
+        concurrently(context.spark, *(partial(store, table) for table in dependants))
         run.outcomes = _load_outcomes(parsed, if_empty=WARNING)
     return run
 

@@ -67,8 +67,9 @@ def restate_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds factors and adjusted prices, syncs the disclosures, and returns the bars that had to be restated."""
     context = sandbox(spark, data_dir)
     dates, old_events = builds.traded_dates(context), context.warehouse.read(tables.EVENTS)
-    builds.build_factors(context, dates)
-    builds.build_adjusted(context, dates)
+    adjusted = builds.shared_bars(context, dates)
+    builds.build_factors(context, dates, adjusted)
+    builds.build_adjusted(context, dates, adjusted)
     loads.sync_actions(context, loads.parse_feed(context, ACTION_FEED))
     stale = disclosures.restate(context, old_events)
     return stale.where(f"abs(adjustment_factor - old_factor) > {NEGLIGIBLE} OR event_count <> old_event_count").selectExpr(

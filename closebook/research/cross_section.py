@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.numbers import NEGLIGIBLE, comparable
-from closebook.operators.features import instrument_series
 from closebook.operators.ordering import with_ranks, with_row_number
+from closebook.operators.rolling import instrument_series
 from closebook.research.series import priced
 from closebook.session import local_frame, materialize
 
@@ -38,7 +38,7 @@ def feature_scores(members: DataFrame, features: Sequence[str]) -> DataFrame:
         F.expr("count(*) AS peers"),
         F.expr("avg(feature_value) AS mean"),
         F.expr("stddev_samp(feature_value) AS deviation"),
-        (comparable(F.min("feature_value")) < comparable(F.max("feature_value"))).alias("varies"),
+        (comparable("min(feature_value)") < comparable("max(feature_value)")).alias("varies"),
     )
     return with_ranks(values, _PEERS, "level").join(F.broadcast(peers), list(_PEERS)).selectExpr(
         "snapshot_date",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from closebook.functions.event_types import canonical_event_type
 from closebook.functions.numbers import exceeds
 from closebook.operators.actions import dated_events
-from closebook.operators.features import instrument_series
+from closebook.operators.rolling import instrument_series
 from closebook.research.series import with_daily_return
 from closebook.session import materialize
 

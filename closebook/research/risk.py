@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from closebook.functions.numbers import NEGLIGIBLE, comparable
 from closebook.operators.bars import index_closes
-from closebook.operators.features import benchmark_closes, instrument_series, simple_return
+from closebook.operators.features import benchmark_closes
+from closebook.operators.rolling import (
+    instrument_series,
+    rolling_moments,
+    rolling_sum,
+    simple_return,
+    squared_deviations,
+    with_rolling,
+)
 from closebook.research.series import priced, with_daily_return
 
 # How many times its index's return a fund aims for, by leverage type. Any other type aims for one.
@@ -19,31 +27,24 @@ LEVERAGE_MULTIPLIERS = {"LEVERAGE": 2, "INVERSE": -1}
 def rolling_beta(adjusted: DataFrame, index_bars: DataFrame, family: str = "KOSPI", bars: int = 60) -> DataFrame:
     """Beta and correlation to the benchmark over the last ``bars`` pairs of returns, each spanning the same dates."""
     series = instrument_series()
-    frame = series.rowsBetween(1 - bars, Window.currentRow)
     benchmark = F.broadcast(benchmark_closes(index_bars, family).where("benchmark_close > 0"))
+    pairs = priced(adjusted).join(benchmark, "trade_date").select(
+        "instrument_id",
+        "trade_date",
+        simple_return("adj_close", 1, series).alias("own"),
+        simple_return("benchmark_close", 1, series).alias("market"),
+    )
+    moments = rolling_moments("own", bars) | rolling_moments("market", bars)
+    covariation = F.expr(f"products - own_sum * market_sum / {bars}")
+    own, market = squared_deviations("own", bars), squared_deviations("market", bars)
     return (
-        priced(adjusted)
-        .join(benchmark, "trade_date")
+        with_rolling(pairs, products=rolling_sum("own * market", bars), **moments)
+        .where("products IS NOT NULL")
         .select(
             "instrument_id",
             "trade_date",
-            simple_return("adj_close", 1, series).alias("own"),
-            simple_return("benchmark_close", 1, series).alias("market"),
-            F.row_number().over(series).alias("bar_no"),
-        )
-        .withColumns(
-            {
-                "covariance": F.covar_pop("own", "market").over(frame),
-                "own_variance": F.var_pop("own").over(frame),
-                "market_variance": F.var_pop("market").over(frame),
-            }
-        )
-        .where(f"bar_no > {bars}")
-        .selectExpr(
-            "instrument_id",
-            "trade_date",
-            "try_divide(covariance, market_variance) AS beta",
-            "try_divide(covariance, sqrt(own_variance * market_variance)) AS correlation",
+            F.try_divide(covariation, market).alias("beta"),
+            F.try_divide(covariation, F.sqrt(own * market)).alias("correlation"),
         )
     )
 
@@ -55,7 +56,7 @@ def drawdowns(adjusted: DataFrame) -> DataFrame:
     """
     series, whole = instrument_series(), Window.partitionBy("instrument_id")
     falls = (
-        adjusted.selectExpr("instrument_id", "trade_date", "round(adj_close, 6) AS price")
+        adjusted.select("instrument_id", "trade_date", comparable("adj_close", 6).alias("price"))
         .where("price > 0")
         .withColumn("peak", F.min(F.expr("struct(-price AS depth, trade_date, price)")).over(series))
         .selectExpr("*", "1 - price / peak.price AS drawdown")

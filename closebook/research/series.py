@@ -10,7 +10,7 @@ from closebook.functions.numbers import exceeds
 from closebook.operators.adjustment import with_step_in_force
 from closebook.operators.bar_audit import PRICE_LIMIT
 from closebook.operators.calendar import open_dates
-from closebook.operators.features import instrument_series, simple_return
+from closebook.operators.rolling import instrument_series, simple_return
 
 INDEX_BASE = 100
 

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -69,3 +74,13 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[
     listed = list(rows)
     table = pa.table({name: [row[index] for row in listed] for index, name in enumerate(columns)})
     return spark.createDataFrame(table, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+
+
+def concurrently(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
+    """Runs independent actions at the same time, so that small jobs share the cluster instead of queueing for it.
+
+    All have ended by the time a result or the first error comes back.
+    """
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [task.result() for task in running]

@@ -111,11 +111,11 @@ EVENTS = Table(
 RAW_PRICES = Table(
     "daily_price_raw", f"{BAR_COLUMNS}, data_source string, ingested_at timestamp", BY_MARKET_AND_MONTH, "trade_date"
 )
-SUPERSEDED_PRICES = Table("daily_price_superseded", RAW_PRICES.schema, ("market_code",), "trade_date")
+SUPERSEDED_PRICES = Table("daily_price_superseded", RAW_PRICES.schema, sliced_by="trade_date")
 QUARANTINED_PRICES = Table(
     "daily_price_quarantine", f"{RAW_PRICES.schema}, reasons array<string>", ("market_code",), "trade_date"
 )
-PASSED_PRICES = Table("daily_price_passed", RAW_PRICES.schema, BY_MARKET_AND_MONTH, "trade_date")
+PASSED_PRICES = Table("daily_price_passed", RAW_PRICES.schema, sliced_by="trade_date")
 INDEX_BARS = Table(
     "index_daily",
     f"trade_date date, index_code string, index_name string, index_family string, {_PRICES}, volume bigint, "

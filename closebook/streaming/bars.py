@@ -18,6 +18,7 @@ from closebook.operators import adjustment, features, validation
 from closebook.operators.bars import BAR_KEY, current_bars, in_traded_markets
 from closebook.operators.calendar import distinct_dates
 from closebook.operators.instruments import active
+from closebook.operators.rolling import instrument_series
 from closebook.plans.context import JobContext
 from closebook.session import materialize
 from closebook.sources.tables import EVENTS, INSTRUMENTS, RAW_PRICES, Table
@@ -120,7 +121,7 @@ def _update_features(context: JobContext, batch: DataFrame, spec: FeatureSpec) -
     recent = features.of_instruments(put(recent_table, aged.where(f"age <= {spec.bars_needed}")), touched)
     factored = adjustment.with_factors(recent, adjustment.adjusting_events(warehouse.read(EVENTS)))
     featured = features.with_features(adjustment.apply_factors(factored), spec)
-    following = F.lead("trade_date").over(features.instrument_series())
+    following = F.lead("trade_date").over(instrument_series())
     put(latest_table, featured.withColumn("following", following).where("following IS NULL"))
 
 
