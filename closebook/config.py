@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tomllib
+from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, replace
 
 # Markets and index families that the daily jobs read. KONEX bars are stored but never used.
@@ -76,6 +77,14 @@ class AdjustmentSpec:
     require_sync: bool = True
 
 
+@dataclass(frozen=True)
+class CalendarSpec:
+    """With ``weekday_rule`` the daily run needs no calendar feed: it fills its date and ``refresh_days`` before it."""
+
+    weekday_rule: bool = False
+    refresh_days: int = 10
+
+
 @dataclass(frozen=True)
 class CatchupSpec:
     """Which open dates a catch-up revisits besides those that are not research-ready."""
@@ -101,15 +110,20 @@ class Settings:
     features: FeatureSpec = field(default_factory=FeatureSpec)
     validation: ValidationSpec = field(default_factory=ValidationSpec)
     adjustment: AdjustmentSpec = field(default_factory=AdjustmentSpec)
+    calendar: CalendarSpec = field(default_factory=CalendarSpec)
     catchup: CatchupSpec = field(default_factory=CatchupSpec)
     disclosures: EnvelopeSpec = field(default_factory=EnvelopeSpec)
 
     @classmethod
     def from_toml(cls, text: str) -> Settings:
-        """Overrides the defaults with the given sections. Unknown sections and keys are errors, not ignored."""
-        settings = cls()
-        for section, values in tomllib.loads(text).items():
-            if section not in {known.name for known in fields(cls)}:
+        """The defaults, overridden by a TOML document."""
+        return cls().overriding(tomllib.loads(text))
+
+    def overriding(self, sections: Mapping[str, Mapping[str, object]]) -> Settings:
+        """These settings with the given values. Unknown sections and keys are errors rather than ignored."""
+        settings = self
+        for section, values in sections.items():
+            if section not in {known.name for known in fields(self)}:
                 raise ValueError(f"unknown settings section [{section}]")
             spec = getattr(settings, section)
             unknown = set(values) - {known.name for known in fields(spec)}

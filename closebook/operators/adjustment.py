@@ -94,6 +94,11 @@ def adjusted_bars(raw: DataFrame, events: DataFrame) -> DataFrame:
     return apply_factors(with_factors(current_bars(raw), adjusting_events(events)))
 
 
+def rejoin_raw(stored_adjusted: DataFrame, raw: DataFrame) -> DataFrame:
+    """Rows of the adjusted price table with the raw columns of their current bar, to screen or study what is stored."""
+    return stored_adjusted.join(current_bars(raw), list(BAR_KEY))
+
+
 def factor_rows(factored: DataFrame, version: str, now: datetime) -> DataFrame:
     """Rows of the factor table. A factor too large for its decimal column is kept in ``oversize_factor``."""
     stored = "try_cast(adjustment_factor AS DECIMAL(20, 10))"

@@ -87,6 +87,11 @@ def grade_loads(entries: DataFrame, feed: Feed, master: DataFrame) -> DataFrame:
     )
 
 
+def loaded_rows_by(records: DataFrame, column: str) -> DataFrame:
+    """How many of each load's records go to each market or index family."""
+    return records.groupBy("api_name", "request_date", F.expr(f"{column} AS folder_key")).agg(F.expr("count(*) AS row_count"))
+
+
 def unmapped_symbols(price_records: DataFrame, disclosures: DataFrame, master: DataFrame) -> DataFrame:
     """The keys in either feed that find no instrument, with the ``reason``. Records are counted before the joins."""
     sent = (

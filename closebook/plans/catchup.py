@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from closebook.functions.dates import checked_range, days_between, to_trade_date
 from closebook.operators import adjustment, bars, instruments, readiness, universe, validation
-from closebook.operators.ledger import GOOD_STATUSES, latest_runs
+from closebook.operators.ledger import latest_runs
 from closebook.operators.relational import union_all
 from closebook.plans import builds
 from closebook.plans.context import FAILED, UPDATE_READINESS, JobContext, Outcome
@@ -163,9 +163,10 @@ def _unfinished_plan(context: JobContext, request: str) -> _Plan | None:
 
 
 def _finished_steps(context: JobContext, plan: _Plan) -> Steps:
+    """The plan's steps that reached a verdict. One that is still running or ended in an error has no row count."""
     jobs = {job.name: job for job in DAILY_JOBS}
     own = context.warehouse.read(tables.LEDGER).where(f"ingest_run_id >= {plan.first_run_id} AND job_name IN {tuple(jobs)}")
     return {
         (run.target_date, jobs[run.job_name]): Outcome(run.status, run.row_count, run.error_message)
-        for run in latest_runs(own).where(f"status IN {GOOD_STATUSES}").collect()
+        for run in latest_runs(own).where("row_count IS NOT NULL").collect()
     }

@@ -17,6 +17,7 @@ from closebook.plans.context import (
     BUILD_FACTORS,
     BUILD_FEATURES,
     BUILD_UNIVERSE,
+    FAILED,
     INGEST_INDEX,
     INGEST_PRICES,
     SYNC_CALENDAR,
@@ -103,8 +104,13 @@ def run_steps(
     def adjusted() -> DataFrame:
         return builds.shared_bars(context, dates)
 
+    def sync_calendar(days: list[date]) -> JobRun:
+        if context.settings.calendar.weekday_rule:
+            return loads.refresh_weekday_calendar(context, days)
+        return loads.sync_calendar(context, feeds.calendar.only(days))
+
     work: dict[Job, Callable[[list[date]], JobRun]] = {
-        SYNC_CALENDAR: lambda days: loads.sync_calendar(context, feeds.calendar.only(days)),
+        SYNC_CALENDAR: sync_calendar,
         SYNC_INSTRUMENTS: lambda days: loads.sync_instruments(context, feeds.instruments.only(days)),
         INGEST_PRICES: lambda days: loads.ingest_prices(context, feeds.prices.only(days), roster()),
         INGEST_INDEX: lambda days: loads.ingest_index(context, feeds.index.only(days)),
@@ -120,11 +126,11 @@ def run_steps(
     running = list(dates)
     for job in DAILY_JOBS:
         due = [day for day in running if (day, job) not in known]
-        run = work[job](due) if due else JobRun(job)
-        known.update({(day, job): outcome for day, outcome in run.outcomes.items()})
+        if due:
+            known.update({(day, job): outcome for day, outcome in work[job](due).outcomes.items()})
         steps.update({(day, job): known[day, job] for day in running})
-        if run.failed_dates:
-            running = [day for day in running if day < run.failed_dates[0]]
+        first_failure = min((day for day in running if known[day, job].status == FAILED), default=date.max)
+        running = [day for day in running if day < first_failure]
     return steps
 
 

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from closebook.functions.dates import to_trade_date
 from closebook.operators import actions, bars, calendar, instruments
+from closebook.operators.ordering import with_new_ids
 from closebook.operators.relational import last_arrived, union_all
 from closebook.plans.context import (
     FAILED,
@@ -43,6 +45,18 @@ def configured(context: JobContext, feed: Feed) -> Feed:
     return replace(feed, envelope=context.settings.disclosures) if feed.envelope else feed
 
 
+def land(context: JobContext, feed: Feed, request_date: date | str, path: str) -> DataFrame:
+    """Lands the response files under ``path`` as the load of one request date, a page per file in order of name.
+
+    They take the place of any pages landed for that date before, which is how an unclean load is repaired.
+    """
+    day = to_trade_date(request_date)
+    pages = context.spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path AS file", "value AS payload")
+    ids = with_new_ids(pages.selectExpr("file"), "payload_id", ["file"], context.warehouse.read(feed.table))
+    about = {"api_name": F.lit(feed.api_name), "request_date": F.lit(day), "fetched_at": F.lit(context.clock())}
+    return context.warehouse.replace(feed.table, pages.join(ids, "file").withColumns(about), [day], name=feed.api_name)
+
+
 def parse_feed(context: JobContext, feed: Feed, dates: Collection[date] | None = None) -> ParsedFeed:
     """Parses the landed loads of the given request dates, or all of them."""
     feed, warehouse = configured(context, feed), context.warehouse
@@ -81,9 +95,17 @@ def sync_calendar(context: JobContext, parsed: ParsedFeed) -> JobRun:
 
 def sync_weekday_calendar(context: JobContext, start: date | str, end: date | str) -> DataFrame:
     """Fills a range of the calendar by the weekday rule, then repairs the links of the whole calendar."""
-    days = calendar.weekday_calendar(calendar.date_spine(context.spark, start, end))
-    merged = calendar.merge_calendar(context.warehouse.read(tables.CALENDAR), days, context.clock())
-    return context.warehouse.overwrite(tables.CALENDAR, calendar.relink(merged), notes=MERGE_NOTES)
+    return _store_weekdays(context, calendar.date_spine(context.spark, start, end))
+
+
+def refresh_weekday_calendar(context: JobContext, dates: Collection[date]) -> JobRun:
+    """The calendar step of a daily run without a calendar feed: the weekday rule for each date and the days before."""
+    offsets = range(context.settings.calendar.refresh_days + 1)
+    with context.booked(SYNC_CALENDAR, dates) as run:
+        covered = {day - timedelta(days=offset) for day in dates for offset in offsets}
+        run.written[tables.CALENDAR] = _store_weekdays(context, context.dates_frame(covered))
+        run.outcomes = dict.fromkeys(dates, Outcome(SUCCESS, len(offsets)))
+    return run
 
 
 def sync_instruments(context: JobContext, parsed: ParsedFeed) -> JobRun:
@@ -171,6 +193,12 @@ def store_events(context: JobContext, disclosed: DataFrame) -> DataFrame:
     return warehouse.replace(tables.EVENTS, merged, announced, notes=MERGE_NOTES)
 
 
+def _store_weekdays(context: JobContext, days: DataFrame) -> DataFrame:
+    stored = context.warehouse.read(tables.CALENDAR)
+    merged = calendar.merge_calendar(stored, calendar.weekday_calendar(days), context.clock())
+    return context.warehouse.overwrite(tables.CALENDAR, calendar.relink(merged), notes=MERGE_NOTES)
+
+
 def _set_unmapped_aside(context: JobContext, parsed: ParsedFeed, matched: DataFrame, *more: Column) -> dict[date, Row]:
     """Stores the records without an instrument, and returns each load's ``mapped`` and ``unmapped`` counts."""
     counted = matched.groupBy("request_date").agg(

@@ -4,14 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.operators import feed_audit, instruments
+from closebook.operators import actions, feed_audit, instruments
 from closebook.operators.relational import union_all
 from closebook.plans import loads
 from closebook.queries import inputs
 from closebook.session import materialize
 from closebook.sources import tables
-from closebook.sources.feeds import ACTION_FEED, CALENDAR_FEED, FEEDS, INDEX_FEED, INSTRUMENT_FEED, PRICE_FEED, Feed
-from closebook.sources.payloads import good_records, read_entries
+from closebook.sources.feeds import (
+    ACTION_FEED,
+    ARRIVAL,
+    CALENDAR_FEED,
+    FEEDS,
+    INDEX_FEED,
+    INSTRUMENT_FEED,
+    PRICE_FEED,
+    Feed,
+)
+from closebook.sources.payloads import good_records, read_entries, unwrap
 
 
 def feed_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +28,12 @@ def feed_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(feed_audit.payload_outcomes(inputs.payloads(spark, data_dir, feed), feed) for feed in FEEDS)
 
 
+def unwrap_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every good payload as key-sorted JSON, taken out of its list or envelope but not yet checked."""
+    elements = union_all(unwrap(inputs.payloads(spark, data_dir, feed), feed) for feed in FEEDS)
+    return elements.where("is_record").selectExpr("api_name", *ARRIVAL, "to_json(element) AS record")
+
+
 def feed_record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that fails normalisation, with all its missing and malformed fields, as quarantined."""
     quarantined = loads.rebuild_quarantine(inputs.sandbox(spark, data_dir)).where("reason = 'bad_record'")
@@ -77,19 +92,35 @@ def unmapped_feed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.unmapped_symbols(prices, disclosures, tables.INSTRUMENTS.read(spark, data_dir))
 
 
-def _matched_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_price_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the clean price loads, each with the active instrument that it maps to, or null."""
     records = inputs.clean_records(spark, data_dir, PRICE_FEED)
-    return materialize(instruments.match_price_records(records, inputs.roster(spark, data_dir)))
+    return instruments.match_price_records(records, inputs.roster(spark, data_dir))
+
+
+def map_event_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the clean disclosure loads that find an instrument, as classified events before any merge."""
+    records = inputs.clean_records(spark, data_dir, ACTION_FEED)
+    matched = instruments.match_disclosures(records, tables.INSTRUMENTS.read(spark, data_dir))
+    return actions.disclosed_events(matched).drop("raw_payload")
+
+
+def partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bars each clean load would write for each market and each index family."""
+    prices = map_price_symbols(spark, data_dir).where("instrument_id IS NOT NULL")
+    indexes = inputs.clean_records(spark, data_dir, INDEX_FEED)
+    return feed_audit.loaded_rows_by(prices, "market_code").union(feed_audit.loaded_rows_by(indexes, "index_family"))
 
 
 def unmapped_price_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first unmapped keys of each clean price load."""
-    return feed_audit.unmapped_sample(_matched_prices(spark, data_dir))
+    return feed_audit.unmapped_sample(map_price_symbols(spark, data_dir))
 
 
 def price_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the clean price loads would add, drop or correct on dates that are already stored."""
-    return feed_audit.reload_differences(_matched_prices(spark, data_dir), tables.RAW_PRICES.read(spark, data_dir))
+    matched = materialize(map_price_symbols(spark, data_dir))
+    return feed_audit.reload_differences(matched, tables.RAW_PRICES.read(spark, data_dir))
 
 
 def classify_event_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.functions.dates import to_trade_date
-from closebook.operators import actions, adjustment, instruments, lineage
+from closebook.operators import actions, adjustment, bars, features, instruments, lineage
 from closebook.plans import disclosures
 from closebook.queries import inputs
 from closebook.sources.feeds import INSTRUMENT_FEED
@@ -39,6 +39,13 @@ def doubled_event_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return actions.doubled_events(EVENTS.read(spark, data_dir))
 
 
+def events_as_of(spark: SparkSession, data_dir: str, *, cut_off: date | str = "2025-05-30") -> DataFrame:
+    """The events that had taken effect by a cut-off date, for the instruments that have bars."""
+    traded = bars.in_traded_markets(RAW_PRICES.read(spark, data_dir)).selectExpr("instrument_id").distinct()
+    events = features.of_instruments(actions.dated_events(EVENTS.read(spark, data_dir), cut_off), traded)
+    return events.drop("raw_payload", "created_at", "updated_at")
+
+
 def cumulative_factor(spark: SparkSession, data_dir: str, *, cut_off: date | str = "2025-05-30") -> DataFrame:
     """The factor, on a cut-off date, of every instrument that has events, and when it will next change."""
     return adjustment.factors_on(EVENTS.read(spark, data_dir), to_trade_date(cut_off))

@@ -115,7 +115,11 @@ class Warehouse:
 
     def version(self, table: Table) -> int:
         """How many changes to the table have been published."""
-        return self._manifest(table).version
+        return self._manifest(table.name).version
+
+    def live_writes(self, table: Table) -> int:
+        """How many separate writes a full read of the table has to combine."""
+        return len(self._manifest(table.name).writes)
 
     def exists(self, table: Table) -> bool:
         """Whether the table was ever written or is part of the seed."""
@@ -177,17 +181,20 @@ class Warehouse:
         """Rewrites a table of many small writes as one folder tree, which any Parquet reader can use as it is."""
         self.overwrite(table, self.read(table))
 
-    def unused_folders(self, table: Table) -> list[str]:
-        """Folders that the table no longer, or never, listed. They may go once no running job still reads them."""
-        live = {f"write_id={write.write_id}" for write in self._manifest(table).writes}
-        found = self._files.names(f"{self.root}/{table.name}/write_id=*")
-        return [f"{self.root}/{table.name}/{folder}" for folder in found if folder not in live]
+    def unused_folders(self) -> list[str]:
+        """Folders that their table no longer, or never, listed. They may go once no running job uses them."""
+        unused = []
+        for name in self._files.names(f"{self.root}/*"):
+            live = {f"write_id={write.write_id}" for write in self._manifest(name).writes}
+            found = self._files.names(f"{self.root}/{name}/write_id=*")
+            unused += [f"{self.root}/{name}/{folder}" for folder in found if folder not in live]
+        return unused
 
     def _read(
         self, table: Table, name: str | None, wanted: Callable[[str], bool], span: tuple[str, str] | None = None
     ) -> DataFrame:
         """The live rows of the writes that hold a wanted slice, in the monthly folders of a span of dates."""
-        manifest = self._manifest(table)
+        manifest = self._manifest(table.name)
         *writes, (_, stale_in_seed) = _newest_first([_Write("seed"), *manifest.writes])
         needed = [(write, stale) for write, stale in writes if write.may_hold(name, wanted)]
         parts = []
@@ -243,22 +250,22 @@ class Warehouse:
         if self._batch is None:
             return False
         stream, batch_id = self._batch
-        return self._manifest(table).last_batches.get(stream, -1) >= batch_id
+        return self._manifest(table.name).last_batches.get(stream, -1) >= batch_id
 
-    def _manifest_path(self, table: Table, version: int) -> str:
-        return f"{self.root}/{table.name}/_manifest/{version:08d}.json"
+    def _manifest_path(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/_manifest/{version:08d}.json"
 
-    def _manifest(self, table: Table) -> _Manifest:
-        known = self._manifests.get(table.name, _Manifest())
-        if self._files.exists(self._manifest_path(table, known.version + 1)):
-            newest = self._files.count(f"{self.root}/{table.name}/_manifest/*.json")
-            saved = json.loads(self._files.read_text(self._manifest_path(table, newest)))
+    def _manifest(self, name: str) -> _Manifest:
+        known = self._manifests.get(name, _Manifest())
+        if self._files.exists(self._manifest_path(name, known.version + 1)):
+            newest = self._files.count(f"{self.root}/{name}/_manifest/*.json")
+            saved = json.loads(self._files.read_text(self._manifest_path(name, newest)))
             known = _Manifest(**{**saved, "writes": [_Write(**write) for write in saved["writes"]]})
-            self._manifests[table.name] = known
+            self._manifests[name] = known
         return known
 
     def _publish(self, table: Table, write: _Write, whole: bool) -> None:
-        before = self._manifest(table)
+        before = self._manifest(table.name)
         live = [
             kept
             for kept, stale in _newest_first([write] if whole else [*before.writes, write])
@@ -266,5 +273,5 @@ class Warehouse:
         ]
         batches = {**before.last_batches, **dict([self._batch] if self._batch else [])}
         after = _Manifest(before.version + 1, before.on_seed and not whole, live[::-1], batches)
-        self._files.create_text(self._manifest_path(table, after.version), json.dumps(asdict(after)))
+        self._files.create_text(self._manifest_path(table.name, after.version), json.dumps(asdict(after)))
         self._manifests[table.name] = after

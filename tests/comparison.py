@@ -13,12 +13,18 @@ from pyspark.sql import DataFrame
 from closebook.queries.statements import with_shared_terms
 
 
+def connect(data_dir: str, kind: str = "VIEW") -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB that has the folder's tables as views, or as tables of its own."""
+    connection = duckdb.connect()
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE {kind} {path.stem} AS FROM read_parquet('{files}')")
+    return connection
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Runs a self-contained statement in an in-process DuckDB that sees the folder's tables as views."""
-    with duckdb.connect() as connection:
-        for path in Path(data_dir).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
+    """Runs a self-contained statement on the folder's tables."""
+    with connect(data_dir) as connection:
         return pa.table(connection.sql(sql))
 
 
