@@ -49,6 +49,7 @@ def _breaks(adjusted: DataFrame) -> DataFrame:
         "trade_date",
         F.last("shares", ignorenulls=True).over(earlier).alias("old"),
         F.coalesce("shares", F.expr("lead(shares) IGNORE NULLS").over(series)).alias("new"),
+        F.first("shares", ignorenulls=True).over(before).alias("initial"),
         F.last("shares", ignorenulls=True).over(after).alias("settled"),
         (F.lag("price").over(series) - F.col("price")).alias("by_price"),
         (F.avg("price").over(before) - F.avg("price").over(after)).alias("by_price_level"),
@@ -70,7 +71,7 @@ def propose_actions(adjusted: DataFrame, events: DataFrame) -> DataFrame:
     customary = ", ".join(f"struct(abs(by_price - {log(ratio)!r}D) AS gap, {log(ratio)!r}D AS size)" for ratio in CUSTOMARY_RATIOS)
     from_shares = f"""abs(by_shares) > {_SMALLEST_CHANGE} AND abs(share_change) > {_SMALLEST_CHANGE}
         AND abs(share_change - recorded_nearby) > {_SMALLEST_CHANGE} AND by_shares * share_change > 0
-        AND abs(coalesce(settled.level, new.level) - old.level) > {_SMALLEST_CHANGE}"""
+        AND abs(coalesce(settled.level, new.level) - coalesce(initial.level, old.level)) > {_SMALLEST_CHANGE}"""
     from_price = f"""by_shares IS NULL AND abs(by_price) > {_TRADING_NOISE} AND recorded_nearby = 0
         AND abs(by_price_level - by_price) < abs(by_price) / 2 AND coalesce(by_volume * by_price, 1) > 0"""
     candidates = (

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.dates import days_between
+from closebook.functions.dates import days_between, on_dates
 from closebook.operators import actions, adjustment, bars, calendar, instruments
 from closebook.plans import loads
 from closebook.plans.context import JobContext
@@ -39,21 +39,27 @@ def catch_up_actions(context: JobContext, start: date | str, end: date | str) ->
 def restate(context: JobContext, old_events: DataFrame) -> DataFrame:
     """Brings factors and adjusted prices built from ``old_events`` in line with the stored events.
 
-    Only stale bars are recomputed, and they are returned. Their dates are listed in ``snapshot_rerun``, as their
-    universe and feature snapshots still show the old prices.
+    Only stale bars are recomputed, and they are returned. Dates that were never built stay empty. The others are
+    listed in ``snapshot_rerun``, as their universe and feature snapshots still show the old prices.
     """
     warehouse, now = context.warehouse, context.clock()
     version = context.settings.adjustment.factor_version
-    stale = materialize(adjustment.stale_bars(warehouse.read(tables.RAW_PRICES), old_events, warehouse.read(tables.EVENTS)))
-    dates = calendar.distinct_dates(stale)
-    factors, prices = adjustment.factor_rows(stale, version, now), adjustment.adjusted_rows(stale, version, now)
-    reruns = stale.groupBy("trade_date").agg(F.count("*").alias("stale_bars"), F.lit(now).alias("noted_at"))
-    concurrently(
+    raw, new_events = warehouse.read(tables.RAW_PRICES), warehouse.read(tables.EVENTS)
+    stale = materialize(adjustment.stale_bars(raw, old_events, new_events))
+    stale_counts = dict(stale.groupBy("trade_date").count().collect())
+
+    def upsert(table: Table, rows: DataFrame, name: str | None) -> list[date]:
+        built = calendar.distinct_dates(warehouse.read_slices(table, stale_counts, name=name))
+        warehouse.upsert(table, rows.where(on_dates("trade_date", built)), bars.BAR_KEY, built, name=name)
+        return built
+
+    _, restated = concurrently(
         context.spark,
-        lambda: warehouse.upsert(tables.FACTORS, factors, bars.BAR_KEY, dates, name=version),
-        lambda: warehouse.upsert(tables.ADJUSTED_PRICES, prices, bars.BAR_KEY, dates),
-        lambda: warehouse.replace(SNAPSHOT_RERUNS, reruns, dates),
+        lambda: upsert(tables.FACTORS, adjustment.factor_rows(stale, version, now), version),
+        lambda: upsert(tables.ADJUSTED_PRICES, adjustment.adjusted_rows(stale, version, now), None),
     )
+    reruns = local_frame(context.spark, ((day, stale_counts[day], now) for day in restated), SNAPSHOT_RERUNS.columns)
+    warehouse.replace(SNAPSHOT_RERUNS, reruns.coalesce(1), restated)
     return stale
 
 
