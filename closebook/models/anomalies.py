@@ -6,10 +6,10 @@ from quartiles, which the faults themselves hardly move.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.operators.features import benchmark_closes
+from closebook.operators.bars import index_closes
 from closebook.operators.rolling import instrument_series
 from closebook.operators.validation import breaks_ohlc, negative_cells
 from closebook.sources.tables import Table
@@ -23,8 +23,8 @@ SIGNAL_FLOORS = {
     "turnover_mismatch": 0.01,
     "market_cap_mismatch": 0.005,
 }
-# A price that is zero or negative has no logarithm, and counts as this many deviations.
-UNUSABLE_PRICE_SCORE = 100.0
+# A bar with a price of zero, or one that fails the fixed checks, is certainly wrong and counts as this many spreads.
+CERTAIN_FAULT_SCORE = 100.0
 ANOMALY_THRESHOLD = 10.0
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
@@ -42,17 +42,21 @@ def bar_signals(adjusted: DataFrame, index_bars: DataFrame, family: str = "KOSPI
     market-wide fall nor the bar after a bad print is blamed.
     """
     series = instrument_series()
-    benchmark = F.broadcast(benchmark_closes(index_bars, family).selectExpr("trade_date", "ln(benchmark_close) AS market"))
-    level, market = F.log("adj_close"), F.col("market")
-    bases = {
-        f"base_{bars}": F.lag(level, bars).over(series) + F.coalesce(market - F.lag(market, bars).over(series), F.lit(0))
-        for bars in (1, 2)
-    }
+    closes = index_closes(index_bars.where(F.col("index_family") == family))
+    benchmark = F.broadcast(closes.selectExpr("trade_date", "index_code", "ln(close) AS market"))
+
+    def expected_level(bars: int) -> Column:
+        # On a date without the usual index another one stands in, and the step between the two is no market move.
+        same_index = F.col("index_code") == F.lag("index_code", bars).over(series)
+        market_move = F.when(same_index, F.col("market") - F.lag("market", bars).over(series))
+        return F.log(F.lag("adj_close", bars).over(series)) + F.coalesce(market_move, F.lit(0))
 
     def move(price: str) -> str:
         nearer = f"IF(base_1 IS NULL OR abs(ln({price}) - base_2) < abs(ln({price}) - base_1) / 4, base_2, base_1)"
         return f"ln({price}) - {nearer}"
 
+    bases = {f"base_{bars}": expected_level(bars) for bars in (1, 2)}
+    plausible_turnover = "least(greatest(turnover, volume * low), volume * high)"
     passes = (negative_cells() == 0) & ~breaks_ohlc()
     return adjusted.join(benchmark, "trade_date", "left").withColumns({**bases, "passes_fixed_checks": passes}).selectExpr(
         "instrument_id",
@@ -63,7 +67,7 @@ def bar_signals(adjusted: DataFrame, index_bars: DataFrame, family: str = "KOSPI
         f"{move('adj_open')} AS opening_gap",
         "ln(high) - ln(low) AS day_range",
         "log1p(greatest(try_divide(volume, adjustment_factor), 0)) AS volume_level",
-        "log1p(abs(turnover)) - log1p(greatest(volume * close, 0)) AS turnover_mismatch",
+        f"log1p(abs(turnover)) - log1p(abs({plausible_turnover})) AS turnover_mismatch",
         "log1p(abs(market_cap)) - log1p(abs(shares_outstanding * close)) AS market_cap_mismatch",
     )
 
@@ -83,7 +87,8 @@ def learn_norms(signals: DataFrame) -> DataFrame:
 def score_bars(signals: DataFrame, norms: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Each bar's distance from its instrument's norm, in spreads, and the ``main_signal`` behind it."""
     deviations = {name: f"coalesce(abs({name} - {name}_median) / {name}_spread, 0)" for name in SIGNAL_FLOORS}
-    deviations["unusable_price"] = f"IF(unusable_price, {UNUSABLE_PRICE_SCORE}D, 0)"
+    deviations["unusable_price"] = f"IF(unusable_price, {CERTAIN_FAULT_SCORE}D, 0)"
+    deviations["fixed_checks"] = f"IF(passes_fixed_checks, 0, {CERTAIN_FAULT_SCORE}D)"
     measured = signals.join(norms, "instrument_id", "left").selectExpr(
         "instrument_id", "trade_date", "passes_fixed_checks", *(f"{value} AS {name}" for name, value in deviations.items())
     )

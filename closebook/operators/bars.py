@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from closebook.config import INDEX_FAMILIES, TRADED_MARKETS
 from closebook.operators.relational import first_per_key, lookup
+from closebook.session import materialize
 from closebook.sources.tables import INDEX_BARS, RAW_PRICES
 
 BAR_KEY = ("instrument_id", "trade_date")
@@ -71,7 +72,10 @@ def with_version_counts(current: DataFrame, repeated: DataFrame) -> DataFrame:
 def superseded_bars(raw: DataFrame, repeated: DataFrame) -> DataFrame:
     """The rows of the repeated keys that are left once one copy of each current bar is taken out."""
     versions = lookup(in_traded_markets(raw), repeated, BAR_KEY, "left_semi")
-    return versions.exceptAll(current_bars(versions))
+    # Exact copies can be told apart only by a number, and the checkpoint keeps that number from changing.
+    numbered = materialize(versions.withColumn("copy_id", F.monotonically_increasing_id()))
+    current = numbered.groupBy(*BAR_KEY).agg(F.expr(f"max_by(copy_id, {_VERSION}) AS copy_id"))
+    return numbered.join(current.selectExpr("copy_id"), "copy_id", "left_anti").drop("copy_id")
 
 
 def traded_keys(raw: DataFrame) -> DataFrame:

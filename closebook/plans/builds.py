@@ -96,7 +96,10 @@ def validate(
 
 
 def build_factors(context: JobContext, dates: Collection[date], adjusted: DataFrame | None = None) -> JobRun:
-    """Upserts the factor of every traded instrument and date. A date whose events were not synced only warns."""
+    """Stores one factor per traded instrument and date in the configured version, leaving other dates and versions.
+
+    A date whose corporate actions were not synced is built all the same, and only warns.
+    """
     warehouse, version = context.warehouse, context.settings.adjustment.factor_version
     with context.booked(BUILD_FACTORS, dates) as run:
         if adjusted is None:

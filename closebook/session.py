@@ -31,10 +31,19 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def set_default(spark: SparkSession, key: str, value: object) -> None:
-    """Sets a session option unless the user has chosen a value for it."""
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, str(value))
+def tune(spark: SparkSession) -> None:
+    """Sets three options that affect only speed, on any session that has no value of its own for them."""
+    options = {
+        # Tables have a folder per date, and by default Spark starts a task for each folder just to list it.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        # A day's rows are few bytes but many files, which one task would otherwise write one after the other.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        # Loading ICU costs every new executor several seconds, and the JVM upper-cases event labels the same way.
+        "spark.sql.icu.caseMappings.enabled": "false",
+    }
+    for key, value in options.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, str(value))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.config import FeatureSpec
+from closebook.session import tune
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,7 @@ class Table:
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Reads the table from an export in ``folder``."""
+        tune(spark)
         return spark.read.schema(self.schema).parquet(self.path_in(folder))
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import in_range, month_folder, year_folder
-from closebook.session import local_frame, scratch_folder, set_default
+from closebook.session import local_frame, scratch_folder, tune
 from closebook.sources.files import Files
 from closebook.sources.tables import Table
 
@@ -96,11 +96,7 @@ class Warehouse:
         self._files = Files(spark)
         self._manifests: dict[str, _Manifest] = {}
         self._batch: tuple[str, int] | None = None
-        # Tables have a folder per date. Unless told otherwise, Spark starts a task for each folder to list it, and
-        # has a single task write all folders of a small result one after the other.
-        cores = spark.sparkContext.defaultParallelism
-        set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
-        set_default(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
+        tune(spark)
 
     @classmethod
     def sandbox(cls, spark: SparkSession, seed: str | None = None) -> Warehouse:

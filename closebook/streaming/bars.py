@@ -26,7 +26,7 @@ from closebook.streaming.runner import StreamJob
 
 _COUNTS = ("price_rows", *validation.FAULT_COUNTS, "late_rows")
 
-SEEN_KEYS = Table("daily_check_seen_key", "trade_date date, instrument_id bigint", ("year", "month"), "trade_date")
+SEEN_KEYS = Table("daily_check_seen_key", "trade_date date, instrument_id bigint", sliced_by="trade_date")
 LIVE_CHECKS = Table(
     "daily_check_live",
     f"trade_date date, {', '.join(f'{name} bigint' for name in _COUNTS)}, status string",
@@ -53,7 +53,8 @@ def _update_checks(context: JobContext, batch: DataFrame) -> None:
         )
     )
     dates = distinct_dates(by_key)
-    marked = by_key.join(warehouse.read_slices(SEEN_KEYS, dates).selectExpr("*", "true AS seen"), list(BAR_KEY), "left")
+    seen = warehouse.read_slices(SEEN_KEYS, dates)
+    marked = by_key.join(seen.selectExpr("*", "true AS seen"), list(BAR_KEY), "left")
     added = marked.selectExpr("*", "price_rows - IF(seen, 0, 1) AS surplus_rows").selectExpr("trade_date", *_COUNTS)
     totals = (
         added.union(warehouse.read_slices(LIVE_CHECKS, dates).drop("status"))
@@ -65,7 +66,7 @@ def _update_checks(context: JobContext, batch: DataFrame) -> None:
     status = F.when(F.expr(validation.HAS_FAULTS), "FAILED").when(covered, "SUCCESS").otherwise("WARNING")
     # Counts go first: a batch replayed after its keys were saved would take every one of its rows for a repeat.
     warehouse.replace(LIVE_CHECKS, totals.withColumn("status", status), dates)
-    warehouse.append(SEEN_KEYS, marked.where("seen IS NULL"))
+    warehouse.replace(SEEN_KEYS, seen.union(SEEN_KEYS.conform(marked.where("seen IS NULL"))), dates)
 
 
 def daily_checks() -> StreamJob:
