@@ -41,7 +41,9 @@ def _sync_actions(context: JobContext, options: argparse.Namespace) -> DataFrame
 
 def _stream(context: JobContext, options: argparse.Namespace) -> DataFrame:
     job = _STREAMS[options.job](context)
-    runner.start(context, job, options.landing, files_per_batch=options.files_per_batch, every=options.every).awaitTermination()
+    runner.start(
+        context, job, options.landing, files_per_batch=options.files_per_batch, every=options.every
+    ).awaitTermination()
     return context.warehouse.read(job.result)
 
 
@@ -72,7 +74,9 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--date", type=to_trade_date, required=True)
     land.add_argument("path")
 
-    run_date = command("run-date", "run the ten daily steps for one date", lambda context, given: daily.run_date(context, given.date))
+    run_date = command(
+        "run-date", "run the ten daily steps for one date", lambda context, given: daily.run_date(context, given.date)
+    )
     run_date.add_argument("--date", type=to_trade_date, required=True)
 
     catch_up = command(
@@ -100,11 +104,23 @@ def _parser() -> argparse.ArgumentParser:
     )
     date_range(weekdays, required=True)
 
-    command("rebuild", "rebuild all derived tables from the stored bars", lambda context, _: rebuild.rebuild_history(context))
-    command("compact", "keep one raw bar per instrument and date", lambda context, _: maintenance.compact_prices(context))
-    command("quarantine", "set bad raw bars apart from sound ones", lambda context, _: maintenance.quarantine_prices(context))
+    command(
+        "rebuild",
+        "rebuild all derived tables from the stored bars",
+        lambda context, _: rebuild.rebuild_history(context),
+    )
+    command(
+        "compact", "keep one raw bar per instrument and date", lambda context, _: maintenance.compact_prices(context)
+    )
+    command(
+        "quarantine",
+        "set bad raw bars apart from sound ones",
+        lambda context, _: maintenance.quarantine_prices(context),
+    )
     command("book-log", "fold the run log into the ledger", lambda context, _: maintenance.book_run_log(context))
-    command("consolidate", "merge small writes and list unused folders", lambda context, _: maintenance.consolidate(context))
+    command(
+        "consolidate", "merge small writes and list unused folders", lambda context, _: maintenance.consolidate(context)
+    )
 
     stream = command("stream", "run a stream job on a landing folder of Parquet files", _stream)
     stream.add_argument("job", choices=_STREAMS)
@@ -131,5 +147,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     report.show(options.show, truncate=False)
     if options.show_preflight:
         dates, ledger = report.selectExpr("target_date AS trade_date").distinct(), context.warehouse.read(tables.LEDGER)
-        sync_preflight(dates, ledger, settings.adjustment.require_sync).orderBy("target_date").show(options.show, truncate=False)
+        sync_preflight(
+            dates, ledger, settings.adjustment.require_sync
+        ).orderBy("target_date").show(options.show, truncate=False)
     return int(options.reports_steps and not report.where(f"status = '{FAILED}'").isEmpty())

@@ -40,7 +40,9 @@ def parse_integer(text: str) -> Column:
 
 def parse_flag(text: str) -> Column:
     """A boolean, in any letter case."""
-    return F.expr(f"CASE WHEN lower({text}) IN {TRUE_WORDS} THEN true WHEN lower({text}) IN {FALSE_WORDS} THEN false END")
+    return F.expr(
+        f"CASE WHEN lower({text}) IN {TRUE_WORDS} THEN true WHEN lower({text}) IN {FALSE_WORDS} THEN false END"
+    )
 
 
 def parse_date(text: str) -> Column:

@@ -44,7 +44,9 @@ def _mean_so_far(value: str) -> Column:
 
 
 def _with_moves(screened: DataFrame) -> DataFrame:
-    return screened.selectExpr("*", f"coalesce(signum(bar_return), 0) * least(abs(bar_return), {_LARGEST_MOVE}D) AS move")
+    return screened.selectExpr(
+        "*", f"coalesce(signum(bar_return), 0) * least(abs(bar_return), {_LARGEST_MOVE}D) AS move"
+    )
 
 
 def _cases(screened: DataFrame, horizon: int, cut_off: date, columns: Sequence[str]) -> DataFrame:
@@ -69,7 +71,9 @@ def _fit_and_score(
 
     ``label``, ``inputs`` and ``untrained``, the prediction when there is nothing to learn from, are SQL expressions.
     """
-    vectors = cases.withColumns({"label": F.expr(label), "features": array_to_vector(F.expr(f"array({', '.join(inputs)})"))})
+    vectors = cases.withColumns(
+        {"label": F.expr(label), "features": array_to_vector(F.expr(f"array({', '.join(inputs)})"))}
+    )
     training, scored = vectors.where("trains AND label IS NOT NULL"), vectors.where("scored")
     if training.isEmpty():
         return scored.withColumn("prediction", F.expr(untrained))
@@ -79,7 +83,9 @@ def _fit_and_score(
 
 
 def _report(context: JobContext, name: str, measures: DataFrame) -> None:
-    context.warehouse.append(MODEL_QUALITY, measures.withColumns({"model_name": F.lit(name), "measured_at": F.lit(context.clock())}))
+    context.warehouse.append(
+        MODEL_QUALITY, measures.withColumns({"model_name": F.lit(name), "measured_at": F.lit(context.clock())})
+    )
 
 
 def forward_return_scores(context: JobContext, screened: DataFrame, cut_off: date) -> DataFrame:
@@ -94,7 +100,10 @@ def forward_return_scores(context: JobContext, screened: DataFrame, cut_off: dat
     cases = _cases(bars, HORIZON_BARS, cut_off, [*signals, "forward_return", "ret_60d"])
     cases = cases.selectExpr("*", "IF(trains, tanh(2 * forward_return), NULL) AS outcome")
     scales = cases.groupBy("snapshot_date").agg(
-        *(F.expr(f"struct(avg({name}) AS mean, stddev_pop({name}) AS deviation) AS {name}_scale") for name in (*signals, "outcome"))
+        *(
+            F.expr(f"struct(avg({name}) AS mean, stddev_pop({name}) AS deviation) AS {name}_scale")
+            for name in (*signals, "outcome")
+        )
     )
 
     def standardised(name: str) -> str:
@@ -131,17 +140,20 @@ def volatility_forecasts(context: JobContext, screened: DataFrame, cut_off: date
     realised = F.lead(sample_deviation("bar_return", HORIZON_BARS), HORIZON_BARS).over(instrument_series())
     bars = with_rolling(_with_moves(screened), **recent, **rolling_moments("bar_return", HORIZON_BARS))
     bars = bars.withColumns({"size_all": _mean_so_far("abs(move)"), "realised_volatility": realised})
+    capped = f"IF(realised_volatility > {_LARGEST_MOVE}D, {_LARGEST_MOVE}D, realised_volatility)"
     predicted = _fit_and_score(
         context,
         "volatility",
         GeneralizedLinearRegression(regParam=1e-4),
         _cases(bars, HORIZON_BARS, cut_off, [*sizes, "vol_20d", "realised_volatility"]),
-        label=f"ln(IF(realised_volatility > {_LARGEST_MOVE}D, {_LARGEST_MOVE}D, realised_volatility) + {_VOLATILITY_FLOOR}D)",
+        label=f"ln({capped} + {_VOLATILITY_FLOOR}D)",
         inputs=[f"ln({name} + {_VOLATILITY_FLOOR}D)" for name in sizes],
         untrained=f"ln(vol_20d + {_VOLATILITY_FLOOR}D)",
     )
     forecast = comparable(f"greatest(exp(least(prediction, 0)) - {_VOLATILITY_FLOOR}D, 0)")
-    forecasts = predicted.select("snapshot_date", "instrument_id", "vol_20d", "realised_volatility", forecast.alias("forecast"))
+    forecasts = predicted.select(
+        "snapshot_date", "instrument_id", "vol_20d", "realised_volatility", forecast.alias("forecast")
+    )
     quality = forecasts.selectExpr(
         "'mean_absolute_error' AS measure",
         "avg(abs(forecast - realised_volatility)) AS model_value",
@@ -165,7 +177,9 @@ def exit_probabilities(context: JobContext, screened: DataFrame, cut_off: date)
         "exits": F.when(F.count("*").over(ahead) == EXIT_BARS, ~F.min("included_flag").over(ahead)),
         "usual_room": F.expr(f"log1p(greatest(adv_20d, 0)) - log1p({spec.min_turnover})"),
         "todays_room": F.expr(f"log1p(greatest(turnover, 0)) - log1p({spec.min_turnover})"),
-        "price_room": F.expr(f"log1p(adj_close) - log1p({spec.min_price})") / (_mean_so_far("abs(move)") + _VOLATILITY_FLOOR),
+        "price_room": F.expr(f"log1p(adj_close) - log1p({spec.min_price})") / (
+            _mean_so_far("abs(move)") + _VOLATILITY_FLOOR
+        ),
         "excluded_ever": _mean_so_far("IF(included_flag, 0D, 1D)"),
     }
     bars = with_rolling(_with_moves(screened), excluded_lately=rolling_sum("IF(included_flag, 0, 1) / 20", 20))
@@ -182,9 +196,13 @@ def exit_probabilities(context: JobContext, screened: DataFrame, cut_off: date)
         untrained=f"{base_rate!r}D",
     )
     chances = materialize(
-        predicted.select("snapshot_date", "instrument_id", "exits", comparable("prediction").alias("probability"), "adv_20d")
+        predicted.select(
+            "snapshot_date", "instrument_id", "exits", comparable("prediction").alias("probability"), "adv_20d"
+        )
+    )
+    ranked = with_ranks(
+        chances.where("exits IS NOT NULL").selectExpr("*", "-adv_20d AS thinness"), [], "probability", "thinness"
     )
-    ranked = with_ranks(chances.where("exits IS NOT NULL").selectExpr("*", "-adv_20d AS thinness"), [], "probability", "thinness")
     quality = ranked.selectExpr(
         f"{_area_under_curve('probability')} AS area",
         f"{_area_under_curve('thinness')} AS baseline_area",

@@ -68,7 +68,9 @@ def _usual_types(events: DataFrame) -> DataFrame:
 
 def propose_actions(adjusted: DataFrame, events: DataFrame) -> DataFrame:
     """One row per proposed action: its type, date and ratio, the three observed ratios, and a ``confidence`` to 1."""
-    customary = ", ".join(f"struct(abs(by_price - {log(ratio)!r}D) AS gap, {log(ratio)!r}D AS size)" for ratio in CUSTOMARY_RATIOS)
+    customary = ", ".join(
+        f"struct(abs(by_price - {log(ratio)!r}D) AS gap, {log(ratio)!r}D AS size)" for ratio in CUSTOMARY_RATIOS
+    )
     from_shares = f"""abs(by_shares) > {_SMALLEST_CHANGE} AND abs(share_change) > {_SMALLEST_CHANGE}
         AND abs(share_change - recorded_nearby) > {_SMALLEST_CHANGE} AND by_shares * share_change > 0
         AND abs(coalesce(settled.level, new.level) - coalesce(initial.level, old.level)) > {_SMALLEST_CHANGE}"""

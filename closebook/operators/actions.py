@@ -27,7 +27,9 @@ def dated_events(events: DataFrame, up_to: date | str | None = None) -> DataFram
 
 def disclosed_events(matched: DataFrame) -> DataFrame:
     """The disclosure records that found an instrument, as classified events that still carry their arrival."""
-    return matched.where("instrument_id IS NOT NULL").withColumn("event_type", canonical_event_type("event_type")).selectExpr(
+    return matched.where("instrument_id IS NOT NULL").withColumn(
+        "event_type", canonical_event_type("event_type")
+    ).selectExpr(
         "instrument_id",
         "event_type",
         f"'{DISCLOSURE_SOURCE}' AS source",
@@ -41,7 +43,9 @@ def disclosed_events(matched: DataFrame) -> DataFrame:
     )
 
 
-def merge_events(stored: DataFrame, disclosed: DataFrame, now: datetime, taken_ids: DataFrame | None = None) -> DataFrame:
+def merge_events(
+    stored: DataFrame, disclosed: DataFrame, now: datetime, taken_ids: DataFrame | None = None
+) -> DataFrame:
     """Upserts disclosed events. The last of a key overwrites ratio, cash and payload in all stored rows of that key.
 
     If ``stored`` is only a part of the table, pass the whole as ``taken_ids`` so that new ids lie above all others.

@@ -27,7 +27,7 @@ def _adjusts() -> Column:
 
 
 def _rounded_factor(product: Column) -> Column:
-    """Rounds half up. Cutting to 15 digits first lets an exact tie round up even if the product fell just short of it."""
+    """Rounds half up. Cutting to 15 digits first lets a tie round up even if the double fell just short of it."""
     return F.round(F.format_string("%.14e", product).cast("double"), FACTOR_PLACES)
 
 
@@ -65,7 +65,10 @@ def with_step_in_force(bars: DataFrame, steps: DataFrame) -> DataFrame:
 def with_factors(bars: DataFrame, adjusting: DataFrame) -> DataFrame:
     """Adds the ``adjustment_factor`` and ``event_count`` of all adjusting events up to each ``trade_date``."""
     return with_step_in_force(bars, factor_steps(adjusting)).withColumns(
-        {"adjustment_factor": F.expr("coalesce(adjustment_factor, 1D)"), "event_count": F.expr("coalesce(event_count, 0)")}
+        {
+            "adjustment_factor": F.expr("coalesce(adjustment_factor, 1D)"),
+            "event_count": F.expr("coalesce(event_count, 0)"),
+        }
     )
 
 
@@ -79,7 +82,9 @@ def with_stored_factors(bars: DataFrame, factors: DataFrame) -> DataFrame:
     values = factor_values(factors).selectExpr(*BAR_KEY, "cumulative_factor")
     joined = bars.join(built, "trade_date", "left_semi").join(values, list(BAR_KEY), "left")
     return joined.selectExpr(
-        *bars.columns, "coalesce(cumulative_factor, 1D) AS adjustment_factor", "cumulative_factor IS NULL AS factor_missing"
+        *bars.columns,
+        "coalesce(cumulative_factor, 1D) AS adjustment_factor",
+        "cumulative_factor IS NULL AS factor_missing",
     )
 
 
@@ -119,7 +124,9 @@ def factor_values(factors: DataFrame) -> DataFrame:
 def adjusted_rows(adjusted: DataFrame, version: str, now: datetime) -> DataFrame:
     """Rows of the adjusted price table."""
     kept = adjusted.selectExpr(*BAR_KEY, "asset_type", *(f"adj_{price}" for price in PRICES), "adjustment_factor")
-    return kept.withColumns({"adjustment_version": F.lit(version), "source_price_type": F.lit("RAW"), "built_at": F.lit(now)})
+    return kept.withColumns(
+        {"adjustment_version": F.lit(version), "source_price_type": F.lit("RAW"), "built_at": F.lit(now)}
+    )
 
 
 def factors_as_known(raw: DataFrame, events: DataFrame) -> DataFrame:

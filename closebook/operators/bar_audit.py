@@ -127,7 +127,9 @@ def price_jumps(adjusted: DataFrame, limit: float = PRICE_LIMIT, max_gap_days: i
     return moves.where(exceeds("abs(adjusted_return)", limit)).selectExpr("*", suspect).drop("after_event")
 
 
-def listed_coverage(calendar: DataFrame, listing_history: DataFrame, raw: DataFrame, minimum: float = 0.90) -> DataFrame:
+def listed_coverage(
+    calendar: DataFrame, listing_history: DataFrame, raw: DataFrame, minimum: float = 0.90
+) -> DataFrame:
     """For each open date and traded market, how many of the instruments listed then have a bar.
 
     Listed instruments are counted by a running sum of listings and delistings, without expanding periods to days.
@@ -137,7 +139,9 @@ def listed_coverage(calendar: DataFrame, listing_history: DataFrame, raw: DataFr
     changes = spans.selectExpr("market_code", "stack(2, valid_from, 1, valid_to, -1) AS (trade_date, change)")
     keys = in_traded_markets(raw).selectExpr(*listing, "trade_date").distinct()
     bars = lookup(keys, spans, listing, where=in_force("trade_date"))
-    slots = open_dates(calendar).selectExpr("trade_date", f"explode(array{TRADED_MARKETS}) AS market_code", "true AS wanted")
+    slots = open_dates(calendar).selectExpr(
+        "trade_date", f"explode(array{TRADED_MARKETS}) AS market_code", "true AS wanted"
+    )
     counts = (
         union_all(
             [

@@ -86,4 +86,6 @@ def traded_keys(raw: DataFrame) -> DataFrame:
 def index_closes(index_bars: DataFrame, series: str = "index_family") -> DataFrame:
     """One close per date for each family (or name): lowest index code, then latest load, then highest close."""
     order = ["index_code", F.desc("ingested_at"), F.desc("close")]
-    return first_per_key(index_bars, [series, "trade_date"], order).selectExpr(series, "trade_date", "index_code", "close")
+    return first_per_key(index_bars, [series, "trade_date"], order).selectExpr(
+        series, "trade_date", "index_code", "close"
+    )

@@ -25,7 +25,9 @@ SAMPLE_SIZE_WHEN_NOTHING_MAPS = 5
 
 def payload_outcomes(payloads: DataFrame, feed: Feed) -> DataFrame:
     """Each payload's outcome, with its number of records and of dropped elements."""
-    counted = unwrap(payloads, feed).groupBy("api_name", "payload_id", "request_date", "outcome", "refusal_message").agg(
+    counted = unwrap(payloads, feed).groupBy(
+        "api_name", "payload_id", "request_date", "outcome", "refusal_message"
+    ).agg(
         F.expr("count_if(is_record) AS record_count"), F.expr("count(position) - count_if(is_record) AS dropped_count")
     )
     return counted.selectExpr(
@@ -89,7 +91,9 @@ def grade_loads(entries: DataFrame, feed: Feed, master: DataFrame) -> DataFrame:
 
 def loaded_rows_by(records: DataFrame, column: str) -> DataFrame:
     """How many of each load's records go to each market or index family."""
-    return records.groupBy("api_name", "request_date", F.expr(f"{column} AS folder_key")).agg(F.expr("count(*) AS row_count"))
+    return records.groupBy("api_name", "request_date", F.expr(f"{column} AS folder_key")).agg(
+        F.expr("count(*) AS row_count")
+    )
 
 
 def unmapped_symbols(price_records: DataFrame, disclosures: DataFrame, master: DataFrame) -> DataFrame:
@@ -139,7 +143,9 @@ def unmapped_sample(matched: DataFrame) -> DataFrame:
 
 def label_usage(disclosures: DataFrame, events: DataFrame) -> DataFrame:
     """Every distinct event label with its uses, the type it is stored as, and the type that factors then see."""
-    uses = events.selectExpr("event_type AS label", "true AS stored").union(disclosures.selectExpr("event_type", "false"))
+    uses = events.selectExpr("event_type AS label", "true AS stored").union(
+        disclosures.selectExpr("event_type", "false")
+    )
     return (
         uses.groupBy("label")
         .agg(F.expr("count_if(stored) AS stored_events"), F.expr("count_if(NOT stored) AS feed_records"))

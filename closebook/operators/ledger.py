@@ -43,8 +43,8 @@ def fold_log(ledger: DataFrame, log: DataFrame, now: datetime) -> DataFrame:
         *(f"IF(stored, {name}, opening.{name}) AS {name}" for name in (*identity, "started_at")),
         "coalesce(outcome, status, 'RUNNING') AS status",
         "coalesce(result.logged_at, finished_at) AS finished_at",
-        "CASE WHEN outcome IS NULL THEN row_count WHEN outcome <> 'FAILED' THEN coalesce(result.row_count, 0) END AS row_count",
-        "CASE WHEN outcome IS NULL THEN error_message WHEN outcome <> 'SUCCESS' THEN result.message END AS error_message",
+        "IF(outcome IS NULL, row_count, IF(outcome = 'FAILED', NULL, coalesce(result.row_count, 0))) AS row_count",
+        "IF(outcome IS NULL, error_message, IF(outcome = 'SUCCESS', NULL, result.message)) AS error_message",
         "created_at",
     )
 
@@ -137,7 +137,12 @@ def reliability(ledger: DataFrame) -> DataFrame:
     return (
         counts.join(exact_medians(runs, month, "seconds"), month, "left")
         .join(recoveries, month, "left")
-        .selectExpr(*counts.columns, "median AS median_seconds", "coalesce(recovered, 0) AS recovered_runs", "mean_recovery_seconds")
+        .selectExpr(
+            *counts.columns,
+            "median AS median_seconds",
+            "coalesce(recovered, 0) AS recovered_runs",
+            "mean_recovery_seconds",
+        )
     )
 
 

@@ -47,7 +47,9 @@ def lineages(master: DataFrame) -> DataFrame:
     keys = ["kind", "value"]
     values = master.selectExpr("instrument_id", "stack(2, 'symbol', symbol, 'name', name_kr) AS (kind, value)")
     values = values.where(strip("value") != "")
-    shared = values.groupBy(*keys).agg(F.expr("min(instrument_id) AS lower"), F.expr("count(*) AS uses")).where("uses > 1")
+    shared = values.groupBy(*keys).agg(
+        F.expr("min(instrument_id) AS lower"), F.expr("count(*) AS uses")
+    ).where("uses > 1")
     edges = lookup(values, shared, keys, "inner").where("instrument_id <> lower")
     roots = connected_components(edges.selectExpr("instrument_id AS node", "lower"))
     members = materialize(
@@ -65,5 +67,9 @@ def lineages(master: DataFrame) -> DataFrame:
     )
     numbered = with_row_number(members, ["lineage_id"], ["listing_date", "instrument_id"], "generation")
     return lookup(numbered, summary, ["lineage_id"], "inner").selectExpr(
-        "instrument_id", "lineage_id", "lineage_size", "preferred_instrument_id", "CAST(generation AS INT) AS generation"
+        "instrument_id",
+        "lineage_id",
+        "lineage_size",
+        "preferred_instrument_id",
+        "CAST(generation AS INT) AS generation",
     )

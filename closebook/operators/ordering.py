@@ -71,7 +71,10 @@ def with_ranks(rows: DataFrame, group: Sequence[str], *values: str) -> DataFrame
         for value in values:
             window = Window.partitionBy(*group).orderBy(value)
             rows = rows.withColumns(
-                {f"{value}_below": F.rank().over(window).cast("bigint") - 1, f"{value}_up_to": F.count("*").over(window)}
+                {
+                    f"{value}_below": F.rank().over(window).cast("bigint") - 1,
+                    f"{value}_up_to": F.count("*").over(window),
+                }
             )
         return rows
     ranked = rows
@@ -115,7 +118,9 @@ def _running_in_blocks(
     carried = (
         blocks.groupBy(*block)
         .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
-        .select(*block, *(t.aggregate(F.col(name)).over(earlier).alias(f"_before_{name}") for name, t in totals.items()))
+        .select(
+            *block, *(t.aggregate(F.col(name)).over(earlier).alias(f"_before_{name}") for name, t in totals.items())
+        )
     )
     combined = {
         name: F.coalesce(total.combine(F.col(f"_before_{name}"), F.col(name)), name, f"_before_{name}")

@@ -42,7 +42,9 @@ def logged_checks(log: DataFrame) -> DataFrame:
         "job_name",
         parsed_once(
             strip(document_value("string", "preflight_check_name")).alias("check_name"),
-            F.coalesce(F.upper(document_value("string", "preflight_status")), F.lit("MISSING")).alias("preflight_status"),
+            F.coalesce(
+                F.upper(document_value("string", "preflight_status")), F.lit("MISSING")
+            ).alias("preflight_status"),
             F.to_json(document_value("variant", "preflight_ready")).eqNullSafe("true").alias("ready"),
         ),
     )
@@ -58,6 +60,10 @@ def check_report(log: DataFrame) -> DataFrame:
 
 def check_counts(log: DataFrame) -> DataFrame:
     """Counts the logged checks by outcome for each date, and in a row ``ALL`` that is there even without checks."""
-    counts = {"checks": "count(*)"} | {name.lower(): f"count_if(preflight_status = '{name}')" for name in COUNTED_OUTCOMES}
-    by_date = logged_checks(log).groupBy("date_label").agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
+    counts = {"checks": "count(*)"} | {
+        name.lower(): f"count_if(preflight_status = '{name}')" for name in COUNTED_OUTCOMES
+    }
+    by_date = logged_checks(log).groupBy("date_label").agg(
+        *(F.expr(f"{count} AS {name}") for name, count in counts.items())
+    )
     return by_date.union(by_date.selectExpr("'ALL'", *(f"coalesce(sum({name}), 0)" for name in counts)))

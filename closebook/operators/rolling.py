@@ -50,7 +50,10 @@ def with_rolling(bars: DataFrame, **folds: Rolling) -> DataFrame:
     """
 
     def earlier(column: str, offsets: range) -> list[str]:
-        return [f"lag({column}, {n}) OVER (PARTITION BY instrument_id ORDER BY trade_date)" if n else column for n in offsets]
+        return [
+            f"lag({column}, {n}) OVER (PARTITION BY instrument_id ORDER BY trade_date)" if n else column
+            for n in offsets
+        ]
 
     terms, blocks, totals = [], [], []
     for name, (value, length, combine) in folds.items():

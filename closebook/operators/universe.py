@@ -30,9 +30,12 @@ def screen(adjusted: DataFrame, roster: DataFrame, spec: UniverseSpec = Universe
 
     The bars' own columns stay, so features computed on them pass through.
     """
-    known = roster.selectExpr("instrument_id", "symbol", "name_kr", "listing_status", "is_tradable", "valid_from", "valid_to")
+    known = roster.selectExpr(
+        "instrument_id", "symbol", "name_kr", "listing_status", "is_tradable", "valid_from", "valid_to"
+    )
     master_reason = F.expr(
-        "CASE WHEN listing_status <> 'ACTIVE' THEN 'listing_status_not_active' WHEN NOT is_tradable THEN 'not_tradable' END"
+        """CASE WHEN listing_status <> 'ACTIVE' THEN 'listing_status_not_active'
+                WHEN NOT is_tradable THEN 'not_tradable' END"""
     )
     candidates = adjusted.join(known, "instrument_id").where(in_force("trade_date"))
     return _as_snapshot(candidates, F.coalesce(_bar_reason(spec), master_reason), spec)
@@ -48,7 +51,9 @@ def point_in_time_snapshots(
 ) -> DataFrame:
     """The universe of the instruments that were listed on each date. ``is_survivor`` marks those still active today."""
     today = master.selectExpr("instrument_id", "symbol", "name_kr", f"{IS_ACTIVE} AS is_survivor")
-    listed = adjusted.join(listed_spans(listing_history, "instrument_id"), "instrument_id").where(in_force("trade_date"))
+    listed = adjusted.join(
+        listed_spans(listing_history, "instrument_id"), "instrument_id"
+    ).where(in_force("trade_date"))
     candidates = listed.join(today, "instrument_id", "left").fillna(False, "is_survivor")
     return _as_snapshot(candidates, _bar_reason(spec), spec)
 
@@ -94,9 +99,10 @@ def daily_churn(snapshots: DataFrame) -> DataFrame:
     One window gives each row the date on which its instrument was last seen as a member. Counting by that pair of
     dates leaves a table bounded by the calendar, so the snapshots are never joined to themselves.
     """
-    member_before = "lag(IF(included_flag, snapshot_date, NULL)) OVER (PARTITION BY instrument_id ORDER BY snapshot_date)"
+    by_date = Window.partitionBy("instrument_id").orderBy("snapshot_date")
+    member_before = F.lag(F.expr("IF(included_flag, snapshot_date, NULL)")).over(by_date)
     moves = materialize(
-        snapshots.selectExpr("snapshot_date", "included_flag", f"{member_before} AS member_on")
+        snapshots.select("snapshot_date", "included_flag", member_before.alias("member_on"))
         .groupBy("snapshot_date", "member_on")
         .agg(F.expr("count_if(included_flag) AS included"), F.expr("count_if(NOT included_flag) AS excluded"))
     )
@@ -105,7 +111,9 @@ def daily_churn(snapshots: DataFrame) -> DataFrame:
         "lag(snapshot_date) OVER (ORDER BY snapshot_date) AS previous_date",
         "lag(members, 1, 0) OVER (ORDER BY snapshot_date) AS previous_members",
     )
-    carried = moves.selectExpr("snapshot_date", "member_on AS previous_date", "included AS stayed", "excluded AS left_excluded")
+    carried = moves.selectExpr(
+        "snapshot_date", "member_on AS previous_date", "included AS stayed", "excluded AS left_excluded"
+    )
     return (
         dates.join(carried, ["snapshot_date", "previous_date"], "left")
         .fillna(0, ["stayed", "left_excluded"])

@@ -70,7 +70,8 @@ def run_checks(
     covered = is_covered("price_rows", F.col("active_instruments"), spec.minimum_coverage)
     enough = f">= {spec.minimum_rows}"
     minimum = f"; the minimum is {spec.minimum_rows}"
-    coverage = f"' price rows for ', active_instruments, ' active instruments; the minimum share is {spec.minimum_coverage}'"
+    share = f"; the minimum share is {spec.minimum_coverage}"
+    coverage = f"' price rows for ', active_instruments, ' active instruments{share}'"
     always = [
         _check("minimum_row_count", "price_rows", f"price_rows {enough}", "WARN", f"' price rows{minimum}'"),
         _check("index_minimum_row_count", "index_rows", f"index_rows {enough}", "WARN", f"' index rows{minimum}'"),
@@ -79,15 +80,19 @@ def run_checks(
     with_prices = [
         _check("no_duplicate_keys", "surplus_rows", "surplus_rows = 0", "FAIL", "' rows repeat an instrument'"),
         _check("non_negative_columns", "negative_cells", "negative_cells = 0", "FAIL", "' negative prices or volumes'"),
-        _check("ohlc_relationship", "bad_ohlc_rows", "bad_ohlc_rows = 0", "FAIL", "' rows with prices outside low and high'"),
+        _check(
+            "ohlc_relationship",
+            "bad_ohlc_rows",
+            "bad_ohlc_rows = 0",
+            "FAIL",
+            "' rows with prices outside low and high'",
+        ),
     ]
+    checks = f"concat(array({', '.join(always)}), IF(price_rows > 0, array({', '.join(with_prices)}), array()))"
     return (
         with_active_count(counts, roster)
         .withColumn("covered", covered)
-        .selectExpr(
-            "trade_date AS target_date",
-            f"concat(array({', '.join(always)}), IF(price_rows > 0, array({', '.join(with_prices)}), array())) AS checks",
-        )
+        .selectExpr("trade_date AS target_date", f"{checks} AS checks")
         .selectExpr(
             "target_date",
             "inline(checks)",

@@ -85,7 +85,9 @@ def validate(
             {"data_domain": F.lit(validation.CHECK_DOMAIN), "run_id": F.lit(run_id).cast("bigint")}
         )
         now = F.lit(context.clock())
-        merged = upsert(warehouse.read_slices(table, dates), keyed, CHECK_KEY, lambda new: new.withColumn("created_at", now))
+        merged = upsert(
+            warehouse.read_slices(table, dates), keyed, CHECK_KEY, lambda new: new.withColumn("created_at", now)
+        )
         warehouse.replace(table, merged, dates)
         graded = checks.groupBy("target_date", "date_status").agg(
             F.expr("max(IF(check_name = 'minimum_row_count', observed, NULL))"),
@@ -191,7 +193,9 @@ def derivable_outputs(context: JobContext, dates: Collection[date]) -> readiness
     return readiness.Outputs(
         checks=validation.run_checks(context.dates_frame(dates), raw, index_bars, roster, settings.validation),
         adjusted=bars.in_traded_markets(raw),
-        features=universe.universe_snapshots(adjusted_on(context, dates), roster, settings.universe).where("included_flag"),
+        features=universe.universe_snapshots(
+            adjusted_on(context, dates), roster, settings.universe
+        ).where("included_flag"),
     )
 
 
@@ -215,7 +219,9 @@ def update_readiness(
         )
         run.written[table] = warehouse.replace(table, graded.withColumn("updated_at", F.lit(context.clock())), dates)
         for row in run.written[table].collect():
-            run.outcomes[row.trade_date] = Outcome(SUCCESS, 1) if row.research_ready else Outcome(WARNING, 1, row.status_note)
+            run.outcomes[row.trade_date] = Outcome(SUCCESS, 1) if row.research_ready else Outcome(
+                WARNING, 1, row.status_note
+            )
     return run
 
 

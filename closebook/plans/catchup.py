@@ -33,7 +33,9 @@ from closebook.sources.tables import Table
 
 DEFAULT_WINDOW_DAYS = 30
 
-PLAN = Table("catchup_plan", "request string, first_run_id bigint, batch_no int, target_date date", sliced_by="target_date")
+PLAN = Table(
+    "catchup_plan", "request string, first_run_id bigint, batch_no int, target_date date", sliced_by="target_date"
+)
 PLAN_INSTRUMENTS = Table(
     "catchup_instrument_history",
     "symbol string, market_code string, asset_type string, name_kr string, listing_status string, "
@@ -114,7 +116,9 @@ def cut_into_batches(
     """Groups ascending dates so that running a group's steps together equals running its dates one by one."""
     read, prices = context.warehouse.read, feeds.prices.clean_records()
     own_date = "trade_date = request_date"
-    new_bars = materialize(bars.price_bars_from(instruments.match_price_records(prices.where(own_date), roster), context.clock()))
+    new_bars = materialize(
+        bars.price_bars_from(instruments.match_price_records(prices.where(own_date), roster), context.clock())
+    )
     candidates = adjustment.adjusted_bars(new_bars, read(tables.EVENTS))
     members = universe.universe_snapshots(candidates, roster, context.settings.universe).where("included_flag")
     calendar_days = union_all([read(tables.CALENDAR), feeds.calendar.clean_records().where(own_date)])
@@ -145,8 +149,12 @@ def cut_into_batches(
 def _store_plan(context: JobContext, request: str, feeds: DailyFeeds, dates: Sequence[date]) -> _Plan:
     warehouse = context.warehouse
     master = warehouse.read(tables.INSTRUMENTS)
-    history = warehouse.overwrite(PLAN_INSTRUMENTS, instruments.change_history(feeds.instruments.clean_records(), master))
-    plan = _Plan(cut_into_batches(context, feeds, dates, instruments.dated_roster(history, master)), context.next_run_id())
+    history = warehouse.overwrite(
+        PLAN_INSTRUMENTS, instruments.change_history(feeds.instruments.clean_records(), master)
+    )
+    plan = _Plan(
+        cut_into_batches(context, feeds, dates, instruments.dated_roster(history, master)), context.next_run_id()
+    )
     rows = ((request, plan.first_run_id, number, day) for number, batch in enumerate(plan.batches, 1) for day in batch)
     warehouse.overwrite(PLAN, local_frame(context.spark, rows, PLAN.columns).coalesce(1))
     return plan
@@ -165,7 +173,9 @@ def _unfinished_plan(context: JobContext, request: str) -> _Plan | None:
 def _finished_steps(context: JobContext, plan: _Plan) -> Steps:
     """The plan's steps that reached a verdict. One that is still running or ended in an error has no row count."""
     jobs = {job.name: job for job in DAILY_JOBS}
-    own = context.warehouse.read(tables.LEDGER).where(f"ingest_run_id >= {plan.first_run_id} AND job_name IN {tuple(jobs)}")
+    own = context.warehouse.read(tables.LEDGER).where(
+        f"ingest_run_id >= {plan.first_run_id} AND job_name IN {tuple(jobs)}"
+    )
     return {
         (run.target_date, jobs[run.job_name]): Outcome(run.status, run.row_count, run.error_message)
         for run in latest_runs(own).where("row_count IS NOT NULL").collect()

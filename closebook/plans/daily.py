@@ -98,7 +98,9 @@ def run_steps(
     @cache
     def roster() -> DataFrame:
         master = context.warehouse.read(INSTRUMENTS)
-        return todays_roster(master) if instrument_history is None else materialize(dated_roster(instrument_history, master))
+        return todays_roster(master) if instrument_history is None else materialize(
+            dated_roster(instrument_history, master)
+        )
 
     @cache
     def adjusted() -> DataFrame:

@@ -17,7 +17,9 @@ from closebook.sources.feeds import ACTION_FEED
 from closebook.sources.tables import Table
 
 AS_KNOWN_VERSION = "as_known"
-SNAPSHOT_RERUNS = Table("snapshot_rerun", "trade_date date, stale_bars bigint, noted_at timestamp", sliced_by="trade_date")
+SNAPSHOT_RERUNS = Table(
+    "snapshot_rerun", "trade_date date, stale_bars bigint, noted_at timestamp", sliced_by="trade_date"
+)
 
 
 def catch_up_actions(context: JobContext, start: date | str, end: date | str) -> DataFrame:

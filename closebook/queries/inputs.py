@@ -45,7 +45,9 @@ def roster(spark: SparkSession, data_dir: str) -> DataFrame:
 def adjusted(spark: SparkSession, data_dir: str, of: DataFrame | None = None) -> DataFrame:
     """All adjusted bars, or those of the instruments in ``of``, which are picked before any bar is shuffled."""
     raw = tables.RAW_PRICES.read(spark, data_dir)
-    return adjustment.adjusted_bars(raw if of is None else features.of_instruments(raw, of), tables.EVENTS.read(spark, data_dir))
+    return adjustment.adjusted_bars(
+        raw if of is None else features.of_instruments(raw, of), tables.EVENTS.read(spark, data_dir)
+    )
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,12 +80,16 @@ def momentum_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _members_with_forward_return(spark: SparkSession, data_dir: str, bars_ahead: int) -> DataFrame:
-    return inputs.members(spark, data_dir, cross_section.with_forward_return(inputs.adjusted(spark, data_dir), bars_ahead))
+    return inputs.members(
+        spark, data_dir, cross_section.with_forward_return(inputs.adjusted(spark, data_dir), bars_ahead)
+    )
 
 
 def feature_information_coefficient(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each feature ranks the universe's next five-bar returns on each date."""
-    return cross_section.information_coefficients(_members_with_forward_return(spark, data_dir, 5), FeatureSpec().measures)
+    return cross_section.information_coefficients(
+        _members_with_forward_return(spark, data_dir, 5), FeatureSpec().measures
+    )
 
 
 def daily_factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:

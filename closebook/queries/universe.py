@@ -25,7 +25,9 @@ LONG_LOOKBACK = FeatureSpec(
 
 def universe_exclusion_counts(spark: SparkSession, data_dir: str, *, spec: UniverseSpec = STOCKS_ONLY) -> DataFrame:
     """How many instruments of the whole master each universe rule excludes on each date."""
-    return universe.outcome_counts(universe.screen(inputs.adjusted(spark, data_dir), inputs.roster(spark, data_dir), spec))
+    return universe.outcome_counts(
+        universe.screen(inputs.adjusted(spark, data_dir), inputs.roster(spark, data_dir), spec)
+    )
 
 
 def universe_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

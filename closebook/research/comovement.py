@@ -73,7 +73,9 @@ class Profiles:
         def as_column(values: np.ndarray) -> pa.Array:
             if values.ndim == 1:
                 return pa.array(values)
-            return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
+            return pa.ListArray.from_arrays(
+                np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel()
+            )
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for columns in function(matrices(batches)):
@@ -150,7 +152,9 @@ def similar_pairs(
             yield {"id": ids, "profile": matrix, "screen": screen, "buckets": buckets}
 
     hashed = materialize(
-        profiles.map_matrices(signatures, "id bigint, profile array<double>, screen array<bigint>, buckets array<bigint>")
+        profiles.map_matrices(
+            signatures, "id bigint, profile array<double>, screen array<bigint>, buckets array<bigint>"
+        )
     )
     bits = 64 * SCREEN_WORDS
     most_differing = bits * disagree + 4 * sqrt(bits * disagree * (1 - disagree))
@@ -171,7 +175,9 @@ def _candidate_pairs(hashed: DataFrame, most_differing: float, block_size: int)
     so a crowd of near copies is spread over many tasks without losing a pair.
     """
     words = [f"word_{index}" for index in range(SCREEN_WORDS)]
-    members = hashed.selectExpr("id", *(f"screen[{n}] AS {word}" for n, word in enumerate(words)), "explode(buckets) AS bucket")
+    members = hashed.selectExpr(
+        "id", *(f"screen[{n}] AS {word}" for n, word in enumerate(words)), "explode(buckets) AS bucket"
+    )
     crowded = members.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {block_size}) AS blocks")).where("blocks > 1")
     cells = lookup(members, crowded, ["bucket"]).fillna(1, "blocks").selectExpr(
         "*", "pmod(xxhash64(id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS peer_block"

@@ -28,7 +28,9 @@ def with_forward_return(adjusted: DataFrame, bars: int) -> DataFrame:
 
 def _one_row_per_feature(members: DataFrame, kept: Sequence[str], features: Sequence[str]) -> DataFrame:
     wide = materialize(members.selectExpr("snapshot_date", *kept, *features))
-    return wide.unpivot(["snapshot_date", *kept], list(features), "feature_name", "feature_value").dropna(subset="feature_value")
+    return wide.unpivot(
+        ["snapshot_date", *kept], list(features), "feature_name", "feature_value"
+    ).dropna(subset="feature_value")
 
 
 def feature_scores(members: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -60,7 +62,9 @@ def information_coefficients(members: DataFrame, features: Sequence[str]) -> Dat
     )
     return ranks.groupBy(*_PEERS).agg(
         F.expr("count(*) AS pairs"),
-        F.expr("IF(count(*) >= 3, try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))), NULL) AS rank_correlation"),
+        F.expr(
+            "IF(count(*) >= 3, try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))), NULL) AS rank_correlation"
+        ),
     )
 
 
@@ -68,7 +72,9 @@ def strongest_breakouts(members: DataFrame, places: int = 20) -> DataFrame:
     """Each date's breakouts with the highest strength against the benchmark. Ties go to the lower instrument id."""
     strength = "relative_strength_vs_benchmark"
     shown = ["instrument_id", "symbol", strength, "adv_20d"]
-    breakouts = materialize(members.where(f"breakout_20d AND {strength} IS NOT NULL").selectExpr("snapshot_date", *shown))
+    breakouts = materialize(
+        members.where(f"breakout_20d AND {strength} IS NOT NULL").selectExpr("snapshot_date", *shown)
+    )
     counts = breakouts.groupBy("snapshot_date").agg(F.expr("count(*) AS candidates"))
     best_first = Window.partitionBy("snapshot_date").orderBy(comparable(strength).desc(), "instrument_id")
     top = breakouts.withColumn("place", F.row_number().over(best_first)).where(f"place <= {places}")
@@ -80,7 +86,9 @@ def momentum_quintiles(screened: DataFrame, signal: str = "ret_60d") -> DataFram
 
     ``screened`` must keep the excluded rows too, since a holding is still priced after it leaves the universe.
     """
-    bars = materialize(priced(screened).selectExpr("snapshot_date", "instrument_id", "adj_close", "included_flag", signal))
+    bars = materialize(
+        priced(screened).selectExpr("snapshot_date", "instrument_id", "adj_close", "included_flag", signal)
+    )
     periods = materialize(
         bars.where("included_flag")
         .groupBy(F.trunc("snapshot_date", "month"))
@@ -88,7 +96,9 @@ def momentum_quintiles(screened: DataFrame, signal: str = "ret_60d") -> DataFram
         .selectExpr("rebalance_date", "lead(rebalance_date) OVER (ORDER BY rebalance_date) AS next_date")
         .where("next_date IS NOT NULL")
     )
-    held_days = periods.selectExpr("rebalance_date", "explode(sequence(rebalance_date + 1, next_date)) AS snapshot_date")
+    held_days = periods.selectExpr(
+        "rebalance_date", "explode(sequence(rebalance_date + 1, next_date)) AS snapshot_date"
+    )
     exits = (
         bars.join(F.broadcast(held_days), "snapshot_date")
         .groupBy("rebalance_date", "instrument_id")
@@ -105,7 +115,9 @@ def momentum_quintiles(screened: DataFrame, signal: str = "ret_60d") -> DataFram
         .join(F.broadcast(sizes), "rebalance_date")
         .join(exits, ["rebalance_date", "instrument_id"], "left")
         .groupBy("rebalance_date", F.expr("CAST(1 + 5 * (place - 1) DIV ranked AS INT) AS quintile"), "next_date")
-        .agg(F.expr("count(*) AS members"), F.expr("avg(coalesce(exit_close, adj_close) / adj_close - 1) AS mean_return"))
+        .agg(
+            F.expr("count(*) AS members"), F.expr("avg(coalesce(exit_close, adj_close) / adj_close - 1) AS mean_return")
+        )
     )
     period = Window.partitionBy("rebalance_date")
     overall = F.sum(F.expr("members * mean_return")).over(period) / F.sum("members").over(period)
@@ -154,7 +166,9 @@ def factor_returns(members: DataFrame, momentum: str = "ret_60d", volatility: st
 
     With two regressors the normal equations have a closed form, so all dates are fitted by one aggregation.
     """
-    cases = members.selectExpr("snapshot_date", f"{momentum} AS x", f"{volatility} AS z", "forward_return AS y").dropna()
+    cases = members.selectExpr(
+        "snapshot_date", f"{momentum} AS x", f"{volatility} AS z", "forward_return AS y"
+    ).dropna()
     moments = cases.groupBy("snapshot_date").agg(
         F.expr("count(*) AS cases"),
         *(F.expr(f"avg({a}) AS mean_{a}") for a in "xzy"),
@@ -164,7 +178,9 @@ def factor_returns(members: DataFrame, momentum: str = "ret_60d", volatility: st
         moments.where("cases >= 4")
         .selectExpr("*", f"IF(xx * zz - xz * xz > {_COLLINEAR} * xx * zz, xx * zz - xz * xz, NULL) AS determinant")
         .selectExpr(
-            "*", "(xy * zz - zy * xz) / determinant AS momentum_return", "(zy * xx - xy * xz) / determinant AS volatility_return"
+            "*",
+            "(xy * zz - zy * xz) / determinant AS momentum_return",
+            "(zy * xx - xy * xz) / determinant AS volatility_return",
         )
         .selectExpr(
             "snapshot_date",

@@ -66,7 +66,9 @@ def drawdowns(adjusted: DataFrame) -> DataFrame:
         F.expr("max(drawdown) AS max_drawdown"),
         F.expr("max(trough.peak.trade_date) AS peak_date"),
         F.expr("max(trough.trade_date) AS trough_date"),
-        F.expr("min(IF(trade_date > trough.trade_date AND price >= trough.peak.price, trade_date, NULL)) AS recovery_date"),
+        F.expr(
+            "min(IF(trade_date > trough.trade_date AND price >= trough.peak.price, trade_date, NULL)) AS recovery_date"
+        ),
         F.expr("max_by(drawdown, trade_date) AS current_drawdown"),
     )
     dates = ("peak_date", "trough_date", "recovery_date")
@@ -93,9 +95,16 @@ def ewma_volatility(adjusted: DataFrame, decay: float = 0.94) -> DataFrame:
         .where("return_no >= 0")
         .selectExpr("*", f"return_no DIV {length} AS block", f"return_no % {length} AS step")
         .selectExpr("*", f"power({decay}D, step) AS faded", f"IF(return_no = 0, 1D, 1D - {decay}D) AS weight")
-        .withColumn("own", F.col("faded") * F.sum(F.expr("weight * daily_return * daily_return / faded")).over(in_block))
+        .withColumn(
+            "own", F.col("faded") * F.sum(F.expr("weight * daily_return * daily_return / faded")).over(in_block)
+        )
         .withColumn("carried", block_end.over(series.rowsBetween(Window.unboundedPreceding, -1)))
-        .selectExpr("instrument_id", "trade_date", "daily_return", f"sqrt(own + coalesce(carried, 0) * faded * {decay}D) AS ewma_volatility")
+        .selectExpr(
+            "instrument_id",
+            "trade_date",
+            "daily_return",
+            f"sqrt(own + coalesce(carried, 0) * faded * {decay}D) AS ewma_volatility",
+        )
         .withColumn("shock", F.when(before >= NEGLIGIBLE, F.try_divide("daily_return", before)))
     )
 
@@ -110,7 +119,10 @@ def tracking_errors(funds: DataFrame, adjusted: DataFrame, index_bars: DataFrame
     measured = (
         priced(adjusted)
         .join(aims, "instrument_id")
-        .join(closes.selectExpr("index_name AS underlying_index", "trade_date", "close AS index_close"), ["underlying_index", "trade_date"])
+        .join(
+            closes.selectExpr("index_name AS underlying_index", "trade_date", "close AS index_close"),
+            ["underlying_index", "trade_date"],
+        )
         .withColumn("difference", difference)
         .groupBy("instrument_id")
         .agg(

@@ -61,7 +61,9 @@ def aligned_closes(adjusted: DataFrame, calendar: DataFrame) -> DataFrame:
         .select("instrument_id", "adj_close", F.expr("trade_date AS source_date"), until.alias("until"))
         .selectExpr("*", "explode(sequence(source_date, until)) AS trade_date")
         .join(F.broadcast(open_dates(calendar)), "trade_date", "left_semi")
-        .selectExpr("instrument_id", "trade_date", "source_date", "adj_close", "datediff(trade_date, source_date) AS age_days")
+        .selectExpr(
+            "instrument_id", "trade_date", "source_date", "adj_close", "datediff(trade_date, source_date) AS age_days"
+        )
     )
 
 

@@ -19,7 +19,9 @@ TRADING_SUMMARIES = Table(
 
 def turnover_percentiles(bars: DataFrame) -> DataFrame:
     """Turnover percentiles per market and month, and per market over all months as the period ``ALL``."""
-    values = bars.where("turnover IS NOT NULL").selectExpr("market_code", "trunc(trade_date, 'month') AS month", "turnover")
+    values = bars.where("turnover IS NOT NULL").selectExpr(
+        "market_code", "trunc(trade_date, 'month') AS month", "turnover"
+    )
     estimates = values.groupingSets([["market_code", "month"], ["market_code"]], "market_code", "month").agg(
         F.count("*").alias("bars"),
         F.percentile_approx("turnover", [p / 100 for p in PERCENTILES], PERCENTILE_ACCURACY).alias("estimates"),

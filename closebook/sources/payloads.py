@@ -82,7 +82,7 @@ def _chosen_text(field: Field) -> Column:
 def _typed_value(field: Field) -> Column:
     text = f"{field.name}_text"
     if field.kind == "text":
-        # A boolean, list or object is no text. Cast to a string it equals its own JSON, which a quoted string never does.
+        # A boolean, list or object is no text. As a string it equals its own JSON, which a quoted string never does.
         suspect = f"substr({text}, 1, 1) IN ('[', '{{') OR {text} IN ('true', 'false')"
         path = _by_alias(field, "'$.{}'")
         return F.expr(f"IF(({suspect}) AND to_json(variant_get(element, {path})) = {text}, NULL, {text})")
@@ -185,7 +185,9 @@ class ParsedFeed:
         """Parses the feed's payloads in a landing table. Only one row of counts per request date is collected."""
         entries = stage(read_entries(payloads_of(landed, feed), feed), feed.api_name)
         counts = sorted(load_counts(entries).collect(), key=lambda row: row.request_date)
-        return cls(feed, entries, {row.request_date: Load(row.records, row.bad_payloads, row.bad_records) for row in counts})
+        return cls(
+            feed, entries, {row.request_date: Load(row.records, row.bad_payloads, row.bad_records) for row in counts}
+        )
 
     def only(self, dates: Collection[date]) -> ParsedFeed:
         """The loads of exactly these request dates, with an empty one for a date that has no payload."""

@@ -105,7 +105,9 @@ def recent_bars_table(spec: FeatureSpec) -> Table:
 
 def _latest_features_table(spec: FeatureSpec) -> Table:
     measures = ", ".join(f"{name} double" for name in ("adj_close", *spec.measures))
-    return Table(f"latest_feature_{spec.name}", f"instrument_id bigint, trade_date date, {measures}, {spec.breakout} boolean")
+    return Table(
+        f"latest_feature_{spec.name}", f"instrument_id bigint, trade_date date, {measures}, {spec.breakout} boolean"
+    )
 
 
 def _update_features(context: JobContext, batch: DataFrame, spec: FeatureSpec) -> None:

@@ -47,7 +47,13 @@ def at(when: date, hours: float = 9) -> datetime:
 
 def bar(instrument_id: int, trade_date: date, close: float = 5000.0, **other) -> dict:
     prices = dict.fromkeys(("open", "high", "low", "close"), float(close))
-    usual = {"market_code": "KOSPI", "volume": 100, "turnover": 5e8, "data_source": "KRX", "ingested_at": at(trade_date)}
+    usual = {
+        "market_code": "KOSPI",
+        "volume": 100,
+        "turnover": 5e8,
+        "data_source": "KRX",
+        "ingested_at": at(trade_date),
+    }
     return {"instrument_id": instrument_id, "trade_date": trade_date, **prices, **usual, **other}
 
 
@@ -62,13 +68,23 @@ def instrument(instrument_id: int, **other) -> dict:
 
 
 def event(instrument_id: int, event_type: str, effective_date: date | None, ratio=None, cash=None, **other) -> dict:
-    amounts = {name: None if value is None else Decimal(str(value)) for name, value in [("ratio_value", ratio), ("cash_value", cash)]}
+    amounts = {
+        name: None if value is None else Decimal(str(value))
+        for name, value in [("ratio_value", ratio), ("cash_value", cash)]
+    }
     identity = {"event_id": next(_ids), "instrument_id": instrument_id, "event_type": event_type, "source": "DART"}
     return {**identity, "effective_date": effective_date, **amounts, **_AUDIT, **other}
 
 
 def calendar_day(trade_date: date, is_open: bool = True, **other) -> dict:
-    return {"trade_date": trade_date, "is_open": is_open, "market_scope": "KRX", "is_half_day": False, **_AUDIT, **other}
+    return {
+        "trade_date": trade_date,
+        "is_open": is_open,
+        "market_scope": "KRX",
+        "is_half_day": False,
+        **_AUDIT,
+        **other,
+    }
 
 
 def readiness_row(trade_date: date, ready: bool) -> dict:
@@ -78,7 +94,15 @@ def readiness_row(trade_date: date, ready: bool) -> dict:
 
 def ledger_run(target_date: date | None, status: str = "SUCCESS", **other) -> dict:
     job = {"job_name": "sync_corporate_action_events", "data_domain": "CORPORATE_ACTION", "attempt_no": 1}
-    return {"ingest_run_id": next(_ids), **job, "target_date": target_date, "status": status, "started_at": LONG_AGO, **_AUDIT, **other}
+    return {
+        "ingest_run_id": next(_ids),
+        **job,
+        "target_date": target_date,
+        "status": status,
+        "started_at": LONG_AGO,
+        **_AUDIT,
+        **other,
+    }
 
 
 def payload(api_name: str, request_date: date, content, **other) -> dict:
@@ -104,7 +128,9 @@ def index_record(trade_date: date, close: float = 2500.0, **other) -> dict:
 
 
 def arrow_table(table: Table, rows: Iterable[dict]) -> pa.Table:
-    return pa.Table.from_pylist(list(rows), pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()}))
+    return pa.Table.from_pylist(
+        list(rows), pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
+    )
 
 
 def frame(spark: SparkSession, table: Table, rows: Iterable[dict] = ()) -> DataFrame:

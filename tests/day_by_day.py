@@ -68,7 +68,9 @@ class DayByDay:
 
         if self._is_unclean("calendar_range", day):
             yield failed
-        self._keep("market_calendar", f"SELECT trade_date FROM market_calendar UNION SELECT trade_date FROM sent_days {todays}")
+        self._keep(
+            "market_calendar", f"SELECT trade_date FROM market_calendar UNION SELECT trade_date FROM sent_days {todays}"
+        )
         rows = self._count(f"sent_days {todays}")
         yield "SUCCESS" if rows else "WARNING", rows
 

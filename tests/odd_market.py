@@ -33,7 +33,9 @@ def build() -> dict:
         tables.INDEX_BARS: _index_bars(random),
         tables.EVENTS: events,
         tables.CALENDAR: _calendar(random),
-        tables.READINESS: [make.readiness_row(day, day > date(2025, 5, 20) or random.random() < 0.7) for day in SESSIONS[9:]],
+        tables.READINESS: [
+            make.readiness_row(day, day > date(2025, 5, 20) or random.random() < 0.7) for day in SESSIONS[9:]
+        ],
         tables.LEDGER: _ledger(random),
         tables.RUN_LOG: _run_log(random),
         tables.MARKET_FEED: _market_feed(),
@@ -54,13 +56,19 @@ def _master(random: Random) -> list[dict]:
         13: {"asset_type": "ETF"},
     }
     rows = [
-        make.instrument(n, **{"market_code": MARKETS.get(n, "KOSPI"), "listing_date": _any_day(random, 0.3), **special.get(n, {})})
+        make.instrument(
+            n, **{"market_code": MARKETS.get(n, "KOSPI"), "listing_date": _any_day(random, 0.3), **special.get(n, {})}
+        )
         for n in IDS
     ]
     # A long chain of transfers and relistings whose ids are in no order.
     chain = random.sample(range(100, 140), 40)
     for place, n in enumerate(chain):
-        link = {"symbol": f"C{place // 2}", "name_kr": f"사슬 {(place + 1) // 2}", "market_code": ("KOSPI", "KOSDAQ")[place % 2]}
+        link = {
+            "symbol": f"C{place // 2}",
+            "name_kr": f"사슬 {(place + 1) // 2}",
+            "market_code": ("KOSPI", "KOSDAQ")[place % 2],
+        }
         rows.append(make.instrument(n, listing_status="DELISTED", listing_date=_any_day(random, 0.3), **link))
     return rows
 
@@ -79,7 +87,13 @@ def _listings(random: Random) -> list[dict]:
 
 
 def _funds() -> list[dict]:
-    funds = [(3, "Main", "LEVERAGE"), (4, "Other", "INVERSE"), (13, "Main", "odd"), (1, None, "NORMAL"), (UNKNOWN_ID, "?", "NORMAL")]
+    funds = [
+        (3, "Main", "LEVERAGE"),
+        (4, "Other", "INVERSE"),
+        (13, "Main", "odd"),
+        (1, None, "NORMAL"),
+        (UNKNOWN_ID, "?", "NORMAL"),
+    ]
     return [{**make.instrument(n), "underlying_index": index, "leverage_type": kind} for n, index, kind in funds]
 
 
@@ -88,10 +102,13 @@ def _bars(random: Random) -> list[dict]:
     for n in [*IDS, UNKNOWN_ID]:
         close = random.choice([1000, 4000, 90000])
         for day in SESSIONS[-1:] if n == 16 else [*SESSIONS, date(2024, 6, 8)]:
-            if random.random() < 0.03 or day == date(2024, 4, 4) or n == 2 and date(2024, 5, 1) < day < date(2025, 1, 9):
+            halted = n == 2 and date(2024, 5, 1) < day < date(2025, 1, 9)
+            if random.random() < 0.03 or day == date(2024, 4, 4) or halted:
                 continue
             flat = n == 14 and day.month < 6
-            close = close if flat else max(50, round(close * random.gauss(1, 0.02) * (1.6 if random.random() < 0.004 else 1)))
+            close = close if flat else max(
+                50, round(close * random.gauss(1, 0.02) * (1.6 if random.random() < 0.004 else 1))
+            )
             row = make.bar(
                 n,
                 day,
@@ -99,7 +116,9 @@ def _bars(random: Random) -> list[dict]:
                 high=close + 10.0,
                 market_code=MARKETS.get(n, "KOSPI"),
                 volume=random.choice([0, 5, 700]),
-                turnover=random.choices([None, 0.0, 1e8, 99_999_999.0, float(random.randrange(10**8, 10**10))], [1, 2, 4, 4, 180])[0],
+                turnover=random.choices(
+                    [None, 0.0, 1e8, 99_999_999.0, float(random.randrange(10**8, 10**10))], [1, 2, 4, 4, 180]
+                )[0],
                 market_cap=random.choice([None, 0.0, close * 1e6, close * 3e6]),
                 shares_outstanding=random.choice([None, 0, 10**6, 10**6]),
                 ingested_at=make.at(day, random.choice([0, 9, 9, 23.999, 24, 700]) if day.day != 11 else 30),
@@ -125,7 +144,13 @@ def _spoiled(random: Random, row: dict) -> list[dict]:
 def _index_bars(random: Random) -> list[dict]:
     kinds = [("0001", "Main", "KOSPI"), ("0002", "Other", "KOSPI"), ("10", "Other", "SECTOR"), ("9", "Theme", "THEME")]
     return [
-        make.index_bar(day, random.choices([random.gauss(2500, 30), 0], [80, 1])[0], index_code=code, index_name=name, index_family=family)
+        make.index_bar(
+            day,
+            random.choices([random.gauss(2500, 30), 0], [80, 1])[0],
+            index_code=code,
+            index_name=name,
+            index_family=family,
+        )
         for day in SESSIONS
         for code, name, family in kinds
         for _ in range(random.choice([0, 1, 1, 1, 2]))
@@ -179,7 +204,9 @@ def _ledger(random: Random) -> list[dict]:
                 ingest_run_id=run_id,
                 job_name=random.choice(["sync_corporate_action_events", "ingest_index_daily"]),
                 started_at=started,
-                finished_at=random.choice([None, started + timedelta(seconds=random.choice([-1, 2.5, 2.5, random.random()]))]),
+                finished_at=random.choice(
+                    [None, started + timedelta(seconds=random.choice([-1, 2.5, 2.5, random.random()]))]
+                ),
                 row_count=random.choice([None, 3]),
                 error_message=random.choice([None, "old"]),
             )
@@ -200,10 +227,14 @@ def _run_log(random: Random) -> list[dict]:
     ]
     rows = [
         {
-            **make.ledger_run(random.choice([None, *JUNE]), ingest_run_id=random.randrange(150), job_name=random.choice("ab")),
+            **make.ledger_run(
+                random.choice([None, *JUNE]), ingest_run_id=random.randrange(150), job_name=random.choice("ab")
+            ),
             "log_id": log_id,
             "batch_id": random.choice([1, random.randrange(90)]),
-            "status": random.choice(["RUNNING", "RUNNING", "SUCCESS", "SUCCESS", "WARNING", "PARTIAL", "FAILED", "lost"]),
+            "status": random.choice(
+                ["RUNNING", "RUNNING", "SUCCESS", "SUCCESS", "WARNING", "PARTIAL", "FAILED", "lost"]
+            ),
             "logged_at": make.at(JUNE[0], random.random() * 50),
             "row_count": random.choice([None, 0, 7]),
             "message": random.choice([None, "note"]),
@@ -225,8 +256,12 @@ def _market_feed() -> list[dict]:
         pages += [make.payload("calendar_range", day, {"data": days})] if place != 1 else []
         indexes = [make.index_record(day, 2500 + place), 5, make.index_record(day, index_code=7, index_family="a/b=c")]
         pages.append(make.payload("index_daily", day, indexes))
-    pages.append(make.payload("calendar_range", date(2025, 6, 20), [{"date": "2025-06-20", "is_open": 1, "open_time": "24:00"}]))
-    pages.append(make.payload("index_daily", date(2025, 6, 20), [make.index_record(SESSIONS[3]), make.index_record(SESSIONS[3])]))
+    pages.append(
+        make.payload("calendar_range", date(2025, 6, 20), [{"date": "2025-06-20", "is_open": 1, "open_time": "24:00"}])
+    )
+    pages.append(
+        make.payload("index_daily", date(2025, 6, 20), [make.index_record(SESSIONS[3]), make.index_record(SESSIONS[3])])
+    )
     pages.append(make.payload("index_daily", date(2025, 6, 23), "[] []"))
     return pages
 
@@ -238,17 +273,28 @@ def _security_feed(random: Random, events: list[dict]) -> list[dict]:
         listed = [
             make.instrument_record(1, listing_status="HALTED" if place == 1 else "ACTIVE"),
             make.instrument_record(9, is_tradable="t" if place == 2 else 0, list_date=f"2024010{1 + place // 3}"),
-            make.instrument_record(3, market_code="ETF", etf_flag=place < 4, category="[a]", expense_ratio=f"0.0{place}005"),
+            make.instrument_record(
+                3, market_code="ETF", etf_flag=place < 4, category="[a]", expense_ratio=f"0.0{place}005"
+            ),
             *([make.instrument_record(50, name_kr="true", is_etf="YES")] * 2 if place >= 2 else []),
         ]
         pages += [make.payload("instrument_master", day, listed)] if place != 3 else []
-        prices = [make.price_record(n, day, random.randrange(990, 9000), market_code=MARKETS.get(n, "KOSPI")) for n in stocks]
+        prices = [
+            make.price_record(n, day, random.randrange(990, 9000), market_code=MARKETS.get(n, "KOSPI")) for n in stocks
+        ]
         prices += [make.price_record(1, JUNE[0], 7777), make.price_record(12, SESSIONS[-2])] if place == 4 else []
         prices += [make.price_record(12, day, volume=" 12.9 ")] if place == 6 else []
-        pages += [make.payload("daily_price", day, prices[:7]), make.payload("daily_price", day, {"status": 1, "data": prices[7:]})]
+        pages += [
+            make.payload("daily_price", day, prices[:7]),
+            make.payload("daily_price", day, {"status": 1, "data": prices[7:]}),
+        ]
     strays = [{**make.price_record(0, JUNE[0]), "symbol": symbol} for symbol in ["000001 ", 1, "000013", *"ABCDEFGHIJ"]]
     pages.append(make.payload("daily_price", date(2025, 6, 16), strays))
-    faulty = [{}, make.price_record(1, JUNE[0], 1234), make.price_record(2, JUNE[0], symbol=True, open="1,000", turnover="7d")]
+    faulty = [
+        {},
+        make.price_record(1, JUNE[0], 1234),
+        make.price_record(2, JUNE[0], symbol=True, open="1,000", turnover="7d"),
+    ]
     pages.append(make.payload("daily_price", date(2025, 6, 17), faulty))
     pages += [make.payload("daily_price", date(2025, 6, 18), text) for text in (None, "", "null", '{"data": {}}', "[]")]
     pages += _disclosure_pages(random, events)

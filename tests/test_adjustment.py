@@ -30,7 +30,12 @@ CASES = {
 def test_the_factor_of_a_bar(spark):
     events = [event(n, *given) for n, (listed, _, _) in enumerate(CASES.values()) for given in listed]
     bars = frame(spark, RAW_PRICES, [bar(n, day(7)) for n in range(len(CASES))])
-    found = values(adjustment.adjusted_bars(bars, frame(spark, EVENTS, events)), "instrument_id", "adjustment_factor", "event_count")
+    found = values(
+        adjustment.adjusted_bars(bars, frame(spark, EVENTS, events)),
+        "instrument_id",
+        "adjustment_factor",
+        "event_count",
+    )
     assert {name: row[1:] for name, row in zip(CASES, found)} == {name: case[1:] for name, case in CASES.items()}
 
 
@@ -38,7 +43,11 @@ def test_adjustment_runs_forward_from_the_effective_date(spark):
     bars = frame(spark, RAW_PRICES, [bar(1, day(0), 100), bar(1, day(1), 100), bar(1, day(2), 50)])
     events = frame(spark, EVENTS, [event(1, "SPLIT", day(2), 2, ex_date=day(1), announce_date=day(0))])
     assert values(adjustment.adjusted_bars(bars, events), "adj_close", "volume") == 3 * [(100, 100)]
-    assert values(adjustment.backward_adjusted(bars, events), "back_close", "back_volume") == [(50, 100), (50, 200), (50, 200)]
+    assert values(adjustment.backward_adjusted(bars, events), "back_close", "back_volume") == [
+        (50, 100),
+        (50, 200),
+        (50, 200),
+    ]
 
 
 def test_the_current_bar_is_the_latest_and_ties_put_nulls_first(spark):
@@ -49,7 +58,9 @@ def test_the_current_bar_is_the_latest_and_ties_put_nulls_first(spark):
         bar(1, day(0), 100, ingested_at=late, turnover=-1.0),
         bar(1, day(0), 5, ingested_at=make.at(day(2)), market_code="KONEX"),
     ]
-    assert values(current_bars(frame(spark, RAW_PRICES, versions)), "close", "turnover", "market_cap") == [(100, -1, None)]
+    assert values(
+        current_bars(frame(spark, RAW_PRICES, versions)), "close", "turnover", "market_cap"
+    ) == [(100, -1, None)]
 
 
 def test_factor_builds_leave_other_dates_and_versions_and_warn_without_a_sync(seeded):
@@ -65,7 +76,11 @@ def test_factor_builds_leave_other_dates_and_versions_and_warn_without_a_sync(se
     builds.build_factors(context, [day(0)])
     builds.build_factors(JobContext(context.warehouse, Settings(adjustment=AdjustmentSpec("trial"))), [day(0)])
     stored = adjustment.factor_values(context.warehouse.read(FACTORS))
-    assert values(stored, "factor_version", "cumulative_factor") == [("trial", 1), ("v1_corporate_action", 1), ("v1_corporate_action", 1e12)]
+    assert values(stored, "factor_version", "cumulative_factor") == [
+        ("trial", 1),
+        ("v1_corporate_action", 1),
+        ("v1_corporate_action", 1e12),
+    ]
 
 
 @pytest.mark.parametrize("built_days", [4, 3])

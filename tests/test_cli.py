@@ -25,13 +25,18 @@ def test_settings_override_single_values():
     assert (settings.universe.include_etf, settings.universe.min_price) == (False, 1000)
 
 
-@pytest.mark.parametrize("text", ["[univers]", "[universe]\nmin_prize = 1", "[features]\nreturn_bars = [5]", "[features]\nvolatility_bars = 1"])
+@pytest.mark.parametrize(
+    "text",
+    ["[univers]", "[universe]\nmin_prize = 1", "[features]\nreturn_bars = [5]", "[features]\nvolatility_bars = 1"],
+)
 def test_wrong_settings_are_refused(text):
     with pytest.raises(ValueError):
         Settings.from_toml(text)
 
 
-@pytest.mark.parametrize("arguments", ["run-date --date tomorrow", "catchup --start-date 2026-03-09 --end-date 2026-03-02"])
+@pytest.mark.parametrize(
+    "arguments", ["run-date --date tomorrow", "catchup --start-date 2026-03-09 --end-date 2026-03-02"]
+)
 def test_wrong_dates_are_refused(tmp_path, arguments):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["--warehouse", str(tmp_path), *arguments.split()])

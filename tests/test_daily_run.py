@@ -147,7 +147,12 @@ def work(request, spark, strained, sample_dir, odd_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "check", ["catch-up of the odd market", "catch-up of the sample", "restart drill on the sample", "one date of the sample"]
+    "check", [
+        "catch-up of the odd market",
+        "catch-up of the sample",
+        "restart drill on the sample",
+        "one date of the sample",
+    ]
 )
 def test_equals_running_day_by_day(work, check):
     work[check].result()
@@ -199,7 +204,10 @@ def test_a_ready_date_is_withdrawn_when_its_rerun_fails(seeded):
         }
     )
     assert values(daily.run_date(context, day(0)), *STEP) == [(day(0), 1, "FAILED", 0)]
-    assert values(context.warehouse.read(tables.READINESS), "trade_date", "research_ready") == [(day(0), False), (day(1), True)]
+    assert values(context.warehouse.read(tables.READINESS), "trade_date", "research_ready") == [
+        (day(0), False),
+        (day(1), True),
+    ]
     assert values(context.warehouse.read(tables.FEED_REJECTS), "reason") == ["invalid_json"]
 
 
@@ -228,7 +236,11 @@ def test_no_dates_give_no_rows(seeded):
 
 @pytest.mark.parametrize(
     ("spec", "expected"),
-    [(CatchupSpec(), [2, 3]), (CatchupSpec(include_unsynced=True), [1, 2, 3]), (CatchupSpec(include_ready=True), [0, 1, 2, 3])],
+    [
+        (CatchupSpec(), [2, 3]),
+        (CatchupSpec(include_unsynced=True), [1, 2, 3]),
+        (CatchupSpec(include_ready=True), [0, 1, 2, 3]),
+    ],
 )
 def test_the_policy_selects_the_dates(seeded, spec, expected):
     state = {
@@ -249,7 +261,9 @@ def test_weekdays_stand_in_for_a_calendar_that_cannot_be_read(seeded):
 
 
 def test_the_default_range_is_the_last_thirty_days(seeded):
-    context = replace(seeded({tables.CALENDAR: [make.calendar_day(day(n)) for n in (-24, -23, 7, 8)]}), clock=lambda: make.NOW)
+    context = replace(
+        seeded({tables.CALENDAR: [make.calendar_day(day(n)) for n in (-24, -23, 7, 8)]}), clock=lambda: make.NOW
+    )
     assert catchup.dates_to_run(context) == [day(-23), day(7)]
 
 

@@ -46,7 +46,9 @@ def gaps(found: list) -> list[int]:
     return [position for position, value in enumerate(found) if value is None]
 
 
-@pytest.mark.parametrize(("feature", "warm_up"), [("ret_5d", 5), ("adv_20d", 19), ("ret_20d", 20), ("vol_20d", 20), ("ret_60d", 60)])
+@pytest.mark.parametrize(
+    ("feature", "warm_up"), [("ret_5d", 5), ("adv_20d", 19), ("ret_20d", 20), ("vol_20d", 20), ("ret_60d", 60)]
+)
 def test_a_feature_is_null_until_its_window_is_full(series, feature, warm_up):
     assert gaps(series("ordinary", feature)) == list(range(warm_up))
 
@@ -83,7 +85,9 @@ def test_an_outlier_leaves_no_trace_once_it_is_out_of_the_window(series):
 def test_rolling_folds_equal_plain_slices_for_any_length(spark):
     closes = Random(1).choices(range(-50, 50), k=40)
     lengths = [1, 2, 3, 7, 16, 23]
-    folds = {f"{name}_{n}": fold("close", n) for n in lengths for name, fold in [("sum", rolling_sum), ("max", rolling_max)]}
+    folds = {
+        f"{name}_{n}": fold("close", n) for n in lengths for name, fold in [("sum", rolling_sum), ("max", rolling_max)]
+    }
     bars = frame(spark, RAW_PRICES, [bar(1, day(n), close) for n, close in enumerate(closes)])
     for end, row in enumerate(with_rolling(bars, **folds).orderBy("trade_date").collect(), 1):
         for n in lengths:
@@ -94,7 +98,12 @@ def test_rolling_folds_equal_plain_slices_for_any_length(spark):
 def test_strength_needs_the_benchmark_on_the_very_date(spark):
     spec = FeatureSpec(return_bars=(1,), strength_bars=1)
     featured = features.with_features(adjusted(spark, [bar(1, day(n), 100 * 2**n) for n in range(4)]), spec)
-    index = [make.index_bar(day(0), 100), make.index_bar(day(1), 125), make.index_bar(day(1), 9, index_code="0002"), make.index_bar(day(3), 250)]
+    index = [
+        make.index_bar(day(0), 100),
+        make.index_bar(day(1), 125),
+        make.index_bar(day(1), 9, index_code="0002"),
+        make.index_bar(day(3), 250),
+    ]
     strength = features.with_relative_strength(featured, frame(spark, INDEX_BARS, index), spec)
     assert [row[1] for row in values(strength, "trade_date", "relative_strength_vs_benchmark")] == [None, 0.75, None, 0]
     without = features.with_relative_strength(featured, frame(spark, INDEX_BARS), spec)

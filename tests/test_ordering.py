@@ -21,7 +21,9 @@ ROWS.append(("single", 300, 2.0))
 
 @pytest.fixture(params=["spark", "strained"])
 def rows(request):
-    return local_frame(request.getfixturevalue(request.param), ROWS, {"team": "string", "id": "bigint", "value": "double"})
+    return local_frame(
+        request.getfixturevalue(request.param), ROWS, {"team": "string", "id": "bigint", "value": "double"}
+    )
 
 
 def test_running_aggregates(rows):

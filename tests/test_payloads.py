@@ -24,7 +24,11 @@ from tests.comparison import assert_same_rows, run_sql_with_terms
 
 
 def pages(spark, feed, *contents):
-    return frame(spark, SECURITY_FEED, [make.payload(feed.api_name, day(0), page, payload_id=n) for n, page in enumerate(contents)])
+    return frame(
+        spark,
+        SECURITY_FEED,
+        [make.payload(feed.api_name, day(0), page, payload_id=n) for n, page in enumerate(contents)],
+    )
 
 
 def applied(spark, function, texts) -> dict:
@@ -35,9 +39,21 @@ def applied(spark, function, texts) -> dict:
 @pytest.mark.parametrize(
     ("parser", "accepted", "malformed"),
     [
-        (parsing.parse_number, {"-1.5e3": -1500.0, "+.5": 0.5, "7.": 7.0}, ["1,250", "7d", "NaN", "Infinity", "1e999", "0x1", "", "1\n"]),
-        (parsing.parse_integer, {"12.9": 12, "-12.9": -12, "1e3": 1000, str(2**63 - 1): 2**63 - 1, "1e-999999999": 0}, [str(2**63), "1e30", "x"]),
-        (lambda text: parsing.parse_decimal(text, "decimal(10,4)"), {"0.00005": Decimal("0.0001"), "0e50": 0}, ["1000000", "999999.99995"]),
+        (
+            parsing.parse_number,
+            {"-1.5e3": -1500.0, "+.5": 0.5, "7.": 7.0},
+            ["1,250", "7d", "NaN", "Infinity", "1e999", "0x1", "", "1\n"],
+        ),
+        (
+            parsing.parse_integer,
+            {"12.9": 12, "-12.9": -12, "1e3": 1000, str(2**63 - 1): 2**63 - 1, "1e-999999999": 0},
+            [str(2**63), "1e30", "x"],
+        ),
+        (
+            lambda text: parsing.parse_decimal(text, "decimal(10,4)"),
+            {"0.00005": Decimal("0.0001"), "0e50": 0},
+            ["1000000", "999999.99995"],
+        ),
         (parsing.parse_flag, {"YES": True, "t": True, "1": True, "No": False, "0": False}, ["2", "on", ""]),
         (
             parsing.parse_date,
@@ -69,16 +85,28 @@ def test_every_shape_of_payload_gets_its_outcome(spark):
 
 def test_envelope_keys_are_configurable(spark):
     feed = replace(ACTION_FEED, envelope=EnvelopeSpec("rsp_cd", ("OK",), "items"))
-    found = payload_outcomes(pages(spark, feed, {"rsp_cd": "OK", "status": "9", "items": [{"id": 1}]}, {"rsp_cd": "000"}), feed)
+    found = payload_outcomes(
+        pages(spark, feed, {"rsp_cd": "OK", "status": "9", "items": [{"id": 1}]}, {"rsp_cd": "000"}), feed
+    )
     assert values(found, "outcome", "record_count") == [("ok", 1), ("refused", 0)]
 
 
 def test_spelling_does_not_change_a_record(spark):
     plain = make.price_record(5930, day(7), 70000, volume=1000, turnover=None)
     prices = dict.fromkeys(["open_price", "high_price", "low_price", "close_price"], "　 7e4")
-    aliased = {"trade_date": "", "date": None, "trd_dd": 20260309, "isu_cd": "005930", "mrkt": "KOSPI", "vol": "1000.9", **prices}
+    aliased = {
+        "trade_date": "",
+        "date": None,
+        "trd_dd": 20260309,
+        "isu_cd": "005930",
+        "mrkt": "KOSPI",
+        "vol": "1000.9",
+        **prices,
+    }
     records = good_records(read_entries(pages(spark, PRICE_FEED, [plain], {"data": [aliased]}), PRICE_FEED), PRICE_FEED)
-    assert values(records, *PRICE_FEED.columns) == 2 * [(day(7), "005930", "KOSPI", "COMMON", *4 * [7e4], 1000, None, None, None)]
+    assert values(records, *PRICE_FEED.columns) == 2 * [
+        (day(7), "005930", "KOSPI", "COMMON", *4 * [7e4], 1000, None, None, None)
+    ]
 
 
 def test_a_bad_record_names_all_its_faults(spark):
@@ -94,7 +122,9 @@ def test_a_bad_record_names_all_its_faults(spark):
         (1, ["low", "volume"], ["market_cap", "open", "symbol"]),
         (3, ["symbol"], ["asset_type"]),
     ]
-    assert [json.loads(text) for _, text in values(found, "position", "record")] == [json.loads(json.dumps(sent[n], default=str)) for n in (1, 3)]
+    assert [json.loads(text) for _, text in values(found, "position", "record")] == [
+        json.loads(json.dumps(sent[n], default=str)) for n in (1, 3)
+    ]
 
 
 def test_the_last_value_of_a_repeated_key_counts(spark):
@@ -102,7 +132,9 @@ def test_the_last_value_of_a_repeated_key_counts(spark):
     assert values(good_records(read_entries(sent, ACTION_FEED), ACTION_FEED), "symbol", "ratio_value", "record") == [
         ("2", None, '{"event_type":"SPLIT","memo":{"ratio":1},"symbol":2}')
     ]
-    assert values(key_profile(sent, ACTION_FEED), "json_key", "text_values", "number_values", "other_values", "is_alias") == [
+    assert values(
+        key_profile(sent, ACTION_FEED), "json_key", "text_values", "number_values", "other_values", "is_alias"
+    ) == [
         ("event_type", 1, 0, 0, True),
         ("memo", 0, 0, 1, False),
         ("symbol", 0, 1, 0, True),
@@ -132,7 +164,10 @@ def test_rejects_and_unwrapped_records_equal_their_sql(request, spark, market):
     assert_same_rows(feeds.feed_record_rejects(spark, data_dir).drop("record"), expected)
 
     def by_place(table) -> dict:
-        return {(row["api_name"], row["payload_id"], row["position"]): json.loads(row["record"]) for row in table.to_pylist()}
+        return {
+            (row["api_name"], row["payload_id"], row["position"]): json.loads(row["record"])
+            for row in table.to_pylist()
+        }
 
     objects = run_sql_with_terms("SELECT * EXCLUDE (element), element::TEXT AS record FROM landed_objects", data_dir)
     assert by_place(feeds.unwrap_payloads(spark, data_dir).toArrow()) == by_place(objects)

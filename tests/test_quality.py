@@ -30,7 +30,9 @@ def test_each_check_finds_its_own_fault(spark):
     checks = validation.run_checks(
         frame(spark, tables.CALENDAR, [make.calendar_day(day(n)) for n in range(6)]),
         frame(spark, RAW_PRICES, raw),
-        frame(spark, INDEX_BARS, [make.index_bar(day(n), index_family="THEME" if n == 5 else "SECTOR") for n in range(6)]),
+        frame(
+            spark, INDEX_BARS, [make.index_bar(day(n), index_family="THEME" if n == 5 else "SECTOR") for n in range(6)]
+        ),
         todays_roster(frame(spark, INSTRUMENTS, [make.instrument(n) for n in range(10)])),
     )
     assert checks.count() == 5 * 6 + 3
@@ -58,7 +60,10 @@ def test_missing_datasets_make_a_date_unready_rather_than_raise(seeded):
     assert run.outcomes[day(0)] == ("WARNING", 1, f"{gates},corporate_action_sync_not_ready(None)")
 
 
-@pytest.mark.parametrize(("required", "note", "shown"), [(True, "corporate_action_sync_not_ready(FAILED)", "FAILED"), (False, "ready", "NOT_REQUIRED")])
+@pytest.mark.parametrize(
+    ("required", "note", "shown"),
+    [(True, "corporate_action_sync_not_ready(FAILED)", "FAILED"), (False, "ready", "NOT_REQUIRED")],
+)
 def test_the_sync_gate_can_be_switched_off(seeded, required, note, shown):
     context = seeded(
         {
@@ -76,7 +81,9 @@ def test_the_sync_gate_can_be_switched_off(seeded, required, note, shown):
 
 
 def test_the_preflight_total_is_there_without_any_check(spark):
-    assert values(preflight.check_counts(frame(spark, tables.RUN_LOG)), "date_label", "checks", "missing") == [("ALL", 0, 0)]
+    assert values(
+        preflight.check_counts(frame(spark, tables.RUN_LOG)), "date_label", "checks", "missing"
+    ) == [("ALL", 0, 0)]
 
 
 def test_a_rebuild_takes_away_what_a_date_had_before_it_went_bad(spark, seeded):

@@ -51,12 +51,16 @@ def test_a_narrow_subspace_converges_to_the_same_loadings(spark):
     random = np.random.default_rng(1)
     common = random.normal(0, 0.02, 70)
     profiles = comovement.Profiles.of(walks(spark, {n: common + random.normal(0, 0.004, 70) for n in range(12)}))
-    exact, narrow = (values(comovement.leading_factor(profiles, cells), "instrument_id", "loading") for cells in (10**6, 200))
+    exact, narrow = (
+        values(comovement.leading_factor(profiles, cells), "instrument_id", "loading") for cells in (10**6, 200)
+    )
     np.testing.assert_allclose(narrow, exact, atol=1e-9)
 
 
 def test_correlated_pairs_are_exact_and_nearly_complete(spark, large_dir):
-    ids, profiles = unit_profiles(large_dir, "instrument_id IN (SELECT instrument_id FROM instrument_master WHERE asset_type = 'COMMON')")
+    ids, profiles = unit_profiles(
+        large_dir, "instrument_id IN (SELECT instrument_id FROM instrument_master WHERE asset_type = 'COMMON')"
+    )
     cosines = np.triu(profiles @ profiles.T, 1)
     expected = {(ids[a], ids[b]): cosines[a, b] for a, b in zip(*np.nonzero(cosines >= 0.8))}
     found = research.approx_correlated_pairs(spark, large_dir).collect()
@@ -67,7 +71,11 @@ def test_correlated_pairs_are_exact_and_nearly_complete(spark, large_dir):
 def test_a_crowd_of_copies_is_split_into_blocks_without_losing_a_pair(spark):
     random = np.random.default_rng(2)
     common = random.normal(0, 0.02, 70)
-    returns = {n: common if n < 25 else random.normal(0, 0.02, 70) for n in range(40)} | {40: -common, 41: np.zeros(70), 42: common[:50]}
+    returns = {n: common if n < 25 else random.normal(0, 0.02, 70) for n in range(40)} | {
+        40: -common,
+        41: np.zeros(70),
+        42: common[:50],
+    }
     pairs = comovement.similar_pairs(comovement.Profiles.of(walks(spark, returns)), block_size=4)
     assert values(pairs, "instrument_id", "peer_id") == [(a, b) for a in range(25) for b in range(a + 1, 25)]
 
@@ -77,7 +85,8 @@ def test_turnover_percentiles_are_within_half_a_percent_of_rank(request, spark,
     data_dir = request.getfixturevalue(market)
     groups = run_sql_with_terms(
         """SELECT market_code, period, list(turnover) AS turnovers
-           FROM (SELECT *, unnest([strftime(trade_date, '%Y-%m'), 'ALL']) AS period FROM current_bars WHERE turnover IS NOT NULL)
+           FROM (SELECT *, unnest([strftime(trade_date, '%Y-%m'), 'ALL']) AS period FROM current_bars)
+           WHERE turnover IS NOT NULL
            GROUP BY ALL""",
         data_dir,
     ).to_pylist()
@@ -95,7 +104,8 @@ def test_turnover_percentiles_are_within_half_a_percent_of_rank(request, spark,
 def test_traded_instruments_are_within_five_percent(request, spark, market):
     data_dir = request.getfixturevalue(market)
     months = run_sql_with_terms(
-        """SELECT market_code, date_trunc('month', trade_date)::DATE AS month, count(*) AS n, list(DISTINCT instrument_id) AS ids
+        """SELECT market_code, date_trunc('month', trade_date)::DATE AS month, count(*) AS n,
+               list(DISTINCT instrument_id) AS ids
            FROM daily_price_raw WHERE volume > 0 GROUP BY ALL""",
         data_dir,
     ).to_pylist()
@@ -103,10 +113,16 @@ def test_traded_instruments_are_within_five_percent(request, spark, market):
     assert len(found) == len(months)
     for month in months:
         row = found[month["market_code"], month["month"]]
-        recent = (other for other in months if other["market_code"] == row.market_code and 0 <= (row.month_start - other["month"]).days < 200)
+        recent = (
+            other
+            for other in months
+            if other["market_code"] == row.market_code and 0 <= (row.month_start - other["month"]).days < 200
+        )
         assert row.traded_rows == month["n"]
         assert row.month_instruments == pytest.approx(len(month["ids"]), rel=0.05, abs=1)
-        assert row.lookback_instruments == pytest.approx(len({n for other in recent for n in other["ids"]}), rel=0.05, abs=1)
+        assert row.lookback_instruments == pytest.approx(
+            len({n for other in recent for n in other["ids"]}), rel=0.05, abs=1
+        )
 
 
 def test_smoothed_variance_carries_over_from_block_to_block(spark):
@@ -128,15 +144,26 @@ def test_a_regression_that_is_not_unique_has_no_coefficients(spark):
         day(4): [(x, x * x, x) for x in xs[:3]],
     }
     columns = {"snapshot_date": "date", "ret_60d": "double", "vol_20d": "double", "forward_return": "double"}
-    fits = cross_section.factor_returns(local_frame(spark, [(when, *case) for when in dates for case in dates[when]], columns))
-    assert [fit[2:] for fit in values(fits, *fits.columns)] == [pytest.approx((1, 2, -3, 1)), 4 * (None,), 4 * (None,), (0.5, 0, 0, None)]
+    fits = cross_section.factor_returns(
+        local_frame(spark, [(when, *case) for when in dates for case in dates[when]], columns)
+    )
+    assert [fit[2:] for fit in values(fits, *fits.columns)] == [
+        pytest.approx((1, 2, -3, 1)),
+        4 * (None,),
+        4 * (None,),
+        (0.5, 0, 0, None),
+    ]
 
 
 def test_clipping_goes_on_until_nothing_is_dropped(spark):
     dates = {day(0): [0.0] * 20 + [1.0, 1e3, 1e6], day(1): [4.0], day(2): [1.0, 3.0]}
     rows = [(when, n, value) for when in dates for n, value in enumerate(dates[when])]
-    found = cross_section.clipped_outliers(local_frame(spark, rows, {"snapshot_date": "date", "instrument_id": "bigint", "ret_20d": "double"}))
-    assert values(found.where("dropped_in_round IS NOT NULL"), "ret_20d", "dropped_in_round") == [(1, 3), (1e3, 2), (1e6, 1)]
+    found = cross_section.clipped_outliers(
+        local_frame(spark, rows, {"snapshot_date": "date", "instrument_id": "bigint", "ret_20d": "double"})
+    )
+    assert values(
+        found.where("dropped_in_round IS NOT NULL"), "ret_20d", "dropped_in_round"
+    ) == [(1, 3), (1e3, 2), (1e6, 1)]
     assert values(found.where("clipped_score IS NOT NULL"), "clipped_score") == pytest.approx([-sqrt(0.5), sqrt(0.5)])
 
 

@@ -15,7 +15,6 @@ from closebook.session import shared_folder
 from closebook.sources.files import Files
 from closebook.sources.tables import EVENTS, RAW_PRICES, UNIVERSE, Table
 from closebook.sources.warehouse import Warehouse
-from tests import builders as make
 from tests.builders import bar, day, frame, values
 from tests.plans import plan_of
 
