@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import argparse
+from argparse import SUPPRESS, ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -31,24 +31,72 @@ _STREAMS: dict[str, Callable[[JobContext], StreamJob]] = {
 }
 
 
-def _sync_actions(context: JobContext, options: argparse.Namespace) -> DataFrame:
+def _land(context: JobContext, options: Namespace) -> DataFrame:
+    """Land response files as the load of one API and date."""
+    return loads.land(context, _FEEDS[options.api], options.date, options.path).drop("payload")
+
+
+def _run_date(context: JobContext, options: Namespace) -> DataFrame:
+    """Run the ten daily steps for one date."""
+    return daily.run_date(context, options.date)
+
+
+def _catch_up(context: JobContext, options: Namespace) -> DataFrame:
+    """Run the listed dates, or those of a range that are not research-ready."""
+    return catchup.catch_up(context, options.start_date, options.end_date, dates=options.date)
+
+
+def _sync_actions(context: JobContext, options: Namespace) -> DataFrame:
+    """Sync the disclosures of every day in a range."""
     before = context.warehouse.read(tables.EVENTS)
     report = disclosures.catch_up_actions(context, options.start_date, options.end_date)
     if options.restate:
         disclosures.restate(context, before)
-    return report
+        disclosures.rerun_snapshots(context)
+    return report.orderBy("target_date")
+
+
+def _weekday_calendar(context: JobContext, options: Namespace) -> DataFrame:
+    """Fill a range of the calendar by the weekday rule."""
+    days = loads.sync_weekday_calendar(context, options.start_date, options.end_date)
+    return days.groupBy("merge_action").count()
+
+
+def _rebuild(context: JobContext, _: Namespace) -> DataFrame:
+    """Rebuild all derived tables from the stored bars."""
+    return rebuild.rebuild_history(context).orderBy("trade_date")
 
 
-def _stream(context: JobContext, options: argparse.Namespace) -> DataFrame:
+def _compact(context: JobContext, _: Namespace) -> DataFrame:
+    """Keep one raw bar per instrument and date."""
+    return maintenance.compact_prices(context).selectExpr("count(*) AS bars", "sum(versions - 1) AS superseded")
+
+
+def _quarantine(context: JobContext, _: Namespace) -> DataFrame:
+    """Set bad raw bars apart from sound ones."""
+    return maintenance.quarantine_prices(context).groupBy("reasons").count()
+
+
+def _book_log(context: JobContext, _: Namespace) -> DataFrame:
+    """Fold the run log into the ledger."""
+    return maintenance.book_run_log(context).groupBy("status").count()
+
+
+def _consolidate(context: JobContext, _: Namespace) -> DataFrame:
+    """Merge small writes and list unused folders."""
+    return maintenance.consolidate(context)
+
+
+def _stream(context: JobContext, options: Namespace) -> DataFrame:
+    """Run a stream job on a landing folder of Parquet files."""
     job = _STREAMS[options.job](context)
-    runner.start(
-        context, job, options.landing, files_per_batch=options.files_per_batch, every=options.every
-    ).awaitTermination()
+    query = runner.start(context, job, options.landing, files_per_batch=options.files_per_batch, every=options.every)
+    query.awaitTermination()
     return context.warehouse.read(job.result)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="closebook", description="End-of-day market data jobs on Spark.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="closebook", description="End-of-day market data jobs on Spark.")
     parser.add_argument("--warehouse", required=True, help="root folder of the tables")
     parser.add_argument("--seed", help="read-only folder of <table>.parquet exports that the tables start from")
     parser.add_argument("--settings", type=Path, help="TOML file that overrides the default settings")
@@ -56,73 +104,43 @@ def _parser() -> argparse.ArgumentParser:
     parser.set_defaults(start_date=None, end_date=None, show_preflight=False, reports_steps=False)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, summary: str, run: Callable[[JobContext, argparse.Namespace], DataFrame]):
-        added = commands.add_parser(name, help=summary, description=summary)
-        added.set_defaults(run=run)
+    def command(name: str, run: Callable[[JobContext, Namespace], DataFrame], **defaults: bool) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run, **defaults)
         return added
 
-    def date_range(target: argparse.ArgumentParser, required: bool) -> None:
+    def date_range(target: ArgumentParser, required: bool) -> None:
         for flag in ("--start-date", "--end-date"):
             target.add_argument(flag, type=to_trade_date, required=required)
 
-    land = command(
-        "land",
-        "land response files as the load of one API and date",
-        lambda context, given: loads.land(context, _FEEDS[given.api], given.date, given.path).drop("payload"),
-    )
+    land = command("land", _land)
     land.add_argument("--api", choices=_FEEDS, required=True)
     land.add_argument("--date", type=to_trade_date, required=True)
     land.add_argument("path")
 
-    run_date = command(
-        "run-date", "run the ten daily steps for one date", lambda context, given: daily.run_date(context, given.date)
-    )
+    run_date = command("run-date", _run_date, reports_steps=True)
     run_date.add_argument("--date", type=to_trade_date, required=True)
 
-    catch_up = command(
-        "catchup",
-        "run the listed dates, or those of a range that are not research-ready",
-        lambda context, given: catchup.catch_up(context, given.start_date, given.end_date, dates=given.date),
-    )
+    catch_up = command("catchup", _catch_up, reports_steps=True)
     date_range(catch_up, required=False)
     catch_up.add_argument("--date", type=to_trade_date, action="append")
     for switch in ("--include-ready", "--include-unsynced"):
-        catch_up.add_argument(switch, action=argparse.BooleanOptionalAction, default=argparse.SUPPRESS)
+        catch_up.add_argument(switch, action=BooleanOptionalAction, default=SUPPRESS)
     for daily_command in (run_date, catch_up):
         daily_command.add_argument("--show-preflight", action="store_true", help="also print each date's sync status")
 
-    actions = command("sync-corporate-actions", "sync the disclosures of every day in a range", _sync_actions)
+    actions = command("sync-corporate-actions", _sync_actions, reports_steps=True)
     date_range(actions, required=True)
-    actions.add_argument("--restate", action="store_true", help="then rebuild the factors and prices that went stale")
-    for stepped in (run_date, catch_up, actions):
-        stepped.set_defaults(reports_steps=True)
-
-    weekdays = command(
-        "weekday-calendar",
-        "fill a range of the calendar by the weekday rule",
-        lambda context, given: loads.sync_weekday_calendar(context, given.start_date, given.end_date),
-    )
-    date_range(weekdays, required=True)
-
-    command(
-        "rebuild",
-        "rebuild all derived tables from the stored bars",
-        lambda context, _: rebuild.rebuild_history(context),
-    )
-    command(
-        "compact", "keep one raw bar per instrument and date", lambda context, _: maintenance.compact_prices(context)
-    )
-    command(
-        "quarantine",
-        "set bad raw bars apart from sound ones",
-        lambda context, _: maintenance.quarantine_prices(context),
-    )
-    command("book-log", "fold the run log into the ledger", lambda context, _: maintenance.book_run_log(context))
-    command(
-        "consolidate", "merge small writes and list unused folders", lambda context, _: maintenance.consolidate(context)
-    )
-
-    stream = command("stream", "run a stream job on a landing folder of Parquet files", _stream)
+    actions.add_argument("--restate", action="store_true", help="then rebuild whatever the new events made stale")
+
+    date_range(command("weekday-calendar", _weekday_calendar), required=True)
+    command("rebuild", _rebuild)
+    command("compact", _compact)
+    command("quarantine", _quarantine)
+    command("book-log", _book_log)
+    command("consolidate", _consolidate)
+
+    stream = command("stream", _stream)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("landing")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
@@ -146,8 +164,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     report = options.run(context, options)
     report.show(options.show, truncate=False)
     if options.show_preflight:
-        dates, ledger = report.selectExpr("target_date AS trade_date").distinct(), context.warehouse.read(tables.LEDGER)
-        sync_preflight(
-            dates, ledger, settings.adjustment.require_sync
-        ).orderBy("target_date").show(options.show, truncate=False)
+        dates = report.selectExpr("target_date AS trade_date").distinct()
+        checks = sync_preflight(dates, context.warehouse.read(tables.LEDGER), settings.adjustment.require_sync)
+        checks.orderBy("target_date").show(options.show, truncate=False)
     return int(options.reports_steps and not report.where(f"status = '{FAILED}'").isEmpty())

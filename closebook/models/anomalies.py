@@ -58,9 +58,8 @@ def bar_signals(adjusted: DataFrame, index_bars: DataFrame, family: str = "KOSPI
     bases = {f"base_{bars}": expected_level(bars) for bars in (1, 2)}
     plausible_turnover = "least(greatest(turnover, volume * low), volume * high)"
     passes = (negative_cells() == 0) & ~breaks_ohlc()
-    return adjusted.join(benchmark, "trade_date", "left").withColumns(
-        {**bases, "passes_fixed_checks": passes}
-    ).selectExpr(
+    bars = adjusted.join(benchmark, "trade_date", "left").withColumns({**bases, "passes_fixed_checks": passes})
+    return bars.selectExpr(
         "instrument_id",
         "trade_date",
         "passes_fixed_checks",
@@ -95,9 +94,10 @@ def score_bars(signals: DataFrame, norms: DataFrame, threshold: float = ANOMALY_
     deviations["unusable_price"] = f"IF(unusable_price, {CERTAIN_FAULT_SCORE}D, 0)"
     deviations["fixed_checks"] = f"IF(passes_fixed_checks, 0, {CERTAIN_FAULT_SCORE}D)"
     measured = signals.join(norms, "instrument_id", "left").selectExpr(
-        "instrument_id", "trade_date", "passes_fixed_checks", *(
-            f"{value} AS {name}" for name, value in deviations.items()
-        )
+        "instrument_id",
+        "trade_date",
+        "passes_fixed_checks",
+        *(f"{value} AS {name}" for name, value in deviations.items()),
     )
     largest = " ".join(f"WHEN {name} THEN '{name}'" for name in deviations)
     score = f"sqrt({' + '.join(f'{name} * {name}' for name in deviations)})"

@@ -173,13 +173,12 @@ def exit_probabilities(context: JobContext, screened: DataFrame, cut_off: date)
     """
     spec = context.settings.universe
     ahead = instrument_series().rowsBetween(1, EXIT_BARS)
+    usual_move = _mean_so_far("abs(move)") + _VOLATILITY_FLOOR
     columns = {
         "exits": F.when(F.count("*").over(ahead) == EXIT_BARS, ~F.min("included_flag").over(ahead)),
         "usual_room": F.expr(f"log1p(greatest(adv_20d, 0)) - log1p({spec.min_turnover})"),
         "todays_room": F.expr(f"log1p(greatest(turnover, 0)) - log1p({spec.min_turnover})"),
-        "price_room": F.expr(f"log1p(adj_close) - log1p({spec.min_price})") / (
-            _mean_so_far("abs(move)") + _VOLATILITY_FLOOR
-        ),
+        "price_room": F.expr(f"log1p(adj_close) - log1p({spec.min_price})") / usual_move,
         "excluded_ever": _mean_so_far("IF(included_flag, 0D, 1D)"),
     }
     bars = with_rolling(_with_moves(screened), excluded_lately=rolling_sum("IF(included_flag, 0, 1) / 20", 20))

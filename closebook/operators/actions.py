@@ -27,9 +27,8 @@ def dated_events(events: DataFrame, up_to: date | str | None = None) -> DataFram
 
 def disclosed_events(matched: DataFrame) -> DataFrame:
     """The disclosure records that found an instrument, as classified events that still carry their arrival."""
-    return matched.where("instrument_id IS NOT NULL").withColumn(
-        "event_type", canonical_event_type("event_type")
-    ).selectExpr(
+    classified = matched.withColumn("event_type", canonical_event_type("event_type"))
+    return classified.where("instrument_id IS NOT NULL").selectExpr(
         "instrument_id",
         "event_type",
         f"'{DISCLOSURE_SOURCE}' AS source",

@@ -94,9 +94,12 @@ def apply_factors(bars: DataFrame) -> DataFrame:
     return bars.selectExpr("*", *prices, "IF(market_code = 'ETF', 'ETF', 'COMMON') AS asset_type")
 
 
-def adjusted_bars(raw: DataFrame, events: DataFrame) -> DataFrame:
-    """The current bars with both their raw and their adjusted columns, so later steps need no join between the two."""
-    return apply_factors(with_factors(current_bars(raw), adjusting_events(events)))
+def adjusted_bars(raw: DataFrame, events: DataFrame, through: str = "shares_outstanding") -> DataFrame:
+    """The current bars with their adjusted prices and their raw columns up to ``through``, in table order.
+
+    Keeping both in one row spares later steps a join between raw and adjusted prices.
+    """
+    return apply_factors(with_factors(current_bars(raw, through), adjusting_events(events)))
 
 
 def rejoin_raw(stored_adjusted: DataFrame, raw: DataFrame) -> DataFrame:
@@ -190,7 +193,7 @@ def stale_bars(raw: DataFrame, old_events: DataFrame, new_events: DataFrame) ->
         .agg(F.expr("min(event_date) AS changed_from"))
     )
     affected = lookup(raw, changes, ["instrument_id"], "left_semi", where=F.expr("trade_date >= changed_from"))
-    as_stored = with_factors(current_bars(affected), old).withColumnsRenamed(
+    as_stored = with_factors(current_bars(affected, "close"), old).withColumnsRenamed(
         {"adjustment_factor": "old_factor", "event_count": "old_event_count"}
     )
     restated = apply_factors(with_factors(as_stored, new))
@@ -212,6 +215,6 @@ def backward_adjusted(raw: DataFrame, events: DataFrame) -> DataFrame:
             F.product("ratio").over(newest_first).alias("later_ratio"),
         )
     )
-    bars = with_step_in_force(current_bars(raw), steps).fillna(1.0, "later_ratio")
+    bars = with_step_in_force(current_bars(raw, "volume"), steps).fillna(1.0, "later_ratio")
     prices = (f"try_divide({price}, later_ratio) AS back_{price}" for price in PRICES)
     return bars.selectExpr(*BAR_KEY, "later_ratio", *prices, "volume * later_ratio AS back_volume")

@@ -44,13 +44,17 @@ def _stamped(records: DataFrame, now: datetime) -> DataFrame:
     return records.withColumns({"data_source": F.lit(BAR_SOURCE), "ingested_at": F.lit(now)})
 
 
-def current_bars(raw: DataFrame) -> DataFrame:
+def current_bars(raw: DataFrame, through: str = VERSION_ORDER[-1]) -> DataFrame:
     """The latest version of each instrument's bar on each date, in the traded markets.
 
     From here on an instrument has at most one row per date, which is what bounds every window over its history.
+
+    ``through`` is the last column of ``VERSION_ORDER`` that the caller needs. Those after it only break ties between
+    versions that look the same to that caller, so they are neither read nor shuffled.
     """
-    latest = in_traded_markets(raw).groupBy(*BAR_KEY).agg(F.expr(f"max({_VERSION}) AS bar"))
-    return latest.selectExpr(*(name if name in BAR_KEY else f"bar.{name}" for name in RAW_PRICES.columns))
+    cut = VERSION_ORDER.index(through) + 1
+    needed = in_traded_markets(raw).drop(*VERSION_ORDER[cut:])
+    return first_per_key(needed, BAR_KEY, [F.desc(name) for name in VERSION_ORDER[:cut]])
 
 
 def repeated_keys(raw: DataFrame) -> DataFrame:
@@ -86,6 +90,5 @@ def traded_keys(raw: DataFrame) -> DataFrame:
 def index_closes(index_bars: DataFrame, series: str = "index_family") -> DataFrame:
     """One close per date for each family (or name): lowest index code, then latest load, then highest close."""
     order = ["index_code", F.desc("ingested_at"), F.desc("close")]
-    return first_per_key(index_bars, [series, "trade_date"], order).selectExpr(
-        series, "trade_date", "index_code", "close"
-    )
+    chosen = first_per_key(index_bars, [series, "trade_date"], order)
+    return chosen.selectExpr(series, "trade_date", "index_code", "close")

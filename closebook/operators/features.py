@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from closebook.config import FeatureSpec, UniverseSpec
 from closebook.functions.dates import first_of_month
 from closebook.operators.bars import in_index_families, index_closes
-from closebook.operators.instruments import active
+from closebook.operators.instruments import todays_roster
 from closebook.operators.rolling import (
     instrument_series,
     rolling_max,
@@ -109,14 +109,13 @@ def of_instruments(bars: DataFrame, instruments: DataFrame) -> DataFrame:
 
 
 def member_features(
-    adjusted: DataFrame, roster: DataFrame, universe: UniverseSpec = UniverseSpec(), spec: FeatureSpec = FeatureSpec()
+    adjusted: DataFrame, master: DataFrame, universe: UniverseSpec = UniverseSpec(), spec: FeatureSpec = FeatureSpec()
 ) -> DataFrame:
-    """The features of each universe member on each date, with the screen applied in the same pass.
+    """The features of each universe member on each date, with today's screen applied in the same pass.
 
     A member's history includes the bars on which it was excluded.
     """
-    featured = with_features(of_instruments(adjusted, active(roster)), spec)
-    return universe_snapshots(featured, roster, universe).where("included_flag")
+    return with_features(universe_snapshots(adjusted, todays_roster(master), universe), spec).where("included_flag")
 
 
 def snapshot_features(adjusted: DataFrame, snapshots: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:

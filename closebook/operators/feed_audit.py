@@ -25,9 +25,8 @@ SAMPLE_SIZE_WHEN_NOTHING_MAPS = 5
 
 def payload_outcomes(payloads: DataFrame, feed: Feed) -> DataFrame:
     """Each payload's outcome, with its number of records and of dropped elements."""
-    counted = unwrap(payloads, feed).groupBy(
-        "api_name", "payload_id", "request_date", "outcome", "refusal_message"
-    ).agg(
+    elements = unwrap(payloads, feed)
+    counted = elements.groupBy("api_name", "payload_id", "request_date", "outcome", "refusal_message").agg(
         F.expr("count_if(is_record) AS record_count"), F.expr("count(position) - count_if(is_record) AS dropped_count")
     )
     return counted.selectExpr(
@@ -72,6 +71,7 @@ def grade_loads(entries: DataFrame, feed: Feed, master: DataFrame) -> DataFrame:
     if "instrument_id" in entries.columns:
         loadable += " AND instrument_id IS NOT NULL"
     is_fund = "is_etf" if feed.api_name == INSTRUMENT_FEED.api_name else "false"
+    if_empty = "FAILED" if feed.api_name in (PRICE_FEED.api_name, INDEX_FEED.api_name) else "WARNING"
     counts = load_counts(entries, F.expr(f"count_if({loadable}) AS loadable"), F.expr(f"count_if({is_fund}) AS funds"))
     return counts.selectExpr(
         "api_name",
@@ -83,7 +83,7 @@ def grade_loads(entries: DataFrame, feed: Feed, master: DataFrame) -> DataFrame:
         "IF(is_clean, loadable, 0) AS row_count",
         "IF(is_clean, funds, 0) AS etf_count",
         f"""CASE WHEN NOT is_clean THEN 'FAILED'
-                 WHEN loadable = 0 THEN IF(api_name IN {PRICE_FEED.api_name, INDEX_FEED.api_name}, 'FAILED', 'WARNING')
+                 WHEN loadable = 0 THEN '{if_empty}'
                  WHEN api_name = '{PRICE_FEED.api_name}' AND loadable < records THEN 'WARNING'
                  ELSE 'SUCCESS' END AS status""",
     )
@@ -91,9 +91,8 @@ def grade_loads(entries: DataFrame, feed: Feed, master: DataFrame) -> DataFrame:
 
 def loaded_rows_by(records: DataFrame, column: str) -> DataFrame:
     """How many of each load's records go to each market or index family."""
-    return records.groupBy("api_name", "request_date", F.expr(f"{column} AS folder_key")).agg(
-        F.expr("count(*) AS row_count")
-    )
+    folders = records.groupBy("api_name", "request_date", F.expr(f"{column} AS folder_key"))
+    return folders.agg(F.expr("count(*) AS row_count"))
 
 
 def unmapped_symbols(price_records: DataFrame, disclosures: DataFrame, master: DataFrame) -> DataFrame:
@@ -143,11 +142,10 @@ def unmapped_sample(matched: DataFrame) -> DataFrame:
 
 def label_usage(disclosures: DataFrame, events: DataFrame) -> DataFrame:
     """Every distinct event label with its uses, the type it is stored as, and the type that factors then see."""
-    uses = events.selectExpr("event_type AS label", "true AS stored").union(
-        disclosures.selectExpr("event_type", "false")
-    )
     return (
-        uses.groupBy("label")
+        events.selectExpr("event_type AS label", "true AS stored")
+        .union(disclosures.selectExpr("event_type", "false"))
+        .groupBy("label")
         .agg(F.expr("count_if(stored) AS stored_events"), F.expr("count_if(NOT stored) AS feed_records"))
         .withColumn("canonical_type", canonical_event_type("label"))
         .withColumn("factor_type", canonical_event_type("canonical_type"))

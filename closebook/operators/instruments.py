@@ -68,9 +68,9 @@ def change_history(records: DataFrame, master: DataFrame | None = None) -> DataF
     """Each instrument's versions over the daily lists, optionally starting from its row in ``master``."""
     sightings = last_arrived(records, [*INSTRUMENT_KEY, "request_date"])
     sightings = sightings.selectExpr(*INSTRUMENT_KEY, *ATTRIBUTES, "request_date")
-    return versions(
-        sightings if master is None else union_all([sightings, master.selectExpr(*INSTRUMENT_KEY, *ATTRIBUTES)])
-    )
+    if master is not None:
+        sightings = union_all([sightings, master.selectExpr(*INSTRUMENT_KEY, *ATTRIBUTES)])
+    return versions(sightings)
 
 
 def dated_roster(history: DataFrame, master: DataFrame) -> DataFrame:
@@ -97,9 +97,8 @@ def with_active_count(dates: DataFrame, roster: DataFrame) -> DataFrame:
 
 def match_price_records(records: DataFrame, roster: DataFrame) -> DataFrame:
     """Adds the ``instrument_id`` that was active under exactly the record's key on its request date, or null."""
-    ids = active(roster).groupBy(*INSTRUMENT_KEY, "valid_from", "valid_to").agg(
-        F.expr("min(instrument_id) AS instrument_id")
-    )
+    by_key = active(roster).groupBy(*INSTRUMENT_KEY, "valid_from", "valid_to")
+    ids = by_key.agg(F.expr("min(instrument_id) AS instrument_id"))
     return lookup(records, ids, INSTRUMENT_KEY, where=in_force("request_date")).drop("valid_from", "valid_to")
 
 

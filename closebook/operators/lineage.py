@@ -47,10 +47,8 @@ def lineages(master: DataFrame) -> DataFrame:
     keys = ["kind", "value"]
     values = master.selectExpr("instrument_id", "stack(2, 'symbol', symbol, 'name', name_kr) AS (kind, value)")
     values = values.where(strip("value") != "")
-    shared = values.groupBy(*keys).agg(
-        F.expr("min(instrument_id) AS lower"), F.expr("count(*) AS uses")
-    ).where("uses > 1")
-    edges = lookup(values, shared, keys, "inner").where("instrument_id <> lower")
+    owners = values.groupBy(*keys).agg(F.expr("min(instrument_id) AS lower"), F.expr("count(*) AS uses"))
+    edges = lookup(values, owners.where("uses > 1"), keys, "inner").where("instrument_id <> lower")
     roots = connected_components(edges.selectExpr("instrument_id AS node", "lower"))
     members = materialize(
         master.join(roots, F.expr("instrument_id = node"), "left").selectExpr(

@@ -115,13 +115,9 @@ def _running_in_blocks(
     blocks = materialize(rows.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id()))
     block = [*group, "_block"]
     earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        blocks.groupBy(*block)
-        .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
-        .select(
-            *block, *(t.aggregate(F.col(name)).over(earlier).alias(f"_before_{name}") for name, t in totals.items())
-        )
-    )
+    by_block = blocks.groupBy(*block).agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
+    before = (total.aggregate(F.col(name)).over(earlier).alias(f"_before_{name}") for name, total in totals.items())
+    carried = by_block.select(*block, *before)
     combined = {
         name: F.coalesce(total.combine(F.col(f"_before_{name}"), F.col(name)), name, f"_before_{name}")
         for name, total in totals.items()

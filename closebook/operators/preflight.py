@@ -36,15 +36,14 @@ def sync_preflight(dates: DataFrame, ledger: DataFrame, required: bool = True) -
 
 def logged_checks(log: DataFrame) -> DataFrame:
     """The preflight checks that result entries carry in their metadata, once per entry."""
+    status = F.coalesce(F.upper(document_value("string", "preflight_status")), F.lit("MISSING"))
     checks = with_document(log.where("status <> 'RUNNING' AND metadata IS NOT NULL"), "metadata").select(
         "log_id",
         F.expr("coalesce(CAST(target_date AS STRING), '-') AS date_label"),
         "job_name",
         parsed_once(
             strip(document_value("string", "preflight_check_name")).alias("check_name"),
-            F.coalesce(
-                F.upper(document_value("string", "preflight_status")), F.lit("MISSING")
-            ).alias("preflight_status"),
+            status.alias("preflight_status"),
             F.to_json(document_value("variant", "preflight_ready")).eqNullSafe("true").alias("ready"),
         ),
     )
@@ -60,10 +59,7 @@ def check_report(log: DataFrame) -> DataFrame:
 
 def check_counts(log: DataFrame) -> DataFrame:
     """Counts the logged checks by outcome for each date, and in a row ``ALL`` that is there even without checks."""
-    counts = {"checks": "count(*)"} | {
-        name.lower(): f"count_if(preflight_status = '{name}')" for name in COUNTED_OUTCOMES
-    }
-    by_date = logged_checks(log).groupBy("date_label").agg(
-        *(F.expr(f"{count} AS {name}") for name, count in counts.items())
-    )
-    return by_date.union(by_date.selectExpr("'ALL'", *(f"coalesce(sum({name}), 0)" for name in counts)))
+    outcomes = (F.expr(f"count_if(preflight_status = '{name}') AS {name.lower()}") for name in COUNTED_OUTCOMES)
+    by_date = logged_checks(log).groupBy("date_label").agg(F.expr("count(*) AS checks"), *outcomes)
+    overall = by_date.selectExpr("'ALL'", *(f"coalesce(sum({name}), 0)" for name in by_date.columns[1:]))
+    return by_date.union(overall)

@@ -51,9 +51,8 @@ def point_in_time_snapshots(
 ) -> DataFrame:
     """The universe of the instruments that were listed on each date. ``is_survivor`` marks those still active today."""
     today = master.selectExpr("instrument_id", "symbol", "name_kr", f"{IS_ACTIVE} AS is_survivor")
-    listed = adjusted.join(
-        listed_spans(listing_history, "instrument_id"), "instrument_id"
-    ).where(in_force("trade_date"))
+    spans = listed_spans(listing_history, "instrument_id")
+    listed = adjusted.join(spans, "instrument_id").where(in_force("trade_date"))
     candidates = listed.join(today, "instrument_id", "left").fillna(False, "is_survivor")
     return _as_snapshot(candidates, _bar_reason(spec), spec)
 

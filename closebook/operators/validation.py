@@ -44,11 +44,40 @@ def price_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def _check(name: str, observed: str, passes: str, otherwise: str, detail: str) -> str:
-    return (
-        f"struct('{name}' AS check_name, IF({passes}, 'PASS', '{otherwise}') AS result, "
-        f"{observed} AS observed, concat({observed}, {detail}) AS detail)"
+def _check(name: str, observed: str, passes: Column, otherwise: str, *detail: Column | str) -> Column:
+    words = (F.lit(part) for part in detail)
+    return F.struct(
+        F.lit(name).alias("check_name"),
+        F.when(passes, "PASS").otherwise(otherwise).alias("result"),
+        F.col(observed).alias("observed"),
+        F.concat_ws(" ", observed, *words).alias("detail"),
+    )
+
+
+def _checks(spec: ValidationSpec) -> Column:
+    """The list of a date's checks, from its counts."""
+
+    def enough(name: str, count: str, what: str) -> Column:
+        detail = f"{what}; the minimum is {spec.minimum_rows}"
+        return _check(name, count, F.col(count) >= spec.minimum_rows, "WARN", detail)
+
+    def none(name: str, count: str, what: str) -> Column:
+        return _check(name, count, F.col(count) == 0, "FAIL", what)
+
+    expected = F.col("active_instruments")
+    covered = is_covered("price_rows", expected, spec.minimum_coverage)
+    coverage = ("price rows for", expected, f"active instruments; the minimum share is {spec.minimum_coverage}")
+    can_warn = F.array(
+        enough("minimum_row_count", "price_rows", "price rows"),
+        enough("index_minimum_row_count", "index_rows", "index rows"),
+        _check("expected_coverage", "price_rows", covered, "WARN", *coverage),
+    )
+    can_fail = F.array(
+        none("no_duplicate_keys", "surplus_rows", "rows repeat an instrument"),
+        none("non_negative_columns", "negative_cells", "negative prices or volumes"),
+        none("ohlc_relationship", "bad_ohlc_rows", "rows with prices outside low and high"),
     )
+    return F.concat(can_warn, F.when(F.col("price_rows") > 0, can_fail).otherwise(F.array()))
 
 
 def run_checks(
@@ -67,34 +96,11 @@ def run_checks(
         .agg(F.expr("bool_or(wanted) AS wanted"), *totals)
         .where("wanted")
     )
-    covered = is_covered("price_rows", F.col("active_instruments"), spec.minimum_coverage)
-    enough = f">= {spec.minimum_rows}"
-    minimum = f"; the minimum is {spec.minimum_rows}"
-    share = f"; the minimum share is {spec.minimum_coverage}"
-    coverage = f"' price rows for ', active_instruments, ' active instruments{share}'"
-    always = [
-        _check("minimum_row_count", "price_rows", f"price_rows {enough}", "WARN", f"' price rows{minimum}'"),
-        _check("index_minimum_row_count", "index_rows", f"index_rows {enough}", "WARN", f"' index rows{minimum}'"),
-        _check("expected_coverage", "price_rows", "covered", "WARN", coverage),
-    ]
-    with_prices = [
-        _check("no_duplicate_keys", "surplus_rows", "surplus_rows = 0", "FAIL", "' rows repeat an instrument'"),
-        _check("non_negative_columns", "negative_cells", "negative_cells = 0", "FAIL", "' negative prices or volumes'"),
-        _check(
-            "ohlc_relationship",
-            "bad_ohlc_rows",
-            "bad_ohlc_rows = 0",
-            "FAIL",
-            "' rows with prices outside low and high'",
-        ),
-    ]
-    checks = f"concat(array({', '.join(always)}), IF(price_rows > 0, array({', '.join(with_prices)}), array()))"
     return (
         with_active_count(counts, roster)
-        .withColumn("covered", covered)
-        .selectExpr("trade_date AS target_date", f"{checks} AS checks")
+        .withColumn("checks", _checks(spec))
         .selectExpr(
-            "target_date",
+            "trade_date AS target_date",
             "inline(checks)",
             """CASE WHEN array_contains(checks.result, 'FAIL') THEN 'FAILED'
                     WHEN array_contains(checks.result, 'WARN') THEN 'WARNING'

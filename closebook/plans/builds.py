@@ -53,8 +53,7 @@ def accountable_dates(context: JobContext) -> list[date]:
 
 def adjusted_on(context: JobContext, dates: Collection[date]) -> DataFrame:
     """The adjusted bars of the given dates, from the raw bars and events as they are stored now."""
-    warehouse = context.warehouse
-    return adjustment.adjusted_bars(warehouse.read_slices(tables.RAW_PRICES, dates), warehouse.read(tables.EVENTS))
+    return _adjust(context, context.warehouse.read_slices(tables.RAW_PRICES, dates))
 
 
 def shared_bars(context: JobContext, dates: Collection[date]) -> DataFrame:
@@ -84,10 +83,8 @@ def validate(
         keyed = checks.drop("date_status").withColumns(
             {"data_domain": F.lit(validation.CHECK_DOMAIN), "run_id": F.lit(run_id).cast("bigint")}
         )
-        now = F.lit(context.clock())
-        merged = upsert(
-            warehouse.read_slices(table, dates), keyed, CHECK_KEY, lambda new: new.withColumn("created_at", now)
-        )
+        stored, now = warehouse.read_slices(table, dates), F.lit(context.clock())
+        merged = upsert(stored, keyed, CHECK_KEY, lambda new: new.withColumn("created_at", now))
         warehouse.replace(table, merged, dates)
         graded = checks.groupBy("target_date", "date_status").agg(
             F.expr("max(IF(check_name = 'minimum_row_count', observed, NULL))"),
@@ -111,7 +108,7 @@ def build_factors(context: JobContext, dates: Collection[date], adjusted: DataFr
             factored = _adjusted(context, dates, adjusted)
         rows = adjustment.factor_rows(factored, version, context.clock())
         _record(run, tables.FACTORS, warehouse.replace(tables.FACTORS, rows, dates, name=version), dates)
-        preflight = sync_preflight(context.dates_frame(dates), warehouse.read(tables.LEDGER))
+        preflight = sync_preflight(context.dates_frame(dates), _runs_for(context, dates))
         for check in preflight.where("NOT preflight_ready").collect():
             built = run.outcomes[check.target_date]
             if built.status == SUCCESS:
@@ -162,15 +159,14 @@ def build_features(
     span = (features.history_start(min(dates), spec), max(dates)) if dates else (None, None)
     with context.booked(BUILD_FEATURES, dates) as run:
         if history is None:
-            history = adjustment.adjusted_bars(warehouse.read(tables.RAW_PRICES, *span), warehouse.read(tables.EVENTS))
+            history = _adjust(context, warehouse.read(tables.RAW_PRICES, *span))
         if from_snapshots:
             snapshots = warehouse.read_slices(tables.UNIVERSE, dates, name=settings.universe.name)
             members = features.snapshot_features(history, snapshots, spec)
         else:
-            members = features.member_features(history, _roster(context, None), settings.universe, spec)
-        rows = features.with_relative_strength(
-            members.where(on_dates("snapshot_date", dates)), warehouse.read(tables.INDEX_BARS, *span), spec
-        ).withColumn("feature_set_name", F.lit(spec.name))
+            members = features.member_features(history, warehouse.read(tables.INSTRUMENTS), settings.universe, spec)
+        wanted = members.where(on_dates("snapshot_date", dates)).withColumn("feature_set_name", F.lit(spec.name))
+        rows = features.with_relative_strength(wanted, warehouse.read(tables.INDEX_BARS, *span), spec)
         _record(run, table, warehouse.replace(table, rows, dates, name=spec.name), dates)
     return run
 
@@ -190,12 +186,12 @@ def derivable_outputs(context: JobContext, dates: Collection[date]) -> readiness
     read, settings, roster = context.warehouse.read_slices, context.settings, _roster(context, None)
     raw = read(tables.RAW_PRICES, dates)
     index_bars = read(tables.INDEX_BARS, dates)
+    snapshots = universe.universe_snapshots(adjusted_on(context, dates), roster, settings.universe)
+    # Readiness asks only which dates have rows: every traded bar gets an adjusted one, and every member features.
     return readiness.Outputs(
         checks=validation.run_checks(context.dates_frame(dates), raw, index_bars, roster, settings.validation),
         adjusted=bars.in_traded_markets(raw),
-        features=universe.universe_snapshots(
-            adjusted_on(context, dates), roster, settings.universe
-        ).where("included_flag"),
+        features=snapshots.where("included_flag"),
     )
 
 
@@ -214,14 +210,13 @@ def update_readiness(
             roster=_roster(context, roster),
             raw=warehouse.read_slices(tables.RAW_PRICES, dates),
             outputs=outputs or stored_outputs(context, dates),
-            ledger=warehouse.read(tables.LEDGER),
+            ledger=_runs_for(context, dates),
             require_sync=context.settings.adjustment.require_sync,
         )
         run.written[table] = warehouse.replace(table, graded.withColumn("updated_at", F.lit(context.clock())), dates)
         for row in run.written[table].collect():
-            run.outcomes[row.trade_date] = Outcome(SUCCESS, 1) if row.research_ready else Outcome(
-                WARNING, 1, row.status_note
-            )
+            unready = Outcome(WARNING, 1, row.status_note)
+            run.outcomes[row.trade_date] = Outcome(SUCCESS, 1) if row.research_ready else unready
     return run
 
 
@@ -237,6 +232,14 @@ def _roster(context: JobContext, roster: DataFrame | None) -> DataFrame:
     return todays_roster(context.warehouse.read(tables.INSTRUMENTS)) if roster is None else roster
 
 
+def _runs_for(context: JobContext, dates: Collection[date]) -> DataFrame:
+    return context.warehouse.read(tables.LEDGER).where(on_dates("target_date", dates))
+
+
+def _adjust(context: JobContext, raw: DataFrame) -> DataFrame:
+    return adjustment.adjusted_bars(raw, context.warehouse.read(tables.EVENTS), through="turnover")
+
+
 def _adjusted(context: JobContext, dates: Collection[date], adjusted: DataFrame | None) -> DataFrame:
     return adjusted_on(context, dates) if adjusted is None else adjusted.where(on_dates("trade_date", dates))
 

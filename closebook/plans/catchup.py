@@ -26,9 +26,10 @@ from closebook.operators.ledger import latest_runs
 from closebook.operators.relational import union_all
 from closebook.plans import builds
 from closebook.plans.context import FAILED, UPDATE_READINESS, JobContext, Outcome
-from closebook.plans.daily import DAILY_JOBS, DailyFeeds, Steps, run_steps, step_report
+from closebook.plans.daily import DAILY_FEEDS, DAILY_JOBS, DailyFeeds, Steps, run_steps, step_report
 from closebook.session import local_frame, materialize
 from closebook.sources import tables
+from closebook.sources.feeds import CALENDAR_FEED, INDEX_FEED, INSTRUMENT_FEED, PRICE_FEED
 from closebook.sources.tables import Table
 
 DEFAULT_WINDOW_DAYS = 30
@@ -70,12 +71,12 @@ def catch_up(
     request = repr((*checked_range(start, end), listed, context.settings.catchup))
     plan = _unfinished_plan(context, request)
     if plan:
-        feeds, finished = DailyFeeds.parse(context, plan.dates), _finished_steps(context, plan)
+        feeds, finished = DailyFeeds(context, plan.dates), _finished_steps(context, plan)
     else:
         due = dates_to_run(context, start, end) if listed is None else listed
         if not due:
             return step_report(context.spark, {})
-        feeds, finished = DailyFeeds.parse(context, due), {}
+        feeds, finished = DailyFeeds(context, due), {}
         plan = _store_plan(context, request, feeds, due)
 
     builds.withdraw_readiness(context, [day for day in plan.dates if (day, UPDATE_READINESS) not in finished])
@@ -114,15 +115,16 @@ def cut_into_batches(
     context: JobContext, feeds: DailyFeeds, dates: Sequence[date], roster: DataFrame
 ) -> list[list[date]]:
     """Groups ascending dates so that running a group's steps together equals running its dates one by one."""
-    read, prices = context.warehouse.read, feeds.prices.clean_records()
+    read, prices = context.warehouse.read, feeds[PRICE_FEED].clean_records()
     own_date = "trade_date = request_date"
-    new_bars = materialize(
-        bars.price_bars_from(instruments.match_price_records(prices.where(own_date), roster), context.clock())
-    )
+    matched = instruments.match_price_records(prices.where(own_date), roster)
+    new_bars = materialize(bars.price_bars_from(matched, context.clock()))
     candidates = adjustment.adjusted_bars(new_bars, read(tables.EVENTS))
     members = universe.universe_snapshots(candidates, roster, context.settings.universe).where("included_flag")
-    calendar_days = union_all([read(tables.CALENDAR), feeds.calendar.clean_records().where(own_date)])
-    sent = union_all(rows.selectExpr("request_date", "trade_date") for rows in (prices, feeds.index.clean_records()))
+    calendar_days = union_all([read(tables.CALENDAR), feeds[CALENDAR_FEED].clean_records().where(own_date)])
+    sent = union_all(
+        rows.selectExpr("request_date", "trade_date") for rows in (prices, feeds[INDEX_FEED].clean_records())
+    )
     outlook = readiness.dataset_presence(
         context.dates_frame(dates),
         in_calendar=calendar_days.selectExpr("trade_date"),
@@ -131,11 +133,11 @@ def cut_into_batches(
         changes_past=sent.where("trade_date < request_date"),
         changes_future=sent.where("trade_date > request_date"),
     )
-    with_index = set(feeds.index.usable_dates)
+    with_index = set(feeds[INDEX_FEED].usable_dates)
     batches: list[list[date]] = [[]]
     for ahead in sorted(outlook.collect()):
         day = ahead.trade_date
-        loads_pass = feeds.calendar.loads[day].is_clean and feeds.instruments.loads[day].is_clean and day in with_index
+        loads_pass = day in with_index and all(feeds[feed].loads[day].is_clean for feed in DAILY_FEEDS)
         will_pass = loads_pass and ahead.has_members and not ahead.fails_checks
         if ahead.changes_past:
             batches.append([])
@@ -149,12 +151,9 @@ def cut_into_batches(
 def _store_plan(context: JobContext, request: str, feeds: DailyFeeds, dates: Sequence[date]) -> _Plan:
     warehouse = context.warehouse
     master = warehouse.read(tables.INSTRUMENTS)
-    history = warehouse.overwrite(
-        PLAN_INSTRUMENTS, instruments.change_history(feeds.instruments.clean_records(), master)
-    )
-    plan = _Plan(
-        cut_into_batches(context, feeds, dates, instruments.dated_roster(history, master)), context.next_run_id()
-    )
+    history = instruments.change_history(feeds[INSTRUMENT_FEED].clean_records(), master)
+    roster = instruments.dated_roster(warehouse.overwrite(PLAN_INSTRUMENTS, history), master)
+    plan = _Plan(cut_into_batches(context, feeds, dates, roster), context.next_run_id())
     rows = ((request, plan.first_run_id, number, day) for number, batch in enumerate(plan.batches, 1) for day in batch)
     warehouse.overwrite(PLAN, local_frame(context.spark, rows, PLAN.columns).coalesce(1))
     return plan

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import cache, partial
-from typing import NamedTuple
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,10 +30,11 @@ from closebook.plans.context import (
     worst_status,
 )
 from closebook.session import concurrently, local_frame, materialize
-from closebook.sources.feeds import CALENDAR_FEED, INDEX_FEED, INSTRUMENT_FEED, PRICE_FEED
+from closebook.sources.feeds import CALENDAR_FEED, INDEX_FEED, INSTRUMENT_FEED, PRICE_FEED, Feed
 from closebook.sources.payloads import ParsedFeed
 from closebook.sources.tables import INSTRUMENTS
 
+DAILY_FEEDS = (CALENDAR_FEED, INSTRUMENT_FEED, PRICE_FEED, INDEX_FEED)
 DAILY_JOBS = (
     SYNC_CALENDAR,
     SYNC_INSTRUMENTS,
@@ -60,26 +60,27 @@ REPORT_COLUMNS = {
 Steps = dict[tuple[date, Job], Outcome]
 
 
-class DailyFeeds(NamedTuple):
-    """The four parsed feeds of a daily run."""
+class DailyFeeds:
+    """The four feeds of a daily run, parsed together when a step first asks for one. A restart may need none."""
 
-    calendar: ParsedFeed
-    instruments: ParsedFeed
-    prices: ParsedFeed
-    index: ParsedFeed
+    def __init__(self, context: JobContext, dates: Sequence[date]) -> None:
+        self._context = context
+        self._dates = dates
 
-    @classmethod
-    def parse(cls, context: JobContext, dates: Sequence[date]) -> DailyFeeds:
-        feeds = (CALENDAR_FEED, INSTRUMENT_FEED, PRICE_FEED, INDEX_FEED)
-        return cls(*concurrently(context.spark, *(partial(loads.parse_feed, context, feed, dates) for feed in feeds)))
+    @cached_property
+    def _parsed(self) -> dict[Feed, ParsedFeed]:
+        tasks = (partial(loads.parse_feed, self._context, feed, self._dates) for feed in DAILY_FEEDS)
+        return dict(zip(DAILY_FEEDS, concurrently(self._context.spark, *tasks)))
+
+    def __getitem__(self, feed: Feed) -> ParsedFeed:
+        return self._parsed[feed]
 
 
 def run_date(context: JobContext, target_date: date | str) -> DataFrame:
     """Runs the ten steps for one date and reports each. Nothing runs after a failed step; running again is safe."""
     dates = [to_trade_date(target_date)]
-    feeds = DailyFeeds.parse(context, dates)
     builds.withdraw_readiness(context, dates)
-    return step_report(context.spark, run_steps(context, feeds, dates))
+    return step_report(context.spark, run_steps(context, DailyFeeds(context, dates), dates))
 
 
 def run_steps(
@@ -98,9 +99,9 @@ def run_steps(
     @cache
     def roster() -> DataFrame:
         master = context.warehouse.read(INSTRUMENTS)
-        return todays_roster(master) if instrument_history is None else materialize(
-            dated_roster(instrument_history, master)
-        )
+        if instrument_history is None:
+            return todays_roster(master)
+        return materialize(dated_roster(instrument_history, master))
 
     @cache
     def adjusted() -> DataFrame:
@@ -109,13 +110,13 @@ def run_steps(
     def sync_calendar(days: list[date]) -> JobRun:
         if context.settings.calendar.weekday_rule:
             return loads.refresh_weekday_calendar(context, days)
-        return loads.sync_calendar(context, feeds.calendar.only(days))
+        return loads.sync_calendar(context, feeds[CALENDAR_FEED].only(days))
 
     work: dict[Job, Callable[[list[date]], JobRun]] = {
         SYNC_CALENDAR: sync_calendar,
-        SYNC_INSTRUMENTS: lambda days: loads.sync_instruments(context, feeds.instruments.only(days)),
-        INGEST_PRICES: lambda days: loads.ingest_prices(context, feeds.prices.only(days), roster()),
-        INGEST_INDEX: lambda days: loads.ingest_index(context, feeds.index.only(days)),
+        SYNC_INSTRUMENTS: lambda days: loads.sync_instruments(context, feeds[INSTRUMENT_FEED].only(days)),
+        INGEST_PRICES: lambda days: loads.ingest_prices(context, feeds[PRICE_FEED].only(days), roster()),
+        INGEST_INDEX: lambda days: loads.ingest_index(context, feeds[INDEX_FEED].only(days)),
         VALIDATE: lambda days: builds.validate(context, days, roster()),
         BUILD_FACTORS: lambda days: builds.build_factors(context, days, adjusted()),
         BUILD_ADJUSTED: lambda days: builds.build_adjusted(context, days, adjusted()),

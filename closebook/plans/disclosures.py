@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.dates import days_between, on_dates
 from closebook.operators import actions, adjustment, bars, calendar, instruments
-from closebook.plans import loads
+from closebook.plans import builds, loads
 from closebook.plans.context import JobContext
 from closebook.session import concurrently, local_frame, materialize
 from closebook.sources import tables
@@ -65,6 +65,18 @@ def restate(context: JobContext, old_events: DataFrame) -> DataFrame:
     return stale
 
 
+def rerun_snapshots(context: JobContext) -> list[date]:
+    """Rebuilds universe, features and readiness of the dates that a restatement listed, and takes them off the list."""
+    dates = calendar.distinct_dates(context.warehouse.read(SNAPSHOT_RERUNS))
+    if dates:
+        builds.withdraw_readiness(context, dates)
+        builds.build_universe(context, dates)
+        builds.build_features(context, dates)
+        builds.update_readiness(context, dates)
+        context.warehouse.clear(SNAPSHOT_RERUNS, dates)
+    return dates
+
+
 def build_factors_as_known(context: JobContext) -> None:
     """Stores the factor version ``as_known``, which holds only what was known on each trade date."""
     warehouse = context.warehouse
@@ -76,6 +88,6 @@ def build_factors_as_known(context: JobContext) -> None:
 
 def adjusted_with_version(context: JobContext, version: str) -> DataFrame:
     """The current bars, adjusted with the stored factors of one version."""
-    current = bars.current_bars(context.warehouse.read(tables.RAW_PRICES))
+    current = bars.current_bars(context.warehouse.read(tables.RAW_PRICES), through="close")
     factors = context.warehouse.read(tables.FACTORS, name=version)
     return adjustment.apply_factors(adjustment.with_stored_factors(current, factors))

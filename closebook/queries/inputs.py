@@ -42,24 +42,22 @@ def roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return instruments.todays_roster(tables.INSTRUMENTS.read(spark, data_dir))
 
 
-def adjusted(spark: SparkSession, data_dir: str, of: DataFrame | None = None) -> DataFrame:
-    """All adjusted bars, or those of the instruments in ``of``, which are picked before any bar is shuffled."""
-    raw = tables.RAW_PRICES.read(spark, data_dir)
-    return adjustment.adjusted_bars(
-        raw if of is None else features.of_instruments(raw, of), tables.EVENTS.read(spark, data_dir)
-    )
+def adjusted(spark: SparkSession, data_dir: str, through: str = "close", of: DataFrame | None = None) -> DataFrame:
+    """The adjusted bars with their raw columns up to ``through``, optionally just for the instruments in ``of``."""
+    raw, events = tables.RAW_PRICES.read(spark, data_dir), tables.EVENTS.read(spark, data_dir)
+    return adjustment.adjusted_bars(raw if of is None else features.of_instruments(raw, of), events, through)
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard universe on every date, excluded rows included."""
-    return universe.universe_snapshots(adjusted(spark, data_dir), roster(spark, data_dir))
+    return universe.universe_snapshots(adjusted(spark, data_dir, "turnover"), roster(spark, data_dir))
 
 
 def screened(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bar of the active instruments with its core features and its place in the standard universe."""
-    return universe.universe_snapshots(features.with_features(adjusted(spark, data_dir)), roster(spark, data_dir))
+    """Every bar of the active instruments with its place in the standard universe and its core features."""
+    return features.with_features(snapshots(spark, data_dir))
 
 
-def members(spark: SparkSession, data_dir: str, bars: DataFrame | None = None) -> DataFrame:
-    """The core features of the standard universe's members, on all adjusted bars or on the given ones."""
-    return features.member_features(adjusted(spark, data_dir) if bars is None else bars, roster(spark, data_dir))
+def members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The core features of the standard universe's members."""
+    return screened(spark, data_dir).where("included_flag")

@@ -32,16 +32,19 @@ def universe_exit_model(spark: SparkSession, data_dir: str, *, cut_off: date = F
 
 def instrument_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instruments grouped into five styles by return, volatility and liquidity."""
-    return styles.cluster_styles(inputs.sandbox(spark, data_dir), styles.traits(inputs.adjusted(spark, data_dir)))
+    points = styles.traits(inputs.adjusted(spark, data_dir, "turnover"))
+    return styles.cluster_styles(inputs.sandbox(spark, data_dir), points)
 
 
 def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current bar scored against what is normal for its instrument, with the signal that stands out most."""
-    signals = materialize(anomalies.bar_signals(inputs.adjusted(spark, data_dir), INDEX_BARS.read(spark, data_dir)))
+    adjusted = inputs.adjusted(spark, data_dir, "shares_outstanding")
+    signals = materialize(anomalies.bar_signals(adjusted, INDEX_BARS.read(spark, data_dir)))
     norms = Warehouse.sandbox(spark).overwrite(anomalies.BAR_NORMS, anomalies.learn_norms(signals))
     return anomalies.score_bars(signals, norms)
 
 
 def infer_missing_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type, date and ratio of corporate actions that the bars show but that were never disclosed."""
-    return missing_actions.propose_actions(inputs.adjusted(spark, data_dir), EVENTS.read(spark, data_dir))
+    adjusted = inputs.adjusted(spark, data_dir, "shares_outstanding")
+    return missing_actions.propose_actions(adjusted, EVENTS.read(spark, data_dir))

@@ -14,7 +14,7 @@ from closebook.sources.warehouse import Warehouse
 
 def monthly_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjusted daily bars rolled up to months, with month-on-month returns."""
-    return series.monthly_bars(inputs.adjusted(spark, data_dir))
+    return series.monthly_bars(inputs.adjusted(spark, data_dir, "turnover"))
 
 
 def calendar_aligned_closes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +29,12 @@ def total_return_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advancers, decliners and the advance-decline line of each market."""
-    return market.breadth(inputs.adjusted(spark, data_dir))
+    return market.breadth(inputs.adjusted(spark, data_dir, "turnover"))
 
 
 def cap_weighted_market_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A market-cap-weighted index per market, rebuilt from the instruments' own bars."""
-    return market.cap_weighted_index(inputs.adjusted(spark, data_dir))
+    return market.cap_weighted_index(inputs.adjusted(spark, data_dir, "market_cap"))
 
 
 def corporate_action_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,16 +80,13 @@ def momentum_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _members_with_forward_return(spark: SparkSession, data_dir: str, bars_ahead: int) -> DataFrame:
-    return inputs.members(
-        spark, data_dir, cross_section.with_forward_return(inputs.adjusted(spark, data_dir), bars_ahead)
-    )
+    return cross_section.with_forward_return(inputs.screened(spark, data_dir), bars_ahead).where("included_flag")
 
 
 def feature_information_coefficient(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each feature ranks the universe's next five-bar returns on each date."""
-    return cross_section.information_coefficients(
-        _members_with_forward_return(spark, data_dir, 5), FeatureSpec().measures
-    )
+    members = _members_with_forward_return(spark, data_dir, 5)
+    return cross_section.information_coefficients(members, FeatureSpec().measures)
 
 
 def daily_factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +112,7 @@ def approx_correlated_pairs(spark: SparkSession, data_dir: str, *, threshold: fl
 
 def approx_turnover_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated turnover percentiles per market and month, to calibrate the universe's liquidity threshold."""
-    return sketches.turnover_percentiles(bars.current_bars(RAW_PRICES.read(spark, data_dir)))
+    return sketches.turnover_percentiles(bars.current_bars(RAW_PRICES.read(spark, data_dir), "turnover"))
 
 
 def approx_traded_instruments(spark: SparkSession, data_dir: str) -> DataFrame:

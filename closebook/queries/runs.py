@@ -71,10 +71,8 @@ def restate_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     builds.build_factors(context, dates, adjusted)
     builds.build_adjusted(context, dates, adjusted)
     loads.sync_actions(context, loads.parse_feed(context, ACTION_FEED))
-    stale = disclosures.restate(context, old_events)
-    return stale.where(
-        f"abs(adjustment_factor - old_factor) > {NEGLIGIBLE} OR event_count <> old_event_count"
-    ).selectExpr(
+    noticeable = f"abs(adjustment_factor - old_factor) > {NEGLIGIBLE} OR event_count <> old_event_count"
+    return disclosures.restate(context, old_events).where(noticeable).selectExpr(
         "instrument_id",
         "trade_date",
         "old_factor",

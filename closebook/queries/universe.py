@@ -25,9 +25,8 @@ LONG_LOOKBACK = FeatureSpec(
 
 def universe_exclusion_counts(spark: SparkSession, data_dir: str, *, spec: UniverseSpec = STOCKS_ONLY) -> DataFrame:
     """How many instruments of the whole master each universe rule excludes on each date."""
-    return universe.outcome_counts(
-        universe.screen(inputs.adjusted(spark, data_dir), inputs.roster(spark, data_dir), spec)
-    )
+    candidates = inputs.adjusted(spark, data_dir, "turnover")
+    return universe.outcome_counts(universe.screen(candidates, inputs.roster(spark, data_dir), spec))
 
 
 def universe_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,5 +63,5 @@ def benchmark_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_lookback_features(spark: SparkSession, data_dir: str, *, spec: FeatureSpec = LONG_LOOKBACK) -> DataFrame:
     """The feature library with long windows over every instrument's whole history."""
-    featured = features.with_features(inputs.adjusted(spark, data_dir), spec)
+    featured = features.with_features(inputs.adjusted(spark, data_dir, "turnover"), spec)
     return featured.selectExpr("instrument_id", "trade_date", *spec.measures, spec.breakout)

@@ -12,6 +12,8 @@ from math import acos, ceil, log, log2, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,10 +93,11 @@ def _times_covariance(profiles: Profiles, basis: np.ndarray) -> tuple[np.ndarray
         total = np.zeros((len(basis), basis.shape[1] + 1))
         for _, _, matrix in matrices:
             total += matrix.T @ np.column_stack([matrix @ basis, np.ones(len(matrix))])
-        yield {"cell": np.arange(total.size), "value": total.ravel()}
+        yield {"row_no": np.arange(len(total)), "cells": total}
 
-    cells = profiles.map_matrices(partial_sums, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
-    total = cells[1].to_numpy()[np.argsort(cells[0].to_numpy())].reshape(len(basis), -1)
+    partial = profiles.map_matrices(partial_sums, "row_no bigint, cells array<double>")
+    rows = partial.groupBy("row_no").agg(Summarizer.sum(array_to_vector(F.col("cells")))).collect()
+    total = np.array([cells.toArray() for _, cells in sorted(rows, key=lambda row: row.row_no)])
     return total[:, :-1], total[:, -1]
 
 

@@ -28,9 +28,8 @@ def with_forward_return(adjusted: DataFrame, bars: int) -> DataFrame:
 
 def _one_row_per_feature(members: DataFrame, kept: Sequence[str], features: Sequence[str]) -> DataFrame:
     wide = materialize(members.selectExpr("snapshot_date", *kept, *features))
-    return wide.unpivot(
-        ["snapshot_date", *kept], list(features), "feature_name", "feature_value"
-    ).dropna(subset="feature_value")
+    long = wide.unpivot(["snapshot_date", *kept], list(features), "feature_name", "feature_value")
+    return long.where("feature_value IS NOT NULL")
 
 
 def feature_scores(members: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -166,10 +165,8 @@ def factor_returns(members: DataFrame, momentum: str = "ret_60d", volatility: st
 
     With two regressors the normal equations have a closed form, so all dates are fitted by one aggregation.
     """
-    cases = members.selectExpr(
-        "snapshot_date", f"{momentum} AS x", f"{volatility} AS z", "forward_return AS y"
-    ).dropna()
-    moments = cases.groupBy("snapshot_date").agg(
+    cases = members.selectExpr("snapshot_date", f"{momentum} AS x", f"{volatility} AS z", "forward_return AS y")
+    moments = cases.dropna().groupBy("snapshot_date").agg(
         F.expr("count(*) AS cases"),
         *(F.expr(f"avg({a}) AS mean_{a}") for a in "xzy"),
         *(F.expr(f"covar_pop({a}, {b}) AS {a}{b}") for a, b in ("xx", "zz", "yy", "xz", "xy", "zy")),

@@ -9,7 +9,7 @@ from closebook.operators import adjustment
 from closebook.operators.bars import current_bars
 from closebook.plans import builds, disclosures
 from closebook.plans.context import JobContext
-from closebook.sources.tables import ADJUSTED_PRICES, EVENTS, FACTORS, LEDGER, RAW_PRICES
+from closebook.sources.tables import ADJUSTED_PRICES, EVENTS, FACTORS, INSTRUMENTS, LEDGER, RAW_PRICES, UNIVERSE
 from tests import builders as make
 from tests.builders import NOW, bar, day, event, frame, values
 from tests.comparison import assert_same_rows
@@ -58,9 +58,8 @@ def test_the_current_bar_is_the_latest_and_ties_put_nulls_first(spark):
         bar(1, day(0), 100, ingested_at=late, turnover=-1.0),
         bar(1, day(0), 5, ingested_at=make.at(day(2)), market_code="KONEX"),
     ]
-    assert values(
-        current_bars(frame(spark, RAW_PRICES, versions)), "close", "turnover", "market_cap"
-    ) == [(100, -1, None)]
+    current = current_bars(frame(spark, RAW_PRICES, versions))
+    assert values(current, "close", "turnover", "market_cap") == [(100, -1, None)]
 
 
 def test_factor_builds_leave_other_dates_and_versions_and_warn_without_a_sync(seeded):
@@ -105,3 +104,18 @@ def test_restating_leaves_the_stores_as_a_full_rebuild_would(spark, seeded, buil
     for table in (FACTORS, ADJUSTED_PRICES):
         assert_same_rows(restated.warehouse.read(table), rebuilt.warehouse.read(table))
     assert values(restated.warehouse.read(disclosures.SNAPSHOT_RERUNS), "trade_date") == dates[1:]
+
+
+def test_rerunning_the_listed_dates_brings_their_snapshots_up_to_date(spark, seeded):
+    dates = [day(0), day(1)]
+    context = seeded({INSTRUMENTS: [make.instrument(1)], RAW_PRICES: [bar(1, day(0), 1200), bar(1, day(1), 600)]})
+    warehouse, before = context.warehouse, context.warehouse.read(EVENTS)
+    builds.build_adjusted(context, dates)
+    builds.build_universe(context, dates)
+    assert values(warehouse.read(UNIVERSE), "included_flag") == [False, True]
+
+    warehouse.append(EVENTS, frame(spark, EVENTS, [event(1, "SPLIT", day(1), 2)]))
+    disclosures.restate(context, before)
+    assert disclosures.rerun_snapshots(context) == [day(1)]
+    assert values(warehouse.read(UNIVERSE), "included_flag") == [True, True]
+    assert disclosures.rerun_snapshots(context) == []

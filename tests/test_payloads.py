@@ -132,9 +132,8 @@ def test_the_last_value_of_a_repeated_key_counts(spark):
     assert values(good_records(read_entries(sent, ACTION_FEED), ACTION_FEED), "symbol", "ratio_value", "record") == [
         ("2", None, '{"event_type":"SPLIT","memo":{"ratio":1},"symbol":2}')
     ]
-    assert values(
-        key_profile(sent, ACTION_FEED), "json_key", "text_values", "number_values", "other_values", "is_alias"
-    ) == [
+    profile = key_profile(sent, ACTION_FEED)
+    assert values(profile, "json_key", "text_values", "number_values", "other_values", "is_alias") == [
         ("event_type", 1, 0, 0, True),
         ("memo", 0, 0, 1, False),
         ("symbol", 0, 1, 0, True),

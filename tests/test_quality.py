@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from closebook.config import AdjustmentSpec, FeatureSpec, Settings
-from closebook.operators import preflight, validation
+from closebook.operators import constraints, preflight, validation
 from closebook.operators.instruments import todays_roster
 from closebook.plans import builds, maintenance, rebuild
 from closebook.queries.inputs import sandbox
+from closebook.queries.quality import table_constraint_audit
 from closebook.sources import tables
 from closebook.sources.tables import INDEX_BARS, INSTRUMENTS, LEDGER, RAW_PRICES
 from tests import builders as make
@@ -81,9 +82,8 @@ def test_the_sync_gate_can_be_switched_off(seeded, required, note, shown):
 
 
 def test_the_preflight_total_is_there_without_any_check(spark):
-    assert values(
-        preflight.check_counts(frame(spark, tables.RUN_LOG)), "date_label", "checks", "missing"
-    ) == [("ALL", 0, 0)]
+    counts = preflight.check_counts(frame(spark, tables.RUN_LOG))
+    assert values(counts, "date_label", "checks", "missing") == [("ALL", 0, 0)]
 
 
 def test_a_rebuild_takes_away_what_a_date_had_before_it_went_bad(spark, seeded):
@@ -134,3 +134,25 @@ def test_consolidating_keeps_the_rows_and_lists_what_is_left_over(seeded):
     assert maintenance.consolidate(context, max_writes=2).count() == 6
     assert context.warehouse.live_writes(LEDGER) == 1
     assert_same_rows(context.warehouse.read(LEDGER), before)
+
+
+def test_broken_constraints_are_counted_by_row(seeded):
+    context = seeded(
+        {
+            INSTRUMENTS: [make.instrument(1), make.instrument(2, symbol="000001"), make.instrument(3, name_kr=None)],
+            tables.CALENDAR: 3 * [make.calendar_day(day(0))],
+            RAW_PRICES: [bar(1, day(0), turnover=None), bar(1, day(0), high=None, low=None), *2 * [bar(9, day(0))]],
+        }
+    )
+    report = constraints.constraint_violations(context.warehouse.read)
+    assert values(report.where("violations > 0"), *report.columns) == [
+        ("daily_price_raw", "known_instrument", 2),
+        ("daily_price_raw", "required", 1),
+        ("instrument_master", "required", 1),
+        ("instrument_master", "unique(symbol,market_code,asset_type)", 1),
+        ("market_calendar", "unique(trade_date)", 2),
+    ]
+
+
+def test_the_sample_keeps_all_constraints(spark, sample_dir):
+    assert values(table_constraint_audit(spark, sample_dir), "violations") == 20 * [0]

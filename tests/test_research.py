@@ -161,9 +161,8 @@ def test_clipping_goes_on_until_nothing_is_dropped(spark):
     found = cross_section.clipped_outliers(
         local_frame(spark, rows, {"snapshot_date": "date", "instrument_id": "bigint", "ret_20d": "double"})
     )
-    assert values(
-        found.where("dropped_in_round IS NOT NULL"), "ret_20d", "dropped_in_round"
-    ) == [(1, 3), (1e3, 2), (1e6, 1)]
+    dropped = found.where("dropped_in_round IS NOT NULL")
+    assert values(dropped, "ret_20d", "dropped_in_round") == [(1, 3), (1e3, 2), (1e6, 1)]
     assert values(found.where("clipped_score IS NOT NULL"), "clipped_score") == pytest.approx([-sqrt(0.5), sqrt(0.5)])
 
 
