@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from closebook.config import FeatureSpec
 from closebook.functions.numbers import comparable
-from closebook.operators.ordering import with_ranks
+from closebook.operators.ordering import running_sum, with_running
 from closebook.operators.rolling import instrument_series, rolling_moments, rolling_sum, sample_deviation, with_rolling
 from closebook.plans.context import JobContext
 from closebook.research.cross_section import information_coefficients, with_forward_return
@@ -194,32 +194,39 @@ def exit_probabilities(context: JobContext, screened: DataFrame, cut_off: date)
         inputs=[*rooms, "excluded_lately", "sqrt(excluded_ever)"],
         untrained=f"{base_rate!r}D",
     )
-    chances = materialize(
-        predicted.select(
-            "snapshot_date", "instrument_id", "exits", comparable("prediction").alias("probability"), "adv_20d"
-        )
-    )
-    ranked = with_ranks(
-        chances.where("exits IS NOT NULL").selectExpr("*", "-adv_20d AS thinness"), [], "probability", "thinness"
-    )
-    quality = ranked.selectExpr(
-        f"{_area_under_curve('probability')} AS area",
-        f"{_area_under_curve('thinness')} AS baseline_area",
-        "avg(power(probability - CAST(exits AS DOUBLE), 2)) AS error",
-        f"avg(power({base_rate!r}D - CAST(exits AS DOUBLE), 2)) AS baseline_error",
+    probability = comparable("prediction").alias("probability")
+    chances = materialize(predicted.select("snapshot_date", "instrument_id", "exits", probability, "adv_20d"))
+    known = chances.where("exits IS NOT NULL")
+    errors = known.selectExpr(
+        "'mean_squared_error' AS measure",
+        "avg(power(probability - CAST(exits AS DOUBLE), 2)) AS model_value",
+        "'training exit rate' AS baseline",
+        f"avg(power({base_rate!r}D - CAST(exits AS DOUBLE), 2)) AS baseline_value",
         "count(*) AS cases",
-    ).selectExpr(
-        "cases",
-        """stack(2, 'area_under_roc', area, 'lowest adv_20d', baseline_area,
-                    'mean_squared_error', error, 'training exit rate', baseline_error)
-           AS (measure, model_value, baseline, baseline_value)""",
     )
-    _report(context, "universe_exit", quality)
+    _report(context, "universe_exit", errors.unionByName(_areas_under_curve(known)))
     return chances.drop("adv_20d")
 
 
-def _area_under_curve(score: str) -> str:
-    """SQL for the chance that a leaver outranks a stayer, from the rank sum of the leavers. Ties count half."""
-    leavers = "CAST(count_if(exits) AS DOUBLE)"
-    rank_sum = f"sum(IF(exits, ({score}_below + {score}_up_to) / 2, 0))"
-    return f"try_divide({rank_sum} - {leavers} * {leavers} / 2, {leavers} * count_if(NOT exits))"
+def _areas_under_curve(known: DataFrame) -> DataFrame:
+    """The chance that a leaver outranks a stayer, by the model and by lowest turnover. Ties count half."""
+    levels = materialize(
+        known.selectExpr("exits", "stack(2, true, probability, false, -adv_20d) AS (by_model, score)")
+        .groupBy("by_model", "score")
+        .agg(F.expr("double(count_if(exits)) AS leavers"), F.expr("double(count_if(NOT exits)) AS stayers"))
+    )
+    areas = (
+        with_running(levels, ["by_model"], ["score"], stayers_up_to=running_sum(F.col("stayers")))
+        .groupBy("by_model")
+        .agg(
+            F.expr("try_divide(sum(leavers * (stayers_up_to - stayers / 2)), sum(leavers) * sum(stayers)) AS area"),
+            F.expr("sum(leavers + stayers) AS cases"),
+        )
+    )
+    return areas.selectExpr(
+        "'area_under_roc' AS measure",
+        "max(IF(by_model, area, NULL)) AS model_value",
+        "'lowest adv_20d' AS baseline",
+        "max(IF(by_model, NULL, area)) AS baseline_value",
+        "CAST(max(cases) AS BIGINT) AS cases",
+    )

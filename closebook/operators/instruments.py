@@ -7,6 +7,7 @@ at once while each sees the master as it stood on that date.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -47,37 +48,45 @@ def todays_roster(master: DataFrame) -> DataFrame:
     return master.selectExpr("*", "CAST(NULL AS DATE) AS valid_from", "CAST(NULL AS DATE) AS valid_to")
 
 
-def versions(sightings: DataFrame) -> DataFrame:
+def _versions(sightings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Folds at most one row per key and ``request_date`` into one row per stretch with the same attributes.
 
     A null ``request_date`` stands for the state before all dates. ``valid_to`` is the next version's first date.
     """
-    by_date = Window.partitionBy(*INSTRUMENT_KEY).orderBy("request_date")
+    by_date = Window.partitionBy(*keys).orderBy("request_date")
     state = F.expr(f"struct({', '.join(ATTRIBUTES)})")
     return (
         sightings.withColumn("changed", ~state.eqNullSafe(F.lag(state).over(by_date)))
         .withColumn("version_no", F.count_if("changed").over(by_date).cast("int"))
-        .groupBy(*INSTRUMENT_KEY, "version_no", *ATTRIBUTES)
+        .groupBy(*keys, "version_no", *ATTRIBUTES)
         .agg(F.expr("max(IF(changed, request_date, NULL)) AS valid_from"), F.expr("count(request_date) AS days_seen"))
-        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*INSTRUMENT_KEY).orderBy("version_no")))
-        .selectExpr(*INSTRUMENT_KEY, "version_no", "valid_from", "valid_to", *ATTRIBUTES, "days_seen")
+        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("version_no")))
+        .selectExpr(*keys, "version_no", "valid_from", "valid_to", *ATTRIBUTES, "days_seen")
     )
 
 
-def change_history(records: DataFrame, master: DataFrame | None = None) -> DataFrame:
-    """Each instrument's versions over the daily lists, optionally starting from its row in ``master``."""
-    sightings = last_arrived(records, [*INSTRUMENT_KEY, "request_date"])
-    sightings = sightings.selectExpr(*INSTRUMENT_KEY, *ATTRIBUTES, "request_date")
-    if master is not None:
-        sightings = union_all([sightings, master.selectExpr(*INSTRUMENT_KEY, *ATTRIBUTES)])
-    return versions(sightings)
+def _daily_sightings(records: DataFrame) -> DataFrame:
+    latest = last_arrived(records, [*INSTRUMENT_KEY, "request_date"])
+    return latest.selectExpr(*INSTRUMENT_KEY, *ATTRIBUTES, "request_date")
+
+
+def change_history(records: DataFrame) -> DataFrame:
+    """Each instrument's versions over the daily lists. Being absent from a list ends no version."""
+    return _versions(_daily_sightings(records), INSTRUMENT_KEY)
+
+
+def master_history(master: DataFrame, records: DataFrame) -> DataFrame:
+    """The versions that the master goes through when the lists are applied date by date. New keys have no id yet."""
+    keys = [*INSTRUMENT_KEY, "instrument_id"]
+    sightings = _daily_sightings(records).join(master.selectExpr(*keys), list(INSTRUMENT_KEY), "left")
+    return _versions(union_all([sightings, master.selectExpr(*keys, *ATTRIBUTES)]), keys)
 
 
 def dated_roster(history: DataFrame, master: DataFrame) -> DataFrame:
-    """Turns a change history into a roster. A key that has not reached the master yet gets a stand-in id."""
-    ids = master.selectExpr(*INSTRUMENT_KEY, "instrument_id")
-    stand_in = F.coalesce("instrument_id", F.xxhash64(*INSTRUMENT_KEY))
-    return history.join(ids, list(INSTRUMENT_KEY), "left").withColumn("instrument_id", stand_in)
+    """Turns a master history into a roster. A new key takes its id from ``master``, or a stand-in until it has one."""
+    given = master.groupBy(*INSTRUMENT_KEY).agg(F.expr("min(instrument_id) AS given_id"))
+    instrument_id = F.coalesce("instrument_id", "given_id", F.xxhash64(*INSTRUMENT_KEY))
+    return history.join(given, list(INSTRUMENT_KEY), "left").withColumn("instrument_id", instrument_id).drop("given_id")
 
 
 def with_active_count(dates: DataFrame, roster: DataFrame) -> DataFrame:

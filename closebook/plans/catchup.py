@@ -39,8 +39,8 @@ PLAN = Table(
 )
 PLAN_INSTRUMENTS = Table(
     "catchup_instrument_history",
-    "symbol string, market_code string, asset_type string, name_kr string, listing_status string, "
-    "is_tradable boolean, valid_from date, valid_to date",
+    "instrument_id bigint, symbol string, market_code string, asset_type string, name_kr string, "
+    "listing_status string, is_tradable boolean, valid_from date, valid_to date",
 )
 
 log = logging.getLogger(__name__)
@@ -151,7 +151,7 @@ def cut_into_batches(
 def _store_plan(context: JobContext, request: str, feeds: DailyFeeds, dates: Sequence[date]) -> _Plan:
     warehouse = context.warehouse
     master = warehouse.read(tables.INSTRUMENTS)
-    history = instruments.change_history(feeds[INSTRUMENT_FEED].clean_records(), master)
+    history = instruments.master_history(master, feeds[INSTRUMENT_FEED].clean_records())
     roster = instruments.dated_roster(warehouse.overwrite(PLAN_INSTRUMENTS, history), master)
     plan = _Plan(cut_into_batches(context, feeds, dates, roster), context.next_run_id())
     rows = ((request, plan.first_run_id, number, day) for number, batch in enumerate(plan.batches, 1) for day in batch)

@@ -13,7 +13,7 @@ from closebook.functions.numbers import NEGLIGIBLE, comparable
 from closebook.operators.ordering import with_ranks, with_row_number
 from closebook.operators.rolling import instrument_series
 from closebook.research.series import priced
-from closebook.session import local_frame, materialize
+from closebook.session import local_frame, materialize, stage
 
 _PEERS = ("snapshot_date", "feature_name")
 # Two regressors count as collinear when less than this share of one's variance is independent of the other.
@@ -27,7 +27,7 @@ def with_forward_return(adjusted: DataFrame, bars: int) -> DataFrame:
 
 
 def _one_row_per_feature(members: DataFrame, kept: Sequence[str], features: Sequence[str]) -> DataFrame:
-    wide = materialize(members.selectExpr("snapshot_date", *kept, *features))
+    wide = stage(members.selectExpr("snapshot_date", *kept, *features), "features")
     long = wide.unpivot(["snapshot_date", *kept], list(features), "feature_name", "feature_value")
     return long.where("feature_value IS NOT NULL")
 
@@ -85,9 +85,8 @@ def momentum_quintiles(screened: DataFrame, signal: str = "ret_60d") -> DataFram
 
     ``screened`` must keep the excluded rows too, since a holding is still priced after it leaves the universe.
     """
-    bars = materialize(
-        priced(screened).selectExpr("snapshot_date", "instrument_id", "adj_close", "included_flag", signal)
-    )
+    needed = ("snapshot_date", "instrument_id", "adj_close", "included_flag", signal)
+    bars = stage(priced(screened).selectExpr(*needed), "holdings")
     periods = materialize(
         bars.where("included_flag")
         .groupBy(F.trunc("snapshot_date", "month"))
@@ -130,7 +129,7 @@ def clipped_outliers(members: DataFrame, feature: str = "ret_20d", sigmas: float
     that are still moving, within their intervals, and collects one row of moments per date.
     """
     spark = members.sparkSession
-    values = materialize(members.where(f"{feature} IS NOT NULL").selectExpr("snapshot_date", "instrument_id", feature))
+    values = stage(members.selectExpr("snapshot_date", "instrument_id", feature).dropna(), "clipping")
     moments = [F.expr(f"{function}({feature})") for function in ("avg", "stddev_samp", "min", "max")]
     intervals: dict[date, list[list[float]]] = {}
     settled, kept = [], values

@@ -19,6 +19,8 @@ from closebook.functions.text import strip
 from closebook.session import stage
 from closebook.sources.feeds import ARRIVAL, Feed, Field
 
+# Each step becomes one generated method. All fields at once would make a method too long for the JVM to compile.
+_FIELDS_PER_STEP = 4
 _PARSERS = {
     "number": parsing.parse_number,
     "integer": parsing.parse_integer,
@@ -89,22 +91,29 @@ def _typed_value(field: Field) -> Column:
     return _PARSERS[field.kind](text) if field.kind in _PARSERS else parsing.parse_decimal(text, field.kind)
 
 
+def _with_fields(elements: DataFrame, feed: Feed) -> DataFrame:
+    """Adds each field's chosen ``<name>_text`` and its typed value, which is null if the text is malformed."""
+    keys = ", ".join(f"{alias}: string" for alias in feed.aliases)
+    rows = elements.selectExpr("*", f"try_variant_get(element, '$', 'struct<{keys}>') AS sent")
+    for first in range(0, len(feed.fields), _FIELDS_PER_STEP):
+        step = feed.fields[first : first + _FIELDS_PER_STEP]
+        texts = rows.withColumns({f"{field.name}_text": _chosen_text(field) for field in step})
+        rows = texts.select("*", parsed_once(*(_typed_value(field).alias(field.name) for field in step)))
+    return rows
+
+
 def read_entries(payloads: DataFrame, feed: Feed) -> DataFrame:
     """Parses payloads in one pass into *entries*, from which records, rejects and load counts are all selections.
 
     ``verdict`` is ``good``, ``bad_record``, ``bad_payload``, or ``dropped`` for an empty list or an element that is
     no object. A bad record lists its ``missing_fields`` and ``malformed_fields`` and keeps its JSON in ``record``.
     """
-    keys = ", ".join(f"{alias}: string" for alias in feed.aliases)
     by_name = sorted(feed.fields, key=lambda field: field.name)
     missing = ", ".join(f"IF({f.name}_text IS NULL, '{f.name}', NULL)" for f in by_name if f.required)
     malformed = ", ".join(f"IF({f.name}_text IS NOT NULL AND {f.name} IS NULL, '{f.name}', NULL)" for f in by_name)
     defaults = {f.name: F.coalesce(f.name, F.lit(f.default)) for f in feed.fields if f.default is not None}
     judged = (
-        unwrap(payloads, feed)
-        .selectExpr("*", f"try_variant_get(element, '$', 'struct<{keys}>') AS sent")
-        .withColumns({f"{field.name}_text": _chosen_text(field) for field in feed.fields})
-        .withColumns({field.name: _typed_value(field) for field in feed.fields})
+        _with_fields(unwrap(payloads, feed), feed)
         .selectExpr("*", f"concat_ws(',', {missing}) AS missing", f"concat_ws(',', {malformed}) AS malformed")
         .withColumns(defaults)
         .selectExpr(
