@@ -13,6 +13,7 @@ from closebook.functions.dates import checked_range, to_trade_date
 from closebook.operators.preflight import sync_preflight
 from closebook.plans import catchup, daily, disclosures, loads, maintenance, rebuild
 from closebook.plans.context import FAILED, JobContext
+from closebook.queries.catalogue import catalogue
 from closebook.session import build_session
 from closebook.sources import tables
 from closebook.sources.feeds import FEEDS
@@ -87,6 +88,15 @@ def _consolidate(context: JobContext, _: Namespace) -> DataFrame:
     return maintenance.consolidate(context)
 
 
+def _report(context: JobContext, options: Namespace) -> DataFrame:
+    """Run a query on the warehouse without changing it."""
+    rows = catalogue()[options.query](context.spark, context.warehouse.root)
+    if options.output is None:
+        return rows
+    rows.write.parquet(options.output)
+    return context.spark.read.schema(rows.schema).parquet(options.output)
+
+
 def _stream(context: JobContext, options: Namespace) -> DataFrame:
     """Run a stream job on a landing folder of Parquet files."""
     job = _STREAMS[options.job](context)
@@ -98,7 +108,7 @@ def _stream(context: JobContext, options: Namespace) -> DataFrame:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="closebook", description="End-of-day market data jobs on Spark.")
     parser.add_argument("--warehouse", required=True, help="root folder of the tables")
-    parser.add_argument("--seed", help="read-only folder of <table>.parquet exports that the tables start from")
+    parser.add_argument("--seed", help="read-only folder of <table>.parquet files that a new warehouse starts from")
     parser.add_argument("--settings", type=Path, help="TOML file that overrides the default settings")
     parser.add_argument("--show", type=int, default=200, help="how many rows of the report to print")
     parser.set_defaults(start_date=None, end_date=None, show_preflight=False, reports_steps=False)
@@ -140,6 +150,10 @@ def _parser() -> ArgumentParser:
     command("book-log", _book_log)
     command("consolidate", _consolidate)
 
+    report = command("report", _report)
+    report.add_argument("query", choices=catalogue(), metavar="query", help="one of: %(choices)s")
+    report.add_argument("--output", help="new folder to save the rows in, as Parquet")
+
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("landing")

@@ -1,5 +1,5 @@
 """Every job and report as a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-``data_dir`` is a folder with one ``<table>.parquet`` per table. It is only read: a query that writes does so in a
-sandbox warehouse in the cluster's shared folder. Dates and other choices are keyword arguments.
+``data_dir`` is the root of a warehouse, or a folder with one ``<table>.parquet`` per table. It is only read: a query
+that writes does so in a sandbox in the cluster's shared folder. Dates and other choices are keyword arguments.
 """

@@ -8,6 +8,7 @@ from closebook.operators import actions, feed_audit, instruments
 from closebook.operators.relational import union_all
 from closebook.plans import loads
 from closebook.queries import inputs
+from closebook.queries.inputs import read
 from closebook.session import materialize
 from closebook.sources import tables
 from closebook.sources.feeds import (
@@ -49,7 +50,7 @@ def feed_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load's counts and the status that loading it would end with."""
-    master = tables.INSTRUMENTS.read(spark, data_dir)
+    master = read(spark, data_dir, tables.INSTRUMENTS)
     entries = {feed: read_entries(inputs.payloads(spark, data_dir, feed), feed) for feed in FEEDS}
     return union_all(feed_audit.grade_loads(rows, feed, master) for feed, rows in entries.items())
 
@@ -89,7 +90,7 @@ def normalize_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_feed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price and disclosure keys that map to no instrument, and why."""
     prices, disclosures = (inputs.all_good_records(spark, data_dir, feed) for feed in (PRICE_FEED, ACTION_FEED))
-    return feed_audit.unmapped_symbols(prices, disclosures, tables.INSTRUMENTS.read(spark, data_dir))
+    return feed_audit.unmapped_symbols(prices, disclosures, read(spark, data_dir, tables.INSTRUMENTS))
 
 
 def map_price_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ def map_price_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_event_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the clean disclosure loads that find an instrument, as classified events before any merge."""
     records = inputs.clean_records(spark, data_dir, ACTION_FEED)
-    matched = instruments.match_disclosures(records, tables.INSTRUMENTS.read(spark, data_dir))
+    matched = instruments.match_disclosures(records, read(spark, data_dir, tables.INSTRUMENTS))
     return actions.disclosed_events(matched).drop("raw_payload")
 
 
@@ -120,10 +121,10 @@ def unmapped_price_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the clean price loads would add, drop or correct on dates that are already stored."""
     matched = materialize(map_price_symbols(spark, data_dir))
-    return feed_audit.reload_differences(matched, tables.RAW_PRICES.read(spark, data_dir))
+    return feed_audit.reload_differences(matched, read(spark, data_dir, tables.RAW_PRICES))
 
 
 def classify_event_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every event label in the feed and the store is classified, and whether it moves price factors."""
     disclosures = inputs.all_good_records(spark, data_dir, ACTION_FEED)
-    return feed_audit.label_usage(disclosures, tables.EVENTS.read(spark, data_dir))
+    return feed_audit.label_usage(disclosures, read(spark, data_dir, tables.EVENTS))

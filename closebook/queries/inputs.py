@@ -11,7 +11,12 @@ from closebook.plans.context import JobContext
 from closebook.sources import tables
 from closebook.sources.feeds import Feed
 from closebook.sources.payloads import ParsedFeed, good_records, payloads_of, read_entries
-from closebook.sources.warehouse import Warehouse
+from closebook.sources.warehouse import Warehouse, open_tables
+
+
+def read(spark: SparkSession, data_dir: str, table: tables.Table) -> DataFrame:
+    """One table of the export or warehouse in ``data_dir``."""
+    return open_tables(spark, data_dir).read(table)
 
 
 def sandbox(spark: SparkSession, data_dir: str, run_date: date | None = None) -> JobContext:
@@ -24,7 +29,7 @@ def sandbox(spark: SparkSession, data_dir: str, run_date: date | None = None) ->
 
 def payloads(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The landed payloads of one API."""
-    return payloads_of(feed.table.read(spark, data_dir), feed)
+    return payloads_of(read(spark, data_dir, feed.table), feed)
 
 
 def all_good_records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -34,17 +39,17 @@ def all_good_records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFram
 
 def clean_records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The records of one API's clean loads."""
-    return ParsedFeed.parse(feed.table.read(spark, data_dir), feed).clean_records()
+    return ParsedFeed.parse(read(spark, data_dir, feed.table), feed).clean_records()
 
 
 def roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's master as a roster."""
-    return instruments.todays_roster(tables.INSTRUMENTS.read(spark, data_dir))
+    return instruments.todays_roster(read(spark, data_dir, tables.INSTRUMENTS))
 
 
 def adjusted(spark: SparkSession, data_dir: str, through: str = "close", of: DataFrame | None = None) -> DataFrame:
     """The adjusted bars with their raw columns up to ``through``, optionally just for the instruments in ``of``."""
-    raw, events = tables.RAW_PRICES.read(spark, data_dir), tables.EVENTS.read(spark, data_dir)
+    raw, events = read(spark, data_dir, tables.RAW_PRICES), read(spark, data_dir, tables.EVENTS)
     return adjustment.adjusted_bars(raw if of is None else features.of_instruments(raw, of), events, through)
 
 

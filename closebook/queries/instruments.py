@@ -10,18 +10,19 @@ from closebook.functions.dates import to_trade_date
 from closebook.operators import actions, adjustment, bars, features, instruments, lineage
 from closebook.plans import disclosures
 from closebook.queries import inputs
+from closebook.queries.inputs import read
 from closebook.sources.feeds import INSTRUMENT_FEED
 from closebook.sources.tables import EVENTS, INSTRUMENTS, RAW_PRICES
 
 
 def active_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instruments that are tradable and active today, which loads, coverage and the universe go by."""
-    return instruments.active(INSTRUMENTS.read(spark, data_dir)).drop("created_at", "updated_at")
+    return instruments.active(read(spark, data_dir, INSTRUMENTS)).drop("created_at", "updated_at")
 
 
 def preferred_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instrument to which each bare symbol, as in a disclosure, is mapped."""
-    return instruments.preferred_by_symbol(INSTRUMENTS.read(spark, data_dir))
+    return instruments.preferred_by_symbol(read(spark, data_dir, INSTRUMENTS))
 
 
 def instrument_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,30 +32,30 @@ def instrument_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def instrument_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's lineage across market transfers and relistings."""
-    return lineage.lineages(INSTRUMENTS.read(spark, data_dir))
+    return lineage.lineages(read(spark, data_dir, INSTRUMENTS))
 
 
 def doubled_event_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events stored more than once under equal or corrected dates, which would be counted twice."""
-    return actions.doubled_events(EVENTS.read(spark, data_dir))
+    return actions.doubled_events(read(spark, data_dir, EVENTS))
 
 
 def events_as_of(spark: SparkSession, data_dir: str, *, cut_off: date | str = "2025-05-30") -> DataFrame:
     """The events that had taken effect by a cut-off date, for the instruments that have bars."""
-    traded = bars.in_traded_markets(RAW_PRICES.read(spark, data_dir)).selectExpr("instrument_id").distinct()
-    events = features.of_instruments(actions.dated_events(EVENTS.read(spark, data_dir), cut_off), traded)
+    traded = bars.in_traded_markets(read(spark, data_dir, RAW_PRICES)).selectExpr("instrument_id").distinct()
+    events = features.of_instruments(actions.dated_events(read(spark, data_dir, EVENTS), cut_off), traded)
     return events.drop("raw_payload", "created_at", "updated_at")
 
 
 def cumulative_factor(spark: SparkSession, data_dir: str, *, cut_off: date | str = "2025-05-30") -> DataFrame:
     """The factor, on a cut-off date, of every instrument that has events, and when it will next change."""
-    return adjustment.factors_on(EVENTS.read(spark, data_dir), to_trade_date(cut_off))
+    return adjustment.factors_on(read(spark, data_dir, EVENTS), to_trade_date(cut_off))
 
 
 def factor_event_trail(spark: SparkSession, data_dir: str, *, cut_off: date | str = "2025-05-30") -> DataFrame:
     """Each active instrument's factor on a cut-off date, explained event by event."""
-    active = instruments.active(INSTRUMENTS.read(spark, data_dir))
-    return adjustment.event_trail(EVENTS.read(spark, data_dir), active, cut_off)
+    active = instruments.active(read(spark, data_dir, INSTRUMENTS))
+    return adjustment.event_trail(read(spark, data_dir, EVENTS), active, cut_off)
 
 
 def adjust_with_known_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +68,4 @@ def adjust_with_known_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backward_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price and volume history restated in today's shares."""
-    return adjustment.backward_adjusted(RAW_PRICES.read(spark, data_dir), EVENTS.read(spark, data_dir))
+    return adjustment.backward_adjusted(read(spark, data_dir, RAW_PRICES), read(spark, data_dir, EVENTS))

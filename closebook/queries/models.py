@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.models import anomalies, forecasts, missing_actions, styles
 from closebook.queries import inputs
+from closebook.queries.inputs import read
 from closebook.session import materialize
 from closebook.sources.tables import EVENTS, INDEX_BARS
 from closebook.sources.warehouse import Warehouse
@@ -39,7 +40,7 @@ def instrument_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current bar scored against what is normal for its instrument, with the signal that stands out most."""
     adjusted = inputs.adjusted(spark, data_dir, "shares_outstanding")
-    signals = materialize(anomalies.bar_signals(adjusted, INDEX_BARS.read(spark, data_dir)))
+    signals = materialize(anomalies.bar_signals(adjusted, read(spark, data_dir, INDEX_BARS)))
     norms = Warehouse.sandbox(spark).overwrite(anomalies.BAR_NORMS, anomalies.learn_norms(signals))
     return anomalies.score_bars(signals, norms)
 
@@ -47,4 +48,4 @@ def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_missing_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type, date and ratio of corporate actions that the bars show but that were never disclosed."""
     adjusted = inputs.adjusted(spark, data_dir, "shares_outstanding")
-    return missing_actions.propose_actions(adjusted, EVENTS.read(spark, data_dir))
+    return missing_actions.propose_actions(adjusted, read(spark, data_dir, EVENTS))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.config import CatchupSpec
 from closebook.operators import ledger, preflight, readiness
 from closebook.plans import maintenance
-from closebook.queries.inputs import sandbox
+from closebook.queries.inputs import read, sandbox
 from closebook.sources.tables import CALENDAR, LEDGER, READINESS, RUN_LOG
 
 
@@ -17,23 +17,23 @@ def catchup_dates(
     spark: SparkSession, data_dir: str, *, start: date | str | None = None, end: date | str | None = None
 ) -> DataFrame:
     """The open dates that are not research-ready or whose corporate actions are not synced, in running order."""
-    state = (table.read(spark, data_dir) for table in (CALENDAR, READINESS, LEDGER))
+    state = (read(spark, data_dir, table) for table in (CALENDAR, READINESS, LEDGER))
     return readiness.catchup_dates(*state, start, end, CatchupSpec(include_unsynced=True))
 
 
 def sync_preflight(spark: SparkSession, data_dir: str, *, required: bool = True) -> DataFrame:
     """Whether the corporate actions of each calendar date were synced."""
-    return preflight.sync_preflight(CALENDAR.read(spark, data_dir), LEDGER.read(spark, data_dir), required)
+    return preflight.sync_preflight(read(spark, data_dir, CALENDAR), read(spark, data_dir, LEDGER), required)
 
 
 def preflight_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preflight checks that job results carry in their metadata, in report order."""
-    return preflight.check_report(RUN_LOG.read(spark, data_dir))
+    return preflight.check_report(read(spark, data_dir, RUN_LOG))
 
 
 def preflight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged preflight checks counted by outcome, per date and overall."""
-    return preflight.check_counts(RUN_LOG.read(spark, data_dir))
+    return preflight.check_counts(read(spark, data_dir, RUN_LOG))
 
 
 def update_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,14 +43,14 @@ def update_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run that currently counts for each job and date."""
-    return ledger.latest_runs(LEDGER.read(spark, data_dir))
+    return ledger.latest_runs(read(spark, data_dir, LEDGER))
 
 
 def batch_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each command call's status and totals up to its first failure."""
-    return ledger.batch_summaries(RUN_LOG.read(spark, data_dir))
+    return ledger.batch_summaries(read(spark, data_dir, RUN_LOG))
 
 
 def job_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures, run times and recovery per job and month."""
-    return ledger.reliability(LEDGER.read(spark, data_dir))
+    return ledger.reliability(read(spark, data_dir, LEDGER))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.config import FeatureSpec
 from closebook.operators import bars, features
 from closebook.queries import inputs
+from closebook.queries.inputs import read
 from closebook.research import comovement, cross_section, market, risk, series, sketches
 from closebook.sources.tables import CALENDAR, ETF_METADATA, EVENTS, INDEX_BARS, INSTRUMENTS, RAW_PRICES
 from closebook.sources.warehouse import Warehouse
@@ -19,12 +20,12 @@ def monthly_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_aligned_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every instrument on every open date of its life, with the last close carried across halts and lost loads."""
-    return series.aligned_closes(inputs.adjusted(spark, data_dir), CALENDAR.read(spark, data_dir))
+    return series.aligned_closes(inputs.adjusted(spark, data_dir), read(spark, data_dir, CALENDAR))
 
 
 def total_return_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's total-return index, with cash dividends reinvested."""
-    return series.total_returns(inputs.adjusted(spark, data_dir), EVENTS.read(spark, data_dir))
+    return series.total_returns(inputs.adjusted(spark, data_dir), read(spark, data_dir, EVENTS))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,12 +40,12 @@ def cap_weighted_market_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corporate_action_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean market-adjusted return in the ten bars on either side of each type of corporate action."""
-    return market.event_study(inputs.adjusted(spark, data_dir), EVENTS.read(spark, data_dir))
+    return market.event_study(inputs.adjusted(spark, data_dir), read(spark, data_dir, EVENTS))
 
 
 def rolling_benchmark_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's beta and correlation to the benchmark over its last 60 returns."""
-    return risk.rolling_beta(inputs.adjusted(spark, data_dir), INDEX_BARS.read(spark, data_dir))
+    return risk.rolling_beta(inputs.adjusted(spark, data_dir), read(spark, data_dir, INDEX_BARS))
 
 
 def maximum_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +60,8 @@ def ewma_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etf_tracking_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each fund follows its underlying index, allowing for leverage."""
-    funds = ETF_METADATA.read(spark, data_dir)
-    return risk.tracking_errors(funds, inputs.adjusted(spark, data_dir, of=funds), INDEX_BARS.read(spark, data_dir))
+    funds = read(spark, data_dir, ETF_METADATA)
+    return risk.tracking_errors(funds, inputs.adjusted(spark, data_dir, of=funds), read(spark, data_dir, INDEX_BARS))
 
 
 def cross_sectional_feature_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def cross_sectional_feature_scores(spark: SparkSession, data_dir: str) -> DataFr
 
 def top_breakout_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's twenty breakouts with the highest strength against the benchmark."""
-    members = features.with_relative_strength(inputs.members(spark, data_dir), INDEX_BARS.read(spark, data_dir))
+    members = features.with_relative_strength(inputs.members(spark, data_dir), read(spark, data_dir, INDEX_BARS))
     return cross_section.strongest_breakouts(members)
 
 
@@ -106,16 +107,16 @@ def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_correlated_pairs(spark: SparkSession, data_dir: str, *, threshold: float = 0.8) -> DataFrame:
     """Nearly all pairs of stocks whose daily returns have a cosine similarity of at least ``threshold``."""
-    stocks = INSTRUMENTS.read(spark, data_dir).where("asset_type = 'COMMON'")
+    stocks = read(spark, data_dir, INSTRUMENTS).where("asset_type = 'COMMON'")
     return comovement.similar_pairs(comovement.Profiles.of(inputs.adjusted(spark, data_dir, of=stocks)), threshold)
 
 
 def approx_turnover_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated turnover percentiles per market and month, to calibrate the universe's liquidity threshold."""
-    return sketches.turnover_percentiles(bars.current_bars(RAW_PRICES.read(spark, data_dir), "turnover"))
+    return sketches.turnover_percentiles(bars.current_bars(read(spark, data_dir, RAW_PRICES), "turnover"))
 
 
 def approx_traded_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of traded instruments per market, by month and over seven months, from stored summaries."""
-    summaries = sketches.trading_summaries(RAW_PRICES.read(spark, data_dir))
+    summaries = sketches.trading_summaries(read(spark, data_dir, RAW_PRICES))
     return sketches.traded_instruments(Warehouse.sandbox(spark).overwrite(sketches.TRADING_SUMMARIES, summaries))

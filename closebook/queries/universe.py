@@ -8,6 +8,7 @@ from closebook.config import FeatureSpec, UniverseSpec
 from closebook.operators import adjustment, features, universe
 from closebook.plans import builds
 from closebook.queries import inputs
+from closebook.queries.inputs import read
 from closebook.sources.tables import ADJUSTED_PRICES, INDEX_BARS, RAW_PRICES
 
 STOCKS_ONLY = UniverseSpec(name="core_equity", include_etf=False)
@@ -58,7 +59,7 @@ def universe_daily_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark of each index family, with its returns over 1 and 20 rows."""
-    return features.benchmark_returns(INDEX_BARS.read(spark, data_dir))
+    return features.benchmark_returns(read(spark, data_dir, INDEX_BARS))
 
 
 def long_lookback_features(spark: SparkSession, data_dir: str, *, spec: FeatureSpec = LONG_LOOKBACK) -> DataFrame:

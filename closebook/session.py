@@ -37,11 +37,12 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 def tune(spark: SparkSession) -> None:
     """Sets three options that affect only speed, on any session that has no value of its own for them."""
+    cores = spark.sparkContext.defaultParallelism
     options = {
         # Tables have a folder per date, and by default Spark starts a task for each folder just to list it.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-        # A day's rows are few bytes but many files, which one task would otherwise write one after the other.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        # On a few cores, a small result still fills many folders, which one task would write one after the other.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": f"{min(8 * cores, 1024)}k",
         # Loading ICU costs every new executor several seconds, and the JVM upper-cases event labels the same way.
         "spark.sql.icu.caseMappings.enabled": "false",
     }

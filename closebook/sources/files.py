@@ -22,6 +22,11 @@ class Files:
         system, located = self._locate(pattern)
         return system.globStatus(located) or []
 
+    def absolute(self, path: str) -> str:
+        """The path with its scheme, so that it means the same from any working directory."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         system, located = self._locate(path)

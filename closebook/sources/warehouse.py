@@ -33,6 +33,7 @@ from closebook.sources.tables import Table
 
 Slices = dict[str | None, set[str]]
 _NULL_SLICE = str(None)
+_ROOT_FILE = "_warehouse.json"
 
 
 @dataclass(frozen=True)
@@ -82,20 +83,53 @@ def _in_slices(table: Table, slices: Slices) -> Column:
     return matched
 
 
+def _is_stale(table: Table, writes: Sequence[tuple[_Write, Slices]]) -> Column:
+    """True for the rows that a later write replaced. It is one flat CASE, however many writes there are."""
+    stale_rows = F.when(F.lit(False), False)
+    for write, stale in writes:
+        if any(stale.values()):
+            stale_rows = stale_rows.when(F.col("write_id") == write.write_id, _in_slices(table, stale))
+    return stale_rows.otherwise(False)
+
+
+class Export:
+    """A read-only folder with one ``<table>.parquet``, a file or a folder of files, per table."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        tune(spark)
+
+    def exists(self, table: Table) -> bool:
+        """Whether the export has the table."""
+        return Files(self._spark).exists(table.path_in(self._folder))
+
+    def read(self, table: Table) -> DataFrame:
+        """The table with its declared schema."""
+        return self._spark.read.schema(table.schema).parquet(table.path_in(self._folder))
+
+
+def open_tables(spark: SparkSession, folder: str) -> Export | Warehouse:
+    """The tables in ``folder``, which is the root of a warehouse or an export."""
+    is_warehouse = Files(spark).exists(f"{folder.rstrip('/')}/{_ROOT_FILE}")
+    return Warehouse(spark, folder) if is_warehouse else Export(spark, folder)
+
+
 class Warehouse:
     """The tables under ``root``.
 
-    ``seed`` is an optional read-only folder of exports (``<table>.parquet``) from which the tables start. It is
-    neither copied nor changed: what is written here takes the place of the seed's rows.
+    ``seed`` is an optional export, or another warehouse, from which the tables start. It is neither copied nor changed:
+    what is written here takes the place of the seed's rows. A warehouse remembers the seed that it was created with.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.seed = seed
         self._files = Files(spark)
         self._manifests: dict[str, _Manifest] = {}
         self._batch: tuple[str, int] | None = None
+        self.seed = self._remember(seed and self._files.absolute(seed))
+        self._seed_tables = open_tables(spark, self.seed) if self.seed else None
         tune(spark)
 
     @classmethod
@@ -195,15 +229,12 @@ class Warehouse:
         needed = [(write, stale) for write, stale in writes if write.may_hold(name, wanted)]
         parts = []
         if needed:
-            written = self._scan(table, [write.write_id for write, _ in needed])
-            for write, stale in needed:
-                if any(stale.values()):
-                    written = written.where((F.col("write_id") != write.write_id) | ~_in_slices(table, stale))
+            written = self._scan(table, [write.write_id for write, _ in needed]).where(~_is_stale(table, needed))
             if span and "month" in table.folders:
                 written = written.where(f"concat(year, '-', month) BETWEEN '{span[0][:7]}' AND '{span[1][:7]}'")
             parts.append(written.selectExpr(*table.columns))
         if manifest.on_seed and self._seeded(table):
-            seeded = table.read(self.spark, self.seed)
+            seeded = self._seed_tables.read(table)
             parts.append(seeded.where(~_in_slices(table, stale_in_seed)) if stale_in_seed else seeded)
         rows = reduce(lambda left, right: left.union(right), parts or [local_frame(self.spark, [], table.columns)])
         return rows if name is None else rows.where(F.col(table.named_by) == name)
@@ -239,8 +270,17 @@ class Warehouse:
         reader = self.spark.read.schema(", ".join([table.schema, *more_columns, *folders])).option("basePath", base)
         return reader.parquet(*(f"{base}/write_id={write_id}" for write_id in write_ids))
 
+    def _remember(self, seed: str | None) -> str | None:
+        path = f"{self.root}/{_ROOT_FILE}"
+        if not self._files.exists(path):
+            self._files.create_text(path, json.dumps({"seed": seed}))
+        recorded = json.loads(self._files.read_text(path))["seed"]
+        if seed not in (None, recorded):
+            raise ValueError(f"the warehouse {self.root} was created with the seed {recorded}, not {seed}")
+        return recorded
+
     def _seeded(self, table: Table) -> bool:
-        return self.seed is not None and self._files.exists(table.path_in(self.seed))
+        return self._seed_tables is not None and self._seed_tables.exists(table)
 
     def _has_batch(self, table: Table) -> bool:
         if self._batch is None:

@@ -62,3 +62,25 @@ def test_from_response_files_to_a_ready_date_in_an_empty_warehouse(spark, tmp_pa
     assert run(f"catchup --date {day(0)} --no-include-unsynced --show-preflight") == 0
     assert "preflight_status" in capsys.readouterr().out
     assert values(Warehouse(spark, root).read(tables.READINESS), "trade_date", "research_ready") == [(day(0), True)]
+    assert run(f"report monthly_adjusted_bars --output {tmp_path / 'months'}") == 0
+    assert values(spark.read.parquet(str(tmp_path / "months")), "bars", "adj_close") == [(1, 5000)]
+
+
+@pytest.mark.parametrize(
+    ("command", "printed"),
+    [
+        ("weekday-calendar --start-date 2026-03-02 --end-date 2026-03-08", "|inserted|7|"),
+        ("compact", "|2|1|"),
+        ("quarantine", "|[zero_price]|1|"),
+        ("book-log", "|SUCCESS|1|"),
+        ("consolidate", "|unused_folder|"),
+        ("stream daily-checks {landing}", "|2026-03-02|3|1|0|0|0|FAILED|"),
+    ],
+)
+def test_upkeep_commands_print_what_they_did(spark, tmp_path_factory, capsys, command, printed):
+    bars = {tables.RAW_PRICES: [make.bar(1, day(0)), make.bar(1, day(0)), make.bar(2, day(0), 0)]}
+    landing = make.write_tables(tmp_path_factory.mktemp("landing"), bars)
+    seed = make.write_tables(tmp_path_factory.mktemp("seed"), {**bars, tables.LEDGER: [make.ledger_run(day(0))]})
+    root = str(tmp_path_factory.mktemp("warehouse"))
+    assert cli.main(["--warehouse", root, "--seed", seed, *command.format(landing=landing).split()]) == 0
+    assert printed in capsys.readouterr().out.replace(" ", "")

@@ -14,7 +14,7 @@ from closebook.plans.context import BUILD_FEATURES, JobContext, worst_status
 from closebook.queries import runs
 from closebook.queries.inputs import sandbox
 from closebook.sources import tables
-from closebook.sources.warehouse import Warehouse
+from closebook.sources.warehouse import Export, Warehouse
 from tests import builders as make
 from tests.background import selected, started
 from tests.builders import day, values
@@ -94,7 +94,7 @@ def check_drill(spark, data_dir: str) -> None:
     slow = DayByDay(data_dir)
     slow.run(slow.unready_dates(START, END))
     stored = runs.eod_catchup_restart(spark, data_dir)
-    known = tables.INSTRUMENTS.read(spark, data_dir).selectExpr("max(instrument_id)").first()[0]
+    known = Export(spark, data_dir).read(tables.INSTRUMENTS).selectExpr("max(instrument_id)").first()[0]
     assert stored.count() == slow.table("FROM built_features").num_rows
     assert_same_rows(
         stored.where(f"instrument_id <= {known}").drop("feature_set_name"),

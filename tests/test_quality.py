@@ -12,6 +12,7 @@ from closebook.queries.inputs import sandbox
 from closebook.queries.quality import table_constraint_audit
 from closebook.sources import tables
 from closebook.sources.tables import INDEX_BARS, INSTRUMENTS, LEDGER, RAW_PRICES
+from closebook.sources.warehouse import Export
 from tests import builders as make
 from tests.builders import bar, day, frame, values
 from tests.comparison import assert_same_rows
@@ -112,13 +113,13 @@ def test_compaction_loses_no_row_even_if_run_twice(spark, odd_dir):
     maintenance.compact_prices(context)
     assert values(maintenance.compact_prices(context), "max(versions)") == [1]
     read = context.warehouse.read
-    assert_same_rows(read(RAW_PRICES).union(read(tables.SUPERSEDED_PRICES)), RAW_PRICES.read(spark, odd_dir))
+    assert_same_rows(read(RAW_PRICES).union(read(tables.SUPERSEDED_PRICES)), Export(spark, odd_dir).read(RAW_PRICES))
 
 
 def test_quarantined_and_passed_rows_are_exactly_the_input(spark, odd_dir):
     context = sandbox(spark, odd_dir)
     bad = maintenance.quarantine_prices(context).drop("reasons")
-    assert_same_rows(bad.union(context.warehouse.read(tables.PASSED_PRICES)), RAW_PRICES.read(spark, odd_dir))
+    assert_same_rows(bad.union(context.warehouse.read(tables.PASSED_PRICES)), Export(spark, odd_dir).read(RAW_PRICES))
 
 
 def test_booking_the_log_twice_changes_nothing(spark, odd_dir):

@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from closebook.session import shared_folder
 from closebook.sources.files import Files
 from closebook.sources.tables import EVENTS, RAW_PRICES, UNIVERSE, Table
-from closebook.sources.warehouse import Warehouse
+from closebook.sources.warehouse import Warehouse, open_tables
 from tests.builders import bar, day, frame, values
 from tests.plans import plan_of
 
@@ -109,6 +109,22 @@ def test_a_batch_writes_each_table_once(spark, seeded):
     assert values(warehouse.read(NOTES), "series") == ["events", "prices", "prices"]
 
 
+def test_a_warehouse_remembers_its_seed_and_refuses_another(spark, seeded, tmp_path):
+    root = seeded({RAW_PRICES: [bar(1, day(0))]}).warehouse.root
+    assert Warehouse(spark, root).read(RAW_PRICES).count() == 1
+    with pytest.raises(ValueError, match="created with"):
+        Warehouse(spark, root, str(tmp_path))
+
+
+def test_a_sandbox_starts_from_a_warehouse_and_leaves_it_alone(spark, seeded):
+    live = seeded({RAW_PRICES: [bar(1, day(0))]}).warehouse
+    live.append(RAW_PRICES, frame(spark, RAW_PRICES, [bar(2, day(1))]))
+    trial = Warehouse.sandbox(spark, live.root)
+    trial.replace(RAW_PRICES, frame(spark, RAW_PRICES, [bar(3, day(0))]), [day(0)])
+    assert values(trial.read(RAW_PRICES), "instrument_id") == [2, 3]
+    assert values(open_tables(spark, live.root).read(RAW_PRICES), "instrument_id") == [1, 2]
+
+
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
     files, path = Files(spark), str(tmp_path / "1.json")
     files.create_text(path, "첫째")
