@@ -15,6 +15,7 @@ from closebook.sources.tables import Table
 
 TRAITS = ("mean_return", "volatility", "log_turnover")
 MIN_RETURNS = 60
+_MIN_TASKS = 8
 _POINTS_PER_TASK = 200_000
 
 STYLE_SCALING = Table("style_scaling", "trait string, mean double, deviation double")
@@ -48,7 +49,7 @@ def cluster_styles(context: JobContext, points: DataFrame, styles: int = 5, seed
     scaled = [f"({trait} - {mean!r}D) / {deviation!r}D" if deviation else "0D" for trait, mean, deviation in scaling]
     # Seeding draws by position, so a layout that depends on the data alone makes reruns agree on any cluster.
     vectors = (
-        points.repartition(count // _POINTS_PER_TASK + 1, "instrument_id")
+        points.repartition(max(_MIN_TASKS, count // _POINTS_PER_TASK), "instrument_id")
         .sortWithinPartitions("instrument_id")
         .selectExpr("*", f"array({', '.join(scaled)}) AS point")
         .withColumn("features", array_to_vector(F.col("point")))

@@ -16,7 +16,8 @@ from closebook.functions.event_types import affects_factor, canonical_event_type
 from closebook.operators.actions import dated_events
 from closebook.operators.bars import BAR_KEY, current_bars, in_traded_markets, traded_keys
 from closebook.operators.ordering import running_product, running_sum, with_running
-from closebook.operators.relational import lookup
+from closebook.operators.relational import lookup, narrowed
+from closebook.session import materialize
 
 FACTOR_PLACES = 10
 PRICES = ("open", "high", "low", "close")
@@ -156,8 +157,7 @@ def factors_on(events: DataFrame, cut_off: date) -> DataFrame:
 def event_trail(events: DataFrame, instruments: DataFrame, cut_off: date | str) -> DataFrame:
     """The given instruments' events up to a date, numbered, each with the factor after it and whether it applied."""
     trail = (
-        dated_events(events, cut_off)
-        .join(instruments.selectExpr("instrument_id"), "instrument_id", "left_semi")
+        lookup(dated_events(events, cut_off), instruments, ["instrument_id"], "left_semi")
         .withColumns({"canonical_type": canonical_event_type("event_type"), "applied": _adjusts()})
         .drop("raw_payload")
     )
@@ -181,19 +181,20 @@ def event_trail(events: DataFrame, instruments: DataFrame, cut_off: date | str)
 def stale_bars(raw: DataFrame, old_events: DataFrame, new_events: DataFrame) -> DataFrame:
     """The adjusted bars that differ between two event sets, as of the new one, with the old factor and event count.
 
-    Only the bars of instruments whose events changed, from the earliest change on, get past the scan.
+    Only the bars of instruments whose events changed, from the earliest change on, are adjusted again.
     """
     old, new = adjusting_events(old_events), adjusting_events(new_events)
     before = daily_ratios(old).withColumnsRenamed({"ratio": "old_ratio", "events": "old_events"})
-    changes = (
+    changes = materialize(
         daily_ratios(new)
         .join(before, ["instrument_id", "event_date"], "full")
         .where("NOT (ratio <=> old_ratio AND events <=> old_events)")
         .groupBy("instrument_id")
         .agg(F.expr("min(event_date) AS changed_from"))
     )
-    affected = lookup(raw, changes, ["instrument_id"], "left_semi", where=F.expr("trade_date >= changed_from"))
-    as_stored = with_factors(current_bars(affected, "close"), old).withColumnsRenamed(
+    current = current_bars(narrowed(raw, changes.selectExpr("instrument_id")), through="close")
+    affected = current.join(changes, "instrument_id").where("trade_date >= changed_from").drop("changed_from")
+    as_stored = with_factors(affected, old).withColumnsRenamed(
         {"adjustment_factor": "old_factor", "event_count": "old_event_count"}
     )
     restated = apply_factors(with_factors(as_stored, new))

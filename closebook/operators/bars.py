@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.config import INDEX_FAMILIES, TRADED_MARKETS
-from closebook.operators.relational import first_per_key, lookup
+from closebook.operators.relational import first_per_key, narrowed
 from closebook.session import materialize
 from closebook.sources.tables import INDEX_BARS, RAW_PRICES
 
@@ -57,6 +57,15 @@ def current_bars(raw: DataFrame, through: str = VERSION_ORDER[-1]) -> DataFrame:
     return first_per_key(needed, BAR_KEY, [F.desc(name) for name in VERSION_ORDER[:cut]])
 
 
+def of_instruments(bars: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The current bars of the instruments that occur in another frame.
+
+    Spark would move a semi join in front of the choice of current bars, and send all repeats of an instrument to one
+    task. An inner join stays where it is put.
+    """
+    return bars.join(instruments.selectExpr("instrument_id").distinct(), "instrument_id")
+
+
 def repeated_keys(raw: DataFrame) -> DataFrame:
     """Each instrument and date with several rows: its ``versions``, ``distinct_closes`` and ``first_ingested_at``."""
     counted = in_traded_markets(raw).groupBy(*BAR_KEY).agg(
@@ -75,7 +84,7 @@ def with_version_counts(current: DataFrame, repeated: DataFrame) -> DataFrame:
 
 def superseded_bars(raw: DataFrame, repeated: DataFrame) -> DataFrame:
     """The rows of the repeated keys that are left once one copy of each current bar is taken out."""
-    versions = lookup(in_traded_markets(raw), repeated, BAR_KEY, "left_semi")
+    versions = narrowed(in_traded_markets(raw), repeated.selectExpr(*BAR_KEY))
     # Exact copies can be told apart only by a number, and the checkpoint keeps that number from changing.
     numbered = materialize(versions.withColumn("copy_id", F.monotonically_increasing_id()))
     current = numbered.groupBy(*BAR_KEY).agg(F.expr(f"max_by(copy_id, {_VERSION}) AS copy_id"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from closebook.config import FeatureSpec, UniverseSpec
 from closebook.functions.dates import first_of_month
-from closebook.operators.bars import in_index_families, index_closes
+from closebook.operators.bars import in_index_families, index_closes, of_instruments
 from closebook.operators.instruments import todays_roster
 from closebook.operators.rolling import (
     instrument_series,
@@ -103,11 +103,6 @@ def with_relative_strength(featured: DataFrame, index_bars: DataFrame, spec: Fea
     return joined.withColumn("relative_strength_vs_benchmark", strength).drop("benchmark_return")
 
 
-def of_instruments(bars: DataFrame, instruments: DataFrame) -> DataFrame:
-    """The bars of the instruments that occur in another frame."""
-    return bars.join(instruments.selectExpr("instrument_id"), "instrument_id", "left_semi")
-
-
 def member_features(
     adjusted: DataFrame, master: DataFrame, universe: UniverseSpec = UniverseSpec(), spec: FeatureSpec = FeatureSpec()
 ) -> DataFrame:
@@ -121,5 +116,5 @@ def member_features(
 def snapshot_features(adjusted: DataFrame, snapshots: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """The features of the included rows of stored universe snapshots."""
     members = snapshots.where("included_flag").selectExpr("instrument_id", "snapshot_date")
-    featured = with_features(of_instruments(adjusted, members.selectExpr("instrument_id").distinct()), spec)
+    featured = with_features(of_instruments(adjusted, members), spec)
     return featured.selectExpr("*", "trade_date AS snapshot_date").join(members, members.columns, "left_semi")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from closebook.sources.feeds import ARRIVAL
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null there."""
@@ -31,6 +33,16 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drops, without a shuffle, rows whose key is not among ``wanted``, provided that is small enough to broadcast.
+
+    Otherwise all rows stay. It only saves work ahead of a step that gives the right result either way.
+    """
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's first row in ``order``.
 

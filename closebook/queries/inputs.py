@@ -6,7 +6,8 @@ from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.operators import adjustment, features, instruments, universe
+from closebook.operators import adjustment, bars, features, instruments, universe
+from closebook.operators.relational import narrowed
 from closebook.plans.context import JobContext
 from closebook.sources import tables
 from closebook.sources.feeds import Feed
@@ -50,7 +51,10 @@ def roster(spark: SparkSession, data_dir: str) -> DataFrame:
 def adjusted(spark: SparkSession, data_dir: str, through: str = "close", of: DataFrame | None = None) -> DataFrame:
     """The adjusted bars with their raw columns up to ``through``, optionally just for the instruments in ``of``."""
     raw, events = read(spark, data_dir, tables.RAW_PRICES), read(spark, data_dir, tables.EVENTS)
-    return adjustment.adjusted_bars(raw if of is None else features.of_instruments(raw, of), events, through)
+    if of is None:
+        return adjustment.adjusted_bars(raw, events, through)
+    candidates = narrowed(raw, of.selectExpr("instrument_id"))
+    return bars.of_instruments(adjustment.adjusted_bars(candidates, events, through), of)
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.functions.dates import to_trade_date
-from closebook.operators import actions, adjustment, bars, features, instruments, lineage
+from closebook.operators import actions, adjustment, bars, instruments, lineage
+from closebook.operators.relational import lookup
 from closebook.plans import disclosures
 from closebook.queries import inputs
 from closebook.queries.inputs import read
@@ -43,8 +44,8 @@ def doubled_event_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_as_of(spark: SparkSession, data_dir: str, *, cut_off: date | str = "2025-05-30") -> DataFrame:
     """The events that had taken effect by a cut-off date, for the instruments that have bars."""
     traded = bars.in_traded_markets(read(spark, data_dir, RAW_PRICES)).selectExpr("instrument_id").distinct()
-    events = features.of_instruments(actions.dated_events(read(spark, data_dir, EVENTS), cut_off), traded)
-    return events.drop("raw_payload", "created_at", "updated_at")
+    events = actions.dated_events(read(spark, data_dir, EVENTS), cut_off)
+    return lookup(events, traded, ["instrument_id"], "left_semi").drop("raw_payload", "created_at", "updated_at")
 
 
 def cumulative_factor(spark: SparkSession, data_dir: str, *, cut_off: date | str = "2025-05-30") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from closebook.config import FeatureSpec
 from closebook.functions.dates import utc_date, week_start
 from closebook.operators import adjustment, features, validation
-from closebook.operators.bars import BAR_KEY, current_bars, in_traded_markets
+from closebook.operators.bars import BAR_KEY, current_bars, in_traded_markets, of_instruments
 from closebook.operators.calendar import distinct_dates
 from closebook.operators.instruments import active
 from closebook.operators.rolling import instrument_series
@@ -119,9 +119,9 @@ def _update_features(context: JobContext, batch: DataFrame, spec: FeatureSpec) -
         untouched = warehouse.read(table).join(touched, "instrument_id", "left_anti")
         return warehouse.overwrite(table, untouched.unionByName(table.conform(rows)))
 
-    known = features.of_instruments(warehouse.read(recent_table), touched).unionByName(batch)
+    known = of_instruments(warehouse.read(recent_table), touched).unionByName(batch)
     aged = current_bars(known).withColumn("age", F.row_number().over(newest_first))
-    recent = features.of_instruments(put(recent_table, aged.where(f"age <= {spec.bars_needed}")), touched)
+    recent = of_instruments(put(recent_table, aged.where(f"age <= {spec.bars_needed}")), touched)
     factored = adjustment.with_factors(recent, adjustment.adjusting_events(warehouse.read(EVENTS)))
     featured = features.with_features(adjustment.apply_factors(factored), spec)
     following = F.lead("trade_date").over(instrument_series())

@@ -108,7 +108,9 @@ def test_a_rebuild_takes_away_what_a_date_had_before_it_went_bad(spark, seeded):
         assert values(context.warehouse.read(table), table.sliced_by) == [day(0), day(2)]
 
 
-def test_compaction_loses_no_row_even_if_run_twice(spark, odd_dir):
+@pytest.mark.parametrize("broadcast_keys", [0, 1000])
+def test_compaction_loses_no_row_even_if_run_twice(spark, odd_dir, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("closebook.operators.relational.MAX_BROADCAST_KEYS", broadcast_keys)
     context = sandbox(spark, odd_dir)
     maintenance.compact_prices(context)
     assert values(maintenance.compact_prices(context), "max(versions)") == [1]
