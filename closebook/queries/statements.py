@@ -2,6 +2,7 @@
 
 The statements lie in ``sql/`` under their query's name and read the tables as views. Terms that many of them use,
 such as ``adjusted_bars``, lie in ``sql/shared/`` and are put in front as common table expressions where mentioned.
+Where SQL can state only a part of a result, such as the true outcomes behind a forecast, that lies in ``sql/partial/``.
 """
 
 from __future__ import annotations
@@ -36,3 +37,8 @@ def with_shared_terms(sql: str) -> str:
 def statements() -> dict[str, str]:
     """The self-contained statement of every query that has one, by the query's name."""
     return {name: with_shared_terms(text) for name, text in _texts(_FOLDER).items()}
+
+
+def partial_statement(name: str) -> str:
+    """The self-contained statement of one of the parts."""
+    return with_shared_terms(_texts(_FOLDER / "partial")[name])

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from closebook.config import FeatureSpec
 from closebook.functions.dates import utc_date, week_start
 from closebook.operators import adjustment, features, validation
-from closebook.operators.bars import BAR_KEY, current_bars, in_traded_markets, of_instruments
+from closebook.operators.bars import BAR_KEY, current_bars, in_traded_markets
 from closebook.operators.calendar import distinct_dates
 from closebook.operators.instruments import active
 from closebook.operators.rolling import instrument_series
 from closebook.plans.context import JobContext
 from closebook.session import materialize
 from closebook.sources.tables import EVENTS, INSTRUMENTS, RAW_PRICES, Table
+from closebook.streaming.buckets import touched_buckets, with_bucket
 from closebook.streaming.runner import StreamJob
 
 _COUNTS = ("price_rows", *validation.FAULT_COUNTS, "late_rows")
@@ -100,32 +101,28 @@ def weekly_totals() -> StreamJob:
 
 def recent_bars_table(spec: FeatureSpec) -> Table:
     """Where the feature stream keeps each instrument's last few current bars."""
-    return Table(f"recent_bar_{spec.name}", RAW_PRICES.schema)
+    return Table(f"recent_bar_{spec.name}", f"{RAW_PRICES.schema}, bucket int", sliced_by="bucket")
 
 
 def _latest_features_table(spec: FeatureSpec) -> Table:
     measures = ", ".join(f"{name} double" for name in ("adj_close", *spec.measures))
-    return Table(
-        f"latest_feature_{spec.name}", f"instrument_id bigint, trade_date date, {measures}, {spec.breakout} boolean"
-    )
+    schema = f"instrument_id bigint, trade_date date, {measures}, {spec.breakout} boolean, bucket int"
+    return Table(f"latest_feature_{spec.name}", schema, sliced_by="bucket")
 
 
 def _update_features(context: JobContext, batch: DataFrame, spec: FeatureSpec) -> None:
-    warehouse, recent_table, latest_table = context.warehouse, recent_bars_table(spec), _latest_features_table(spec)
-    touched = materialize(in_traded_markets(batch).selectExpr("instrument_id").distinct())
-    newest_first = Window.partitionBy("instrument_id").orderBy(F.desc("trade_date"))
-
-    def put(table: Table, rows: DataFrame) -> DataFrame:
-        untouched = warehouse.read(table).join(touched, "instrument_id", "left_anti")
-        return warehouse.overwrite(table, untouched.unionByName(table.conform(rows)))
+    warehouse, recent_table = context.warehouse, recent_bars_table(spec)
+    buckets = touched_buckets(in_traded_markets(batch), "instrument_id")
+    known = warehouse.read_slices(recent_table, buckets).unionByName(with_bucket(batch, "instrument_id"))
+    age = F.row_number().over(Window.partitionBy("instrument_id").orderBy(F.desc("trade_date")))
+    newest = current_bars(known).withColumn("age", age).where(f"age <= {spec.bars_needed}")
+    recent = warehouse.replace(recent_table, newest, buckets)
 
-    known = of_instruments(warehouse.read(recent_table), touched).unionByName(batch)
-    aged = current_bars(known).withColumn("age", F.row_number().over(newest_first))
-    recent = of_instruments(put(recent_table, aged.where(f"age <= {spec.bars_needed}")), touched)
     factored = adjustment.with_factors(recent, adjustment.adjusting_events(warehouse.read(EVENTS)))
     featured = features.with_features(adjustment.apply_factors(factored), spec)
     following = F.lead("trade_date").over(instrument_series())
-    put(latest_table, featured.withColumn("following", following).where("following IS NULL"))
+    latest = featured.withColumn("following", following).where("following IS NULL")
+    warehouse.replace(_latest_features_table(spec), latest, buckets)
 
 
 def latest_features(spec: FeatureSpec = FeatureSpec()) -> StreamJob:

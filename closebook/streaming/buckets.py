@@ -1,0 +1,19 @@
+"""Slicing a table that is keyed by id, so that a micro-batch rewrites only the buckets of the ids that it touches."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Ids are given out in sequence, so a batch of recent runs or of a few corrections falls into very few buckets.
+_IDS_PER_BLOCK = 100_000
+_BUCKETS = 1024
+
+
+def with_bucket(rows: DataFrame, id_column: str) -> DataFrame:
+    """Adds each row's ``bucket``."""
+    return rows.selectExpr("*", f"CAST(pmod({id_column} DIV {_IDS_PER_BLOCK}, {_BUCKETS}) AS INT) AS bucket")
+
+
+def touched_buckets(rows: DataFrame, id_column: str) -> list[int]:
+    """The buckets that the rows fall into."""
+    return [row.bucket for row in with_bucket(rows, id_column).selectExpr("bucket").distinct().collect()]

@@ -8,12 +8,9 @@ from closebook.operators.ledger import run_states
 from closebook.plans.context import JobContext
 from closebook.session import materialize
 from closebook.sources.tables import RUN_LOG, Table
+from closebook.streaming.buckets import touched_buckets, with_bucket
 from closebook.streaming.runner import StreamJob
 
-# Ids rise with time, so a batch of recent runs rewrites one or two of the buckets and leaves the others alone.
-_RUNS_PER_BLOCK = 100_000
-_BUCKETS = 1024
-
 RUN_STATES = Table(
     "run_state",
     "ingest_run_id bigint, job_name string, state string, started_at timestamp, finished_at timestamp, "
@@ -23,9 +20,9 @@ RUN_STATES = Table(
 
 
 def _upsert_states(context: JobContext, updated: DataFrame) -> None:
-    states = materialize(updated.selectExpr("*", f"pmod(ingest_run_id DIV {_RUNS_PER_BLOCK}, {_BUCKETS}) AS bucket"))
-    buckets = [row.bucket for row in states.selectExpr("bucket").distinct().collect()]
-    context.warehouse.upsert(RUN_STATES, states, ["ingest_run_id"], buckets)
+    states = materialize(updated)
+    buckets = touched_buckets(states, "ingest_run_id")
+    context.warehouse.upsert(RUN_STATES, with_bucket(states, "ingest_run_id"), ["ingest_run_id"], buckets)
 
 
 def run_monitor() -> StreamJob:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from closebook.queries.statements import with_shared_terms
+from closebook.queries.statements import partial_statement
 
 
 def connect(data_dir: str, kind: str = "VIEW") -> duckdb.DuckDBPyConnection:
@@ -28,9 +28,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def run_sql_with_terms(sql: str, data_dir: str) -> pa.Table:
-    """Runs a statement that may mention the shared terms."""
-    return run_sql(with_shared_terms(sql), data_dir)
+def run_partial(name: str, data_dir: str) -> pa.Table:
+    """Runs one of the statements that give a part of a query's result."""
+    return run_sql(partial_statement(name), data_dir)
 
 
 def _plain(column: pa.ChunkedArray) -> pa.ChunkedArray:

@@ -20,7 +20,7 @@ from closebook.sources.payloads import good_records, read_entries, rejects
 from closebook.sources.tables import SECURITY_FEED
 from tests import builders as make
 from tests.builders import day, frame, values
-from tests.comparison import assert_same_rows, run_sql_with_terms
+from tests.comparison import assert_same_rows, run_partial
 
 
 def pages(spark, feed, *contents):
@@ -159,7 +159,7 @@ def test_labels_are_classified(spark):
 @pytest.mark.parametrize("market", ["sample_dir", "odd_dir"])
 def test_rejects_and_unwrapped_records_equal_their_sql(request, spark, market):
     data_dir = request.getfixturevalue(market)
-    expected = run_sql_with_terms("SELECT * EXCLUDE (is_good, fields) FROM judged_records WHERE NOT is_good", data_dir)
+    expected = run_partial("rejected_records", data_dir)
     assert_same_rows(feeds.feed_record_rejects(spark, data_dir).drop("record"), expected)
 
     def by_place(table) -> dict:
@@ -168,5 +168,5 @@ def test_rejects_and_unwrapped_records_equal_their_sql(request, spark, market):
             for row in table.to_pylist()
         }
 
-    objects = run_sql_with_terms("SELECT * EXCLUDE (element), element::TEXT AS record FROM landed_objects", data_dir)
+    objects = run_partial("unwrapped_records", data_dir)
     assert by_place(feeds.unwrap_payloads(spark, data_dir).toArrow()) == by_place(objects)

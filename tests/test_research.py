@@ -13,7 +13,7 @@ from closebook.research import comovement, cross_section, risk
 from closebook.session import local_frame
 from closebook.sources.tables import EVENTS, RAW_PRICES
 from tests.builders import bar, day, frame, values
-from tests.comparison import run_sql_with_terms
+from tests.comparison import run_partial
 
 
 def walks(spark, returns_by_id):
@@ -23,14 +23,9 @@ def walks(spark, returns_by_id):
     return adjusted_bars(frame(spark, RAW_PRICES, bars), frame(spark, EVENTS))
 
 
-def unit_profiles(data_dir: str, among: str = "true") -> tuple[np.ndarray, np.ndarray]:
-    returns = run_sql_with_terms(
-        f"""SELECT instrument_id, trade_date, daily_return FROM priced_bars
-            WHERE abs(round(daily_return, 9)) <= 0.3 AND {among}
-            WINDOW own AS (PARTITION BY instrument_id)
-            QUALIFY count(*) OVER own >= 60 AND stddev_samp(daily_return) OVER own > 1e-9""",
-        data_dir,
-    ).to_pandas()
+def unit_profiles(data_dir: str, stocks_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    returns = run_partial("profile_returns", data_dir).to_pandas()
+    returns = returns[returns.is_stock] if stocks_only else returns
     table = returns.pivot(index="instrument_id", columns="trade_date", values="daily_return")
     matrix = table.sub(table.mean(axis=1), axis=0).fillna(0).to_numpy()
     return table.index.to_numpy(), matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -58,9 +53,7 @@ def test_a_narrow_subspace_converges_to_the_same_loadings(spark):
 
 
 def test_correlated_pairs_are_exact_and_nearly_complete(spark, large_dir):
-    ids, profiles = unit_profiles(
-        large_dir, "instrument_id IN (SELECT instrument_id FROM instrument_master WHERE asset_type = 'COMMON')"
-    )
+    ids, profiles = unit_profiles(large_dir, stocks_only=True)
     cosines = np.triu(profiles @ profiles.T, 1)
     expected = {(ids[a], ids[b]): cosines[a, b] for a, b in zip(*np.nonzero(cosines >= 0.8))}
     found = research.approx_correlated_pairs(spark, large_dir).collect()
@@ -83,13 +76,7 @@ def test_a_crowd_of_copies_is_split_into_blocks_without_losing_a_pair(spark):
 @pytest.mark.parametrize("market", ["large_dir", "odd_dir"])
 def test_turnover_percentiles_are_within_half_a_percent_of_rank(request, spark, market):
     data_dir = request.getfixturevalue(market)
-    groups = run_sql_with_terms(
-        """SELECT market_code, period, list(turnover) AS turnovers
-           FROM (SELECT *, unnest([strftime(trade_date, '%Y-%m'), 'ALL']) AS period FROM current_bars)
-           WHERE turnover IS NOT NULL
-           GROUP BY ALL""",
-        data_dir,
-    ).to_pylist()
+    groups = run_partial("turnovers_by_period", data_dir).to_pylist()
     found = {row[:2]: row for row in research.approx_turnover_percentiles(spark, data_dir).collect()}
     assert len(found) == len(groups)
     for group in groups:
@@ -103,12 +90,7 @@ def test_turnover_percentiles_are_within_half_a_percent_of_rank(request, spark,
 @pytest.mark.parametrize("market", ["large_dir", "odd_dir"])
 def test_traded_instruments_are_within_five_percent(request, spark, market):
     data_dir = request.getfixturevalue(market)
-    months = run_sql_with_terms(
-        """SELECT market_code, date_trunc('month', trade_date)::DATE AS month, count(*) AS n,
-               list(DISTINCT instrument_id) AS ids
-           FROM daily_price_raw WHERE volume > 0 GROUP BY ALL""",
-        data_dir,
-    ).to_pylist()
+    months = run_partial("traded_instruments_by_month", data_dir).to_pylist()
     found = {row[:2]: row for row in research.approx_traded_instruments(spark, data_dir).collect()}
     assert len(found) == len(months)
     for month in months:
