@@ -20,8 +20,7 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        # Thousands of tiny jobs spend their time compiling, so keep generated code and skip the optimising compiler.
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Thousands of tiny jobs spend their time compiling, so skip the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", options)
