@@ -49,12 +49,8 @@ def _catch_up(context: JobContext, options: Namespace) -> DataFrame:
 
 def _sync_actions(context: JobContext, options: Namespace) -> DataFrame:
     """Sync the disclosures of every day in a range."""
-    before = context.warehouse.read(tables.EVENTS)
-    report = disclosures.catch_up_actions(context, options.start_date, options.end_date)
-    if options.restate:
-        disclosures.restate(context, before)
-        disclosures.rerun_snapshots(context)
-    return report.orderBy("target_date")
+    sync = disclosures.catch_up_and_restate if options.restate else disclosures.catch_up_actions
+    return sync(context, options.start_date, options.end_date).orderBy("target_date")
 
 
 def _weekday_calendar(context: JobContext, options: Namespace) -> DataFrame:

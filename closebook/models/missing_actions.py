@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from math import log
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.event_types import canonical_event_type
@@ -66,19 +66,34 @@ def _usual_types(events: DataFrame) -> DataFrame:
     return uses.count().groupBy("rough_ratio").agg(F.expr("max(struct(count, kind)).kind AS usual_type"))
 
 
+def _share_count_breaks() -> Column:
+    """The share count changed by more than the stored events explain, in a way that is no passing error."""
+    unexplained = F.expr(f"abs(by_shares) > {_SMALLEST_CHANGE}")
+    count_itself_moved = F.expr(f"share_change * signum(by_shares) > {_SMALLEST_CHANGE}")
+    not_merely_misdated = F.expr(f"abs(share_change - recorded_nearby) > {_SMALLEST_CHANGE}")
+    net_change = "coalesce(settled.level, new.level) - coalesce(initial.level, old.level)"
+    return unexplained & count_itself_moved & not_merely_misdated & F.expr(f"abs({net_change}) > {_SMALLEST_CHANGE}")
+
+
+def _price_alone_breaks() -> Column:
+    """Without share counts to go by, the price moved beyond the limit, stayed there, and volume went the other way."""
+    unexplained = F.expr(f"by_shares IS NULL AND recorded_nearby = 0 AND abs(by_price) > {_TRADING_NOISE}")
+    lasts = F.expr("abs(by_price_level - by_price) < abs(by_price) / 2")
+    return unexplained & lasts & F.expr("coalesce(by_volume * by_price > 0, true)")
+
+
 def propose_actions(adjusted: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per proposed action: its type, date and ratio, the three observed ratios, and a ``confidence`` to 1."""
+    """One row per proposed action: its type, date and ratio, and the ratios seen in shares, price and volume.
+
+    ``confidence``, from 0 to 1, ranks the proposals for review and is no probability: a share count gives 0.5, a price
+    move that fits gives up to 0.4, and volume that agrees gives 0.1.
+    """
     customary = ", ".join(
         f"struct(abs(by_price - {log(ratio)!r}D) AS gap, {log(ratio)!r}D AS size)" for ratio in CUSTOMARY_RATIOS
     )
-    from_shares = f"""abs(by_shares) > {_SMALLEST_CHANGE} AND abs(share_change) > {_SMALLEST_CHANGE}
-        AND abs(share_change - recorded_nearby) > {_SMALLEST_CHANGE} AND by_shares * share_change > 0
-        AND abs(coalesce(settled.level, new.level) - coalesce(initial.level, old.level)) > {_SMALLEST_CHANGE}"""
-    from_price = f"""by_shares IS NULL AND abs(by_price) > {_TRADING_NOISE} AND recorded_nearby = 0
-        AND abs(by_price_level - by_price) < abs(by_price) / 2 AND coalesce(by_volume * by_price, 1) > 0"""
     candidates = (
         _breaks(adjusted)
-        .where(f"({from_shares}) OR ({from_price})")
+        .where(_share_count_breaks() | _price_alone_breaks())
         .selectExpr("*", f"coalesce(by_shares, array_min(array({customary})).size) AS size")
         .selectExpr("*", "abs(by_price - size) AS misfit", "IF(by_shares IS NULL, trade_date, new.day) AS seen_by")
         .where(f"misfit < IF(by_shares IS NULL, {_CUSTOMARY_TOLERANCE}, {_TRADING_NOISE})")
@@ -97,6 +112,6 @@ def propose_actions(adjusted: DataFrame, events: DataFrame) -> DataFrame:
         "exp(by_shares) AS share_ratio",
         "exp(by_price) AS price_ratio",
         "exp(by_volume) AS volume_ratio",
-        """IF(by_shares IS NULL, 0.1D, 0.5D) + 0.4D * greatest(1 - misfit / abs(size), 0)
+        """IF(by_shares IS NULL, 0, 0.5D) + 0.4D * greatest(1 - misfit / abs(size), 0)
            + IF(by_volume * size > 0, 0.1D, 0) AS confidence""",
     )

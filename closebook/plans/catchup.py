@@ -115,27 +115,9 @@ def cut_into_batches(
     context: JobContext, feeds: DailyFeeds, dates: Sequence[date], roster: DataFrame
 ) -> list[list[date]]:
     """Groups ascending dates so that running a group's steps together equals running its dates one by one."""
-    read, prices = context.warehouse.read, feeds[PRICE_FEED].clean_records()
-    own_date = "trade_date = request_date"
-    matched = instruments.match_price_records(prices.where(own_date), roster)
-    new_bars = materialize(bars.price_bars_from(matched, context.clock()))
-    candidates = adjustment.adjusted_bars(new_bars, read(tables.EVENTS))
-    members = universe.universe_snapshots(candidates, roster, context.settings.universe).where("included_flag")
-    calendar_days = union_all([read(tables.CALENDAR), feeds[CALENDAR_FEED].clean_records().where(own_date)])
-    sent = union_all(
-        rows.selectExpr("request_date", "trade_date") for rows in (prices, feeds[INDEX_FEED].clean_records())
-    )
-    outlook = readiness.dataset_presence(
-        context.dates_frame(dates),
-        in_calendar=calendar_days.selectExpr("trade_date"),
-        fails_checks=validation.price_counts(new_bars).where(validation.HAS_FAULTS),
-        has_members=members.selectExpr("snapshot_date"),
-        changes_past=sent.where("trade_date < request_date"),
-        changes_future=sent.where("trade_date > request_date"),
-    )
     with_index = set(feeds[INDEX_FEED].usable_dates)
     batches: list[list[date]] = [[]]
-    for ahead in sorted(outlook.collect()):
+    for ahead in sorted(_outlook(context, feeds, dates, roster).collect()):
         day = ahead.trade_date
         loads_pass = day in with_index and all(feeds[feed].loads[day].is_clean for feed in DAILY_FEEDS)
         will_pass = loads_pass and ahead.has_members and not ahead.fails_checks
@@ -148,6 +130,25 @@ def cut_into_batches(
     return [batch for batch in batches if batch]
 
 
+def _outlook(context: JobContext, feeds: DailyFeeds, dates: Sequence[date], roster: DataFrame) -> DataFrame:
+    """What each date's loads are going to bring, worked out with the steps' own operators but without writing."""
+    read, own_date = context.warehouse.read, "trade_date = request_date"
+    days, prices, indexes = (feeds[feed].clean_records() for feed in (CALENDAR_FEED, PRICE_FEED, INDEX_FEED))
+    matched = instruments.match_price_records(prices.where(own_date), roster)
+    new_bars = materialize(bars.price_bars_from(matched, context.clock()))
+    candidates = adjustment.adjusted_bars(new_bars, read(tables.EVENTS), through="turnover")
+    members = universe.universe_snapshots(candidates, roster, context.settings.universe).where("included_flag")
+    sent = union_all(rows.selectExpr("request_date", "trade_date") for rows in (prices, indexes))
+    return readiness.dataset_presence(
+        context.dates_frame(dates),
+        in_calendar=union_all([read(tables.CALENDAR), days.where(own_date)]).selectExpr("trade_date"),
+        fails_checks=validation.price_counts(new_bars).where(validation.HAS_FAULTS).selectExpr("trade_date"),
+        has_members=members.selectExpr("snapshot_date"),
+        changes_past=sent.where("trade_date < request_date").selectExpr("request_date"),
+        changes_future=sent.where("trade_date > request_date").selectExpr("request_date"),
+    )
+
+
 def _store_plan(context: JobContext, request: str, feeds: DailyFeeds, dates: Sequence[date]) -> _Plan:
     warehouse = context.warehouse
     master = warehouse.read(tables.INSTRUMENTS)

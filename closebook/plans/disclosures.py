@@ -17,6 +17,7 @@ from closebook.sources.feeds import ACTION_FEED
 from closebook.sources.tables import Table
 
 AS_KNOWN_VERSION = "as_known"
+REFLECTED_EVENTS = Table("corporate_action_reflected", tables.EVENTS.schema)
 SNAPSHOT_RERUNS = Table(
     "snapshot_rerun", "trade_date date, stale_bars bigint, noted_at timestamp", sliced_by="trade_date"
 )
@@ -38,6 +39,25 @@ def catch_up_actions(context: JobContext, start: date | str, end: date | str) ->
     return report.withColumns({name: F.coalesce(name, F.array()) for name in ("event_type_counts", "unmapped_sample")})
 
 
+def catch_up_and_restate(context: JobContext, start: date | str, end: date | str) -> DataFrame:
+    """Syncs a range like :func:`catch_up_actions`, then rebuilds whatever has gone stale since the last such call.
+
+    The events that the stores reflect are saved, so a call that breaks off after its sync is completed by the next.
+    """
+    warehouse = context.warehouse
+
+    def save_reflected_events() -> None:
+        warehouse.overwrite(REFLECTED_EVENTS, adjustment.adjusting_events(warehouse.read(tables.EVENTS)))
+
+    if not warehouse.exists(REFLECTED_EVENTS):
+        save_reflected_events()
+    report = catch_up_actions(context, start, end)
+    restate(context, warehouse.read(REFLECTED_EVENTS))
+    save_reflected_events()
+    rerun_snapshots(context)
+    return report
+
+
 def restate(context: JobContext, old_events: DataFrame) -> DataFrame:
     """Brings factors and adjusted prices built from ``old_events`` in line with the stored events.
 

@@ -22,8 +22,8 @@ LABELS = ["SPLIT", " stock split", "　액면병합\t", "Bonus-Issue", "유상
 MARKETS = {3: "ETF", 4: "ETF", 5: "KONEX", 6: "KOSDAQ", 7: "KOSDAQ"}
 
 
-def build() -> dict:
-    random = Random(5)
+def build(seed: int = 5) -> dict:
+    random = Random(seed)
     events = _events(random)
     return {
         tables.INSTRUMENTS: _master(random),

@@ -9,7 +9,16 @@ from closebook.operators import adjustment
 from closebook.operators.bars import current_bars
 from closebook.plans import builds, disclosures
 from closebook.plans.context import JobContext
-from closebook.sources.tables import ADJUSTED_PRICES, EVENTS, FACTORS, INSTRUMENTS, LEDGER, RAW_PRICES, UNIVERSE
+from closebook.sources.tables import (
+    ADJUSTED_PRICES,
+    EVENTS,
+    FACTORS,
+    INSTRUMENTS,
+    LEDGER,
+    RAW_PRICES,
+    SECURITY_FEED,
+    UNIVERSE,
+)
 from tests import builders as make
 from tests.builders import NOW, bar, day, event, frame, values
 from tests.comparison import assert_same_rows
@@ -106,16 +115,24 @@ def test_restating_leaves_the_stores_as_a_full_rebuild_would(spark, seeded, buil
     assert values(restated.warehouse.read(disclosures.SNAPSHOT_RERUNS), "trade_date") == dates[1:]
 
 
-def test_rerunning_the_listed_dates_brings_their_snapshots_up_to_date(spark, seeded):
+def test_a_sync_that_was_not_restated_is_made_up_for_down_to_the_snapshots(seeded):
     dates = [day(0), day(1)]
-    context = seeded({INSTRUMENTS: [make.instrument(1)], RAW_PRICES: [bar(1, day(0), 1200), bar(1, day(1), 600)]})
-    warehouse, before = context.warehouse, context.warehouse.read(EVENTS)
+    late_split = {"symbol": "000001", "event_type": "SPLIT", "effective_date": day(1), "ratio": 2}
+    context = seeded(
+        {
+            INSTRUMENTS: [make.instrument(1)],
+            RAW_PRICES: [bar(1, day(0), 1200), bar(1, day(1), 600)],
+            SECURITY_FEED: [make.payload("corporate_actions", day(3), [late_split])],
+        }
+    )
+    read = context.warehouse.read
     builds.build_adjusted(context, dates)
     builds.build_universe(context, dates)
-    assert values(warehouse.read(UNIVERSE), "included_flag") == [False, True]
-
-    warehouse.append(EVENTS, frame(spark, EVENTS, [event(1, "SPLIT", day(1), 2)]))
-    disclosures.restate(context, before)
-    assert disclosures.rerun_snapshots(context) == [day(1)]
-    assert values(warehouse.read(UNIVERSE), "included_flag") == [True, True]
-    assert disclosures.rerun_snapshots(context) == []
+    disclosures.catch_up_and_restate(context, day(2), day(2))
+    disclosures.catch_up_actions(context, day(3), day(3))
+    assert values(read(UNIVERSE), "included_flag") == [False, True]
+
+    disclosures.catch_up_and_restate(context, day(4), day(4))
+    assert values(read(ADJUSTED_PRICES), "adj_close") == [1200, 1200]
+    assert values(read(UNIVERSE), "included_flag") == [True, True]
+    assert read(disclosures.SNAPSHOT_RERUNS).isEmpty()
