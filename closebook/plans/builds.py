@@ -32,7 +32,7 @@ from closebook.plans.context import (
     JobRun,
     Outcome,
 )
-from closebook.session import materialize, stage
+from closebook.session import alongside, materialize, stage
 from closebook.sources import tables
 from closebook.sources.tables import Table
 
@@ -107,9 +107,10 @@ def build_factors(context: JobContext, dates: Collection[date], adjusted: DataFr
         else:
             factored = _adjusted(context, dates, adjusted)
         rows = adjustment.factor_rows(factored, version, context.clock())
-        _record(run, tables.FACTORS, warehouse.replace(tables.FACTORS, rows, dates, name=version), dates)
         preflight = sync_preflight(context.dates_frame(dates), _runs_for(context, dates))
-        for check in preflight.where("NOT preflight_ready").collect():
+        with alongside(context.spark, preflight.where("NOT preflight_ready").collect) as unsynced:
+            _record(run, tables.FACTORS, warehouse.replace(tables.FACTORS, rows, dates, name=version), dates)
+        for check in unsynced.result():
             built = run.outcomes[check.target_date]
             if built.status == SUCCESS:
                 message = f"corporate actions are not synced: {check.preflight_status}"

@@ -6,7 +6,8 @@ wrong with it goes to the quarantine table, and its run is booked as failed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
@@ -27,11 +28,12 @@ from closebook.plans.context import (
     SYNC_CALENDAR,
     SYNC_INSTRUMENTS,
     WARNING,
+    Job,
     JobContext,
     JobRun,
     Outcome,
 )
-from closebook.session import concurrently, materialize
+from closebook.session import alongside, concurrently, materialize
 from closebook.sources import tables
 from closebook.sources.feeds import FEEDS, Feed
 from closebook.sources.payloads import ParsedFeed, payloads_of, read_entries, rejects
@@ -84,8 +86,7 @@ def rebuild_quarantine(context: JobContext) -> DataFrame:
 def sync_calendar(context: JobContext, parsed: ParsedFeed) -> JobRun:
     """Upserts the calendar feed by date. An empty load only warns."""
     warehouse = context.warehouse
-    with context.booked(SYNC_CALENDAR, parsed.loads) as run:
-        quarantine(context, parsed)
+    with _loading(context, SYNC_CALENDAR, parsed) as run:
         days = last_arrived(parsed.clean_records(), ["trade_date"])
         merged = calendar.merge_calendar(warehouse.read(tables.CALENDAR), days, context.clock())
         run.written[tables.CALENDAR] = warehouse.overwrite(tables.CALENDAR, merged, notes=MERGE_NOTES)
@@ -115,8 +116,7 @@ def sync_instruments(context: JobContext, parsed: ParsedFeed) -> JobRun:
         tables.LISTING_HISTORY: instruments.merge_listing_history,
         tables.ETF_METADATA: instruments.merge_etf_metadata,
     }
-    with context.booked(SYNC_INSTRUMENTS, parsed.loads) as run:
-        quarantine(context, parsed)
+    with _loading(context, SYNC_INSTRUMENTS, parsed) as run:
         records = parsed.clean_records()
         # A new instrument must not inherit the rows that a removed one left in the dependent tables.
         taken_ids = union_all(warehouse.read(table).selectExpr("instrument_id") for table in dependants)
@@ -138,8 +138,7 @@ def ingest_prices(context: JobContext, parsed: ParsedFeed, roster: DataFrame | N
     Records are mapped with today's master unless a ``roster`` is given. An unmapped record warns; no bar at all fails.
     """
     warehouse = context.warehouse
-    with context.booked(INGEST_PRICES, parsed.loads) as run:
-        quarantine(context, parsed)
+    with _loading(context, INGEST_PRICES, parsed) as run:
         if roster is None:
             roster = instruments.todays_roster(warehouse.read(tables.INSTRUMENTS))
         matched = materialize(instruments.match_price_records(parsed.clean_records(), roster))
@@ -159,8 +158,7 @@ def ingest_prices(context: JobContext, parsed: ParsedFeed, roster: DataFrame | N
 
 def ingest_index(context: JobContext, parsed: ParsedFeed) -> JobRun:
     """Replaces every date that gets an index bar, in all families. An empty load fails."""
-    with context.booked(INGEST_INDEX, parsed.loads) as run:
-        quarantine(context, parsed)
+    with _loading(context, INGEST_INDEX, parsed) as run:
         new_bars = bars.index_bars_from(parsed.clean_records(), context.clock())
         loaded = calendar.distinct_dates(new_bars)
         run.written[tables.INDEX_BARS] = context.warehouse.replace(tables.INDEX_BARS, new_bars, loaded)
@@ -170,8 +168,7 @@ def ingest_index(context: JobContext, parsed: ParsedFeed) -> JobRun:
 
 def sync_actions(context: JobContext, parsed: ParsedFeed) -> JobRun:
     """Maps and classifies disclosures and upserts them into the event table. A day without events only warns."""
-    with context.booked(SYNC_ACTIONS, parsed.loads) as run:
-        quarantine(context, parsed)
+    with _loading(context, SYNC_ACTIONS, parsed) as run:
         master = context.warehouse.read(tables.INSTRUMENTS)
         matched = materialize(instruments.match_disclosures(parsed.clean_records(), master))
         counts = _set_unmapped_aside(context, parsed, matched)
@@ -193,6 +190,13 @@ def store_events(context: JobContext, disclosed: DataFrame) -> DataFrame:
     return warehouse.replace(tables.EVENTS, merged, announced, notes=MERGE_NOTES)
 
 
+@contextmanager
+def _loading(context: JobContext, job: Job, parsed: ParsedFeed) -> Iterator[JobRun]:
+    """Books a run for each load, and quarantines the unclean loads while the block applies the clean ones."""
+    with context.booked(job, parsed.loads) as run, alongside(context.spark, lambda: quarantine(context, parsed)):
+        yield run
+
+
 def _store_weekdays(context: JobContext, days: DataFrame) -> DataFrame:
     stored = context.warehouse.read(tables.CALENDAR)
     merged = calendar.merge_calendar(stored, calendar.weekday_calendar(days), context.clock())

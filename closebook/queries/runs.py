@@ -12,6 +12,7 @@ from closebook.functions.numbers import NEGLIGIBLE
 from closebook.plans import builds, catchup, daily, disclosures, loads, rebuild
 from closebook.plans.context import BUILD_FEATURES, Job, JobContext
 from closebook.queries.inputs import sandbox
+from closebook.session import alongside
 from closebook.sources import tables
 from closebook.sources.feeds import ACTION_FEED
 from closebook.sources.warehouse import Warehouse
@@ -67,10 +68,11 @@ def restate_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds factors and adjusted prices, syncs the disclosures, and returns the bars that had to be restated."""
     context = sandbox(spark, data_dir)
     dates, old_events = builds.traded_dates(context), context.warehouse.read(tables.EVENTS)
-    adjusted = builds.shared_bars(context, dates)
-    builds.build_factors(context, dates, adjusted)
-    builds.build_adjusted(context, dates, adjusted)
-    loads.sync_actions(context, loads.parse_feed(context, ACTION_FEED))
+    with alongside(spark, lambda: loads.parse_feed(context, ACTION_FEED)) as parsed:
+        adjusted = builds.shared_bars(context, dates)
+        builds.build_factors(context, dates, adjusted)
+        builds.build_adjusted(context, dates, adjusted)
+    loads.sync_actions(context, parsed.result())
     noticeable = f"abs(adjustment_factor - old_factor) > {NEGLIGIBLE} OR event_count <> old_event_count"
     return disclosures.restate(context, old_events).where(noticeable).selectExpr(
         "instrument_id",

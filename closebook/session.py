@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -112,3 +112,12 @@ def concurrently(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(len(tasks)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [task.result() for task in running]
+
+
+@contextmanager
+def alongside(spark: SparkSession, task: Callable[[], T]) -> Iterator[Future[T]]:
+    """Runs an independent action while a block runs. The block ends only when both have, and fails if either did."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(task))
+        yield running
+    running.result()

@@ -252,11 +252,11 @@ def test_the_policy_selects_the_dates(seeded, spec, expected):
     assert catchup.dates_to_run(context, day(0), day(9)) == [day(n) for n in expected]
 
 
-def test_weekdays_stand_in_for_a_calendar_that_cannot_be_read(seeded):
-    context = seeded()
+def test_weekdays_stand_in_for_a_calendar_that_cannot_be_read(spark, tmp_path):
+    context = sandbox(spark, str(tmp_path))
     assert catchup.dates_to_run(context, day(3), day(7)) == [day(3), day(4), day(7)]
     # A deliberately corrupted file, made up for the test.
-    Path(tables.CALENDAR.path_in(context.warehouse.seed)).write_text("this is not a Parquet file")
+    Path(tables.CALENDAR.path_in(str(tmp_path))).write_text("this is not a Parquet file")
     assert catchup.dates_to_run(context, day(3), day(7)) == [day(3), day(4), day(7)]
 
 
