@@ -6,7 +6,7 @@ WITH on_time AS (
         FROM typed_events
         WHERE adjusts AND instrument_id = on_time.instrument_id AND event_date <= trade_date
             AND make_timestamp(epoch_us(created_at)) < trade_date + 1
-    ), 1), 10) AS factor
+    ), 1)::DECIMAL(38, 13), 10)::TEXT::DOUBLE AS factor
     FROM on_time
 )
 SELECT trade_date, instrument_id, coalesce(factor, 1) AS adjustment_factor, factor IS NULL AS factor_missing,

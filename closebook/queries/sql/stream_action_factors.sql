@@ -1,5 +1,6 @@
 SELECT instrument_id, count(*) AS stored_events,
-    round(coalesce(product(ratio_value::DOUBLE) FILTER (adjusts_on <= '2025-06-30'), 1), 10) AS cumulative_factor,
+    round(coalesce(product(ratio_value::DOUBLE) FILTER (adjusts_on <= '2025-06-30'), 1)::DECIMAL(38, 13), 10)::TEXT::DOUBLE
+        AS cumulative_factor,
     count(*) FILTER (adjusts_on <= '2025-06-30') AS applied_events,
     min(adjusts_on) FILTER (adjusts_on > '2025-06-30') AS next_event_date
 FROM (
