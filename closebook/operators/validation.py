@@ -54,7 +54,7 @@ def _check(name: str, observed: str, passes: Column, otherwise: str, *detail: Co
     )
 
 
-def _checks(spec: ValidationSpec) -> Column:
+def _check_list(spec: ValidationSpec) -> Column:
     """The list of a date's checks, from its counts."""
 
     def enough(name: str, count: str, what: str) -> Column:
@@ -98,7 +98,7 @@ def run_checks(
     )
     return (
         with_active_count(counts, roster)
-        .withColumn("checks", _checks(spec))
+        .withColumn("checks", _check_list(spec))
         .selectExpr(
             "trade_date AS target_date",
             "inline(checks)",
