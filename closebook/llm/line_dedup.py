@@ -53,21 +53,18 @@ class LineIndex:
         """Adds a batch of :func:`hashed_lines`. A doc_id must belong to one batch only."""
         by_line = lines.select("line_hash", "doc_id").distinct().groupBy("line_hash")
         claims = self.unseen(by_line.agg(F.max("doc_id").alias("keeper")))
-        runs = [*self.runs, self._write(0, [claims, by_line.agg(F.count("*").alias("documents"))])]
+        counted = by_line.agg(F.count("*").alias("documents"))
+        runs = [*self.runs, self._write(0, counted.join(claims.hint("merge"), "line_hash", "left"))]
         while len(full := [run for run in runs if run.level == runs[-1].level]) == self.runs_per_level:
-            runs[-len(full) :] = [self._write(full[0].level + 1, (run.entries for run in full))]
+            runs[-len(full) :] = [self._write(full[0].level + 1, _merged(full))]
         return replace(self, runs=tuple(runs))
 
     def totals(self) -> DataFrame:
         """Each line's ``documents`` over all batches, and its ``keeper`` from the first batch that held it."""
-        return self._merged(run.entries for run in self.runs)
+        return _merged(self.runs)
 
-    def _merged(self, parts: Iterable[DataFrame]) -> DataFrame:
-        by_line = union_all(parts).repartition(self.buckets, "line_hash").groupBy("line_hash")
-        return by_line.agg(F.max("keeper").alias("keeper"), F.sum("documents").alias("documents"))
-
-    def _write(self, level: int, parts: Iterable[DataFrame]) -> Run:
-        entries = self._merged(parts)
+    def _write(self, level: int, entries: DataFrame) -> Run:
+        entries = entries.repartition(self.buckets, "line_hash")
         spark, name = entries.sparkSession, f"closebook_line_run_{uuid.uuid4().hex}"
         writer = entries.write.bucketBy(self.buckets, "line_hash").sortBy("line_hash")
         writer.saveAsTable(name, format="parquet", path=scratch_folder(spark, "line-run"))
@@ -113,6 +110,14 @@ def dedup_lines(
     return with_fields(marked, _lines(), _without_dropped)
 
 
+def _merged(runs: Iterable[Run]) -> DataFrame:
+    """The runs' entries combined bucket by bucket, without a shuffle."""
+    # The filter drops nothing, but makes the union row-wise. Spark 4.1 takes a columnar union of bucketed tables to be
+    # bucketed although it is not, and would then leave a line's entries from different runs apart.
+    entries = union_all(run.entries.where("documents > 0") for run in runs)
+    return entries.groupBy("line_hash").agg(F.sum("documents").alias("documents"), F.max("keeper").alias("keeper"))
+
+
 def _lines() -> Column:
     return F.split(F.coalesce("text", F.lit("")), "\n")
 
