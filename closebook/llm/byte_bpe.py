@@ -1,8 +1,8 @@
 """What a task needs to encode pieces of text with a byte-level BPE tokenizer, join their tokens and decode them.
 
 Such a tokenizer never merges across a *gap*, a place where white space follows another character, and what it does on
-one side of a gap does not depend on the other. So a stretch between two gaps has the same tokens wherever it stands.
-Token ids are kept packed in bytes, two to an id where the vocabulary allows it.
+one side of a gap does not depend on the other. So a *word*, the stretch between two gaps, has the same tokens wherever
+it stands. Token ids are kept packed in bytes, two to an id where the vocabulary allows it.
 """
 
 from __future__ import annotations
@@ -11,30 +11,49 @@ import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-from closebook.llm.batches import text_bytes
+from closebook.functions.text import WHITE_SPACE
+from closebook.llm.batches import byte_strings, text_bytes
 
-# The characters with the Unicode property White_Space: those that Python calls spaces, less four ASCII separators.
-_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace() and char not in "\x1c\x1d\x1e\x1f")
-_UP_TO_GAP = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+_WORD = re.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+_IS_ASCII_SPACE = np.array([byte < 128 and chr(byte) in WHITE_SPACE for byte in range(256)])
+_WIDE_SPACE_ENDINGS = [int.from_bytes(space.encode()[-2:]) for space in WHITE_SPACE if not space.isascii()]
 
-_MAX_REMEMBERED_WORDS = 500_000
-_MAX_REMEMBERED_CHARS = 40
-_FIRST_REACH = 24
+# How a byte-level tokenizer splits text before merging.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Visible ASCII, Latin, Greek and Cyrillic characters and common punctuation, which all Unicode tables class alike.
+_SETTLED = "!-~\xa1-\u052f\u2010-\u2027"
+_PLAIN_WORD = f"^[ \n][{_SETTLED}]{{1,200}}$"
+_PLAIN_TEXT = re.compile(f"[ \n{_SETTLED}]{{0,1000}}")
+
+_FIRST_REACH = 20
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer file's ``definition``, and the bytes that each id stands for."""
+    """A tokenizer file's ``definition``, the bytes that each id stands for, and its added tokens.
+
+    ``merges_by_rank`` says that merging whichever neighbours form the lowest id gives the same tokens as the file's
+    list of merges. That holds if ids follow the order of the merges and every token is its own encoding.
+    """
 
     definition: str
-    spellings: list[bytes]
+    spellings: pa.Array
+    added_tokens: dict[str, int]
+    merges_by_rank: bool
+
+    def spell(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all ids, and where each id's start followed by the total. An unknown id has no bytes."""
+        return text_bytes(self.spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.spellings)))))
 
 
 def read_vocabulary(path: str) -> Vocabulary:
@@ -48,73 +67,87 @@ def read_vocabulary(path: str) -> Vocabulary:
     spans_gaps = any(token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]) for token in added)
     if not byte_level or alters_text or marks_words or spans_gaps:
         raise ValueError(f"{path} is not a byte-level BPE tokenizer that leaves its text unchanged")
-    # The file writes printable bytes as themselves, and the others, in order, as the characters from U+0100 on.
-    printable = [byte for byte in range(33, 256) if chr(byte).isprintable()]
-    to_bytes = dict(enumerate((byte for byte in range(256) if byte not in printable), 256))
-    spelled = {token["id"]: token["content"].encode() for token in added}
-    for token, token_id in model["vocab"].items():
-        if token_id not in spelled:
-            spelled[token_id] = token.translate(to_bytes).encode("latin-1")
-    return Vocabulary(definition, [spelled.get(token_id, b"") for token_id in range(max(spelled) + 1)])
-
-
-class Decoder:
-    """Turns token ids back into bytes."""
 
-    def __init__(self, spellings: Sequence[bytes]) -> None:
-        self._spellings = pa.array([*spellings, b""], pa.large_binary())
-
-    def spell(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """The bytes of all ids, and where each id's start followed by the total. An unknown id has no bytes."""
-        unknown = np.int32(len(self._spellings) - 1)
-        data, starts = text_bytes(self._spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
-        return data.tobytes(), starts
-
-
-class _WordTokens(dict):
-    """The packed ids of stretches between gaps, from the tokenizer at first and from a bounded memory afterwards."""
-
-    def __init__(self, definition: str, id_type: np.dtype) -> None:
-        self._tokenizer, self._id_type = Tokenizer.from_str(definition), id_type
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    added_tokens = {token["content"]: token["id"] for token in added}
+    ids = {token: token_id for token, token_id in model["vocab"].items() if token not in added_tokens}
+    # The file writes printable bytes as themselves, and the others, in order, as the characters from U+0100 on.
+    to_bytes = dict(enumerate((byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()), 256))
+    spelled = {token_id: token.translate(to_bytes).encode("latin-1") for token, token_id in ids.items()}
+    spelled |= {token_id: token.encode() for token, token_id in added_tokens.items()}
+    spellings = pa.array([spelled.get(token_id, b"") for token_id in range(max(spelled) + 1)], pa.large_binary())
 
-    def __missing__(self, word: str) -> bytes:
-        packed = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, self._id_type).tobytes()
-        if len(self) >= _MAX_REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _MAX_REMEMBERED_CHARS:
-            self[word] = packed
-        return packed
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    tokenize = Tokenizer.from_str(definition).model.tokenize
+    by_rank = not model.get("ignore_merges") and merged == sorted(set(merged))
+    return Vocabulary(definition, spellings, added_tokens, by_rank and all(len(tokenize(token)) == 1 for token in ids))
 
 
 class Encoder:
-    """Encodes texts to packed ids, and joins the ids of a text's pieces."""
+    """Encodes texts to packed ids, and joins the ids of a text's pieces.
+
+    The tokenizers library defines the result. tiktoken is several times quicker, and stands in for it where the two
+    cannot differ: on short stretches of long-established characters without an added token.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.id_type = np.min_scalar_type(len(vocabulary.spellings) - 1)
-        self._words = _WordTokens(vocabulary.definition, self.id_type)
-        self._decoder = Decoder(vocabulary.spellings)
+        self._vocabulary = vocabulary
 
     def encode(self, text: str) -> bytes:
-        """The packed ids of a text that stands alone."""
-        return self._encode_words(_UP_TO_GAP.findall(text))
+        """The packed ids of one text that stands alone."""
+        is_plain = _PLAIN_TEXT.fullmatch(text) and not any(token in text for token in self._vocabulary.added_tokens)
+        return self._ids(text, bool(is_plain)).tobytes()
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text as if it stood alone. Each distinct word among them is encoded once."""
+        data, offsets = text_bytes(texts)
+        cuts = _word_bounds(data, offsets)
+        uses = byte_strings(data, cuts).dictionary_encode()
+        packed, starts = text_bytes(self._encode_words(uses.dictionary.cast(pa.large_string())).take(uses.indices))
+        return byte_strings(packed, starts[np.searchsorted(cuts, offsets)])
 
     def join(self, pieces: Sequence[bytes]) -> bytes:
         """The packed ids of a text, given those of its consecutive pieces, each encoded as if it stood alone."""
         width = self.id_type.itemsize
         draft = b"".join(pieces)
-        data, starts = self._decoder.spell(np.frombuffer(draft, self.id_type))
-        parts, settled = [], 0
+        spelled, starts = self._vocabulary.spell(np.frombuffer(draft, self.id_type))
+        data, parts, settled = spelled.tobytes(), [], 0
         for seam in accumulate(len(piece) // width for piece in pieces[:-1]):
             if seam > settled:
-                first, stop, repaired = self._repair(draft, data, starts, int(starts[seam]), int(starts[settled]))
+                first, stop, repaired = self._repair(draft, data, starts, starts.item(seam), starts.item(settled))
                 parts += [draft[settled * width : first * width], repaired]
                 settled = stop
         return b"".join([*parts, draft[settled * width :]])
 
-    def _encode_words(self, words: Sequence[str]) -> bytes:
-        return b"".join(map(self._words.__getitem__, words))
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._vocabulary.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _by_rank(self) -> tiktoken.Encoding:
+        added, spellings = set(self._vocabulary.added_tokens.values()), self._vocabulary.spellings.to_pylist()
+        ranks = {spelling: rank for rank, spelling in enumerate(spellings) if spelling and rank not in added}
+        return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def _ids(self, text: str, is_plain: bool) -> np.ndarray:
+        if is_plain and self._vocabulary.merges_by_rank:
+            return np.array(self._by_rank.encode_ordinary(text), self.id_type)
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.id_type)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Plain words begin with white space, so in a row they still meet at gaps and one call can encode them all."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        for token in self._vocabulary.added_tokens:
+            is_plain = pc.and_not(is_plain, pc.match_substring(words, token))
+        data, offsets = text_bytes(words.filter(is_plain))
+        ids = self._ids(data.tobytes().decode(), is_plain=True)
+        plain = byte_strings(ids, np.searchsorted(self._vocabulary.spell(ids)[1], offsets) * ids.itemsize)
+        others = pa.array(map(self.encode, words.filter(pc.invert(is_plain)).to_pylist()), pa.large_binary())
+        others_first = np.argsort(is_plain.to_numpy(zero_copy_only=False), kind="stable")
+        return pa.concat_arrays([others, plain]).take(np.argsort(others_first))
 
     def _repair(self, draft: bytes, data: bytes, starts: np.ndarray, seam: int, floor: int) -> tuple[int, int, bytes]:
         """Re-encodes ever more text around the byte ``seam`` until both ends agree exactly with the draft.
@@ -125,19 +158,28 @@ class Encoder:
         while True:
             low, high = _char_start(data, max(seam - reach, floor)), _char_start(data, min(seam + reach, len(data)))
             reach *= 2
-            words = _UP_TO_GAP.findall(data[low:high].decode())
-            # The window's own ends may cut a word, so it shrinks to its outermost gaps.
+            words = _WORD.findall(data[low:high].decode())
+            # Agreement inside a word could be chance, so the window shrinks to its outermost gaps.
             if low > floor:
                 low += len(words.pop(0).encode())
             if words and high < len(data):
                 high -= len(words.pop().encode())
-            if not low < seam < high:
-                continue
-            first, stop = starts.searchsorted((low, high)).tolist()
-            left_agrees = low == floor or draft.startswith(self._words[words[0]], first * width)
-            right_agrees = high == len(data) or draft.endswith(self._words[words[-1]], 0, stop * width)
-            if left_agrees and right_agrees:
-                return first, stop, self._encode_words(words)
+            if low < seam < high:
+                fresh, (first, stop) = self.encode("".join(words)), starts.searchsorted((low, high)).tolist()
+                left_agrees = low == floor or draft.startswith(fresh[:width], first * width)
+                right_agrees = high == len(data) or draft.endswith(fresh[-width:], 0, stop * width)
+                if left_agrees and right_agrees:
+                    return first, stop, fresh
+
+
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The ends of the texts, and the gaps in them at which the white space is ASCII."""
+    is_space = _IS_ASCII_SPACE.take(data)
+    gaps = np.flatnonzero(is_space[2:] & ~is_space[1:-1]) + 2
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[gaps] = ~np.isin(data[gaps - 2].astype(np.uint16) << 8 | data[gaps - 1], _WIDE_SPACE_ENDINGS)
+    is_bound[offsets] = True
+    return np.flatnonzero(is_bound)
 
 
 def _char_start(data: bytes, place: int) -> int:

@@ -5,6 +5,10 @@ Texts, token ids and spans are reported as SHA-256 digests, so two runs can be c
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,13 +133,19 @@ def tokenized(docs: DataFrame) -> DataFrame:
     return tokens.decode(tokens.encode(docs, vocabulary), vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
         "shared_chunks",
         "ids",
     )
 
 
+def _ids_sha256(ids: pa.Array) -> pa.Array:
+    """The ids are in Python anyway to be decoded, and Arrow spells them out without an object for each."""
+    listed = pc.binary_join(ids.cast(pa.list_(pa.string())), ",").cast(pa.binary())
+    return pa.array([sha256(line).hexdigest() for line in listed.to_pylist()], pa.string())
+
+
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 

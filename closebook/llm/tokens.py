@@ -22,7 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.byte_bpe import Decoder, Encoder, Vocabulary
+from closebook.llm.batches import text_bytes
+from closebook.llm.byte_bpe import Encoder, Vocabulary
 from closebook.llm.chunking import chunks_of
 from closebook.llm.frames import limit_arrow_batches, readable_text
 from closebook.session import stage
@@ -51,10 +52,8 @@ def encode(
 
     def run(rows: DataFrame, step: Callable[[_Steps, pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            steps = None
-            for batch in batches:
-                steps = steps or _Steps(Encoder(Vocabulary(**tokenizer.value)), shared.value, chunk_bytes)
-                yield step(steps, batch)
+            steps = _Steps(Encoder(Vocabulary(**tokenizer.value)), shared.value, chunk_bytes)
+            return (step(steps, batch) for batch in batches)
 
         return rows.mapInArrow(task, schema)
 
@@ -76,15 +75,12 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null or empty ids give an empty text, null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
     limit_arrow_batches(encoded.sparkSession)
-    spellings = encoded.sparkSession.sparkContext.broadcast(vocabulary.spellings)
+    tokenizer = encoded.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
-    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = Decoder(spellings.value)
-        for lists in batches:
-            data, starts = decoder.spell(lists.flatten().fill_null(-1).to_numpy())
-            ends = starts[np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())].tolist()
-            decoded = [data[start:end].decode(errors="replace") for start, end in pairwise([0, *ends])]
-            yield pa.array(decoded, pa.string())
+    def texts(lists: pa.Array) -> pa.Array:
+        data, starts = Vocabulary(**tokenizer.value).spell(lists.flatten().fill_null(-1).to_numpy())
+        ends = starts[np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())].tolist()
+        return pa.array([str(data[start:end], "utf-8", "replace") for start, end in pairwise([0, *ends])], pa.string())
 
     return encoded.withColumn("text", F.arrow_udf(texts, "string")("ids"))
 
@@ -97,33 +93,34 @@ class _Steps:
 
     def take_apart(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         """The pieces of the documents that share text: shared chunks as bytes, the stretches between as packed ids."""
-        owners, digests, chunks, packed = [], [], [], []
+        owners, digests, chunks, stretches = [], [], [], []
         for owner, cut in enumerate(chunks_of(docs["text"], self._chunk_bytes)):
             for is_shared, piece in self._pieces(cut):
                 owners.append(owner)
                 digests.append(blake2b(piece, digest_size=16).digest() if is_shared else None)
                 chunks.append(piece if is_shared else None)
-                packed.append(None if is_shared else self._encoder.encode(piece.decode()))
+                stretches.append(b"" if is_shared else piece)
+        packed = self._encoder.encode_all(pa.array(stretches, pa.large_binary())).cast(pa.binary())
         keys = docs.select(["row", "doc_id"]).take(pa.array(owners, pa.int32()))
-        payload = [pa.array(column, pa.binary()) for column in (digests, chunks, packed)]
+        payload = [pa.array(digests, pa.binary()), pa.array(chunks, pa.binary()), packed]
         columns = [*keys.columns, pa.array(range(len(owners)), pa.int32()), *payload]
         return pa.record_batch(columns, ["row", "doc_id", "position", "digest", "chunk", "packed"])
 
     def encode_chunks(self, chunks: pa.RecordBatch) -> pa.RecordBatch:
         """The packed ids of each distinct shared chunk."""
-        packed = [self._encoder.encode(chunk.decode()) for chunk in chunks["chunk"].to_pylist()]
-        return pa.record_batch({"digest": chunks["digest"], "packed": pa.array(packed, pa.binary())})
+        packed = self._encoder.encode_all(chunks["chunk"]).cast(pa.binary())
+        return pa.record_batch({"digest": chunks["digest"], "packed": packed})
 
     def put_together(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         """The ids of documents whose pieces have all been encoded."""
-        packed = [self._encoder.join(pieces) for pieces in docs["pieces"].to_pylist()]
+        packed = pa.array(map(self._encoder.join, docs["pieces"].to_pylist()), pa.large_binary())
         return self._result(docs["doc_id"], packed, docs["shared_chunks"])
 
     def encode_unshared(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         """The ids of the documents that :meth:`take_apart` leaves out."""
         whole = [not any(map(self._is_shared, cut)) for cut in chunks_of(docs["text"], self._chunk_bytes)]
         docs = docs.filter(pa.array(whole, pa.bool_()))
-        packed = [self._encoder.encode(text) for text in docs["text"].to_pylist()]
+        packed = self._encoder.encode_all(docs["text"])
         return self._result(docs["doc_id"], packed, pa.array(np.zeros(len(docs), np.int64)))
 
     def _is_shared(self, chunk: bytes) -> bool:
@@ -137,11 +134,10 @@ class _Steps:
             pieces += [(True, chunk) for chunk in run] if is_shared else [(False, b"".join(run))]
         return pieces if any(is_shared for is_shared, _ in pieces) else []
 
-    def _result(self, doc_ids: pa.Array, packed: Sequence[bytes], shared_chunks: pa.Array) -> pa.RecordBatch:
-        id_type = self._encoder.id_type
-        offsets = np.cumsum([0, *map(len, packed)]) // id_type.itemsize
-        ids = np.frombuffer(b"".join(packed), id_type).astype(np.int32)
-        lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+    def _result(self, doc_ids: pa.Array, packed: pa.Array, shared_chunks: pa.Array) -> pa.RecordBatch:
+        data, offsets = text_bytes(packed)
+        ids = data.view(self._encoder.id_type)
+        lists = pa.ListArray.from_arrays((offsets // ids.itemsize).astype(np.int32), ids.astype(np.int32))
         return pa.record_batch({"doc_id": doc_ids, "ids": lists, "shared_chunks": shared_chunks})
 
 
