@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from closebook.config import Settings
 from closebook.functions.dates import checked_range, to_trade_date
 from closebook.operators.preflight import sync_preflight
-from closebook.plans import catchup, daily, disclosures, loads, maintenance, rebuild
+from closebook.plans import catchup, daily, disclosures, loads, maintenance, rebuild, repairs
 from closebook.plans.context import FAILED, JobContext
 from closebook.queries.catalogue import catalogue
 from closebook.session import build_session
@@ -24,7 +24,7 @@ from closebook.streaming.runner import StreamJob
 _FEEDS = {feed.api_name: feed for feed in FEEDS}
 _STREAMS: dict[str, Callable[[JobContext], StreamJob]] = {
     "price-ingest": lambda context: feeds.price_ingest(),
-    "action-factors": lambda context: feeds.action_factors(context.clock().date()),
+    "action-factors": lambda context: feeds.action_factors(),
     "daily-checks": lambda context: bars.daily_checks(),
     "latest-features": lambda context: bars.latest_features(context.settings.features),
     "weekly-totals": lambda context: bars.weekly_totals(),
@@ -64,6 +64,16 @@ def _rebuild(context: JobContext, _: Namespace) -> DataFrame:
     return rebuild.rebuild_history(context).orderBy("trade_date")
 
 
+def _rerun(context: JobContext, _: Namespace) -> DataFrame:
+    """Rebuild the dates that reloads and restatements have outdated."""
+    return context.dates_frame(rebuild.rerun_queued(context))
+
+
+def _repair(context: JobContext, _: Namespace) -> DataFrame:
+    """Land the corrections of all unclean loads and rerun their dates."""
+    return repairs.repair_failed_loads(context).orderBy("request_date", "api_name")
+
+
 def _compact(context: JobContext, _: Namespace) -> DataFrame:
     """Keep one raw bar per instrument and date."""
     return maintenance.compact_prices(context).selectExpr("count(*) AS bars", "sum(versions - 1) AS superseded")
@@ -79,9 +89,9 @@ def _book_log(context: JobContext, _: Namespace) -> DataFrame:
     return maintenance.book_run_log(context).groupBy("status").count()
 
 
-def _consolidate(context: JobContext, _: Namespace) -> DataFrame:
-    """Merge small writes and list unused folders."""
-    return maintenance.consolidate(context)
+def _consolidate_log(context: JobContext, options: Namespace) -> DataFrame:
+    """Merge the run log's small files in the months of a range."""
+    return maintenance.consolidate_log(context, options.start_date, options.end_date).selectExpr("count(*) AS entries")
 
 
 def _report(context: JobContext, options: Namespace) -> DataFrame:
@@ -96,8 +106,7 @@ def _report(context: JobContext, options: Namespace) -> DataFrame:
 def _stream(context: JobContext, options: Namespace) -> DataFrame:
     """Run a stream job on a landing folder of Parquet files."""
     job = _STREAMS[options.job](context)
-    query = runner.start(context, job, options.landing, files_per_batch=options.files_per_batch, every=options.every)
-    query.awaitTermination()
+    runner.run(context, job, options.landing, files_per_batch=options.files_per_batch, every=options.every)
     return context.warehouse.read(job.result)
 
 
@@ -105,6 +114,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="closebook", description="End-of-day market data jobs on Spark.")
     parser.add_argument("--warehouse", required=True, help="root folder of the tables")
     parser.add_argument("--seed", help="read-only folder of <table>.parquet files that a new warehouse starts from")
+    parser.add_argument("--buckets", type=int, help="over how many folders a new warehouse spreads its instruments")
     parser.add_argument("--settings", type=Path, help="TOML file that overrides the default settings")
     parser.add_argument("--show", type=int, default=200, help="how many rows of the report to print")
     parser.set_defaults(start_date=None, end_date=None, show_preflight=False, reports_steps=False)
@@ -141,10 +151,12 @@ def _parser() -> ArgumentParser:
 
     date_range(command("weekday-calendar", _weekday_calendar), required=True)
     command("rebuild", _rebuild)
+    command("rerun", _rerun)
+    command("repair", _repair, reports_steps=True)
     command("compact", _compact)
     command("quarantine", _quarantine)
     command("book-log", _book_log)
-    command("consolidate", _consolidate)
+    date_range(command("consolidate-log", _consolidate_log), required=True)
 
     report = command("report", _report)
     report.add_argument("query", choices=catalogue(), metavar="query", help="one of: %(choices)s")
@@ -170,7 +182,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error(str(error))
     settings = settings.overriding({"catchup": switches})
 
-    context = JobContext(Warehouse(build_session(), options.warehouse, options.seed), settings)
+    context = JobContext(Warehouse(build_session(), options.warehouse, options.seed, options.buckets), settings)
     report = options.run(context, options)
     report.show(options.show, truncate=False)
     if options.show_preflight:

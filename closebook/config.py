@@ -50,6 +50,11 @@ class FeatureSpec:
         returns = [f"ret_{bars}d" for bars in self.return_bars]
         return [*returns, f"vol_{self.volatility_bars}d", f"adv_{self.turnover_bars}d"]
 
+    @property
+    def columns(self) -> list[str]:
+        """Names of all features, in table order."""
+        return [*self.measures, self.breakout, "relative_strength_vs_benchmark"]
+
     @property
     def bars_needed(self) -> int:
         """How many of an instrument's newest bars decide the features of the newest one."""

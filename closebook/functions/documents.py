@@ -3,6 +3,9 @@
 Spark's parser stops after the first value, so it would accept two pages glued together and silently lose the second.
 A document is therefore parsed as the first element of a list whose second element is a marker: the marker is found in
 its place only if the text was exactly one JSON value.
+
+Strings and numbers may be of any length. What Spark cannot hold counts as invalid: a document of over 128 MB once
+parsed, one nested over 1,000 levels deep, or a key of over 50,000 characters.
 """
 
 from __future__ import annotations
@@ -11,6 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _END_MARKER = "closebook:end-of-document"
+_UNLIMITED = str(2**31 - 1)
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+}
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
@@ -20,14 +30,14 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     function turns on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = rows.withColumn("document", F.expr(f"""try_parse_json(concat('[', {text}, ',"{_END_MARKER}"]'))"""))
-    complete = f"try_variant_get(document, '$[1]', 'string') = '{_END_MARKER}'"
-    return parsed.withColumn("document", F.expr(f"IF({complete}, document, NULL)"))
+    values = F.from_json(F.expr(f"""concat('[', {text}, ',"{_END_MARKER}"]')"""), "array<variant>", _STRICT_JSON)
+    complete = f"size(document) = 2 AND try_cast(get(document, 1) AS STRING) = '{_END_MARKER}'"
+    return rows.withColumn("document", values).withColumn("document", F.expr(f"IF({complete}, document[0], NULL)"))
 
 
 def document_value(kind: str, key: str | None = None) -> Column:
     """The document, or its top-level ``key``, as the SQL type ``kind``; null if absent or of another shape."""
-    return F.try_variant_get("document", "$[0]" if key is None else f'$[0]["{key}"]', kind)
+    return F.try_variant_get("document", "$" if key is None else f'$["{key}"]', kind)
 
 
 def parsed_once(*columns: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+_UNSAFE_IN_FOLDERS = "[^A-Za-z0-9_-]"
 
 
 def strip(text: Column | str) -> Column:
@@ -20,4 +23,9 @@ def strip(text: Column | str) -> Column:
 
 def slug(text: Column | str) -> Column:
     """A value as it is shown in a folder name: stripped, with ``_`` for each character outside ``A-Za-z0-9_-``."""
-    return F.regexp_replace(strip(text), "[^A-Za-z0-9_-]", "_")
+    return F.regexp_replace(strip(text), _UNSAFE_IN_FOLDERS, "_")
+
+
+def safe_name(text: str) -> str:
+    """:func:`slug` for a single value."""
+    return re.sub(_UNSAFE_IN_FOLDERS, "_", text.strip(WHITE_SPACE))

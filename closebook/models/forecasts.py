@@ -1,15 +1,16 @@
 """Forecasts for universe members: the next 20-bar return, the next 20 bars' volatility, and leaving the universe.
 
 Each is a generalized linear model on a handful of robust inputs, which Spark fits in one or a few passes. A model
-learns only from cases whose outcome was known before the cut-off and scores the cases from the cut-off on, so the
-quality that it reports is out of sample. Inputs use nothing dated after their case.
+learns only from cases whose outcome was known before the cut-off and scores the cases from the cut-off on. Which of
+its candidate inputs it uses, and under what penalty, is chosen on the last months before the cut-off. Inputs use
+nothing dated after their case.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from closebook.config import FeatureSpec
 from closebook.functions.numbers import comparable
+from closebook.models.tuning import PENALTIES, choose_inputs
 from closebook.operators.ordering import running_sum, with_running
 from closebook.operators.rolling import instrument_series, rolling_moments, rolling_sum, sample_deviation, with_rolling
 from closebook.plans.context import JobContext
@@ -33,6 +35,7 @@ MODEL_QUALITY = Table(
 
 HORIZON_BARS = 20
 EXIT_BARS = 5
+TUNING_DAYS = 120
 # One-bar returns beyond this size are mostly bad prints or unrecorded splits, and are cut down to it in the inputs.
 _LARGEST_MOVE = 0.15
 # Added to a volatility before its logarithm is taken or it is divided by, as flat prices have none.
@@ -50,9 +53,14 @@ def _with_moves(screened: DataFrame) -> DataFrame:
 
 
 def _cases(screened: DataFrame, horizon: int, cut_off: date, columns: Sequence[str]) -> DataFrame:
-    """The members with all core features, with the given columns and the flags ``trains`` and ``scored``."""
+    """The members with all core features, with the given columns and the flags ``trains`` and ``scored``.
+
+    For tuning, ``period`` is ``late`` in the last months, and ``early`` if the outcome was known before those.
+    """
     known_on = F.lead("trade_date", horizon).over(instrument_series())
     roles = {"trains": F.coalesce(known_on < cut_off, F.lit(False)), "scored": F.col("snapshot_date") >= cut_off}
+    split = cut_off - timedelta(days=TUNING_DAYS)
+    roles["period"] = F.when(known_on < split, "early").when(F.col("snapshot_date") >= split, "late")
     complete = " AND ".join(f"{name} IS NOT NULL" for name in FeatureSpec().measures)
     cases = screened.withColumns(roles).where(f"included_flag AND {complete} AND (trains OR scored)")
     return materialize(cases.selectExpr("snapshot_date", "instrument_id", *columns, *roles))
@@ -61,16 +69,19 @@ def _cases(screened: DataFrame, horizon: int, cut_off: date, columns: Sequence[s
 def _fit_and_score(
     context: JobContext,
     name: str,
-    estimator: GeneralizedLinearRegression,
+    family: str,
     cases: DataFrame,
     label: str,
     inputs: Sequence[str],
     untrained: str,
 ) -> DataFrame:
-    """Fits and saves a model, and adds the reloaded model's ``prediction`` to the scored cases.
+    """Tunes, fits and saves a model, and adds the reloaded model's ``prediction`` to the scored cases.
 
     ``label``, ``inputs`` and ``untrained``, the prediction when there is nothing to learn from, are SQL expressions.
     """
+    # Tuning goes by least squares. That can pick a logistic model's inputs, but says nothing about its penalty.
+    penalties = PENALTIES if family == "gaussian" else PENALTIES[:1]
+    inputs, penalty = choose_inputs(cases.where("trains"), label, inputs, penalties)
     vectors = cases.withColumns(
         {"label": F.expr(label), "features": array_to_vector(F.expr(f"array({', '.join(inputs)})"))}
     )
@@ -78,7 +89,7 @@ def _fit_and_score(
     if training.isEmpty():
         return scored.withColumn("prediction", F.expr(untrained))
     folder = f"{context.warehouse.root}/models/{name}/{context.clock():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    estimator.fit(training).save(folder)
+    GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-4).fit(training).save(folder)
     return GeneralizedLinearRegressionModel.load(folder).transform(scored)
 
 
@@ -91,8 +102,7 @@ def _report(context: JobContext, name: str, measures: DataFrame) -> None:
 def forward_return_scores(context: JobContext, screened: DataFrame, cut_off: date) -> DataFrame:
     """Ranks the members by their expected return over the next 20 bars.
 
-    Inputs and outcome are standardised on each date, which removes the market's own move. The inputs overlap and are
-    noisy, so a strong ridge penalty blends them instead of playing one against another.
+    Inputs and outcome are standardised on each date, which removes the market's own move.
     """
     signals = ("drift_20", "drift_60", "momentum")
     bars = with_rolling(_with_moves(screened), drift_20=rolling_sum("move", 20), drift_60=rolling_sum("move", 60))
@@ -112,7 +122,7 @@ def forward_return_scores(context: JobContext, screened: DataFrame, cut_off: dat
     predicted = _fit_and_score(
         context,
         "forward_return",
-        GeneralizedLinearRegression(regParam=2.0),
+        "gaussian",
         cases.join(F.broadcast(scales), "snapshot_date"),
         label=standardised("outcome"),
         inputs=[standardised(name) for name in signals],
@@ -144,7 +154,7 @@ def volatility_forecasts(context: JobContext, screened: DataFrame, cut_off: date
     predicted = _fit_and_score(
         context,
         "volatility",
-        GeneralizedLinearRegression(regParam=1e-4),
+        "gaussian",
         _cases(bars, HORIZON_BARS, cut_off, [*sizes, "vol_20d", "realised_volatility"]),
         label=f"ln({capped} + {_VOLATILITY_FLOOR}D)",
         inputs=[f"ln({name} + {_VOLATILITY_FLOOR}D)" for name in sizes],
@@ -188,7 +198,7 @@ def exit_probabilities(context: JobContext, screened: DataFrame, cut_off: date)
     predicted = _fit_and_score(
         context,
         "universe_exit",
-        GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-4),
+        "binomial",
         cases,
         label="CAST(exits AS DOUBLE)",
         inputs=[*rooms, "excluded_lately", "sqrt(excluded_ever)"],

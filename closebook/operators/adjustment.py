@@ -16,9 +16,10 @@ from closebook.functions.event_types import affects_factor, canonical_event_type
 from closebook.operators.actions import dated_events
 from closebook.operators.bars import BAR_KEY, current_bars, in_traded_markets, traded_keys
 from closebook.operators.ordering import running_product, running_sum, with_running
-from closebook.operators.relational import lookup, narrowed
+from closebook.operators.relational import narrowed
 from closebook.session import materialize
 
+AS_KNOWN_VERSION = "as_known"
 FACTOR_PLACES = 10
 PRICES = ("open", "high", "low", "close")
 
@@ -103,9 +104,9 @@ def adjusted_bars(raw: DataFrame, events: DataFrame, through: str = "shares_outs
     return apply_factors(with_factors(current_bars(raw, through), adjusting_events(events)))
 
 
-def rejoin_raw(stored_adjusted: DataFrame, raw: DataFrame) -> DataFrame:
-    """Rows of the adjusted price table with the raw columns of their current bar, to screen or study what is stored."""
-    return stored_adjusted.join(current_bars(raw), list(BAR_KEY))
+def adjusted_by(raw: DataFrame, factors: DataFrame) -> DataFrame:
+    """The current bars, with their turnover, adjusted with the rows of one factor version."""
+    return apply_factors(with_stored_factors(current_bars(raw, "turnover"), factors))
 
 
 def factor_rows(factored: DataFrame, version: str, now: datetime) -> DataFrame:
@@ -126,8 +127,9 @@ def factor_values(factors: DataFrame) -> DataFrame:
 
 
 def adjusted_rows(adjusted: DataFrame, version: str, now: datetime) -> DataFrame:
-    """Rows of the adjusted price table."""
-    kept = adjusted.selectExpr(*BAR_KEY, "asset_type", *(f"adj_{price}" for price in PRICES), "adjustment_factor")
+    """Rows of the adjusted price table. Market and turnover come along, so the snapshots need no raw bars."""
+    prices = (f"adj_{price}" for price in PRICES)
+    kept = adjusted.selectExpr(*BAR_KEY, "asset_type", *prices, "adjustment_factor", "market_code", "turnover")
     return kept.withColumns(
         {"adjustment_version": F.lit(version), "source_price_type": F.lit("RAW"), "built_at": F.lit(now)}
     )
@@ -140,6 +142,13 @@ def factors_as_known(raw: DataFrame, events: DataFrame) -> DataFrame:
     return with_factors(on_time, adjusting_events(events).withColumn("event_date", known_on))
 
 
+def version_factors(raw: DataFrame, events: DataFrame, version: str) -> DataFrame:
+    """The factors of the traded keys by the rule of ``version``: as known on the day, or else from all events."""
+    if version == AS_KNOWN_VERSION:
+        return factors_as_known(raw, events)
+    return with_factors(traded_keys(raw), adjusting_events(events))
+
+
 def factors_on(events: DataFrame, cut_off: date) -> DataFrame:
     """Each instrument's factor on one date, with its event counts and the date of its next adjusting event."""
     event_date = F.expr("coalesce(effective_date, ex_date)")
@@ -157,7 +166,7 @@ def factors_on(events: DataFrame, cut_off: date) -> DataFrame:
 def event_trail(events: DataFrame, instruments: DataFrame, cut_off: date | str) -> DataFrame:
     """The given instruments' events up to a date, numbered, each with the factor after it and whether it applied."""
     trail = (
-        lookup(dated_events(events, cut_off), instruments, ["instrument_id"], "left_semi")
+        narrowed(dated_events(events, cut_off), instruments.selectExpr("instrument_id").distinct())
         .withColumns({"canonical_type": canonical_event_type("event_type"), "applied": _adjusts()})
         .drop("raw_payload")
     )
@@ -192,7 +201,7 @@ def stale_bars(raw: DataFrame, old_events: DataFrame, new_events: DataFrame) ->
         .groupBy("instrument_id")
         .agg(F.expr("min(event_date) AS changed_from"))
     )
-    current = current_bars(narrowed(raw, changes.selectExpr("instrument_id")), through="close")
+    current = current_bars(narrowed(raw, changes.selectExpr("instrument_id")), through="turnover")
     affected = current.join(changes, "instrument_id").where("trade_date >= changed_from").drop("changed_from")
     as_stored = with_factors(affected, old).withColumnsRenamed(
         {"adjustment_factor": "old_factor", "event_count": "old_event_count"}

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.config import FeatureSpec
 from closebook.operators.instruments import INSTRUMENT_KEY
 from closebook.operators.relational import union_all
 from closebook.sources import tables
@@ -34,6 +35,19 @@ CONSTRAINTS = {
     tables.RAW_PRICES: Constraints([], ("turnover", "market_cap", "shares_outstanding")),
     tables.READINESS: Constraints([("trade_date",)], ("status_note",)),
     tables.LEDGER: Constraints([("ingest_run_id",)], ("target_date", "finished_at", "row_count", "error_message")),
+    tables.INDEX_BARS: Constraints([], ("volume", "turnover")),
+    tables.RUN_LOG: Constraints([], ("target_date", "row_count", "message", "artifacts", "metadata")),
+    **dict.fromkeys(tables.CORRECTIONS, Constraints([("payload_id",)], ("payload",))),
+    **dict.fromkeys(tables.CORRECTIONS.values(), Constraints([("correction_id",)], ("payload",))),
+    tables.FACTORS: Constraints(
+        [("instrument_id", "trade_date", "factor_version")], ("cumulative_factor", "oversize_factor")
+    ),
+    tables.CHECK_RESULTS: Constraints([("target_date", "data_domain", "check_name", "run_id")], ("run_id", "detail")),
+    tables.ADJUSTED_PRICES: Constraints([("instrument_id", "trade_date")], ("turnover",)),
+    tables.UNIVERSE: Constraints([("universe_name", "snapshot_date", "instrument_id")], ("exclusion_reason",)),
+    tables.feature_table(FeatureSpec()): Constraints(
+        [("feature_set_name", "snapshot_date", "instrument_id")], tuple(FeatureSpec().columns)
+    ),
 }
 
 
@@ -41,8 +55,8 @@ def constraint_violations(read: Callable[[Table], DataFrame]) -> DataFrame:
     """For each table and constraint, the number of rows that break it.
 
     ``required`` counts rows with a null where none is allowed, ``unique(...)`` the rows beyond the first of each key,
-    and ``known_instrument`` the rows whose instrument is not in the master. Raw bars may repeat: the daily checks
-    report that by date.
+    and ``known_instrument`` the rows whose instrument is not in the master. Bars and log entries may repeat: the
+    daily checks report repeated bars by date. A table that does not exist breaks nothing.
     """
     known = read(tables.INSTRUMENTS).selectExpr("instrument_id")
     reports = []

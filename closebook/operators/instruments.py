@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from closebook.functions.dates import in_force, utc_date
 from closebook.operators.ordering import with_new_ids
 from closebook.operators.relational import last_arrived, lookup, union_all, upsert
+from closebook.session import materialize
 from closebook.sources.feeds import ARRIVAL
 
 INSTRUMENT_KEY = ("symbol", "market_code", "asset_type")
@@ -133,7 +134,7 @@ def merge_master(stored: DataFrame, records: DataFrame, now: datetime, taken_ids
         numbered = with_new_ids(new, "instrument_id", INSTRUMENT_KEY, taken)
         return numbered.withColumns({"base_currency": F.lit(BASE_CURRENCY), "created_at": F.lit(now)})
 
-    incoming = last_arrived(records, INSTRUMENT_KEY).selectExpr(*INSTRUMENT_KEY, *ATTRIBUTES)
+    incoming = materialize(last_arrived(records, INSTRUMENT_KEY).selectExpr(*INSTRUMENT_KEY, *ATTRIBUTES))
     return upsert(stored, incoming.withColumn("updated_at", F.lit(now)), INSTRUMENT_KEY, register)
 
 

@@ -14,6 +14,12 @@ from closebook.operators.relational import lookup
 # A run that only warned still did its work.
 GOOD_STATUSES = ("SUCCESS", "WARNING")
 
+# What the daily jobs note in the metadata of their results.
+_DETAILS = (
+    "run_mode string, attempt_no int, etf_count bigint, group_counts array<string>, unmapped_keys array<string>, "
+    "coverage_ratio double, derived_event_count_total bigint, preflight_status string, preflight_ready boolean"
+)
+
 
 def _seconds_between(start: str, end: str) -> str:
     return f"(unix_micros({end}) - unix_micros({start})) / 1e6"
@@ -146,22 +152,40 @@ def reliability(ledger: DataFrame) -> DataFrame:
     )
 
 
-def run_states(log: DataFrame) -> DataFrame:
+def job_results(log: DataFrame) -> DataFrame:
+    """The result entries of a log, with what their metadata says as columns."""
+    results = log.where("status <> 'RUNNING'").distinct().withColumn("details", F.from_json("metadata", _DETAILS))
+    return results.select("target_date", "job_name", "status", "row_count", "details.*", "artifacts")
+
+
+def run_facts(log: DataFrame) -> DataFrame:
+    """What each log entry says about its run, for :func:`run_states`."""
+    result = {"result_log_id": "log_id", "result_status": "status", "finished_at": "logged_at"}
+    return log.selectExpr(
+        "ingest_run_id",
+        "job_name",
+        "log_id AS first_log_id",
+        "IF(status = 'RUNNING', logged_at, NULL) AS started_at",
+        *(f"IF(status = 'RUNNING', NULL, {column}) AS {name}" for name, column in result.items()),
+    )
+
+
+def run_states(facts: DataFrame) -> DataFrame:
     """Matches each run's start with its last result: ``open``, ``no_start`` or ``finished``.
 
-    It is a single aggregation that repeats and order cannot change, so it runs on a stream as it does on a table.
+    A state keeps the log ids that decided it and is itself a fact, so states can be merged again with later entries.
+    Repeats and order change nothing.
     """
-    runs = log.groupBy("ingest_run_id").agg(
-        F.expr("min_by(job_name, log_id) AS job_name"),
-        F.expr("min(IF(status = 'RUNNING', logged_at, NULL)) AS started_at"),
-        _last_result("status", "logged_at"),
+    runs = facts.groupBy("ingest_run_id").agg(
+        F.expr("min(struct(first_log_id, job_name)) AS opening"),
+        F.expr("min(started_at) AS started_at"),
+        F.expr("max(struct(result_log_id, finished_at, result_status)) AS result"),
     )
     return runs.selectExpr(
         "ingest_run_id",
-        "job_name",
-        "CASE WHEN result IS NULL THEN 'open' WHEN started_at IS NULL THEN 'no_start' ELSE 'finished' END AS state",
+        "opening.*",
         "started_at",
-        "result.logged_at AS finished_at",
-        "result.status AS result_status",
-        f"{_seconds_between('started_at', 'result.logged_at')} AS duration_seconds",
+        "result.*",
+        "IF(result.result_log_id IS NULL, 'open', IF(started_at IS NULL, 'no_start', 'finished')) AS state",
+        f"{_seconds_between('started_at', 'result.finished_at')} AS duration_seconds",
     )

@@ -34,13 +34,12 @@ def lookup(
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drops, without a shuffle, rows whose key is not among ``wanted``, provided that is small enough to broadcast.
+    """The rows whose key is among the distinct keys ``wanted``.
 
-    Otherwise all rows stay. It only saves work ahead of a step that gives the right result either way.
+    The keys are broadcast if they are few enough, which spares the rows a shuffle. More keys give the same rows.
     """
-    if wanted.count() > MAX_BROADCAST_KEYS:
-        return rows
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    keys = F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_KEYS else wanted
+    return lookup(rows, keys, wanted.columns, "left_semi")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -66,7 +66,8 @@ def _check_list(spec: ValidationSpec) -> Column:
 
     expected = F.col("active_instruments")
     covered = is_covered("price_rows", expected, spec.minimum_coverage)
-    coverage = ("price rows for", expected, f"active instruments; the minimum share is {spec.minimum_coverage}")
+    ratio = F.expr("IF(coverage_ratio IS NULL, 'undefined', format_string('%.4f', bround(coverage_ratio, 4)))")
+    coverage = ("price rows for", expected, "active instruments: ratio", ratio, f"(minimum {spec.minimum_coverage})")
     can_warn = F.array(
         enough("minimum_row_count", "price_rows", "price rows"),
         enough("index_minimum_row_count", "index_rows", "index rows"),
@@ -83,7 +84,7 @@ def _check_list(spec: ValidationSpec) -> Column:
 def run_checks(
     dates: DataFrame, raw: DataFrame, index_bars: DataFrame, roster: DataFrame, spec: ValidationSpec = ValidationSpec()
 ) -> DataFrame:
-    """One row per date and check, with the date's overall ``date_status``.
+    """One row per date and check, with the date's overall ``date_status`` and ``coverage_ratio``.
 
     Every date gets the three checks that can warn: enough price rows, enough index rows, and coverage of the active
     instruments. Dates with price rows also get the three that can fail.
@@ -98,6 +99,7 @@ def run_checks(
     )
     return (
         with_active_count(counts, roster)
+        .withColumn("coverage_ratio", F.try_divide("price_rows", "active_instruments"))
         .withColumn("checks", _check_list(spec))
         .selectExpr(
             "trade_date AS target_date",
@@ -105,6 +107,7 @@ def run_checks(
             """CASE WHEN array_contains(checks.result, 'FAIL') THEN 'FAILED'
                     WHEN array_contains(checks.result, 'WARN') THEN 'WARNING'
                     ELSE 'SUCCESS' END AS date_status""",
+            "coverage_ratio",
         )
     )
 

@@ -1,7 +1,8 @@
 """Jobs that derive tables from the stored bars: checks, factors, adjusted prices, universe, features and readiness.
 
-Each handles any number of dates in one pass and replaces only those dates. The optional ``adjusted`` lets a caller
-that runs several of them compute the adjusted bars once, and ``roster`` replaces today's master.
+Each handles any number of dates in one pass and changes only those dates. Adjusted prices are built from the stored
+factors of the configured version, and the snapshots from the stored adjusted prices. ``roster`` replaces today's
+master.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from closebook.config import UniverseSpec
@@ -18,6 +19,7 @@ from closebook.operators import adjustment, bars, calendar, features, readiness,
 from closebook.operators.instruments import todays_roster
 from closebook.operators.preflight import sync_preflight
 from closebook.operators.relational import upsert
+from closebook.plans import staleness
 from closebook.plans.context import (
     BUILD_ADJUSTED,
     BUILD_FACTORS,
@@ -32,12 +34,14 @@ from closebook.plans.context import (
     JobRun,
     Outcome,
 )
-from closebook.session import alongside, materialize, stage
+from closebook.session import alongside, materialize
 from closebook.sources import tables
 from closebook.sources.tables import Table
 
 CHECK_KEY = ("target_date", "data_domain", "check_name", "run_id")
-WITHDRAWN_NOTE = "rerun_not_finished"
+FACTOR_KEY = (*bars.BAR_KEY, "factor_version")
+# What the screen and the features read of an adjusted bar.
+_SCREENED = (*bars.BAR_KEY, "market_code", "asset_type", "adj_close", "turnover")
 
 
 def traded_dates(context: JobContext) -> list[date]:
@@ -52,15 +56,21 @@ def accountable_dates(context: JobContext) -> list[date]:
 
 
 def adjusted_on(context: JobContext, dates: Collection[date]) -> DataFrame:
-    """The adjusted bars of the given dates, from the raw bars and events as they are stored now."""
+    """The adjusted bars that building factors and prices for the given dates would give now."""
     return _adjust(context, context.warehouse.read_slices(tables.RAW_PRICES, dates))
 
 
-def shared_bars(context: JobContext, dates: Collection[date]) -> DataFrame:
-    """What the builds need of the dates' adjusted bars, computed once and saved for a caller that runs several."""
-    prices = (f"adj_{price}" for price in adjustment.PRICES)
-    needed = (*bars.BAR_KEY, *prices, "market_code", "asset_type", "turnover", "adjustment_factor", "event_count")
-    return stage(adjusted_on(context, dates).selectExpr(*needed), "adjusted")
+def adjusted_history(context: JobContext, start: date | None, end: date | None) -> DataFrame:
+    """The adjusted bars of a range: as stored, and derived from the raw bars only where unbuilt or stale."""
+    warehouse = context.warehouse
+    raw = warehouse.read(tables.RAW_PRICES, start, end)
+    if not warehouse.exists(tables.ADJUSTED_PRICES):
+        return _adjust(context, raw).select(*_SCREENED)
+    in_version = F.col("adjustment_version") == context.settings.adjustment.factor_version
+    stored = warehouse.read(tables.ADJUSTED_PRICES, start, end).where(in_version)
+    stale = staleness.queued(context, staleness.LOADED, staleness.EVENTS)
+    is_fresh = on_dates("trade_date", sorted(set(calendar.distinct_dates(stored)).difference(stale)))
+    return stored.where(is_fresh).select(*_SCREENED).union(_adjust(context, raw.where(~is_fresh)).select(*_SCREENED))
 
 
 def validate(
@@ -80,62 +90,76 @@ def validate(
             context.settings.validation,
         )
         checks = run.written[table] = materialize(checks)
-        keyed = checks.drop("date_status").withColumns(
+        keyed = checks.drop("date_status", "coverage_ratio").withColumns(
             {"data_domain": F.lit(validation.CHECK_DOMAIN), "run_id": F.lit(run_id).cast("bigint")}
         )
-        stored, now = warehouse.read_slices(table, dates), F.lit(context.clock())
-        merged = upsert(stored, keyed, CHECK_KEY, lambda new: new.withColumn("created_at", now))
-        warehouse.replace(table, merged, dates)
-        graded = checks.groupBy("target_date", "date_status").agg(
+        graded = checks.groupBy("target_date", "coverage_ratio", "date_status").agg(
             F.expr("max(IF(check_name = 'minimum_row_count', observed, NULL))"),
             F.expr("nullif(array_join(sort_array(collect_list(IF(result = 'PASS', NULL, check_name))), ','), '')"),
         )
-        run.outcomes = {day: Outcome(*outcome) for day, *outcome in graded.collect()}
+        with alongside(context.spark, graded.collect) as grades:
+            stored, now = warehouse.read_slices(table, dates), F.lit(context.clock())
+            merged = upsert(stored, keyed, CHECK_KEY, lambda new: new.withColumn("created_at", now))
+            warehouse.replace(table, merged, dates)
+        for day, coverage_ratio, *outcome in grades.result():
+            run.outcomes[day], run.details[day] = Outcome(*outcome), {"coverage_ratio": coverage_ratio}
     return run
 
 
-def build_factors(context: JobContext, dates: Collection[date], adjusted: DataFrame | None = None) -> JobRun:
-    """Stores one factor per traded instrument and date in the configured version, leaving other dates and versions.
+def build_factors(context: JobContext, dates: Collection[date]) -> JobRun:
+    """Upserts the factors of the configured version by instrument and date. Keys that the dates lack stay.
 
     A date whose corporate actions were not synced is built all the same, and only warns.
     """
     warehouse, version = context.warehouse, context.settings.adjustment.factor_version
     with context.booked(BUILD_FACTORS, dates) as run:
-        if adjusted is None:
-            keys = bars.traded_keys(warehouse.read_slices(tables.RAW_PRICES, dates))
-            factored = adjustment.with_factors(keys, adjustment.adjusting_events(warehouse.read(tables.EVENTS)))
-        else:
-            factored = _adjusted(context, dates, adjusted)
-        rows = adjustment.factor_rows(factored, version, context.clock())
-        preflight = sync_preflight(context.dates_frame(dates), _runs_for(context, dates))
-        with alongside(context.spark, preflight.where("NOT preflight_ready").collect) as unsynced:
-            _record(run, tables.FACTORS, warehouse.replace(tables.FACTORS, rows, dates, name=version), dates)
-        for check in unsynced.result():
-            built = run.outcomes[check.target_date]
-            if built.status == SUCCESS:
-                message = f"corporate actions are not synced: {check.preflight_status}"
-                run.outcomes[check.target_date] = Outcome(WARNING, built.row_count, message)
+        raw, events = warehouse.read_slices(tables.RAW_PRICES, dates), warehouse.read(tables.EVENTS)
+        rows = adjustment.factor_rows(adjustment.version_factors(raw, events, version), version, context.clock())
+        with alongside(context.spark, lambda: _preflights(context, dates)) as preflights:
+            written = warehouse.upsert(tables.FACTORS, rows, FACTOR_KEY)
+            totals = _record(run, tables.FACTORS, written, dates, F.expr("sum(derived_from_event_count) AS events"))
+        for day, preflight in preflights.result().items():
+            if day not in totals:
+                preflight |= {"preflight_status": "MISSING", "preflight_ready": False}
+            elif not preflight["preflight_ready"]:
+                message = f"corporate actions are not synced: {preflight['preflight_status']}"
+                run.outcomes[day] = Outcome(WARNING, run.row_count(day), message)
+            run.details[day] = {**preflight, "derived_event_count_total": totals[day].events if day in totals else 0}
     return run
 
 
-def build_adjusted(context: JobContext, dates: Collection[date], adjusted: DataFrame | None = None) -> JobRun:
-    """Stores the adjusted prices of the given dates."""
-    table = tables.ADJUSTED_PRICES
+def build_adjusted(context: JobContext, dates: Collection[date], *, from_events: bool = False) -> JobRun:
+    """Stores the dates' prices, adjusted with the stored factors of the configured version.
+
+    A date without any such factor gets no rows and fails. With ``from_events`` the version's factors are worked out in
+    the same pass instead, for callers that keep no factor table.
+    """
+    warehouse, table, version = context.warehouse, tables.ADJUSTED_PRICES, context.settings.adjustment.factor_version
     with context.booked(BUILD_ADJUSTED, dates) as run:
-        version = context.settings.adjustment.factor_version
-        rows = adjustment.adjusted_rows(_adjusted(context, dates, adjusted), version, context.clock())
-        _record(run, table, context.warehouse.replace(table, rows, dates), dates)
+        if from_events:
+            adjusted = adjusted_on(context, dates)
+        else:
+            factors = warehouse.read_slices(tables.FACTORS, dates, name=version)
+            adjusted = adjustment.adjusted_by(warehouse.read_slices(tables.RAW_PRICES, dates), factors)
+        _store(context, run, table, adjustment.adjusted_rows(adjusted, version, context.clock()), dates)
+        staleness.settle(context, dates, staleness.EVENTS)
     return run
 
 
 def build_universe(
     context: JobContext, dates: Collection[date], adjusted: DataFrame | None = None, roster: DataFrame | None = None
 ) -> JobRun:
-    """Stores the configured universe's snapshots of the given dates, excluded rows included."""
-    table, spec = tables.UNIVERSE, context.settings.universe
+    """Stores the configured universe's snapshots of the given dates, excluded rows included.
+
+    ``adjusted`` is the bars to screen; by default :func:`adjusted_history`.
+    """
+    spec = context.settings.universe
     with context.booked(BUILD_UNIVERSE, dates) as run:
-        rows = universe.universe_snapshots(_adjusted(context, dates, adjusted), _roster(context, roster), spec)
-        _record(run, table, context.warehouse.replace(table, rows, dates, name=spec.name), dates)
+        if adjusted is None:
+            adjusted = adjusted_history(context, min(dates, default=None), max(dates, default=None))
+        candidates = adjusted.where(on_dates("trade_date", dates))
+        rows = universe.universe_snapshots(candidates, _roster(context, roster), spec)
+        _store(context, run, tables.UNIVERSE, rows, dates, spec.name)
     return run
 
 
@@ -152,15 +176,14 @@ def build_features(
 ) -> JobRun:
     """Stores the feature snapshots of the given dates.
 
-    ``history`` is the adjusted bars to look back on; by default those of the months that the dates need. Members come
-    from the stored universe with ``from_snapshots``; otherwise the screen is applied in the same pass, saving a join.
+    ``history`` is the adjusted bars to look back on; by default :func:`adjusted_history`. Members come from the stored
+    universe with ``from_snapshots``; otherwise the screen is applied in the same pass, saving a join.
     """
     warehouse, settings, spec = context.warehouse, context.settings, context.settings.features
-    table = tables.feature_table(spec)
     span = (features.history_start(min(dates), spec), max(dates)) if dates else (None, None)
     with context.booked(BUILD_FEATURES, dates) as run:
         if history is None:
-            history = _adjust(context, warehouse.read(tables.RAW_PRICES, *span))
+            history = adjusted_history(context, *span)
         if from_snapshots:
             snapshots = warehouse.read_slices(tables.UNIVERSE, dates, name=settings.universe.name)
             members = features.snapshot_features(history, snapshots, spec)
@@ -168,10 +191,17 @@ def build_features(
             members = features.member_features(history, warehouse.read(tables.INSTRUMENTS), settings.universe, spec)
         wanted = members.where(on_dates("snapshot_date", dates)).withColumn("feature_set_name", F.lit(spec.name))
         rows = features.with_relative_strength(wanted, warehouse.read(tables.INDEX_BARS, *span), spec)
-        _record(run, table, warehouse.replace(table, rows, dates, name=spec.name), dates)
+        _store(context, run, tables.feature_table(spec), rows, dates, spec.name)
     return run
 
 
+def build_snapshots(context: JobContext, dates: Collection[date], adjusted: DataFrame | None = None) -> None:
+    """Stores the universe of the dates, and then the features of its stored members."""
+    with context.batch("rebuild"):
+        build_universe(context, dates, adjusted)
+        build_features(context, dates, adjusted, from_snapshots=True)
+
+
 def stored_outputs(context: JobContext, dates: Collection[date]) -> readiness.Outputs:
     """What the daily jobs have stored for the dates. A table that was never written is empty."""
     read, spec = context.warehouse.read_slices, context.settings.features
@@ -203,7 +233,7 @@ def update_readiness(
     outputs: readiness.Outputs | None = None,
 ) -> JobRun:
     """Grades the dates, by default on the stored outputs, and replaces their readiness rows. Unready dates warn."""
-    warehouse, table = context.warehouse, tables.READINESS
+    warehouse, table, require_sync = context.warehouse, tables.READINESS, context.settings.adjustment.require_sync
     with context.booked(UPDATE_READINESS, dates) as run:
         graded = readiness.grade_dates(
             context.dates_frame(dates),
@@ -211,43 +241,48 @@ def update_readiness(
             roster=_roster(context, roster),
             raw=warehouse.read_slices(tables.RAW_PRICES, dates),
             outputs=outputs or stored_outputs(context, dates),
-            ledger=_runs_for(context, dates),
-            require_sync=context.settings.adjustment.require_sync,
+            ledger=warehouse.read_slices(tables.LEDGER, dates),
+            require_sync=require_sync,
         )
-        run.written[table] = warehouse.replace(table, graded.withColumn("updated_at", F.lit(context.clock())), dates)
-        for row in run.written[table].collect():
+        with alongside(context.spark, lambda: _preflights(context, dates, require_sync)) as preflights:
+            written = warehouse.replace(table, graded.withColumn("updated_at", F.lit(context.clock())), dates)
+        run.written[table], run.details = written, preflights.result()
+        for row in written.collect():
             unready = Outcome(WARNING, 1, row.status_note)
             run.outcomes[row.trade_date] = Outcome(SUCCESS, 1) if row.research_ready else unready
     return run
 
 
-def withdraw_readiness(context: JobContext, dates: Collection[date]) -> None:
-    """Marks ready dates as not ready before their data is touched, so a run that breaks off leaves none ready."""
-    ready = context.warehouse.read_slices(tables.READINESS, dates).where("research_ready")
-    changes = {"research_ready": False, "status_note": WITHDRAWN_NOTE, "updated_at": context.clock()}
-    withdrawn = ready.withColumns({name: F.lit(value) for name, value in changes.items()})
-    context.warehouse.replace(tables.READINESS, withdrawn, [row.trade_date for row in ready.collect()])
-
-
 def _roster(context: JobContext, roster: DataFrame | None) -> DataFrame:
     return todays_roster(context.warehouse.read(tables.INSTRUMENTS)) if roster is None else roster
 
 
-def _runs_for(context: JobContext, dates: Collection[date]) -> DataFrame:
-    return context.warehouse.read(tables.LEDGER).where(on_dates("target_date", dates))
+def _preflights(context: JobContext, dates: Collection[date], required: bool = True) -> dict[date, dict]:
+    """Each date's sync preflight from the stored ledger, as it goes into a result's metadata."""
+    ledger = context.warehouse.read_slices(tables.LEDGER, dates)
+    checks = sync_preflight(context.dates_frame(dates), ledger, required).drop("ingest_run_id")
+    return {row[0]: row.asDict() for row in checks.withColumnRenamed("target_date", "preflight_target_date").collect()}
 
 
 def _adjust(context: JobContext, raw: DataFrame) -> DataFrame:
-    return adjustment.adjusted_bars(raw, context.warehouse.read(tables.EVENTS), through="turnover")
+    events, version = context.warehouse.read(tables.EVENTS), context.settings.adjustment.factor_version
+    if version != adjustment.AS_KNOWN_VERSION:
+        return adjustment.adjusted_bars(raw, events, through="turnover")
+    known = adjustment.factors_as_known(raw, events)
+    return adjustment.adjusted_by(raw, adjustment.factor_rows(known, version, context.clock()))
 
 
-def _adjusted(context: JobContext, dates: Collection[date], adjusted: DataFrame | None) -> DataFrame:
-    return adjusted_on(context, dates) if adjusted is None else adjusted.where(on_dates("trade_date", dates))
+def _store(
+    context: JobContext, run: JobRun, table: Table, rows: DataFrame, dates: Collection[date], name: str | None = None
+) -> None:
+    built = _record(run, table, context.warehouse.replace(table, rows, dates, name=name), dates)
+    run.artifacts = context.artifacts(table, {day: [day] if day in built else [] for day in dates}, name)
 
 
-def _record(run: JobRun, table: Table, written: DataFrame, dates: Collection[date]) -> None:
-    """Counts what reached the store. A date without rows has failed."""
+def _record(run: JobRun, table: Table, written: DataFrame, dates: Collection[date], *more: Column) -> dict[date, Row]:
+    """Counts what reached the store, and returns each date's count and ``more``. A date without rows has failed."""
     run.written[table] = written
-    counts = dict(written.groupBy(table.sliced_by).count().collect())
-    for day in dates:
-        run.outcomes[day] = Outcome(SUCCESS, counts[day]) if day in counts else Outcome(FAILED, 0, "no rows to build")
+    totals = {row[0]: row for row in written.groupBy(table.sliced_by).agg(F.count("*").alias("rows"), *more).collect()}
+    failure = Outcome(FAILED, 0, "no rows to build")
+    run.outcomes = {day: Outcome(SUCCESS, totals[day].rows) if day in totals else failure for day in dates}
+    return totals

@@ -24,7 +24,7 @@ from closebook.functions.dates import checked_range, days_between, to_trade_date
 from closebook.operators import adjustment, bars, instruments, readiness, universe, validation
 from closebook.operators.ledger import latest_runs
 from closebook.operators.relational import union_all
-from closebook.plans import builds
+from closebook.plans import staleness
 from closebook.plans.context import FAILED, UPDATE_READINESS, JobContext, Outcome
 from closebook.plans.daily import DAILY_FEEDS, DAILY_JOBS, DailyFeeds, Steps, run_steps, step_report
 from closebook.session import local_frame, materialize
@@ -69,22 +69,25 @@ def catch_up(
     """
     listed = None if dates is None else sorted({to_trade_date(day) for day in dates})
     request = repr((*checked_range(start, end), listed, context.settings.catchup))
-    plan = _unfinished_plan(context, request)
-    if plan:
-        feeds, finished = DailyFeeds(context, plan.dates), _finished_steps(context, plan)
-    else:
-        due = dates_to_run(context, start, end) if listed is None else listed
-        if not due:
-            return step_report(context.spark, {})
-        feeds, finished = DailyFeeds(context, due), {}
-        plan = _store_plan(context, request, feeds, due)
-
-    builds.withdraw_readiness(context, [day for day in plan.dates if (day, UPDATE_READINESS) not in finished])
     steps: Steps = {}
-    for batch in plan.batches:
-        steps |= run_steps(context, feeds, batch, context.warehouse.read(PLAN_INSTRUMENTS), finished)
-        if any(outcome.status == FAILED for outcome in steps.values()):
-            break
+    with context.batch("catchup") as journal:
+        plan = _unfinished_plan(context, request)
+        if plan:
+            feeds, finished = DailyFeeds(context, plan.dates), _finished_steps(context, plan)
+        else:
+            due = dates_to_run(context, start, end) if listed is None else listed
+            if not due:
+                return step_report(context.spark, steps)
+            feeds, finished = DailyFeeds(context, due), {}
+            plan = _store_plan(context, request, feeds, due, journal.next_run_id)
+
+        staleness.withdraw_readiness(context, [day for day in plan.dates if (day, UPDATE_READINESS) not in finished])
+        for batch in plan.batches:
+            steps |= run_steps(context, feeds, batch, context.warehouse.read(PLAN_INSTRUMENTS), finished)
+            if any(outcome.status == FAILED for outcome in steps.values()):
+                break
+        # The plan may go only once the last step's end is in the ledger.
+        journal.flush()
     context.warehouse.clear(PLAN, plan.dates)
     return step_report(context.spark, steps)
 
@@ -104,7 +107,7 @@ def dates_to_run(context: JobContext, start: date | str | None = None, end: date
         except (PySparkException, Py4JJavaError) as error:
             problem = str(error)
         else:
-            state = read(tables.READINESS, first, last), read(tables.LEDGER)
+            state = read(tables.READINESS, first, last), read(tables.LEDGER, first, last)
             due = readiness.catchup_dates(calendar, *state, first, last, context.settings.catchup)
             return sorted(row.trade_date for row in due.selectExpr("trade_date").collect())
     log.warning("Catching up on all weekdays, as the calendar cannot be read: %s", problem)
@@ -149,12 +152,12 @@ def _outlook(context: JobContext, feeds: DailyFeeds, dates: Sequence[date], rost
     )
 
 
-def _store_plan(context: JobContext, request: str, feeds: DailyFeeds, dates: Sequence[date]) -> _Plan:
+def _store_plan(context: JobContext, request: str, feeds: DailyFeeds, dates: Sequence[date], run_id: int) -> _Plan:
     warehouse = context.warehouse
     master = warehouse.read(tables.INSTRUMENTS)
     history = instruments.master_history(master, feeds[INSTRUMENT_FEED].clean_records())
     roster = instruments.dated_roster(warehouse.overwrite(PLAN_INSTRUMENTS, history), master)
-    plan = _Plan(cut_into_batches(context, feeds, dates, roster), context.next_run_id())
+    plan = _Plan(cut_into_batches(context, feeds, dates, roster), run_id)
     rows = ((request, plan.first_run_id, number, day) for number, batch in enumerate(plan.batches, 1) for day in batch)
     warehouse.overwrite(PLAN, local_frame(context.spark, rows, PLAN.columns).coalesce(1))
     return plan
@@ -173,7 +176,7 @@ def _unfinished_plan(context: JobContext, request: str) -> _Plan | None:
 def _finished_steps(context: JobContext, plan: _Plan) -> Steps:
     """The plan's steps that reached a verdict. One that is still running or ended in an error has no row count."""
     jobs = {job.name: job for job in DAILY_JOBS}
-    own = context.warehouse.read(tables.LEDGER).where(
+    own = context.warehouse.read_slices(tables.LEDGER, plan.dates).where(
         f"ingest_run_id >= {plan.first_run_id} AND job_name IN {tuple(jobs)}"
     )
     return {

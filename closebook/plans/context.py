@@ -1,22 +1,24 @@
-"""What every job runs with, and how it books its runs in the ledger."""
+"""What every job runs with, and how it books its runs in the ledger and the run log."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.config import Settings
 from closebook.operators.preflight import SYNC_JOB_NAME
+from closebook.plans.journal import Journal
 from closebook.session import local_frame
-from closebook.sources.tables import LEDGER, Table
+from closebook.sources.tables import Table
 from closebook.sources.warehouse import Warehouse
 
-RUNNING, SUCCESS, WARNING, FAILED = "RUNNING", "SUCCESS", "WARNING", "FAILED"
+SUCCESS, WARNING, FAILED = "SUCCESS", "WARNING", "FAILED"
 
 
 class Job(NamedTuple):
@@ -49,11 +51,16 @@ class Outcome(NamedTuple):
 
 @dataclass
 class JobRun:
-    """One call of a job: an outcome for each of its dates, and the rows that it wrote to each table."""
+    """One call of a job: an outcome for each of its dates, and the rows that it wrote to each table.
+
+    A date's ``artifacts`` (the folders written) and ``details`` go to the run log with its outcome.
+    """
 
     job: Job
     outcomes: dict[date, Outcome] = field(default_factory=dict)
     written: dict[Table, DataFrame] = field(default_factory=dict)
+    artifacts: dict[date, list[str]] = field(default_factory=dict)
+    details: dict[date, dict] = field(default_factory=dict)
 
     @property
     def failed_dates(self) -> list[date]:
@@ -76,6 +83,7 @@ class JobContext:
     """The warehouse, settings and clock of a run.
 
     ``on_start`` is called with each job and its dates once they are booked as running, for progress reports.
+    Within a stream, ``micro_batch`` names the batch at hand, the same way when it is replayed.
     """
 
     warehouse: Warehouse
@@ -83,7 +91,8 @@ class JobContext:
     clock: Callable[[], datetime] = lambda: datetime.now(UTC)
     attempt_no: int = 1
     on_start: Callable[[Job, list[date]], None] | None = None
-    _next_id_at_version: dict[int, int] = field(default_factory=dict, init=False, repr=False)
+    micro_batch: str | None = None
+    _journal: Journal | None = field(default=None, init=False, repr=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -93,13 +102,43 @@ class JobContext:
         """The dates as a ``trade_date`` column."""
         return local_frame(self.spark, ((day,) for day in dates), {"trade_date": "date"})
 
-    def next_run_id(self) -> int:
-        """The id that the next run will get. The ledger is scanned only if something else wrote to it last."""
-        version = self.warehouse.version(LEDGER)
-        if version not in self._next_id_at_version:
-            highest = self.warehouse.read(LEDGER).selectExpr("max(ingest_run_id)").first()[0]
-            self._next_id_at_version = {version: (highest or 0) + 1}
-        return self._next_id_at_version[version]
+    def overriding(self, **sections: Mapping[str, object]) -> JobContext:
+        """This context with some other settings. Its runs form batches of their own."""
+        return replace(self, settings=self.settings.overriding(sections))
+
+    def artifacts(
+        self, table: Table, written: Mapping[date, Collection[date]], name: str | None = None
+    ) -> dict[date, list[str]]:
+        """For each date of a run, the folders of the dates that it has ``written``."""
+
+        @cache
+        def folders(day: date) -> list[str]:
+            return self.warehouse.folders(table, [day], name=name)
+
+        def folders_of(day: date) -> list[str]:
+            return folders(day.replace(day=1) if "month" in table.folders else day)
+
+        return {own: sorted({path for day in days for path in folders_of(day)}) for own, days in written.items()}
+
+    @contextmanager
+    def batch(self, run_mode: str) -> Iterator[Journal]:
+        """Makes the block one command call in the run log, unless it is part of one already.
+
+        Within it, the end of a job is written together with the start of the next.
+        """
+        if self._journal:
+            yield self._journal
+            return
+        self._journal = Journal(self.warehouse, run_mode)
+        try:
+            yield self._journal
+        except Exception:
+            self._journal.flush()
+            raise
+        else:
+            self._journal.flush()
+        finally:
+            self._journal = None
 
     @contextmanager
     def booked(self, job: Job, dates: Collection[date]) -> Iterator[JobRun]:
@@ -107,26 +146,21 @@ class JobContext:
 
         An exception closes the runs as ``FAILED`` and goes on. If the process is stopped, they stay ``RUNNING``.
         """
-        days = sorted(set(dates))
-        first_id, started = self.next_run_id(), self.clock()
-        ids = range(first_id, first_id + len(days))
-
-        def book(outcomes: dict[date, Outcome], finished: datetime | None) -> None:
-            rows = [
-                (run_id, job.name, job.domain, day, status, self.attempt_no, started, finished, count, message, started)
-                for run_id, day, (status, count, message) in zip(ids, days, (outcomes[day] for day in days))
-            ]
-            next_id = max(self.next_run_id(), ids.stop)
-            self.warehouse.replace(LEDGER, local_frame(self.spark, rows, LEDGER.columns).coalesce(1), ids)
-            self._next_id_at_version = {self.warehouse.version(LEDGER): next_id}
-
-        book(dict.fromkeys(days, Outcome(RUNNING)), None)
-        run = JobRun(job)
-        try:
-            if self.on_start:
-                self.on_start(job, days)
-            yield run
-        except Exception as error:
-            book(dict.fromkeys(days, Outcome(FAILED, None, str(error))), self.clock())
-            raise
-        book(run.outcomes, self.clock())
+        run, days = JobRun(job), sorted(set(dates))
+        identity = {"job_name": job.name, "data_domain": job.domain, "attempt_no": self.attempt_no}
+        with self.batch("manual") as journal:
+            opened = {day: journal.start(self.clock(), target_date=day, **identity) for day in days}
+            journal.flush()
+
+            def close(outcomes: Mapping[date, Outcome]) -> None:
+                for day, row in opened.items():
+                    journal.finish(row, self.clock(), outcomes[day], run.artifacts.get(day), run.details.get(day, {}))
+
+            try:
+                if self.on_start:
+                    self.on_start(job, days)
+                yield run
+            except Exception as error:
+                close(dict.fromkeys(days, Outcome(FAILED, None, str(error))))
+                raise
+            close(run.outcomes)

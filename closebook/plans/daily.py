@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.functions.dates import to_trade_date
 from closebook.operators.instruments import dated_roster, todays_roster
-from closebook.plans import builds, loads
+from closebook.plans import builds, loads, staleness
 from closebook.plans.context import (
     BUILD_ADJUSTED,
     BUILD_FACTORS,
@@ -78,9 +78,15 @@ class DailyFeeds:
 
 def run_date(context: JobContext, target_date: date | str) -> DataFrame:
     """Runs the ten steps for one date and reports each. Nothing runs after a failed step; running again is safe."""
-    dates = [to_trade_date(target_date)]
-    builds.withdraw_readiness(context, dates)
-    return step_report(context.spark, run_steps(context, DailyFeeds(context, dates), dates))
+    day = to_trade_date(target_date)
+    with context.batch("manual"):
+        return step_report(context.spark, run_alone(context, DailyFeeds(context, [day]), day))
+
+
+def run_alone(context: JobContext, feeds: DailyFeeds, day: date) -> Steps:
+    """Withdraws one date's readiness and runs its steps with today's master."""
+    staleness.withdraw_readiness(context, [day])
+    return run_steps(context, feeds, [day])
 
 
 def run_steps(
@@ -103,10 +109,6 @@ def run_steps(
             return todays_roster(master)
         return materialize(dated_roster(instrument_history, master))
 
-    @cache
-    def adjusted() -> DataFrame:
-        return builds.shared_bars(context, dates)
-
     def sync_calendar(days: list[date]) -> JobRun:
         if context.settings.calendar.weekday_rule:
             return loads.refresh_weekday_calendar(context, days)
@@ -115,12 +117,12 @@ def run_steps(
     work: dict[Job, Callable[[list[date]], JobRun]] = {
         SYNC_CALENDAR: sync_calendar,
         SYNC_INSTRUMENTS: lambda days: loads.sync_instruments(context, feeds[INSTRUMENT_FEED].only(days)),
-        INGEST_PRICES: lambda days: loads.ingest_prices(context, feeds[PRICE_FEED].only(days), roster()),
-        INGEST_INDEX: lambda days: loads.ingest_index(context, feeds[INDEX_FEED].only(days)),
+        INGEST_PRICES: lambda days: loads.ingest_prices(context, feeds[PRICE_FEED].only(days), roster(), days),
+        INGEST_INDEX: lambda days: loads.ingest_index(context, feeds[INDEX_FEED].only(days), days),
         VALIDATE: lambda days: builds.validate(context, days, roster()),
-        BUILD_FACTORS: lambda days: builds.build_factors(context, days, adjusted()),
-        BUILD_ADJUSTED: lambda days: builds.build_adjusted(context, days, adjusted()),
-        BUILD_UNIVERSE: lambda days: builds.build_universe(context, days, adjusted(), roster()),
+        BUILD_FACTORS: lambda days: builds.build_factors(context, days),
+        BUILD_ADJUSTED: lambda days: builds.build_adjusted(context, days),
+        BUILD_UNIVERSE: lambda days: builds.build_universe(context, days, roster=roster()),
         BUILD_FEATURES: lambda days: builds.build_features(context, days, from_snapshots=True),
         UPDATE_READINESS: lambda days: builds.update_readiness(context, days, roster()),
     }
@@ -134,6 +136,7 @@ def run_steps(
         steps.update({(day, job): known[day, job] for day in running})
         first_failure = min((day for day in running if known[day, job].status == FAILED), default=date.max)
         running = [day for day in running if day < first_failure]
+    staleness.settle(context, running, staleness.LOADED, staleness.LOOKBACK)
     return steps
 
 

@@ -9,18 +9,15 @@ from pyspark.sql import functions as F
 
 from closebook.functions.dates import days_between, on_dates
 from closebook.operators import actions, adjustment, bars, calendar, instruments
-from closebook.plans import builds, loads
+from closebook.plans import builds, loads, rebuild, staleness
 from closebook.plans.context import JobContext
-from closebook.session import concurrently, local_frame, materialize
+from closebook.session import concurrently, local_frame, materialize, stage
 from closebook.sources import tables
 from closebook.sources.feeds import ACTION_FEED
+from closebook.sources.payloads import ParsedFeed
 from closebook.sources.tables import Table
 
-AS_KNOWN_VERSION = "as_known"
 REFLECTED_EVENTS = Table("corporate_action_reflected", tables.EVENTS.schema)
-SNAPSHOT_RERUNS = Table(
-    "snapshot_rerun", "trade_date date, stale_bars bigint, noted_at timestamp", sliced_by="trade_date"
-)
 
 
 def catch_up_actions(context: JobContext, start: date | str, end: date | str) -> DataFrame:
@@ -30,7 +27,7 @@ def catch_up_actions(context: JobContext, start: date | str, end: date | str) ->
     first_unclean = min((day for day, load in parsed.loads.items() if not load.is_clean), default=date.max)
     tried = parsed.only([day for day in parsed.loads if day <= first_unclean])
     matched = instruments.match_disclosures(tried.clean_records(), warehouse.read(tables.INSTRUMENTS))
-    counts = actions.daily_sync_counts(matched, warehouse.read(tables.EVENTS))
+    counts = materialize(actions.daily_sync_counts(matched, warehouse.read(tables.EVENTS)))
 
     run = loads.sync_actions(context, tried)
     statuses = ((day, outcome.status) for day, outcome in run.outcomes.items())
@@ -51,63 +48,49 @@ def catch_up_and_restate(context: JobContext, start: date | str, end: date | str
 
     if not warehouse.exists(REFLECTED_EVENTS):
         save_reflected_events()
-    report = catch_up_actions(context, start, end)
-    restate(context, warehouse.read(REFLECTED_EVENTS))
-    save_reflected_events()
-    rerun_snapshots(context)
+    with context.batch("restate"):
+        report = catch_up_actions(context, start, end)
+        restate(context, warehouse.read(REFLECTED_EVENTS))
+        save_reflected_events()
+        rebuild.rerun_queued(context)
     return report
 
 
+def sync_and_restate(context: JobContext, parsed: ParsedFeed) -> DataFrame:
+    """Syncs all clean loads of ``parsed`` and restates the stores, which must reflect the events stored so far."""
+    adjusting = adjustment.adjusting_events(context.warehouse.read(tables.EVENTS))
+    old_events = stage(adjusting.drop("raw_payload", "event_date"), "old-events")
+    loads.sync_actions(context, parsed)
+    return restate(context, old_events)
+
+
 def restate(context: JobContext, old_events: DataFrame) -> DataFrame:
     """Brings factors and adjusted prices built from ``old_events`` in line with the stored events.
 
-    Only stale bars are recomputed, and they are returned. Dates that were never built stay empty. The others are
-    listed in ``snapshot_rerun``, as their universe and feature snapshots still show the old prices.
+    Only stale bars are recomputed, only their instruments' buckets are rewritten, and those bars are returned. Dates
+    that were never built stay empty. Every date whose snapshots read a stale bar, on the day or as history, first loses
+    its readiness and is queued for :func:`~closebook.plans.rebuild.rerun_queued`.
     """
     warehouse, now = context.warehouse, context.clock()
     version = context.settings.adjustment.factor_version
+    if version == adjustment.AS_KNOWN_VERSION:
+        raise ValueError(f"the version {version} is never restated, as it holds what was known on each day")
     raw, new_events = warehouse.read(tables.RAW_PRICES), warehouse.read(tables.EVENTS)
     stale = materialize(adjustment.stale_bars(raw, old_events, new_events))
-    stale_counts = dict(stale.groupBy("trade_date").count().collect())
+    dates = calendar.distinct_dates(stale)
+    outdated = staleness.snapshots_reading(context, dates)
+    staleness.withdraw_readiness(context, outdated)
+    staleness.enqueue(context, staleness.LOOKBACK, outdated)
 
-    def upsert(table: Table, rows: DataFrame, name: str | None) -> list[date]:
-        built = calendar.distinct_dates(warehouse.read_slices(table, stale_counts, name=name))
-        warehouse.upsert(table, rows.where(on_dates("trade_date", built)), bars.BAR_KEY, built, name=name)
-        return built
+    def upsert(table: Table, rows: DataFrame, version_column: str) -> None:
+        built = calendar.distinct_dates(warehouse.read_slices(table, dates).where(F.col(version_column) == version))
+        if built:
+            warehouse.upsert(table, rows.where(on_dates("trade_date", built)), [*bars.BAR_KEY, version_column])
 
-    _, restated = concurrently(
+    concurrently(
         context.spark,
-        lambda: upsert(tables.FACTORS, adjustment.factor_rows(stale, version, now), version),
-        lambda: upsert(tables.ADJUSTED_PRICES, adjustment.adjusted_rows(stale, version, now), None),
+        lambda: upsert(tables.FACTORS, adjustment.factor_rows(stale, version, now), "factor_version"),
+        lambda: upsert(tables.ADJUSTED_PRICES, adjustment.adjusted_rows(stale, version, now), "adjustment_version"),
     )
-    reruns = local_frame(context.spark, ((day, stale_counts[day], now) for day in restated), SNAPSHOT_RERUNS.columns)
-    warehouse.replace(SNAPSHOT_RERUNS, reruns.coalesce(1), restated)
+    staleness.settle(context, staleness.queued(context, staleness.EVENTS), staleness.EVENTS)
     return stale
-
-
-def rerun_snapshots(context: JobContext) -> list[date]:
-    """Rebuilds universe, features and readiness of the dates that a restatement listed, and takes them off the list."""
-    dates = calendar.distinct_dates(context.warehouse.read(SNAPSHOT_RERUNS))
-    if dates:
-        builds.withdraw_readiness(context, dates)
-        builds.build_universe(context, dates)
-        builds.build_features(context, dates)
-        builds.update_readiness(context, dates)
-        context.warehouse.clear(SNAPSHOT_RERUNS, dates)
-    return dates
-
-
-def build_factors_as_known(context: JobContext) -> None:
-    """Stores the factor version ``as_known``, which holds only what was known on each trade date."""
-    warehouse = context.warehouse
-    raw = warehouse.read(tables.RAW_PRICES)
-    known = adjustment.factors_as_known(raw, warehouse.read(tables.EVENTS))
-    rows = adjustment.factor_rows(known, AS_KNOWN_VERSION, context.clock())
-    warehouse.replace(tables.FACTORS, rows, calendar.distinct_dates(raw), name=AS_KNOWN_VERSION)
-
-
-def adjusted_with_version(context: JobContext, version: str) -> DataFrame:
-    """The current bars, adjusted with the stored factors of one version."""
-    current = bars.current_bars(context.warehouse.read(tables.RAW_PRICES), through="close")
-    factors = context.warehouse.read(tables.FACTORS, name=version)
-    return adjustment.apply_factors(adjustment.with_stored_factors(current, factors))

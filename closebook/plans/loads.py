@@ -6,19 +6,22 @@ wrong with it goes to the quarantine table, and its run is booked as failed.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import to_trade_date
-from closebook.operators import actions, bars, calendar, instruments
+from closebook.functions.event_types import affects_factor
+from closebook.operators import actions, bars, calendar, feed_audit, instruments
 from closebook.operators.ordering import with_new_ids
 from closebook.operators.relational import last_arrived, union_all
+from closebook.plans import staleness
 from closebook.plans.context import (
     FAILED,
     INGEST_INDEX,
@@ -127,41 +130,54 @@ def sync_instruments(context: JobContext, parsed: ParsedFeed) -> JobRun:
             rows = dependants[table](warehouse.read(table), records, master, now)
             run.written[table] = warehouse.overwrite(table, rows, notes=MERGE_NOTES)
 
-        concurrently(context.spark, *(partial(store, table) for table in dependants))
+        count_funds = records.where("is_etf").groupBy("request_date").count().collect
+        funds = dict(concurrently(context.spark, count_funds, *(partial(store, table) for table in dependants))[0])
         run.outcomes = _load_outcomes(parsed, if_empty=WARNING)
+        run.details = {day: {"etf_count": funds.get(day, 0)} for day in parsed.clean_dates}
     return run
 
 
-def ingest_prices(context: JobContext, parsed: ParsedFeed, roster: DataFrame | None = None) -> JobRun:
+def ingest_prices(
+    context: JobContext, parsed: ParsedFeed, roster: DataFrame | None = None, rebuilding: Collection[date] = ()
+) -> JobRun:
     """Maps price records to active instruments and replaces every date that gets a bar, in all markets.
 
     Records are mapped with today's master unless a ``roster`` is given. An unmapped record warns; no bar at all fails.
+    Dates that the new bars outdate lose their readiness and are queued, unless the caller is ``rebuilding`` them.
     """
-    warehouse = context.warehouse
     with _loading(context, INGEST_PRICES, parsed) as run:
         if roster is None:
-            roster = instruments.todays_roster(warehouse.read(tables.INSTRUMENTS))
+            roster = instruments.todays_roster(context.warehouse.read(tables.INSTRUMENTS))
         matched = materialize(instruments.match_price_records(parsed.clean_records(), roster))
-        bar_dates = F.expr("collect_set(IF(instrument_id IS NULL, NULL, trade_date)) AS bar_dates")
-        counts = _set_unmapped_aside(context, parsed, matched, bar_dates)
-        loaded = {day for load in counts.values() for day in load.bar_dates}
-        new_bars = bars.price_bars_from(matched, context.clock())
-        run.written[tables.RAW_PRICES] = warehouse.replace(tables.RAW_PRICES, new_bars, loaded)
+        mapped = matched.where("instrument_id IS NOT NULL")
+        new_bars = bars.price_bars_from(mapped, context.clock())
+        _, counts, sample = concurrently(
+            context.spark,
+            lambda: _replace_bars(context, run, parsed, tables.RAW_PRICES, mapped, new_bars, rebuilding),
+            lambda: _set_unmapped_aside(context, parsed, matched),
+            feed_audit.unmapped_sample(matched).collect,
+        )
+        first_keys = defaultdict(list)
+        for row in sorted(sample):
+            first_keys[row.request_date].append("|".join(row[name] for name in instruments.INSTRUMENT_KEY))
 
         def grade(day: date) -> Outcome:
             load = counts[day]
-            return _mapping_outcome(FAILED if not load.mapped else WARNING if load.unmapped else SUCCESS, load)
+            status = FAILED if not load.mapped else WARNING if load.unmapped else SUCCESS
+            return _mapping_outcome(status, load, first_keys[day])
 
         run.outcomes = _load_outcomes(parsed, if_empty=FAILED, grade=grade)
+        for day in parsed.clean_dates:
+            run.details[day]["unmapped_keys"] = first_keys[day]
     return run
 
 
-def ingest_index(context: JobContext, parsed: ParsedFeed) -> JobRun:
-    """Replaces every date that gets an index bar, in all families. An empty load fails."""
+def ingest_index(context: JobContext, parsed: ParsedFeed, rebuilding: Collection[date] = ()) -> JobRun:
+    """Replaces every date that gets an index bar, in all families, like :func:`ingest_prices`. An empty load fails."""
     with _loading(context, INGEST_INDEX, parsed) as run:
-        new_bars = bars.index_bars_from(parsed.clean_records(), context.clock())
-        loaded = calendar.distinct_dates(new_bars)
-        run.written[tables.INDEX_BARS] = context.warehouse.replace(tables.INDEX_BARS, new_bars, loaded)
+        records = parsed.clean_records()
+        new_bars = bars.index_bars_from(records, context.clock())
+        _replace_bars(context, run, parsed, tables.INDEX_BARS, records, new_bars, rebuilding)
         run.outcomes = _load_outcomes(parsed, if_empty=FAILED)
     return run
 
@@ -170,9 +186,14 @@ def sync_actions(context: JobContext, parsed: ParsedFeed) -> JobRun:
     """Maps and classifies disclosures and upserts them into the event table. A day without events only warns."""
     with _loading(context, SYNC_ACTIONS, parsed) as run:
         master = context.warehouse.read(tables.INSTRUMENTS)
-        matched = materialize(instruments.match_disclosures(parsed.clean_records(), master))
-        counts = _set_unmapped_aside(context, parsed, matched)
-        run.written[tables.EVENTS] = store_events(context, actions.disclosed_events(matched))
+        matched = instruments.match_disclosures(parsed.clean_records(), master)
+        # The counts need every record but not its JSON, and the merge needs the JSON of only the last of each key.
+        latest = last_arrived(actions.disclosed_events(matched), actions.EVENT_KEY)
+        counts, run.written[tables.EVENTS] = concurrently(
+            context.spark,
+            lambda: _set_unmapped_aside(context, parsed, materialize(matched.drop("record"))),
+            lambda: store_events(context, materialize(latest)),
+        )
 
         def grade(day: date) -> Outcome:
             return _mapping_outcome(SUCCESS if counts[day].mapped else WARNING, counts[day])
@@ -182,8 +203,16 @@ def sync_actions(context: JobContext, parsed: ParsedFeed) -> JobRun:
 
 
 def store_events(context: JobContext, disclosed: DataFrame) -> DataFrame:
-    """Upserts disclosed events. The announce date is part of the key, so only the dates sent are rewritten."""
+    """Upserts disclosed events. The announce date is part of the key, so only the months sent are rewritten.
+
+    Stored adjusted prices that these events may outdate are queued first, and are not trusted until they are restated.
+    """
     warehouse = context.warehouse
+    if warehouse.exists(tables.ADJUSTED_PRICES):
+        moving = actions.dated_events(disclosed).where(affects_factor("event_type"))
+        if earliest := moving.selectExpr("min(event_date)").first()[0]:
+            built = staleness.stored_dates(context, earliest, tables.ADJUSTED_PRICES)
+            staleness.enqueue(context, staleness.EVENTS, built)
     announced = calendar.distinct_dates(disclosed, "announce_date")
     stored = warehouse.read_slices(tables.EVENTS, announced)
     merged = actions.merge_events(stored, disclosed, context.clock(), taken_ids=warehouse.read(tables.EVENTS))
@@ -197,16 +226,38 @@ def _loading(context: JobContext, job: Job, parsed: ParsedFeed) -> Iterator[JobR
         yield run
 
 
+def _replace_bars(
+    context: JobContext,
+    run: JobRun,
+    parsed: ParsedFeed,
+    table: Table,
+    records: DataFrame,
+    new_bars: DataFrame,
+    rebuilding: Collection[date],
+) -> None:
+    """Stores the ``new_bars`` made from ``records``, and notes each load's folders and bars per market or family."""
+    dates, groups = defaultdict(set), defaultdict(Counter)
+    for load, day, group, rows in records.groupBy("request_date", "trade_date", table.folders[0]).count().collect():
+        dates[load].add(day)
+        groups[load][group] += rows
+    loaded = set().union(*dates.values())
+    staleness.before_reload(context, loaded, rebuilding)
+    run.written[table] = context.warehouse.replace(table, new_bars, loaded)
+    run.artifacts = context.artifacts(table, {load: dates[load] for load in parsed.clean_dates})
+    for load in parsed.clean_dates:
+        run.details[load] = {"group_counts": [f"{group}={rows}" for group, rows in sorted(groups[load].items())]}
+
+
 def _store_weekdays(context: JobContext, days: DataFrame) -> DataFrame:
     stored = context.warehouse.read(tables.CALENDAR)
     merged = calendar.merge_calendar(stored, calendar.weekday_calendar(days), context.clock())
     return context.warehouse.overwrite(tables.CALENDAR, calendar.relink(merged), notes=MERGE_NOTES)
 
 
-def _set_unmapped_aside(context: JobContext, parsed: ParsedFeed, matched: DataFrame, *more: Column) -> dict[date, Row]:
+def _set_unmapped_aside(context: JobContext, parsed: ParsedFeed, matched: DataFrame) -> dict[date, Row]:
     """Stores the records without an instrument, and returns each load's ``mapped`` and ``unmapped`` counts."""
     counted = matched.groupBy("request_date").agg(
-        F.expr("count(instrument_id) AS mapped"), F.expr("count_if(instrument_id IS NULL) AS unmapped"), *more
+        F.expr("count(instrument_id) AS mapped"), F.expr("count_if(instrument_id IS NULL) AS unmapped")
     )
     counts = {row.request_date: row for row in counted.collect()}
     table, api_name = tables.UNMAPPED_RECORDS, parsed.feed.api_name
@@ -217,8 +268,10 @@ def _set_unmapped_aside(context: JobContext, parsed: ParsedFeed, matched: DataFr
     return counts
 
 
-def _mapping_outcome(status: str, load: Row) -> Outcome:
-    return Outcome(status, load.mapped, f"{load.unmapped} records map to no instrument" if load.unmapped else None)
+def _mapping_outcome(status: str, load: Row, first_keys: Collection[str] = ()) -> Outcome:
+    named = f", first {', '.join(first_keys)}" if first_keys else ""
+    message = f"{load.unmapped} records map to no instrument{named}"
+    return Outcome(status, load.mapped, message if load.unmapped else None)
 
 
 def _load_outcomes(

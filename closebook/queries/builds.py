@@ -32,7 +32,8 @@ def build_price_adjustment_factor(spark: SparkSession, data_dir: str) -> DataFra
 def build_daily_price_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current bar with its prices adjusted for splits and share issues."""
     context = sandbox(spark, data_dir)
-    return builds.build_adjusted(context, builds.traded_dates(context)).written[tables.ADJUSTED_PRICES].drop("built_at")
+    run = builds.build_adjusted(context, builds.traded_dates(context), from_events=True)
+    return run.written[tables.ADJUSTED_PRICES].drop("built_at", "market_code", "turnover")
 
 
 def build_universe_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,12 +16,15 @@ from closebook.queries import (
     operations,
     quality,
     research,
+    restatements,
     runs,
     streams,
     universe,
 )
 
-_MODULES = (loads, builds, runs, feeds, instruments, operations, quality, universe, research, models, streams)
+_MODULES = (
+    loads, builds, runs, restatements, feeds, instruments, operations, quality, universe, research, models, streams
+)
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.functions.dates import to_trade_date
 from closebook.operators import actions, adjustment, bars, instruments, lineage
 from closebook.operators.relational import lookup
-from closebook.plans import disclosures
+from closebook.plans import builds
 from closebook.queries import inputs
 from closebook.queries.inputs import read
 from closebook.sources.feeds import INSTRUMENT_FEED
-from closebook.sources.tables import EVENTS, INSTRUMENTS, RAW_PRICES
+from closebook.sources.tables import EVENTS, FACTORS, INSTRUMENTS, RAW_PRICES
 
 
 def active_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +61,11 @@ def factor_event_trail(spark: SparkSession, data_dir: str, *, cut_off: date | st
 
 def adjust_with_known_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closes adjusted with a stored factor version that holds only what was known on each trade date."""
-    context = inputs.sandbox(spark, data_dir)
-    disclosures.build_factors_as_known(context)
-    bars = disclosures.adjusted_with_version(context, disclosures.AS_KNOWN_VERSION)
-    return bars.selectExpr("trade_date", "instrument_id", "adjustment_factor", "factor_missing", "adj_close")
+    version = adjustment.AS_KNOWN_VERSION
+    context = inputs.sandbox(spark, data_dir).overriding(adjustment={"factor_version": version})
+    builds.build_factors(context, builds.traded_dates(context))
+    adjusted = adjustment.adjusted_by(context.warehouse.read(RAW_PRICES), context.warehouse.read(FACTORS, name=version))
+    return adjusted.selectExpr("trade_date", "instrument_id", "adjustment_factor", "factor_missing", "adj_close")
 
 
 def backward_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,17 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from closebook.functions.numbers import NEGLIGIBLE
-from closebook.plans import builds, catchup, daily, disclosures, loads, rebuild
+from closebook.operators import ledger
+from closebook.operators.adjustment import factor_values
+from closebook.operators.instruments import INSTRUMENT_KEY
+from closebook.plans import builds, catchup, daily, disclosures, loads, rebuild, repairs
 from closebook.plans.context import BUILD_FEATURES, Job, JobContext
 from closebook.queries.inputs import sandbox
-from closebook.session import alongside
+from closebook.session import local_frame
 from closebook.sources import tables
-from closebook.sources.feeds import ACTION_FEED
+from closebook.sources.feeds import INSTRUMENT_FEED, PRICE_FEED
 from closebook.sources.warehouse import Warehouse
 
 
@@ -64,22 +67,36 @@ def corporate_action_catchup(
     return disclosures.catch_up_actions(sandbox(spark, data_dir), start, end)
 
 
-def restate_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Builds factors and adjusted prices, syncs the disclosures, and returns the bars that had to be restated."""
+def record_job_results(
+    spark: SparkSession, data_dir: str, *, start: date | str = "2025-05-26", end: date | str = "2025-06-30"
+) -> DataFrame:
+    """Runs a catch-up and returns the result that each of its steps left in the run log."""
+    context = sandbox(spark, data_dir)
+    with context.batch("catchup") as journal:
+        catchup.catch_up(context, start, end)
+    return ledger.job_results(context.warehouse.read(tables.RUN_LOG).where(F.col("batch_id") == journal.batch_id))
+
+
+def repair_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lands the corrections of every unclean load, reruns its date, and reports what is still wrong with it."""
+    return repairs.repair_failed_loads(sandbox(spark, data_dir))
+
+
+def disclosures_to_factors(
+    spark: SparkSession, data_dir: str, *, start: date | str = "2025-06-01", end: date | str = "2025-06-30"
+) -> DataFrame:
+    """Syncs instruments and a range of disclosures, loads the prices, and returns all factors with their preflight."""
     context = sandbox(spark, data_dir)
-    dates, old_events = builds.traded_dates(context), context.warehouse.read(tables.EVENTS)
-    with alongside(spark, lambda: loads.parse_feed(context, ACTION_FEED)) as parsed:
-        adjusted = builds.shared_bars(context, dates)
-        builds.build_factors(context, dates, adjusted)
-        builds.build_adjusted(context, dates, adjusted)
-    loads.sync_actions(context, parsed.result())
-    noticeable = f"abs(adjustment_factor - old_factor) > {NEGLIGIBLE} OR event_count <> old_event_count"
-    return disclosures.restate(context, old_events).where(noticeable).selectExpr(
-        "instrument_id",
-        "trade_date",
-        "old_factor",
-        "adjustment_factor AS new_factor",
-        "old_event_count",
-        "event_count AS new_event_count",
-        "adj_close AS new_adj_close",
+    with context.batch("manual"):
+        loads.sync_instruments(context, loads.parse_feed(context, INSTRUMENT_FEED))
+        disclosures.catch_up_actions(context, start, end)
+        loads.ingest_prices(context, loads.parse_feed(context, PRICE_FEED))
+        run = builds.build_factors(context, builds.traded_dates(context))
+    results = ((day, outcome.status, run.details[day]["preflight_status"]) for day, outcome in run.outcomes.items())
+    statuses = local_frame(spark, results, {"trade_date": "date", "run_status": "string", "preflight_status": "string"})
+    factors = factor_values(context.warehouse.read(tables.FACTORS, name=context.settings.adjustment.factor_version))
+    return (
+        factors.join(context.warehouse.read(tables.INSTRUMENTS), "instrument_id")
+        .join(F.broadcast(statuses), "trade_date")
+        .select(*INSTRUMENT_KEY, "trade_date", "cumulative_factor", "derived_from_event_count", *statuses.columns[1:])
     )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.config import FeatureSpec, UniverseSpec
-from closebook.operators import adjustment, features, universe
+from closebook.operators import features, universe
 from closebook.plans import builds
 from closebook.queries import inputs
 from closebook.queries.inputs import read
-from closebook.sources.tables import ADJUSTED_PRICES, INDEX_BARS, RAW_PRICES
+from closebook.sources.tables import ADJUSTED_PRICES, INDEX_BARS
 
 STOCKS_ONLY = UniverseSpec(name="core_equity", include_etf=False)
 POINT_IN_TIME = UniverseSpec(name="point_in_time_equity_etf")
@@ -33,9 +33,8 @@ def universe_exclusion_counts(spark: SparkSession, data_dir: str, *, spec: Unive
 def universe_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the adjusted prices, and shows the price and turnover on which each active instrument is screened."""
     context = inputs.sandbox(spark, data_dir)
-    stored = builds.build_adjusted(context, builds.traded_dates(context)).written[ADJUSTED_PRICES]
-    bars = adjustment.rejoin_raw(stored, context.warehouse.read(RAW_PRICES))
-    return universe.universe_snapshots(bars, inputs.roster(spark, data_dir)).selectExpr(
+    stored = builds.build_adjusted(context, builds.traded_dates(context), from_events=True).written[ADJUSTED_PRICES]
+    return universe.universe_snapshots(stored, inputs.roster(spark, data_dir)).selectExpr(
         "snapshot_date", "instrument_id", "market_code", "asset_type", "adj_close", "turnover", "exclusion_reason"
     )
 

@@ -12,7 +12,7 @@ from math import acos, ceil, log, log2, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from closebook.functions.numbers import NEGLIGIBLE
 from closebook.operators.relational import lookup
 from closebook.research.series import ordinary_returns
-from closebook.session import materialize
+from closebook.session import materialize, stage
 
 MIN_RETURNS = 60
-# The most doubles that a dates-by-directions matrix may have (32 MB), as it is sent to every task and collected.
-MAX_MATRIX_CELLS = 4_000_000
+# Profiles are made dense this many at a time.
+BLOCK_PROFILES = 1000
 # Random hyperplanes per profile, and how many 64-bit words of their signs screen a candidate pair.
 HYPERPLANES = 1024
 SCREEN_WORDS = 4
@@ -64,7 +64,8 @@ class Profiles:
         days = self.days
 
         def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-            for batch in batches:
+            blocks = (rows.slice(at, BLOCK_PROFILES) for rows in batches for at in range(0, len(rows), BLOCK_PROFILES))
+            for batch in blocks:
                 counts = batch["returns"].value_lengths().to_numpy().astype(np.int64)
                 day, value = (column.to_numpy() for column in batch["returns"].flatten().flatten())
                 row = np.repeat(np.arange(len(counts)), counts)
@@ -86,39 +87,31 @@ class Profiles:
         return self.rows.mapInArrow(run, schema)
 
 
-def _times_covariance(profiles: Profiles, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """With the profiles as the rows of X: ``X'X basis`` and the column sums of X, added up by Spark."""
+def _gram_matrix(profiles: Profiles) -> tuple[np.ndarray, np.ndarray]:
+    """With the profiles as the rows of X: ``X'X`` and the column sums of X, added up block by block in one pass."""
 
     def partial_sums(matrices):
-        total = np.zeros((len(basis), basis.shape[1] + 1))
-        for _, _, matrix in matrices:
-            total += matrix.T @ np.column_stack([matrix @ basis, np.ones(len(matrix))])
-        yield {"row_no": np.arange(len(total)), "cells": total}
+        total = sum(matrix.T @ np.column_stack([matrix, np.ones(len(matrix))]) for _, _, matrix in matrices)
+        if np.ndim(total):
+            yield {"row_no": np.arange(len(total)), "cells": total}
 
     partial = profiles.map_matrices(partial_sums, "row_no bigint, cells array<double>")
-    rows = partial.groupBy("row_no").agg(Summarizer.sum(array_to_vector(F.col("cells")))).collect()
-    total = np.array([cells.toArray() for _, cells in sorted(rows, key=lambda row: row.row_no)])
+    summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("cells")))).alias("cells")
+    total = np.stack(partial.groupBy("row_no").agg(summed).toArrow().sort_by("row_no")["cells"].to_numpy())
     return total[:, :-1], total[:, -1]
 
 
-def leading_factor(profiles: Profiles, max_cells: int = MAX_MATRIX_CELLS) -> DataFrame:
+def leading_factor(profiles: Profiles) -> DataFrame:
     """Each instrument's ``loading`` on the first principal component, and the component's share of all variance.
 
-    The eigenproblem is solved on the side of the dates by subspace iteration. While all dates fit into the subspace,
-    which they do for about eight years, the first pass is exact.
+    The eigenproblem is solved on the side of the dates. Its matrix is bounded by the calendar: 50 MB for ten years.
     """
     schema = "instrument_id bigint, observations bigint, loading double"
     if not profiles.count:
         return profiles.rows.sparkSession.createDataFrame([], f"{schema}, variance_share double")
-    dates = len(profiles.days)
-    image = np.random.default_rng(0).standard_normal((dates, min(dates, max(2, max_cells // dates))))
-    while True:
-        basis = np.linalg.qr(image).Q
-        image, column_sums = _times_covariance(profiles, basis)
-        values, vectors = np.linalg.eigh(basis.T @ image)
-        variance, direction = values[-1], basis @ vectors[:, -1]
-        if np.linalg.norm(image @ vectors[:, -1] - variance * direction) <= 1e-11 * variance:
-            break
+    gram, column_sums = _gram_matrix(profiles)
+    values, vectors = np.linalg.eigh(gram)
+    variance, direction = values[-1], vectors[:, -1]
     weights = direction / sqrt(variance) * (1 if column_sums @ direction >= 0 else -1)
 
     def loadings(matrices):
@@ -129,7 +122,7 @@ def leading_factor(profiles: Profiles, max_cells: int = MAX_MATRIX_CELLS) -> Dat
 
 
 def similar_pairs(
-    profiles: Profiles, threshold: float = 0.8, miss_rate: float = 0.002, block_size: int = 2000, seed: int = 7
+    profiles: Profiles, threshold: float = 0.8, miss_rate: float = 0.03, block_size: int = 2000, seed: int = 7
 ) -> DataFrame:
     """Nearly all pairs of profiles whose cosine is at least ``threshold``, each with its exact ``similarity``.
 
@@ -138,7 +131,7 @@ def similar_pairs(
     pair right at the threshold is missed with about ``miss_rate``.
     """
     disagree = acos(threshold) / pi
-    band_bits = min(max(ceil(log2(max(profiles.count, 2))) + 1, 8), 40)
+    band_bits = min(max(ceil(log2(max(profiles.count, 2))) - 1, 8), 40)
     bands = ceil(log(miss_rate) / log(1 - min((1 - disagree) ** band_bits, 0.5)))
     dates = len(profiles.days)
 
@@ -178,11 +171,11 @@ def _candidate_pairs(hashed: DataFrame, most_differing: float, block_size: int)
     so a crowd of near copies is spread over many tasks without losing a pair.
     """
     words = [f"word_{index}" for index in range(SCREEN_WORDS)]
-    members = hashed.selectExpr(
-        "id", *(f"screen[{n}] AS {word}" for n, word in enumerate(words)), "explode(buckets) AS bucket"
-    )
-    crowded = members.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {block_size}) AS blocks")).where("blocks > 1")
-    cells = lookup(members, crowded, ["bucket"]).fillna(1, "blocks").selectExpr(
+    screen = (f"screen[{n}] AS {word}" for n, word in enumerate(words))
+    members = stage(hashed.selectExpr("id", *screen, "explode(buckets) AS bucket"), "bands")
+    shared = members.groupBy("bucket").count().where("count > 1")
+    sizes = shared.selectExpr("bucket", f"ceil(count / {block_size}) AS blocks")
+    cells = lookup(members, sizes, ["bucket"], "inner").selectExpr(
         "*", "pmod(xxhash64(id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS peer_block"
     )
     peers = cells.selectExpr(

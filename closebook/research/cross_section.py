@@ -9,6 +9,7 @@ from math import inf
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebook.functions.dates import on_dates
 from closebook.functions.numbers import NEGLIGIBLE, comparable
 from closebook.operators.ordering import with_ranks, with_row_number
 from closebook.operators.rolling import instrument_series
@@ -126,10 +127,12 @@ def clipped_outliers(members: DataFrame, feature: str = "ret_20d", sigmas: float
     """Drops each date's values beyond ``sigmas`` deviations again and again, and scores all against what is left.
 
     The kept values of a date always form an interval. So the rows are never rewritten: each pass aggregates the dates
-    that are still moving, within their intervals, and collects one row of moments per date.
+    that are still moving, within their intervals, and collects one row of moments per date. The rows are saved in order
+    of date, so the scan skips the dates that have settled.
     """
     spark = members.sparkSession
-    values = stage(members.selectExpr("snapshot_date", "instrument_id", feature).dropna(), "clipping")
+    known = members.selectExpr("snapshot_date", "instrument_id", feature).dropna()
+    values = stage(known.hint("rebalance", "snapshot_date").sortWithinPartitions("snapshot_date"), "clipping")
     moments = [F.expr(f"{function}({feature})") for function in ("avg", "stddev_samp", "min", "max")]
     intervals: dict[date, list[list[float]]] = {}
     settled, kept = [], values
@@ -148,7 +151,8 @@ def clipped_outliers(members: DataFrame, feature: str = "ret_20d", sigmas: float
         if not moving:
             break
         bounds = local_frame(spark, moving, {"snapshot_date": "date", "low": "double", "high": "double"})
-        kept = values.join(F.broadcast(bounds), "snapshot_date").where(f"{feature} BETWEEN low AND high")
+        unsettled = values.where(on_dates("snapshot_date", (day for day, *_ in moving)))
+        kept = unsettled.join(F.broadcast(bounds), "snapshot_date").where(f"{feature} BETWEEN low AND high")
 
     columns = {"snapshot_date": "date", "mean": "double", "deviation": "double", "intervals": "array<array<double>>"}
     survived = f"size(filter(intervals, bound -> {feature} >= bound[0] AND {feature} <= bound[1]))"
@@ -168,7 +172,11 @@ def factor_returns(members: DataFrame, momentum: str = "ret_60d", volatility: st
     moments = cases.dropna().groupBy("snapshot_date").agg(
         F.expr("count(*) AS cases"),
         *(F.expr(f"avg({a}) AS mean_{a}") for a in "xzy"),
-        *(F.expr(f"covar_pop({a}, {b}) AS {a}{b}") for a, b in ("xx", "zz", "yy", "xz", "xy", "zy")),
+        # Merging partial aggregates can leave a constant a tiny variance, so constants are told by their range.
+        *(
+            F.expr(f"IF(min({a}) < max({a}) AND min({b}) < max({b}), covar_pop({a}, {b}), 0) AS {a}{b}")
+            for a, b in ("xx", "zz", "yy", "xz", "xy", "zy")
+        ),
     )
     return (
         moments.where("cases >= 4")

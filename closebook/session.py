@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_MAX_CONCURRENT_ACTIONS = 16
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -26,9 +27,6 @@ SESSION_DEFAULTS = {
     # A daily run builds thousands of columns and compiles hundreds of stages, many of them more than once.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
@@ -54,17 +52,6 @@ def tune(spark: SparkSession) -> None:
             spark.conf.set(key, str(value))
 
 
-@contextmanager
-def session_option(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Gives a session option another value for the length of a block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
@@ -109,7 +96,7 @@ def concurrently(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
 
     All have ended by the time a result or the first error comes back.
     """
-    with ThreadPoolExecutor(len(tasks)) as pool:
+    with ThreadPoolExecutor(min(len(tasks), _MAX_CONCURRENT_ACTIONS)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [task.result() for task in running]
 

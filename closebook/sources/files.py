@@ -36,9 +36,13 @@ class Files:
         """How many paths match a glob pattern."""
         return len(self._glob(pattern))
 
-    def names(self, pattern: str) -> list[str]:
-        """The last components of the paths that match a glob pattern, sorted."""
-        return sorted(status.getPath().getName() for status in self._glob(pattern))
+    def paths(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, sorted."""
+        return sorted(status.getPath().toString() for status in self._glob(pattern))
+
+    def first(self, pattern: str) -> str | None:
+        """The first of :meth:`paths`, if there is one."""
+        return next((status.getPath().toString() for status in self._glob(pattern)), None)
 
     def read_text(self, path: str) -> str:
         """The content of a small file."""

@@ -203,6 +203,11 @@ class ParsedFeed:
         loads = {day: self.loads.get(day, Load()) for day in sorted(dates)}
         return ParsedFeed(self.feed, self.entries.where(on_dates("request_date", loads)), loads)
 
+    @property
+    def clean_dates(self) -> list[date]:
+        """The request dates whose load is clean, if only because it is empty."""
+        return [day for day, load in self.loads.items() if load.is_clean]
+
     @property
     def usable_dates(self) -> list[date]:
         """The request dates whose load is clean and has records."""

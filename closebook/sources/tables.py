@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame
 
 from closebook.config import FeatureSpec
 
+# The layout of a table that is only ever rewritten whole. Its single folder lets Spark stage that like any other.
+ONE_FOLDER = ("scope",)
+BY_MONTH = ("year", "month")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -16,14 +20,15 @@ class Table:
 
     Attributes:
         schema: The columns as DDL, separated by a comma and a space.
-        folders: The partition columns. ``year`` and ``month`` are derived from ``sliced_by``.
-        sliced_by: The column, usually a date, whose values can be replaced one at a time.
+        folders: The partition columns. ``year`` and ``month`` are derived from ``sliced_by``, and ``bucket`` from
+            ``instrument_id``.
+        sliced_by: The date column whose values can be replaced one at a time.
         named_by: The column, if any, that separates independent series such as universes or factor versions.
     """
 
     name: str
     schema: str
-    folders: tuple[str, ...] = ()
+    folders: tuple[str, ...] = ONE_FOLDER
     sliced_by: str | None = None
     named_by: str | None = None
 
@@ -49,12 +54,19 @@ BAR_COLUMNS = (
 )
 _PAYLOADS = "payload_id bigint, api_name string, request_date date, fetched_at timestamp, payload string"
 _FEED_PLACE = "api_name string, request_date date, payload_id bigint, position int"
-BY_MARKET_AND_MONTH = ("market_code", "year", "month")
+BY_MARKET_AND_MONTH = ("market_code", *BY_MONTH)
+_BY_LOAD = (("api_name", "request_date"), "request_date", "api_name")
 
 # Landed responses, and what the loads set aside.
 
-SECURITY_FEED = Table("security_feed", _PAYLOADS, ("api_name", "request_date"), "request_date", "api_name")
-MARKET_FEED = Table("market_feed", _PAYLOADS, ("api_name", "request_date"), "request_date", "api_name")
+SECURITY_FEED = Table("security_feed", _PAYLOADS, *_BY_LOAD)
+MARKET_FEED = Table("market_feed", _PAYLOADS, *_BY_LOAD)
+# Pages that were fetched again, for each feed table, and what they replaced once they were landed.
+CORRECTIONS = {
+    feed: Table(f"{feed.name}_correction", f"correction_id bigint, {_PAYLOADS}", *_BY_LOAD)
+    for feed in (SECURITY_FEED, MARKET_FEED)
+}
+REPLACED_PAGES = Table("replaced_page", f"correction_id bigint, {_PAYLOADS}", *_BY_LOAD)
 FEED_REJECTS = Table(
     "feed_reject",
     f"{_FEED_PLACE}, reason string, refusal_message string, missing_fields array<string>, "
@@ -66,7 +78,7 @@ FEED_REJECTS = Table(
 UNMAPPED_RECORDS = Table(
     "unmapped_record",
     f"{_FEED_PLACE}, symbol string, market_code string, asset_type string",
-    folders=("api_name",),
+    folders=("api_name", *BY_MONTH),
     sliced_by="request_date",
     named_by="api_name",
 )
@@ -99,6 +111,7 @@ EVENTS = Table(
     "event_id bigint, instrument_id bigint, event_type string, announce_date date, ex_date date, "
     "effective_date date, ratio_value decimal(20,10), cash_value decimal(20,4), source string, raw_payload string, "
     + _AUDIT,
+    folders=(*BY_MONTH, "bucket"),
     sliced_by="announce_date",
 )
 
@@ -107,23 +120,23 @@ EVENTS = Table(
 RAW_PRICES = Table(
     "daily_price_raw", f"{BAR_COLUMNS}, data_source string, ingested_at timestamp", BY_MARKET_AND_MONTH, "trade_date"
 )
-SUPERSEDED_PRICES = Table("daily_price_superseded", RAW_PRICES.schema, sliced_by="trade_date")
+SUPERSEDED_PRICES = Table("daily_price_superseded", f"{RAW_PRICES.schema}, compaction string", ("compaction",))
 QUARANTINED_PRICES = Table(
     "daily_price_quarantine", f"{RAW_PRICES.schema}, reasons array<string>", ("market_code",), "trade_date"
 )
-PASSED_PRICES = Table("daily_price_passed", RAW_PRICES.schema, sliced_by="trade_date")
+PASSED_PRICES = Table("daily_price_passed", RAW_PRICES.schema, ("market_code",), "trade_date")
 INDEX_BARS = Table(
     "index_daily",
     f"trade_date date, index_code string, index_name string, index_family string, {_PRICES}, volume bigint, "
     "turnover double, data_source string, ingested_at timestamp",
-    folders=("index_family", "year", "month"),
+    folders=("index_family", *BY_MONTH),
     sliced_by="trade_date",
 )
 FACTORS = Table(
     "price_adjustment_factor",
     "instrument_id bigint, trade_date date, factor_version string, cumulative_factor decimal(20,10), "
     "oversize_factor double, derived_from_event_count int, created_at timestamp",
-    folders=("factor_version", "year", "month"),
+    folders=("factor_version", *BY_MONTH, "bucket"),
     sliced_by="trade_date",
     named_by="factor_version",
 )
@@ -131,8 +144,8 @@ ADJUSTED_PRICES = Table(
     "daily_price_adjusted",
     "trade_date date, instrument_id bigint, asset_type string, adj_open double, adj_high double, adj_low double, "
     "adj_close double, adjustment_factor double, adjustment_version string, source_price_type string, "
-    "built_at timestamp",
-    folders=("asset_type", "year", "month"),
+    "built_at timestamp, market_code string, turnover double",
+    folders=("asset_type", *BY_MONTH, "bucket"),
     sliced_by="trade_date",
 )
 
@@ -179,11 +192,14 @@ LEDGER = Table(
     "ingestion_run",
     "ingest_run_id bigint, job_name string, data_domain string, target_date date, status string, attempt_no int, "
     "started_at timestamp, finished_at timestamp, row_count bigint, error_message string, created_at timestamp",
-    sliced_by="ingest_run_id",
+    folders=BY_MONTH,
+    sliced_by="target_date",
 )
 RUN_LOG = Table(
     "run_log",
     "log_id bigint, batch_id bigint, ingest_run_id bigint, job_name string, data_domain string, target_date date, "
     "attempt_no int, status string, logged_at timestamp, row_count bigint, message string, "
     "artifacts array<string>, metadata string",
+    folders=BY_MONTH,
+    sliced_by="target_date",
 )

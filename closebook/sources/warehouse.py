@@ -1,95 +1,37 @@
-"""Parquet tables under one root folder, changed by publishing new folders instead of overwriting old ones.
+"""Plain partitioned Parquet tables under one root folder, changed by Spark's dynamic partition overwrite::
 
-Overwriting a partition of plain Parquet deletes it before its replacement is in place, and replacing one day would
-mean rewriting its whole month. So each write is an ordinary partitioned Spark write into a folder of its own, followed
-by a small manifest that lists the table's folders and the dates that each one replaces::
+    daily_price_raw/market_code=KOSPI/year=2025/month=06/part-....parquet
 
-    daily_price_raw/write_id=7f3a.../market_code=KOSPI/year=2025/month=06/part-....parquet
-    daily_price_raw/_manifest/00000012.json
+A change rewrites only the folders that it touches, with the rows that stay in them. Spark stages the new files and
+swaps the folders once the whole job has succeeded, so a failed job changes nothing, and any Parquet reader sees exactly
+the live rows. The swap itself is not atomic; the ledger and the readiness table say which dates are complete.
 
-A write that stops halfway is never listed, so it is never read. A DataFrame keeps meaning what it meant when it was
-read, also when Spark recomputes it after losing an executor. Nothing is deleted here: ``unused_folders`` names what a
-retention policy may clear. A table has one writer at a time.
+A table has one writer at a time. A DataFrame is good until its folders are rewritten, so stage rows that are needed
+beyond that.
 """
 
 from __future__ import annotations
 
-import copy
 import json
-import uuid
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions.dates import in_range, month_folder, year_folder
-from closebook.session import local_frame, scratch_folder, tune
+from closebook.functions.dates import days_between, in_range, on_dates
+from closebook.operators.relational import lookup, narrowed, union_all
+from closebook.session import concurrently, local_frame, scratch_folder, stage, tune
+from closebook.sources import layout
 from closebook.sources.files import Files
 from closebook.sources.tables import Table
 
-Slices = dict[str | None, set[str]]
-_NULL_SLICE = str(None)
-_ROOT_FILE = "_warehouse.json"
-
-
-@dataclass(frozen=True)
-class _Write:
-    """One published folder. Without an id it emptied its slices; without slices it replaced none."""
-
-    write_id: str | None
-    name: str | None = None
-    slices: list[str] | None = None
-
-    def may_hold(self, name: str | None, wanted: Callable[[str], bool]) -> bool:
-        if self.slices is None:
-            return True
-        return self.write_id is not None and name in (None, self.name) and any(map(wanted, self.slices))
-
-
-@dataclass(frozen=True)
-class _Manifest:
-    version: int = 0
-    on_seed: bool = True
-    writes: list[_Write] = field(default_factory=list)
-    last_batches: dict[str, int] = field(default_factory=dict)
-
-
-def _newest_first(writes: Sequence[_Write]) -> Iterator[tuple[_Write, Slices]]:
-    """Each write with those of its slices that later writes replaced."""
-    later: Slices = defaultdict(set)
-    for write in reversed(writes):
-        if write.slices is None:
-            yield write, {name: set(slices) for name, slices in later.items()}
-        else:
-            yield write, {write.name: later[write.name].intersection(write.slices)}
-            later[write.name].update(write.slices)
-
-
-def _in_slices(table: Table, slices: Slices) -> Column:
-    """True, and otherwise false rather than null, for the rows of the given slices."""
-    column = table.sliced_by
-    literal = "DATE '{}'" if table.columns[column] == "date" else "{}"
-    matched = F.lit(False)
-    for name, values in slices.items():
-        listed = ", ".join(map(literal.format, sorted(values - {_NULL_SLICE})))
-        tests = [f"({column} IS NOT NULL AND {column} IN ({listed}))"] if listed else []
-        tests += [f"{column} IS NULL"] if _NULL_SLICE in values else []
-        in_values = F.expr(" OR ".join(tests) or "false")
-        matched |= in_values if name is None else in_values & (F.col(table.named_by) == name)
-    return matched
+DEFAULT_BUCKETS = 4
 
-
-def _is_stale(table: Table, writes: Sequence[tuple[_Write, Slices]]) -> Column:
-    """True for the rows that a later write replaced. It is one flat CASE, however many writes there are."""
-    stale_rows = F.when(F.lit(False), False)
-    for write, stale in writes:
-        if any(stale.values()):
-            stale_rows = stale_rows.when(F.col("write_id") == write.write_id, _in_slices(table, stale))
-    return stale_rows.otherwise(False)
+_ROOT_FILE = "_warehouse.json"
+# Marks a table whose first write has ended. Until then it is read from the seed.
+_TABLE_FILE = "_table_started"
 
 
 class Export:
@@ -116,19 +58,18 @@ def open_tables(spark: SparkSession, folder: str) -> Export | Warehouse:
 
 
 class Warehouse:
-    """The tables under ``root``.
+    """The tables under ``root``, which must be a warehouse already, empty or new.
 
-    ``seed`` is an optional export, or another warehouse, from which the tables start. It is neither copied nor changed:
-    what is written here takes the place of the seed's rows. A warehouse remembers the seed that it was created with.
+    ``seed`` is an optional export, or another warehouse, from which the tables start. It is never changed: a table is
+    copied here when it is first written. ``buckets`` is the number of folders over which factors, adjusted prices and
+    events spread their instruments. A warehouse remembers the values that it was created with.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, seed: str | None = None, buckets: int | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = Files(spark)
-        self._manifests: dict[str, _Manifest] = {}
-        self._batch: tuple[str, int] | None = None
-        self.seed = self._remember(seed and self._files.absolute(seed))
+        self.seed, self.buckets = self._remember(seed and self._files.absolute(seed), buckets)
         self._seed_tables = open_tables(spark, self.seed) if self.seed else None
         tune(spark)
 
@@ -137,39 +78,39 @@ class Warehouse:
         """A new warehouse in the shared folder, to run jobs against ``seed`` without touching it."""
         return cls(spark, scratch_folder(spark, "warehouse"), seed)
 
-    def for_batch(self, stream: str, batch_id: int) -> Warehouse:
-        """A view that writes each table at most once for this micro-batch, so a replayed batch doubles nothing."""
-        view = copy.copy(self)
-        view._batch = (stream, batch_id)
-        return view
-
-    def version(self, table: Table) -> int:
-        """How many changes to the table have been published."""
-        return self._manifest(table.name).version
-
-    def live_writes(self, table: Table) -> int:
-        """How many separate writes a full read of the table has to combine."""
-        return len(self._manifest(table.name).writes)
-
     def exists(self, table: Table) -> bool:
         """Whether the table was ever written or is part of the seed."""
-        return self.version(table) > 0 or self._seeded(table)
+        return self._is_stored(table) or self._is_seeded(table)
+
+    def folders(self, table: Table, dates: Collection[date], *, name: str | None = None) -> list[str]:
+        """The folders here that may hold rows of these dates (of one name)."""
+        return self._files.paths(f"{self._path(table)}/{_pattern(table, dates, name)}")
 
     def read(
-        self, table: Table, start: date | None = None, end: date | None = None, *, name: str | None = None
+        self,
+        table: Table,
+        start: date | None = None,
+        end: date | None = None,
+        *,
+        name: str | None = None,
+        within: Mapping[str, Collection] | None = None,
     ) -> DataFrame:
-        """The table as it is now, or a range of its dates and one of its names. A missing table is empty."""
-        if start is None and end is None:
-            return self._read(table, name, lambda _: True)
-        span = (str(start or date.min), str(end or date.max))
-        rows = self._read(table, name, lambda day: span[0] <= day <= span[1], span)
-        return rows.where(in_range(table.sliced_by, start, end))
-
-    def read_slices(self, table: Table, slices: Collection, *, name: str | None = None) -> DataFrame:
-        """The rows of exactly these dates, or whatever else the table is sliced by."""
-        wanted = set(map(str, slices))
-        rows = self._read(table, name, wanted.__contains__, (min(wanted), max(wanted)) if wanted else None)
-        return rows.where(_in_slices(table, {None: wanted}))
+        """The table, or a range of its dates and one of its names. A missing table is empty.
+
+        With ``within``, only the folders of those values are read.
+        """
+        dates = days_between(start, end) if start and end else None
+        rows = _of_name(table, self._read(table, _pattern(table, dates, name, within)), name)
+        return rows.where(in_range(table.sliced_by, start, end)) if start or end else rows
+
+    def read_slices(self, table: Table, dates: Collection[date | None], *, name: str | None = None) -> DataFrame:
+        """The rows of exactly these dates (of one name)."""
+        return _of_name(table, self._read(table, _pattern(table, dates, name)), name).where(_on_dates(table, dates))
+
+    def read_instruments(self, table: Table, instruments: DataFrame) -> DataFrame:
+        """The rows of the given distinct ``instrument_id`` values, read from their buckets only."""
+        buckets = [row[0] for row in instruments.select(layout.instrument_bucket(self.buckets)).distinct().collect()]
+        return narrowed(self.read(table, within={"bucket": buckets}), instruments)
 
     def overwrite(self, table: Table, rows: DataFrame, *, notes: Sequence[str] = ()) -> DataFrame:
         """Makes ``rows`` the whole table and returns them as read back.
@@ -177,137 +118,146 @@ class Warehouse:
         ``notes`` are further columns, such as what a merge did to each row. They are saved and returned with the rows
         but are not part of the table.
         """
-        return self._write(table, rows, whole=True, notes=notes)
+        self._swap(table, _pattern(table), table.conform(rows, *notes), staying=None)
+        return self._scan(table, _pattern(table), _typed(rows, notes))
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Adds ``rows`` and returns them as read back."""
-        return self._write(table, rows)
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Adds ``rows`` in new files."""
+        if self._is_stored(table):
+            self._write(table, table.conform(rows), "append")
+        else:
+            self._swap(table, _pattern(table), table.conform(rows), lambda stored: stored)
 
     def replace(
-        self, table: Table, rows: DataFrame, slices: Collection, *, name: str | None = None, notes: Sequence[str] = ()
-    ) -> DataFrame:
-        """Puts ``rows`` in the place of the given dates (of one name) and returns them as read back.
-
-        Every row must belong to one of those dates. A listed date without rows ends up empty, and all others stay.
-        """
-        if not slices:
-            return table.conform(rows, *notes).where("false")
-        return self._write(table, rows, name=name, slices=sorted(map(str, slices)), notes=notes)
-
-    def upsert(
-        self, table: Table, rows: DataFrame, keys: Sequence[str], slices: Collection, *, name: str | None = None
-    ) -> DataFrame:
-        """Like :meth:`replace`, but stored rows of those dates stay unless ``rows`` has their key."""
-        rows = table.conform(rows)
-        others = self.read_slices(table, slices, name=name).join(rows, list(keys), "left_anti")
-        return self.replace(table, rows.unionByName(others), slices, name=name)
-
-    def clear(self, table: Table, slices: Collection, *, name: str | None = None) -> None:
-        """Makes the given dates (of one name) read as empty."""
-        if slices and self.exists(table) and not self._has_batch(table):
-            self._publish(table, _Write(None, name, sorted(map(str, slices))), whole=False)
-
-    def consolidate(self, table: Table) -> None:
-        """Rewrites a table of many small writes as one folder tree, which any Parquet reader can use as it is."""
-        self.overwrite(table, self.read(table))
-
-    def unused_folders(self) -> list[str]:
-        """Folders that their table no longer, or never, listed. They may go once no running job uses them."""
-        unused = []
-        for name in self._files.names(f"{self.root}/*"):
-            live = {f"write_id={write.write_id}" for write in self._manifest(name).writes}
-            found = self._files.names(f"{self.root}/{name}/write_id=*")
-            unused += [f"{self.root}/{name}/{folder}" for folder in found if folder not in live]
-        return unused
-
-    def _read(
-        self, table: Table, name: str | None, wanted: Callable[[str], bool], span: tuple[str, str] | None = None
-    ) -> DataFrame:
-        """The live rows of the writes that hold a wanted slice, in the monthly folders of a span of dates."""
-        manifest = self._manifest(table.name)
-        *writes, (_, stale_in_seed) = _newest_first([_Write("seed"), *manifest.writes])
-        needed = [(write, stale) for write, stale in writes if write.may_hold(name, wanted)]
-        parts = []
-        if needed:
-            written = self._scan(table, [write.write_id for write, _ in needed]).where(~_is_stale(table, needed))
-            if span and "month" in table.folders:
-                written = written.where(f"concat(year, '-', month) BETWEEN '{span[0][:7]}' AND '{span[1][:7]}'")
-            parts.append(written.selectExpr(*table.columns))
-        if manifest.on_seed and self._seeded(table):
-            seeded = self._seed_tables.read(table)
-            parts.append(seeded.where(~_in_slices(table, stale_in_seed)) if stale_in_seed else seeded)
-        rows = reduce(lambda left, right: left.union(right), parts or [local_frame(self.spark, [], table.columns)])
-        return rows if name is None else rows.where(F.col(table.named_by) == name)
-
-    def _write(
         self,
         table: Table,
         rows: DataFrame,
+        dates: Collection[date | None],
         *,
-        whole: bool = False,
         name: str | None = None,
-        slices: list[str] | None = None,
+        only: Column | None = None,
         notes: Sequence[str] = (),
     ) -> DataFrame:
+        """Puts ``rows`` in the place of the given dates (of one name) and returns them as read back.
+
+        ``only`` narrows what is replaced to the rows that meet it. A listed date without rows ends up empty, and all
+        other rows stay. A row outside of what is replaced fails the write.
+        """
         rows = table.conform(rows, *notes)
-        if self._has_batch(table):
-            return rows
-        write = _Write(uuid.uuid4().hex, name, slices)
-        filed = rows
-        if "month" in table.folders:
-            filed = rows.withColumns({"year": year_folder(table.sliced_by), "month": month_folder(table.sliced_by)})
-        if table.folders:
-            # Unlike a repartition, a rebalance splits a very large folder over many tasks.
-            filed = filed.hint("rebalance", *table.folders)
-        filed.write.partitionBy(*table.folders).parquet(f"{self.root}/{table.name}/write_id={write.write_id}")
-        self._publish(table, write, whole)
-        noted = [f"{note} {rows.schema[note].dataType.simpleString()}" for note in notes]
-        return self._scan(table, [write.write_id], noted).selectExpr(*table.columns, *notes)
-
-    def _scan(self, table: Table, write_ids: Sequence[str], more_columns: Sequence[str] = ()) -> DataFrame:
-        base = f"{self.root}/{table.name}"
-        folders = [f"{folder} string" for folder in ("write_id", *table.folders) if folder not in table.columns]
-        reader = self.spark.read.schema(", ".join([table.schema, *more_columns, *folders])).option("basePath", base)
-        return reader.parquet(*(f"{base}/write_id={write_id}" for write_id in write_ids))
-
-    def _remember(self, seed: str | None) -> str | None:
-        path = f"{self.root}/{_ROOT_FILE}"
+        if not dates:
+            return rows.where("false")
+        conditions = [_on_dates(table, dates), None if name is None else F.col(table.named_by) == name, only]
+        replaced = F.lit(True)
+        for condition in conditions:
+            replaced = replaced if condition is None else replaced & condition.eqNullSafe(True)
+        stray = F.raise_error(f"a row for {table.name} lies outside of what it replaces")
+        checked = rows.withColumn(table.sliced_by, F.when(replaced, F.col(table.sliced_by)).otherwise(stray))
+        pattern = _pattern(table, dates, name)
+        self._swap(table, pattern, checked, lambda stored: stored.where(~replaced))
+        return self._scan(table, pattern, _typed(rows, notes)).where(replaced)
+
+    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Puts ``rows`` in the place of the stored rows with the same ``keys``, and returns them as saved.
+
+        A row must go to the same folder as those that it replaces. Only those folders are rewritten.
+        """
+        if not self.exists(table):
+            return self.overwrite(table, rows)
+        sent = stage(table.conform(rows), table.name)
+        touched = layout.filed(table, sent, self.buckets).select(*table.folders).distinct().collect()
+        if touched:
+            pattern = layout.any_of(layout.folder_path(folder.asDict()) for folder in touched)
+            sent_keys = sent.select(*keys).distinct()
+            self._swap(table, pattern, sent, lambda stored: lookup(stored, sent_keys, keys, "left_anti"))
+        return sent
+
+    def clear(self, table: Table, dates: Collection[date | None], *, name: str | None = None) -> None:
+        """Replaces the given dates (of one name) by no rows."""
+        if self.folders(table, dates, name=name) if self._is_stored(table) else self._is_seeded(table):
+            self.replace(table, local_frame(self.spark, [], table.columns), dates, name=name)
+
+    def _read(self, table: Table, pattern: str) -> DataFrame:
+        if self._is_stored(table):
+            return self._scan(table, pattern)
+        return self._seed_tables.read(table) if self._is_seeded(table) else local_frame(self.spark, [], table.columns)
+
+    def _scan(self, table: Table, pattern: str, notes: Mapping[str, str] | None = None) -> DataFrame:
+        notes, folders = notes or {}, f"{self._path(table)}/{pattern}"
+        schema = ", ".join([layout.filed_schema(table), *map(" ".join, notes.items())])
+        reader = self.spark.read.schema(schema).option("basePath", self._path(table))
+        if not self._files.count(folders):
+            return local_frame(self.spark, [], {**table.columns, **notes})
+        return reader.parquet(folders).selectExpr(*layout.true_columns(table), *notes)
+
+    def _swap(
+        self, table: Table, pattern: str, rows: DataFrame, staying: Callable[[DataFrame], DataFrame] | None
+    ) -> None:
+        """Makes the folders of ``pattern`` hold ``rows`` and the ``staying`` part of what they hold now."""
+        is_first = not self._is_stored(table)
+        if is_first:
+            pattern = _pattern(table)
+        if staying and self.exists(table):
+            rows = union_all([rows, staying(self._read(table, pattern))])
+        folders = self._files.paths(f"{self._path(table)}/{pattern}")
+        old_files = {folder: self._files.first(f"{folder}/*") for folder in folders}
+        self._write(table, rows, "overwrite")
+
+        # A dynamic overwrite passes over a folder for which it has no rows, so that is overwritten with none.
+        passed_over = [
+            folder
+            for folder, old_file in old_files.items()
+            if old_file and old_file.endswith(".parquet") and self._files.exists(old_file)
+        ]
+        if passed_over:
+            no_rows = layout.filed(table, local_frame(self.spark, [], table.columns), self.buckets).drop(*table.folders)
+            concurrently(self.spark, *(partial(no_rows.write.parquet, folder, "overwrite") for folder in passed_over))
+        if is_first:
+            self._files.create_text(f"{self._path(table)}/{_TABLE_FILE}", "")
+
+    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
+        # Unlike a repartition, a rebalance splits a very large folder over many tasks.
+        filed = layout.filed(table, rows, self.buckets).hint("rebalance", *table.folders)
+        filed.write.option("partitionOverwriteMode", "dynamic").parquet(self._path(table), mode, list(table.folders))
+
+    def _remember(self, seed: str | None, buckets: int | None) -> tuple[str | None, int]:
+        path, given = f"{self.root}/{_ROOT_FILE}", {"seed": seed, "buckets": buckets}
         if not self._files.exists(path):
-            self._files.create_text(path, json.dumps({"seed": seed}))
-        recorded = json.loads(self._files.read_text(path))["seed"]
-        if seed not in (None, recorded):
-            raise ValueError(f"the warehouse {self.root} was created with the seed {recorded}, not {seed}")
-        return recorded
-
-    def _seeded(self, table: Table) -> bool:
+            if self._files.count(f"{self.root}/*"):
+                raise ValueError(f"{self.root} is neither a warehouse nor empty")
+            self._files.create_text(path, json.dumps({**given, "buckets": buckets or DEFAULT_BUCKETS}))
+        recorded = json.loads(self._files.read_text(path))
+        for key, value in given.items():
+            if value not in (None, recorded[key]):
+                raise ValueError(f"the warehouse {self.root} was created with {key} {recorded[key]}, not {value}")
+        return recorded["seed"], recorded["buckets"]
+
+    def _path(self, table: Table) -> str:
+        return f"{self.root}/{table.name}"
+
+    def _is_stored(self, table: Table) -> bool:
+        return self._files.exists(f"{self._path(table)}/{_TABLE_FILE}")
+
+    def _is_seeded(self, table: Table) -> bool:
         return self._seed_tables is not None and self._seed_tables.exists(table)
 
-    def _has_batch(self, table: Table) -> bool:
-        if self._batch is None:
-            return False
-        stream, batch_id = self._batch
-        return self._manifest(table.name).last_batches.get(stream, -1) >= batch_id
-
-    def _manifest_path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/_manifest/{version:08d}.json"
-
-    def _manifest(self, name: str) -> _Manifest:
-        known = self._manifests.get(name, _Manifest())
-        if self._files.exists(self._manifest_path(name, known.version + 1)):
-            newest = self._files.count(f"{self.root}/{name}/_manifest/*.json")
-            saved = json.loads(self._files.read_text(self._manifest_path(name, newest)))
-            known = _Manifest(**{**saved, "writes": [_Write(**write) for write in saved["writes"]]})
-            self._manifests[name] = known
-        return known
-
-    def _publish(self, table: Table, write: _Write, whole: bool) -> None:
-        before = self._manifest(table.name)
-        live = [
-            kept
-            for kept, stale in _newest_first([write] if whole else [*before.writes, write])
-            if kept.slices is None or not stale[kept.name].issuperset(kept.slices)
-        ]
-        batches = {**before.last_batches, **dict([self._batch] if self._batch else [])}
-        after = _Manifest(before.version + 1, before.on_seed and not whole, live[::-1], batches)
-        self._files.create_text(self._manifest_path(table.name, after.version), json.dumps(asdict(after)))
-        self._manifests[table.name] = after
+
+def _pattern(
+    table: Table,
+    dates: Collection[date | None] | None = None,
+    name: str | None = None,
+    within: Mapping[str, Collection] | None = None,
+) -> str:
+    return layout.folder_pattern(table, dates, {**(within or {}), **({} if name is None else {table.named_by: [name]})})
+
+
+def _of_name(table: Table, rows: DataFrame, name: str | None) -> DataFrame:
+    return rows if name is None else rows.where(F.col(table.named_by) == name)
+
+
+def _on_dates(table: Table, dates: Collection[date | None]) -> Column:
+    dated = on_dates(table.sliced_by, sorted(filter(None, dates)))
+    return dated | F.col(table.sliced_by).isNull() if None in dates else dated
+
+
+def _typed(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    return {name: rows.schema[name].dataType.simpleString() for name in columns}

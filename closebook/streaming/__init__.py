@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as files land.
 
 Market data is corrected weeks after the fact, so no stream has a watermark and no row is too late. Each job merges a
-micro-batch in a way that delivery order and batch boundaries cannot affect, and writes each table at most once per
-batch, so a batch that is replayed after a crash doubles nothing.
+micro-batch in a way that delivery order and batch boundaries cannot affect. A batch that is replayed after a crash
+doubles nothing: rows are upserted by key, and a row with counts names the last batch that added to them.
 """

@@ -1,7 +1,7 @@
 """Streams over raw bars.
 
-What they must remember per bar is kept in tables sliced by date rather than in the state store: it never expires, and
-a batch needs only the few dates that it touches.
+What they must remember per bar is kept in tables rather than in the state store: it never expires, and a batch
+needs only the few dates or instruments that it touches.
 """
 
 from __future__ import annotations
@@ -21,19 +21,24 @@ from closebook.operators.instruments import active
 from closebook.operators.rolling import instrument_series
 from closebook.plans.context import JobContext
 from closebook.session import materialize
-from closebook.sources.tables import EVENTS, INSTRUMENTS, RAW_PRICES, Table
-from closebook.streaming.buckets import touched_buckets, with_bucket
+from closebook.sources.tables import BY_MONTH, EVENTS, INSTRUMENTS, RAW_PRICES, Table
 from closebook.streaming.runner import StreamJob
 
 _COUNTS = ("price_rows", *validation.FAULT_COUNTS, "late_rows")
+_ADDED_UP = tuple(name for name in _COUNTS if name != "surplus_rows")
 
-SEEN_KEYS = Table("daily_check_seen_key", "trade_date date, instrument_id bigint", sliced_by="trade_date")
+KEY_COUNTS = Table(
+    "daily_check_key_count",
+    f"trade_date date, instrument_id bigint, {', '.join(f'{name} bigint' for name in _ADDED_UP)}, last_batch string",
+    BY_MONTH,
+    "trade_date",
+)
 LIVE_CHECKS = Table(
     "daily_check_live",
     f"trade_date date, {', '.join(f'{name} bigint' for name in _COUNTS)}, status string",
     sliced_by="trade_date",
 )
-CURRENT_BARS = Table("daily_price_current", RAW_PRICES.schema, sliced_by="trade_date")
+CURRENT_BARS = Table("daily_price_current", RAW_PRICES.schema, BY_MONTH, "trade_date")
 WEEKLY_TOTALS = Table(
     "weekly_market_total",
     "market_code string, week_start date, bars bigint, instruments bigint, volume bigint, turnover double",
@@ -54,20 +59,18 @@ def _update_checks(context: JobContext, batch: DataFrame) -> None:
         )
     )
     dates = distinct_dates(by_key)
-    seen = warehouse.read_slices(SEEN_KEYS, dates)
-    marked = by_key.join(seen.selectExpr("*", "true AS seen"), list(BAR_KEY), "left")
-    added = marked.selectExpr("*", "price_rows - IF(seen, 0, 1) AS surplus_rows").selectExpr("trade_date", *_COUNTS)
-    totals = (
-        added.union(warehouse.read_slices(LIVE_CHECKS, dates).drop("status"))
-        .groupBy("trade_date")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in _COUNTS))
-    )
+    stored = warehouse.read_slices(KEY_COUNTS, dates).selectExpr(*BAR_KEY, "struct(*) AS stored")
+    this_batch = F.lit(context.micro_batch)
+    uncounted = by_key.join(stored, list(BAR_KEY), "left").where(~F.col("stored.last_batch").eqNullSafe(this_batch))
+    sums = {name: F.expr(f"{name} + coalesce(stored.{name}, 0)") for name in _ADDED_UP}
+    warehouse.upsert(KEY_COUNTS, uncounted.withColumns({**sums, "last_batch": this_batch}), BAR_KEY)
+
+    counted = warehouse.read_slices(KEY_COUNTS, dates).selectExpr("*", "price_rows - 1 AS surplus_rows")
+    totals = counted.groupBy("trade_date").agg(*(F.expr(f"sum({name}) AS {name}") for name in _COUNTS))
     expected = F.lit(active(warehouse.read(INSTRUMENTS)).count())
     covered = validation.is_covered("price_rows", expected, context.settings.validation.minimum_coverage)
     status = F.when(F.expr(validation.HAS_FAULTS), "FAILED").when(covered, "SUCCESS").otherwise("WARNING")
-    # Counts go first: a batch replayed after its keys were saved would take every one of its rows for a repeat.
     warehouse.replace(LIVE_CHECKS, totals.withColumn("status", status), dates)
-    warehouse.replace(SEEN_KEYS, seen.union(SEEN_KEYS.conform(marked.where("seen IS NULL"))), dates)
 
 
 def daily_checks() -> StreamJob:
@@ -101,32 +104,32 @@ def weekly_totals() -> StreamJob:
 
 def recent_bars_table(spec: FeatureSpec) -> Table:
     """Where the feature stream keeps each instrument's last few current bars."""
-    return Table(f"recent_bar_{spec.name}", f"{RAW_PRICES.schema}, bucket int", sliced_by="bucket")
+    return Table(f"recent_bar_{spec.name}", RAW_PRICES.schema, ("bucket",))
 
 
 def _latest_features_table(spec: FeatureSpec) -> Table:
     measures = ", ".join(f"{name} double" for name in ("adj_close", *spec.measures))
-    schema = f"instrument_id bigint, trade_date date, {measures}, {spec.breakout} boolean, bucket int"
-    return Table(f"latest_feature_{spec.name}", schema, sliced_by="bucket")
+    schema = f"instrument_id bigint, trade_date date, {measures}, {spec.breakout} boolean"
+    return Table(f"latest_feature_{spec.name}", schema, ("bucket",))
 
 
 def _update_features(context: JobContext, batch: DataFrame, spec: FeatureSpec) -> None:
     warehouse, recent_table = context.warehouse, recent_bars_table(spec)
-    buckets = touched_buckets(in_traded_markets(batch), "instrument_id")
-    known = warehouse.read_slices(recent_table, buckets).unionByName(with_bucket(batch, "instrument_id"))
+    touched = materialize(in_traded_markets(batch).select("instrument_id").distinct())
+    known = warehouse.read_instruments(recent_table, touched).unionByName(batch)
     age = F.row_number().over(Window.partitionBy("instrument_id").orderBy(F.desc("trade_date")))
     newest = current_bars(known).withColumn("age", age).where(f"age <= {spec.bars_needed}")
-    recent = warehouse.replace(recent_table, newest, buckets)
+    recent = warehouse.upsert(recent_table, newest, ["instrument_id"])
 
-    factored = adjustment.with_factors(recent, adjustment.adjusting_events(warehouse.read(EVENTS)))
+    factored = adjustment.with_factors(recent, adjustment.adjusting_events(warehouse.read_instruments(EVENTS, touched)))
     featured = features.with_features(adjustment.apply_factors(factored), spec)
     following = F.lead("trade_date").over(instrument_series())
     latest = featured.withColumn("following", following).where("following IS NULL")
-    warehouse.replace(_latest_features_table(spec), latest, buckets)
+    warehouse.upsert(_latest_features_table(spec), latest, ["instrument_id"])
 
 
 def latest_features(spec: FeatureSpec = FeatureSpec()) -> StreamJob:
-    """Keeps the features of each instrument's newest bar.
+    """Keeps the features of each instrument's newest bar. A batch computes and rewrites only what it touches.
 
     Only as many bars as the longest window needs are kept per instrument. An older bar can never matter again, since
     later ones are corrected but not taken back.

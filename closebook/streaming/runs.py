@@ -4,27 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from closebook.operators.ledger import run_states
+from closebook.operators.ledger import run_facts, run_states
 from closebook.plans.context import JobContext
 from closebook.session import materialize
 from closebook.sources.tables import RUN_LOG, Table
-from closebook.streaming.buckets import touched_buckets, with_bucket
 from closebook.streaming.runner import StreamJob
 
+# Run ids are given out in sequence, so a batch of recent runs falls into very few blocks.
+_BLOCK = "ingest_run_id DIV 20000 AS id_block"
+# What the table keeps beside each state to merge later entries: the log ids that decided it, and its folder.
+BOOKKEEPING = ("first_log_id", "result_log_id", "id_block")
+
 RUN_STATES = Table(
     "run_state",
     "ingest_run_id bigint, job_name string, state string, started_at timestamp, finished_at timestamp, "
-    "result_status string, duration_seconds double, bucket int",
-    sliced_by="bucket",
+    f"result_status string, duration_seconds double, {', '.join(f'{name} bigint' for name in BOOKKEEPING)}",
+    folders=("id_block",),
 )
 
 
-def _upsert_states(context: JobContext, updated: DataFrame) -> None:
-    states = materialize(updated)
-    buckets = touched_buckets(states, "ingest_run_id")
-    context.warehouse.upsert(RUN_STATES, with_bucket(states, "ingest_run_id"), ["ingest_run_id"], buckets)
+def _merge_entries(context: JobContext, entries: DataFrame) -> None:
+    batch = materialize(run_states(run_facts(entries)).selectExpr("*", _BLOCK))
+    blocks = [row.id_block for row in batch.select("id_block").distinct().collect()]
+    stored = context.warehouse.read(RUN_STATES, within={"id_block": blocks}).join(batch, "ingest_run_id", "left_semi")
+    merged = run_states(batch.unionByName(stored)).selectExpr("*", _BLOCK)
+    context.warehouse.upsert(RUN_STATES, merged, ["ingest_run_id"])
 
 
 def run_monitor() -> StreamJob:
-    """Matches start and result entries in Spark's state store, whichever comes first and however far apart."""
-    return StreamJob("run_monitor", RUN_LOG, "logged_at", RUN_STATES, _upsert_states, aggregate=run_states)
+    """Matches start and result entries, whichever comes first and however far apart, in the stored table alone."""
+    return StreamJob("run_monitor", RUN_LOG, "logged_at", RUN_STATES, _merge_entries)

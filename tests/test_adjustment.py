@@ -7,7 +7,7 @@ import pytest
 from closebook.config import AdjustmentSpec, Settings
 from closebook.operators import adjustment
 from closebook.operators.bars import current_bars
-from closebook.plans import builds, disclosures
+from closebook.plans import builds, disclosures, staleness
 from closebook.plans.context import JobContext
 from closebook.sources.tables import (
     ADJUSTED_PRICES,
@@ -112,7 +112,7 @@ def test_restating_leaves_the_stores_as_a_full_rebuild_would(spark, seeded, buil
     ]
     for table in (FACTORS, ADJUSTED_PRICES):
         assert_same_rows(restated.warehouse.read(table), rebuilt.warehouse.read(table))
-    assert values(restated.warehouse.read(disclosures.SNAPSHOT_RERUNS), "trade_date") == dates[1:]
+    assert staleness.queued(restated, staleness.LOOKBACK) == dates[1:]
 
 
 def test_a_sync_that_was_not_restated_is_made_up_for_down_to_the_snapshots(seeded):
@@ -126,7 +126,7 @@ def test_a_sync_that_was_not_restated_is_made_up_for_down_to_the_snapshots(seede
         }
     )
     read = context.warehouse.read
-    builds.build_adjusted(context, dates)
+    builds.build_adjusted(context, dates, from_events=True)
     builds.build_universe(context, dates)
     disclosures.catch_up_and_restate(context, day(2), day(2))
     disclosures.catch_up_actions(context, day(3), day(3))
@@ -135,4 +135,4 @@ def test_a_sync_that_was_not_restated_is_made_up_for_down_to_the_snapshots(seede
     disclosures.catch_up_and_restate(context, day(4), day(4))
     assert values(read(ADJUSTED_PRICES), "adj_close") == [1200, 1200]
     assert values(read(UNIVERSE), "included_flag") == [True, True]
-    assert read(disclosures.SNAPSHOT_RERUNS).isEmpty()
+    assert read(staleness.RERUN_QUEUE).isEmpty()

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import groupby
 from pathlib import Path
 
 import pytest
 
 from closebook.config import CatchupSpec, FeatureSpec, Settings
+from closebook.operators.ledger import batch_summaries, job_results
+from closebook.operators.preflight import check_report
 from closebook.plans import catchup, daily
 from closebook.plans.context import BUILD_FEATURES, JobContext, worst_status
 from closebook.queries import runs
@@ -103,24 +107,25 @@ def check_drill(spark, data_dir: str) -> None:
 
 
 class StoppingWarehouse(Warehouse):
-    """Stops the run when a table's files are written but not yet published."""
+    """Stops the run right after it has written one of the tables in ``stops``, once for each."""
 
-    stop_at: tables.Table
+    stops: set[tables.Table]
 
-    def _publish(self, table, write, whole):
-        if table == self.stop_at and write.write_id:
+    def _swap(self, table, *arguments, **options):
+        super()._swap(table, *arguments, **options)
+        if table in self.stops:
+            self.stops.remove(table)
             raise runs.Stopped
-        super()._publish(table, write, whole)
 
 
-def backlog_run(spark, folder: Path, stop_at: tables.Table | None) -> JobContext:
-    seed, root = make.write_tables(folder, small_backlog()), str(folder / "warehouse")
-    if stop_at:
+def backlog_run(spark, folder: Path, stops: Sequence[tables.Table]) -> JobContext:
+    seed, root, to_come = make.write_tables(folder, small_backlog()), str(folder / "warehouse"), set(stops)
+    while to_come:
         stopping = StoppingWarehouse(spark, root, seed)
-        stopping.stop_at = stop_at
+        stopping.stops = to_come
+        assert stopping.read(tables.READINESS).isEmpty()
         with pytest.raises(runs.Stopped):
             catchup.catch_up(JobContext(stopping, clock=lambda: make.NOW), day(0), day(9))
-        assert stopping.read(tables.READINESS).isEmpty()
     context = JobContext(Warehouse(spark, root, seed), clock=lambda: make.NOW)
     report = catchup.catch_up(context, day(0), day(9))
     assert values(report.where("step_no = 3"), "row_count") == [2, 2, 2]
@@ -128,7 +133,7 @@ def backlog_run(spark, folder: Path, stop_at: tables.Table | None) -> JobContext
     return context
 
 
-STOPS = {table.name: table for table in (tables.LISTING_HISTORY, tables.RAW_PRICES, tables.READINESS)}
+STOPS = {"every loaded table": DATA_TABLES[:7], "every built table": DATA_TABLES[7:]}
 
 
 @pytest.fixture(scope="module")
@@ -141,7 +146,7 @@ def work(request, spark, strained, sample_dir, odd_dir, tmp_path_factory):
     }
     tasks = {case["check"]: checks[case["check"]] for case in selected(request, "test_equals_running_day_by_day")}
     for name in [None, *(case["table"] for case in selected(request, "test_restart_ends_like_an_undisturbed_run"))]:
-        tasks[name] = partial(backlog_run, spark, tmp_path_factory.mktemp("backlog"), STOPS.get(name))
+        tasks[name] = partial(backlog_run, spark, tmp_path_factory.mktemp("backlog"), STOPS.get(name, ()))
     with started(tasks) as futures:
         yield futures
 
@@ -164,7 +169,8 @@ def test_restart_ends_like_an_undisturbed_run(work, table):
     for stored in DATA_TABLES:
         assert_same_rows(restarted.read(stored), undisturbed.read(stored))
     ledger = restarted.read(tables.LEDGER)
-    assert ledger.where("status = 'RUNNING'").select("job_name").distinct().count() == 1
+    stopped = daily.DAILY_JOBS[:4] if tables.CALENDAR in STOPS[table] else daily.DAILY_JOBS[4:]
+    assert set(values(ledger.where("status = 'RUNNING'"), "job_name")) == {job.name for job in stopped}
     closed = ("job_name", "target_date", "status", "row_count")
     assert values(ledger.where("status <> 'RUNNING'"), *closed) == values(undisturbed.read(tables.LEDGER), *closed)
 
@@ -183,14 +189,33 @@ def test_a_failed_date_keeps_its_checks_and_blocks_later_dates(work):
 
 
 def test_an_ordinary_backlog_runs_each_step_once(work):
-    warehouse = work[None].result().warehouse
-    assert warehouse.version(tables.RAW_PRICES) == warehouse.version(FEATURES) == 1
+    entries = values(work[None].result().warehouse.read(tables.RUN_LOG), "log_id", "job_name")
+    assert [name for name, _ in groupby(name for _, name in entries)] == [job.name for job in daily.DAILY_JOBS]
+
+
+def test_every_step_leaves_a_result_that_the_reports_show(work):
+    read = work[None].result().warehouse.read
+    log = read(tables.RUN_LOG)
+    results = {row.job_name: row for row in job_results(log).where(f"target_date = '{day(1)}'").collect()}
+    _, listed, prices, index, checks, factors, adjusted, *_, ready = (results[job.name] for job in daily.DAILY_JOBS)
+    assert {(row.run_mode, row.attempt_no) for row in results.values()} == {("catchup", 1)}
+    assert (listed.etf_count, prices.group_counts, index.group_counts) == (1, ["KOSPI=2"], ["KOSPI=1"])
+    assert (prices.unmapped_keys, checks.coverage_ratio) == (["000002|KOSPI|COMMON"], 1)
+    assert (factors.derived_event_count_total, factors.preflight_status, ready.preflight_ready) == (0, "SUCCESS", True)
+    assert [path.split("/daily_price_raw/")[1] for path in prices.artifacts] == ["market_code=KOSPI/year=2026/month=03"]
+    assert adjusted.artifacts and (checks.artifacts, checks.etf_count, adjusted.preflight_status) == 3 * (None,)
+    messages = values(read(tables.LEDGER, day(1), day(1)), "error_message")
+    assert "1 records map to no instrument, first 000002|KOSPI|COMMON" in messages
+    details = values(read(tables.CHECK_RESULTS), "detail")
+    assert "2 price rows for 2 active instruments: ratio 1.0000 (minimum 0.9)" in details
+    assert values(batch_summaries(log), "status", "failed_job") == [("FAILED", "validate_daily_market_data")]
+    assert values(check_report(log), "preflight_status") == 2 * ["MISSING"] + 2 * ["SUCCESS"]
 
 
 def test_running_a_date_again_leaves_the_same_data(seeded):
     context = seeded(small_backlog(), clock=lambda: make.NOW)
     first = values(daily.run_date(context, day(1)), *STEP)
-    before = {table: context.warehouse.read(table) for table in DATA_TABLES}
+    before = {table: context.warehouse.read(table).toArrow() for table in DATA_TABLES}
     assert values(daily.run_date(context, day(1)), *STEP) == first
     for table, rows in before.items():
         assert_same_rows(context.warehouse.read(table), rows)

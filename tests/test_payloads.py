@@ -67,6 +67,12 @@ def test_parsers_accept_their_formats_and_nothing_else(spark, parser, accepted,
     assert applied(spark, parser, [*accepted, *malformed]) == accepted | dict.fromkeys(malformed)
 
 
+def test_a_page_with_a_very_long_text_or_number_loads(spark):
+    record = json.dumps(make.price_record(1, day(0), memo="m" * 21_000_000), default=str)
+    page = f"""[{record.removesuffix("}")}, "digits": {"7" * 2000}}}]"""
+    assert values(read_entries(pages(spark, PRICE_FEED, page), PRICE_FEED), "verdict", "close") == [("good", 5000)]
+
+
 def test_every_shape_of_payload_gets_its_outcome(spark):
     cases = {
         '[{"a": 1}, 3, null, [{}], {}]': ("ok", 2, 3, None),

@@ -115,7 +115,8 @@ def test_compaction_loses_no_row_even_if_run_twice(spark, odd_dir, monkeypatch,
     maintenance.compact_prices(context)
     assert values(maintenance.compact_prices(context), "max(versions)") == [1]
     read = context.warehouse.read
-    assert_same_rows(read(RAW_PRICES).union(read(tables.SUPERSEDED_PRICES)), Export(spark, odd_dir).read(RAW_PRICES))
+    superseded = read(tables.SUPERSEDED_PRICES).drop("compaction")
+    assert_same_rows(read(RAW_PRICES).union(superseded), Export(spark, odd_dir).read(RAW_PRICES))
 
 
 def test_quarantined_and_passed_rows_are_exactly_the_input(spark, odd_dir):
@@ -126,17 +127,30 @@ def test_quarantined_and_passed_rows_are_exactly_the_input(spark, odd_dir):
 
 def test_booking_the_log_twice_changes_nothing(spark, odd_dir):
     context = sandbox(spark, odd_dir)
-    assert_same_rows(maintenance.book_run_log(context), maintenance.book_run_log(context))
+    assert_same_rows(maintenance.book_run_log(context).toArrow(), maintenance.book_run_log(context))
 
 
-def test_consolidating_keeps_the_rows_and_lists_what_is_left_over(seeded):
+def test_an_empty_market_survives_quarantine_and_compaction(seeded):
+    context = seeded({RAW_PRICES: [bar(1, day(0), -1, market_code="")]})
+    assert values(maintenance.quarantine_prices(context), "market_code") == [""]
+    maintenance.compact_prices(context)
+    assert values(context.warehouse.read(RAW_PRICES), "market_code") == [""]
+
+
+def test_consolidating_the_log_keeps_its_rows_in_fewer_files(seeded):
     context = seeded()
-    for n in range(3):
-        builds.build_adjusted(context, [day(n)])
-    before = context.warehouse.read(LEDGER)
-    assert maintenance.consolidate(context, max_writes=2).count() == 6
-    assert context.warehouse.live_writes(LEDGER) == 1
-    assert_same_rows(context.warehouse.read(LEDGER), before)
+    builds.build_adjusted(context, [day(0)])
+    before = context.warehouse.read(tables.RUN_LOG)
+    files, entries = len(before.inputFiles()), before.toArrow()
+    assert (files, len(maintenance.consolidate_log(context, day(0), day(5)).inputFiles())) == (2, 1)
+    assert_same_rows(context.warehouse.read(tables.RUN_LOG), entries)
+
+
+def test_a_planted_breach_is_found_in_every_table(seeded):
+    nearly_empty = {"instrument_id": 7}
+    planted = {table: 2 * [{} if table == INSTRUMENTS else nearly_empty] for table in constraints.CONSTRAINTS}
+    report = values(constraints.constraint_violations(seeded(planted).warehouse.read), "table_name", "violations")
+    assert len({name for name, _ in report}) == 19 and all(violations for _, violations in report)
 
 
 def test_broken_constraints_are_counted_by_row(seeded):
@@ -158,4 +172,4 @@ def test_broken_constraints_are_counted_by_row(seeded):
 
 
 def test_the_sample_keeps_all_constraints(spark, sample_dir):
-    assert values(table_constraint_audit(spark, sample_dir), "violations") == 20 * [0]
+    assert values(table_constraint_audit(spark, sample_dir), "violations") == 44 * [0]

@@ -42,14 +42,14 @@ def test_loadings_are_the_leading_eigenvector(request, spark, market):
     np.testing.assert_allclose(found.variance_share, eigenvalues[-1] / len(ids))
 
 
-def test_a_narrow_subspace_converges_to_the_same_loadings(spark):
-    random = np.random.default_rng(1)
-    common = random.normal(0, 0.02, 70)
-    profiles = comovement.Profiles.of(walks(spark, {n: common + random.normal(0, 0.004, 70) for n in range(12)}))
-    exact, narrow = (
-        values(comovement.leading_factor(profiles, cells), "instrument_id", "loading") for cells in (10**6, 200)
-    )
-    np.testing.assert_allclose(narrow, exact, atol=1e-9)
+def test_loadings_over_ten_years_take_a_fixed_number_of_passes(spark, monkeypatch):
+    random, passes, one_pass = np.random.default_rng(1), [], comovement.Profiles.map_matrices
+    returns = random.normal(0, 0.01, 2500) + random.normal(0, 0.01, (6, 2500))
+    monkeypatch.setattr(comovement.Profiles, "map_matrices", lambda *given: passes.append(1) or one_pass(*given))
+    found = comovement.leading_factor(comovement.Profiles.of(walks(spark, dict(enumerate(returns)))))
+    leading = np.abs(np.linalg.eigh(np.corrcoef(returns))[1][:, -1])
+    np.testing.assert_allclose(values(found, "instrument_id", "loading"), list(enumerate(leading)), atol=1e-9)
+    assert len(passes) == 2
 
 
 def test_correlated_pairs_are_exact_and_nearly_complete(spark, large_dir):
@@ -137,6 +137,17 @@ def test_a_regression_that_is_not_unique_has_no_coefficients(spark):
     ]
 
 
+def test_constants_are_recognised_when_their_rows_lie_in_several_partitions(spark):
+    cases = spark.range(0, 4003, 1, 7).selectExpr(
+        "date_add(DATE '2026-01-01', int(id % 40)) AS snapshot_date", "sin(id) AS ret_60d", "id"
+    )
+    constant, varying = "0.1D * (id % 40 + 1) / 3", "cos(3 * id)"
+    flat_input = cross_section.factor_returns(cases.selectExpr("*", f"{constant} vol_20d", f"{varying} forward_return"))
+    flat_goal = cross_section.factor_returns(cases.selectExpr("*", f"{varying} vol_20d", f"{constant} forward_return"))
+    assert values(flat_input, "intercept", "volatility_return") == 40 * [(None, None)]
+    assert values(flat_goal, "momentum_return", "r_squared") == 40 * [(0, None)]
+
+
 def test_clipping_goes_on_until_nothing_is_dropped(spark):
     dates = {day(0): [0.0] * 20 + [1.0, 1e3, 1e6], day(1): [4.0], day(2): [1.0, 3.0]}
     rows = [(when, n, value) for when in dates for n, value in enumerate(dates[when])]

@@ -16,20 +16,21 @@ from closebook.sources.files import Files
 from closebook.sources.tables import EVENTS, RAW_PRICES, UNIVERSE, Table
 from closebook.sources.warehouse import Warehouse, open_tables
 from tests.builders import bar, day, frame, values
-from tests.plans import plan_of
 
-NOTES = Table("note", "series string, day date, text string", ("series",), sliced_by="day", named_by="series")
+NOTES = Table("note", "series string, day date, text string", ("series", "year", "month"), "day", "series")
+# The last two names share a folder.
+SERIES = ("a", "b/c", "b c")
 CHANGES = st.tuples(
-    st.sampled_from(["replace", "replace", "clear", "append", "consolidate"]),
-    st.sampled_from("ab"),
-    st.sets(st.sampled_from([None, day(0), day(1), day(2)]), min_size=1),
+    st.sampled_from(["replace", "replace", "clear", "append", "upsert", "rewrite"]),
+    st.sampled_from(SERIES),
+    st.sets(st.sampled_from([None, day(0), day(1), day(40)]), min_size=1),
 )
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(CHANGES, min_size=3, max_size=7))
 def test_any_sequence_of_changes_equals_doing_it_to_a_list(spark, seeded, changes):
-    model = [{"series": series, "day": when, "text": "seed"} for series in "ab" for when in (None, day(0), day(1))]
+    model = [{"series": series, "day": when, "text": "seed"} for series in SERIES for when in (None, day(0), day(1))]
     warehouse = seeded({NOTES: model}).warehouse
     for number, (action, series, days) in enumerate(changes):
         rows = [{"series": series, "day": when, "text": str(number)} for when in days]
@@ -43,10 +44,15 @@ def test_any_sequence_of_changes_equals_doing_it_to_a_list(spark, seeded, change
         elif action == "append":
             warehouse.append(NOTES, frame(spark, NOTES, rows))
             model = model + rows
+        elif action == "upsert":
+            warehouse.upsert(NOTES, frame(spark, NOTES, rows), ["series", "day"])
+            model = others + rows
         else:
-            warehouse.consolidate(NOTES)
+            warehouse.overwrite(NOTES, warehouse.read(NOTES))
     reopened, expected = Warehouse(spark, warehouse.root, warehouse.seed), frame(spark, NOTES, model)
     assert values(reopened.read(NOTES), *NOTES.columns) == values(expected, *NOTES.columns)
+    plain = spark.read.parquet(f"{warehouse.root}/note")
+    assert values(plain, "true_series", "day", "text") == values(expected, *NOTES.columns)
     in_range = expected.where(f"series = 'a' AND day >= '{day(1)}'")
     assert values(reopened.read(NOTES, day(1), name="a"), *NOTES.columns) == values(in_range, *NOTES.columns)
 
@@ -55,24 +61,41 @@ def test_reloading_a_date_keeps_the_rest_of_its_month(spark, seeded):
     warehouse = seeded().warehouse
     first = [bar(1, day(0)), bar(2, day(0), market_code="KONEX"), bar(1, day(1))]
     warehouse.replace(RAW_PRICES, frame(spark, RAW_PRICES, first), [day(0), day(1)])
-    before = warehouse.read(RAW_PRICES)
+    warehouse.append(RAW_PRICES, frame(spark, RAW_PRICES, [bar(1, day(40), 9)]))
+    april = warehouse.read_slices(RAW_PRICES, [day(40)]).inputFiles()
     warehouse.replace(RAW_PRICES, frame(spark, RAW_PRICES, [bar(1, day(0), 7)]), [day(0)])
-    assert values(warehouse.read(RAW_PRICES), "trade_date", "close") == [(day(0), 7), (day(1), 5000)]
-    assert before.count() == 3
+    for rows in (warehouse.read(RAW_PRICES), spark.read.parquet(f"{warehouse.root}/daily_price_raw")):
+        assert values(rows, "trade_date", "close") == [(day(0), 7), (day(1), 5000), (day(40), 9)]
+    assert warehouse.read_slices(RAW_PRICES, [day(40)]).inputFiles() == april
+
+
+def test_folders_get_safe_names_and_rows_keep_their_true_values(spark, seeded):
+    warehouse, markets = seeded().warehouse, [None, "", " KOSPI ", "../x", "코스피"]
+    warehouse.overwrite(RAW_PRICES, frame(spark, RAW_PRICES, [bar(1, day(0), market_code=code) for code in markets]))
+    assert values(warehouse.read(RAW_PRICES), "market_code") == markets
+    names = {re.search("market_code=([^/]*)", path)[1] for path in warehouse.folders(RAW_PRICES, [day(0)])}
+    assert names == {"__HIVE_DEFAULT_PARTITION__", "KOSPI", "___x", "___"}
+
+
+def test_a_row_outside_of_what_it_replaces_fails_the_write(spark, seeded):
+    warehouse = seeded().warehouse
+    warehouse.overwrite(RAW_PRICES, frame(spark, RAW_PRICES, [bar(1, day(40))]))
+    with pytest.raises(PySparkException, match="outside"):
+        warehouse.replace(RAW_PRICES, frame(spark, RAW_PRICES, [bar(2, day(41))]), [day(0)])
+    assert values(warehouse.read(RAW_PRICES), "instrument_id") == [1]
 
 
 def test_rows_are_filed_by_market_and_month_and_reads_skip_other_months(spark, seeded):
     warehouse = seeded().warehouse
     rows = [bar(1, date(2025, 12, 30), market_code="007"), bar(1, day(0))]
     stored = warehouse.overwrite(RAW_PRICES, frame(spark, RAW_PRICES, rows))
-    assert {re.search(r"write_id=\w+/(.*)/", path)[1] for path in stored.inputFiles()} == {
+    assert {re.search("daily_price_raw/(.*)/", path)[1] for path in stored.inputFiles()} == {
         "market_code=007/year=2025/month=12",
         "market_code=KOSPI/year=2026/month=03",
     }
     assert values(stored, "market_code") == ["007", "KOSPI"]
     march = warehouse.read(RAW_PRICES, day(0), day(5))
-    assert re.search(r"PartitionFilters: .*2026-03", plan_of(march))
-    assert march.count() == 1
+    assert len(march.inputFiles()) == march.count() == 1
 
 
 def test_a_snapshot_replaces_only_its_own_name_and_date(spark, seeded):
@@ -83,7 +106,6 @@ def test_a_snapshot_replaces_only_its_own_name_and_date(spark, seeded):
     assert values(warehouse.read(UNIVERSE), "instrument_id") == [2, 3, 4]
     (only_file,) = warehouse.read_slices(UNIVERSE, [day(0)], name="core").inputFiles()
     assert f"/universe_name=core/snapshot_date={day(0)}/" in only_file
-    assert len(warehouse.unused_folders()) == 1
 
 
 def test_a_missing_table_or_an_empty_write_reads_as_empty(spark, seeded):
@@ -96,17 +118,16 @@ def test_a_missing_table_or_an_empty_write_reads_as_empty(spark, seeded):
 
 def test_a_write_that_fails_is_never_read(spark, seeded):
     warehouse = seeded({RAW_PRICES: [bar(1, day(0))]}).warehouse
-    stored = warehouse.read(RAW_PRICES)
+    stored = warehouse.overwrite(RAW_PRICES, warehouse.read(RAW_PRICES))
     with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
         warehouse.replace(RAW_PRICES, stored.withColumn("close", 1 / (stored.volume - 100)), [day(0)])
     assert values(warehouse.read(RAW_PRICES), "close") == [5000]
 
 
-def test_a_batch_writes_each_table_once(spark, seeded):
-    warehouse = seeded().warehouse
-    for stream, batch_id in [("prices", 0), ("prices", 0), ("events", 0), ("prices", 1), ("prices", 1)]:
-        warehouse.for_batch(stream, batch_id).append(NOTES, frame(spark, NOTES, [{"series": stream}]))
-    assert values(warehouse.read(NOTES), "series") == ["events", "prices", "prices"]
+def test_a_folder_with_other_content_is_never_taken_over(spark, tmp_path):
+    (tmp_path / "daily_price_raw").mkdir()
+    with pytest.raises(ValueError, match="neither a warehouse nor empty"):
+        Warehouse(spark, str(tmp_path))
 
 
 def test_a_warehouse_remembers_its_seed_and_refuses_another(spark, seeded, tmp_path):
