@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
+
 
 def run_starts(keys: np.ndarray) -> np.ndarray:
     """The places at which a run of equal keys begins."""
@@ -42,6 +45,20 @@ def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
+def gathered(batches: Iterable[Batch], min_bytes: int) -> Iterator[list[Batch]]:
+    """Consecutive batches in lists of about ``min_bytes``."""
+    held: list[Batch] = []
+    size = 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= min_bytes:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def whole_runs(batches: Iterable[pa.RecordBatch], key: str, min_rows: int) -> Iterator[pa.Table]:
     """Regroups batches that are sorted by ``key`` into tables of about ``min_rows`` rows that split no key."""
     held: list[pa.RecordBatch] = []

@@ -20,13 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.batches import text_bytes, text_slices
+from closebook.llm.batches import gathered, text_bytes, text_slices
 from closebook.llm.frames import limit_arrow_batches, over_texts, readable_text, with_fields
 from closebook.llm.lattice import Lattice, suffix_trie
 from closebook.session import stage
 
 UNDETERMINED = "und"
 
+# The more text is taken together, the fewer of its words are distinct.
+_TEXT_BYTES = 8 << 20
 _LATTICE_BYTES = 1 << 17
 _LANGUAGES_AT_ONCE = 8
 # ASCII bytes other than letters say little about a language, so they only separate words.
@@ -79,7 +81,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predictions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         fitted = LanguageModel(**shared.value)
-        return (_predict(texts, fitted) for texts in batches)
+        return (_predict(pa.concat_arrays(texts), fitted) for texts in gathered(batches, _TEXT_BYTES))
 
     predicted = over_texts(docs.sparkSession, predictions, "struct<lang_pred: string, score: double>")
     return with_fields(docs, predicted, lambda best: {"lang_pred": best["lang_pred"], "score": best["score"]})
@@ -114,7 +116,7 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Re
 
 def _word_counts(docs: DataFrame) -> DataFrame:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, batch in _by_language(batches):
+        for lang, batch in _by_language(map(pa.concat_batches, gathered(batches, _TEXT_BYTES))):
             words, used, _ = _words(batch["text"])
             counts = np.bincount(used, minlength=len(words))
             yield pa.record_batch({"lang": pa.repeat(lang, len(words)), "word": words.cast("string"), "count": counts})
