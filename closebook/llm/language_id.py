@@ -2,7 +2,8 @@
 
 Each language gives a probability to every piece of one fixed vocabulary. A text's likelihood is the sum, over every way
 to cut it into pieces, of the product of their probabilities; the forward algorithm computes it. No piece spans two
-words, so the sum is a product over words, and it is worked out once for each distinct word of a batch.
+words, so the sum is a product over words, and it is worked out once for each distinct word of a batch. Nor does a
+piece span the ends of the 512-byte sections of a longer word, which keeps a text without spaces as quick as any other.
 
 Training counts every word of every labelled text, then runs expectation maximisation over those counts in Spark. Only
 the table of languages by pieces is collected and broadcast.
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.batches import gathered, text_bytes, text_slices
+from closebook.llm.batches import byte_strings, gathered, ranges, run_starts, text_bytes, text_slices
 from closebook.llm.frames import limit_arrow_batches, over_texts, readable_text, with_fields
 from closebook.llm.lattice import Lattice, suffix_trie
 from closebook.session import stage
@@ -31,6 +32,7 @@ UNDETERMINED = "und"
 _TEXT_BYTES = 8 << 20
 _LATTICE_BYTES = 1 << 17
 _LANGUAGES_AT_ONCE = 8
+_SECTION_BYTES = 512
 # ASCII bytes other than letters say little about a language, so they only separate words.
 _SEPARATED = np.array([byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256)], np.uint8)
 
@@ -100,10 +102,19 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return uses.dictionary.filter(lettered), renumbered[used[kept]], pc.list_parent_indices(lists).to_numpy()[kept]
 
 
-def _lattices(words: pa.Array, model: LanguageModel) -> Iterator[tuple[slice, Lattice]]:
-    """Lattices of bounded size over the words, each word led by a space as in running text, and their ranges."""
+def _sections(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words, each led by a space as in running text and cut into sections, and the word of each section."""
+    data, offsets = text_bytes(pc.utf8_replace_slice(words, 0, 0, " "))
+    counts = -(-np.diff(offsets) // _SECTION_BYTES)
+    owners = np.repeat(np.arange(len(words)), counts)
+    starts = offsets[owners] + _SECTION_BYTES * ranges(np.zeros_like(counts), counts)
+    return byte_strings(data, np.append(starts, offsets[-1])), owners
+
+
+def _lattices(sections: pa.Array, model: LanguageModel) -> Iterator[tuple[slice, Lattice]]:
+    """Lattices of bounded size over the sections, with the range of sections that each holds."""
     trie_keys, done = pd.Index(model.trie_keys), 0
-    for block in text_slices(pc.utf8_replace_slice(words, 0, 0, " "), _LATTICE_BYTES):
+    for block in text_slices(sections, _LATTICE_BYTES):
         yield slice(done, done + len(block)), Lattice(block, trie_keys, model.piece_at)
         done += len(block)
 
@@ -135,8 +146,9 @@ def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
         current = LanguageModel(**shared.value)
         sums = np.zeros(current.log_probs.shape)
         for lang, batch in _by_language(batches):
-            row, frequencies = current.languages.index(lang), batch["count"].to_numpy()
-            for held, lattice in _lattices(batch["word"], current):
+            sections, word_of = _sections(batch["word"])
+            row, frequencies = current.languages.index(lang), batch["count"].to_numpy()[word_of]
+            for held, lattice in _lattices(sections, current):
                 sums[row] += lattice.expected_counts(current.log_probs[row], frequencies[held])
         cells = np.flatnonzero(sums)
         yield pa.record_batch({"cell": cells, "uses": sums.ravel()[cells]})
@@ -152,11 +164,13 @@ def _predict(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
     words, used, owners = _words(texts)
     best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
     if model.languages and len(words):
+        sections, word_of = _sections(words)
         evidence = np.tile(model.log_priors[:, None], len(texts))
         for first in range(0, len(model.languages), _LANGUAGES_AT_ONCE):
             some = slice(first, first + _LANGUAGES_AT_ONCE)
-            by_word = [lattice.log_likelihoods(model.log_probs[some]) for _, lattice in _lattices(words, model)]
-            evidence[some] += [np.bincount(owners, row[used], len(texts)) for row in np.hstack(by_word)]
+            parts = [lattice.log_likelihoods(model.log_probs[some]) for _, lattice in _lattices(sections, model)]
+            by_word = np.add.reduceat(np.hstack(parts), run_starts(word_of), axis=1)
+            evidence[some] += [np.bincount(owners, row[used], len(texts)) for row in by_word]
         has_letter = np.bincount(owners, minlength=len(texts)) > 0
         best = np.where(has_letter, evidence.argmax(axis=0), best)
         score = has_letter / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)

@@ -53,7 +53,7 @@ def test_odd_rows_get_a_defined_language(spark, model):
     up, down = (prose(99, 40, SYLLABLES[lang]) for lang in ("up", "down"))
     cases = [
         *((text, "und") for text in (None, "", " \n", "12 + 3 € 😀 ½")),
-        *((text, "up") for text in (up, up, up.upper(), "abcd" * 5000, f"{down} " * 500 + f"{up} " * 700)),
+        *((text, "up") for text in (up, up, up.upper(), "abcd" * 500_000, f"{down} " * 500 + f"{up} " * 700)),
         (down, "down"),
         ("ДАНЕ, 42!", "ru"),
     ]
