@@ -73,7 +73,9 @@ def test_from_response_files_to_a_ready_date_in_an_empty_warehouse(spark, tmp_pa
         ("compact", "|2|1|"),
         ("quarantine", "|[zero_price]|1|"),
         ("book-log", "|SUCCESS|1|"),
-        ("consolidate", "|unused_folder|"),
+        ("consolidate-log --start-date 2026-03-02 --end-date 2026-03-08", "|entries|"),
+        ("rerun", "|trade_date|"),
+        ("repair", "|corrected_pages|"),
         ("stream daily-checks {landing}", "|2026-03-02|3|1|0|0|0|FAILED|"),
     ],
 )
