@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.batches import text_bytes, text_slices
+from closebook.llm.batches import byte_strings, text_bytes, text_slices
 from closebook.llm.frames import WHITE_SPACE, over_texts
 from closebook.operators.relational import lookup
 from closebook.session import stage
@@ -45,7 +45,7 @@ class QualityModel:
 def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 8192, dimensions: int = 48) -> QualityModel:
     """Fits the model to the whole texts of at most ``max_examples`` labelled documents, chosen by a hash of doc_id.
 
-    That bound alone sets what is collected (4 KB an example) and broadcast (8 bytes an example and dimension).
+    That bound alone sets what is collected (1 KB an example) and broadcast (8 bytes an example and dimension).
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1). Null labels and labels without a document are ignored, several
     labels of one document are averaged, and of several texts under one doc_id the first in sort order is used.
     """
@@ -55,10 +55,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 8192, di
     chosen = stage(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "quality-sample")
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = examples.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-    weights = over_texts(docs.sparkSession, _term_lists, "array<float>").alias("weights")
+    weights = over_texts(docs.sparkSession, _packed_weights, "binary").alias("weights")
     sample = texts.select("doc_id", "label", weights).toArrow().sort_by("doc_id")
-    terms = pc.list_flatten(sample["weights"]).to_numpy().reshape(-1, TERMS)
-    return _decompose(terms, sample["label"].to_numpy(), dimensions)
+    packed, _ = text_bytes(sample["weights"].combine_chunks())
+    return _decompose(packed.reshape(-1, TERMS), sample["label"].to_numpy(), dimensions)
 
 
 def score_quality(
@@ -148,19 +148,22 @@ def _blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from text_slices(texts, _BLOCK_BYTES, _BLOCK_BYTES // _BLOCK_DOCUMENTS)
 
 
-def _term_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _packed_weights(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Each text's term weights at one byte a term."""
     for block in _blocks(batches):
-        yield pa.ListArray.from_arrays(np.arange(len(block) + 1, dtype=np.int32) * TERMS, term_weights(block).ravel())
+        packed = np.rint(term_weights(block) * 255).astype(np.uint8)
+        yield byte_strings(packed, np.arange(len(block) + 1) * TERMS).cast(pa.binary())
 
 
-def _decompose(terms: np.ndarray, labels: np.ndarray, dimensions: int) -> QualityModel:
+def _decompose(packed: np.ndarray, labels: np.ndarray, dimensions: int) -> QualityModel:
     """The leading right singular vectors of the centred matrix are the leading eigenvectors of its Gram matrix."""
-    centre = terms.sum(axis=0, dtype=np.float64) / max(len(terms), 1)
-    blocks = np.array_split(terms, len(terms) // 1024 + 1)
-    gram = sum(centred.T @ centred for centred in (block - centre for block in blocks))
+    centre = packed.sum(axis=0) / 255 / max(len(packed), 1)
+    blocks = np.array_split(packed, len(packed) // 512 + 1)
+    gram = sum(centred.T @ centred for centred in (block / 255 - centre for block in blocks))
     strengths, directions = np.linalg.eigh(gram)
-    basis = directions[:, strengths > 1e-9][:, -dimensions:].copy()
-    return QualityModel(centre, basis, np.vstack([latent_vectors(block, centre, basis) for block in blocks]), labels)
+    basis = directions[:, np.flatnonzero(strengths > 1e-9)[-dimensions:]]
+    vectors = np.vstack([latent_vectors(block / 255, centre, basis) for block in blocks])
+    return QualityModel(centre, basis, vectors, labels)
 
 
 def _vote(model: QualityModel, terms: np.ndarray, neighbours: int, sharpness: float) -> np.ndarray:
