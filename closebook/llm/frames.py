@@ -31,9 +31,12 @@ def readable_text() -> Column:
 
 
 def row_key(docs: DataFrame) -> Column:
-    """Tells rows apart even where ``doc_id`` is null or repeated. Only rows equal in every column share a key."""
+    """Tells rows apart even where ``doc_id`` is null or repeated. Only rows equal in every column share a key.
+
+    It is a string, since a join on a struct would not reuse the partitioning of an aggregation on it.
+    """
     others = (_named(name) for name in docs.columns if name != "text")
-    return F.struct("doc_id", F.xxhash64("text", F.to_json(F.struct(*others))).alias("digest"))
+    return F.concat_ws(":", F.hex(F.xxhash64("text", F.to_json(F.struct(*others)))), F.col("doc_id").cast("string"))
 
 
 def spare_name(rows: DataFrame) -> str:

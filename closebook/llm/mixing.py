@@ -110,7 +110,7 @@ def copies_per_row(plan: DataFrame) -> DataFrame:
     """One row per planned row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and its own ``copies``."""
     rows = plan.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
     even_share = "(copies + turn) DIV rows AS copies"
-    return rows.selectExpr("key.doc_id", "source", "size", "source_size", "target", even_share)
+    return rows.selectExpr("doc_id", "source", "size", "source_size", "target", even_share)
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -125,11 +125,11 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 def _portions(docs: DataFrame, seed: int) -> DataFrame:
     """Equal rows folded into portions of bounded size, each with a random ``ticket`` of its own."""
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
-    sized = docs.select(row_key(docs).alias("key"), F.col("source").cast("string"), size.alias("size"))
-    folded = sized.groupBy("key", "source", "size").count()
+    sized = docs.select("doc_id", row_key(docs).alias("key"), F.col("source").cast("string"), size.alias("size"))
+    folded = sized.groupBy(*sized.columns).count()
     cut = folded.withColumn("before", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_MAX_PORTION_ROWS))))
     rows = F.least(F.col("count") - F.col("before"), F.lit(_MAX_PORTION_ROWS)).alias("rows")
-    return cut.select("key", "source", "size", rows, F.xxhash64(F.lit(seed), "key", "before").alias("ticket"))
+    return cut.select(*sized.columns, rows, F.xxhash64(F.lit(seed), "key", "before").alias("ticket"))
 
 
 def _pivot(node: pa.Table) -> pa.Table:

@@ -39,7 +39,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4, ma
     Rows that share a doc_id are judged each by its own text. ``max_bucket`` affects only how the work is split.
     """
     grouped = _with_keepers(docs.select("doc_id", "text"), shingle_words, radius, max_bucket)
-    return grouped.select("key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
+    return grouped.select("doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4, max_bucket: int = 2048) -> DataFrame:
@@ -49,8 +49,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     """
     key = spare_name(docs)
     grouped = _with_keepers(docs, shingle_words, radius, max_bucket)
-    keepers = grouped.where("key = keeper").select(F.col("key").alias(key)).distinct()
-    return docs.withColumn(key, row_key(docs)).dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)
+    keepers = grouped.where("key = keeper.key").select(F.col("key").alias(key)).distinct()
+    # Spark would move a semi join in front of the folding of repeated rows. An inner join shares its shuffle instead.
+    return docs.withColumn(key, row_key(docs)).dropDuplicates([key]).join(keepers, key).drop(key)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -119,7 +120,7 @@ def _bucket_stars(buckets: np.ndarray, fingerprints: np.ndarray, radius: int) ->
 
 
 def _with_keepers(docs: DataFrame, shingle_words: int, radius: int, max_bucket: int) -> DataFrame:
-    """Each row's ``key`` and ``fingerprint``, and as ``keeper`` the first key of its component."""
+    """Each row's ``doc_id``, ``key`` and ``fingerprint``, and as ``keeper`` the first row of its component."""
 
     def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -127,11 +128,11 @@ def _with_keepers(docs: DataFrame, shingle_words: int, radius: int, max_bucket:
             yield pa.array([fingerprint(text, shingle_words) for text in encoded], pa.int64())
 
     computed = over_texts(docs.sparkSession, fingerprints, "bigint").alias("fingerprint")
-    rows = stage(docs.select(row_key(docs).alias("key"), computed), "fingerprints")
-    nulls_last = F.struct(F.col("key.doc_id").isNull().alias("no_id"), "key")
+    rows = stage(docs.select("doc_id", row_key(docs).alias("key"), computed), "fingerprints")
+    nulls_last = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
     copies = stage(rows.groupBy("fingerprint").agg(F.min(nulls_last).alias("first")), "distinct-fingerprints")
     roots = connected_components(fingerprint_links(copies, radius, max_bucket))
     joined = copies.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = joined.withColumn("root", F.coalesce("root", "fingerprint"))
-    keepers = rooted.groupBy("root").agg(F.min("first")["key"].alias("keeper"))
+    keepers = rooted.groupBy("root").agg(F.min("first").alias("keeper"))
     return rows.join(lookup(rooted, keepers, ["root"], "inner").select("fingerprint", "keeper"), "fingerprint")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from random import Random
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.session import local_frame
+from tests.plans import plan_of
 
 _SYLLABLES = ("ka", "lo", "mi", "ren", "tu", "sha", "vel", "or", "an", "the", "é", "qui", "do", "ber")
 # Names that the operators use inside, to show that an input may have them too.
@@ -39,6 +41,11 @@ def keeps_clashes(rows: DataFrame) -> bool:
     return {row[name] for row in rows.collect() for name in CLASHING} == {"extra"}
 
 
+def text_shuffles(rows: DataFrame) -> int:
+    """How many exchanges of the plan deal out the texts by a key, as they are or while repeats are folded."""
+    return len(re.findall(r"Exchange\nInput .*\b(?:text|valueSet)#.*\nArguments: hashpartitioning", plan_of(rows)))
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows sorted like ``tests.builders.values`` sorts them."""
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])

@@ -11,7 +11,7 @@ import pytest
 from closebook.llm import mixing, queries
 from closebook.session import local_frame
 from tests.builders import values
-from tests.llm.rows import documents, keeps_clashes, with_clashes
+from tests.llm.rows import documents, keeps_clashes, text_shuffles, with_clashes
 
 CYCLE = mixing.cycling_weights((1, 2, 3))
 
@@ -60,15 +60,16 @@ def test_one_huge_document_does_not_throw_its_source_off(spark):
     assert miss <= 50
 
 
-def test_odd_rows_are_planned_and_copied_as_planned(spark):
+def test_odd_rows_are_planned_and_copied_as_planned(unbroadcast):
     rows = [(1, None, "a"), (2, "", "void"), (None, "x\ty\x0bz\xa0z", "a"), (3, "p", None), (3, "q r", None)]
     rows += [(4, "unwanted", "c"), *2500 * [(5, "same row", "b")]]
-    docs = with_clashes(documents(spark, rows, "source"), "copies", "target")
+    docs = with_clashes(documents(unbroadcast, rows, "source"), "copies", "target")
     plan = mixing.plan_mix(docs, mixing.fixed_weights({"a": 1.0, "b": 1.0, None: 1.0, "void": 9.0}), share=0.5)
     planned = Counter(values(mixing.copies_per_row(plan), "doc_id", "size", "copies"))
     assert abs(2 * planned.pop((5, 2, 1)) - (5007 / 2 - 18)) <= 1 and planned.pop((5, 2, 0)) > 1000
     assert set(planned) == {(1, 0, 0), (2, 0, 0), (None, 3, 3), (3, 1, 3), (3, 2, 3), (4, 1, 0)}
     mixed = mixing.apply_mix(docs, plan)
+    assert text_shuffles(mixed) == 1
     assert Counter(values(mixed, "text")) == {rows[2][1]: 3, "p": 3, "q r": 3, "same row": 1243}
     assert mixed.columns == docs.columns and keeps_clashes(mixed)
 

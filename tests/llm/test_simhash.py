@@ -13,7 +13,7 @@ from closebook.llm import queries, simhash
 from closebook.llm.components import connected_components
 from closebook.session import local_frame
 from tests.builders import values
-from tests.llm.rows import documents, in_order, keeps_clashes, prose, with_clashes
+from tests.llm.rows import documents, in_order, keeps_clashes, prose, text_shuffles, with_clashes
 
 ALL_BITS = 2**64 - 1
 
@@ -88,9 +88,10 @@ def test_odd_rows_equal_brute_force(spark):
     assert values(found, "doc_id", "printf('%016x', fingerprint)", "component_id") == plain_groups(odd_rows())
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
-    docs = with_clashes(documents(spark, odd_rows()))
+def test_exactly_one_row_of_each_group_stays(unbroadcast):
+    docs = with_clashes(documents(unbroadcast, odd_rows()))
     kept = simhash.drop_near_duplicates(docs)
+    assert text_shuffles(kept) == 1
     assert values(kept, "doc_id") == [None, 10, 60, 63, 63, 65, 66, 70]
     assert kept.columns == docs.columns and keeps_clashes(kept)
 
