@@ -6,7 +6,6 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +14,7 @@ from closebook.config import Settings
 from closebook.operators.preflight import SYNC_JOB_NAME
 from closebook.plans.journal import Journal
 from closebook.session import local_frame
+from closebook.sources.layout import date_folder
 from closebook.sources.tables import Table
 from closebook.sources.warehouse import Warehouse
 
@@ -110,15 +110,9 @@ class JobContext:
         self, table: Table, written: Mapping[date, Collection[date]], name: str | None = None
     ) -> dict[date, list[str]]:
         """For each date of a run, the folders of the dates that it has ``written``."""
-
-        @cache
-        def folders(day: date) -> list[str]:
-            return self.warehouse.folders(table, [day], name=name)
-
-        def folders_of(day: date) -> list[str]:
-            return folders(day.replace(day=1) if "month" in table.folders else day)
-
-        return {own: sorted({path for day in days for path in folders_of(day)}) for own, days in written.items()}
+        folders = self.warehouse.folders(table, set().union(*written.values()), name=name)
+        levels = {own: {f"/{date_folder(table, day)}/" for day in days} for own, days in written.items()}
+        return {own: [path for path in folders if any(level in f"{path}/" for level in levels[own])] for own in levels}
 
     @contextmanager
     def batch(self, run_mode: str) -> Iterator[Journal]:

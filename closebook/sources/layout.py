@@ -58,8 +58,7 @@ def folder_pattern(
     levels = []
     for folder in table.folders:
         if folder == "year" and dates is not None:
-            months = ((day and f"{day.year:04d}", day and f"{day.month:02d}") for day in dates)
-            levels.append(any_of(folder_path({"year": year, "month": month}) for year, month in months))
+            levels.append(any_of(date_folder(table, day) for day in dates))
         elif wanted.get(folder) is not None:
             levels.append(any_of(folder_path({folder: value}) for value in wanted[folder]))
         elif folder != "month" or dates is None:
@@ -67,6 +66,13 @@ def folder_pattern(
     return "/".join(levels)
 
 
+def date_folder(table: Table, day: date | None) -> str:
+    """The part of a path that a row's date decides: its year and month, or else the date itself."""
+    if "month" in table.folders:
+        return folder_path({"year": day and f"{day.year:04d}", "month": day and f"{day.month:02d}"})
+    return folder_path({table.sliced_by: day})
+
+
 def folder_path(values: Mapping[str, object]) -> str:
     """The nested folders of these values."""
     spelled = {folder: "" if value is None else safe_name(str(value)) for folder, value in values.items()}
