@@ -72,9 +72,9 @@ def changing_only(rows: DataFrame, columns: Sequence[str], change: Callable[[Dat
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
-    """Keeps the batches that Python tasks receive near 8 MB, unless the session has a limit of its own."""
+    """Keeps the batches that Python tasks receive near 2 MB, unless the session has a limit of its own."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, str(8 << 20))
+        spark.conf.set(_BATCH_BYTES_SETTING, str(2 << 20))
 
 
 def over_texts(
