@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.dates import days_between, on_dates
 from closebook.operators import actions, adjustment, bars, calendar, instruments
-from closebook.plans import builds, loads, rebuild, staleness
+from closebook.plans import loads, rebuild, staleness
 from closebook.plans.context import JobContext
 from closebook.session import concurrently, local_frame, materialize, stage
 from closebook.sources import tables
