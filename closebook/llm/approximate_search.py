@@ -22,7 +22,17 @@ from pyspark.sql import functions as F
 
 from closebook.llm.batches import ranges
 from closebook.llm.frames import limit_arrow_batches
-from closebook.llm.vectors import Hits, best_hits, in_query_blocks, matrix, ranked, row_blocks, usable_vectors
+from closebook.llm.vectors import (
+    Hits,
+    Share,
+    best_hits,
+    in_query_blocks,
+    matrix,
+    ranked,
+    row_blocks,
+    sharing,
+    usable_vectors,
+)
 from closebook.session import stage
 
 _BLOCK_CELLS = 1 << 21
@@ -136,8 +146,8 @@ def nearest_neighbours(index: NeighbourIndex, queries: DataFrame, k: int, block_
         for block in row_blocks(batches, 128):
             yield block.append_column("probes", _lists(family.probes(matrix(block["vector"], family.dimensions))))
 
-    def answer(block: pa.Table) -> DataFrame:
-        return _rerank(index.rows, block, family.dimensions, k)
+    def answer(block: pa.Table, share: Share) -> DataFrame:
+        return _rerank(index.rows, block, share, family.dimensions, k)
 
     at_once = max(min(block_queries, _BLOCK_CELLS // family.dimensions), 1)
     probing = asked.mapInArrow(with_probes, "vec_id bigint, vector array<double>, probes array<int>")
@@ -166,11 +176,10 @@ def _candidates(block: pa.RecordBatch, probes: np.ndarray) -> Iterator[np.ndarra
         yield np.flatnonzero(merged)
 
 
-def _rerank(rows: DataFrame, asked: pa.Table, dimensions: int, k: int) -> DataFrame:
+def _rerank(rows: DataFrame, asked: pa.Table, share: Share, dimensions: int, k: int) -> DataFrame:
     """The ranked exact scores of the rows in each query's ``probes``, or of all rows if there is no such column."""
     probes = np.stack(asked["probes"].to_numpy()) if "probes" in asked.column_names else None
-    queries = (asked["vec_id"].to_numpy(), matrix(asked["vector"], dimensions), probes)
-    shared = rows.sparkSession.sparkContext.broadcast(queries)
+    shared = share((asked["vec_id"].to_numpy(), matrix(asked["vector"], dimensions), probes))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         query_ids, query_vectors, probed = shared.value
@@ -200,7 +209,9 @@ def _top(scores: np.ndarray, vec_ids: np.ndarray, k: int) -> np.ndarray:
 def _true_neighbours(rows: DataFrame, dimensions: int, k: int, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sample queries, their true neighbours by brute force, and for each neighbour the place of its query."""
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(count).toArrow().sort_by("vec_id")
-    pairs = rows.join(F.broadcast(stage(_rerank(rows, sample, dimensions, k), "true-neighbours")), "vec_id").toArrow()
+    with sharing(rows.sparkSession) as share:
+        nearest = stage(_rerank(rows, sample, share, dimensions, k), "true-neighbours")
+    pairs = rows.join(F.broadcast(nearest), "vec_id").toArrow()
     owners = np.searchsorted(sample["vec_id"].to_numpy(), pairs["query_id"].to_numpy())
     return matrix(sample["vector"], dimensions), matrix(pairs["vector"], dimensions), owners
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from closebook.llm.vectors import (
     Hits,
+    Share,
     best_hits,
     in_query_blocks,
     longest_vector,
@@ -55,7 +56,6 @@ def exact_top_k(
     """
     rows, asked = usable_vectors(embeddings, allow_zero=True), usable_vectors(queries, allow_zero=True)
     dimensions = longest_vector(rows.union(asked))
-    context = rows.sparkSession.sparkContext
 
     def list_heads(partial: np.ndarray, _margin: np.ndarray) -> np.ndarray:
         # One more than k, since the query's own row may be among them.
@@ -64,15 +64,15 @@ def exact_top_k(
         np.put_along_axis(heads, np.argpartition(partial, -depth, axis=1)[:, -depth:], True, axis=1)
         return heads
 
-    def answer(block: pa.Table) -> DataFrame:
+    def answer(block: pa.Table, share: Share) -> DataFrame:
         block = block.sort_by("vec_id")
         query_ids = block["vec_id"].to_numpy()
-        shared = context.broadcast((query_ids, _quantized(block["vector"], dimensions, scale)))
+        shared = share((query_ids, _quantized(block["vector"], dimensions, scale)))
 
         gathered = _report(rows, shared, list_heads, k, scale, lists).where(F.col("rank") == k).toArrow()
         cutoffs = np.full(len(query_ids), _LOWEST)
         cutoffs[np.searchsorted(query_ids, gathered["query_id"].to_numpy())] = gathered["score"].to_numpy()
-        thresholds = context.broadcast(np.where(cutoffs > _LOWEST, cutoffs / lists, -np.inf))
+        thresholds = share(np.where(cutoffs > _LOWEST, cutoffs / lists, -np.inf))
 
         def above_threshold(partial: np.ndarray, margin: np.ndarray) -> np.ndarray:
             return ~(partial < (thresholds.value - margin)[:, None])

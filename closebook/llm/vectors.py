@@ -1,22 +1,27 @@
 """What the two vector searches share: usable vectors, blocks of queries and of rows, and ranking.
 
 The corpus stays in its partitions. Queries are broadcast to it a bounded block at a time, each task answers with at
-most k rows a query, and each block's answer is written before the next block starts.
+most k rows a query, and each block's answer is written, and its broadcasts freed, before the next block starts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebook.session import scratch_folder, stage
 
+# Broadcasts a value for as long as one block of queries is being answered.
+Share = Callable[[object], Broadcast]
+
 
 class Hits(NamedTuple):
     """Parallel arrays of scored candidates."""
@@ -74,8 +79,21 @@ def row_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Reco
     return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
 
 
+@contextmanager
+def sharing(spark: SparkSession) -> Iterator[Share]:
+    """Gives a way to broadcast values that are freed everywhere on leaving, so results must be written by then."""
+    with ExitStack() as held:
+
+        def share(value: object) -> Broadcast:
+            shared = spark.sparkContext.broadcast(value)
+            held.callback(shared.destroy)
+            return shared
+
+        yield share
+
+
 def in_query_blocks(
-    queries: DataFrame, block_queries: int, answer: Callable[[pa.Table], DataFrame], score_type: str
+    queries: DataFrame, block_queries: int, answer: Callable[[pa.Table, Share], DataFrame], score_type: str
 ) -> DataFrame:
     """The ranked hits that ``answer`` gives for all ``queries``, which it gets about ``block_queries`` at a time."""
     spark = queries.sparkSession
@@ -86,5 +104,6 @@ def in_query_blocks(
         asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
         if len(asked):
             written.append(f"{folder}/{block}")
-            answer(asked).write.parquet(written[-1])
+            with sharing(spark) as share:
+                answer(asked, share).write.parquet(written[-1])
     return spark.read.schema(schema).parquet(*written)

@@ -6,11 +6,13 @@ from math import floor, inf, isfinite, nan
 
 import numpy as np
 import pytest
+from pyspark import Broadcast
 
 from closebook.llm import queries
 from closebook.llm.approximate_search import build_index, nearest_neighbours
 from closebook.llm.exact_search import exact_top_k
 from closebook.llm.statements import EXACT_NEIGHBOURS_SQL
+from closebook.llm.vectors import in_query_blocks
 from tests.builders import values
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.rows import embeddings, with_clashes
@@ -65,6 +67,20 @@ def test_empty_tables_give_no_hits(spark):
     assert nearest_neighbours(build_index(one, 5), nothing, 5).columns == list(HIT)
 
 
+def test_a_block_of_queries_is_freed_before_the_next_is_broadcast(spark, monkeypatch):
+    live, most_at_once, destroy = set(), [], Broadcast.destroy
+    monkeypatch.setattr(Broadcast, "destroy", lambda shared: live.remove(shared) or destroy(shared))
+
+    def answer(block, share):
+        live.add(share(block["vec_id"].to_pylist()))
+        most_at_once.append(len(live))
+        return spark.createDataFrame(block).selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0L AS score")
+
+    found = in_query_blocks(spark.range(30).toDF("vec_id"), 10, answer, "bigint")
+    assert most_at_once == [1, 1, 1] and not live
+    assert values(found, "query_id") == list(range(30))
+
+
 def test_the_exact_query_equals_its_sql(spark, large_dir):
     assert_same_rows(queries.exact_neighbours(spark, large_dir), run_sql(EXACT_NEIGHBOURS_SQL, large_dir))
 
