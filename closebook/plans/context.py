@@ -138,22 +138,24 @@ class JobContext:
     def booked(self, job: Job, dates: Collection[date]) -> Iterator[JobRun]:
         """Books a ``RUNNING`` run per date, and closes each with the outcome that the body records for it.
 
-        An exception closes the runs as ``FAILED`` and goes on. If the process is stopped, they stay ``RUNNING``.
+        The body may read and compute at once, but changes no table before the runs are in the ledger. An exception
+        closes the runs as ``FAILED`` and goes on. If the process is stopped, they stay ``RUNNING``.
         """
         run, days = JobRun(job), sorted(set(dates))
         identity = {"job_name": job.name, "data_domain": job.domain, "attempt_no": self.attempt_no}
         with self.batch("manual") as journal:
             opened = {day: journal.start(self.clock(), target_date=day, **identity) for day in days}
-            journal.flush()
 
             def close(outcomes: Mapping[date, Outcome]) -> None:
                 for day, row in opened.items():
                     journal.finish(row, self.clock(), outcomes[day], run.artifacts.get(day), run.details.get(day, {}))
 
             try:
-                if self.on_start:
-                    self.on_start(job, days)
-                yield run
+                with journal.flushing() as booking:
+                    if self.on_start:
+                        booking.result()
+                        self.on_start(job, days)
+                    yield run
             except Exception as error:
                 close(dict.fromkeys(days, Outcome(FAILED, None, str(error))))
                 raise

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from concurrent.futures import Future
+from contextlib import AbstractContextManager
 from datetime import datetime
 from itertools import count
 
@@ -42,9 +44,16 @@ class Journal:
 
     def flush(self) -> None:
         """Writes what has been noted since the last time."""
+        self._write(self._warehouse)
+
+    def flushing(self) -> AbstractContextManager[Future]:
+        """Flushes while a block reads and computes. The block writes nothing before that, and must note nothing."""
+        return self._warehouse.meanwhile(self._write, (LEDGER, RUN_LOG), before_any_write=True)
+
+    def _write(self, warehouse: Warehouse) -> None:
         if not self._runs:
             return
-        spark = self._warehouse.spark
+        spark = warehouse.spark
         runs, entries = (
             local_frame(spark, ([row.get(name) for name in table.columns] for row in rows), table.columns)
             for table, rows in ((LEDGER, self._runs.values()), (RUN_LOG, self._entries))
@@ -53,8 +62,8 @@ class Journal:
         own = F.expr(f"ingest_run_id IN ({', '.join(map(str, self._runs))})")
         concurrently(
             spark,
-            lambda: self._warehouse.replace(LEDGER, runs.coalesce(1), dates, only=own),
-            lambda: self._warehouse.append(RUN_LOG, entries.coalesce(1)),
+            lambda: warehouse.replace(LEDGER, runs.coalesce(1), dates, only=own),
+            lambda: warehouse.append(RUN_LOG, entries.coalesce(1)),
         )
         self._runs, self._entries = {}, []
 

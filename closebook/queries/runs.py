@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import replace
 from datetime import date
 
@@ -27,7 +28,8 @@ class Stopped(BaseException):
 
 def eod_run_date(spark: SparkSession, data_dir: str, *, target_date: date | str = "2025-06-02") -> DataFrame:
     """Runs the ten end-of-day steps for one date and reports each step's status and row count."""
-    report = daily.run_date(sandbox(spark, data_dir), target_date)
+    with _daily_sandbox(spark, data_dir) as context:
+        report = daily.run_date(context, target_date)
     return report.selectExpr("step_no", "target_date", "job_name", "status", "row_count")
 
 
@@ -35,7 +37,8 @@ def eod_catchup(
     spark: SparkSession, data_dir: str, *, start: date | str = "2025-05-26", end: date | str = "2025-06-30"
 ) -> DataFrame:
     """Runs the open dates of a range that are not research-ready, and reports each step up to the first failure."""
-    return catchup.catch_up(sandbox(spark, data_dir), start, end).drop("message")
+    with _daily_sandbox(spark, data_dir) as context:
+        return catchup.catch_up(context, start, end).drop("message")
 
 
 def eod_catchup_restart(
@@ -47,9 +50,8 @@ def eod_catchup_restart(
         if job == BUILD_FEATURES:
             raise Stopped
 
-    first = replace(sandbox(spark, data_dir), on_start=stop_at_features)
-    with suppress(Stopped):
-        catchup.catch_up(first, start, end)
+    with _daily_sandbox(spark, data_dir) as first, suppress(Stopped):
+        catchup.catch_up(replace(first, on_start=stop_at_features), start, end)
     second = JobContext(Warehouse(spark, first.warehouse.root, data_dir), attempt_no=2)
     catchup.catch_up(second, start, end)
     return second.warehouse.read(tables.feature_table(second.settings.features))
@@ -71,8 +73,7 @@ def record_job_results(
     spark: SparkSession, data_dir: str, *, start: date | str = "2025-05-26", end: date | str = "2025-06-30"
 ) -> DataFrame:
     """Runs a catch-up and returns the result that each of its steps left in the run log."""
-    context = sandbox(spark, data_dir)
-    with context.batch("catchup") as journal:
+    with _daily_sandbox(spark, data_dir) as context, context.batch("catchup") as journal:
         catchup.catch_up(context, start, end)
     return ledger.job_results(context.warehouse.read(tables.RUN_LOG).where(F.col("batch_id") == journal.batch_id))
 
@@ -100,3 +101,11 @@ def disclosures_to_factors(
         .join(F.broadcast(statuses), "trade_date")
         .select(*INSTRUMENT_KEY, "trade_date", "cumulative_factor", "derived_from_event_count", *statuses.columns[1:])
     )
+
+
+@contextmanager
+def _daily_sandbox(spark: SparkSession, data_dir: str) -> Iterator[JobContext]:
+    """A sandbox that copies the stored bars while the first steps, which do not need them, are running."""
+    context = sandbox(spark, data_dir)
+    with context.warehouse.copying_ahead(tables.RAW_PRICES, tables.INDEX_BARS):
+        yield context

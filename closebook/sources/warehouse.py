@@ -13,16 +13,20 @@ beyond that.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from concurrent.futures import Future
+from contextlib import AbstractContextManager, contextmanager
+from copy import copy
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import days_between, in_range, on_dates
 from closebook.operators.relational import lookup, narrowed, union_all
-from closebook.session import concurrently, local_frame, scratch_folder, stage, tune
+from closebook.session import alongside, concurrently, local_frame, scratch_folder, stage, tune
 from closebook.sources import layout
 from closebook.sources.files import Files
 from closebook.sources.tables import Table
@@ -57,6 +61,12 @@ def open_tables(spark: SparkSession, folder: str) -> Export | Warehouse:
     return Warehouse(spark, folder) if is_warehouse else Export(spark, folder)
 
 
+class _PendingChange(NamedTuple):
+    outcome: Future
+    tables: Collection[Table]
+    before_any_write: bool
+
+
 class Warehouse:
     """The tables under ``root``, which must be a warehouse already, empty or new.
 
@@ -71,6 +81,7 @@ class Warehouse:
         self._files = Files(spark)
         self.seed, self.buckets = self._remember(seed and self._files.absolute(seed), buckets)
         self._seed_tables = open_tables(spark, self.seed) if self.seed else None
+        self._pending: tuple[_PendingChange, ...] = ()
         tune(spark)
 
     @classmethod
@@ -176,6 +187,33 @@ class Warehouse:
         if self.folders(table, dates, name=name) if self._is_stored(table) else self._is_seeded(table):
             self.replace(table, local_frame(self.spark, [], table.columns), dates, name=name)
 
+    @contextmanager
+    def meanwhile(
+        self, change: Callable[[Warehouse], None], tables: Collection[Table], *, before_any_write: bool = False
+    ) -> Iterator[Future]:
+        """Lets ``change`` write ``tables``, through the warehouse that it is given, while a block runs.
+
+        The block sees the change as made: it waits when it first uses one of those tables or, with
+        ``before_any_write``, when it first writes at all. If the change has failed, the block fails there.
+        """
+        outer = self._pending
+        with alongside(self.spark, partial(change, copy(self))) as outcome:
+            self._pending = (*outer, _PendingChange(outcome, tables, before_any_write))
+            try:
+                yield outcome
+            finally:
+                self._pending = outer
+
+    def copying_ahead(self, *tables: Table) -> AbstractContextManager[Future]:
+        """Copies these tables from the seed while a block runs, instead of when it first writes them."""
+
+        def copy_from_seed(warehouse: Warehouse) -> None:
+            for table in tables:
+                if warehouse._is_seeded(table) and not warehouse._is_stored(table):
+                    warehouse._swap(table, _pattern(table), warehouse.read(table), staying=None)
+
+        return self.meanwhile(copy_from_seed, tables)
+
     def _read(self, table: Table, pattern: str) -> DataFrame:
         if self._is_stored(table):
             return self._scan(table, pattern)
@@ -217,6 +255,9 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         # Unlike a repartition, a rebalance splits a very large folder over many tasks.
         filed = layout.filed(table, rows, self.buckets).hint("rebalance", *table.folders)
+        for change in self._pending:
+            if change.before_any_write:
+                change.outcome.result()
         filed.write.option("partitionOverwriteMode", "dynamic").parquet(self._path(table), mode, list(table.folders))
 
     def _remember(self, seed: str | None, buckets: int | None) -> tuple[str | None, int]:
@@ -235,6 +276,10 @@ class Warehouse:
         return f"{self.root}/{table.name}"
 
     def _is_stored(self, table: Table) -> bool:
+        """Every read and write asks this first, so this is where they wait for a pending change of the table."""
+        for change in self._pending:
+            if table in change.tables:
+                change.outcome.result()
         return self._files.exists(f"{self._path(table)}/{_TABLE_FILE}")
 
     def _is_seeded(self, table: Table) -> bool:

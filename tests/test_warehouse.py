@@ -98,6 +98,18 @@ def test_rows_are_filed_by_market_and_month_and_reads_skip_other_months(spark, s
     assert len(march.inputFiles()) == march.count() == 1
 
 
+def test_a_folder_with_a_third_of_the_rows_is_written_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "300k")
+    rows = session.range(0, 90_000, 1, 12).selectExpr(
+        "IF(id % 3 = 0, 'hot', string(id % 20)) AS series", "DATE '2025-01-02' AS day", "md5(string(id)) AS text"
+    )
+    Warehouse(session, str(tmp_path)).overwrite(NOTES, rows)
+    files = session.read.parquet(str(tmp_path / NOTES.name)).groupBy("_metadata.file_path").count()
+    sizes = values(files, "count")
+    assert sum(sizes) == 90_000 and max(sizes) <= 15_000
+
+
 def test_a_snapshot_replaces_only_its_own_name_and_date(spark, seeded):
     warehouse = seeded().warehouse
     for name, when, member in [("core", day(0), 1), ("core", day(1), 2), ("wide", day(0), 3), ("core", day(0), 4)]:
