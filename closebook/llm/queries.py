@@ -5,7 +5,9 @@ Texts, token ids and spans are reported as SHA-256 digests, so two runs can be c
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
+from itertools import groupby, islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,7 +19,10 @@ from closebook.llm.approximate_search import build_index, nearest_neighbours
 from closebook.llm.byte_bpe import read_vocabulary
 from closebook.llm.exact_search import exact_top_k
 from closebook.llm.language_id import fit_languages, identify_languages
+from closebook.llm.language_model import fit_language_model, score_texts
 from closebook.llm.line_dedup import dedup_lines
+from closebook.llm.periodic_runs import find_runs
+from closebook.llm.prefix_trie import NODE_COLUMNS, PrefixTrie
 from closebook.llm.quality import QualityModel, fit_quality, score_quality
 from closebook.llm.secret_scan import BASE_KINDS, scan_secrets
 from closebook.llm.simhash import near_duplicates
@@ -122,6 +127,46 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(build_index(embeddings, k=20), embeddings.where("vec_id % 20 = 0"), k=20)
 
 
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by word counts and by the language model. A seventh is held out of both."""
+    docs, held_out = _read(spark, data_dir, "documents"), _in_fold(2, of=7)
+    model = fit_language_model(docs.where(~held_out))
+    trained_on = F.lit(model.tokens).cast("bigint").alias("train_tokens")
+    scored = score_texts(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", trained_on, "base_score", "score")
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Each row's number of runs of twelve words or more, its longest, and digests of all and of the collapsed text.
+
+    Of equally long runs, the one that starts first counts. Without a run, the longest one's four columns are null.
+    """
+    longest = "array_min(transform(runs, run -> struct(-run.length AS shortness, run.start, run.period, run.length)))"
+    lines = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || chr(10))"
+    return (
+        find_runs(docs.select("doc_id", "text"), min_length=12)
+        .withColumn("longest", F.expr(longest))
+        .selectExpr(
+            "doc_id",
+            "CAST(size(runs) AS bigint) AS n_runs",
+            *(f"longest.{name} AS {name}" for name in ("start", "length", "period")),
+            "1000 * longest.length DIV longest.period AS exponent_milli",
+            f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )
+
+
+def node_summaries(trie: PrefixTrie) -> DataFrame:
+    """Each node of a conversation trie, with a digest of the ascending ids of the conversations that end there."""
+    node = ["conv_id", "depth"]
+    lists = trie.ends.selectExpr(*node, "ended[0] AS first", "array_join(CAST(ended AS array<string>), ',') AS ids")
+    in_order = lists.repartition(*node).sortWithinPartitions(*node, "first")
+    digests = in_order.mapInArrow(_ends_sha256, "conv_id bigint, depth bigint, digest string")
+    ends = F.coalesce("digest", F.lit(sha256().hexdigest())).alias("ends_sha256")
+    return trie.nodes.join(digests, node, "left").select(*NODE_COLUMNS, ends)
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The classifier learned from the folder's labelled documents, without the fifth that is held out."""
     return fit_quality(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels").where(~_in_fold(0, of=5)))
@@ -146,6 +191,21 @@ def _ids_sha256(ids: pa.Array) -> pa.Array:
     return pa.array([sha256(line).hexdigest() for line in listed.to_pylist()], pa.string())
 
 
+def _ends_sha256(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Feeds each node's lists to its digest one by one, so that no task holds all ids of a much copied conversation."""
+
+    def digest(lists: Iterable[dict]) -> str:
+        state = sha256()
+        for number, part in enumerate(lists):
+            state.update(f"{',' if number else ''}{part['ids']}".encode())
+        return state.hexdigest()
+
+    nodes = groupby((row for batch in batches for row in batch.to_pylist()), lambda row: (row["conv_id"], row["depth"]))
+    rows = ({"conv_id": conv_id, "depth": depth, "digest": digest(lists)} for (conv_id, depth), lists in nodes)
+    while some := list(islice(rows, 10_000)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
