@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from closebook.config import Settings
 from closebook.functions.dates import checked_range, to_trade_date
 from closebook.operators.preflight import sync_preflight
-from closebook.plans import catchup, daily, disclosures, loads, maintenance, rebuild, repairs
+from closebook.plans import catchup, daily, disclosures, imports, loads, maintenance, panel, rebuild, repairs, staleness
 from closebook.plans.context import FAILED, JobContext
 from closebook.queries.catalogue import catalogue
 from closebook.session import build_session
-from closebook.sources import tables
+from closebook.sources import layout, tables
 from closebook.sources.feeds import FEEDS
 from closebook.sources.warehouse import Warehouse
 from closebook.streaming import bars, feeds, runner, runs
@@ -64,11 +64,41 @@ def _rebuild(context: JobContext, _: Namespace) -> DataFrame:
     return rebuild.rebuild_history(context).orderBy("trade_date")
 
 
+def _stale_dates(context: JobContext, _: Namespace) -> DataFrame:
+    """List the dates that are behind their inputs, and why."""
+    return staleness.backlog(context)
+
+
+def _restate(context: JobContext, _: Namespace) -> DataFrame:
+    """Bring factors and adjusted prices in line with the stored events, and queue the dates that read them."""
+    return rebuild.restate(context).groupBy("trade_date").count().orderBy("trade_date")
+
+
 def _rerun(context: JobContext, _: Namespace) -> DataFrame:
-    """Rebuild the dates that reloads and restatements have outdated."""
+    """Rebuild all that reloads, imports and syncs have outdated."""
     return context.dates_frame(rebuild.rerun_queued(context))
 
 
+def _import_factors(context: JobContext, options: Namespace) -> DataFrame:
+    """Import factors from Parquet files with instrument_id, trade_date and cumulative_factor."""
+    offered = context.spark.read.parquet(options.path)
+    return imports.import_factors(context, offered, options.version).orderBy("trade_date")
+
+
+def _export_panel(context: JobContext, options: Namespace) -> DataFrame:
+    """Publish the research panel for the ready dates of a range, and list the dates withheld."""
+    settings, span = context.settings, (options.start_date, options.end_date)
+    published = panel.export_panel(context, settings.universe.name, settings.features, *span)
+    return published.withheld.orderBy("snapshot_date")
+
+
+def _reorganize(context: JobContext, options: Namespace) -> DataFrame:
+    """Rewrite the large tables in sorted files, and in as many buckets as their size calls for."""
+    kept_by_streams = feeds.LIVE_FACTORS, bars.recent_bars_table(context.settings.features)
+    grown = *maintenance.GROWING_TABLES, tables.EVENTS, *kept_by_streams, _STREAMS["latest-features"](context).result
+    return maintenance.reorganize(context, grown, options.small_bucket)
+
+
 def _repair(context: JobContext, _: Namespace) -> DataFrame:
     """Land the corrections of all unclean loads and rerun their dates."""
     return repairs.repair_failed_loads(context).orderBy("request_date", "api_name")
@@ -90,7 +120,7 @@ def _book_log(context: JobContext, _: Namespace) -> DataFrame:
 
 
 def _consolidate_log(context: JobContext, options: Namespace) -> DataFrame:
-    """Merge the run log's small files in the months of a range."""
+    """Merge the small files of the ledger and the run log for a range."""
     return maintenance.consolidate_log(context, options.start_date, options.end_date).selectExpr("count(*) AS entries")
 
 
@@ -114,7 +144,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="closebook", description="End-of-day market data jobs on Spark.")
     parser.add_argument("--warehouse", required=True, help="root folder of the tables")
     parser.add_argument("--seed", help="read-only folder of <table>.parquet files that a new warehouse starts from")
-    parser.add_argument("--buckets", type=int, help="over how many folders a new warehouse spreads its instruments")
+    parser.add_argument("--buckets", type=int, help="buckets that tables start with, instead of sizing them")
     parser.add_argument("--settings", type=Path, help="TOML file that overrides the default settings")
     parser.add_argument("--show", type=int, default=200, help="how many rows of the report to print")
     parser.set_defaults(start_date=None, end_date=None, show_preflight=False, reports_steps=False)
@@ -151,12 +181,22 @@ def _parser() -> ArgumentParser:
 
     date_range(command("weekday-calendar", _weekday_calendar), required=True)
     command("rebuild", _rebuild)
+    command("stale-dates", _stale_dates)
+    command("restate", _restate)
     command("rerun", _rerun)
     command("repair", _repair, reports_steps=True)
     command("compact", _compact)
     command("quarantine", _quarantine)
     command("book-log", _book_log)
     date_range(command("consolidate-log", _consolidate_log), required=True)
+    date_range(command("export-panel", _export_panel), required=False)
+
+    reorganize = command("reorganize", _reorganize)
+    reorganize.add_argument("--small-bucket", type=int, default=layout.SMALL_BUCKET_INSTRUMENTS, help="in instruments")
+
+    import_factors = command("import-factors", _import_factors, reports_steps=True)
+    import_factors.add_argument("--version", required=True)
+    import_factors.add_argument("path")
 
     report = command("report", _report)
     report.add_argument("query", choices=catalogue(), metavar="query", help="one of: %(choices)s")

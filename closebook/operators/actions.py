@@ -42,14 +42,12 @@ def disclosed_events(matched: DataFrame) -> DataFrame:
     )
 
 
-def merge_events(
-    stored: DataFrame, disclosed: DataFrame, now: datetime, taken_ids: DataFrame | None = None
-) -> DataFrame:
+def merge_events(stored: DataFrame, disclosed: DataFrame, now: datetime, highest_id: int | None = None) -> DataFrame:
     """Upserts disclosed events. The last of a key overwrites ratio, cash and payload in all stored rows of that key.
 
-    If ``stored`` is only a part of the table, pass the whole as ``taken_ids`` so that new ids lie above all others.
+    If ``stored`` is only a part of the table, pass the ``highest_id`` of the whole, which new ids lie above.
     """
-    taken = stored if taken_ids is None else taken_ids
+    taken = stored if highest_id is None else highest_id
 
     def register(new: DataFrame) -> DataFrame:
         return with_new_ids(new, "event_id", EVENT_KEY, taken).withColumn("created_at", F.lit(now))

@@ -17,7 +17,6 @@ from closebook.operators.actions import dated_events
 from closebook.operators.bars import BAR_KEY, current_bars, in_traded_markets, traded_keys
 from closebook.operators.ordering import running_product, running_sum, with_running
 from closebook.operators.relational import narrowed
-from closebook.session import materialize
 
 AS_KNOWN_VERSION = "as_known"
 FACTOR_PLACES = 10
@@ -75,18 +74,20 @@ def with_factors(bars: DataFrame, adjusting: DataFrame) -> DataFrame:
 
 
 def with_stored_factors(bars: DataFrame, factors: DataFrame) -> DataFrame:
-    """Adds the ``adjustment_factor`` from one stored version.
+    """Adds the ``adjustment_factor`` from one stored version, with its ``event_count`` and whether it is ``imported``.
 
     A date without any factor was never built and gives no rows. On other dates a bar without a factor gets 1 and
     ``factor_missing``.
     """
     built = F.broadcast(factors.selectExpr("trade_date").distinct())
-    values = factor_values(factors).selectExpr(*BAR_KEY, "cumulative_factor")
+    values = factor_values(factors).selectExpr(*BAR_KEY, "cumulative_factor", "derived_from_event_count", "imported")
     joined = bars.join(built, "trade_date", "left_semi").join(values, list(BAR_KEY), "left")
     return joined.selectExpr(
         *bars.columns,
         "coalesce(cumulative_factor, 1D) AS adjustment_factor",
         "cumulative_factor IS NULL AS factor_missing",
+        "coalesce(derived_from_event_count, 0) AS event_count",
+        "imported IS TRUE AS imported",
     )
 
 
@@ -109,7 +110,7 @@ def adjusted_by(raw: DataFrame, factors: DataFrame) -> DataFrame:
     return apply_factors(with_stored_factors(current_bars(raw, "turnover"), factors))
 
 
-def factor_rows(factored: DataFrame, version: str, now: datetime) -> DataFrame:
+def factor_rows(factored: DataFrame, version: str, now: datetime, imported: bool = False) -> DataFrame:
     """Rows of the factor table. A factor too large for its decimal column is kept in ``oversize_factor``."""
     stored = "try_cast(adjustment_factor AS DECIMAL(20, 10))"
     return factored.selectExpr(
@@ -117,7 +118,7 @@ def factor_rows(factored: DataFrame, version: str, now: datetime) -> DataFrame:
         f"{stored} AS cumulative_factor",
         f"IF({stored} IS NULL, adjustment_factor, NULL) AS oversize_factor",
         "event_count AS derived_from_event_count",
-    ).withColumns({"factor_version": F.lit(version), "created_at": F.lit(now)})
+    ).withColumns({"factor_version": F.lit(version), "created_at": F.lit(now), "imported": F.lit(imported)})
 
 
 def factor_values(factors: DataFrame) -> DataFrame:
@@ -129,7 +130,8 @@ def factor_values(factors: DataFrame) -> DataFrame:
 def adjusted_rows(adjusted: DataFrame, version: str, now: datetime) -> DataFrame:
     """Rows of the adjusted price table. Market and turnover come along, so the snapshots need no raw bars."""
     prices = (f"adj_{price}" for price in PRICES)
-    kept = adjusted.selectExpr(*BAR_KEY, "asset_type", *prices, "adjustment_factor", "market_code", "turnover")
+    origin = "adjustment_factor", "event_count", "imported" if "imported" in adjusted.columns else "false AS imported"
+    kept = adjusted.selectExpr(*BAR_KEY, "asset_type", *prices, *origin, "market_code", "turnover")
     return kept.withColumns(
         {"adjustment_version": F.lit(version), "source_price_type": F.lit("RAW"), "built_at": F.lit(now)}
     )
@@ -187,29 +189,6 @@ def event_trail(events: DataFrame, instruments: DataFrame, cut_off: date | str)
     )
 
 
-def stale_bars(raw: DataFrame, old_events: DataFrame, new_events: DataFrame) -> DataFrame:
-    """The adjusted bars that differ between two event sets, as of the new one, with the old factor and event count.
-
-    Only the bars of instruments whose events changed, from the earliest change on, are adjusted again.
-    """
-    old, new = adjusting_events(old_events), adjusting_events(new_events)
-    before = daily_ratios(old).withColumnsRenamed({"ratio": "old_ratio", "events": "old_events"})
-    changes = materialize(
-        daily_ratios(new)
-        .join(before, ["instrument_id", "event_date"], "full")
-        .where("NOT (ratio <=> old_ratio AND events <=> old_events)")
-        .groupBy("instrument_id")
-        .agg(F.expr("min(event_date) AS changed_from"))
-    )
-    current = current_bars(narrowed(raw, changes.selectExpr("instrument_id")), through="turnover")
-    affected = current.join(changes, "instrument_id").where("trade_date >= changed_from").drop("changed_from")
-    as_stored = with_factors(affected, old).withColumnsRenamed(
-        {"adjustment_factor": "old_factor", "event_count": "old_event_count"}
-    )
-    restated = apply_factors(with_factors(as_stored, new))
-    return restated.where("adjustment_factor <> old_factor OR event_count <> old_event_count")
-
-
 def backward_adjusted(raw: DataFrame, events: DataFrame) -> DataFrame:
     """Prices and volumes restated in the shares of each instrument's last bar, as charts show them."""
     last_bars = in_traded_markets(raw).groupBy("instrument_id").agg(F.expr("max(trade_date) AS last_bar"))

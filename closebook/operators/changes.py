@@ -77,3 +77,18 @@ def _differing(spec: FeatureSpec) -> Column:
 
     names = (f"IF({differs(name)}, '{name}', NULL)" for name in spec.columns)
     return F.expr(f"array_compact(array({', '.join(names)}))")
+
+
+def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row with the number of ``stored_rows`` in ``new``, and of the rows added, changed and lost since ``old``.
+
+    Rows are matched by the first column of ``old`` and compared in its others, with null equal to null.
+    """
+    key, values = old.columns[0], f"struct({', '.join(old.columns[1:])})"
+    paired = old.selectExpr(key, f"{values} AS old").join(new.selectExpr(key, f"{values} AS new"), key, "full")
+    return paired.selectExpr(
+        "count(new) AS stored_rows",
+        "count_if(old IS NULL) AS added_rows",
+        "count_if(old <> new) AS changed_rows",
+        "count_if(new IS NULL) AS lost_rows",
+    )

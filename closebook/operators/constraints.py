@@ -1,10 +1,17 @@
-"""The constraints that a database would enforce and Parquet does not: required values, unique keys and known ids."""
+"""The constraints that a database would enforce and Parquet does not: required values, unique keys and known ids.
+
+An audit counts their breaches in any table. Writes to the keyed tables refuse the first two kinds by themselves.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,15 +47,57 @@ CONSTRAINTS = {
     **dict.fromkeys(tables.CORRECTIONS, Constraints([("payload_id",)], ("payload",))),
     **dict.fromkeys(tables.CORRECTIONS.values(), Constraints([("correction_id",)], ("payload",))),
     tables.FACTORS: Constraints(
-        [("instrument_id", "trade_date", "factor_version")], ("cumulative_factor", "oversize_factor")
+        [("instrument_id", "trade_date", "factor_version")], ("cumulative_factor", "oversize_factor", "imported")
     ),
     tables.CHECK_RESULTS: Constraints([("target_date", "data_domain", "check_name", "run_id")], ("run_id", "detail")),
-    tables.ADJUSTED_PRICES: Constraints([("instrument_id", "trade_date")], ("turnover",)),
+    tables.ADJUSTED_PRICES: Constraints([("instrument_id", "trade_date")], ("turnover", "event_count", "imported")),
     tables.UNIVERSE: Constraints([("universe_name", "snapshot_date", "instrument_id")], ("exclusion_reason",)),
     tables.feature_table(FeatureSpec()): Constraints(
         [("feature_set_name", "snapshot_date", "instrument_id")], tuple(FeatureSpec().columns)
     ),
 }
+ENFORCED = (
+    tables.CALENDAR,
+    tables.INSTRUMENTS,
+    tables.LISTING_HISTORY,
+    tables.ETF_METADATA,
+    tables.FACTORS,
+    tables.CHECK_RESULTS,
+    tables.READINESS,
+)
+
+
+class ConstraintError(ValueError):
+    """A write was refused, and has changed nothing."""
+
+
+def guarded(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows, with checks that fail the job that writes them if one repeats a key or lacks a required value.
+
+    Where a ``merge_action`` tells, a breach among rows that were stored before is left to the audit, so that one flaw
+    in a seed does not block every later merge.
+    """
+    if table not in ENFORCED:
+        return rows
+    keys, first = CONSTRAINTS[table].keys, next(iter(table.columns))
+    action = "merge_action" if "merge_action" in rows.columns else "'inserted'"
+    counts = {f"_copies{number}": ",".join(key) for number, key in enumerate(keys)}
+    breaches = {"required": f"{action} <> 'kept' AND ({_lacks_value(table)})"}
+    breaches |= {f"unique({key})": f"{action} = 'inserted' AND {name} > 1" for name, key in counts.items()}
+    cases = (f"WHEN {breach} THEN raise_error('{table.name} breaks {rule}')" for rule, breach in breaches.items())
+    counted = rows.selectExpr("*", *(f"count(*) OVER (PARTITION BY {key}) AS {name}" for name, key in counts.items()))
+    return counted.withColumn(first, F.expr(f"CASE {' '.join(cases)} ELSE {first} END")).drop(*counts)
+
+
+@contextmanager
+def refusals() -> Iterator[None]:
+    """Turns the failure of a job over :func:`guarded` rows into a :class:`ConstraintError` that names the rule."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if found := re.search(r"\[USER_RAISED_EXCEPTION] (\w+ breaks \S+)", str(error)):
+            raise ConstraintError(f"a row for {found[1]}") from error
+        raise
 
 
 def constraint_violations(read: Callable[[Table], DataFrame]) -> DataFrame:
@@ -60,10 +109,9 @@ def constraint_violations(read: Callable[[Table], DataFrame]) -> DataFrame:
     """
     known = read(tables.INSTRUMENTS).selectExpr("instrument_id")
     reports = []
-    for table, (keys, optional) in CONSTRAINTS.items():
+    for table, (keys, _) in CONSTRAINTS.items():
         rows = read(table)
-        lacks_value = " OR ".join(f"{name} IS NULL" for name in table.columns if name not in optional)
-        breaches = {"required": rows.selectExpr(f"IF({lacks_value}, 1, 0) AS count")}
+        breaches = {"required": rows.selectExpr(f"IF({_lacks_value(table)}, 1, 0) AS count")}
         for key in keys:
             breaches[f"unique({','.join(key)})"] = rows.groupBy(*key).agg(F.expr("count(*) - 1 AS count"))
         if "instrument_id" in table.columns and table != tables.INSTRUMENTS:
@@ -74,3 +122,10 @@ def constraint_violations(read: Callable[[Table], DataFrame]) -> DataFrame:
             labels = f"'{table.name}' AS table_name", f"'{name}' AS constraint_name"
             reports.append(counts.selectExpr(*labels, "coalesce(sum(count), 0) AS violations"))
     return union_all(reports)
+
+
+def _lacks_value(table: Table) -> str:
+    required = [name for name in table.columns if name not in CONSTRAINTS[table].optional]
+    if table == tables.FACTORS:
+        required.append("coalesce(cumulative_factor, oversize_factor)")
+    return " OR ".join(f"{value} IS NULL" for value in required)

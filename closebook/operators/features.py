@@ -16,6 +16,7 @@ from closebook.config import FeatureSpec, UniverseSpec
 from closebook.functions.dates import first_of_month
 from closebook.operators.bars import in_index_families, index_closes, of_instruments
 from closebook.operators.instruments import todays_roster
+from closebook.operators.relational import union_all
 from closebook.operators.rolling import (
     instrument_series,
     rolling_max,
@@ -39,6 +40,14 @@ def _with_history_start(bars: DataFrame, spec: FeatureSpec) -> DataFrame:
     return bars.selectExpr("*", f"{start} AS history_start")
 
 
+def bars_reading(keys: DataFrame, changed: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """The ``changed`` bars, and those of the distinct ``keys`` that have a changed bar in their own history."""
+    marked = union_all([keys, changed.withColumn("changed_on", F.col("trade_date"))])
+    last_change = F.max("changed_on").over(Window.partitionBy("instrument_id").orderBy("trade_date"))
+    reaching = _with_history_start(marked, spec).withColumn("changed_on", last_change)
+    return reaching.where("changed_on >= history_start").select(*keys.columns)
+
+
 def _reaches_back(bars: int, series: WindowSpec) -> Column:
     """True if the bar that many rows earlier exists and lies within this row's history."""
     return F.lag("trade_date", bars).over(series) >= F.col("history_start")

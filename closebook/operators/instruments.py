@@ -90,6 +90,14 @@ def dated_roster(history: DataFrame, master: DataFrame) -> DataFrame:
     return history.join(given, list(INSTRUMENT_KEY), "left").withColumn("instrument_id", instrument_id).drop("given_id")
 
 
+def without_stand_ins(matched: DataFrame, master: DataFrame) -> DataFrame:
+    """Gives records matched to a stand-in the id that their instrument has got since. Only they are joined."""
+    stands_in = F.col("instrument_id").eqNullSafe(F.xxhash64(*INSTRUMENT_KEY))
+    given = master.groupBy(*INSTRUMENT_KEY).agg(F.expr("min(instrument_id) AS instrument_id"))
+    newcomers = lookup(matched.where(stands_in).drop("instrument_id"), given, INSTRUMENT_KEY)
+    return matched.where(~stands_in).unionByName(newcomers)
+
+
 def with_active_count(dates: DataFrame, roster: DataFrame) -> DataFrame:
     """Adds the number of ``active_instruments`` to a frame with one row per ``trade_date``.
 

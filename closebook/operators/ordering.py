@@ -59,9 +59,9 @@ def with_row_number(rows: DataFrame, group: Sequence[str], order: Sequence[Colum
     return with_running(rows, group, order, **{name: running_sum(F.lit(1))})
 
 
-def with_new_ids(rows: DataFrame, name: str, order: Sequence[str], taken: DataFrame) -> DataFrame:
-    """Gives the rows consecutive ids above every value in the column ``name`` of ``taken``."""
-    highest = taken.agg(F.max(name)).first()[0] or 0
+def with_new_ids(rows: DataFrame, name: str, order: Sequence[str], taken: DataFrame | int) -> DataFrame:
+    """Gives the rows consecutive ids above ``taken``, or above every value in its column ``name``."""
+    highest = taken if isinstance(taken, int) else taken.agg(F.max(name)).first()[0] or 0
     return with_row_number(materialize(rows), [], order, name).withColumn(name, F.col(name) + highest)
 
 

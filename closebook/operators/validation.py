@@ -16,6 +16,7 @@ CHECK_DOMAIN = "DAILY_PRICE"
 NON_NEGATIVE_COLUMNS = ("open", "high", "low", "close", "volume")
 # A date fails if any of these counts is above zero.
 FAULT_COUNTS = ("surplus_rows", "negative_cells", "bad_ohlc_rows")
+PRICE_COUNT_COLUMNS = {"trade_date": "date", **dict.fromkeys(("price_rows", *FAULT_COUNTS), "bigint")}
 HAS_FAULTS = f"{' + '.join(FAULT_COUNTS)} > 0"
 
 
@@ -82,17 +83,24 @@ def _check_list(spec: ValidationSpec) -> Column:
 
 
 def run_checks(
-    dates: DataFrame, raw: DataFrame, index_bars: DataFrame, roster: DataFrame, spec: ValidationSpec = ValidationSpec()
+    dates: DataFrame,
+    raw: DataFrame,
+    index_bars: DataFrame,
+    roster: DataFrame,
+    spec: ValidationSpec = ValidationSpec(),
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """One row per date and check, with the date's overall ``date_status`` and ``coverage_ratio``.
 
     Every date gets the three checks that can warn: enough price rows, enough index rows, and coverage of the active
-    instruments. Dates with price rows also get the three that can fail.
+    instruments. Dates with price rows also get the three that can fail. ``counted`` is the :func:`price_counts` of
+    further dates, which ``raw`` then leaves out.
     """
     index_counts = in_index_families(index_bars).selectExpr("trade_date", "1 AS index_rows")
     totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("price_rows", "index_rows", *FAULT_COUNTS)]
+    known = [] if counted is None else [counted]
     counts = (
-        union_all([dates.selectExpr("trade_date", "true AS wanted"), price_counts(raw), index_counts])
+        union_all([dates.selectExpr("trade_date", "true AS wanted"), price_counts(raw), index_counts, *known])
         .groupBy("trade_date")
         .agg(F.expr("bool_or(wanted) AS wanted"), *totals)
         .where("wanted")

@@ -7,10 +7,10 @@ master.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from closebook.config import UniverseSpec
@@ -34,8 +34,9 @@ from closebook.plans.context import (
     JobRun,
     Outcome,
 )
-from closebook.session import alongside, materialize
+from closebook.session import alongside, concurrently, local_frame, materialize
 from closebook.sources import tables
+from closebook.sources.measures import Tally
 from closebook.sources.tables import Table
 
 CHECK_KEY = ("target_date", "data_domain", "check_name", "run_id")
@@ -68,26 +69,36 @@ def adjusted_history(context: JobContext, start: date | None, end: date | None)
         return _adjust(context, raw).select(*_SCREENED)
     in_version = F.col("adjustment_version") == context.settings.adjustment.factor_version
     stored = warehouse.read(tables.ADJUSTED_PRICES, start, end).where(in_version)
-    stale = staleness.queued(context, staleness.LOADED, staleness.EVENTS)
-    is_fresh = on_dates("trade_date", sorted(set(calendar.distinct_dates(stored)).difference(stale)))
+    built, stale = concurrently(
+        context.spark, lambda: calendar.distinct_dates(stored), lambda: staleness.stale_rows(context, start, end)
+    )
+    behind = [] if stale is None else calendar.distinct_dates(stale.where("bar_is_stale"))
+    behind += staleness.queued(context, staleness.LOADED)
+    is_fresh = on_dates("trade_date", sorted(set(built).difference(behind)))
     return stored.where(is_fresh).select(*_SCREENED).union(_adjust(context, raw.where(~is_fresh)).select(*_SCREENED))
 
 
 def validate(
-    context: JobContext, dates: Collection[date], roster: DataFrame | None = None, run_id: int | None = None
+    context: JobContext,
+    dates: Collection[date],
+    roster: DataFrame | None = None,
+    run_id: int | None = None,
+    counted: Mapping[date, Row] | None = None,
 ) -> JobRun:
     """Runs the daily checks and stores all results, failed ones too, before any date is graded.
 
-    Results of an earlier call are overwritten unless they were stored under another ``run_id``.
+    Results of an earlier call are overwritten unless they were stored under another ``run_id``. The bars of dates that
+    were ``counted`` on their way into the store are not read again.
     """
-    warehouse, table = context.warehouse, tables.CHECK_RESULTS
+    warehouse, table, counted = context.warehouse, tables.CHECK_RESULTS, counted or {}
     with context.booked(VALIDATE, dates) as run:
         checks = validation.run_checks(
             context.dates_frame(dates),
-            warehouse.read_slices(tables.RAW_PRICES, dates),
+            warehouse.read_slices(tables.RAW_PRICES, set(dates).difference(counted)),
             warehouse.read_slices(tables.INDEX_BARS, dates),
             _roster(context, roster),
             context.settings.validation,
+            local_frame(context.spark, counted.values(), validation.PRICE_COUNT_COLUMNS) if counted else None,
         )
         checks = run.written[table] = materialize(checks)
         keyed = checks.drop("date_status", "coverage_ratio").withColumns(
@@ -115,16 +126,21 @@ def build_factors(context: JobContext, dates: Collection[date]) -> JobRun:
     with context.booked(BUILD_FACTORS, dates) as run:
         raw, events = warehouse.read_slices(tables.RAW_PRICES, dates), warehouse.read(tables.EVENTS)
         rows = adjustment.factor_rows(adjustment.version_factors(raw, events, version), version, context.clock())
+        table, tally = tables.FACTORS, Tally(dates, summed="derived_from_event_count")
         with alongside(context.spark, lambda: _preflights(context, dates)) as preflights:
-            written = warehouse.upsert(tables.FACTORS, rows, FACTOR_KEY)
-            totals = _record(run, tables.FACTORS, written, dates, F.expr("sum(derived_from_event_count) AS events"))
+            if _has_rows(context, table, dates, version):
+                run.written[table] = warehouse.upsert(table, rows, FACTOR_KEY, tally=tally)
+            else:
+                run.written[table] = warehouse.replace(table, rows, dates, name=version, tally=tally)
+        counts, applied = tally.totals()
+        run.outcomes = _outcomes(dates, counts)
         for day, preflight in preflights.result().items():
-            if day not in totals:
+            if day not in counts:
                 preflight |= {"preflight_status": "MISSING", "preflight_ready": False}
             elif not preflight["preflight_ready"]:
                 message = f"corporate actions are not synced: {preflight['preflight_status']}"
                 run.outcomes[day] = Outcome(WARNING, run.row_count(day), message)
-            run.details[day] = {**preflight, "derived_event_count_total": totals[day].events if day in totals else 0}
+            run.details[day] = {**preflight, "derived_event_count_total": applied[day]}
     return run
 
 
@@ -132,17 +148,20 @@ def build_adjusted(context: JobContext, dates: Collection[date], *, from_events:
     """Stores the dates' prices, adjusted with the stored factors of the configured version.
 
     A date without any such factor gets no rows and fails. With ``from_events`` the version's factors are worked out in
-    the same pass instead, for callers that keep no factor table.
+    the same pass instead, for callers that keep no factor table. A stale factor gives a stale bar; the dates that read
+    one, or read the stale bars replaced here, are withheld first.
     """
     warehouse, table, version = context.warehouse, tables.ADJUSTED_PRICES, context.settings.adjustment.factor_version
     with context.booked(BUILD_ADJUSTED, dates) as run:
+        if _has_rows(context, table, dates):
+            stale = staleness.stale_rows(context, min(dates), max(dates))
+            staleness.withhold(context, staleness.outdated_dates(context, stale))
         if from_events:
             adjusted = adjusted_on(context, dates)
         else:
             factors = warehouse.read_slices(tables.FACTORS, dates, name=version)
             adjusted = adjustment.adjusted_by(warehouse.read_slices(tables.RAW_PRICES, dates), factors)
         _store(context, run, table, adjustment.adjusted_rows(adjusted, version, context.clock()), dates)
-        staleness.settle(context, dates, staleness.EVENTS)
     return run
 
 
@@ -197,6 +216,8 @@ def build_features(
 
 def build_snapshots(context: JobContext, dates: Collection[date], adjusted: DataFrame | None = None) -> None:
     """Stores the universe of the dates, and then the features of its stored members."""
+    if adjusted is None and dates:
+        adjusted = adjusted_history(context, features.history_start(min(dates), context.settings.features), max(dates))
     with context.batch("rebuild"):
         build_universe(context, dates, adjusted)
         build_features(context, dates, adjusted, from_snapshots=True)
@@ -231,23 +252,34 @@ def update_readiness(
     dates: Collection[date],
     roster: DataFrame | None = None,
     outputs: readiness.Outputs | None = None,
+    rebuilt_for: Collection[str] = (),
 ) -> JobRun:
-    """Grades the dates, by default on the stored outputs, and replaces their readiness rows. Unready dates warn."""
+    """Grades the dates, by default on the stored outputs, and replaces their readiness rows. Unready dates warn.
+
+    A date that reads stale prices or waits in the queue is not ready. ``rebuilt_for`` names the queue's causes that the
+    caller has just dealt with; the dates leave the queue for them.
+    """
     warehouse, table, require_sync = context.warehouse, tables.READINESS, context.settings.adjustment.require_sync
     with context.booked(UPDATE_READINESS, dates) as run:
+        held, run.details, built = concurrently(
+            context.spark,
+            lambda: staleness.held_dates(context, dates, rebuilt_for),
+            lambda: _preflights(context, dates, require_sync),
+            lambda: outputs or stored_outputs(context, dates),
+        )
         graded = readiness.grade_dates(
             context.dates_frame(dates),
             calendar=warehouse.read(tables.CALENDAR),
             roster=_roster(context, roster),
             raw=warehouse.read_slices(tables.RAW_PRICES, dates),
-            outputs=outputs or stored_outputs(context, dates),
-            ledger=warehouse.read_slices(tables.LEDGER, dates),
+            outputs=built,
+            ledger=_counted_runs(context, dates),
             require_sync=require_sync,
+            stale=held,
         )
-        with alongside(context.spark, lambda: _preflights(context, dates, require_sync)) as preflights:
-            written = warehouse.replace(table, graded.withColumn("updated_at", F.lit(context.clock())), dates)
-        run.written[table], run.details = written, preflights.result()
-        for row in written.collect():
+        run.written[table] = warehouse.replace(table, graded.withColumn("updated_at", F.lit(context.clock())), dates)
+        staleness.settle(context, dates, *rebuilt_for)
+        for row in run.written[table].collect():
             unready = Outcome(WARNING, 1, row.status_note)
             run.outcomes[row.trade_date] = Outcome(SUCCESS, 1) if row.research_ready else unready
     return run
@@ -257,10 +289,18 @@ def _roster(context: JobContext, roster: DataFrame | None) -> DataFrame:
     return todays_roster(context.warehouse.read(tables.INSTRUMENTS)) if roster is None else roster
 
 
+def _has_rows(context: JobContext, table: Table, dates: Collection[date], name: str | None = None) -> bool:
+    return context.warehouse.exists(table) and not context.warehouse.read_slices(table, dates, name=name).isEmpty()
+
+
+def _counted_runs(context: JobContext, dates: Collection[date]) -> DataFrame:
+    runs, last = context.warehouse.read_slices(tables.LEDGER, dates), context.last_counted_sync
+    return runs if last is None else runs.where(F.col("ingest_run_id") <= last)
+
+
 def _preflights(context: JobContext, dates: Collection[date], required: bool = True) -> dict[date, dict]:
     """Each date's sync preflight from the stored ledger, as it goes into a result's metadata."""
-    ledger = context.warehouse.read_slices(tables.LEDGER, dates)
-    checks = sync_preflight(context.dates_frame(dates), ledger, required).drop("ingest_run_id")
+    checks = sync_preflight(context.dates_frame(dates), _counted_runs(context, dates), required).drop("ingest_run_id")
     return {row[0]: row.asDict() for row in checks.withColumnRenamed("target_date", "preflight_target_date").collect()}
 
 
@@ -275,14 +315,14 @@ def _adjust(context: JobContext, raw: DataFrame) -> DataFrame:
 def _store(
     context: JobContext, run: JobRun, table: Table, rows: DataFrame, dates: Collection[date], name: str | None = None
 ) -> None:
-    built = _record(run, table, context.warehouse.replace(table, rows, dates, name=name), dates)
-    run.artifacts = context.artifacts(table, {day: [day] if day in built else [] for day in dates}, name)
+    tally = Tally(dates)
+    run.written[table] = context.warehouse.replace(table, rows, dates, name=name, tally=tally)
+    counts, _ = tally.totals()
+    run.outcomes = _outcomes(dates, counts)
+    run.artifacts = context.artifacts(table, {day: [day] if day in counts else [] for day in dates}, name)
 
 
-def _record(run: JobRun, table: Table, written: DataFrame, dates: Collection[date], *more: Column) -> dict[date, Row]:
-    """Counts what reached the store, and returns each date's count and ``more``. A date without rows has failed."""
-    run.written[table] = written
-    totals = {row[0]: row for row in written.groupBy(table.sliced_by).agg(F.count("*").alias("rows"), *more).collect()}
+def _outcomes(dates: Collection[date], counts: Mapping[date, int]) -> dict[date, Outcome]:
+    """A date for which no row reached the store has failed."""
     failure = Outcome(FAILED, 0, "no rows to build")
-    run.outcomes = {day: Outcome(SUCCESS, totals[day].rows) if day in totals else failure for day in dates}
-    return totals
+    return {day: Outcome(SUCCESS, counts[day]) if day in counts else failure for day in dates}

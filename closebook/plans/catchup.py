@@ -26,13 +26,14 @@ from closebook.operators.ledger import latest_runs
 from closebook.operators.relational import union_all
 from closebook.plans import staleness
 from closebook.plans.context import FAILED, UPDATE_READINESS, JobContext, Outcome
-from closebook.plans.daily import DAILY_FEEDS, DAILY_JOBS, DailyFeeds, Steps, run_steps, step_report
-from closebook.session import local_frame, materialize
+from closebook.plans.daily import DAILY_FEEDS, DAILY_JOBS, DailyFeeds, LookAhead, Steps, run_steps, step_report
+from closebook.session import local_frame, materialize, stage
 from closebook.sources import tables
 from closebook.sources.feeds import CALENDAR_FEED, INDEX_FEED, INSTRUMENT_FEED, PRICE_FEED
 from closebook.sources.tables import Table
 
 DEFAULT_WINDOW_DAYS = 30
+_OWN_DATE = "trade_date = request_date"
 
 PLAN = Table(
     "catchup_plan", "request string, first_run_id bigint, batch_no int, target_date date", sliced_by="target_date"
@@ -73,21 +74,19 @@ def catch_up(
     with context.batch("catchup") as journal:
         plan = _unfinished_plan(context, request)
         if plan:
-            feeds, finished = DailyFeeds(context, plan.dates), _finished_steps(context, plan)
+            feeds, finished, ahead = DailyFeeds(context, plan.dates), _finished_steps(context, plan), None
         else:
             due = dates_to_run(context, start, end) if listed is None else listed
             if not due:
                 return step_report(context.spark, steps)
             feeds, finished = DailyFeeds(context, due), {}
-            plan = _store_plan(context, request, feeds, due, journal.next_run_id)
+            plan, ahead = _store_plan(context, request, feeds, due, journal.next_run_id())
 
         staleness.withdraw_readiness(context, [day for day in plan.dates if (day, UPDATE_READINESS) not in finished])
         for batch in plan.batches:
-            steps |= run_steps(context, feeds, batch, context.warehouse.read(PLAN_INSTRUMENTS), finished)
+            steps |= run_steps(context, feeds, batch, context.warehouse.read(PLAN_INSTRUMENTS), finished, ahead)
             if any(outcome.status == FAILED for outcome in steps.values()):
                 break
-        # The plan may go only once the last step's end is in the ledger.
-        journal.flush()
     context.warehouse.clear(PLAN, plan.dates)
     return step_report(context.spark, steps)
 
@@ -115,52 +114,66 @@ def dates_to_run(context: JobContext, start: date | str | None = None, end: date
 
 
 def cut_into_batches(
-    context: JobContext, feeds: DailyFeeds, dates: Sequence[date], roster: DataFrame
+    context: JobContext, feeds: DailyFeeds, dates: Sequence[date], roster: DataFrame, ahead: LookAhead
 ) -> list[list[date]]:
     """Groups ascending dates so that running a group's steps together equals running its dates one by one."""
     with_index = set(feeds[INDEX_FEED].usable_dates)
     batches: list[list[date]] = [[]]
-    for ahead in sorted(_outlook(context, feeds, dates, roster).collect()):
-        day = ahead.trade_date
+    failing = {day for day, row in ahead.price_counts.items() if any(row[name] for name in validation.FAULT_COUNTS)}
+    for outlook in sorted(_outlook(context, feeds, dates, roster, _own_bars(context, ahead.matched)).collect()):
+        day = outlook.trade_date
         loads_pass = day in with_index and all(feeds[feed].loads[day].is_clean for feed in DAILY_FEEDS)
-        will_pass = loads_pass and ahead.has_members and not ahead.fails_checks
-        if ahead.changes_past:
+        will_pass = loads_pass and outlook.has_members and day not in failing
+        if outlook.changes_past:
             batches.append([])
         batches[-1].append(day)
         # A date without a calendar row must be graded before a later date's calendar load can supply one.
-        if not will_pass or ahead.changes_future or not ahead.in_calendar:
+        if not will_pass or outlook.changes_future or not outlook.in_calendar:
             batches.append([])
     return [batch for batch in batches if batch]
 
 
-def _outlook(context: JobContext, feeds: DailyFeeds, dates: Sequence[date], roster: DataFrame) -> DataFrame:
+def _look_ahead(context: JobContext, feeds: DailyFeeds, roster: DataFrame) -> LookAhead:
+    """Maps and counts all price records. Within its batch a date gets bars from no other load, so its counts hold."""
+    matched = stage(instruments.match_price_records(feeds[PRICE_FEED].clean_records(), roster), "matched-prices")
+    counts = validation.price_counts(_own_bars(context, matched)).collect()
+    return LookAhead(matched, {row.trade_date: row for row in counts})
+
+
+def _own_bars(context: JobContext, matched: DataFrame) -> DataFrame:
+    return bars.price_bars_from(matched.where(_OWN_DATE), context.clock())
+
+
+def _outlook(
+    context: JobContext, feeds: DailyFeeds, dates: Sequence[date], roster: DataFrame, new_bars: DataFrame
+) -> DataFrame:
     """What each date's loads are going to bring, worked out with the steps' own operators but without writing."""
-    read, own_date = context.warehouse.read, "trade_date = request_date"
+    read = context.warehouse.read
     days, prices, indexes = (feeds[feed].clean_records() for feed in (CALENDAR_FEED, PRICE_FEED, INDEX_FEED))
-    matched = instruments.match_price_records(prices.where(own_date), roster)
-    new_bars = materialize(bars.price_bars_from(matched, context.clock()))
     candidates = adjustment.adjusted_bars(new_bars, read(tables.EVENTS), through="turnover")
     members = universe.universe_snapshots(candidates, roster, context.settings.universe).where("included_flag")
     sent = union_all(rows.selectExpr("request_date", "trade_date") for rows in (prices, indexes))
     return readiness.dataset_presence(
         context.dates_frame(dates),
-        in_calendar=union_all([read(tables.CALENDAR), days.where(own_date)]).selectExpr("trade_date"),
-        fails_checks=validation.price_counts(new_bars).where(validation.HAS_FAULTS).selectExpr("trade_date"),
+        in_calendar=union_all([read(tables.CALENDAR), days.where(_OWN_DATE)]).selectExpr("trade_date"),
         has_members=members.selectExpr("snapshot_date"),
         changes_past=sent.where("trade_date < request_date").selectExpr("request_date"),
         changes_future=sent.where("trade_date > request_date").selectExpr("request_date"),
     )
 
 
-def _store_plan(context: JobContext, request: str, feeds: DailyFeeds, dates: Sequence[date], run_id: int) -> _Plan:
+def _store_plan(
+    context: JobContext, request: str, feeds: DailyFeeds, dates: Sequence[date], run_id: int
+) -> tuple[_Plan, LookAhead]:
     warehouse = context.warehouse
     master = warehouse.read(tables.INSTRUMENTS)
     history = instruments.master_history(master, feeds[INSTRUMENT_FEED].clean_records())
     roster = instruments.dated_roster(warehouse.overwrite(PLAN_INSTRUMENTS, history), master)
-    plan = _Plan(cut_into_batches(context, feeds, dates, roster), run_id)
+    ahead = _look_ahead(context, feeds, roster)
+    plan = _Plan(cut_into_batches(context, feeds, dates, roster, ahead), run_id)
     rows = ((request, plan.first_run_id, number, day) for number, batch in enumerate(plan.batches, 1) for day in batch)
     warehouse.overwrite(PLAN, local_frame(context.spark, rows, PLAN.columns).coalesce(1))
-    return plan
+    return plan, ahead
 
 
 def _unfinished_plan(context: JobContext, request: str) -> _Plan | None:

@@ -39,6 +39,9 @@ BUILD_UNIVERSE = Job("build_universe_snapshot", "UNIVERSE")
 BUILD_FEATURES = Job("build_feature_snapshot", "FEATURE")
 UPDATE_READINESS = Job("update_research_ready_status", "READINESS")
 SYNC_ACTIONS = Job(SYNC_JOB_NAME, "CORPORATE_ACTION")
+RESTATE = Job("restate_adjusted_prices", "ADJUSTED")
+IMPORT_FACTORS = Job("import_adjustment_factors", "ADJUSTED")
+EXPORT_PANEL = Job("export_research_panel", "FEATURE")
 
 
 class Outcome(NamedTuple):
@@ -83,7 +86,8 @@ class JobContext:
     """The warehouse, settings and clock of a run.
 
     ``on_start`` is called with each job and its dates once they are booked as running, for progress reports.
-    Within a stream, ``micro_batch`` names the batch at hand, the same way when it is replayed.
+    Within a stream, ``micro_batch`` names the batch at hand, the same way when it is replayed. With
+    ``last_counted_sync``, the sync gate ignores the runs after that id, to grade dates as of an earlier moment.
     """
 
     warehouse: Warehouse
@@ -92,6 +96,7 @@ class JobContext:
     attempt_no: int = 1
     on_start: Callable[[Job, list[date]], None] | None = None
     micro_batch: str | None = None
+    last_counted_sync: int | None = None
     _journal: Journal | None = field(default=None, init=False, repr=False)
 
     @property
@@ -116,47 +121,34 @@ class JobContext:
 
     @contextmanager
     def batch(self, run_mode: str) -> Iterator[Journal]:
-        """Makes the block one command call in the run log, unless it is part of one already.
-
-        Within it, the end of a job is written together with the start of the next.
-        """
-        if self._journal:
-            yield self._journal
-            return
-        self._journal = Journal(self.warehouse, run_mode)
+        """Makes the block one command call in the run log, unless it is part of one already."""
+        outer = self._journal
+        self._journal = outer or Journal(self.warehouse, run_mode)
         try:
             yield self._journal
-        except Exception:
-            self._journal.flush()
-            raise
-        else:
-            self._journal.flush()
         finally:
-            self._journal = None
+            self._journal = outer
 
     @contextmanager
-    def booked(self, job: Job, dates: Collection[date]) -> Iterator[JobRun]:
+    def booked(self, job: Job, dates: Collection[date | None]) -> Iterator[JobRun]:
         """Books a ``RUNNING`` run per date, and closes each with the outcome that the body records for it.
 
-        The body may read and compute at once, but changes no table before the runs are in the ledger. An exception
-        closes the runs as ``FAILED`` and goes on. If the process is stopped, they stay ``RUNNING``.
+        An exception closes the runs as ``FAILED`` and goes on. If the process is stopped, they stay ``RUNNING``.
         """
-        run, days = JobRun(job), sorted(set(dates))
+        run, days = JobRun(job), sorted(set(dates), key=lambda day: day or date.min)
         identity = {"job_name": job.name, "data_domain": job.domain, "attempt_no": self.attempt_no}
         with self.batch("manual") as journal:
-            opened = {day: journal.start(self.clock(), target_date=day, **identity) for day in days}
+            opened = dict(zip(days, journal.start(self.clock(), [{**identity, "target_date": day} for day in days])))
 
-            def close(outcomes: Mapping[date, Outcome]) -> None:
-                for day, row in opened.items():
-                    journal.finish(row, self.clock(), outcomes[day], run.artifacts.get(day), run.details.get(day, {}))
+            def ended(day: date | None, outcome: Outcome) -> dict:
+                result = dict(zip(("status", "row_count", "error_message"), outcome))
+                return opened[day] | result | {"artifacts": run.artifacts.get(day), "details": run.details.get(day, {})}
 
             try:
-                with journal.flushing() as booking:
-                    if self.on_start:
-                        booking.result()
-                        self.on_start(job, days)
-                    yield run
+                if self.on_start:
+                    self.on_start(job, days)
+                yield run
             except Exception as error:
-                close(dict.fromkeys(days, Outcome(FAILED, None, str(error))))
+                journal.finish(self.clock(), [ended(day, Outcome(FAILED, None, str(error))) for day in days])
                 raise
-            close(run.outcomes)
+            journal.finish(self.clock(), [ended(day, run.outcomes[day]) for day in days])

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import cache, cached_property, partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from closebook.functions.dates import to_trade_date
-from closebook.operators.instruments import dated_roster, todays_roster
+from closebook.functions.dates import on_dates, to_trade_date
+from closebook.operators.instruments import dated_roster, todays_roster, without_stand_ins
 from closebook.plans import builds, loads, staleness
 from closebook.plans.context import (
     BUILD_ADJUSTED,
@@ -32,7 +33,7 @@ from closebook.plans.context import (
 from closebook.session import concurrently, local_frame, materialize
 from closebook.sources.feeds import CALENDAR_FEED, INDEX_FEED, INSTRUMENT_FEED, PRICE_FEED, Feed
 from closebook.sources.payloads import ParsedFeed
-from closebook.sources.tables import INSTRUMENTS
+from closebook.sources.tables import ADJUSTED_PRICES, INSTRUMENTS
 
 DAILY_FEEDS = (CALENDAR_FEED, INSTRUMENT_FEED, PRICE_FEED, INDEX_FEED)
 DAILY_JOBS = (
@@ -60,6 +61,18 @@ REPORT_COLUMNS = {
 Steps = dict[tuple[date, Job], Outcome]
 
 
+class LookAhead(NamedTuple):
+    """What planning a catch-up has worked out and its steps use again.
+
+    Attributes:
+        matched: The clean price records with their instruments. One that is not listed yet has a stand-in id.
+        price_counts: The counts that the checks need, for each date whose own load brings it bars.
+    """
+
+    matched: DataFrame
+    price_counts: dict[date, Row]
+
+
 class DailyFeeds:
     """The four feeds of a daily run, parsed together when a step first asks for one. A restart may need none."""
 
@@ -95,11 +108,12 @@ def run_steps(
     dates: Sequence[date],
     instrument_history: DataFrame | None = None,
     finished: Mapping[tuple[date, Job], Outcome] | None = None,
+    ahead: LookAhead | None = None,
 ) -> Steps:
     """Runs each step once for all the dates. A date that fails a step drops out, and so do the dates after it.
 
     ``instrument_history`` gives each date the master as of its own instrument list. Steps in ``finished`` are reported
-    but not run again.
+    but not run again. Price records are mapped and counted here only if that was not done ``ahead``.
     """
 
     @cache
@@ -114,17 +128,26 @@ def run_steps(
             return loads.refresh_weekday_calendar(context, days)
         return loads.sync_calendar(context, feeds[CALENDAR_FEED].only(days))
 
+    def ingest_prices(days: list[date]) -> JobRun:
+        matched = ahead and without_stand_ins(
+            ahead.matched.where(on_dates("request_date", days)), context.warehouse.read(INSTRUMENTS)
+        )
+        return loads.ingest_prices(context, feeds[PRICE_FEED].only(days), roster(), days, matched)
+
+    def build_universe(days: list[date]) -> JobRun:
+        return builds.build_universe(context, days, context.warehouse.read_slices(ADJUSTED_PRICES, days), roster())
+
     work: dict[Job, Callable[[list[date]], JobRun]] = {
         SYNC_CALENDAR: sync_calendar,
         SYNC_INSTRUMENTS: lambda days: loads.sync_instruments(context, feeds[INSTRUMENT_FEED].only(days)),
-        INGEST_PRICES: lambda days: loads.ingest_prices(context, feeds[PRICE_FEED].only(days), roster(), days),
+        INGEST_PRICES: ingest_prices,
         INGEST_INDEX: lambda days: loads.ingest_index(context, feeds[INDEX_FEED].only(days), days),
-        VALIDATE: lambda days: builds.validate(context, days, roster()),
+        VALIDATE: lambda days: builds.validate(context, days, roster(), counted=ahead and ahead.price_counts),
         BUILD_FACTORS: lambda days: builds.build_factors(context, days),
         BUILD_ADJUSTED: lambda days: builds.build_adjusted(context, days),
-        BUILD_UNIVERSE: lambda days: builds.build_universe(context, days, roster=roster()),
+        BUILD_UNIVERSE: build_universe,
         BUILD_FEATURES: lambda days: builds.build_features(context, days, from_snapshots=True),
-        UPDATE_READINESS: lambda days: builds.update_readiness(context, days, roster()),
+        UPDATE_READINESS: lambda days: builds.update_readiness(context, days, roster(), rebuilt_for=staleness.CAUSES),
     }
     known: Steps = dict(finished or {})
     steps: Steps = {}
@@ -136,7 +159,6 @@ def run_steps(
         steps.update({(day, job): known[day, job] for day in running})
         first_failure = min((day for day in running if known[day, job].status == FAILED), default=date.max)
         running = [day for day in running if day < first_failure]
-    staleness.settle(context, running, staleness.LOADED, staleness.LOOKBACK)
     return steps
 
 

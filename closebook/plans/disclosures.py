@@ -7,17 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.dates import days_between, on_dates
-from closebook.operators import actions, adjustment, bars, calendar, instruments
-from closebook.plans import loads, rebuild, staleness
+from closebook.functions.dates import days_between
+from closebook.operators import actions, instruments
+from closebook.plans import loads, rebuild
 from closebook.plans.context import JobContext
-from closebook.session import concurrently, local_frame, materialize, stage
+from closebook.session import local_frame, materialize
 from closebook.sources import tables
 from closebook.sources.feeds import ACTION_FEED
-from closebook.sources.payloads import ParsedFeed
-from closebook.sources.tables import Table
-
-REFLECTED_EVENTS = Table("corporate_action_reflected", tables.EVENTS.schema)
 
 
 def catch_up_actions(context: JobContext, start: date | str, end: date | str) -> DataFrame:
@@ -27,7 +23,8 @@ def catch_up_actions(context: JobContext, start: date | str, end: date | str) ->
     first_unclean = min((day for day, load in parsed.loads.items() if not load.is_clean), default=date.max)
     tried = parsed.only([day for day in parsed.loads if day <= first_unclean])
     matched = instruments.match_disclosures(tried.clean_records(), warehouse.read(tables.INSTRUMENTS))
-    counts = materialize(actions.daily_sync_counts(matched, warehouse.read(tables.EVENTS)))
+    stored = warehouse.read_beside(tables.EVENTS, actions.disclosed_events(matched))
+    counts = materialize(actions.daily_sync_counts(matched, stored))
 
     run = loads.sync_actions(context, tried)
     statuses = ((day, outcome.status) for day, outcome in run.outcomes.items())
@@ -37,60 +34,8 @@ def catch_up_actions(context: JobContext, start: date | str, end: date | str) ->
 
 
 def catch_up_and_restate(context: JobContext, start: date | str, end: date | str) -> DataFrame:
-    """Syncs a range like :func:`catch_up_actions`, then rebuilds whatever has gone stale since the last such call.
-
-    The events that the stores reflect are saved, so a call that breaks off after its sync is completed by the next.
-    """
-    warehouse = context.warehouse
-
-    def save_reflected_events() -> None:
-        warehouse.overwrite(REFLECTED_EVENTS, adjustment.adjusting_events(warehouse.read(tables.EVENTS)))
-
-    if not warehouse.exists(REFLECTED_EVENTS):
-        save_reflected_events()
+    """Syncs a range like :func:`catch_up_actions`, then rebuilds whatever this or any earlier sync has made stale."""
     with context.batch("restate"):
         report = catch_up_actions(context, start, end)
-        restate(context, warehouse.read(REFLECTED_EVENTS))
-        save_reflected_events()
         rebuild.rerun_queued(context)
     return report
-
-
-def sync_and_restate(context: JobContext, parsed: ParsedFeed) -> DataFrame:
-    """Syncs all clean loads of ``parsed`` and restates the stores, which must reflect the events stored so far."""
-    adjusting = adjustment.adjusting_events(context.warehouse.read(tables.EVENTS))
-    old_events = stage(adjusting.drop("raw_payload", "event_date"), "old-events")
-    loads.sync_actions(context, parsed)
-    return restate(context, old_events)
-
-
-def restate(context: JobContext, old_events: DataFrame) -> DataFrame:
-    """Brings factors and adjusted prices built from ``old_events`` in line with the stored events.
-
-    Only stale bars are recomputed, only their instruments' buckets are rewritten, and those bars are returned. Dates
-    that were never built stay empty. Every date whose snapshots read a stale bar, on the day or as history, first loses
-    its readiness and is queued for :func:`~closebook.plans.rebuild.rerun_queued`.
-    """
-    warehouse, now = context.warehouse, context.clock()
-    version = context.settings.adjustment.factor_version
-    if version == adjustment.AS_KNOWN_VERSION:
-        raise ValueError(f"the version {version} is never restated, as it holds what was known on each day")
-    raw, new_events = warehouse.read(tables.RAW_PRICES), warehouse.read(tables.EVENTS)
-    stale = materialize(adjustment.stale_bars(raw, old_events, new_events))
-    dates = calendar.distinct_dates(stale)
-    outdated = staleness.snapshots_reading(context, dates)
-    staleness.withdraw_readiness(context, outdated)
-    staleness.enqueue(context, staleness.LOOKBACK, outdated)
-
-    def upsert(table: Table, rows: DataFrame, version_column: str) -> None:
-        built = calendar.distinct_dates(warehouse.read_slices(table, dates).where(F.col(version_column) == version))
-        if built:
-            warehouse.upsert(table, rows.where(on_dates("trade_date", built)), [*bars.BAR_KEY, version_column])
-
-    concurrently(
-        context.spark,
-        lambda: upsert(tables.FACTORS, adjustment.factor_rows(stale, version, now), "factor_version"),
-        lambda: upsert(tables.ADJUSTED_PRICES, adjustment.adjusted_rows(stale, version, now), "adjustment_version"),
-    )
-    staleness.settle(context, staleness.queued(context, staleness.EVENTS), staleness.EVENTS)
-    return stale

@@ -1,75 +1,56 @@
-"""Writing down the runs of one command call: a row each in the ledger, and a start and a result entry in the log."""
+"""Writing down the runs of one command call: a row each in the ledger, and a start and a result entry in the log.
+
+Bookings are only ever appended, under ids from the warehouse's one source, so calls may overlap in any way. The end
+of a run is a second version of its ledger row, which readers see in place of the first.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
-from concurrent.futures import Future
-from contextlib import AbstractContextManager
+from collections.abc import Mapping, Sequence
 from datetime import datetime
-from itertools import count
-
-from pyspark.sql import functions as F
 
-from closebook.operators.relational import union_all
-from closebook.session import concurrently, local_frame
+from closebook.session import concurrently
 from closebook.sources.tables import LEDGER, RUN_LOG
 from closebook.sources.warehouse import Warehouse
 
-_IDS = ("ingest_run_id", "log_id", "batch_id")
-
 
 class Journal:
-    """The runs of one batch. They wait in memory until :meth:`flush`, so several changes can share one write."""
+    """The runs of one batch."""
 
     def __init__(self, warehouse: Warehouse, run_mode: str) -> None:
-        stored = union_all([warehouse.read(RUN_LOG).select(*_IDS), warehouse.read(LEDGER).select(_IDS[0])])
-        unused = stored.selectExpr(*(f"coalesce(max({name}), 0) + 1" for name in _IDS)).first()
-        self.next_run_id, first_log_id, self.batch_id = unused
-        self._warehouse, self._run_mode, self._log_ids = warehouse, run_mode, count(first_log_id)
-        self._runs: dict[int, dict] = {}
-        self._entries: list[dict] = []
-
-    def start(self, now: datetime, **identity: object) -> dict:
-        """Opens a run under the next id, and returns its ledger row."""
-        run = {**identity, "ingest_run_id": self.next_run_id, "status": "RUNNING", "started_at": now, "created_at": now}
-        self.next_run_id += 1
-        self._note(run, now, None, {})
-        return run
-
-    def finish(self, run: dict, now: datetime, outcome: tuple, artifacts: list[str] | None, details: Mapping) -> None:
-        """Closes a run with its status, row count and message. ``details`` go to the result's metadata."""
-        result = dict(zip(("status", "row_count", "error_message"), outcome))
-        self._note({**run, **result, "finished_at": now}, now, artifacts, details)
-
-    def flush(self) -> None:
-        """Writes what has been noted since the last time."""
-        self._write(self._warehouse)
-
-    def flushing(self) -> AbstractContextManager[Future]:
-        """Flushes while a block reads and computes. The block writes nothing before that, and must note nothing."""
-        return self._warehouse.meanwhile(self._write, (LEDGER, RUN_LOG), before_any_write=True)
-
-    def _write(self, warehouse: Warehouse) -> None:
-        if not self._runs:
-            return
-        spark = warehouse.spark
-        runs, entries = (
-            local_frame(spark, ([row.get(name) for name in table.columns] for row in rows), table.columns)
-            for table, rows in ((LEDGER, self._runs.values()), (RUN_LOG, self._entries))
+        # A seed, or another tool that appends to the log, has used ids that the source never gave out.
+        (booked_run,), (logged_run, log_id, batch_id) = concurrently(
+            warehouse.spark,
+            lambda: warehouse.highest(LEDGER, "ingest_run_id"),
+            lambda: warehouse.highest(RUN_LOG, "ingest_run_id", "log_id", "batch_id"),
         )
-        dates = {run["target_date"] for run in self._runs.values()}
-        own = F.expr(f"ingest_run_id IN ({', '.join(map(str, self._runs))})")
-        concurrently(
-            spark,
-            lambda: warehouse.replace(LEDGER, runs.coalesce(1), dates, only=own),
-            lambda: warehouse.append(RUN_LOG, entries.coalesce(1)),
-        )
-        self._runs, self._entries = {}, []
-
-    def _note(self, run: dict, now: datetime, artifacts: list[str] | None, details: Mapping) -> None:
-        metadata = json.dumps({"run_mode": self._run_mode, "attempt_no": run["attempt_no"], **details}, default=str)
-        place = {"log_id": next(self._log_ids), "batch_id": self.batch_id, "logged_at": now}
-        said = {"message": run.get("error_message"), "artifacts": artifacts, "metadata": metadata}
-        self._runs[run["ingest_run_id"]] = run
-        self._entries.append({**run, **place, **said})
+        highest = {"ingest_run_id": max(booked_run, logged_run), "log_id": log_id, "batch_id": batch_id}
+        self._warehouse, self._run_mode, self._ids = warehouse, run_mode, warehouse.id_source(highest)
+        self.batch_id = self._ids.take(batch_id=1)["batch_id"]
+
+    def next_run_id(self) -> int:
+        """An id above those of all runs so far, which every later run reaches."""
+        return self._ids.take()["ingest_run_id"]
+
+    def start(self, now: datetime, runs: Sequence[Mapping[str, object]]) -> list[dict]:
+        """Opens the runs, each given by its job, date and attempt, under rising ids, and returns their ledger rows."""
+        first = self._ids.take(ingest_run_id=len(runs), log_id=len(runs))
+        state = {"status": "RUNNING", "started_at": now, "created_at": now}
+        opened = [{**run, **state, "ingest_run_id": run_id} for run_id, run in enumerate(runs, first["ingest_run_id"])]
+        self._book(now, opened, first["log_id"])
+        return opened
+
+    def finish(self, now: datetime, runs: Sequence[Mapping[str, object]]) -> None:
+        """Closes runs whose rows now hold their outcome. Their ``artifacts`` and ``details`` go to the log."""
+        self._book(now, [{**run, "finished_at": now} for run in runs], self._ids.take(log_id=len(runs))["log_id"])
+
+    def _book(self, now: datetime, runs: Sequence[dict], first_log_id: int) -> None:
+        def entry(log_id: int, run: dict) -> dict:
+            metadata = {"run_mode": self._run_mode, "attempt_no": run["attempt_no"], **run.get("details", {})}
+            said = {"message": run.get("error_message"), "metadata": json.dumps(metadata, default=str)}
+            return {**run, **said, "log_id": log_id, "batch_id": self.batch_id, "logged_at": now}
+
+        if runs:
+            self._warehouse.book(RUN_LOG, (entry(*numbered) for numbered in enumerate(runs, first_log_id)))
+            self._warehouse.book(LEDGER, runs)

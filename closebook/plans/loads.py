@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import to_trade_date
-from closebook.functions.event_types import affects_factor
 from closebook.operators import actions, bars, calendar, feed_audit, instruments
 from closebook.operators.ordering import with_new_ids
 from closebook.operators.relational import last_arrived, union_all
@@ -41,6 +40,7 @@ from closebook.sources import tables
 from closebook.sources.feeds import FEEDS, Feed
 from closebook.sources.payloads import ParsedFeed, payloads_of, read_entries, rejects
 from closebook.sources.tables import Table
+from closebook.sources.warehouse import Staged
 
 MERGE_NOTES = ("merge_action",)
 
@@ -57,7 +57,8 @@ def land(context: JobContext, feed: Feed, request_date: date | str, path: str) -
     """
     day = to_trade_date(request_date)
     pages = context.spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path AS file", "value AS payload")
-    ids = with_new_ids(pages.selectExpr("file"), "payload_id", ["file"], context.warehouse.read(feed.table))
+    (highest,) = context.warehouse.highest(feed.table, "payload_id")
+    ids = with_new_ids(pages.selectExpr("file"), "payload_id", ["file"], highest)
     about = {"api_name": F.lit(feed.api_name), "request_date": F.lit(day), "fetched_at": F.lit(context.clock())}
     return context.warehouse.replace(feed.table, pages.join(ids, "file").withColumns(about), [day], name=feed.api_name)
 
@@ -113,7 +114,10 @@ def refresh_weekday_calendar(context: JobContext, dates: Collection[date]) -> Jo
 
 
 def sync_instruments(context: JobContext, parsed: ParsedFeed) -> JobRun:
-    """Upserts the master and then, under the ids that it gave out, the listing periods and fund attributes."""
+    """Upserts the master and, under the ids that it gives out, the listing periods and fund attributes.
+
+    The three tables change together or not at all.
+    """
     warehouse, now = context.warehouse, context.clock()
     dependants = {
         tables.LISTING_HISTORY: instruments.merge_listing_history,
@@ -124,31 +128,39 @@ def sync_instruments(context: JobContext, parsed: ParsedFeed) -> JobRun:
         # A new instrument must not inherit the rows that a removed one left in the dependent tables.
         taken_ids = union_all(warehouse.read(table).selectExpr("instrument_id") for table in dependants)
         merged = instruments.merge_master(warehouse.read(tables.INSTRUMENTS), records, now, taken_ids)
-        master = run.written[tables.INSTRUMENTS] = warehouse.overwrite(tables.INSTRUMENTS, merged, notes=MERGE_NOTES)
+        master = warehouse.prepare(tables.INSTRUMENTS, merged, notes=MERGE_NOTES)
 
-        def store(table: Table) -> None:
-            rows = dependants[table](warehouse.read(table), records, master, now)
-            run.written[table] = warehouse.overwrite(table, rows, notes=MERGE_NOTES)
+        def prepare(table: Table) -> Staged:
+            rows = dependants[table](warehouse.read(table), records, warehouse.read_staged(master), now)
+            return warehouse.prepare(table, rows, notes=MERGE_NOTES)
 
         count_funds = records.where("is_etf").groupBy("request_date").count().collect
-        funds = dict(concurrently(context.spark, count_funds, *(partial(store, table) for table in dependants))[0])
+        counted, *others = concurrently(context.spark, count_funds, *(partial(prepare, table) for table in dependants))
+        run.written, funds = warehouse.publish(master, *others), dict(counted)
         run.outcomes = _load_outcomes(parsed, if_empty=WARNING)
         run.details = {day: {"etf_count": funds.get(day, 0)} for day in parsed.clean_dates}
     return run
 
 
 def ingest_prices(
-    context: JobContext, parsed: ParsedFeed, roster: DataFrame | None = None, rebuilding: Collection[date] = ()
+    context: JobContext,
+    parsed: ParsedFeed,
+    roster: DataFrame | None = None,
+    rebuilding: Collection[date] = (),
+    matched: DataFrame | None = None,
 ) -> JobRun:
     """Maps price records to active instruments and replaces every date that gets a bar, in all markets.
 
-    Records are mapped with today's master unless a ``roster`` is given. An unmapped record warns; no bar at all fails.
-    Dates that the new bars outdate lose their readiness and are queued, unless the caller is ``rebuilding`` them.
+    Records are mapped with today's master unless a ``roster`` is given, or they come ``matched`` already. An unmapped
+    record warns; no bar at all fails. Dates that the new bars outdate lose their readiness and are queued, unless the
+    caller is ``rebuilding`` them.
     """
     with _loading(context, INGEST_PRICES, parsed) as run:
         if roster is None:
             roster = instruments.todays_roster(context.warehouse.read(tables.INSTRUMENTS))
-        matched = materialize(instruments.match_price_records(parsed.clean_records(), roster))
+        if matched is None:
+            matched = instruments.match_price_records(parsed.clean_records(), roster)
+        matched = materialize(matched)
         mapped = matched.where("instrument_id IS NOT NULL")
         new_bars = bars.price_bars_from(mapped, context.clock())
         _, counts, sample = concurrently(
@@ -203,20 +215,16 @@ def sync_actions(context: JobContext, parsed: ParsedFeed) -> JobRun:
 
 
 def store_events(context: JobContext, disclosed: DataFrame) -> DataFrame:
-    """Upserts disclosed events. The announce date is part of the key, so only the months sent are rewritten.
+    """Upserts disclosed events, and returns those inserted or updated. Dates that they outdate are withheld first.
 
-    Stored adjusted prices that these events may outdate are queued first, and are not trusted until they are restated.
+    Instrument and announce date are part of the key, so only the months and buckets sent are read and rewritten.
     """
-    warehouse = context.warehouse
-    if warehouse.exists(tables.ADJUSTED_PRICES):
-        moving = actions.dated_events(disclosed).where(affects_factor("event_type"))
-        if earliest := moving.selectExpr("min(event_date)").first()[0]:
-            built = staleness.stored_dates(context, earliest, tables.ADJUSTED_PRICES)
-            staleness.enqueue(context, staleness.EVENTS, built)
-    announced = calendar.distinct_dates(disclosed, "announce_date")
-    stored = warehouse.read_slices(tables.EVENTS, announced)
-    merged = actions.merge_events(stored, disclosed, context.clock(), taken_ids=warehouse.read(tables.EVENTS))
-    return warehouse.replace(tables.EVENTS, merged, announced, notes=MERGE_NOTES)
+    warehouse, table = context.warehouse, tables.EVENTS
+    stored, (highest_id,) = concurrently(
+        context.spark, lambda: warehouse.read_beside(table, disclosed), lambda: warehouse.highest(table, "event_id")
+    )
+    changed = actions.merge_events(stored, disclosed, context.clock(), highest_id).where("merge_action <> 'kept'")
+    return warehouse.upsert(table, staleness.before_sync(context, changed), ["event_id"], notes=MERGE_NOTES)
 
 
 @contextmanager
@@ -241,7 +249,7 @@ def _replace_bars(
         dates[load].add(day)
         groups[load][group] += rows
     loaded = set().union(*dates.values())
-    staleness.before_reload(context, loaded, rebuilding)
+    staleness.before_change(context, staleness.LOADED, loaded, rebuilding)
     run.written[table] = context.warehouse.replace(table, new_bars, loaded)
     run.artifacts = context.artifacts(table, {load: dates[load] for load in parsed.clean_dates})
     for load in parsed.clean_dates:

@@ -1,28 +1,35 @@
 """Which built dates have fallen behind their inputs, and why. They stop being ready and wait in a queue for a rerun.
 
-A date is queued before its inputs change and leaves the queue after its readiness is written again, so a job that
-breaks off in between loses nothing.
+Stale prices need no bookkeeping. Every stored factor and adjusted bar says which events it reflects, so a join with
+the stored events finds them, whoever changed those, and a bar built from a stale factor is stale itself. Snapshots say
+no such thing. Their dates are queued before the prices that they read change, and leave the queue only after their
+readiness is written again. No date is graded ready while either holds, so commands may run, or break off, in any order.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.event_types import affects_factor
+from closebook.operators import adjustment, freshness
+from closebook.operators.actions import dated_events
+from closebook.operators.bars import BAR_KEY, traded_keys
 from closebook.operators.calendar import distinct_dates
-from closebook.operators.features import history_start
-from closebook.operators.relational import union_all
+from closebook.operators.features import bars_reading, history_start
+from closebook.operators.relational import narrowed, union_all
 from closebook.plans.context import JobContext
-from closebook.session import local_frame
+from closebook.session import concurrently, local_frame, materialize
 from closebook.sources import tables
 from closebook.sources.tables import Table
 
-# The causes: the date's own bars were loaded again; an event dated on or before it changed and is not restated yet; or
-# only its snapshots are behind, because prices that they read have changed.
-LOADED, EVENTS, LOOKBACK = "loaded", "events", "lookback"
+# The causes: the date's own bars were loaded again; its factors were replaced by an import; or only its snapshots are
+# behind, because prices that they read have changed or are about to.
+LOADED, IMPORTED, LOOKBACK = CAUSES = "loaded", "imported", "lookback"
 RERUN_QUEUE = Table(
     "rerun_queue", "trade_date date, cause string, noted_at timestamp", sliced_by="trade_date", named_by="cause"
 )
@@ -40,34 +47,98 @@ def withdraw_readiness(context: JobContext, dates: Collection[date]) -> None:
 
 
 def enqueue(context: JobContext, cause: str, dates: Collection[date]) -> None:
-    """Queues the dates under one cause."""
-    if dates:
-        rows = local_frame(context.spark, ((day, cause, context.clock()) for day in dates), RERUN_QUEUE.columns)
-        context.warehouse.replace(RERUN_QUEUE, rows, dates, name=cause)
+    """Queues the dates under one cause. Those that wait for it already stay as they are."""
+    if dates and (new := set(dates).difference(queued(context, cause))):
+        rows = local_frame(context.spark, ((day, cause, context.clock()) for day in new), RERUN_QUEUE.columns)
+        context.warehouse.replace(RERUN_QUEUE, rows, new, name=cause)
 
 
 def queued(context: JobContext, *causes: str) -> list[date]:
     """The dates that wait for any of these causes, ascending."""
-    if not context.warehouse.exists(RERUN_QUEUE):
+    if not causes or not context.warehouse.exists(RERUN_QUEUE):
         return []
-    return distinct_dates(context.warehouse.read(RERUN_QUEUE).where(F.col("cause").isin(*causes)))
+    return sorted({row.trade_date for row in context.warehouse.read(RERUN_QUEUE).collect() if row.cause in causes})
 
 
 def settle(context: JobContext, dates: Collection[date], *causes: str) -> None:
     """Takes the dates off the queue for these causes."""
-    if waiting := set(queued(context, *causes)).intersection(dates):
+    if dates and (waiting := set(queued(context, *causes)).intersection(dates)):
         no_rows = local_frame(context.spark, [], RERUN_QUEUE.columns)
         context.warehouse.replace(RERUN_QUEUE, no_rows, waiting, only=F.col("cause").isin(*causes))
 
 
-def stored_dates(context: JobContext, start: date | None, *outputs: Table) -> list[date]:
-    """The dates from ``start`` on for which any of these tables has a row."""
-    warehouse = context.warehouse
-    found = [
-        warehouse.read(table, start).selectExpr(f"{table.sliced_by} AS trade_date")
-        for table in outputs
-        if warehouse.exists(table)
-    ]
+def stale_rows(context: JobContext, start: date | None = None, end: date | None = None) -> DataFrame | None:
+    """The keys in a range whose stored factor or adjusted bar is behind the stored events, or ``None`` without any.
+
+    The columns are those of :func:`~closebook.operators.freshness.stale_keys`. One scan that shuffles no bars finds the
+    instruments concerned, and only their buckets are compared row by row. The version ``as_known`` is never stale.
+    """
+    warehouse, version = context.warehouse, context.settings.adjustment.factor_version
+    stores = {tables.FACTORS: freshness.factor_states, tables.ADJUSTED_PRICES: freshness.bar_states}
+    stores = {table: states for table, states in stores.items() if warehouse.exists(table)}
+    if not stores or version == adjustment.AS_KNOWN_VERSION:
+        return None
+
+    def stored(read: Callable[[Table], DataFrame]) -> DataFrame:
+        return union_all(states(read(table), version) for table, states in stores.items())
+
+    everything = stored(lambda table: warehouse.read(table, start, end))
+    suspects = materialize(freshness.stale_instruments(everything, warehouse.read(tables.EVENTS)))
+    if suspects.isEmpty():
+        return None
+    theirs = stored(lambda table: warehouse.read_instruments(table, suspects, start, end))
+    return materialize(freshness.stale_keys(theirs, warehouse.read_instruments(tables.EVENTS, suspects)))
+
+
+def outdated_dates(context: JobContext, stale: DataFrame | None) -> list[date]:
+    """The built dates with a bar that is noticeably ``stale`` or has such a bar in its own feature history."""
+    if stale is None:
+        return []
+    changed = stale.where(freshness.NOTICEABLE).select(*BAR_KEY)
+    first = changed.selectExpr("min(trade_date)").first()[0]
+    if first is None:
+        return []
+    raw = narrowed(context.warehouse.read(tables.RAW_PRICES, first), changed.select("instrument_id").distinct())
+    reading, built = concurrently(
+        context.spark,
+        lambda: distinct_dates(bars_reading(traded_keys(raw), changed, context.settings.features)),
+        lambda: built_dates(context, first),
+    )
+    return sorted(set(reading).intersection(built))
+
+
+def withhold(context: JobContext, dates: Collection[date]) -> None:
+    """Withdraws and queues dates whose snapshots read prices that are about to change."""
+    withdraw_readiness(context, dates)
+    enqueue(context, LOOKBACK, dates)
+
+
+def held_dates(context: JobContext, dates: Collection[date], rebuilt_for: Collection[str] = ()) -> set[date]:
+    """Those of the dates that must not be ready: they read stale prices, or wait for a cause not ``rebuilt_for``."""
+    if not dates:
+        return set()
+    stale = stale_rows(context, history_start(min(dates), context.settings.features), max(dates))
+    waiting = queued(context, *set(CAUSES).difference(rebuilt_for))
+    return {*outdated_dates(context, stale), *waiting}.intersection(dates)
+
+
+def backlog(context: JobContext) -> DataFrame:
+    """Every date that is behind its inputs, with its number of ``stale_bars`` and its ``causes``. It changes nothing.
+
+    The cause ``events`` stands for a stale bar on the date or in its history.
+    """
+    stale = stale_rows(context)
+    counts = {} if stale is None else dict(stale.where(freshness.NOTICEABLE).groupBy("trade_date").count().collect())
+    waiting = {"events": {*outdated_dates(context, stale), *counts}} | {why: {*queued(context, why)} for why in CAUSES}
+    days = sorted(set().union(*waiting.values()))
+    rows = ((day, counts.get(day, 0), ",".join(why for why in waiting if day in waiting[why])) for day in days)
+    return local_frame(context.spark, rows, {"trade_date": "date", "stale_bars": "bigint", "causes": "string"})
+
+
+def built_dates(context: JobContext, start: date) -> list[date]:
+    """The dates from ``start`` on that have adjusted prices or a snapshot. No earlier month is opened."""
+    read = context.warehouse.read
+    found = [read(table, start).selectExpr(f"{table.sliced_by} AS trade_date") for table in _built_tables(context)]
     return distinct_dates(union_all(found)) if found else []
 
 
@@ -76,14 +147,36 @@ def snapshots_reading(context: JobContext, changed: Collection[date]) -> list[da
     if not changed:
         return []
     days, spec = sorted(changed), context.settings.features
-    built = stored_dates(context, days[0], tables.ADJUSTED_PRICES, tables.UNIVERSE, tables.feature_table(spec))
+    built = built_dates(context, days[0])
     return [day for day in built if days[bisect_right(days, day) - 1] >= (history_start(day, spec) or date.min)]
 
 
-def before_reload(context: JobContext, loaded: Collection[date], rebuilding: Collection[date]) -> None:
-    """Withdraws and queues what new bars for the ``loaded`` dates outdate, unless the caller is ``rebuilding`` it."""
-    replaced = set(loaded).difference(rebuilding)
-    dependent = set(snapshots_reading(context, loaded)).difference(loaded, rebuilding)
+def before_change(
+    context: JobContext, cause: str, changed: Collection[date], rebuilding: Collection[date] = ()
+) -> None:
+    """Withdraws and queues what new bars or factors for whole dates outdate, unless the caller is ``rebuilding`` it."""
+    replaced = set(changed).difference(rebuilding)
+    dependent = set(snapshots_reading(context, changed)).difference(changed, rebuilding)
     withdraw_readiness(context, replaced | dependent)
-    enqueue(context, LOADED, replaced)
+    enqueue(context, cause, replaced)
     enqueue(context, LOOKBACK, dependent)
+
+
+def before_sync(context: JobContext, changed_events: DataFrame) -> DataFrame:
+    """Withdraws and queues the dates that storing these new or updated events outdates, and returns the events."""
+    if not _built_tables(context):
+        return changed_events
+    warehouse, changed_events = context.warehouse, materialize(changed_events)
+    moving = dated_events(changed_events).where(affects_factor("event_type"))
+    if earliest := moving.selectExpr("min(event_date)").first()[0]:
+        instruments = materialize(moving.select("instrument_id").distinct())
+        old = warehouse.read_instruments(tables.EVENTS, instruments)
+        new = old.join(moving, "event_id", "left_anti").unionByName(tables.EVENTS.conform(moving))
+        keys = traded_keys(narrowed(warehouse.read(tables.RAW_PRICES, earliest), instruments))
+        withhold(context, outdated_dates(context, materialize(freshness.changed_by(keys, old, new))))
+    return changed_events
+
+
+def _built_tables(context: JobContext) -> list[Table]:
+    built = (tables.ADJUSTED_PRICES, tables.UNIVERSE, tables.feature_table(context.settings.features))
+    return list(filter(context.warehouse.exists, built))

@@ -25,7 +25,7 @@ def build_price_adjustment_factor(spark: SparkSession, data_dir: str) -> DataFra
     context = sandbox(spark, data_dir)
     run = builds.build_factors(context, builds.traded_dates(context))
     warned = on_dates("trade_date", (day for day, outcome in run.outcomes.items() if outcome.status == WARNING))
-    factors = factor_values(run.written[tables.FACTORS]).drop("created_at")
+    factors = factor_values(run.written[tables.FACTORS]).drop("created_at", "imported")
     return factors.withColumn("run_status", F.when(warned, WARNING).otherwise(SUCCESS))
 
 
@@ -33,7 +33,7 @@ def build_daily_price_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current bar with its prices adjusted for splits and share issues."""
     context = sandbox(spark, data_dir)
     run = builds.build_adjusted(context, builds.traded_dates(context), from_events=True)
-    return run.written[tables.ADJUSTED_PRICES].drop("built_at", "market_code", "turnover")
+    return run.written[tables.ADJUSTED_PRICES].drop("built_at", "market_code", "turnover", "event_count", "imported")
 
 
 def build_universe_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

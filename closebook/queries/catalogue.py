@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.queries import (
     builds,
+    drills,
     feeds,
     instruments,
     loads,
@@ -23,7 +24,19 @@ from closebook.queries import (
 )
 
 _MODULES = (
-    loads, builds, runs, restatements, feeds, instruments, operations, quality, universe, research, models, streams
+    loads,
+    builds,
+    runs,
+    restatements,
+    drills,
+    feeds,
+    instruments,
+    operations,
+    quality,
+    universe,
+    research,
+    models,
+    streams,
 )
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.functions.numbers import NEGLIGIBLE
 from closebook.operators import changes
 from closebook.operators.adjustment import AS_KNOWN_VERSION
-from closebook.plans import builds, disclosures, loads, rebuild, staleness
+from closebook.operators.freshness import NOTICEABLE
+from closebook.plans import builds, loads, rebuild, staleness
 from closebook.plans.context import JobContext
 from closebook.queries.inputs import sandbox
 from closebook.session import alongside, concurrently, stage
@@ -45,9 +45,9 @@ def restate_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
         with alongside(spark, lambda: loads.parse_feed(context, ACTION_FEED)) as parsed:
             builds.build_factors(context, dates)
             builds.build_adjusted(context, dates)
-        stale = disclosures.sync_and_restate(context, parsed.result())
-    noticeable = f"abs(adjustment_factor - old_factor) > {NEGLIGIBLE} OR event_count <> old_event_count"
-    return stale.where(noticeable).selectExpr(
+        loads.sync_actions(context, parsed.result())
+        stale = rebuild.restate(context)
+    return stale.where(NOTICEABLE).selectExpr(
         "instrument_id",
         "trade_date",
         "old_factor",
@@ -64,7 +64,7 @@ def rerun_restated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     with context.batch("restate"):
         with alongside(spark, lambda: loads.parse_feed(context, ACTION_FEED)) as parsed:
             old = _build_all(context)
-        disclosures.sync_and_restate(context, parsed.result())
+        loads.sync_actions(context, parsed.result())
         rebuild.rerun_queued(context)
     return changes.snapshot_changes(old, _snapshots(context), context.settings.features)
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from closebook.operators import ledger
 from closebook.operators.adjustment import factor_values
 from closebook.operators.instruments import INSTRUMENT_KEY
-from closebook.plans import builds, catchup, daily, disclosures, loads, rebuild, repairs
+from closebook.plans import builds, catchup, daily, disclosures, loads, panel, rebuild, repairs
 from closebook.plans.context import BUILD_FEATURES, Job, JobContext
 from closebook.queries.inputs import sandbox
 from closebook.session import local_frame
@@ -28,8 +27,7 @@ class Stopped(BaseException):
 
 def eod_run_date(spark: SparkSession, data_dir: str, *, target_date: date | str = "2025-06-02") -> DataFrame:
     """Runs the ten end-of-day steps for one date and reports each step's status and row count."""
-    with _daily_sandbox(spark, data_dir) as context:
-        report = daily.run_date(context, target_date)
+    report = daily.run_date(sandbox(spark, data_dir), target_date)
     return report.selectExpr("step_no", "target_date", "job_name", "status", "row_count")
 
 
@@ -37,8 +35,7 @@ def eod_catchup(
     spark: SparkSession, data_dir: str, *, start: date | str = "2025-05-26", end: date | str = "2025-06-30"
 ) -> DataFrame:
     """Runs the open dates of a range that are not research-ready, and reports each step up to the first failure."""
-    with _daily_sandbox(spark, data_dir) as context:
-        return catchup.catch_up(context, start, end).drop("message")
+    return catchup.catch_up(sandbox(spark, data_dir), start, end).drop("message")
 
 
 def eod_catchup_restart(
@@ -50,7 +47,8 @@ def eod_catchup_restart(
         if job == BUILD_FEATURES:
             raise Stopped
 
-    with _daily_sandbox(spark, data_dir) as first, suppress(Stopped):
+    first = sandbox(spark, data_dir)
+    with suppress(Stopped):
         catchup.catch_up(replace(first, on_start=stop_at_features), start, end)
     second = JobContext(Warehouse(spark, first.warehouse.root, data_dir), attempt_no=2)
     catchup.catch_up(second, start, end)
@@ -62,6 +60,15 @@ def eod_rebuild_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild.rebuild_history(sandbox(spark, data_dir))
 
 
+def export_research_panel(
+    spark: SparkSession, data_dir: str, *, start: date | str | None = None, end: date | str | None = None
+) -> DataFrame:
+    """Rebuilds the history and publishes the universe's members, with prices and features, on its ready dates."""
+    context = sandbox(spark, data_dir)
+    rebuild.rebuild_history(context)
+    return panel.export_panel(context, context.settings.universe.name, context.settings.features, start, end).panel
+
+
 def corporate_action_catchup(
     spark: SparkSession, data_dir: str, *, start: date | str = "2025-06-01", end: date | str = "2025-06-30"
 ) -> DataFrame:
@@ -73,7 +80,8 @@ def record_job_results(
     spark: SparkSession, data_dir: str, *, start: date | str = "2025-05-26", end: date | str = "2025-06-30"
 ) -> DataFrame:
     """Runs a catch-up and returns the result that each of its steps left in the run log."""
-    with _daily_sandbox(spark, data_dir) as context, context.batch("catchup") as journal:
+    context = sandbox(spark, data_dir)
+    with context.batch("catchup") as journal:
         catchup.catch_up(context, start, end)
     return ledger.job_results(context.warehouse.read(tables.RUN_LOG).where(F.col("batch_id") == journal.batch_id))
 
@@ -101,11 +109,3 @@ def disclosures_to_factors(
         .join(F.broadcast(statuses), "trade_date")
         .select(*INSTRUMENT_KEY, "trade_date", "cumulative_factor", "derived_from_event_count", *statuses.columns[1:])
     )
-
-
-@contextmanager
-def _daily_sandbox(spark: SparkSession, data_dir: str) -> Iterator[JobContext]:
-    """A sandbox that copies the stored bars while the first steps, which do not need them, are running."""
-    context = sandbox(spark, data_dir)
-    with context.warehouse.copying_ahead(tables.RAW_PRICES, tables.INDEX_BARS):
-        yield context

@@ -80,7 +80,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, for rows that are read many times or only in part."""
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -96,7 +96,7 @@ def concurrently(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
 
     All have ended by the time a result or the first error comes back.
     """
-    with ThreadPoolExecutor(min(len(tasks), _MAX_CONCURRENT_ACTIONS)) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [task.result() for task in running]
 

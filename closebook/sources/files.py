@@ -1,9 +1,12 @@
-"""Small text files and listings on whatever file system the session can reach (local, HDFS or an object store)."""
+"""Small files, listings and renames on whatever file system the session can reach."""
 
 from __future__ import annotations
 
+import os
 import uuid
+from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -11,17 +14,15 @@ class Files:
     """The few Hadoop file system calls that the DataFrame API does not offer."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
         self._conf = spark._jsc.hadoopConfiguration()
 
     def _locate(self, path: str):
         located = self._path_class(path)
         return located.getFileSystem(self._conf), located
 
-    def _glob(self, pattern: str):
-        system, located = self._locate(pattern)
-        return system.globStatus(located) or []
-
     def absolute(self, path: str) -> str:
         """The path with its scheme, so that it means the same from any working directory."""
         system, located = self._locate(path)
@@ -34,15 +35,13 @@ class Files:
 
     def count(self, pattern: str) -> int:
         """How many paths match a glob pattern."""
-        return len(self._glob(pattern))
+        return len(self.paths(pattern))
 
     def paths(self, pattern: str) -> list[str]:
-        """The paths that match a glob pattern, sorted."""
-        return sorted(status.getPath().toString() for status in self._glob(pattern))
-
-    def first(self, pattern: str) -> str | None:
-        """The first of :meth:`paths`, if there is one."""
-        return next((status.getPath().toString() for status in self._glob(pattern)), None)
+        """The paths that match a glob pattern, sorted. They leave the JVM as one string, not in a call each."""
+        system, located = self._locate(pattern)
+        found = system.globStatus(located)
+        return sorted(self._as_sequence(self._paths_of(found)).mkString("\n").split("\n")) if found else []
 
     def read_text(self, path: str) -> str:
         """The content of a small file."""
@@ -54,13 +53,50 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
-        """Makes a new file appear complete or not at all. An existing file is an error and is left as it is."""
+        """:meth:`create` for a text."""
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
+        """Makes a new file appear complete or not at all. Of several processes that try, all but one get an error."""
         system, located = self._locate(path)
-        draft = self._path_class(f"{path}.{uuid.uuid4().hex}.draft")
+        draft_name = f".{uuid.uuid4().hex}.draft"
+        address = system.makeQualified(located).toUri()
+        if address.getScheme() == "file":
+            _link_into_place(Path(address.getPath()), draft_name, content)
+            return
+        draft = self._path_class(located.getParent(), draft_name)
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(located) or not system.rename(draft, located):
             raise FileExistsError(f"{path} was written by another process")
+
+    def make_folder(self, path: str) -> None:
+        """Makes a folder unless it is there."""
+        system, located = self._locate(path)
+        system.mkdirs(located)
+
+    def move(self, source: str, target: str) -> None:
+        """Renames a file or folder. A move that has been made already, by whichever process, is no error."""
+        system, located = self._locate(source)
+        cause = None
+        try:
+            if system.rename(located, self._path_class(target)):
+                return
+        except Py4JJavaError as error:
+            cause = error
+        if system.exists(located) or not self.exists(target):
+            raise OSError(f"{source} could not be moved to {target}") from cause
+
+
+def _link_into_place(target: Path, draft_name: str, content: bytes) -> None:
+    """On a mounted file system a rename would overwrite another process's file, whereas a link fails."""
+    target.parent.mkdir(parents=True, exist_ok=True)
+    draft = target.with_name(draft_name)
+    draft.write_bytes(content)
+    try:
+        os.link(draft, target)
+    finally:
+        draft.unlink()

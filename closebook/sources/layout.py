@@ -6,18 +6,38 @@ is a folder is filed under its safe spelling, and its true value stays in the fi
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.dates import month_folder, year_folder
+from closebook.functions.dates import first_of_month, month_folder, year_folder
 from closebook.functions.text import safe_name, slug
 from closebook.sources.tables import ONE_FOLDER, Table
 
 # Spark's folder for a null or empty value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# Where bookings of any date wait, a small file each, until they are consolidated into their months.
+RECENT = "year=recent/month=recent"
+
+SMALL_BUCKET_INSTRUMENTS = 1024
+_ENOUGH_BUCKETS = 64
+# A month of that many instruments' adjusted prices is about one full Parquet file.
+_FULL_BUCKET_INSTRUMENTS = 1 << 17
+
+
+def bucket_count(instruments: int, small_bucket: int = SMALL_BUCKET_INSTRUMENTS) -> int:
+    """The power of two of buckets that suits a table of that many instruments.
+
+    A change to one instrument rewrites its bucket, so buckets hold at most ``small_bucket`` instruments until there are
+    64. From there on they fill up to the size of a good file, and only then multiply further.
+    """
+    wanted = max(min(instruments / small_bucket, _ENOUGH_BUCKETS), instruments / _FULL_BUCKET_INSTRUMENTS, 1)
+    return 1 << (ceil(wanted) - 1).bit_length()
 
 
 def instrument_bucket(buckets: int) -> Column:
@@ -50,20 +70,92 @@ def true_columns(table: Table) -> list[str]:
     return [f"true_{name} AS {name}" if name in _text_folders(table) else name for name in table.columns]
 
 
-def folder_pattern(
-    table: Table, dates: Collection[date | None] | None = None, within: Mapping[str, Collection] | None = None
-) -> str:
-    """A glob, below the table's root, for the folders of the ``dates`` and of the folder values in ``within``."""
-    wanted = {**(within or {}), table.sliced_by: dates}
-    levels = []
-    for folder in table.folders:
-        if folder == "year" and dates is not None:
-            levels.append(any_of(date_folder(table, day) for day in dates))
-        elif wanted.get(folder) is not None:
-            levels.append(any_of(folder_path({folder: value}) for value in wanted[folder]))
-        elif folder != "month" or dates is None:
-            levels.append(f"{folder}=*")
-    return "/".join(levels)
+@dataclass(frozen=True)
+class Scope:
+    """Some of a table's folders.
+
+    Attributes:
+        paths: For some levels of folders, the paths wanted there. ``year`` stands for year and month together.
+        start: With ``end``, a range of dates of which one end is open, so that its folders cannot be named in advance.
+    """
+
+    table: Table
+    paths: Mapping[str, list[str]] = field(default_factory=dict)
+    start: date | None = None
+    end: date | None = None
+
+    @classmethod
+    def of(
+        cls,
+        table: Table,
+        dates: Collection[date | None] | None = None,
+        name: str | None = None,
+        within: Mapping[str, Collection] | None = None,
+    ) -> Scope:
+        """The folders of the ``dates``, of one ``name`` and of the folder values in ``within``."""
+        values = {**(within or {}), **({} if name is None else {table.named_by: [name]})}
+        paths = {level: {folder_path({level: value}) for value in values[level]} for level in values}
+        if dates is not None:
+            paths[_date_level(table)] = {date_folder(table, day) for day in dates}
+        return cls(table, {level: sorted(paths[level]) for level in table.folders if level in paths})
+
+    @classmethod
+    def around(cls, table: Table, folders: Collection[str]) -> Scope:
+        """The smallest scope that has all these folders."""
+        parts = [re.split("/(?!month=)", folder) for folder in folders]
+        return cls(table, {level: sorted({path[n] for path in parts}) for n, level in enumerate(_levels(table))})
+
+    @property
+    def is_empty(self) -> bool:
+        return not all(self.paths.values())
+
+    @property
+    def is_open(self) -> bool:
+        return bool(self.start or self.end) and _date_level(self.table) in self.table.folders
+
+    def pattern(self, down_to_dates: bool = False) -> str:
+        """A glob for the folders below the table's root, or for just their year or date folders."""
+        globs = []
+        for level, folders in _levels(self.table).items():
+            if down_to_dates and level == _date_level(self.table):
+                return "/".join([*globs, f"{level}=*"])
+            recent = [RECENT] if level == "year" and self.table.takes_bookings else []
+            globs += [any_of(self.paths[level] + recent)] if level in self.paths else [f"{name}=*" for name in folders]
+        return "/".join(globs)
+
+    def closed(self, date_folders: Iterable[str]) -> Scope:
+        """This scope with its open range spelled out, given the year or date folders that exist."""
+        values = {path.rpartition("=")[2] for path in date_folders}
+        first, last = self.start or date.min, self.end or date.max
+        if "month" in self.table.folders:
+            days = [date(int(year), month, 1) for year in values if year.isdigit() for month in range(1, 13)]
+            first = first_of_month(first)
+        else:
+            days = [date.fromisoformat(value) for value in values - {_NO_VALUE}]
+        wanted = [self.start or self.end, *(day for day in days if first <= day <= last)]
+        return Scope(self.table, {**self.paths, **Scope.of(self.table, wanted).paths})
+
+    def in_any_bucket(self) -> Scope:
+        """This scope for a copy of the table that may have other buckets."""
+        return replace(self, paths={level: paths for level, paths in self.paths.items() if level != "bucket"})
+
+    def covers(self, other: Scope) -> bool:
+        """Whether every folder of the other scope is one of these."""
+        return all(level in other.paths and {*other.paths[level]} <= {*paths} for level, paths in self.paths.items())
+
+    def condition(self) -> str:
+        """SQL that is true for the filed rows that belong in these folders."""
+        terms = ["true"]
+        months = [re.fullmatch(r"year=(\d{4})/month=(\d+)", path) for path in self.paths.get("year", ())]
+        if months and all(months):
+            # Unlike the test of the folders' names, this reaches the Parquet scan.
+            first, last = (month.expand(r"DATE '\1-\2-01'") for month in (months[0], months[-1]))
+            terms.append(f"{self.table.sliced_by} >= {first} AND {self.table.sliced_by} <= last_day({last})")
+        for level, paths in self.paths.items():
+            folders = _levels(self.table)[level]
+            parts = (f"'{name}=' || coalesce(nullif(string({name}), ''), '{_NO_VALUE}')" for name in folders)
+            terms.append(f"concat_ws('/', {', '.join(parts)}) IN ({', '.join(map(repr, ['', *paths]))})")
+        return " AND ".join(terms)
 
 
 def date_folder(table: Table, day: date | None) -> str:
@@ -86,3 +178,11 @@ def any_of(paths: Iterable[str]) -> str:
 
 def _text_folders(table: Table) -> list[str]:
     return [folder for folder in table.folders if table.columns.get(folder) == "string"]
+
+
+def _levels(table: Table) -> dict[str, tuple[str, ...]]:
+    return {name: ("year", "month") if name == "year" else (name,) for name in table.folders if name != "month"}
+
+
+def _date_level(table: Table) -> str | None:
+    return "year" if "year" in table.folders else table.sliced_by

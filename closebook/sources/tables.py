@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from closebook.config import FeatureSpec
 
-# The layout of a table that is only ever rewritten whole. Its single folder lets Spark stage that like any other.
+# The layout of a table that is only ever rewritten whole.
 ONE_FOLDER = ("scope",)
 BY_MONTH = ("year", "month")
 
@@ -24,6 +24,9 @@ class Table:
             ``instrument_id``.
         sliced_by: The date column whose values can be replaced one at a time.
         named_by: The column, if any, that separates independent series such as universes or factor versions.
+        takes_bookings: Whether several commands at a time append a few rows each to it.
+        version_key: If rows are changed by appending a newer version, the columns that all versions of a row share.
+            The one with the highest ``version_order`` is read.
     """
 
     name: str
@@ -31,6 +34,9 @@ class Table:
     folders: tuple[str, ...] = ONE_FOLDER
     sliced_by: str | None = None
     named_by: str | None = None
+    takes_bookings: bool = False
+    version_key: tuple[str, ...] = ()
+    version_order: str | None = None
 
     @cached_property
     def columns(self) -> dict[str, str]:
@@ -132,10 +138,12 @@ INDEX_BARS = Table(
     folders=("index_family", *BY_MONTH),
     sliced_by="trade_date",
 )
+# Factors and adjusted bars both say which events they reflect: by the product of their ratios and by their number.
+# Comparing that with the stored events tells which rows are stale. An ``imported`` factor does not come from events.
 FACTORS = Table(
     "price_adjustment_factor",
     "instrument_id bigint, trade_date date, factor_version string, cumulative_factor decimal(20,10), "
-    "oversize_factor double, derived_from_event_count int, created_at timestamp",
+    "oversize_factor double, derived_from_event_count int, created_at timestamp, imported boolean",
     folders=("factor_version", *BY_MONTH, "bucket"),
     sliced_by="trade_date",
     named_by="factor_version",
@@ -144,7 +152,7 @@ ADJUSTED_PRICES = Table(
     "daily_price_adjusted",
     "trade_date date, instrument_id bigint, asset_type string, adj_open double, adj_high double, adj_low double, "
     "adj_close double, adjustment_factor double, adjustment_version string, source_price_type string, "
-    "built_at timestamp, market_code string, turnover double",
+    "built_at timestamp, market_code string, turnover double, event_count int, imported boolean",
     folders=("asset_type", *BY_MONTH, "bucket"),
     sliced_by="trade_date",
 )
@@ -194,6 +202,9 @@ LEDGER = Table(
     "started_at timestamp, finished_at timestamp, row_count bigint, error_message string, created_at timestamp",
     folders=BY_MONTH,
     sliced_by="target_date",
+    takes_bookings=True,
+    version_key=("ingest_run_id", "job_name"),
+    version_order="finished_at",
 )
 RUN_LOG = Table(
     "run_log",
@@ -202,4 +213,5 @@ RUN_LOG = Table(
     "artifacts array<string>, metadata string",
     folders=BY_MONTH,
     sliced_by="target_date",
+    takes_bookings=True,
 )

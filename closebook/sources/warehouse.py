@@ -1,59 +1,80 @@
-"""Plain partitioned Parquet tables under one root folder, changed by Spark's dynamic partition overwrite::
+"""Plain partitioned Parquet tables under one root folder::
 
     daily_price_raw/market_code=KOSPI/year=2025/month=06/part-....parquet
 
-A change rewrites only the folders that it touches, with the rows that stay in them. Spark stages the new files and
-swaps the folders once the whole job has succeeded, so a failed job changes nothing, and any Parquet reader sees exactly
-the live rows. The swap itself is not atomic; the ledger and the readiness table say which dates are complete.
+Spark writes a change to a staging folder: the new rows, and the rows that stay from the files that the change touches.
+A new date touches none and is simply added. Then the files are exchanged as :mod:`~closebook.sources.swaps` describes,
+so a table holds its old rows or its new ones wherever a job fails or is killed. Files are sorted by date and
+instrument, which lets Parquet skip to the dates that a reader asks for.
 
-A table has one writer at a time. A DataFrame is good until its folders are rewritten, so stage rows that are needed
-beyond that.
+Any number of commands may book runs at once; every other table has one writer at a time. A DataFrame is good until its
+files are replaced, so stage rows that are needed beyond that.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from concurrent.futures import Future
-from contextlib import AbstractContextManager, contextmanager
-from copy import copy
+import uuid
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
+from functools import cache
+from itertools import accumulate
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from closebook.functions.dates import days_between, in_range, on_dates
-from closebook.operators.relational import lookup, narrowed, union_all
-from closebook.session import alongside, concurrently, local_frame, scratch_folder, stage, tune
-from closebook.sources import layout
+from closebook.operators.constraints import ENFORCED, guarded, refusals
+from closebook.operators.relational import first_per_key, lookup, narrowed, union_all
+from closebook.session import local_frame, scratch_folder, stage, tune
+from closebook.sources import layout, swaps
 from closebook.sources.files import Files
-from closebook.sources.tables import Table
-
-DEFAULT_BUCKETS = 4
+from closebook.sources.ids import IdSource
+from closebook.sources.layout import Scope
+from closebook.sources.measures import Tally, highest_values
+from closebook.sources.tables import INSTRUMENTS, ONE_FOLDER, RAW_PRICES, Table
 
 _ROOT_FILE = "_warehouse.json"
-# Marks a table whose first write has ended. Until then it is read from the seed.
-_TABLE_FILE = "_table_started"
+# Small files beside a table's folders say that none of it is left in the seed, which folders of it have been copied
+# from there so far, and how many buckets it has.
+_STARTED, _COPIED, _BUCKETS = "_table_started", "_copied-", "_buckets-"
+_WRITE_OPTIONS = {
+    # Parquet skips whole row groups and pages, so both are kept short enough to hold few dates.
+    "parquet.block.row.count.limit": 1 << 17,
+    "parquet.page.row.count.limit": 1 << 11,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
 
 
 class Export:
     """A read-only folder with one ``<table>.parquet``, a file or a folder of files, per table."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._folder = folder
+        self._spark, self._folder, self._files = spark, folder, Files(spark)
         tune(spark)
 
     def exists(self, table: Table) -> bool:
         """Whether the export has the table."""
-        return Files(self._spark).exists(table.path_in(self._folder))
+        return self._files.exists(table.path_in(self._folder))
+
+    def locations(self, table: Table) -> list[str]:
+        """The paths under which the table's files lie."""
+        return [table.path_in(self._folder)] if self.exists(table) else []
 
     def read(self, table: Table) -> DataFrame:
         """The table with its declared schema."""
         return self._spark.read.schema(table.schema).parquet(table.path_in(self._folder))
 
+    def read_scope(self, scope: Scope) -> DataFrame:
+        """At least the rows of a scope. An export has no folders to skip."""
+        return self.read(scope.table)
+
 
 def open_tables(spark: SparkSession, folder: str) -> Export | Warehouse:
     """The tables in ``folder``, which is the root of a warehouse or an export."""
@@ -61,41 +82,85 @@ def open_tables(spark: SparkSession, folder: str) -> Export | Warehouse:
     return Warehouse(spark, folder) if is_warehouse else Export(spark, folder)
 
 
-class _PendingChange(NamedTuple):
-    outcome: Future
-    tables: Collection[Table]
-    before_any_write: bool
+@dataclass(frozen=True)
+class Staged:
+    """A change to a scope that is written to ``folder`` and waits to take the place of the ``old_files``."""
+
+    scope: Scope
+    folder: str
+    old_files: list[str]
+    notes: Mapping[str, str]
+
+    @property
+    def table(self) -> Table:
+        return self.scope.table
+
+
+class _Marks(NamedTuple):
+    started: bool
+    copied: list[Scope]
+    buckets: int | None
 
 
 class Warehouse:
     """The tables under ``root``, which must be a warehouse already, empty or new.
 
     ``seed`` is an optional export, or another warehouse, from which the tables start. It is never changed: a table is
-    copied here when it is first written. ``buckets`` is the number of folders over which factors, adjusted prices and
-    events spread their instruments. A warehouse remembers the values that it was created with.
+    copied here when it is first changed, or with ``lazy`` just the folders that change. ``buckets`` overrides the
+    number of buckets that tables start with. A warehouse remembers the values that it was created with.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed: str | None = None, buckets: int | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        seed: str | None = None,
+        buckets: int | None = None,
+        *,
+        lazy: bool | None = None,
+        files: Files | None = None,
+    ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self._files = Files(spark)
-        self.seed, self.buckets = self._remember(seed and self._files.absolute(seed), buckets)
+        self._files = files or Files(spark)
+        given = {"seed": seed and self._files.absolute(seed), "buckets": buckets, "lazy": lazy}
+        self.seed, self._first_buckets, self._is_lazy = self._remember(given)
         self._seed_tables = open_tables(spark, self.seed) if self.seed else None
-        self._pending: tuple[_PendingChange, ...] = ()
+        self._read_mark = cache(self._files.read_text)
         tune(spark)
 
     @classmethod
     def sandbox(cls, spark: SparkSession, seed: str | None = None) -> Warehouse:
-        """A new warehouse in the shared folder, to run jobs against ``seed`` without touching it."""
-        return cls(spark, scratch_folder(spark, "warehouse"), seed)
+        """A new warehouse in the shared folder, to run jobs against ``seed`` without touching or copying all of it."""
+        return cls(spark, scratch_folder(spark, "warehouse"), seed, lazy=True)
 
     def exists(self, table: Table) -> bool:
         """Whether the table was ever written or is part of the seed."""
-        return self._is_stored(table) or self._is_seeded(table)
+        return bool(self.locations(table))
+
+    def locations(self, table: Table) -> list[str]:
+        """The paths under which the table's files lie, here and in the seed."""
+        seeded = not self._marks(table).started and self._seed_tables
+        own = [self._path(table)] if self._files.exists(self._path(table)) else []
+        return own + (self._seed_tables.locations(table) if seeded else [])
 
     def folders(self, table: Table, dates: Collection[date], *, name: str | None = None) -> list[str]:
         """The folders here that may hold rows of these dates (of one name)."""
-        return self._files.paths(f"{self._path(table)}/{_pattern(table, dates, name)}")
+        return self._files.paths(f"{self._path(table)}/{Scope.of(table, dates, name).pattern()}")
+
+    def buckets(self, table: Table) -> int | None:
+        """Over how many folders the table spreads its instruments, if any. A new table is sized by the market."""
+        if "bucket" not in table.folders:
+            return None
+        return self._marks(table).buckets or self._first_buckets or layout.bucket_count(self._market_size())
+
+    def highest(self, table: Table, *columns: str) -> list[int]:
+        """The largest value of each id column, or 0, without reading a row. Replaced rows of a seed may count."""
+        return highest_values(self.spark, self.locations(table), columns)
+
+    def id_source(self, highest: Mapping[str, int]) -> IdSource:
+        """The one source of ids that all commands on this warehouse share."""
+        return IdSource(self._files, f"{self.root}/_ids", highest)
 
     def read(
         self,
@@ -108,20 +173,41 @@ class Warehouse:
     ) -> DataFrame:
         """The table, or a range of its dates and one of its names. A missing table is empty.
 
-        With ``within``, only the folders of those values are read.
+        No folder outside the range is opened, even if one end is open. ``within`` names the only folder values needed.
         """
-        dates = days_between(start, end) if start and end else None
-        rows = _of_name(table, self._read(table, _pattern(table, dates, name, within)), name)
-        return rows.where(in_range(table.sliced_by, start, end)) if start or end else rows
+        if start and end:
+            scope = Scope.of(table, days_between(start, end), name, within)
+        else:
+            scope = replace(Scope.of(table, None, name, within), start=start, end=end)
+        return self.read_scope(scope, in_range(table.sliced_by, start, end) & _has_name(table, name))
 
     def read_slices(self, table: Table, dates: Collection[date | None], *, name: str | None = None) -> DataFrame:
         """The rows of exactly these dates (of one name)."""
-        return _of_name(table, self._read(table, _pattern(table, dates, name)), name).where(_on_dates(table, dates))
-
-    def read_instruments(self, table: Table, instruments: DataFrame) -> DataFrame:
-        """The rows of the given distinct ``instrument_id`` values, read from their buckets only."""
-        buckets = [row[0] for row in instruments.select(layout.instrument_bucket(self.buckets)).distinct().collect()]
-        return narrowed(self.read(table, within={"bucket": buckets}), instruments)
+        return self.read_scope(Scope.of(table, dates, name), _on_dates(table, dates) & _has_name(table, name))
+
+    def read_instruments(self, table: Table, instruments: DataFrame, *span: date | None) -> DataFrame:
+        """The rows of the distinct ``instrument_id`` values, optionally in a range, read from their buckets only."""
+        buckets, within = self._marks(table).buckets or self._first_buckets or 1, None
+        if buckets > 1:
+            theirs = instruments.select(layout.instrument_bucket(buckets)).distinct()
+            within = {"bucket": [bucket for (bucket,) in theirs.collect()]}
+        return narrowed(self.read(table, *span, within=within), instruments)
+
+    def read_beside(self, table: Table, rows: DataFrame) -> DataFrame:
+        """At least the stored rows of the folders that ``rows`` would be filed in."""
+        return self.read_scope(Scope.around(table, _places(table, rows, self.buckets(table))))
+
+    def read_scope(self, scope: Scope, wanted: Column | str = "true") -> DataFrame:
+        """At least the rows of a scope, as far as they are ``wanted``."""
+        table, marks = scope.table, self._marks(scope.table)
+        own, borrowed = self._scan(scope), self._borrowed(scope, marks)
+        if own is None and marks.started and table.folders == ONE_FOLDER:
+            raise FileNotFoundError(f"{self._path(table)} has lost the folder with its rows")
+        parts = [part for part in (own, borrowed) if part is not None]
+        rows = union_all(parts or [local_frame(self.spark, [], table.columns)]).where(wanted)
+        if table.version_key and own is not None:
+            return first_per_key(rows, table.version_key, [F.desc(table.version_order)])
+        return rows
 
     def overwrite(self, table: Table, rows: DataFrame, *, notes: Sequence[str] = ()) -> DataFrame:
         """Makes ``rows`` the whole table and returns them as read back.
@@ -129,15 +215,37 @@ class Warehouse:
         ``notes`` are further columns, such as what a merge did to each row. They are saved and returned with the rows
         but are not part of the table.
         """
-        self._swap(table, _pattern(table), table.conform(rows, *notes), staying=None)
-        return self._scan(table, _pattern(table), _typed(rows, notes))
+        return self.publish(self.prepare(table, rows, notes=notes))[table]
+
+    def prepare(
+        self, table: Table, rows: DataFrame, *, notes: Sequence[str] = (), buckets: int | None = None
+    ) -> Staged:
+        """The first half of :meth:`overwrite`, optionally into another number of buckets. It changes no table."""
+        scope, rows = Scope(table), guarded(table, table.conform(rows, *notes))
+        return self._stage(scope, rows, self._data_files(scope, rows), None, buckets=buckets, notes=notes)
+
+    def read_staged(self, change: Staged) -> DataFrame:
+        """The rows of a prepared change, until it is published."""
+        return self._read_back(change, f"{self.root}/{change.folder}/{change.table.name}")
+
+    def publish(self, *changes: Staged) -> dict[Table, DataFrame]:
+        """Makes changes to several tables all together or not at all, and returns the rows of the changed folders."""
+        moves = [move for change in changes for move in self._moves(change)]
+        swaps.swap(self._files, self.root, [change.table.name for change in changes], moves)
+        return {change.table: self._read_back(change, self._path(change.table)) for change in changes}
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Adds ``rows`` in new files."""
-        if self._is_stored(table):
-            self._write(table, table.conform(rows), "append")
-        else:
-            self._swap(table, _pattern(table), table.conform(rows), lambda stored: stored)
+        """Adds ``rows`` in new files. A table whose keys are enforced takes an :meth:`upsert` instead."""
+        if table in ENFORCED:
+            raise ValueError(f"appending to {table.name} could repeat a stored key")
+        self.publish(self._stage(Scope.around(table, []), table.conform(rows), [], lambda stored: stored))
+
+    def book(self, table: Table, rows: Iterable[Mapping[str, object]]) -> None:
+        """Appends a few rows held in Python as one new file. That takes no Spark job and disturbs no other writer."""
+        content = pa.BufferOutputStream()
+        pq.write_table(pa.Table.from_pylist(list(rows), _arrow_schema(table)), content)
+        path = f"{self._path(table)}/{layout.RECENT}/{uuid.uuid4().hex}.parquet"
+        self._files.create(path, content.getvalue().to_pybytes())
 
     def replace(
         self,
@@ -148,155 +256,233 @@ class Warehouse:
         name: str | None = None,
         only: Column | None = None,
         notes: Sequence[str] = (),
+        tally: Tally | None = None,
     ) -> DataFrame:
         """Puts ``rows`` in the place of the given dates (of one name) and returns them as read back.
 
         ``only`` narrows what is replaced to the rows that meet it. A listed date without rows ends up empty, and all
-        other rows stay. A row outside of what is replaced fails the write.
+        other rows stay. A row outside of what is replaced fails the write. ``tally`` counts the rows on their way.
         """
         rows = table.conform(rows, *notes)
         if not dates:
             return rows.where("false")
-        conditions = [_on_dates(table, dates), None if name is None else F.col(table.named_by) == name, only]
-        replaced = F.lit(True)
-        for condition in conditions:
-            replaced = replaced if condition is None else replaced & condition.eqNullSafe(True)
+        chosen = _on_dates(table, dates) & _has_name(table, name) & (F.lit(True) if only is None else only)
         stray = F.raise_error(f"a row for {table.name} lies outside of what it replaces")
-        checked = rows.withColumn(table.sliced_by, F.when(replaced, F.col(table.sliced_by)).otherwise(stray))
-        pattern = _pattern(table, dates, name)
-        self._swap(table, pattern, checked, lambda stored: stored.where(~replaced))
-        return self._scan(table, pattern, _typed(rows, notes)).where(replaced)
+        own_date = F.when(chosen, F.col(table.sliced_by)).otherwise(stray)
+        checked, scope = guarded(table, rows).withColumn(table.sliced_by, own_date), Scope.of(table, dates, name)
+
+        def staying(stored: DataFrame) -> DataFrame:
+            return stored.where(~chosen.eqNullSafe(True))
 
-    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        touched = self._holding(table, self._data_files(scope, rows), chosen)
+        change = self._stage(scope, checked, touched, staying, notes=notes, tally=tally)
+        return self.publish(change)[table].where(chosen)
+
+    def upsert(
+        self,
+        table: Table,
+        rows: DataFrame,
+        keys: Sequence[str],
+        *,
+        notes: Sequence[str] = (),
+        tally: Tally | None = None,
+    ) -> DataFrame:
         """Puts ``rows`` in the place of the stored rows with the same ``keys``, and returns them as saved.
 
-        A row must go to the same folder as those that it replaces. Only those folders are rewritten.
+        A row must have the same folder and date as those that it replaces. Only files that may hold such are rewritten.
         """
+        rows = guarded(table, table.conform(rows, *notes))
         if not self.exists(table):
-            return self.overwrite(table, rows)
-        sent = stage(table.conform(rows), table.name)
-        touched = layout.filed(table, sent, self.buckets).select(*table.folders).distinct().collect()
-        if touched:
-            pattern = layout.any_of(layout.folder_path(folder.asDict()) for folder in touched)
-            sent_keys = sent.select(*keys).distinct()
-            self._swap(table, pattern, sent, lambda stored: lookup(stored, sent_keys, keys, "left_anti"))
+            return self.publish(self._stage(Scope(table), rows, [], None, notes=notes, tally=tally))[table]
+        with refusals():
+            sent = stage(tally.watch(rows, table.sliced_by) if tally else rows, table.name)
+        buckets = self.buckets(table)
+        if places := _places(table, sent, buckets):
+            scope, sent_keys = Scope.around(table, places), sent.select(*keys).distinct()
+            beside = [file for file in self._data_files(scope, sent) if file.rpartition("/")[0] in places]
+            touched = self._holding(table, beside, _spanning(table, {day for ends in places.values() for day in ends}))
+
+            def staying(stored: DataFrame) -> DataFrame:
+                return lookup(stored, sent_keys, keys, "left_anti")
+
+            self.publish(self._stage(scope, sent.drop(*notes), touched, staying, buckets=buckets))
         return sent
 
     def clear(self, table: Table, dates: Collection[date | None], *, name: str | None = None) -> None:
         """Replaces the given dates (of one name) by no rows."""
-        if self.folders(table, dates, name=name) if self._is_stored(table) else self._is_seeded(table):
+        scope = Scope.of(table, dates, name)
+        if self._data_files(scope) or self._borrowed(scope, self._marks(table)) is not None:
             self.replace(table, local_frame(self.spark, [], table.columns), dates, name=name)
 
-    @contextmanager
-    def meanwhile(
-        self, change: Callable[[Warehouse], None], tables: Collection[Table], *, before_any_write: bool = False
-    ) -> Iterator[Future]:
-        """Lets ``change`` write ``tables``, through the warehouse that it is given, while a block runs.
+    def _scan(self, scope: Scope, base: str | None = None, notes: Mapping[str, str] | None = None) -> DataFrame | None:
+        """The rows in a scope's folders here, if it has any such folder."""
+        base = base or self._path(scope.table)
+        if scope.is_open:
+            scope = scope.closed(self._files.paths(f"{base}/{scope.pattern(down_to_dates=True)}"))
+        if scope.is_empty or not self._files.count(f"{base}/{scope.pattern()}"):
+            return None
+        return self._load(scope.table, base, [scope.pattern()], notes or {})
 
-        The block sees the change as made: it waits when it first uses one of those tables or, with
-        ``before_any_write``, when it first writes at all. If the change has failed, the block fails there.
-        """
-        outer = self._pending
-        with alongside(self.spark, partial(change, copy(self))) as outcome:
-            self._pending = (*outer, _PendingChange(outcome, tables, before_any_write))
-            try:
-                yield outcome
-            finally:
-                self._pending = outer
-
-    def copying_ahead(self, *tables: Table) -> AbstractContextManager[Future]:
-        """Copies these tables from the seed while a block runs, instead of when it first writes them."""
-
-        def copy_from_seed(warehouse: Warehouse) -> None:
-            for table in tables:
-                if warehouse._is_seeded(table) and not warehouse._is_stored(table):
-                    warehouse._swap(table, _pattern(table), warehouse.read(table), staying=None)
-
-        return self.meanwhile(copy_from_seed, tables)
-
-    def _read(self, table: Table, pattern: str) -> DataFrame:
-        if self._is_stored(table):
-            return self._scan(table, pattern)
-        return self._seed_tables.read(table) if self._is_seeded(table) else local_frame(self.spark, [], table.columns)
-
-    def _scan(self, table: Table, pattern: str, notes: Mapping[str, str] | None = None) -> DataFrame:
-        notes, folders = notes or {}, f"{self._path(table)}/{pattern}"
+    def _load(self, table: Table, base: str, paths: Sequence[str], notes: Mapping[str, str]) -> DataFrame:
         schema = ", ".join([layout.filed_schema(table), *map(" ".join, notes.items())])
-        reader = self.spark.read.schema(schema).option("basePath", self._path(table))
-        if not self._files.count(folders):
-            return local_frame(self.spark, [], {**table.columns, **notes})
-        return reader.parquet(folders).selectExpr(*layout.true_columns(table), *notes)
+        filed = self.spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{path}" for path in paths))
+        return filed.selectExpr(*layout.true_columns(table), *notes)
+
+    def _read_back(self, change: Staged, base: str) -> DataFrame:
+        rows = self._scan(change.scope, base, change.notes)
+        return local_frame(self.spark, [], {**change.table.columns, **change.notes}) if rows is None else rows
+
+    def _borrowed(self, scope: Scope, marks: _Marks) -> DataFrame | None:
+        """At least the scope's rows that are still only in the seed, if there can be any."""
+        table = scope.table
+        if marks.started or scope.is_empty or any(copied.covers(scope) for copied in marks.copied):
+            return None
+        if not self._is_seeded(table):
+            return None
+        rows = self._seed_tables.read_scope(scope.in_any_bucket())
+        not_copied = " AND ".join(f"({copied.condition()}) IS NOT TRUE" for copied in marks.copied)
+        return _filed_where(table, rows, marks.buckets, not_copied) if not_copied else rows
+
+    def _data_files(self, scope: Scope, rows: DataFrame | None = None) -> list[str]:
+        """A scope's files below the table's root, without the bookings that were made since ``rows`` were read."""
+        table = scope.table
+        swaps.finish_pending(self._files, self.root, table.name)
+        paths = [] if scope.is_empty else self._files.paths(f"{self._path(table)}/{scope.pattern()}/[!_.]*")
+        found = [_below_root(table, path) for path in paths]
+        if rows is None or not table.takes_bookings:
+            return found
+        seen = {_below_root(table, path) for path in rows.inputFiles()}
+        return [file for file in found if file in seen or not file.startswith(layout.RECENT)]
+
+    def _holding(self, table: Table, files: list[str], chosen: Column) -> list[str]:
+        """The files that have a ``chosen`` row. Looking for them pays only in a month, which grows date by date."""
+        if not files or "month" not in table.folders:
+            return files
+        hits = self._load(table, self._path(table), files, {}).where(chosen).select("_metadata.file_path").distinct()
+        return sorted(_below_root(table, path) for (path,) in hits.collect())
+
+    def _stage(
+        self,
+        scope: Scope,
+        rows: DataFrame,
+        old_files: list[str],
+        staying: Callable[[DataFrame], DataFrame] | None,
+        *,
+        buckets: int | None = None,
+        notes: Sequence[str] = (),
+        tally: Tally | None = None,
+    ) -> Staged:
+        """Writes ``rows``, with the ``staying`` part of the old files and of the seed, beside the table."""
+        table, marks, buckets = scope.table, self._marks(scope.table), buckets or self.buckets(scope.table)
+        typed = {name: rows.schema[name].dataType.simpleString() for name in notes}
+        change = Staged(scope, f"_swaps/{uuid.uuid4().hex}", old_files, typed)
+        copying = scope if self._is_lazy and self._is_seeded(table) else Scope(table)
+        borrowed = self._borrowed(copying, marks) if staying else None
+        stored = [self._load(table, self._path(table), old_files, {})] if staying and old_files else []
+        if borrowed is not None:
+            stored.append(_filed_where(table, borrowed, buckets, copying.condition()))
+        content = rows.withColumn("_is_new", F.lit(True))
+        if stored:
+            content = union_all([content, staying(union_all(stored))])
 
-    def _swap(
-        self, table: Table, pattern: str, rows: DataFrame, staying: Callable[[DataFrame], DataFrame] | None
-    ) -> None:
-        """Makes the folders of ``pattern`` hold ``rows`` and the ``staying`` part of what they hold now."""
-        is_first = not self._is_stored(table)
-        if is_first:
-            pattern = _pattern(table)
-        if staying and self.exists(table):
-            rows = union_all([rows, staying(self._read(table, pattern))])
-        folders = self._files.paths(f"{self._path(table)}/{pattern}")
-        old_files = {folder: self._files.first(f"{folder}/*") for folder in folders}
-        self._write(table, rows, "overwrite")
-
-        # A dynamic overwrite passes over a folder for which it has no rows, so that is overwritten with none.
-        passed_over = [
-            folder
-            for folder, old_file in old_files.items()
-            if old_file and old_file.endswith(".parquet") and self._files.exists(old_file)
-        ]
-        if passed_over:
-            no_rows = layout.filed(table, local_frame(self.spark, [], table.columns), self.buckets).drop(*table.folders)
-            concurrently(self.spark, *(partial(no_rows.write.parquet, folder, "overwrite") for folder in passed_over))
-        if is_first:
-            self._files.create_text(f"{self._path(table)}/{_TABLE_FILE}", "")
-
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         # Unlike a repartition, a rebalance splits a very large folder over many tasks.
-        filed = layout.filed(table, rows, self.buckets).hint("rebalance", *table.folders)
-        for change in self._pending:
-            if change.before_any_write:
-                change.outcome.result()
-        filed.write.option("partitionOverwriteMode", "dynamic").parquet(self._path(table), mode, list(table.folders))
-
-    def _remember(self, seed: str | None, buckets: int | None) -> tuple[str | None, int]:
-        path, given = f"{self.root}/{_ROOT_FILE}", {"seed": seed, "buckets": buckets}
+        filed = layout.filed(table, content, buckets).hint("rebalance", *table.folders)
+        if tally:
+            filed = tally.watch(filed, f"IF(_is_new, {table.sliced_by}, NULL)")
+        order = dict.fromkeys([*table.folders, *filter(table.columns.get, (table.sliced_by, "instrument_id"))])
+        target = f"{self.root}/{change.folder}/{table.name}"
+        with refusals():
+            writer = filed.drop("_is_new").sortWithinPartitions(*order).write.options(**_WRITE_OPTIONS)
+            writer.parquet(target, partitionBy=list(table.folders))
+
+        if not marks.started and not copying.paths:
+            self._files.create_text(f"{target}/{_STARTED}", "")
+        elif borrowed is not None:
+            self._files.create_text(f"{target}/{_COPIED}{uuid.uuid4().hex}", json.dumps(copying.paths))
+        if buckets != marks.buckets:
+            self._files.create_text(f"{target}/{_BUCKETS}{buckets}", "")
+        return change
+
+    def _moves(self, change: Staged) -> list[swaps.Move]:
+        """The renames that set a change's old files aside and put its new ones in place. A new folder moves whole."""
+        table, staged = change.table, f"{self.root}/{change.folder}/{change.table.name}"
+        if change.old_files and not set(self._data_files(change.scope)).issuperset(change.old_files):
+            raise RuntimeError(f"another writer has changed {self._path(table)} meanwhile")
+        new = [_below_root(table, path) for path in self._files.paths(f"{staged}/{Scope(table).pattern()}/[!_.]*")]
+        if table.folders == ONE_FOLDER and not new and not self.folders(table, []):
+            new.append(layout.folder_path({ONE_FOLDER[0]: "all"}))
+            self._files.make_folder(f"{staged}/{new[0]}")
+        marks = [path.rpartition("/")[2] for path in self._files.paths(f"{staged}/_*")]
+        old = list(change.old_files)
+        if any(mark.startswith(_BUCKETS) for mark in marks) and (buckets := self._marks(table).buckets):
+            old.append(f"{_BUCKETS}{buckets}")
+        if table.takes_bookings:
+            # Otherwise a booking could make the table's folder just before the staged one is moved there.
+            self._files.make_folder(self._path(table))
+
+        is_missing = cache(lambda path: not self._files.exists(f"{self.root}/{path}"))
+        ways = (list(accumulate([table.name, *path.split("/")], "{}/{}".format)) for path in new + marks)
+        arriving = dict.fromkeys(next(filter(is_missing, way[:-1]), way[-1]) for way in ways)
+        aside = [(f"{table.name}/{file}", f"{change.folder}/replaced-{number}") for number, file in enumerate(old)]
+        return aside + [(f"{change.folder}/{path}", path) for path in arriving]
+
+    def _marks(self, table: Table) -> _Marks:
+        """What the files beside a table's folders say. Every read starts here, and so finishes a broken swap."""
+        swaps.finish_pending(self._files, self.root, table.name)
+        paths = {path.rpartition("/")[2]: path for path in self._files.paths(f"{self._path(table)}/_*")}
+        copied = [Scope(table, json.loads(self._read_mark(paths[name]))) for name in paths if name.startswith(_COPIED)]
+        buckets = (int(name.removeprefix(_BUCKETS)) for name in paths if name.startswith(_BUCKETS))
+        return _Marks(_STARTED in paths, copied, next(buckets, None))
+
+    def _market_size(self) -> int:
+        listed = self.read(INSTRUMENTS).count()
+        return listed or self.read(RAW_PRICES).select(F.approx_count_distinct("instrument_id")).first()[0]
+
+    def _remember(self, given: Mapping[str, object]) -> list:
+        path = f"{self.root}/{_ROOT_FILE}"
         if not self._files.exists(path):
             if self._files.count(f"{self.root}/*"):
                 raise ValueError(f"{self.root} is neither a warehouse nor empty")
-            self._files.create_text(path, json.dumps({**given, "buckets": buckets or DEFAULT_BUCKETS}))
+            self._files.create_text(path, json.dumps(given))
         recorded = json.loads(self._files.read_text(path))
         for key, value in given.items():
-            if value not in (None, recorded[key]):
-                raise ValueError(f"the warehouse {self.root} was created with {key} {recorded[key]}, not {value}")
-        return recorded["seed"], recorded["buckets"]
+            if value not in (None, recorded.get(key)):
+                raise ValueError(f"the warehouse {self.root} was created with {key} {recorded.get(key)}, not {value}")
+        return [recorded.get(key) for key in given]
 
     def _path(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
-    def _is_stored(self, table: Table) -> bool:
-        """Every read and write asks this first, so this is where they wait for a pending change of the table."""
-        for change in self._pending:
-            if table in change.tables:
-                change.outcome.result()
-        return self._files.exists(f"{self._path(table)}/{_TABLE_FILE}")
-
     def _is_seeded(self, table: Table) -> bool:
         return self._seed_tables is not None and self._seed_tables.exists(table)
 
 
-def _pattern(
-    table: Table,
-    dates: Collection[date | None] | None = None,
-    name: str | None = None,
-    within: Mapping[str, Collection] | None = None,
-) -> str:
-    return layout.folder_pattern(table, dates, {**(within or {}), **({} if name is None else {table.named_by: [name]})})
+def _places(table: Table, rows: DataFrame, buckets: int | None) -> dict[str, tuple[date | None, date | None]]:
+    """The folders that the rows belong in, each with the first and last of their dates there."""
+    day = table.sliced_by or "date(NULL)"
+    by_folder = layout.filed(table, rows, buckets).groupBy(*table.folders)
+    found = by_folder.agg(F.expr(f"min({day})"), F.expr(f"max({day})")).collect()
+    return {layout.folder_path(dict(zip(table.folders, row))): row[-2:] for row in found}
+
+
+def _spanning(table: Table, dates: Collection[date | None]) -> Column:
+    if not table.sliced_by:
+        return F.lit(True)
+    days = sorted(filter(None, dates))
+    spanned = in_range(table.sliced_by, days[0], days[-1]) if days else F.lit(False)
+    return spanned | F.col(table.sliced_by).isNull()
+
+
+def _filed_where(table: Table, rows: DataFrame, buckets: int | None, condition: str) -> DataFrame:
+    return layout.filed(table, rows, buckets).where(condition).selectExpr(*layout.true_columns(table))
+
+
+def _below_root(table: Table, file: str) -> str:
+    return "/".join(file.split("/")[-len(table.folders) - 1 :])
 
 
-def _of_name(table: Table, rows: DataFrame, name: str | None) -> DataFrame:
-    return rows if name is None else rows.where(F.col(table.named_by) == name)
+def _has_name(table: Table, name: str | None) -> Column:
+    return F.lit(True) if name is None else F.col(table.named_by) == name
 
 
 def _on_dates(table: Table, dates: Collection[date | None]) -> Column:
@@ -304,5 +490,6 @@ def _on_dates(table: Table, dates: Collection[date | None]) -> Column:
     return dated | F.col(table.sliced_by).isNull() if None in dates else dated
 
 
-def _typed(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    return {name: rows.schema[name].dataType.simpleString() for name in columns}
+@cache
+def _arrow_schema(table: Table) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(table.schema))

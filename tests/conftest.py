@@ -20,8 +20,9 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        # Thousands of tiny jobs spend their time compiling, so skip the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Thousands of tiny jobs spend their time compiling and touching fresh memory, so the JVM does less of both.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+        "-XX:+UseParallelGC -Xmn700m",
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
@@ -43,6 +44,11 @@ def _data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@pytest.fixture(scope="session")
+def small_dir() -> str:
+    return _data_folder("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return _data_folder("sf0.01")

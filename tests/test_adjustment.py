@@ -7,7 +7,7 @@ import pytest
 from closebook.config import AdjustmentSpec, Settings
 from closebook.operators import adjustment
 from closebook.operators.bars import current_bars
-from closebook.plans import builds, disclosures, staleness
+from closebook.plans import builds, disclosures, rebuild, staleness
 from closebook.plans.context import JobContext
 from closebook.sources.tables import (
     ADJUSTED_PRICES,
@@ -101,10 +101,9 @@ def test_restating_leaves_the_stores_as_a_full_rebuild_would(spark, seeded, buil
     for context in (restated, rebuilt):
         builds.build_factors(context, dates)
         builds.build_adjusted(context, dates)
-    before = restated.warehouse.read(EVENTS)
     restated.warehouse.overwrite(EVENTS, frame(spark, EVENTS, new))
 
-    stale = disclosures.restate(restated, before)
+    stale = rebuild.restate(restated)
     assert values(stale.groupBy("instrument_id").agg({"trade_date": "min"}), "instrument_id", "`min(trade_date)`") == [
         (1, day(1)),
         (2, day(2)),

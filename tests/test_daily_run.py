@@ -111,11 +111,12 @@ class StoppingWarehouse(Warehouse):
 
     stops: set[tables.Table]
 
-    def _swap(self, table, *arguments, **options):
-        super()._swap(table, *arguments, **options)
-        if table in self.stops:
-            self.stops.remove(table)
+    def publish(self, *changes):
+        written = super().publish(*changes)
+        if not self.stops.isdisjoint(written):
+            self.stops.difference_update(written)
             raise runs.Stopped
+        return written
 
 
 def backlog_run(spark, folder: Path, stops: Sequence[tables.Table]) -> JobContext:

@@ -8,7 +8,7 @@ import pytest
 
 from closebook.config import FeatureSpec
 from closebook.operators.adjustment import factor_values
-from closebook.plans import builds, daily, disclosures, loads, repairs, staleness
+from closebook.plans import builds, daily, loads, rebuild, repairs, staleness
 from closebook.plans.context import JobContext
 from closebook.queries import restatements, runs
 from closebook.sources import tables
@@ -189,11 +189,11 @@ def test_a_restatement_rewrites_one_bucket_and_until_then_stale_prices_are_not_t
     loads.sync_actions(context, loads.parse_feed(context, ACTION_FEED))
     assert values(builds.adjusted_history(context, day(0), day(1)), "max(adj_close)", "count(*)") == [(10_000, 320)]
 
-    disclosures.restate(context, frame(spark, tables.EVENTS))
+    rebuild.restate(context)
     after = context.warehouse.read(tables.ADJUSTED_PRICES)
     assert spark.read.parquet(*set(after.inputFiles()) - old_files).count() < 320 / 8
     assert values(after.where("adj_close = 10000"), "instrument_id", "trade_date") == [(7, day(1))]
-    assert staleness.queued(context, staleness.EVENTS) == []
+    assert staleness.stale_rows(context) is None
 
 
 def test_a_daily_load_that_replaces_an_earlier_date_withdraws_and_queues_it(seeded):

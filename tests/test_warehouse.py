@@ -27,11 +27,13 @@ CHANGES = st.tuples(
 )
 
 
+@pytest.mark.parametrize("lazy", [False, True])
 @settings(max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(CHANGES, min_size=3, max_size=7))
-def test_any_sequence_of_changes_equals_doing_it_to_a_list(spark, seeded, changes):
+def test_any_sequence_of_changes_equals_doing_it_to_a_list(spark, seeded, lazy, changes):
     model = [{"series": series, "day": when, "text": "seed"} for series in SERIES for when in (None, day(0), day(1))]
     warehouse = seeded({NOTES: model}).warehouse
+    warehouse = Warehouse.sandbox(spark, warehouse.seed) if lazy else warehouse
     for number, (action, series, days) in enumerate(changes):
         rows = [{"series": series, "day": when, "text": str(number)} for when in days]
         others = [row for row in model if row["series"] != series or row["day"] not in days]
@@ -51,8 +53,9 @@ def test_any_sequence_of_changes_equals_doing_it_to_a_list(spark, seeded, change
             warehouse.overwrite(NOTES, warehouse.read(NOTES))
     reopened, expected = Warehouse(spark, warehouse.root, warehouse.seed), frame(spark, NOTES, model)
     assert values(reopened.read(NOTES), *NOTES.columns) == values(expected, *NOTES.columns)
-    plain = spark.read.parquet(f"{warehouse.root}/note")
-    assert values(plain, "true_series", "day", "text") == values(expected, *NOTES.columns)
+    if not lazy:
+        plain = spark.read.parquet(f"{warehouse.root}/note")
+        assert values(plain, "true_series", "day", "text") == values(expected, *NOTES.columns)
     in_range = expected.where(f"series = 'a' AND day >= '{day(1)}'")
     assert values(reopened.read(NOTES, day(1), name="a"), *NOTES.columns) == values(in_range, *NOTES.columns)
 
