@@ -2,8 +2,9 @@
 
 Each language gives a probability to every piece of one fixed vocabulary. A text's likelihood is the sum, over every way
 to cut it into pieces, of the product of their probabilities; the forward algorithm computes it. No piece spans two
-words, so the sum is a product over words, and it is worked out once for each distinct word of a batch. Nor does a
-piece span the ends of the 512-byte sections of a longer word, which keeps a text without spaces as quick as any other.
+words, so the sum is a product over words, and it is worked out once for each distinct word of a batch. A very long
+word, such as a text without spaces, is a product in the same way over sections that are cut only where no piece fits
+across. That loses no segmentation. A stretch without any such place stays in one section and merely takes longer.
 
 Training counts every word of every labelled text, then runs expectation maximisation over those counts in Spark. Only
 the table of languages by pieces is collected and broadcast.
@@ -21,9 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.batches import byte_strings, gathered, ranges, run_starts, text_bytes, text_slices
+from closebook.llm.batches import byte_strings, gathered, run_starts, text_bytes, text_slices
 from closebook.llm.frames import limit_arrow_batches, over_texts, readable_text, with_fields
-from closebook.llm.lattice import Lattice, suffix_trie
+from closebook.llm.lattice import Lattice, free_places, suffix_trie
 from closebook.session import stage
 
 UNDETERMINED = "und"
@@ -77,7 +78,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Adds ``lang_pred``, the likeliest language of the whole ``text``, and ``score``, its posterior probability.
 
     Ties go to the language that sorts first. A text that is null or has no letter gets ``und`` and 0, and so does every
-    text if the model has learned no language. Every row comes back, repeated ones too.
+    text if the model has learned no language. Every row comes back, repeated ones too, so an empty table stays empty.
+    Input columns named like the two new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
@@ -102,13 +104,20 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return uses.dictionary.filter(lettered), renumbered[used[kept]], pc.list_parent_indices(lists).to_numpy()[kept]
 
 
-def _sections(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _sections(words: pa.Array, model: LanguageModel) -> tuple[pa.Array, np.ndarray]:
     """The words, each led by a space as in running text and cut into sections, and the word of each section."""
-    data, offsets = text_bytes(pc.utf8_replace_slice(words, 0, 0, " "))
-    counts = -(-np.diff(offsets) // _SECTION_BYTES)
-    owners = np.repeat(np.arange(len(words)), counts)
-    starts = offsets[owners] + _SECTION_BYTES * ranges(np.zeros_like(counts), counts)
-    return byte_strings(data, np.append(starts, offsets[-1])), owners
+    spaced = pc.utf8_replace_slice(words, 0, 0, " ")
+    data, offsets = text_bytes(spaced)
+    waiting, cuts, trie_keys = np.flatnonzero(np.diff(offsets) > _SECTION_BYTES), [offsets], pd.Index(model.trie_keys)
+    for block in text_slices(spaced.take(waiting), _LATTICE_BYTES):
+        long_words, starts = text_bytes(block)
+        free = free_places(long_words, trie_keys, model.piece_at)
+        chosen = free[run_starts(free // _SECTION_BYTES)]
+        word = np.searchsorted(starts, chosen, "right") - 1
+        cuts.append((offsets[waiting[word]] + chosen - starts[word])[chosen > starts[word]])
+        waiting = waiting[len(block) :]
+    edges = np.sort(np.concatenate(cuts))
+    return byte_strings(data, edges), np.searchsorted(offsets, edges[:-1], "right") - 1
 
 
 def _lattices(sections: pa.Array, model: LanguageModel) -> Iterator[tuple[slice, Lattice]]:
@@ -146,7 +155,7 @@ def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
         current = LanguageModel(**shared.value)
         sums = np.zeros(current.log_probs.shape)
         for lang, batch in _by_language(batches):
-            sections, word_of = _sections(batch["word"])
+            sections, word_of = _sections(batch["word"], current)
             row, frequencies = current.languages.index(lang), batch["count"].to_numpy()[word_of]
             for held, lattice in _lattices(sections, current):
                 sums[row] += lattice.expected_counts(current.log_probs[row], frequencies[held])
@@ -164,7 +173,7 @@ def _predict(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
     words, used, owners = _words(texts)
     best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
     if model.languages and len(words):
-        sections, word_of = _sections(words)
+        sections, word_of = _sections(words, model)
         evidence = np.tile(model.log_priors[:, None], len(texts))
         for first in range(0, len(model.languages), _LANGUAGES_AT_ONCE):
             some = slice(first, first + _LANGUAGES_AT_ONCE)

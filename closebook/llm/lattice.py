@@ -29,6 +29,20 @@ def suffix_trie(pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(nodes, np.int64), piece_at
 
 
+def free_places(data: np.ndarray, trie_keys: pd.Index, piece_at: np.ndarray) -> np.ndarray:
+    """The places in some bytes that no piece spans. Every segmentation cuts there, so the sum over them factors."""
+    earliest = np.arange(len(data))
+    ends, states = earliest + 1, np.full(len(data), -1)
+    for length in count(1):
+        states = trie_keys.get_indexer(states * 256 + data[ends - length])
+        complete = ends[(states >= 0) & (piece_at[states] >= 0)]
+        earliest[complete - 1] = complete - length
+        going = (states >= 0) & (ends > length)
+        ends, states = ends[going], states[going]
+        if not len(ends):
+            return np.flatnonzero(np.minimum.accumulate(earliest[::-1])[::-1] == np.arange(len(data)))
+
+
 class Lattice:
     """A node for every place in every word, and an edge for every piece between two places.
 

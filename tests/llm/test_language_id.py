@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from random import Random
 from zlib import crc32
 
 import numpy as np
@@ -9,9 +10,10 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from closebook.llm import queries
-from closebook.llm.language_id import fit_languages, identify_languages
+from closebook.llm import language_id, queries
+from closebook.llm.language_id import LanguageModel, fit_languages, identify_languages
 from closebook.llm.lattice import Lattice, suffix_trie
+from closebook.llm.vocabularies import read_pieces, tokenizer_file
 from tests.builders import values
 from tests.llm.rows import documents, keeps_clashes, prose, with_clashes
 
@@ -42,6 +44,28 @@ def test_likelihoods_and_expected_counts_equal_sums_over_all_segmentations():
     np.testing.assert_allclose(lattice.expected_counts(np.log(probabilities[0]), frequencies), expected)
 
 
+def test_long_texts_without_spaces_score_like_a_plain_forward_pass():
+    pieces = sorted(set(filter(None, read_pieces(tokenizer_file("byte_bpe_multi_50k.tiktoken")))))
+    log_probs = np.log(np.random.default_rng(0).dirichlet(np.ones(len(pieces)), size=1))
+    model = LanguageModel(["any"], np.zeros(1), log_probs, *suffix_trie(pieces))
+    known, longest = dict(zip(pieces, log_probs[0])), max(map(len, pieces))
+
+    def plain_forward(text: bytes) -> float:
+        alpha = [0.0]
+        for end in range(1, len(text) + 1):
+            starts = (start for start in range(max(end - longest, 0), end) if text[start:end] in known)
+            alpha.append(np.logaddexp.reduce([alpha[start] + known[text[start:end]] for start in starts]))
+        return alpha[-1]
+
+    chinese = "".join(Random(0).choices("我们是一个的时候", k=1700))
+    words = ["short", prose(1, 900).replace(" ", ""), chinese, "é", "ha" * 900]
+    sections, word_of = language_id._sections(pa.array(words), model)
+    parts = [lattice.log_likelihoods(log_probs)[0] for _, lattice in language_id._lattices(sections, model)]
+    assert len(sections) > 20
+    expected = [plain_forward(f" {word}".encode()) for word in words]
+    np.testing.assert_allclose(np.bincount(word_of, np.concatenate(parts)), expected, rtol=1e-10)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, prose(n, 60, SYLLABLES[lang]), lang) for n in range(8) for lang in SYLLABLES]
