@@ -1,7 +1,9 @@
 """How many guesses a password would cost an attacker who knows how people make them up (Wheeler, 2016).
 
 A value is cut into spans: well-known passwords, words, dates, keyboard walks, repeats and brute force. Each span costs
-the binary logarithm of the guesses that its pattern needs, and dynamic programming finds the cheapest cut.
+the binary logarithm of the guesses that its pattern needs, and dynamic programming finds the cheapest cut. No
+pattern has a longest form: words end with the dictionary, walks where the keys stop being neighbours, and repeats may
+have any period.
 """
 
 from __future__ import annotations
@@ -9,10 +11,15 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import groupby
+from heapq import merge
+from itertools import accumulate, groupby, pairwise
 from math import inf, log2
 from typing import NamedTuple
 
+import numpy as np
+
+from closebook.llm.synchronising import maximal_runs
+
 # Passwords that head every published list of leaked ones, most frequent first.
 COMMON_PASSWORDS = (
     "123456", "password", "qwerty", "abc123", "iloveyou", "admin", "welcome", "monkey", "dragon", "letmein",
@@ -44,7 +51,6 @@ _DATES = (
     (re.compile(f"{_YEAR}[-./]?{_MONTH}[-./]?{_DAY}"), 366 * 200),
 )
 
-_LONGEST_PATTERN = 24
 _PATTERN_CHOICE_BITS = 2.0
 
 
@@ -58,13 +64,17 @@ class Span(NamedTuple):
 
 
 def word_ranks(words: Sequence[str]) -> dict[str, int]:
-    """The guess at which each word is tried: the well-known passwords, then ``words`` of three or more letters."""
+    """The guess at which each word is tried: the well-known passwords, then ``words`` of three or more letters.
+
+    Beginnings of words that are none themselves have rank 0, which tells a search to read on.
+    """
     tried = dict.fromkeys([*COMMON_PASSWORDS, *(word.lower() for word in words if len(word) >= 3)])
-    return {word: rank for rank, word in enumerate(tried, 1)}
+    beginnings = {word[:length]: 0 for word in tried for length in range(1, len(word))}
+    return beginnings | {word: rank for rank, word in enumerate(tried, 1)}
 
 
 def cheapest_guess(value: str, ranks: Mapping[str, int]) -> tuple[float, list[str]]:
-    """The cost of ``value`` in bits, and the patterns of its cheapest cut in order. Time is linear in its length."""
+    """The cost of ``value`` in bits, and the patterns of its cheapest cut in order, in time n log n."""
     costs = [0.0] + [inf] * len(value)
     last_span: list[Span | None] = [None] * len(costs)
     for span in candidate_spans(value, ranks):
@@ -80,13 +90,8 @@ def cheapest_guess(value: str, ranks: Mapping[str, int]) -> tuple[float, list[st
 def candidate_spans(value: str, ranks: Mapping[str, int]) -> Iterator[Span]:
     """Every span that some pattern explains, by start. Brute force comes as one span for each character."""
     brute_bits = log2(_alphabet_size(value))
-    echo_ends = [0] * (_LONGEST_PATTERN + 1)
-    for start in range(len(value)):
-        yield Span(start, start + 1, "brute_force", brute_bits)
-        ahead = value[start : start + _LONGEST_PATTERN]
-        for found in (_words(ahead, ranks), _dates(ahead), _walks(ahead), _repeats(value, start, echo_ends)):
-            for length, pattern, guesses in found:
-                yield Span(start, start + length, pattern, _PATTERN_CHOICE_BITS + log2(guesses))
+    characters = (Span(start, start + 1, "brute_force", brute_bits) for start in range(len(value)))
+    return merge(characters, _words(value, ranks), _dates(value), _walks(value), _repeats(value), key=lambda s: s.start)
 
 
 def _alphabet_size(value: str) -> int:
@@ -95,43 +100,58 @@ def _alphabet_size(value: str) -> int:
     return max(sum(len(kind) for kind in kinds if not used.isdisjoint(kind)) + 100 * (not value.isascii()), 10)
 
 
-def _words(ahead: str, ranks: Mapping[str, int]) -> Iterator[tuple[int, str, float]]:
-    lower = ahead.translate(_LOWER)
-    for spelling in dict.fromkeys((lower, lower.translate(_UNDISGUISED))):
-        for length in range(3, len(ahead) + 1):
-            if rank := ranks.get(spelling[:length]):
-                written = ahead[:length]
-                capitals = sum(map(str.isupper, written))
-                disguised = sum(plain != shown for plain, shown in zip(spelling[:length], lower))
-                variants = 2 ** (disguised + (1 if written.isupper() else capitals))
-                yield length, "common_password" if rank <= len(COMMON_PASSWORDS) else "word", rank * variants
-
-
-def _dates(ahead: str) -> Iterator[tuple[int, str, float]]:
-    for form, dates in _DATES:
-        if found := form.match(ahead):
-            yield found.end(), "date", dates * (1 if found[0].isdigit() else 3)
-
-
-def _walks(ahead: str) -> Iterator[tuple[int, str, float]]:
-    """Four or more neighbouring keys: a first key, a length, and a place and a direction for each turn."""
-    guesses, heading = len(_KEY_PLACES), None
-    for length in range(2, len(ahead) + 1):
-        here, there = _KEY_PLACES.get(ahead[length - 2]), _KEY_PLACES.get(ahead[length - 1])
-        if not (here and there) or (move := (there[0] - here[0], there[1] - here[1])) not in _KEY_MOVES:
-            return
-        if move != heading:
-            guesses, heading = guesses * len(_KEY_MOVES) * (2 if heading else 1), move
-        if length >= 4:
-            yield length, "keyboard_walk", guesses * length
-
-
-def _repeats(value: str, start: int, echo_ends: list[int]) -> Iterator[tuple[int, str, float]]:
-    """The whole stretch from ``start`` that echoes the text one period earlier. ``echo_ends`` saves rescanning it."""
-    for period in range(1, min(start, _LONGEST_PATTERN) + 1):
-        end = max(echo_ends[period], start)
-        while end < len(value) and value[end] == value[end - period]:
-            end += 1
-        echo_ends[period] = end
-        if end - start >= max(period, 2):
-            yield end - start, "repeat", period * (end - start)
+def _span(start: int, end: int, pattern: str, bits: float) -> Span:
+    return Span(start, end, pattern, _PATTERN_CHOICE_BITS + bits)
+
+
+def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Span]:
+    lower = value.translate(_LOWER)
+    spellings = dict.fromkeys((lower, lower.translate(_UNDISGUISED)))
+    for start in range(len(value)):
+        for spelling in spellings:
+            for end in range(start + 1, len(value) + 1):
+                rank = ranks.get(spelling[start:end])
+                if rank is None:
+                    break
+                if rank:
+                    written, pattern = value[start:end], "common_password" if rank <= len(COMMON_PASSWORDS) else "word"
+                    capitals = 1 if written.isupper() else sum(map(str.isupper, written))
+                    disguised = sum(plain != shown for plain, shown in zip(spelling[start:end], lower[start:end]))
+                    yield _span(start, end, pattern, log2(rank) + capitals + disguised)
+
+
+def _dates(value: str) -> Iterator[Span]:
+    for digit in re.finditer("[0-9]", value):
+        for form, dates in _DATES:
+            if found := form.match(value, digit.start()):
+                yield _span(*found.span(), "date", log2(dates * (1 if found[0].isdigit() else 3)))
+
+
+def _walks(value: str) -> Iterator[Span]:
+    """Four or more neighbouring keys that begin or end a walk: a first key, a length, and each turn's place and way."""
+    moves, first = [_move(*keys) for keys in pairwise(value)], 0
+    start_bits, turn_bits = log2(len(_KEY_PLACES) * len(_KEY_MOVES)), log2(2 * len(_KEY_MOVES))
+    turns = [0, *accumulate(move != following for move, following in pairwise(moves))]
+    for is_walk, steps in groupby(moves, bool):
+        stop = first + len(list(steps)) + 1
+        for start in range(first, stop - 3 if is_walk else first):
+            for end in range(start + 4 if start == first else stop, stop + 1):
+                bits = start_bits + turn_bits * (turns[end - 2] - turns[start]) + log2(end - start)
+                yield _span(start, end, "keyboard_walk", bits)
+        first = stop - 1
+
+
+def _move(key: str, following: str) -> tuple[int, int] | None:
+    here, there = _KEY_PLACES.get(key), _KEY_PLACES.get(following)
+    move = here and there and (there[0] - here[0], there[1] - here[1])
+    return move if move in _KEY_MOVES else None
+
+
+def _repeats(value: str) -> list[Span]:
+    """From each place, the whole stretch that echoes the text one period earlier, if it is a period long or more."""
+    runs = maximal_runs(np.array([*map(ord, value), -1]), len(value) // 2)
+    return sorted(
+        _span(start, stop, "repeat", log2(period * (stop - start)))
+        for first, stop, period in zip(*(column.tolist() for column in runs))
+        for start in range(first + period, stop - max(period, 2) + 1)
+    )

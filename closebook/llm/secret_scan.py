@@ -43,7 +43,9 @@ _CONTEXTS = (
 )
 _CONTEXT = re.compile("|".join(_CONTEXTS), _ANY_CASE)
 _TEMPLATE = re.compile(r"\$[{(]|\$[A-Z_]+$|\{\{|%\(|<[\w -]+>?$|[A-Za-z_][\w.]*[(\[]$")
-_PASSWORD_PATTERNS = {"common_password", "date", "keyboard_walk"}
+_MASK = re.compile(r"([\W_xX])\1*")
+_PASSWORD_ASSIGNMENT = re.compile(rf"""{_PASSWORD}["']?[ \t]*[:=]""", _ANY_CASE)
+_PASSWORD_PATTERNS = {"common_password", "date", "keyboard_walk", "repeat"}
 
 # Every finding implies one of these, and Arrow rules out a text without them many times faster than ``re`` could.
 _HINT = "(?i:pass|pwd|secret|token|credential|key|authorization)|://|AKIA|[0-9a-f]{32}"
@@ -61,7 +63,8 @@ def scan_secrets(docs: DataFrame, words: Sequence[str], min_bits: float = 32.0)
     overlap. A judged value spans just the value, and has its cost in ``bits`` and its ``patterns``; from ``min_bits``
     on it is a credential. ``words`` is a dictionary, most frequent first, and is broadcast.
 
-    A null or empty text has no findings. Every row comes back, repeated ones too.
+    A null or empty text has no findings. Every row comes back, repeated ones too, so an empty table stays empty.
+    Values of any length are costed whole. An input column named ``secrets`` is replaced.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(words))
 
@@ -85,10 +88,11 @@ def find_secrets(text: str, ranks: Mapping[str, int], min_bits: float) -> list[F
     ]
     for match in _CONTEXT.finditer(text):
         value = match[match.lastindex]
-        if len(value) < 4 or len(set(value)) == 1 or _TEMPLATE.match(value):
+        if _MASK.fullmatch(value) or _TEMPLATE.match(value):
             continue
         bits, patterns = cheapest_guess(value, ranks)
-        made_up = not _PASSWORD_PATTERNS.isdisjoint(patterns) or ("word" in patterns and any(map(str.isdigit, value)))
+        digits_tell = "word" in patterns or _PASSWORD_ASSIGNMENT.match(match[0])
+        made_up = not _PASSWORD_PATTERNS.isdisjoint(patterns) or (digits_tell and any(map(str.isdigit, value)))
         if bits >= min_bits or made_up:
             kind = "credential" if bits >= min_bits else "weak_password"
             found.append((kind, *match.span(match.lastindex), bits, "+".join(patterns)))

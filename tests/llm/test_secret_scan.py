@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from hashlib import sha256
 from math import log2
+from random import Random
+from string import ascii_letters, digits
 
 import pytest
 from hypothesis import given, settings
@@ -55,6 +57,27 @@ def test_costs_worked_out_by_hand(value, patterns, guesses):
     assert cheapest_guess(value, RANKS) == (pytest.approx(log2(guesses)), patterns)
 
 
+def random_value(length: int) -> str:
+    return "".join(Random(length).choices(ascii_letters + digits, k=length))
+
+
+@pytest.mark.parametrize("period", [24, 25, 200, 5000])
+def test_a_repeat_of_any_period_costs_little_more_than_its_block(period):
+    bits, patterns = cheapest_guess(random_value(period) * 4, RANKS)
+    assert patterns[-1] == "repeat" and bits < cheapest_guess(random_value(period), RANKS)[0] + 3 + log2(3 * period**2)
+
+
+def test_words_and_walks_have_no_longest_form():
+    word = "donaudampfschifffahrtsgesellschaft"
+    assert cheapest_guess(word, word_ranks([word]))[1] == ["word"]
+    assert cheapest_guess("1234567890poiuytrewqasdfghjkl", RANKS)[1] == ["keyboard_walk"]
+
+
+def test_a_long_random_value_is_costed_whole():
+    _, (kind, start, end, bits, _) = find_secrets(f"token={random_value(100_000)}", RANKS, 32)
+    assert (kind, end - start) == ("credential", 100_000) and bits == pytest.approx(100_000 * log2(62), rel=0.01)
+
+
 @settings(max_examples=100, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.sampled_from(["the", "asdf", "1999", "aa", "Horse", "!", "0101"]), max_size=3).map("".join))
 def test_the_cost_is_the_least_of_all_cuts(value):
@@ -75,6 +98,8 @@ def test_the_cost_is_the_least_of_all_cuts(value):
         ("My password is Summer2019, sorry", [("weak_password", "Summer2019")]),
         ("passphrase = 'zxcvbn'", [("weak_password", "zxcvbn")]),
         ("Token=Zk39dLq7", [("assign", "Token=Zk39dLq7"), ("credential", "Zk39dLq7")]),
+        *((f"pwd={value}", [("weak_password", value)]) for value in ("11111111", "abababab", "83749201", "007")),
+        ("token: 512, and the password is 8 letters long: pwd=xxxxxxxx", []),
         ("password: required", [("assign", "password: required")]),
         ("pwd=******** pwd=${DB_PASS} pwd='<your password>' pwd = horse pwd=getenv('X')", []),
         ("The secret of the token ring: http://example.org:80/a@b", []),
@@ -97,7 +122,7 @@ def test_odd_rows_are_scanned_whole(spark):
         ("😀 AKIA0123456789AB AKIA0123456789A", ["access:2:18"]),
         *2 * [("f" * 31 + " " + "f" * 32, ["hex:32:64"])],
         ("é " * 500_000 + "pwd=k#9!Vq$2zL", ["credential:1000004:1000014"]),
-        ("pwd=" + "xy" * 10_000, []),
+        ("pwd=" + "xy" * 10_000, ["weak_password:4:20004"]),
     ]
     docs = with_clashes(documents(spark, [(None, text) for text, _ in cases]), "secrets")
     found = scan_secrets(docs, WORDS)
