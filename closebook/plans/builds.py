@@ -129,6 +129,7 @@ def build_factors(context: JobContext, dates: Collection[date]) -> JobRun:
         table, tally = tables.FACTORS, Tally(dates, summed="derived_from_event_count")
         with alongside(context.spark, lambda: _preflights(context, dates)) as preflights:
             if _has_rows(context, table, dates, version):
+                staleness.before_rebuild(context, dates)
                 run.written[table] = warehouse.upsert(table, rows, FACTOR_KEY, tally=tally)
             else:
                 run.written[table] = warehouse.replace(table, rows, dates, name=version, tally=tally)
@@ -154,8 +155,7 @@ def build_adjusted(context: JobContext, dates: Collection[date], *, from_events:
     warehouse, table, version = context.warehouse, tables.ADJUSTED_PRICES, context.settings.adjustment.factor_version
     with context.booked(BUILD_ADJUSTED, dates) as run:
         if _has_rows(context, table, dates):
-            stale = staleness.stale_rows(context, min(dates), max(dates))
-            staleness.withhold(context, staleness.outdated_dates(context, stale))
+            staleness.before_rebuild(context, dates)
         if from_events:
             adjusted = adjusted_on(context, dates)
         else:

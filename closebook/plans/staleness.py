@@ -162,6 +162,11 @@ def before_change(
     enqueue(context, LOOKBACK, dependent)
 
 
+def before_rebuild(context: JobContext, dates: Collection[date]) -> None:
+    """Withholds the readers of stale rows among the dates. Once those are rebuilt, nothing else would tell of them."""
+    withhold(context, outdated_dates(context, stale_rows(context, min(dates), max(dates))))
+
+
 def before_sync(context: JobContext, changed_events: DataFrame) -> DataFrame:
     """Withdraws and queues the dates that storing these new or updated events outdates, and returns the events."""
     if not _built_tables(context):

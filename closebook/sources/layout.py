@@ -65,6 +65,11 @@ def filed_schema(table: Table) -> str:
     return ", ".join([table.schema, *(f"{name} string" for name in added)])
 
 
+def file_schema(table: Table) -> str:
+    """The columns with which each of the table's files begins, as DDL."""
+    return ", ".join(f"{name} {kind}" for name, kind in table.columns.items() if name not in table.folders)
+
+
 def true_columns(table: Table) -> list[str]:
     """SQL that selects the table's own columns from filed rows."""
     return [f"true_{name} AS {name}" if name in _text_folders(table) else name for name in table.columns]

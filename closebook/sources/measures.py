@@ -46,24 +46,25 @@ class Tally:
         return rows, sums
 
 
-def highest_values(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> list[int]:
-    """The largest value, or else 0, of each bigint column in the Parquet files under ``paths``, from their footers.
+def highest_values(rows: DataFrame, columns: Sequence[str]) -> list[int]:
+    """The largest value of each id column, or else 0."""
+    return [value or 0 for value in rows.select(*map(F.max, columns)).collect()[0]]
 
-    The rows are scanned only if some file was written without statistics.
+
+def highest_in_footers(spark: SparkSession, folder: str, schema: str, columns: Sequence[str]) -> list[int]:
+    """:func:`highest_values` of the Parquet files under a folder, which are scanned only if one has no statistics.
+
+    Spark finds a column's statistics by its position, not its name, so every file must begin with exactly ``schema``.
     """
-    if not paths:
-        return [0] * len(columns)
     try:
-        found = maxima(footer_session(spark), paths, columns).collect()
+        return highest_values(all_files(footer_session(spark), folder, schema), columns)
     except (PySparkException, Py4JJavaError):
-        found = maxima(spark, paths, columns).collect()
-    return [value or 0 for value in found[0]]
+        return highest_values(all_files(spark, folder, schema), columns)
 
 
-def maxima(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row with the largest value of each bigint column."""
-    reader = spark.read.schema(", ".join(f"{name} bigint" for name in columns)).option("recursiveFileLookup", True)
-    return reader.parquet(*paths).selectExpr(*(f"max({name})" for name in columns))
+def all_files(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows of all files under a folder, without the columns that its subfolders stand for."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
 @lru_cache(maxsize=8)

@@ -37,7 +37,7 @@ from closebook.sources import layout, swaps
 from closebook.sources.files import Files
 from closebook.sources.ids import IdSource
 from closebook.sources.layout import Scope
-from closebook.sources.measures import Tally, highest_values
+from closebook.sources.measures import Tally, highest_in_footers, highest_values
 from closebook.sources.tables import INSTRUMENTS, ONE_FOLDER, RAW_PRICES, Table
 
 _ROOT_FILE = "_warehouse.json"
@@ -63,9 +63,9 @@ class Export:
         """Whether the export has the table."""
         return self._files.exists(table.path_in(self._folder))
 
-    def locations(self, table: Table) -> list[str]:
-        """The paths under which the table's files lie."""
-        return [table.path_in(self._folder)] if self.exists(table) else []
+    def highest(self, table: Table, *columns: str) -> list[int]:
+        """The largest value of each id column, or 0. Files written elsewhere have to be scanned for it."""
+        return highest_values(self.read(table), columns)
 
     def read(self, table: Table) -> DataFrame:
         """The table with its declared schema."""
@@ -126,7 +126,7 @@ class Warehouse:
         given = {"seed": seed and self._files.absolute(seed), "buckets": buckets, "lazy": lazy}
         self.seed, self._first_buckets, self._is_lazy = self._remember(given)
         self._seed_tables = open_tables(spark, self.seed) if self.seed else None
-        self._read_mark = cache(self._files.read_text)
+        self._read_mark, self._instruments = cache(self._files.read_text), 0
         tune(spark)
 
     @classmethod
@@ -136,13 +136,8 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         """Whether the table was ever written or is part of the seed."""
-        return bool(self.locations(table))
-
-    def locations(self, table: Table) -> list[str]:
-        """The paths under which the table's files lie, here and in the seed."""
-        seeded = not self._marks(table).started and self._seed_tables
-        own = [self._path(table)] if self._files.exists(self._path(table)) else []
-        return own + (self._seed_tables.locations(table) if seeded else [])
+        swaps.finish_pending(self._files, self.root, table.name)
+        return self._files.exists(self._path(table)) or self._is_seeded(table)
 
     def folders(self, table: Table, dates: Collection[date], *, name: str | None = None) -> list[str]:
         """The folders here that may hold rows of these dates (of one name)."""
@@ -155,8 +150,13 @@ class Warehouse:
         return self._marks(table).buckets or self._first_buckets or layout.bucket_count(self._market_size())
 
     def highest(self, table: Table, *columns: str) -> list[int]:
-        """The largest value of each id column, or 0, without reading a row. Replaced rows of a seed may count."""
-        return highest_values(self.spark, self.locations(table), columns)
+        """The largest value of each id column, or 0, without reading a stored row. Replaced seed rows may count."""
+        found = [[0] * len(columns)]
+        if not self._marks(table).started and self._is_seeded(table):
+            found.append(self._seed_tables.highest(table, *columns))
+        if self._files.exists(self._path(table)):
+            found.append(highest_in_footers(self.spark, self._path(table), layout.file_schema(table), columns))
+        return [max(values) for values in zip(*found)]
 
     def id_source(self, highest: Mapping[str, int]) -> IdSource:
         """The one source of ids that all commands on this warehouse share."""
@@ -435,8 +435,13 @@ class Warehouse:
         return _Marks(_STARTED in paths, copied, next(buckets, None))
 
     def _market_size(self) -> int:
-        listed = self.read(INSTRUMENTS).count()
-        return listed or self.read(RAW_PRICES).select(F.approx_count_distinct("instrument_id")).first()[0]
+        """About how many instruments there are. That changes slowly, so it is counted only until there are some."""
+        self._instruments = (
+            self._instruments
+            or self.read(INSTRUMENTS).count()
+            or self.read(RAW_PRICES).select(F.approx_count_distinct("instrument_id")).first()[0]
+        )
+        return self._instruments
 
     def _remember(self, given: Mapping[str, object]) -> list:
         path = f"{self.root}/{_ROOT_FILE}"

@@ -45,6 +45,11 @@ class DayByDay:
                     return report
         return report
 
+    def book_sync(self, day: date, status: str) -> None:
+        run = f"'sync_corporate_action_events' AS job_name, DATE '{day}' AS target_date, '{status}' AS status"
+        newest = f"SELECT max(ingest_run_id) + 1 AS ingest_run_id, {run} FROM ingestion_run"
+        self._database.execute(f"INSERT INTO ingestion_run BY NAME {newest}")
+
     def table(self, sql: str) -> pa.Table:
         return pa.table(self._database.sql(sql))
 

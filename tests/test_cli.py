@@ -74,7 +74,11 @@ def test_from_response_files_to_a_ready_date_in_an_empty_warehouse(spark, tmp_pa
         ("quarantine", "|[zero_price]|1|"),
         ("book-log", "|SUCCESS|1|"),
         ("consolidate-log --start-date 2026-03-02 --end-date 2026-03-08", "|entries|"),
+        ("stale-dates", "|stale_bars|causes|"),
+        ("restate", "|trade_date|count|"),
         ("rerun", "|trade_date|"),
+        ("export-panel --start-date 2026-03-02", "|snapshot_date|status_note|"),
+        ("reorganize", "|daily_price_raw|3|2|1|1|"),
         ("repair", "|corrected_pages|"),
         ("stream daily-checks {landing}", "|2026-03-02|3|1|0|0|0|FAILED|"),
     ],

@@ -84,12 +84,13 @@ def test_files_are_sorted_by_date_and_instrument(large, table):
 
 def test_one_late_split_rewrites_one_bucket_of_each_table(large):
     before = {table: files_of(large.warehouse, table) for table in (EVENTS, FACTORS, ADJUSTED_PRICES)}
+    sizes = {table: rows_in(files) for table, files in before.items()}
     written = loads.sync_actions(large, loads.parse_feed(large, ACTION_FEED)).written[EVENTS]
     assert values(written, "event_id") == [INSTRUMENTS]
     assert values(rebuild.restate(large), "adj_close") == len(DATES) * [30_000]
     for table, old_files in before.items():
         rewritten = files_of(large.warehouse, table) - old_files
-        assert len(rewritten) == 1 and rows_in(rewritten) < rows_in(old_files) / 14
+        assert len(rewritten) == 1 and rows_in(rewritten) < sizes[table] / 14
         assert rows_in(rewritten) / len(DATES) < 1.1 * layout.SMALL_BUCKET_INSTRUMENTS
 
 
@@ -102,10 +103,12 @@ def test_one_streamed_bar_rewrites_one_bucket(spark, large):
 
 
 def test_the_highest_id_comes_from_the_footers_where_they_have_it(spark, large, tmp_path):
-    pushed = measures.maxima(measures.footer_session(spark), large.warehouse.locations(EVENTS), ["instrument_id"])
-    assert "PushedAggregation: [MAX(instrument_id)]" in plan_of(pushed) and pushed.first()[0] == INSTRUMENTS - 1
+    stored = f"{large.warehouse.root}/{RAW_PRICES.name}", layout.file_schema(RAW_PRICES)
+    plan = plan_of(measures.all_files(measures.footer_session(spark), *stored).selectExpr("max(volume)"))
+    assert "ReadSchema: struct<max(volume):bigint>" in plan
+    assert large.warehouse.highest(RAW_PRICES, "volume", "instrument_id") == [100, INSTRUMENTS - 1]
     pq.write_table(pa.table({"id": [3, 9, 4]}), tmp_path / "bare.parquet", write_statistics=False)
-    assert measures.highest_values(spark, [str(tmp_path)], ["id"]) == [9]
+    assert measures.highest_in_footers(spark, str(tmp_path), "id bigint", ["id"]) == [9]
 
 
 def test_a_tally_counts_and_sums_many_dates_exactly(spark):
@@ -128,7 +131,7 @@ def test_a_new_date_is_added_and_a_reloaded_one_rewrites_only_its_file(spark, tm
 @pytest.mark.parametrize("table", [RAW_PRICES, UNIVERSE], ids=lambda table: table.name)
 def test_an_open_range_opens_no_folder_outside_it(spark, tmp_path, table):
     warehouse, dates = Warehouse(spark, str(tmp_path)), [date(2024, 12, 31), day(-2), day(0), day(400)]
-    rows = [{**bar(1, when), "snapshot_date": when, "universe_name": "core"} for when in (None, *dates)]
+    rows = [{**bar(1, day(0)), table.sliced_by: when, "universe_name": "core"} for when in (None, *dates)]
     warehouse.overwrite(table, frame(spark, table, rows))
     for span, expected in [((day(0), None), dates[2:]), ((None, day(-2)), dates[:2]), ((day(999), None), [])]:
         found = warehouse.read(table, *span)

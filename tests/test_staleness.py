@@ -93,22 +93,8 @@ def follow(spark, old, new, order: str) -> None:
     assert staleness.backlog(context).isEmpty()
 
 
-def rerun_after_all_loads(spark, data_dir: str) -> None:
-    def loaded(context: JobContext) -> JobContext:
-        jobs = {ACTION_FEED: loads.sync_actions, PRICE_FEED: loads.ingest_prices, INDEX_FEED: loads.ingest_index}
-        for feed, job in jobs.items():
-            job(context, loads.parse_feed(context, feed))
-        return context
-
-    with started({"rebuilt": lambda: build_all(loaded(opened(spark, data_dir)))}) as other:
-        restated = loaded(build_all(opened(spark, data_dir)))
-        assert rebuild.rerun_queued(restated)
-        for table in (*DERIVED[1:], tables.READINESS):
-            assert_same_rows(restated.warehouse.read(table), other["rebuilt"].result().warehouse.read(table))
-
-
 @pytest.fixture(scope="module")
-def work(request, spark, small_dir, tmp_path_factory):
+def work(request, spark, tmp_path_factory):
     def built(folder, events: list[dict]) -> JobContext:
         market = {
             tables.CALENDAR: map(make.calendar_day, DATES),
@@ -124,7 +110,7 @@ def work(request, spark, small_dir, tmp_path_factory):
     orders = [case["order"] for case in selected(request, "test_outdated_dates_stay_unready_until_they_are_rebuilt")]
     with started({name: partial(built, tmp_path_factory.mktemp(name), given[name]) for name in given}) as stores:
         tasks = {order: partial(follow, spark, stores["old"], stores["new"], order) for order in orders}
-        with started({"all loads": partial(rerun_after_all_loads, spark, small_dir), **tasks}) as futures:
+        with started(tasks) as futures:
             yield futures
 
 
@@ -133,8 +119,18 @@ def test_outdated_dates_stay_unready_until_they_are_rebuilt(work, order):
     work[order].result()
 
 
-def test_a_rerun_after_all_loads_of_the_sample_equals_a_full_rebuild(work):
-    work["all loads"].result()
+def test_a_rerun_after_all_loads_of_the_sample_equals_a_full_rebuild(spark, small_dir):
+    def loaded(context: JobContext) -> JobContext:
+        jobs = {ACTION_FEED: loads.sync_actions, PRICE_FEED: loads.ingest_prices, INDEX_FEED: loads.ingest_index}
+        for feed, job in jobs.items():
+            job(context, loads.parse_feed(context, feed))
+        return context
+
+    with started({"rebuilt": lambda: build_all(loaded(opened(spark, small_dir)))}) as other:
+        restated = loaded(build_all(opened(spark, small_dir)))
+        assert rebuild.rerun_queued(restated)
+        for table in (*DERIVED[1:], tables.READINESS):
+            assert_same_rows(restated.warehouse.read(table), other["rebuilt"].result().warehouse.read(table))
 
 
 def test_a_change_reaches_only_its_own_instrument_and_only_seven_months(spark):
