@@ -2,9 +2,12 @@
 
 A host's share of bad pages is taken to be a beta draw around that of its registered domain, the domain's around that of
 its suffix, and the suffix's around the overall share. How widely each level scatters is estimated from all labelled
-pages by the method of moments. Beliefs are then passed down from suffix to domain to host, each level adding the labels
-that the next does not have, so every label counts once. A host with few labels borrows from its relatives, and one with
-many speaks for itself. It is blocked when even the lower bound of its posterior is too high.
+pages by the method of moments, from the hosts upwards. The pages of one group resemble each other, so for its parent
+they count only as the fewer independent pages that they are worth, and one large domain cannot speak for its suffix.
+
+Beliefs are then passed down from suffix to domain to host, each level adding the labels that the next does not have, so
+every label counts once. A host with few labels borrows from its relatives, and one with many speaks for itself. It is
+blocked when even the lower bound of its posterior is too high.
 
 Labels are counted per host before anything is joined, and pages meet the reputations in one join that can be split.
 """
@@ -12,6 +15,7 @@ Labels are counted per host before anything is joined, and pages meet the reputa
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from itertools import groupby
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +25,7 @@ from closebook.llm.frames import ascii_lower, with_facts, with_fields
 from closebook.operators.relational import lookup
 from closebook.session import stage, tune
 
-# Widely used public suffixes of more than one label. Any other host's suffix is its last label.
+# Widely used public suffixes of more than one label, for want of a full list (see ``public_suffixes``).
 COMMON_SUFFIXES = (
     "ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "com.br", "com.cn", "co.in", "co.jp", "ne.jp",
     "co.kr", "or.kr", "com.mx", "co.nz", "com.tr", "co.za", "blogspot.com", "github.io",
@@ -41,6 +45,12 @@ class Rule(NamedTuple):
     path: str
 
 
+def public_suffixes(listing: str) -> frozenset[str]:
+    """The rules in the text of a Public Suffix List, with its wildcards (``*.ck``) and exceptions (``!www.ck``)."""
+    lines = (line.split() for line in listing.splitlines())
+    return frozenset(words[0] for words in lines if words and not words[0].startswith("//"))
+
+
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased; empty if there is none."""
     return ascii_lower(F.regexp_extract(F.coalesce(url, F.lit("")), _AFTER_SCHEME, 1))
@@ -63,7 +73,8 @@ def filter_urls(
 
     The longest fitting rule decides; ties go to the longer host, then to ``block``. Without one, ``rule`` is null and
     the page is blocked if ``bad_share_floor`` (see :func:`site_reputations`) exceeds ``max_bad_share``. A null or
-    hostless URL is judged like a host without labels. Every row comes back, repeated ones too.
+    hostless URL is judged like a host without labels. Every row comes back, repeated ones too, so an empty table
+    stays empty. Input columns named like the new ones are replaced.
     """
     tune(pages.sparkSession)
     parsed = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
@@ -89,19 +100,24 @@ def site_reputations(sites: DataFrame, outcomes: DataFrame, deviations: float, s
     counted = by_site.agg(F.count("*").alias("pages"), F.count_if("bad").alias("bad")).where("site != ''")
     counts = stage(_with_ancestors(counted, suffixes), "site-outcomes")
 
-    beliefs = _with_ancestors(sites, suffixes)
-    for level in _LEVELS:
-        own = _totals(counts, level).toDF(level, f"{level}_pages", f"{level}_bad")
-        beliefs = lookup(beliefs, own, [level]).fillna(0, own.columns[1:])
+    beliefs, scatters = _with_ancestors(sites, suffixes), {}
+    for depth, level in reversed(list(enumerate(_LEVELS))):
+        parents = _LEVELS[:depth]
+        groups = _totals(counts, *parents, level)
+        scatters[level] = _scatter(groups, parents)
+        worth = {name: F.col(name) / (1 + (F.col("pages") - 1) * scatters[level]) for name in ("pages", "bad")}
+        names = [f"{level}_{name}" for name in ("pages", "bad", "pages_worth", "bad_worth")]
+        own = groups.select(level, "pages", "bad", *worth.values()).toDF(level, *names)
+        beliefs, counts = lookup(beliefs, own, [level]).fillna(0, names), groups.withColumns(worth)
     # The overall share starts from a uniform prior.
     pages, bad = (total or 0 for total in _totals(counts).first())
-    strength = pages - F.col("suffix_pages") + 2
-    beliefs = beliefs.withColumns({"mean": (bad - F.col("suffix_bad") + 1) / strength, "strength": strength})
+    strength = pages - F.col("suffix_pages_worth") + 2
+    beliefs = beliefs.withColumns({"mean": (bad - F.col("suffix_bad_worth") + 1) / strength, "strength": strength})
     for depth, level in enumerate(_LEVELS):
         pages, bad = F.col(f"{level}_pages"), F.col(f"{level}_bad")
         for child in _LEVELS[depth + 1 : depth + 2]:
-            pages, bad = pages - F.col(f"{child}_pages"), bad - F.col(f"{child}_bad")
-        beliefs = beliefs.withColumns(_passed_down(_scatter(counts, _LEVELS[:depth], level), pages, bad))
+            pages, bad = pages - F.col(f"{child}_pages_worth"), bad - F.col(f"{child}_bad_worth")
+        beliefs = beliefs.withColumns(_passed_down(scatters[level], pages, bad))
     floor = F.greatest(F.col("mean") - deviations * F.expr("sqrt(mean * (1 - mean) / (strength + 1))"), F.lit(0.0))
     return beliefs.select("site", F.col("mean").alias("bad_share"), floor.alias("bad_share_floor"))
 
@@ -114,8 +130,11 @@ def _with_ancestors(sites: DataFrame, suffixes: Collection[str]) -> DataFrame:
     """Adds each site's public ``suffix`` and registered ``domain``. An IP address is its own domain, with no suffix."""
     site = F.col("site")
     labels = F.lit(1)
-    for length in sorted({suffix.count(".") + 1 for suffix in suffixes}):
-        labels = F.when(F.substring_index(site, ".", -length).isin(*suffixes), length).otherwise(labels)
+    # Without a rule the suffix is the last label. Longer rules prevail, and an exception over all others.
+    rules = sorted((rule[0] == "!", rule.count(".") + 1, rule[0] == "*", rule.lstrip("!*.")) for rule in suffixes)
+    for (is_exception, length, is_wildcard), alike in groupby(rules, lambda rule: rule[:3]):
+        fits = F.substring_index(site, ".", is_wildcard - length).isin([rule[3] for rule in alike])
+        labels = F.when(fits, length - is_exception).otherwise(labels)
     is_address = site.rlike(r"^(\[|[0-9.]+\z)")
     suffix, domain = (F.call_function("substring_index", site, F.lit("."), -labels - more) for more in (0, 1))
     return sites.withColumns(
@@ -127,10 +146,9 @@ def _totals(counts: DataFrame, *group: str) -> DataFrame:
     return counts.groupBy(*group).agg(*(F.sum(name).cast("double").alias(name) for name in ("pages", "bad")))
 
 
-def _scatter(counts: DataFrame, parents: Sequence[str], level: str) -> float:
-    """How much more the groups of ``level`` differ within their parents than binomial chance explains."""
-    by_parent = _totals(counts, *parents, level).groupBy(*parents)
-    families = by_parent.agg(
+def _scatter(groups: DataFrame, parents: Sequence[str]) -> float:
+    """How much more the groups differ within their parents than binomial chance explains."""
+    families = groups.groupBy(*parents).agg(
         F.sum("pages").alias("n"),
         F.expr("sum(bad) / sum(pages) AS share"),
         F.expr("count(*) - 1 AS freedom"),

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from random import Random
 
+import numpy as np
 import pytest
 
 from closebook.llm import queries
-from closebook.llm.url_filter import Rule, filter_urls
+from closebook.llm.url_filter import Rule, filter_urls, public_suffixes
 from closebook.session import local_frame
 from tests.builders import values
 from tests.llm.rows import in_order, keeps_clashes, with_clashes
@@ -80,6 +82,54 @@ def test_a_posterior_worked_out_by_hand(spark):
     assert values(found, "bad_share", "bad_share_floor", "verdict") == [pytest.approx((mean, floor, "block"))]
 
 
+def plain_scatter(groups: dict[tuple, np.ndarray]) -> float:
+    excess = weight = 0
+    for parent in {key[:-1] for key in groups}:
+        bad, n = np.array([counts for key, counts in groups.items() if key[:-1] == parent]).T
+        if freedom := len(n) - 1:
+            share = bad.sum() / n.sum()
+            variance = share * (1 - share) * n.sum() / (n.sum() - 1)
+            excess += (n * (bad / n - share) ** 2).sum() - variance * freedom
+            weight += variance * (n.sum() - (n**2).sum() / n.sum() - freedom)
+    return np.clip(excess / weight, 0.002, 0.5)
+
+
+def plain_bad_share(counts: dict[str, tuple[int, int]], host: str) -> float:
+    groups = {tuple(name.split(".")[::-1]): np.array(counts[name], float) for name in counts}
+    path, levels, counted_below = tuple(host.split(".")[::-1]), [], np.zeros(2)
+    for depth in (3, 2, 1):
+        scatter = plain_scatter(groups)
+        levels.insert(0, (scatter, groups.get(path[:depth], 0) - counted_below))
+        worth = {key: own / (1 + (own[1] - 1) * scatter) for key, own in groups.items()}
+        groups = {key[:-1]: sum(worth[other] for other in worth if other[:-1] == key[:-1]) for key in worth}
+        counted_below = worth.get(path[:depth], np.zeros(2))
+    belief = groups[()] - counted_below + (1, 2)
+    for scatter, evidence in levels:
+        belief = belief / belief[1] * (1 / (scatter + (1 - scatter) / (belief[1] + 1)) - 1) + evidence
+    return belief[0] / belief[1]
+
+
+def test_posteriors_equal_a_plain_python_model(spark):
+    draw, hosts = Random(4), [f"{a}.d{b}.{c}" for a in "xyz" for b in range(6) for c in ("org", "biz", "de")]
+    rates = {host[2:]: draw.random() for host in hosts}
+    sizes = {host: draw.randint(1, 30) for host in draw.sample(hosts, 35)}
+    counts = {host: (sum(draw.random() < rates[host[2:]] for _ in range(n)), n) for host, n in sizes.items()}
+    asked = sorted([*hosts, "x.new.org", "x.new.fr"])
+    found = filter_urls(pages(spark, [f"http://{host}/" for host in asked]), outcomes(spark, counts))
+    assert values(found, "host", "bad_share") == [(h, pytest.approx(plain_bad_share(counts, h))) for h in asked]
+
+
+def test_one_spam_domain_blocks_no_stranger_under_its_suffix(spark):
+    suffixes = public_suffixes("// A list made up for the test.\n\norg\ncom.au\ncom.sg\n*.ck\n!www.ck\n")
+    counts = {f"site{n}.org": (19 if n < 2 else 1, 20) for n in range(10)}
+    spammers = ("spam.com.au", "spam.com.sg", "spam.co.ck", "www.ck")
+    counts |= {f"{sub}.{domain}": (195, 200) for sub in "abcd" for domain in spammers}
+    verdicts = {f"new.{domain}": "block" for domain in spammers}
+    verdicts |= {f"school.{suffix}": "allow" for suffix in ("com.au", "com.sg", "co.ck")}
+    found = filter_urls(pages(spark, map("http://{}/".format, verdicts)), outcomes(spark, counts), suffixes=suffixes)
+    assert dict(values(found, "host", "verdict")) == verdicts
+
+
 def test_an_empty_table_stays_empty(spark):
     assert filter_urls(pages(spark, []), outcomes(spark, {"a.org": (1, 1)})).collect() == []
 
