@@ -53,7 +53,7 @@ def relink(calendar: DataFrame, previous: str = "prev_trade_date", following: st
 def merge_calendar(stored: DataFrame, days: DataFrame, now: datetime) -> DataFrame:
     """Upserts calendar rows by date. Every attribute is taken as sent, the links too; ``created_at`` is kept."""
     incoming = days.selectExpr(*CALENDAR_FEED.columns).withColumn("updated_at", F.lit(now))
-    return upsert(stored, incoming, ["trade_date"], lambda new: new.withColumn("created_at", F.lit(now)))
+    return upsert(stored, incoming, ["trade_date"], {"created_at": F.lit(now)})
 
 
 def open_dates(calendar: DataFrame, start: date | str | None = None, end: date | str | None = None) -> DataFrame:

@@ -79,6 +79,7 @@ def guarded(table: Table, rows: DataFrame) -> DataFrame:
     """
     if table not in ENFORCED:
         return rows
+    rows = rows.coalesce(1) if table.is_small else rows
     keys, first = CONSTRAINTS[table].keys, next(iter(table.columns))
     action = "merge_action" if "merge_action" in rows.columns else "'inserted'"
     counts = {f"_copies{number}": ",".join(key) for number, key in enumerate(keys)}

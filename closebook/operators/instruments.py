@@ -164,7 +164,7 @@ def merge_listing_history(stored: DataFrame, records: DataFrame, master: DataFra
         *ARRIVAL,
     )
     on_insert = {"listing_history_id": F.shiftrightunsigned(F.xxhash64(*keys), 1), "created_at": F.lit(now)}
-    return upsert(stored, last_arrived(periods, keys).drop(*ARRIVAL), keys, lambda new: new.withColumns(on_insert))
+    return upsert(stored, last_arrived(periods, keys).drop(*ARRIVAL), keys, on_insert)
 
 
 def merge_etf_metadata(stored: DataFrame, records: DataFrame, master: DataFrame, now: datetime) -> DataFrame:
@@ -179,7 +179,7 @@ def merge_etf_metadata(stored: DataFrame, records: DataFrame, master: DataFrame,
         "expense_ratio",
     )
     stamped = incoming.withColumn("updated_at", F.lit(now))
-    return upsert(stored, stamped, ["instrument_id"], lambda new: new.withColumn("created_at", F.lit(now)))
+    return upsert(stored, stamped, ["instrument_id"], {"created_at": F.lit(now)})
 
 
 def listed_spans(listing_history: DataFrame, *keys: str) -> DataFrame:

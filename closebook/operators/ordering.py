@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.operators.relational import lookup
-from closebook.session import materialize
+from closebook.session import concurrently, materialize
 
 MAX_WINDOW_ROWS_SETTING = "spark.closebook.maxWindowRows"
 DEFAULT_MAX_WINDOW_ROWS = 100_000
@@ -61,8 +61,14 @@ def with_row_number(rows: DataFrame, group: Sequence[str], order: Sequence[Colum
 
 def with_new_ids(rows: DataFrame, name: str, order: Sequence[str], taken: DataFrame | int) -> DataFrame:
     """Gives the rows consecutive ids above ``taken``, or above every value in its column ``name``."""
-    highest = taken if isinstance(taken, int) else taken.agg(F.max(name)).first()[0] or 0
-    return with_row_number(materialize(rows), [], order, name).withColumn(name, F.col(name) + highest)
+
+    def highest() -> int:
+        return taken if isinstance(taken, int) else taken.agg(F.max(name)).first()[0] or 0
+
+    numbered, last = concurrently(
+        rows.sparkSession, lambda: with_row_number(materialize(rows), [], order, name), highest
+    )
+    return numbered.withColumn(name, F.col(name) + last)
 
 
 def with_ranks(rows: DataFrame, group: Sequence[str], *values: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,15 +60,18 @@ def upsert(
     stored: DataFrame,
     incoming: DataFrame,
     keys: Sequence[str],
-    complete: Callable[[DataFrame], DataFrame] = lambda inserted: inserted,
+    complete: Callable[[DataFrame], DataFrame] | Mapping[str, Column],
 ) -> DataFrame:
     """Merges ``incoming``, which has one row per key, into ``stored``, and says what happened in ``merge_action``.
 
     An incoming row overwrites its columns, also with null, in every stored row of its key (``updated``). Columns that
     it lacks, such as ids and creation times, stay. Other stored rows are ``kept``. Rows with a new key are
-    ``inserted`` after ``complete`` has given them the columns that they lack. Null keys match.
+    ``inserted`` after ``complete`` has given them the columns that they lack. If that is a plain value for each such
+    column, one join does it all. Null keys match.
     """
     values = [column for column in incoming.columns if column not in keys]
+    if isinstance(complete, Mapping):
+        return _upsert_in_one_join(stored, incoming.withColumns(complete), keys, values)
     sent = incoming.selectExpr(*keys, f"struct({', '.join(values)}) AS _sent")
     existing = lookup(stored, sent, keys).selectExpr(
         *(f"IF(_sent IS NULL, {name}, _sent.{name}) AS {name}" if name in values else name for name in stored.columns),
@@ -76,3 +79,17 @@ def upsert(
     )
     inserted = complete(lookup(incoming, stored.selectExpr(*keys).distinct(), keys, "left_anti"))
     return existing.unionByName(inserted.selectExpr(*stored.columns, "'inserted' AS merge_action"))
+
+
+def _upsert_in_one_join(stored: DataFrame, sent: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    row = f"struct({', '.join(stored.columns)})"
+    old, new = (
+        rows.selectExpr(*(f"{key} AS {side}_{key}" for key in keys), f"{row} AS {side}")
+        for rows, side in ((stored, "old"), (sent, "new"))
+    )
+    paired = old.join(new, F.expr(" AND ".join(f"old_{key} <=> new_{key}" for key in keys)), "full")
+    takes_new = {name: "new IS NOT NULL" if name in values else "old IS NULL" for name in stored.columns}
+    return paired.selectExpr(
+        *(f"IF({condition}, new.{name}, old.{name}) AS {name}" for name, condition in takes_new.items()),
+        "IF(old IS NULL, 'inserted', IF(new IS NULL, 'kept', 'updated')) AS merge_action",
+    )

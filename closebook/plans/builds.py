@@ -110,7 +110,7 @@ def validate(
         )
         with alongside(context.spark, graded.collect) as grades:
             stored, now = warehouse.read_slices(table, dates), F.lit(context.clock())
-            merged = upsert(stored, keyed, CHECK_KEY, lambda new: new.withColumn("created_at", now))
+            merged = upsert(stored, keyed, CHECK_KEY, {"created_at": now})
             warehouse.replace(table, merged, dates)
         for day, coverage_ratio, *outcome in grades.result():
             run.outcomes[day], run.details[day] = Outcome(*outcome), {"coverage_ratio": coverage_ratio}

@@ -36,7 +36,10 @@ DEFAULT_WINDOW_DAYS = 30
 _OWN_DATE = "trade_date = request_date"
 
 PLAN = Table(
-    "catchup_plan", "request string, first_run_id bigint, batch_no int, target_date date", sliced_by="target_date"
+    "catchup_plan",
+    "request string, first_run_id bigint, batch_no int, target_date date",
+    sliced_by="target_date",
+    is_small=True,
 )
 PLAN_INSTRUMENTS = Table(
     "catchup_instrument_history",
@@ -172,7 +175,7 @@ def _store_plan(
     ahead = _look_ahead(context, feeds, roster)
     plan = _Plan(cut_into_batches(context, feeds, dates, roster, ahead), run_id)
     rows = ((request, plan.first_run_id, number, day) for number, batch in enumerate(plan.batches, 1) for day in batch)
-    warehouse.overwrite(PLAN, local_frame(context.spark, rows, PLAN.columns).coalesce(1))
+    warehouse.overwrite(PLAN, local_frame(context.spark, rows, PLAN.columns))
     return plan, ahead
 
 

@@ -24,6 +24,7 @@ WITHHELD_DATES = Table(
     "snapshot_date date, status_note string, panel_name string",
     sliced_by="snapshot_date",
     named_by="panel_name",
+    is_small=True,
 )
 UNGRADED_NOTE = "not_graded"
 

@@ -31,7 +31,11 @@ from closebook.sources.tables import Table
 # behind, because prices that they read have changed or are about to.
 LOADED, IMPORTED, LOOKBACK = CAUSES = "loaded", "imported", "lookback"
 RERUN_QUEUE = Table(
-    "rerun_queue", "trade_date date, cause string, noted_at timestamp", sliced_by="trade_date", named_by="cause"
+    "rerun_queue",
+    "trade_date date, cause string, noted_at timestamp",
+    sliced_by="trade_date",
+    named_by="cause",
+    is_small=True,
 )
 WITHDRAWN_NOTE = "rerun_not_finished"
 

@@ -27,6 +27,8 @@ SESSION_DEFAULTS = {
     # A daily run builds thousands of columns and compiles hundreds of stages, many of them more than once.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

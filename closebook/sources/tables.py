@@ -24,6 +24,7 @@ class Table:
             ``instrument_id``.
         sliced_by: The date column whose values can be replaced one at a time.
         named_by: The column, if any, that separates independent series such as universes or factor versions.
+        is_small: Whether the calendar bounds its rows, so that one task can check and write them without a shuffle.
         takes_bookings: Whether several commands at a time append a few rows each to it.
         version_key: If rows are changed by appending a newer version, the columns that all versions of a row share.
             The one with the highest ``version_order`` is read.
@@ -34,6 +35,7 @@ class Table:
     folders: tuple[str, ...] = ONE_FOLDER
     sliced_by: str | None = None
     named_by: str | None = None
+    is_small: bool = False
     takes_bookings: bool = False
     version_key: tuple[str, ...] = ()
     version_order: str | None = None
@@ -95,6 +97,7 @@ CALENDAR = Table(
     "market_calendar",
     "trade_date date, is_open boolean, market_scope string, open_time string, close_time string, "
     f"is_half_day boolean, prev_trade_date date, next_trade_date date, {_AUDIT}",
+    is_small=True,
 )
 INSTRUMENTS = Table(
     "instrument_master",
@@ -189,12 +192,14 @@ CHECK_RESULTS = Table(
     "target_date date, data_domain string, check_name string, run_id bigint, result string, observed bigint, "
     "detail string, created_at timestamp",
     sliced_by="target_date",
+    is_small=True,
 )
 READINESS = Table(
     "research_ready_status",
     "trade_date date, reference_ready boolean, raw_ready boolean, validated boolean, adjusted_ready boolean, "
     "feature_ready boolean, research_ready boolean, status_note string, updated_at timestamp",
     sliced_by="trade_date",
+    is_small=True,
 )
 LEDGER = Table(
     "ingestion_run",

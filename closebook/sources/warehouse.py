@@ -385,8 +385,9 @@ class Warehouse:
         if stored:
             content = union_all([content, staying(union_all(stored))])
 
+        filed = layout.filed(table, content, buckets)
         # Unlike a repartition, a rebalance splits a very large folder over many tasks.
-        filed = layout.filed(table, content, buckets).hint("rebalance", *table.folders)
+        filed = filed.coalesce(1) if table.is_small else filed.hint("rebalance", *table.folders)
         if tally:
             filed = tally.watch(filed, f"IF(_is_new, {table.sliced_by}, NULL)")
         order = dict.fromkeys([*table.folders, *filter(table.columns.get, (table.sliced_by, "instrument_id"))])

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from closebook.operators.constraints import CONSTRAINTS, ENFORCED, ConstraintError
-from closebook.plans import loads
+from closebook.plans import builds, loads
 from closebook.plans.context import JobContext
 from closebook.queries.runs import Stopped
 from closebook.sources import swaps, tables
@@ -82,6 +82,16 @@ def test_the_master_and_its_two_dependants_change_together(spark, seeded, error,
     assert values(read(tables.LEDGER, day(8)), "status", "error_message") == [(status, message)]
 
 
+def test_a_warehouse_works_through_a_file_system_that_only_hadoop_can_open(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./data", tmp_path.as_uri())
+    context = JobContext(Warehouse(spark, "viewfs://remote/data/warehouse", buckets=1))
+    for close in (1, 2):
+        context.warehouse.replace(RAW_PRICES, frame(spark, RAW_PRICES, [bar(1, day(0), close)]), [day(0)])
+        builds.build_adjusted(context, [day(0)], from_events=True)
+    assert values(context.warehouse.read(tables.ADJUSTED_PRICES, day(0)), "adj_close") == [2]
+    assert values(context.warehouse.read(tables.LEDGER), "ingest_run_id", "status") == [(1, "SUCCESS"), (2, "SUCCESS")]
+
+
 def test_a_lost_folder_is_an_error_and_an_emptied_one_is_not(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     assert warehouse.overwrite(INSTRUMENTS, frame(spark, INSTRUMENTS)).isEmpty()
