@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
 import pyarrow as pa
@@ -45,10 +45,16 @@ class DayByDay:
                     return report
         return report
 
-    def book_sync(self, day: date, status: str) -> None:
-        run = f"'sync_corporate_action_events' AS job_name, DATE '{day}' AS target_date, '{status}' AS status"
-        newest = f"SELECT max(ingest_run_id) + 1 AS ingest_run_id, {run} FROM ingestion_run"
-        self._database.execute(f"INSERT INTO ingestion_run BY NAME {newest}")
+    def sync_actions(self, statuses: Mapping[date, str]) -> None:
+        """Books a disclosure sync with its status for each of these days, and merges their clean loads."""
+        for day, status in statuses.items():
+            run = f"'sync_corporate_action_events' AS job_name, DATE '{day}' AS target_date, '{status}' AS status"
+            newest = f"SELECT max(ingest_run_id) + 1 AS ingest_run_id, {run} FROM ingestion_run"
+            self._database.execute(f"INSERT INTO ingestion_run BY NAME {newest}")
+        tried = f"request_date BETWEEN '{min(statuses)}' AND '{max(statuses)}'"
+        self._keep("security_feed", f"FROM security_feed WHERE {tried}")
+        merged = "SELECT row_number() OVER () AS event_id, * FROM merged_events WHERE clean_only"
+        self._keep("corporate_action_event", merged)
 
     def table(self, sql: str) -> pa.Table:
         return pa.table(self._database.sql(sql))

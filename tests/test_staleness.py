@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -59,7 +60,7 @@ def build_all(context: JobContext) -> JobContext:
         builds.validate(context, graded)
         builds.build_factors(context, traded)
         builds.build_snapshots(context, traded, builds.build_adjusted(context, traded).written[DERIVED[1]])
-        builds.update_readiness(context, graded)
+        builds.update_readiness(context, graded, rebuilt_for=staleness.CAUSES)
     return context
 
 
@@ -122,9 +123,11 @@ def test_outdated_dates_stay_unready_until_they_are_rebuilt(work, order):
 def test_a_rerun_after_all_loads_of_the_sample_equals_a_full_rebuild(spark, small_dir):
     def loaded(context: JobContext) -> JobContext:
         jobs = {ACTION_FEED: loads.sync_actions, PRICE_FEED: loads.ingest_prices, INDEX_FEED: loads.ingest_index}
+        (last_given,) = context.warehouse.highest(tables.LEDGER, "ingest_run_id")
         for feed, job in jobs.items():
             job(context, loads.parse_feed(context, feed))
-        return context
+        # A new sync run outdates no data, so a rerun does not regrade a date for that alone.
+        return replace(context, last_counted_sync=last_given)
 
     with started({"rebuilt": lambda: build_all(loaded(opened(spark, small_dir)))}) as other:
         restated = loaded(build_all(opened(spark, small_dir)))
