@@ -136,7 +136,7 @@ def nearest_neighbours(index: NeighbourIndex, queries: DataFrame, k: int, block_
 
     The score is the inner product of the original vectors in double precision, and ties go to the smaller vec_id. The
     row with the query's own id is no candidate. A query whose probes find too few rows is compared with all rows.
-    Queries take part by the same rules as rows.
+    Queries take part by the same rules as rows. Other columns are ignored; without rows or queries there are no hits.
     """
     family = index.family
     # Components beyond the longest row meet only zeros.

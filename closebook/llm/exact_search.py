@@ -52,7 +52,8 @@ def exact_top_k(
     product, and ties go to the smaller vec_id. The row with the query's own id is no candidate.
 
     :func:`~closebook.llm.vectors.usable_vectors` says which rows take part; zero and empty vectors do. Shorter vectors
-    are padded with zeros. A score beyond the range of a bigint counts as the end of that range.
+    are padded with zeros. A score beyond the range of a bigint counts as the end of that range. Other columns are
+    ignored, and an empty frame on either side gives no rows.
     """
     rows, asked = usable_vectors(embeddings, allow_zero=True), usable_vectors(queries, allow_zero=True)
     dimensions = longest_vector(rows.union(asked))

@@ -94,7 +94,8 @@ def dedup_lines(
 
     A null or empty text is one empty line and stays as it is; a text that loses every line becomes empty. Rows that
     share a doc_id are one document: they count once and keep or lose a line together. Rows without a doc_id likewise
-    are one document, below all others. An empty table gives an empty table.
+    are one document, below all others. An empty table gives an empty table. Texts and lines of any length count whole,
+    and input columns named like the two new ones are replaced.
     """
     spark = docs.sparkSession
     tune(spark)

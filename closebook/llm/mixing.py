@@ -77,6 +77,7 @@ def plan_mix(
     A row's ``size`` is its number of words between ASCII white space; null and empty texts have none and get no copy.
     Null is a source like any other. Rows that are equal in every column are planned in portions: ``rows`` of them share
     ``copies``. The plan depends on the rows and ``seed``, not on partitioning. A tree node holds about ``fan_in`` rows.
+    Texts of any length count whole, and an empty table gives an empty plan.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")

@@ -68,7 +68,8 @@ def score_quality(
 
     A neighbour's label weighs its cosine to the power ``sharpness``. Examples tied with the last neighbour vote too,
     so their order does not matter. A null text is empty. A text that no example resembles gets the mean label, and
-    without examples every text gets 0.5. Every row comes back, repeated ones too.
+    without examples every text gets 0.5. Every row comes back, repeated ones too, so an empty table stays empty. Texts
+    of any length count whole, and input columns named like the two new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 

@@ -37,6 +37,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4, ma
     Fingerprints link at ``radius`` or fewer differing bits, and ``component_id`` is the smallest doc_id that links
     reach, or null if none of those rows has one. Null and wordless texts have the fingerprint 0 and link like others.
     Rows that share a doc_id are judged each by its own text. ``max_bucket`` affects only how the work is split.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     grouped = _with_keepers(docs.select("doc_id", "text"), shingle_words, radius, max_bucket)
     return grouped.select("doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))

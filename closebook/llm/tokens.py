@@ -43,6 +43,7 @@ def encode(
 
     The ids are those of the tokenizers library without added special tokens, truncation or padding, whatever the two
     sizes are. A null or empty text has no ids. Null and repeated doc_ids are passed on; other columns are ignored.
+    An empty table gives no rows.
     """
     spark = docs.sparkSession
     limit_arrow_batches(spark)

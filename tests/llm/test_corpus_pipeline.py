@@ -52,5 +52,11 @@ def test_every_stage_takes_rows_of_nulls(spark, tmp_path):
     assert list(map(len, results)) == [4, 4, 2, 1, 4]
 
 
+def test_a_very_long_text_passes_every_stage_whole(spark, tmp_path):
+    text = "\n".join(prose(line, 50) for line in range(4000))
+    encoded = corpus_pipeline.run(spark, tables(spark, tmp_path, [(1, text, None, "books", len(text))]))
+    assert values(encoded, "doc_id", "decoded_sha256") == [(1, sha256(text.encode()).hexdigest())]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, tables(spark, tmp_path, [])).collect() == []
