@@ -1,7 +1,11 @@
 """From raw documents to training tokens: filter by quality, remove repeats, mix the sources, encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables. All but the last return the
-columns that they were given.
+columns that they were given, whatever further ones there are and whatever they are called.
+
+Every stage reads whole texts, takes a null text as an empty one, and turns an empty table into an empty table. Repeated
+rows are judged alike; only the near-dedup folds them, keeping one. Line dedup runs before it, so a document with five
+or more copies keeps its long lines in just one of them, and one stub of its short lines may survive beside that.
 """
 
 from __future__ import annotations
