@@ -42,33 +42,39 @@ WITHDRAWN_NOTE = "rerun_not_finished"
 
 def withdraw_readiness(context: JobContext, dates: Collection[date]) -> None:
     """Marks ready dates as not ready before their data is touched, so a run that breaks off leaves none ready."""
-    if not dates:
-        return
-    ready = context.warehouse.read_slices(tables.READINESS, dates).where("research_ready")
     changes = {"research_ready": False, "status_note": WITHDRAWN_NOTE, "updated_at": context.clock()}
-    withdrawn = ready.withColumns({name: F.lit(value) for name, value in changes.items()})
-    context.warehouse.replace(tables.READINESS, withdrawn, [row.trade_date for row in ready.collect()])
+
+    def withdraw() -> None:
+        ready = context.warehouse.read_slices(tables.READINESS, dates).where("research_ready")
+        if days := [row.trade_date for row in ready.collect()]:
+            withdrawn = ready.withColumns({name: F.lit(value) for name, value in changes.items()})
+            context.warehouse.replace(tables.READINESS, withdrawn, days)
+
+    if dates:
+        context.warehouse.retrying(tables.READINESS, withdraw)
 
 
 def enqueue(context: JobContext, cause: str, dates: Collection[date]) -> None:
     """Queues the dates under one cause. Those that wait for it already stay as they are."""
     if dates and (new := set(dates).difference(queued(context, cause))):
         rows = local_frame(context.spark, ((day, cause, context.clock()) for day in new), RERUN_QUEUE.columns)
-        context.warehouse.replace(RERUN_QUEUE, rows, new, name=cause)
+        context.warehouse.retrying(RERUN_QUEUE, lambda: context.warehouse.replace(RERUN_QUEUE, rows, new, name=cause))
 
 
 def queued(context: JobContext, *causes: str) -> list[date]:
     """The dates that wait for any of these causes, ascending."""
     if not causes or not context.warehouse.exists(RERUN_QUEUE):
         return []
-    return sorted({row.trade_date for row in context.warehouse.read(RERUN_QUEUE).collect() if row.cause in causes})
+    rows = context.warehouse.retrying(RERUN_QUEUE, lambda: context.warehouse.read(RERUN_QUEUE).collect())
+    return sorted({row.trade_date for row in rows if row.cause in causes})
 
 
 def settle(context: JobContext, dates: Collection[date], *causes: str) -> None:
     """Takes the dates off the queue for these causes."""
     if dates and (waiting := set(queued(context, *causes)).intersection(dates)):
-        no_rows = local_frame(context.spark, [], RERUN_QUEUE.columns)
-        context.warehouse.replace(RERUN_QUEUE, no_rows, waiting, only=F.col("cause").isin(*causes))
+        warehouse, no_rows = context.warehouse, local_frame(context.spark, [], RERUN_QUEUE.columns)
+        settled = F.col("cause").isin(*causes)
+        warehouse.retrying(RERUN_QUEUE, lambda: warehouse.replace(RERUN_QUEUE, no_rows, waiting, only=settled))
 
 
 def stale_rows(context: JobContext, start: date | None = None, end: date | None = None) -> DataFrame | None:

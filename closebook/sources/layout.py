@@ -148,6 +148,10 @@ class Scope:
         """Whether every folder of the other scope is one of these."""
         return all(level in other.paths and {*other.paths[level]} <= {*paths} for level, paths in self.paths.items())
 
+    def overlaps(self, other: Scope) -> bool:
+        """Whether the two scopes share a folder."""
+        return all({*paths} & {*other.paths[level]} for level, paths in self.paths.items() if level in other.paths)
+
     def condition(self) -> str:
         """SQL that is true for the filed rows that belong in these folders."""
         terms = ["true"]

@@ -7,8 +7,9 @@ A new date touches none and is simply added. Then the files are exchanged as :mo
 so a table holds its old rows or its new ones wherever a job fails or is killed. Files are sorted by date and
 instrument, which lets Parquet skip to the dates that a reader asks for.
 
-Any number of commands may book runs at once; every other table has one writer at a time. A DataFrame is good until its
-files are replaced, so stage rows that are needed beyond that.
+Any number of commands may book runs at once. Any other change is refused if its folders have changed since it was
+staged, and :meth:`Warehouse.retrying` makes it again. A DataFrame is good until its files are replaced, so stage rows
+that are needed beyond that.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from dataclasses import dataclass, replace
 from datetime import date
 from functools import cache
 from itertools import accumulate
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -40,6 +41,8 @@ from closebook.sources.layout import Scope
 from closebook.sources.measures import Tally, highest_in_footers, highest_values
 from closebook.sources.tables import INSTRUMENTS, ONE_FOLDER, RAW_PRICES, Table
 
+T = TypeVar("T")
+
 _ROOT_FILE = "_warehouse.json"
 # Small files beside a table's folders say that none of it is left in the seed, which folders of it have been copied
 # from there so far, and how many buckets it has.
@@ -52,6 +55,10 @@ _WRITE_OPTIONS = {
 }
 
 
+class WriteConflict(RuntimeError):
+    """A change was refused, and has changed nothing, because another writer came in between."""
+
+
 class Export:
     """A read-only folder with one ``<table>.parquet``, a file or a folder of files, per table."""
 
@@ -84,12 +91,19 @@ def open_tables(spark: SparkSession, folder: str) -> Export | Warehouse:
 
 @dataclass(frozen=True)
 class Staged:
-    """A change to a scope that is written to ``folder`` and waits to take the place of the ``old_files``."""
+    """A change to a scope that is written to ``folder`` and waits to take the place of the ``old_files``.
+
+    It holds only while the scope has just the files ``seen``, and nobody else has copied what it has ``copied`` from
+    the seed.
+    """
 
     scope: Scope
     folder: str
     old_files: list[str]
     notes: Mapping[str, str]
+    seen: list[str]
+    copied: Scope | None
+    copied_before: list[Scope]
 
     @property
     def table(self) -> Table:
@@ -230,9 +244,26 @@ class Warehouse:
 
     def publish(self, *changes: Staged) -> dict[Table, DataFrame]:
         """Makes changes to several tables all together or not at all, and returns the rows of the changed folders."""
-        moves = [move for change in changes for move in self._moves(change)]
-        swaps.swap(self._files, self.root, [change.table.name for change in changes], moves)
-        return {change.table: self._read_back(change, self._path(change.table)) for change in changes}
+        with swaps.SWAPPING:
+            for change in filter(self._is_overtaken, changes):
+                raise WriteConflict(f"another writer has changed {self._path(change.table)} meanwhile")
+            moves = [move for change in changes for move in self._moves(change)]
+            swaps.swap(self._files, self.root, [change.table.name for change in changes], moves)
+            return {change.table: self._read_back(change, self._path(change.table)) for change in changes}
+
+    def retrying(self, table: Table, work: Callable[[], T], attempts: int = 8) -> T:
+        """Calls ``work``, which reads a small table and may change it, again if it fails while another writer does so.
+
+        The work must start from a new read each time. An error with the table unchanged is its own, and is raised.
+        """
+        for _ in range(attempts - 1):
+            before = self._data_files(Scope(table))
+            try:
+                return work()
+            except Exception:
+                if self._data_files(Scope(table)) == before:
+                    raise
+        return work()
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Adds ``rows`` in new files. A table whose keys are enforced takes an :meth:`upsert` instead."""
@@ -274,8 +305,9 @@ class Warehouse:
         def staying(stored: DataFrame) -> DataFrame:
             return stored.where(~chosen.eqNullSafe(True))
 
-        touched = self._holding(table, self._data_files(scope, rows), chosen)
-        change = self._stage(scope, checked, touched, staying, notes=notes, tally=tally)
+        seen = self._data_files(scope, rows)
+        touched = self._holding(table, seen, chosen)
+        change = self._stage(scope, checked, touched, staying, seen=seen, notes=notes, tally=tally)
         return self.publish(change)[table].where(chosen)
 
     def upsert(
@@ -299,13 +331,14 @@ class Warehouse:
         buckets = self.buckets(table)
         if places := _places(table, sent, buckets):
             scope, sent_keys = Scope.around(table, places), sent.select(*keys).distinct()
-            beside = [file for file in self._data_files(scope, sent) if file.rpartition("/")[0] in places]
+            seen = self._data_files(scope, sent)
+            beside = [file for file in seen if file.rpartition("/")[0] in places]
             touched = self._holding(table, beside, _spanning(table, {day for ends in places.values() for day in ends}))
 
             def staying(stored: DataFrame) -> DataFrame:
                 return lookup(stored, sent_keys, keys, "left_anti")
 
-            self.publish(self._stage(scope, sent.drop(*notes), touched, staying, buckets=buckets))
+            self.publish(self._stage(scope, sent.drop(*notes), touched, staying, seen=seen, buckets=buckets))
         return sent
 
     def clear(self, table: Table, dates: Collection[date | None], *, name: str | None = None) -> None:
@@ -368,16 +401,21 @@ class Warehouse:
         old_files: list[str],
         staying: Callable[[DataFrame], DataFrame] | None,
         *,
+        seen: list[str] | None = None,
         buckets: int | None = None,
         notes: Sequence[str] = (),
         tally: Tally | None = None,
     ) -> Staged:
-        """Writes ``rows``, with the ``staying`` part of the old files and of the seed, beside the table."""
+        """Writes ``rows``, with the ``staying`` part of the old files and of the seed, beside the table.
+
+        ``seen`` lists all files of the scope, where the old ones are only some of them.
+        """
         table, marks, buckets = scope.table, self._marks(scope.table), buckets or self.buckets(scope.table)
         typed = {name: rows.schema[name].dataType.simpleString() for name in notes}
-        change = Staged(scope, f"_swaps/{uuid.uuid4().hex}", old_files, typed)
         copying = scope if self._is_lazy and self._is_seeded(table) else Scope(table)
         borrowed = self._borrowed(copying, marks) if staying else None
+        copied = None if borrowed is None else copying
+        change = Staged(scope, f"_swaps/{uuid.uuid4().hex}", old_files, typed, seen or old_files, copied, marks.copied)
         stored = [self._load(table, self._path(table), old_files, {})] if staying and old_files else []
         if borrowed is not None:
             stored.append(_filed_where(table, borrowed, buckets, copying.condition()))
@@ -404,25 +442,37 @@ class Warehouse:
             self._files.create_text(f"{target}/{_BUCKETS}{buckets}", "")
         return change
 
+    def _is_overtaken(self, change: Staged) -> bool:
+        """Whether publishing the change would now undo or double another writer's rows. New bookings do neither."""
+        files = set(self._data_files(change.scope))
+        added = [file for file in files.difference(change.seen) if not file.startswith(layout.RECENT)]
+        if added or not files.issuperset(change.old_files):
+            return True
+        if change.copied is None:
+            return False
+        marks = self._marks(change.table)
+        since = (scope for scope in marks.copied if scope not in change.copied_before)
+        return marks.started or any(map(change.copied.overlaps, since))
+
     def _moves(self, change: Staged) -> list[swaps.Move]:
         """The renames that set a change's old files aside and put its new ones in place. A new folder moves whole."""
         table, staged = change.table, f"{self.root}/{change.folder}/{change.table.name}"
-        if change.old_files and not set(self._data_files(change.scope)).issuperset(change.old_files):
-            raise RuntimeError(f"another writer has changed {self._path(table)} meanwhile")
         new = [_below_root(table, path) for path in self._files.paths(f"{staged}/{Scope(table).pattern()}/[!_.]*")]
         if table.folders == ONE_FOLDER and not new and not self.folders(table, []):
             new.append(layout.folder_path({ONE_FOLDER[0]: "all"}))
             self._files.make_folder(f"{staged}/{new[0]}")
         marks = [path.rpartition("/")[2] for path in self._files.paths(f"{staged}/_*")]
         old = list(change.old_files)
-        if any(mark.startswith(_BUCKETS) for mark in marks) and (buckets := self._marks(table).buckets):
+        buckets = any(mark.startswith(_BUCKETS) for mark in marks) and self._marks(table).buckets
+        if buckets and f"{_BUCKETS}{buckets}" not in marks:
             old.append(f"{_BUCKETS}{buckets}")
         if table.takes_bookings:
             # Otherwise a booking could make the table's folder just before the staged one is moved there.
             self._files.make_folder(self._path(table))
 
         is_missing = cache(lambda path: not self._files.exists(f"{self.root}/{path}"))
-        ways = (list(accumulate([table.name, *path.split("/")], "{}/{}".format)) for path in new + marks)
+        new += [mark for mark in marks if is_missing(f"{table.name}/{mark}")]
+        ways = (list(accumulate([table.name, *path.split("/")], "{}/{}".format)) for path in new)
         arriving = dict.fromkeys(next(filter(is_missing, way[:-1]), way[-1]) for way in ways)
         aside = [(f"{table.name}/{file}", f"{change.folder}/replaced-{number}") for number, file in enumerate(old)]
         return aside + [(f"{change.folder}/{path}", path) for path in arriving]
