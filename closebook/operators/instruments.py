@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import in_force, utc_date
-from closebook.operators.ordering import with_new_ids
+from closebook.operators.ordering import with_row_number
 from closebook.operators.relational import last_arrived, lookup, union_all, upsert
-from closebook.session import materialize
+from closebook.session import concurrently, materialize
 from closebook.sources.feeds import ARRIVAL
 
 INSTRUMENT_KEY = ("symbol", "market_code", "asset_type")
@@ -134,16 +134,21 @@ def unmatched(matched: DataFrame) -> DataFrame:
 def merge_master(stored: DataFrame, records: DataFrame, now: datetime, taken_ids: DataFrame | None = None) -> DataFrame:
     """Upserts instrument records by symbol, market and asset type, so a market transfer is a new instrument.
 
-    Stored instruments keep their id. New ones get ids above those stored and those in ``taken_ids``.
+    Stored instruments keep their id. New ones get ids above those stored and those in ``taken_ids``. The one join is
+    saved, so the result is cheap to read many times and outlives the stored files.
     """
     taken = union_all(rows.selectExpr("instrument_id") for rows in (stored, taken_ids) if rows is not None)
-
-    def register(new: DataFrame) -> DataFrame:
-        numbered = with_new_ids(new, "instrument_id", INSTRUMENT_KEY, taken)
-        return numbered.withColumns({"base_currency": F.lit(BASE_CURRENCY), "created_at": F.lit(now)})
-
-    incoming = materialize(last_arrived(records, INSTRUMENT_KEY).selectExpr(*INSTRUMENT_KEY, *ATTRIBUTES))
-    return upsert(stored, incoming.withColumn("updated_at", F.lit(now)), INSTRUMENT_KEY, register)
+    stamp = F.lit(now)
+    incoming = last_arrived(records, INSTRUMENT_KEY).select(*INSTRUMENT_KEY, *ATTRIBUTES, stamp.alias("updated_at"))
+    on_insert = {"instrument_id": F.expr("bigint(NULL)"), "base_currency": F.lit(BASE_CURRENCY), "created_at": stamp}
+    merged, highest = concurrently(
+        stored.sparkSession,
+        lambda: materialize(upsert(stored, incoming, INSTRUMENT_KEY, on_insert)),
+        lambda: taken.selectExpr("coalesce(max(instrument_id), 0)").first()[0],
+    )
+    numbered = with_row_number(merged.where("merge_action = 'inserted'"), [], INSTRUMENT_KEY, "instrument_id")
+    registered = numbered.withColumn("instrument_id", F.col("instrument_id") + highest)
+    return merged.where("merge_action <> 'inserted'").unionByName(registered)
 
 
 def merge_listing_history(stored: DataFrame, records: DataFrame, master: DataFrame, now: datetime) -> DataFrame:

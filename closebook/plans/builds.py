@@ -61,17 +61,22 @@ def adjusted_on(context: JobContext, dates: Collection[date]) -> DataFrame:
     return _adjust(context, context.warehouse.read_slices(tables.RAW_PRICES, dates))
 
 
-def adjusted_history(context: JobContext, start: date | None, end: date | None) -> DataFrame:
-    """The adjusted bars of a range: as stored, and derived from the raw bars only where unbuilt or stale."""
+def adjusted_history(
+    context: JobContext, start: date | None, end: date | None, just_built: Collection[date] = ()
+) -> DataFrame:
+    """The adjusted bars of a range: as stored, and derived from the raw bars only where unbuilt or stale.
+
+    Dates that the caller has ``just_built`` from the events are taken as stored without comparing them again.
+    """
     warehouse = context.warehouse
     raw = warehouse.read(tables.RAW_PRICES, start, end)
     if not warehouse.exists(tables.ADJUSTED_PRICES):
         return _adjust(context, raw).select(*_SCREENED)
     in_version = F.col("adjustment_version") == context.settings.adjustment.factor_version
     stored = warehouse.read(tables.ADJUSTED_PRICES, start, end).where(in_version)
-    built, stale = concurrently(
-        context.spark, lambda: calendar.distinct_dates(stored), lambda: staleness.stale_rows(context, start, end)
-    )
+    built = calendar.distinct_dates(stored)
+    older = set(built).difference(just_built)
+    stale = staleness.stale_rows(context, min(older), max(older)) if older else None
     behind = [] if stale is None else calendar.distinct_dates(stale.where("bar_is_stale"))
     behind += staleness.queued(context, staleness.LOADED)
     is_fresh = on_dates("trade_date", sorted(set(built).difference(behind)))
@@ -191,18 +196,24 @@ def build_point_in_time_universe(context: JobContext, dates: Collection[date], s
 
 
 def build_features(
-    context: JobContext, dates: Collection[date], history: DataFrame | None = None, *, from_snapshots: bool = False
+    context: JobContext,
+    dates: Collection[date],
+    history: DataFrame | None = None,
+    *,
+    from_snapshots: bool = False,
+    just_built: Collection[date] = (),
 ) -> JobRun:
     """Stores the feature snapshots of the given dates.
 
-    ``history`` is the adjusted bars to look back on; by default :func:`adjusted_history`. Members come from the stored
-    universe with ``from_snapshots``; otherwise the screen is applied in the same pass, saving a join.
+    ``history`` is the adjusted bars to look back on; by default :func:`adjusted_history`, which explains
+    ``just_built``. Members come from the stored universe with ``from_snapshots``; otherwise the screen is applied in
+    the same pass, saving a join.
     """
     warehouse, settings, spec = context.warehouse, context.settings, context.settings.features
     span = (features.history_start(min(dates), spec), max(dates)) if dates else (None, None)
     with context.booked(BUILD_FEATURES, dates) as run:
         if history is None:
-            history = adjusted_history(context, *span)
+            history = adjusted_history(context, *span, just_built)
         if from_snapshots:
             snapshots = warehouse.read_slices(tables.UNIVERSE, dates, name=settings.universe.name)
             members = features.snapshot_features(history, snapshots, spec)
@@ -260,26 +271,30 @@ def update_readiness(
     caller has just dealt with; the dates leave the queue for them.
     """
     warehouse, table, require_sync = context.warehouse, tables.READINESS, context.settings.adjustment.require_sync
-    with context.booked(UPDATE_READINESS, dates) as run:
-        held, run.details, built = concurrently(
-            context.spark,
-            lambda: staleness.held_dates(context, dates, rebuilt_for),
-            lambda: _preflights(context, dates, require_sync),
-            lambda: outputs or stored_outputs(context, dates),
-        )
+
+    def grade() -> DataFrame:
         graded = readiness.grade_dates(
             context.dates_frame(dates),
             calendar=warehouse.read(tables.CALENDAR),
             roster=_roster(context, roster),
             raw=warehouse.read_slices(tables.RAW_PRICES, dates),
-            outputs=built,
+            outputs=outputs or stored_outputs(context, dates),
             ledger=_counted_runs(context, dates),
             require_sync=require_sync,
-            stale=held,
         )
-        run.written[table] = warehouse.replace(table, graded.withColumn("updated_at", F.lit(context.clock())), dates)
+        return local_frame(context.spark, graded.collect(), dict(graded.dtypes))
+
+    with context.booked(UPDATE_READINESS, dates) as run:
+        graded, held, run.details = concurrently(
+            context.spark,
+            grade,
+            lambda: staleness.held_dates(context, dates, rebuilt_for),
+            lambda: _preflights(context, dates, require_sync),
+        )
+        rows = readiness.held_back(graded, held).withColumn("updated_at", F.lit(context.clock()))
+        run.written[table] = warehouse.retrying(table, lambda: warehouse.replace(table, rows, dates))
         staleness.settle(context, dates, *rebuilt_for)
-        for row in run.written[table].collect():
+        for row in rows.collect():
             unready = Outcome(WARNING, 1, row.status_note)
             run.outcomes[row.trade_date] = Outcome(SUCCESS, 1) if row.research_ready else unready
     return run

@@ -1,8 +1,7 @@
 """Catching up on many dates, with the same result as running them one after another.
 
-Dates are not looped over. They are cut into as few *batches* as possible, and each step runs once per batch. A batch
-ends only where sharing it would change the result: at a date that is about to fail, and around a load that carries
-bars of other dates. An ordinary backlog is therefore a single batch, however long it is.
+Dates are not looped over. :mod:`~closebook.plans.batching` cuts them into as few *batches* as possible, and each step
+runs once per batch. An ordinary backlog is a single batch, however long it is.
 
 The dates, their batches and the master's history over them are stored before the first step runs. A catch-up that was
 interrupted picks that plan up again, because the tables that it would plan from have moved on since.
@@ -21,19 +20,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from closebook.functions.dates import checked_range, days_between, to_trade_date
-from closebook.operators import adjustment, bars, instruments, readiness, universe, validation
+from closebook.operators import readiness
 from closebook.operators.ledger import latest_runs
-from closebook.operators.relational import union_all
-from closebook.plans import staleness
+from closebook.plans import batching, staleness
 from closebook.plans.context import FAILED, UPDATE_READINESS, JobContext, Outcome
-from closebook.plans.daily import DAILY_FEEDS, DAILY_JOBS, DailyFeeds, LookAhead, Steps, run_steps, step_report
-from closebook.session import local_frame, materialize, stage
+from closebook.plans.daily import DAILY_JOBS, DailyFeeds, LookAhead, Steps, run_steps, step_report
+from closebook.session import local_frame, materialize
 from closebook.sources import tables
-from closebook.sources.feeds import CALENDAR_FEED, INDEX_FEED, INSTRUMENT_FEED, PRICE_FEED
 from closebook.sources.tables import Table
 
 DEFAULT_WINDOW_DAYS = 30
-_OWN_DATE = "trade_date = request_date"
 
 PLAN = Table(
     "catchup_plan",
@@ -116,64 +112,13 @@ def dates_to_run(context: JobContext, start: date | str | None = None, end: date
     return days_between(first, last, weekdays_only=True)
 
 
-def cut_into_batches(
-    context: JobContext, feeds: DailyFeeds, dates: Sequence[date], roster: DataFrame, ahead: LookAhead
-) -> list[list[date]]:
-    """Groups ascending dates so that running a group's steps together equals running its dates one by one."""
-    with_index = set(feeds[INDEX_FEED].usable_dates)
-    batches: list[list[date]] = [[]]
-    failing = {day for day, row in ahead.price_counts.items() if any(row[name] for name in validation.FAULT_COUNTS)}
-    for outlook in sorted(_outlook(context, feeds, dates, roster, _own_bars(context, ahead.matched)).collect()):
-        day = outlook.trade_date
-        loads_pass = day in with_index and all(feeds[feed].loads[day].is_clean for feed in DAILY_FEEDS)
-        will_pass = loads_pass and outlook.has_members and day not in failing
-        if outlook.changes_past:
-            batches.append([])
-        batches[-1].append(day)
-        # A date without a calendar row must be graded before a later date's calendar load can supply one.
-        if not will_pass or outlook.changes_future or not outlook.in_calendar:
-            batches.append([])
-    return [batch for batch in batches if batch]
-
-
-def _look_ahead(context: JobContext, feeds: DailyFeeds, roster: DataFrame) -> LookAhead:
-    """Maps and counts all price records. Within its batch a date gets bars from no other load, so its counts hold."""
-    matched = stage(instruments.match_price_records(feeds[PRICE_FEED].clean_records(), roster), "matched-prices")
-    counts = validation.price_counts(_own_bars(context, matched)).collect()
-    return LookAhead(matched, {row.trade_date: row for row in counts})
-
-
-def _own_bars(context: JobContext, matched: DataFrame) -> DataFrame:
-    return bars.price_bars_from(matched.where(_OWN_DATE), context.clock())
-
-
-def _outlook(
-    context: JobContext, feeds: DailyFeeds, dates: Sequence[date], roster: DataFrame, new_bars: DataFrame
-) -> DataFrame:
-    """What each date's loads are going to bring, worked out with the steps' own operators but without writing."""
-    read = context.warehouse.read
-    days, prices, indexes = (feeds[feed].clean_records() for feed in (CALENDAR_FEED, PRICE_FEED, INDEX_FEED))
-    candidates = adjustment.adjusted_bars(new_bars, read(tables.EVENTS), through="turnover")
-    members = universe.universe_snapshots(candidates, roster, context.settings.universe).where("included_flag")
-    sent = union_all(rows.selectExpr("request_date", "trade_date") for rows in (prices, indexes))
-    return readiness.dataset_presence(
-        context.dates_frame(dates),
-        in_calendar=union_all([read(tables.CALENDAR), days.where(_OWN_DATE)]).selectExpr("trade_date"),
-        has_members=members.selectExpr("snapshot_date"),
-        changes_past=sent.where("trade_date < request_date").selectExpr("request_date"),
-        changes_future=sent.where("trade_date > request_date").selectExpr("request_date"),
-    )
-
-
 def _store_plan(
     context: JobContext, request: str, feeds: DailyFeeds, dates: Sequence[date], run_id: int
 ) -> tuple[_Plan, LookAhead]:
     warehouse = context.warehouse
-    master = warehouse.read(tables.INSTRUMENTS)
-    history = instruments.master_history(master, feeds[INSTRUMENT_FEED].clean_records())
-    roster = instruments.dated_roster(warehouse.overwrite(PLAN_INSTRUMENTS, history), master)
-    ahead = _look_ahead(context, feeds, roster)
-    plan = _Plan(cut_into_batches(context, feeds, dates, roster, ahead), run_id)
+    history = warehouse.overwrite(PLAN_INSTRUMENTS, batching.master_history(context, feeds, dates))
+    batches, ahead = batching.plan_batches(context, feeds, dates, history)
+    plan = _Plan(batches, run_id)
     rows = ((request, plan.first_run_id, number, day) for number, batch in enumerate(plan.batches, 1) for day in batch)
     warehouse.overwrite(PLAN, local_frame(context.spark, rows, PLAN.columns))
     return plan, ahead

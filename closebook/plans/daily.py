@@ -146,7 +146,7 @@ def run_steps(
         BUILD_FACTORS: lambda days: builds.build_factors(context, days),
         BUILD_ADJUSTED: lambda days: builds.build_adjusted(context, days),
         BUILD_UNIVERSE: build_universe,
-        BUILD_FEATURES: lambda days: builds.build_features(context, days, from_snapshots=True),
+        BUILD_FEATURES: lambda days: builds.build_features(context, days, from_snapshots=True, just_built=days),
         UPDATE_READINESS: lambda days: builds.update_readiness(context, days, roster(), rebuilt_for=staleness.CAUSES),
     }
     known: Steps = dict(finished or {})

@@ -68,7 +68,7 @@ def parse_feed(context: JobContext, feed: Feed, dates: Collection[date] | None =
     feed, warehouse = configured(context, feed), context.warehouse
     if dates is None:
         return ParsedFeed.parse(warehouse.read(feed.table, name=feed.api_name), feed)
-    return ParsedFeed.parse(warehouse.read_slices(feed.table, dates, name=feed.api_name), feed).only(dates)
+    return ParsedFeed.parse(warehouse.read_slices(feed.table, dates, name=feed.api_name), feed, dates)
 
 
 def quarantine(context: JobContext, parsed: ParsedFeed) -> None:
@@ -127,16 +127,16 @@ def sync_instruments(context: JobContext, parsed: ParsedFeed) -> JobRun:
         records = parsed.clean_records()
         # A new instrument must not inherit the rows that a removed one left in the dependent tables.
         taken_ids = union_all(warehouse.read(table).selectExpr("instrument_id") for table in dependants)
-        merged = instruments.merge_master(warehouse.read(tables.INSTRUMENTS), records, now, taken_ids)
-        master = warehouse.prepare(tables.INSTRUMENTS, merged, notes=MERGE_NOTES)
+        master = instruments.merge_master(warehouse.read(tables.INSTRUMENTS), records, now, taken_ids)
 
         def prepare(table: Table) -> Staged:
-            rows = dependants[table](warehouse.read(table), records, warehouse.read_staged(master), now)
+            rows = dependants[table](warehouse.read(table), records, master, now) if table in dependants else master
             return warehouse.prepare(table, rows, notes=MERGE_NOTES)
 
         count_funds = records.where("is_etf").groupBy("request_date").count().collect
-        counted, *others = concurrently(context.spark, count_funds, *(partial(prepare, table) for table in dependants))
-        run.written, funds = warehouse.publish(master, *others), dict(counted)
+        writes = (partial(prepare, table) for table in (tables.INSTRUMENTS, *dependants))
+        counted, *changes = concurrently(context.spark, count_funds, *writes)
+        run.written, funds = warehouse.publish(*changes), dict(counted)
         run.outcomes = _load_outcomes(parsed, if_empty=WARNING)
         run.details = {day: {"etf_count": funds.get(day, 0)} for day in parsed.clean_dates}
     return run

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Collection
 from datetime import date
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators.relational import first_per_key
-from closebook.plans import daily, loads
+from closebook.plans import batching, daily, loads
 from closebook.plans.context import BUILD_FEATURES, FAILED, SYNC_ACTIONS, JobContext
 from closebook.session import local_frame, stage
 from closebook.sources import tables
@@ -52,7 +54,8 @@ def repair_failed_loads(context: JobContext) -> DataFrame:
     """Corrects every unclean load, reruns its date, and reports what is still quarantined and how the rerun went.
 
     Dates run in ascending order, each on what the earlier ones left, and a failure stops no later date. A date syncs
-    its disclosures if that load had failed, and then runs the daily steps if one of their loads had.
+    its disclosures if that load had failed, and then runs the daily steps if one of their loads had. Syncs that follow
+    each other are one merge, and the daily runs between two syncs share batches.
     """
     loads.rebuild_quarantine(context)
     before = _quarantined(context)
@@ -65,13 +68,16 @@ def repair_failed_loads(context: JobContext) -> DataFrame:
     for feed, days in failed.items():
         loads.quarantine(context, disclosures if feed == ACTION_FEED else feeds[feed].only(days))
 
+    turns = sorted([*((day, False) for day in disclosures.loads), *((day, True) for day in daily_dates)])
     steps: daily.Steps = {}
     with context.batch("repair"):
-        for day in sorted({*daily_dates, *disclosures.loads}):
-            if day in disclosures.loads:
-                steps[day, SYNC_ACTIONS] = loads.sync_actions(context, disclosures.only([day])).outcomes[day]
-            if day in daily_dates:
-                steps |= daily.run_alone(context, feeds, day)
+        for is_daily, stretch in groupby(turns, key=itemgetter(1)):
+            days = [day for day, _ in stretch]
+            if is_daily:
+                steps |= batching.run_each(context, feeds, days)
+            else:
+                synced = loads.sync_actions(context, disclosures.only(days)).outcomes
+                steps |= {(day, SYNC_ACTIONS): outcome for day, outcome in synced.items()}
 
     after = _quarantined(context)
     stops = {day: job.name for (day, job), outcome in steps.items() if outcome.status == FAILED and job != SYNC_ACTIONS}

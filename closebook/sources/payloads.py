@@ -18,6 +18,7 @@ from closebook.functions.documents import document_value, parsed_once, with_docu
 from closebook.functions.text import strip
 from closebook.session import stage
 from closebook.sources.feeds import ARRIVAL, Feed, Field
+from closebook.sources.measures import Tally
 
 # Each step becomes one generated method. All fields at once would make a method too long for the JVM to compile.
 _FIELDS_PER_STEP = 4
@@ -28,6 +29,12 @@ _PARSERS = {
     "date": parsing.parse_date,
     "time": parsing.parse_time,
 }
+# The entries that each of a load's counts takes in.
+_COUNTED = {
+    "bad_payloads": "verdict = 'bad_payload'",
+    "records": "verdict IN ('good', 'bad_record')",
+    "bad_records": "verdict = 'bad_record'",
+}
 
 
 def payloads_of(landed: DataFrame, feed: Feed) -> DataFrame:
@@ -160,9 +167,7 @@ def load_counts(entries: DataFrame, *more: Column) -> DataFrame:
     """Counts each load's payloads and records, and how many of them are bad, along with any ``more`` aggregates."""
     counted = entries.groupBy("api_name", "request_date").agg(
         F.expr("count_if(coalesce(position, 0) = 0) AS payloads"),
-        F.expr("count_if(verdict = 'bad_payload') AS bad_payloads"),
-        F.expr("count_if(verdict IN ('good', 'bad_record')) AS records"),
-        F.expr("count_if(verdict = 'bad_record') AS bad_records"),
+        *(F.expr(f"count_if({counted}) AS {name}") for name, counted in _COUNTED.items()),
         *more,
     )
     return counted.selectExpr("*", "bad_payloads + bad_records = 0 AS is_clean")
@@ -190,13 +195,21 @@ class ParsedFeed:
     loads: dict[date, Load]
 
     @classmethod
-    def parse(cls, landed: DataFrame, feed: Feed) -> ParsedFeed:
-        """Parses the feed's payloads in a landing table. Only one row of counts per request date is collected."""
-        entries = stage(read_entries(payloads_of(landed, feed), feed), feed.api_name)
-        counts = sorted(load_counts(entries).collect(), key=lambda row: row.request_date)
-        return cls(
-            feed, entries, {row.request_date: Load(row.records, row.bad_payloads, row.bad_records) for row in counts}
-        )
+    def parse(cls, landed: DataFrame, feed: Feed, dates: Collection[date] | None = None) -> ParsedFeed:
+        """Parses the feed's loads of some request dates, or of all that it has, and counts them as they are saved.
+
+        A date without a payload has an empty load.
+        """
+        if dates is None:
+            requested = landed.where(F.col("api_name") == feed.api_name).select("request_date").dropna()
+            dates = [day for (day,) in requested.distinct().collect()]
+        entries = read_entries(payloads_of(landed.where(on_dates("request_date", dates)), feed), feed)
+        tallies = [Tally(dates) for _ in _COUNTED]
+        for tally, counted in zip(tallies, _COUNTED.values()):
+            entries = tally.watch(entries, f"IF({counted}, request_date, NULL)")
+        entries = stage(entries, feed.api_name)
+        counts = {name: tally.totals()[0] for name, tally in zip(_COUNTED, tallies)}
+        return cls(feed, entries, {day: Load(**{name: counts[name][day] for name in counts}) for day in sorted(dates)})
 
     def only(self, dates: Collection[date]) -> ParsedFeed:
         """The loads of exactly these request dates, with an empty one for a date that has no payload."""
