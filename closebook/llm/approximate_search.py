@@ -5,37 +5,39 @@ the smallest Euclidean distance (Neyshabur and Srebro, 2015). A table's bucket i
 Gaussian projections cut into slots. A query visits its own cell and then neighbouring ones, in the order of their
 estimated chance of holding a near row. The candidates of all tables are merged and ranked by their exact inner product.
 
-Every partition of the index holds all tables for its own rows, so a crowded bucket is spread as evenly as the rows are,
-and candidates are never shuffled. The slot width is tuned against brute force on a bounded sample of queries.
+Every block of the index holds all tables for its own rows, so a crowded bucket is spread as evenly as the rows are, and
+candidates are never shuffled. The slot width is tuned against brute force on a bounded sample of queries.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import repeat
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.batches import ranges
-from closebook.llm.frames import limit_arrow_batches
+from closebook.llm.batches import ranges, run_starts
 from closebook.llm.vectors import (
-    Hits,
-    Share,
-    best_hits,
-    in_query_blocks,
+    BLOCK_CELLS,
+    Block,
+    Leaders,
+    in_blocks,
     matrix,
+    pair_products,
+    query_blocks,
     ranked,
-    row_blocks,
-    sharing,
+    rounding_margins,
+    search_blocks,
     usable_vectors,
 )
-from closebook.session import stage
+from closebook.session import materialize, stage
 
-_BLOCK_CELLS = 1 << 21
+_BLOCK_ROWS = 8192
+# So few queries are matched at a time that their candidates stay in the processor's cache.
+_QUERIES_AT_ONCE = 32
 _NARROWEST, _WIDEST = 2.0**-4, 2.0**12
 
 
@@ -81,7 +83,8 @@ class HashFamily:
         return keys.astype(np.int32)
 
     def _project(self, lifted: np.ndarray) -> np.ndarray:
-        return np.tensordot(lifted, self.directions, (1, 2)) / self.width + self.shifts
+        used = [*range(lifted.shape[1] - 1), self.dimensions]
+        return np.tensordot(lifted, self.directions[:, :, used], (1, 2)) / self.width + self.shifts
 
     def _keys(self, cells: np.ndarray) -> np.ndarray:
         return (cells.astype(np.int64) * self.multipliers).sum(axis=2) + np.arange(len(self.multipliers))
@@ -89,9 +92,9 @@ class HashFamily:
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """All usable rows with their ``buckets``, the hashes, and the recall that those reached on the sample."""
+    """All usable rows in ``blocks`` with their buckets, the hashes, and the recall of those on the sample."""
 
-    rows: DataFrame
+    blocks: DataFrame
     family: HashFamily
     sample_recall: float
 
@@ -109,10 +112,9 @@ def build_index(
 
     Recall is measured for at most ``sample_queries`` rows, chosen by a hash of vec_id, against all rows; only they and
     their true neighbours are collected. :func:`~closebook.llm.vectors.usable_vectors` says which rows take part; zero
-    and empty vectors do not. Shorter vectors are padded with zeros.
+    and empty vectors do not. Vectors of any length count whole, and shorter ones are padded with zeros.
     """
-    limit_arrow_batches(embeddings.sparkSession)
-    rows = usable_vectors(embeddings, allow_zero=False)
+    rows = stage(usable_vectors(embeddings, allow_zero=False), "vectors")
     norm = F.expr("sqrt(aggregate(vector, 0d, (total, x) -> total + x * x))")
     size, dimensions, largest_norm = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
     # Each doubling of the rows adds a projection, which slows the growth of the buckets.
@@ -120,18 +122,12 @@ def build_index(
     draw = np.random.default_rng(seed)
     projections = draw.standard_normal((*shape, (dimensions or 1) + 1)), draw.random(shape)
     family = HashFamily(*projections, draw.integers(2**31, size=shape), largest_norm or 1.0, probes_per_table)
-    family, sample_recall = _tune(family, *_true_neighbours(rows, family.dimensions, k, sample_queries), target_recall)
+    family, sample_recall = _tune(family, *_true_neighbours(rows, k, sample_queries), target_recall)
+    blocks = in_blocks(rows, _BLOCK_ROWS, partial(_with_buckets, family=family))
+    return NeighbourIndex(materialize(blocks), family, sample_recall)
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in row_blocks(batches, max(_BLOCK_CELLS // max(family.dimensions, family.shifts.size), 1)):
-            keys = family.buckets(matrix(block["vector"], family.dimensions))
-            yield block.append_column("buckets", _lists(keys))
 
-    indexed = rows.mapInArrow(hashed, "vec_id bigint, vector array<double>, buckets array<int>")
-    return NeighbourIndex(stage(indexed, "neighbour-index"), family, sample_recall)
-
-
-def nearest_neighbours(index: NeighbourIndex, queries: DataFrame, k: int, block_queries: int = 4096) -> DataFrame:
+def nearest_neighbours(index: NeighbourIndex, queries: DataFrame, k: int, block_queries: int = 1024) -> DataFrame:
     """Each query's ``k`` nearest rows found, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     The score is the inner product of the original vectors in double precision, and ties go to the smaller vec_id. The
@@ -140,80 +136,78 @@ def nearest_neighbours(index: NeighbourIndex, queries: DataFrame, k: int, block_
     """
     family = index.family
     # Components beyond the longest row meet only zeros.
-    asked = usable_vectors(queries, allow_zero=False).withColumn("vector", F.slice("vector", 1, family.dimensions))
+    shortened = F.slice("vector", 1, family.dimensions)
+    asked = stage(usable_vectors(queries, allow_zero=False).withColumn("vector", shortened), "queries")
+    probing = query_blocks(asked, asked.count(), block_queries, partial(_with_probes, family=family))
+    found = stage(_nearest(index.blocks, probing, k), "neighbours")
+    served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    starved = asked.join(served, "vec_id", "left_anti")
+    if not (count := starved.count()):
+        return found
+    complete = found.join(starved.selectExpr("vec_id AS query_id"), "query_id", "left_anti")
+    return complete.union(_nearest(index.blocks, query_blocks(starved, count, block_queries), k))
 
-    def with_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in row_blocks(batches, 128):
-            yield block.append_column("probes", _lists(family.probes(matrix(block["vector"], family.dimensions))))
 
-    def answer(block: pa.Table, share: Share) -> DataFrame:
-        return _rerank(index.rows, block, share, family.dimensions, k)
+def _with_buckets(rows: Block, family: HashFamily) -> Block:
+    """Adds the ascending keys of the ``buckets`` of all tables, and where each ``starts`` among their ``members``."""
+    keys = family.buckets(rows["vector"])
+    by_bucket = np.argsort(keys, axis=None)
+    ascending, members = keys.take(by_bucket), (by_bucket // keys.shape[1]).astype(np.int16)
+    starts = run_starts(ascending)
+    return rows | {"buckets": ascending[starts], "starts": np.append(starts, keys.size), "members": members}
 
-    at_once = max(min(block_queries, _BLOCK_CELLS // family.dimensions), 1)
-    probing = asked.mapInArrow(with_probes, "vec_id bigint, vector array<double>, probes array<int>")
-    found = in_query_blocks(stage(probing, "query-probes"), at_once, answer, "double")
-    served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
-    starved = stage(asked.join(served, "vec_id", "left_anti"), "starved-queries")
-    complete = found.join(starved.selectExpr("vec_id AS query_id"), "query_id", "left_anti")
-    return complete.union(in_query_blocks(starved, at_once, answer, "double"))
-
-
-def _lists(keys: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * keys[0].size, keys.ravel())
-
-
-def _candidates(block: pa.RecordBatch, probes: np.ndarray) -> Iterator[np.ndarray]:
-    """For each query, the rows of the block that lie in a probed bucket of any table, each once."""
-    keys = block["buckets"].flatten().to_numpy()
-    by_bucket = np.argsort(keys)
-    members = by_bucket // (len(keys) // len(block))
-    buckets, starts, sizes = np.unique(keys[by_bucket], return_index=True, return_counts=True)
-    for probed in probes:
-        places = np.minimum(buckets.searchsorted(probed), len(buckets) - 1)
-        visited = places[buckets[places] == probed]
-        merged = np.zeros(len(block), bool)
-        merged[members[ranges(starts[visited], sizes[visited])]] = True
-        yield np.flatnonzero(merged)
-
-
-def _rerank(rows: DataFrame, asked: pa.Table, share: Share, dimensions: int, k: int) -> DataFrame:
-    """The ranked exact scores of the rows in each query's ``probes``, or of all rows if there is no such column."""
-    probes = np.stack(asked["probes"].to_numpy()) if "probes" in asked.column_names else None
-    shared = share((asked["vec_id"].to_numpy(), matrix(asked["vector"], dimensions), probes))
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, query_vectors, probed = shared.value
-        best: list[Hits] = []
-        for block in row_blocks(batches, max(_BLOCK_CELLS // dimensions, 1)):
-            vec_ids, vectors = block["vec_id"].to_numpy(), matrix(block["vector"], dimensions)
-            lists = repeat(np.arange(len(block))) if probed is None else _candidates(block, probed)
-            for query_id, query, found in zip(query_ids, query_vectors, lists):
-                others = found[vec_ids[found] != query_id]
-                # Unlike a matrix product, einsum sums every row the same way, so equal vectors tie exactly.
-                scores = np.einsum("ij,j->i", vectors.take(others, axis=0), query)
-                top = _top(scores, vec_ids[others], k)
-                best.append(Hits(np.full(len(top), query_id), vec_ids[others[top]], scores[top]))
-            best = [best_hits(best, k)]
-        return (hits.to_batch() for hits in best)
-
-    return ranked(rows.mapInArrow(task, "query_id bigint, vec_id bigint, score double"), k)
-
-
-def _top(scores: np.ndarray, vec_ids: np.ndarray, k: int) -> np.ndarray:
-    if len(scores) <= k:
-        return np.arange(len(scores))
-    leaders = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-    return leaders[np.lexsort((vec_ids[leaders], -scores[leaders]))[:k]]
-
-
-def _true_neighbours(rows: DataFrame, dimensions: int, k: int, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+def _with_probes(queries: Block, family: HashFamily) -> Block:
+    probes = np.concatenate([family.probes(queries["vector"][some]) for some in _few_at_a_time(queries)])
+    return queries | {"probes": np.sort(probes.reshape(len(probes), -1))}
+
+
+def _few_at_a_time(queries: Block) -> Iterator[slice]:
+    return (slice(start, start + _QUERIES_AT_ONCE) for start in range(0, len(queries["vec_id"]), _QUERIES_AT_ONCE))
+
+
+def _nearest(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """The ranked exact scores of the rows in each query's ``probes``, or of all rows for blocks without probes."""
+    return ranked(search_blocks(rows, queries, partial(_rerank, k=k), k, float), k)
+
+
+def _candidates(rows: Block, probes: np.ndarray) -> np.ndarray:
+    """Queries by rows: whether the row lies in a bucket that the query probes, in any table."""
+    places = np.minimum(rows["buckets"].searchsorted(probes), len(rows["buckets"]) - 1)
+    query, probe = np.nonzero(rows["buckets"][places] == probes)
+    starts, stops = rows["starts"][places[query, probe] + [[0], [1]]]
+    merged = np.zeros((len(probes), len(rows["vec_id"])), bool)
+    cells = np.repeat(query * merged.shape[1], stops - starts)
+    cells += rows["members"].take(ranges(starts, stops - starts))
+    merged.ravel()[cells] = True
+    return merged
+
+
+def _rerank(leaders: Leaders, asked: Block, rows: Block, k: int) -> None:
+    """A matrix product over the candidates finds those that may be among the best, and these are summed once more."""
+    queries, vectors = asked["vector"], rows["vector"]
+    margins, contenders = rounding_margins(queries, vectors), []
+    for some in _few_at_a_time(asked):
+        found = _candidates(rows, asked["probes"][some]) if "probes" in asked else np.ones((1, len(vectors)), bool)
+        used = np.flatnonzero(found.any(axis=0))
+        found, theirs = (found, vectors) if len(used) == len(vectors) else (found.take(used, 1), vectors.take(used, 0))
+        scores, floor = queries[some] @ theirs.T, leaders.floor[some]
+        if len(used) > k and np.isneginf(floor).any():
+            # One more than k, since the query's own row may be among them.
+            floor = np.partition(np.where(found, scores, -np.inf), -k - 1, axis=1)[:, -k - 1]
+        query, row = np.divmod(np.flatnonzero(found & ~(scores < (floor - margins[some])[:, None])), len(used))
+        contenders.append((query + some.start, used[row]))
+    query, row = map(np.concatenate, zip(*contenders))
+    leaders.add(query, rows["vec_id"][row], pair_products(queries, query, vectors, row))
+
+
+def _true_neighbours(rows: DataFrame, k: int, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sample queries, their true neighbours by brute force, and for each neighbour the place of its query."""
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(count).toArrow().sort_by("vec_id")
-    with sharing(rows.sparkSession) as share:
-        nearest = stage(_rerank(rows, sample, share, dimensions, k), "true-neighbours")
-    pairs = rows.join(F.broadcast(nearest), "vec_id").toArrow()
+    chosen = materialize(rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(count))
+    nearest = materialize(_nearest(in_blocks(rows, _BLOCK_ROWS), query_blocks(chosen, count, count), k))
+    sample, pairs = chosen.toArrow().sort_by("vec_id"), rows.join(F.broadcast(nearest), "vec_id").toArrow()
     owners = np.searchsorted(sample["vec_id"].to_numpy(), pairs["query_id"].to_numpy())
-    return matrix(sample["vector"], dimensions), matrix(pairs["vector"], dimensions), owners
+    return matrix(sample["vector"]), matrix(pairs["vector"]), owners
 
 
 def _tune(

@@ -1,12 +1,12 @@
 """Exact top-k search by integer inner product, with the three-phase uniform threshold protocol (Cao and Wang, 2004).
 
-The components are cut into m slices. For a query, each slice gives a list of partial scores, and a row's score is the
-sum of its entries in the m lists.
+The components are cut into m slices. For a query, each slice of a block of rows gives a list of partial scores, and a
+row's score is the sum of its entries in the m lists.
 
-1. Every task gathers the k best entries of each of its local lists. The k-th best score among all those rows is a
-   cutoff that the true top k are sure to reach.
-2. The cutoff is broadcast. A row that reaches it has at least cutoff / m in some list, so collecting the entries at or
-   above that uniform threshold is sufficient.
+1. Every task gathers the heads of its local lists. The k-th best score among all those rows is a cutoff that the true
+   top k are sure to reach. The last entries of a block's heads add up to a ceiling for all its other rows.
+2. The cutoff is sent to the shards whose ceiling reaches it; all other shards and queries are done. A row that reaches
+   it has at least cutoff / m in some list, so collecting the entries at or above that uniform threshold is sufficient.
 3. The remaining scores of the collected rows are resolved in exact integer arithmetic, and the best k are ranked.
 
 Partial scores can be negative, so a missing entry cannot count as zero in the cutoff; phase 1 looks those entries up.
@@ -16,105 +16,124 @@ only k rows a query out of each task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from closebook.llm.vectors import (
-    Hits,
-    Share,
-    best_hits,
-    in_query_blocks,
-    longest_vector,
-    matrix,
+    HIT_COLUMNS,
+    Block,
+    Leaders,
+    in_blocks,
+    largest_products,
+    pair_products,
+    query_blocks,
     ranked,
-    row_blocks,
+    rounding_margins,
+    search_blocks,
     usable_vectors,
 )
+from closebook.operators.relational import narrowed
+from closebook.session import materialize, stage
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
-_BLOCK_CELLS = 1 << 21
 
-# Marks the entries to report, given one list's partial scores (queries by rows) and each query's rounding margin.
-Chooser = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+class Heads(NamedTuple):
+    """The ranked ``best`` rows of phase 1, and each ``query_id`` and ``shard`` that its ``cutoff`` leaves ``open``."""
+
+    best: DataFrame
+    open: DataFrame
 
 
 def exact_top_k(
-    embeddings: DataFrame, queries: DataFrame, k: int, scale: int = 256, lists: int = 2, block_queries: int = 8192
+    embeddings: DataFrame,
+    queries: DataFrame,
+    k: int,
+    scale: int = 256,
+    lists: int = 2,
+    block_queries: int = 1024,
+    block_rows: int = 2048,
 ) -> DataFrame:
     """Each query's ``k`` best rows, or all if there are fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both frames have ``vec_id`` and ``embedding``. A component x counts as floor(``scale`` * x), the score is the inner
     product, and ties go to the smaller vec_id. The row with the query's own id is no candidate.
 
-    :func:`~closebook.llm.vectors.usable_vectors` says which rows take part; zero and empty vectors do. Shorter vectors
-    are padded with zeros. A score beyond the range of a bigint counts as the end of that range. Other columns are
-    ignored, and an empty frame on either side gives no rows.
+    :func:`~closebook.llm.vectors.usable_vectors` says which rows take part; zero and empty vectors do. Vectors of any
+    length count whole, and shorter ones are padded with zeros. A score beyond the range of a bigint counts as the end
+    of that range. Other columns are ignored, and an empty frame on either side gives no rows.
     """
-    rows, asked = usable_vectors(embeddings, allow_zero=True), usable_vectors(queries, allow_zero=True)
-    dimensions = longest_vector(rows.union(asked))
-
-    def list_heads(partial: np.ndarray, _margin: np.ndarray) -> np.ndarray:
-        # One more than k, since the query's own row may be among them.
-        depth = min(k + 1, partial.shape[1])
-        heads = np.zeros(partial.shape, bool)
-        np.put_along_axis(heads, np.argpartition(partial, -depth, axis=1)[:, -depth:], True, axis=1)
-        return heads
-
-    def answer(block: pa.Table, share: Share) -> DataFrame:
-        block = block.sort_by("vec_id")
-        query_ids = block["vec_id"].to_numpy()
-        shared = share((query_ids, _quantized(block["vector"], dimensions, scale)))
-
-        gathered = _report(rows, shared, list_heads, k, scale, lists).where(F.col("rank") == k).toArrow()
-        cutoffs = np.full(len(query_ids), _LOWEST)
-        cutoffs[np.searchsorted(query_ids, gathered["query_id"].to_numpy())] = gathered["score"].to_numpy()
-        thresholds = share(np.where(cutoffs > _LOWEST, cutoffs / lists, -np.inf))
-
-        def above_threshold(partial: np.ndarray, margin: np.ndarray) -> np.ndarray:
-            return ~(partial < (thresholds.value - margin)[:, None])
-
-        return _report(rows, shared, above_threshold, k, scale, lists)
-
-    return in_query_blocks(asked, max(min(block_queries, _BLOCK_CELLS // dimensions), 1), answer, "bigint")
-
-
-def _quantized(vectors: pa.Array | pa.ChunkedArray, dimensions: int, scale: int) -> np.ndarray:
-    """Whole numbers, held as doubles so that the lists are matrix products."""
-    return np.nan_to_num(np.floor(matrix(vectors, dimensions) * scale))
-
-
-def _report(rows: DataFrame, shared: Broadcast, choose: Chooser, k: int, scale: int, lists: int) -> DataFrame:
-    """One pass over all lists: the ranked scores of the rows that ``choose`` marks in any of them."""
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, queries = shared.value
-        dimensions, query_norms = queries.shape[1], np.linalg.norm(queries, axis=1)
-        best: list[Hits] = []
-        for block in row_blocks(batches, max(_BLOCK_CELLS // max(queries.shape), 1)):
-            vec_ids, vectors = block["vec_id"].to_numpy(), _quantized(block["vector"], dimensions, scale)
-            largest = query_norms * np.linalg.norm(vectors, axis=1).max()
-            chosen = np.zeros((len(queries), len(vectors)), bool)
-            for query_slice, row_slice in zip(np.array_split(queries, lists, 1), np.array_split(vectors, lists, 1)):
-                chosen |= choose(query_slice @ row_slice.T, largest * dimensions * 2.0**-50)
-            query, row = np.nonzero(chosen & (query_ids[:, None] != vec_ids))
-            scores = _resolve(queries, query, vectors, row, fits=largest.max() < 2.0**62)
-            best = [best_hits([*best, Hits(query_ids[query], vec_ids[row], scores)], k)]
-        return (hits.to_batch() for hits in best)
-
-    return ranked(rows.mapInArrow(task, "query_id bigint, vec_id bigint, score bigint"), k)
-
-
-def _resolve(queries: np.ndarray, query: np.ndarray, vectors: np.ndarray, row: np.ndarray, fits: bool) -> np.ndarray:
-    """The exact scores of the given pairs, in Python's unbounded integers unless every sum ``fits`` a bigint."""
-    queries, vectors = map(np.int64 if fits else np.frompyfunc(int, 1, 1), (queries, vectors))
-    scores = np.empty(len(query), np.int64)
-    step = max(_BLOCK_CELLS // 16 // queries.shape[1], 1)
-    for start in range(0, len(query), step):
-        pairs = slice(start, start + step)
-        scores[pairs] = (queries[query[pairs]] * vectors[row[pairs]]).sum(axis=1).clip(_LOWEST, _HIGHEST)
-    return scores
+    quantize = partial(quantized, scale=scale)
+    rows = materialize(in_blocks(usable_vectors(embeddings, allow_zero=True), block_rows, quantize))
+    asked = usable_vectors(queries, allow_zero=True)
+    heads = gather_heads(rows, query_blocks(asked, queries.count(), block_queries, quantize), k, lists)
+    cutoffs = heads.open.selectExpr("query_id AS vec_id", "cutoff").distinct()
+    if not (unsettled := cutoffs.count()):
+        return heads.best
+    again = query_blocks(asked.join(cutoffs, "vec_id"), unsettled, block_queries, quantize)
+    shards = narrowed(rows, heads.open.select("shard").distinct())
+    collected = search_blocks(shards, again, partial(_collect, lists=lists), k, int)
+    return ranked(heads.best.select(*HIT_COLUMNS).union(collected.select(*HIT_COLUMNS)).distinct(), k)
+
+
+def quantized(block: Block, scale: int) -> Block:
+    """The block with whole numbers as components, held as doubles so that the lists are matrix products."""
+    return block | {"vector": np.nan_to_num(np.floor(block["vector"] * scale))}
+
+
+def gather_heads(rows: DataFrame, queries: DataFrame, k: int, lists: int) -> Heads:
+    """Phase 1 over :func:`quantized` blocks. Heads somewhat longer than ``k`` cost little and lower the ceilings."""
+    hits = stage(search_blocks(rows, queries, partial(_gather, lists=lists, depth=3 * k), k, int), "list-heads")
+    best = stage(ranked(hits, k), "best-heads")
+    cutoffs = best.where(f"rank = {k}").selectExpr("query_id", "score AS cutoff")
+    reaching = hits.select("query_id", "shard", "ceiling").distinct().join(cutoffs, "query_id")
+    return Heads(best, materialize(reaching.where("ceiling >= cutoff").drop("ceiling")))
+
+
+def _gather(leaders: Leaders, asked: Block, rows: Block, lists: int, depth: int) -> None:
+    entries = _lists(asked, rows, lists)
+    is_head = np.full(entries[0].shape, depth >= len(rows["vec_id"]))
+    if depth < len(rows["vec_id"]):
+        ceiling = rounding_margins(asked["vector"], rows["vector"])
+        for scores in entries:
+            head = np.argpartition(scores, -depth, axis=1)[:, -depth:]
+            np.put_along_axis(is_head, head, True, axis=1)
+            ceiling += np.take_along_axis(scores, head[:, :1], axis=1)[:, 0]
+        leaders.ceiling = np.maximum(leaders.ceiling, _as_ceiling(ceiling))
+    _resolve(leaders, asked, rows, entries, is_head, leaders.floor)
+
+
+def _collect(leaders: Leaders, asked: Block, rows: Block, lists: int) -> None:
+    entries = _lists(asked, rows, lists)
+    uniform = np.where(asked["cutoff"] > _LOWEST, asked["cutoff"] / lists, -np.inf)
+    threshold = (uniform - rounding_margins(asked["vector"], rows["vector"]))[:, None]
+    collected = ~np.logical_and.reduce([scores < threshold for scores in entries])
+    _resolve(leaders, asked, rows, entries, collected, np.maximum(leaders.floor, asked["cutoff"]))
+
+
+def _lists(asked: Block, rows: Block, lists: int) -> list[np.ndarray]:
+    """For each slice of the components, the partial scores as queries by rows."""
+    slices = (np.array_split(block["vector"], lists, axis=1) for block in (asked, rows))
+    return [of_queries @ of_rows.T for of_queries, of_rows in zip(*slices)]
+
+
+def _as_ceiling(estimates: np.ndarray) -> np.ndarray:
+    """An estimate that has overflowed rules nothing out, and no score counts as less than the lowest bigint."""
+    return np.maximum(np.nan_to_num(estimates, nan=np.inf), _LOWEST)
+
+
+def _resolve(
+    leaders: Leaders, asked: Block, rows: Block, entries: list[np.ndarray], chosen: np.ndarray, floor: np.ndarray
+) -> None:
+    """Offers the chosen rows that may reach the floor with exact scores, in unbounded integers if need be."""
+    queries, vectors = asked["vector"], rows["vector"]
+    query, row = np.divmod(np.flatnonzero(chosen), len(vectors))
+    estimates = sum(scores[query, row] for scores in entries) + rounding_margins(queries, vectors)[query]
+    reaching = _as_ceiling(estimates) >= floor[query]
+    query, row = query[reaching], row[reaching]
+    whole = np.int64 if largest_products(queries, vectors).max() < 2.0**62 else np.frompyfunc(int, 1, 1)
+    scores = pair_products(whole(queries), query, whole(vectors), row)
+    leaders.add(query, rows["vec_id"][row], scores.clip(_LOWEST, _HIGHEST).astype(np.int64))

@@ -1,56 +1,65 @@
 """What the two vector searches share: usable vectors, blocks of queries and of rows, and ranking.
 
-The corpus stays in its partitions. Queries are broadcast to it a bounded block at a time, each task answers with at
-most k rows a query, and each block's answer is written, and its broadcasts freed, before the next block starts.
+Rows and queries are packed into blocks of a few megabytes, each one row of a DataFrame. A task streams one partition of
+row blocks, a *shard*, past a few blocks of queries, and answers with at most k rows a query. All tasks belong to one
+job. No block is shuffled or passes through the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import ExitStack, contextmanager
-from typing import NamedTuple
+from io import BytesIO
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.session import scratch_folder, stage
+from closebook.llm.batches import gathered
+from closebook.llm.frames import limit_arrow_batches
+from closebook.session import materialize
 
-# Broadcasts a value for as long as one block of queries is being answered.
-Share = Callable[[object], Broadcast]
+# Named arrays: ``vec_id``, the matrix ``vector``, and whatever else a search keeps beside them.
+Block = dict[str, np.ndarray]
+HIT_COLUMNS = ("query_id", "vec_id", "score")
+BLOCK_CELLS = 1 << 20
 
+_QUERY_BLOCKS_PER_TASK = 8
 
-class Hits(NamedTuple):
-    """Parallel arrays of scored candidates."""
 
-    query_id: np.ndarray
-    vec_id: np.ndarray
-    score: np.ndarray
-
-    def to_batch(self) -> pa.RecordBatch:
-        """The hits as a task's output."""
-        return pa.record_batch(self._asdict())
-
-
-def best_hits(parts: Iterable[Hits], k: int) -> Hits:
-    """Each query's ``k`` highest scores, ties to the smaller vec_id."""
-    query_id, vec_id, score = map(np.concatenate, zip(*parts))
-    order = np.lexsort((~vec_id, score, query_id))
-    kept = order[np.searchsorted(query_id[order], query_id[order], "right") - np.arange(len(order)) <= k]
-    return Hits(query_id[kept], vec_id[kept], score[kept])
+class Leaders:
+    """The ``k`` best rows so far for each query of a block, ties to the smaller vec_id.
 
+    Attributes:
+        floor: The score that a row must reach to join them.
+        ceiling: The most that a row may score which the search has left undecided.
+    """
 
-def ranked(hits: DataFrame, k: int) -> DataFrame:
-    """Each query's ``k`` highest scores with their ``rank`` from 1, ties to the smaller vec_id."""
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    def __init__(self, query_ids: np.ndarray, k: int, score_type: type) -> None:
+        self._query_ids, self._k = query_ids, k
+        self._hits = np.zeros(0, np.intp), np.zeros(0, np.int64), np.zeros(0, score_type)
+        self.floor, self.ceiling = np.full((2, len(query_ids)), -np.inf)
+
+    def add(self, query: np.ndarray, vec_id: np.ndarray, score: np.ndarray) -> None:
+        """Offers rows to the queries at these places of the block. A query's own row is turned down."""
+        offered = vec_id != self._query_ids[query]
+        query, vec_id, score = (np.append(old, new[offered]) for old, new in zip(self._hits, (query, vec_id, score)))
+        order = np.lexsort((~vec_id, score, query))
+        rank = np.cumsum(np.bincount(query))[query[order]] - np.arange(len(order))
+        kept, last = order[rank <= self._k], order[rank == self._k]
+        self._hits, self.floor[query[last]] = (query[kept], vec_id[kept], score[kept]), score[last]
+
+    def to_batch(self, shard: int) -> pa.RecordBatch:
+        """The hits as a task's output."""
+        query, vec_id, score = self._hits
+        columns = [self._query_ids[query], vec_id, score, self.ceiling[query], np.full(len(query), shard, np.int32)]
+        return pa.record_batch(columns, [*HIT_COLUMNS, "ceiling", "shard"])
 
 
 def usable_vectors(embeddings: DataFrame, allow_zero: bool) -> DataFrame:
-    """One finite ``vector`` of doubles for each ``vec_id``, written to the shared folder.
+    """One finite ``vector`` of doubles for each ``vec_id``.
 
     Rows take no part if vec_id or ``embedding`` is null, or if a component is null, NaN or infinite. Of several usable
     vectors under one vec_id, the first in sort order counts.
@@ -58,52 +67,96 @@ def usable_vectors(embeddings: DataFrame, allow_zero: bool) -> DataFrame:
     rows = embeddings.selectExpr("CAST(vec_id AS bigint)", "CAST(embedding AS array<double>) AS vector")
     finite = rows.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))")
     usable = finite if allow_zero else finite.where("exists(vector, x -> x != 0)")
-    return stage(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
-
-
-def longest_vector(vectors: DataFrame) -> int:
-    """The largest number of components, and at least 1."""
-    return vectors.agg(F.max(F.size("vector"))).first()[0] or 1
+    return usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
-def matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """The vectors as rows of ``dimensions`` components, padded with zeros."""
-    rows = np.zeros((len(vectors), dimensions))
-    filled = np.arange(dimensions) < pc.list_value_length(vectors).to_numpy()[:, None]
-    rows[filled] = pc.list_flatten(vectors).to_numpy()
+def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The vectors as rows, padded with zeros to the length of the longest and to at least one component."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    rows = np.zeros((len(vectors), lengths.max(initial=1)))
+    rows[np.arange(rows.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return rows
 
 
-def row_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """The batches cut into blocks of at most ``rows`` rows."""
-    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+def in_blocks(vectors: DataFrame, size: int, prepare: Callable[[Block], Block] = dict) -> DataFrame:
+    """Packs each partition, as one ``shard``, into blocks of at most ``size`` vectors, or fewer if those are long.
 
+    Further numeric columns go into the blocks too, and ``prepare`` may change a block before it becomes ``content``.
+    """
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _cut(batches, size):
+            others = {name: part[name].to_numpy() for name in part.column_names if name != "vector"}
+            content = BytesIO()
+            np.savez(content, **prepare({**others, "vector": matrix(part["vector"])}))
+            yield pa.record_batch({"size": [len(part)], "content": [content.getvalue()]})
 
-@contextmanager
-def sharing(spark: SparkSession) -> Iterator[Share]:
-    """Gives a way to broadcast values that are freed everywhere on leaving, so results must be written by then."""
-    with ExitStack() as held:
+    limit_arrow_batches(vectors.sparkSession)
+    return vectors.mapInArrow(pack, "size bigint, content binary").withColumn("shard", F.spark_partition_id())
 
-        def share(value: object) -> Broadcast:
-            shared = spark.sparkContext.broadcast(value)
-            held.callback(shared.destroy)
-            return shared
 
-        yield share
+def query_blocks(queries: DataFrame, count: int, size: int, prepare: Callable[[Block], Block] = dict) -> DataFrame:
+    """At most ``count`` queries as numbered, saved blocks, spread so that a task holds only a few of them."""
+    spread = queries.repartition(max(ceil(count / size / _QUERY_BLOCKS_PER_TASK), 1))
+    return materialize(in_blocks(spread, size, prepare).selectExpr("monotonically_increasing_id() AS block", "content"))
 
 
-def in_query_blocks(
-    queries: DataFrame, block_queries: int, answer: Callable[[pa.Table, Share], DataFrame], score_type: str
+def search_blocks(
+    rows: DataFrame, queries: DataFrame, visit: Callable[[Leaders, Block, Block], None], k: int, score_type: type
 ) -> DataFrame:
-    """The ranked hits that ``answer`` gives for all ``queries``, which it gets about ``block_queries`` at a time."""
-    spark = queries.sparkSession
-    schema = f"query_id bigint, rank int, vec_id bigint, score {score_type}"
-    blocks = -(-queries.count() // block_queries)
-    folder, written = scratch_folder(spark, "search"), []
-    for block in range(blocks):
-        asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
-        if len(asked):
-            written.append(f"{folder}/{block}")
-            with sharing(spark) as share:
-                answer(asked, share).write.parquet(written[-1])
-    return spark.read.schema(schema).parquet(*written)
+    """Lets ``visit`` offer each block of rows to the leaders of each block of queries, whose matrices have one width.
+
+    The result is every shard's best ``k`` hits for each query, with the ``shard`` and the query's ``ceiling`` there.
+    """
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaders: dict[tuple[int, int], Leaders] = {}
+        for pair in (pair for batch in batches for pair in batch.to_pylist()):
+            asked, found = (dict(np.load(BytesIO(pair[side]))) for side in ("queries", "rows"))
+            # Components that only one side has meet zeros.
+            width = min(asked["vector"].shape[1], found["vector"].shape[1])
+            asked["vector"], found["vector"] = asked["vector"][:, :width], found["vector"][:, :width]
+            if (key := (pair["shard"], pair["block"])) not in leaders:
+                leaders[key] = Leaders(asked["vec_id"], k, score_type)
+            visit(leaders[key], asked, found)
+        return (best.to_batch(shard) for (shard, _), best in leaders.items())
+
+    asked = queries.selectExpr("block", "content AS queries").hint("shuffle_replicate_nl")
+    score = "bigint" if score_type is int else "double"
+    pairs = rows.selectExpr("shard", "content AS rows").join(asked)
+    return pairs.mapInArrow(task, f"query_id bigint, vec_id bigint, score {score}, ceiling double, shard int")
+
+
+def pair_products(queries: np.ndarray, query: np.ndarray, vectors: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """The inner products of the given pairs. Unlike in a matrix product, equal vectors get exactly equal sums."""
+    products = np.empty(len(query), queries.dtype)
+    step = max(BLOCK_CELLS // 16 // queries.shape[1], 1)
+    for start in range(0, len(query), step):
+        pairs = slice(start, start + step)
+        products[pairs] = (queries[query[pairs]] * vectors[row[pairs]]).sum(axis=1)
+    return products
+
+
+def largest_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """For each query, a bound on its inner product with any of the vectors, and on every partial sum of that."""
+    return np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
+
+
+def rounding_margins(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """For each query, by how much a product with any of the vectors may be off when it is summed in doubles."""
+    return largest_products(queries, vectors) * queries.shape[1] * 2.0**-50
+
+
+def ranked(hits: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` highest scores with their ``rank`` from 1, ties to the smaller vec_id."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _cut(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    for rest in map(pa.Table.from_batches, gathered(batches, 16 * BLOCK_CELLS)):
+        while len(rest):
+            widths = np.maximum.accumulate(pc.list_value_length(rest["vector"][:size]).to_numpy())
+            fitting = max(np.count_nonzero(widths * np.arange(1, len(widths) + 1) <= BLOCK_CELLS), 1)
+            yield rest[:fitting]
+            rest = rest[fitting:]

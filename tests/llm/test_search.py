@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
 from math import floor, inf, isfinite, nan
 
 import numpy as np
 import pytest
-from pyspark import Broadcast
 
 from closebook.llm import queries
 from closebook.llm.approximate_search import build_index, nearest_neighbours
-from closebook.llm.exact_search import exact_top_k
+from closebook.llm.exact_search import exact_top_k, gather_heads, quantized
 from closebook.llm.statements import EXACT_NEIGHBOURS_SQL
-from closebook.llm.vectors import in_query_blocks
+from closebook.llm.vectors import in_blocks, query_blocks
 from tests.builders import values
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.rows import embeddings, with_clashes
@@ -67,18 +67,39 @@ def test_empty_tables_give_no_hits(spark):
     assert nearest_neighbours(build_index(one, 5), nothing, 5).columns == list(HIT)
 
 
-def test_a_block_of_queries_is_freed_before_the_next_is_broadcast(spark, monkeypatch):
-    live, most_at_once, destroy = set(), [], Broadcast.destroy
-    monkeypatch.setattr(Broadcast, "destroy", lambda shared: live.remove(shared) or destroy(shared))
+def test_more_blocks_of_queries_take_no_more_jobs_and_no_broadcast(spark, monkeypatch):
+    context, rows = spark.sparkContext, list(enumerate(np.random.default_rng(1).normal(size=(40, 4)).tolist()))
+    given, jobs = embeddings(spark, rows), []
+    monkeypatch.delattr(type(context), "broadcast")
+    for block_queries in (40, 2):
+        context.setJobGroup(group := f"blocks of {block_queries} queries", "exact search")
+        found = exact_top_k(given, given, 3, block_queries=block_queries, block_rows=9)
+        assert values(found, *HIT) == brute_force(rows, 1, 3, integer_product)
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
+    assert jobs[1] <= jobs[0] + 2
 
-    def answer(block, share):
-        live.add(share(block["vec_id"].to_pylist()))
-        most_at_once.append(len(live))
-        return spark.createDataFrame(block).selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0L AS score")
 
-    found = in_query_blocks(spark.range(30).toDF("vec_id"), 10, answer, "bigint")
-    assert most_at_once == [1, 1, 1] and not live
-    assert values(found, "query_id") == list(range(30))
+def test_the_cutoff_settles_most_shards_without_a_second_visit(spark):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(3000, 16)).tolist()))
+    given, quantize = embeddings(spark, rows), partial(quantized, scale=256)
+    vectors = given.withColumnRenamed("embedding", "vector")
+    asked = query_blocks(vectors.where("vec_id % 50 = 0"), 60, 60, quantize)
+    heads = gather_heads(in_blocks(vectors, 500, quantize), asked, k=5, lists=2)
+    assert 0 < heads.open.count() < 60 * 3 / 2
+
+
+def test_a_row_that_heads_no_list_is_collected_by_the_threshold(spark):
+    lopsided = [(n, [4.0, -4.0] if n % 2 else [-4.0, 4.0]) for n in range(2, 60)]
+    given = embeddings(spark, [(0, [1.0, 1.0]), (99, [0.5, 0.5]), *lopsided])
+    assert values(exact_top_k(given, given.where("vec_id = 0"), 2), *HIT) == [(0, 1, 99, 65536), (0, 2, 2, 0)]
+
+
+def test_very_long_vectors_count_to_their_last_component(spark):
+    rows = [(n, [1.0, *20_000 * [0.0], float(last)]) for n, last in enumerate([1, -3, 2])] + [(3, [2.0])]
+    given = embeddings(spark, rows)
+    asked = given.where("vec_id = 0")
+    assert values(exact_top_k(given, asked, 3), *HIT) == brute_force(rows, 9, 3, integer_product)
+    assert values(nearest_neighbours(build_index(given, 3), asked, 3), *HIT) == brute_force(rows, 9, 3, product)
 
 
 def test_the_exact_query_equals_its_sql(spark, large_dir):
@@ -97,7 +118,7 @@ def test_clustered_vectors_of_unequal_length_are_found_in_a_small_share_of_the_r
     assert [hit[3] for hit in found] == pytest.approx([vectors[hit[0]] @ vectors[hit[2]] for hit in found], abs=1e-14)
     buckets = index.family.buckets(vectors)
     visited = [np.isin(buckets, probes).any(axis=1).mean() for probes in index.family.probes(vectors[::20])]
-    assert np.mean(visited) < 0.2 and index.rows.count() == len(rows)
+    assert np.mean(visited) < 0.2 and values(index.blocks, "sum(size)") == [len(rows)]
 
 
 def test_approximate_search_of_few_odd_rows_returns_them_all_in_order(spark):
