@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from io import BytesIO
 from itertools import groupby
 from math import ceil, log, log10
 
@@ -29,7 +30,7 @@ from closebook.llm.frames import limit_arrow_batches, over_texts, readable_text
 from closebook.llm.maximum_entropy import FactoredSoftmax, feature_hashes
 from closebook.llm.words import Tokens, tokens_of
 from closebook.operators.relational import lookup, union_all
-from closebook.session import stage
+from closebook.session import local_frame, stage
 
 _SLICE_BYTES = 4 << 20
 _COUNTED_BYTES = 32 << 20
@@ -156,6 +157,29 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def save_language_model(model: LanguageModel, folder: str) -> None:
+    """Writes the model under a new folder, so that later sessions can score other texts with it.
+
+    The counts go from executors to Parquet. The weights are written last, so a save that broke off cannot be loaded.
+    """
+    model.counts.write.parquet(f"{folder}/counts")
+    arrays = BytesIO()
+    np.savez(arrays, masses=model.masses, listed_words=len(model.lexicon.words), **vars(model.softmax))
+    content = arrays.getvalue()
+    parts = ((start, content[start : start + _SLICE_BYTES]) for start in range(0, len(content), _SLICE_BYTES))
+    weights = local_frame(model.counts.sparkSession, parts, {"start": "bigint", "content": "binary"})
+    weights.write.parquet(f"{folder}/weights")
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that :func:`save_language_model` wrote. It gives every text the score that it gave before."""
+    parts = sorted(spark.read.parquet(f"{folder}/weights").collect())
+    arrays = np.load(BytesIO(b"".join(part.content for part in parts)))
+    softmax, counts = FactoredSoftmax(arrays["bias"], arrays["weights"]), spark.read.parquet(f"{folder}/counts")
+    tokens, distinct, lexicon = _summarise(counts, int(arrays["listed_words"]), softmax.weights.shape[1])
+    return LanguageModel(counts, tokens, distinct, arrays["masses"], lexicon, softmax)
+
+
 def _tokenised(batches: Iterable[pa.Array]) -> Iterator[Tokens]:
     for held in gathered(batches, _SLICE_BYTES):
         for texts in text_slices(pa.concat_arrays(held), 2 * _SLICE_BYTES):

@@ -12,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
-from closebook.llm.language_model import fit_language_model, score_texts
+from closebook.llm.language_model import fit_language_model, load_language_model, save_language_model, score_texts
 from closebook.llm.maximum_entropy import FactoredSoftmax, feature_hashes
 from closebook.llm.queries import text_likelihoods
 from closebook.llm.words import tokens_of
@@ -93,6 +94,16 @@ def test_next_tokens_sum_to_one_and_a_score_is_their_product(spark, model):
     assert values(scored.where("doc_id = 2"), "score") == [pytest.approx(expected)]
 
 
+def test_a_saved_model_scores_alike_in_another_session_and_is_never_overwritten(spark, model, tmp_path):
+    save_language_model(model, str(tmp_path))
+    later, texts = spark.newSession(), [*ODD_TEXTS, (7, f"{agreeing(7)} {prose(7, 10)} unseen")]
+    scored = score_texts(documents(later, texts), load_language_model(later, str(tmp_path)))
+    expected = values(score_texts(documents(spark, texts), model), *scored.columns)
+    assert values(scored, *scored.columns) == list(map(pytest.approx, expected))
+    with pytest.raises(AnalysisException, match="already exists"):
+        save_language_model(model, str(tmp_path))
+
+
 def test_a_step_follows_the_gradient():
     draw = np.random.default_rng(0)
     start = FactoredSoftmax.untrained(draw.integers(1, 9, (4, 4)), hash_bits=10)
