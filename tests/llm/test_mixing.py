@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from fractions import Fraction
 from random import Random
 
 import numpy as np
@@ -88,3 +89,29 @@ def test_the_query_shares_out_the_whole_corpus(spark, sample_dir):
     assert values(targets, "sum(target)") == [pytest.approx(sum(size for _, size in sizes))]
     assert all(miss <= longest / 2 for miss, longest in misses(found))
     assert found.where("taken NOT IN (0, size, 2 * size, 3 * size)").isEmpty()
+
+
+def plain_targets(sizes: Counter) -> dict:
+    """Fills one source at a time, in exact fractions."""
+    weights = {source: 1 + place % 3 for place, source in enumerate(sorted(sizes, key=lambda s: (s is None, s)))}
+    targets, left = {}, Fraction(sizes.total())
+    for source in sorted(sizes, key=lambda source: Fraction(sizes[source], weights[source])):
+        open_weight = sum(weight for other, weight in weights.items() if other not in targets)
+        targets[source] = min(3 * sizes[source], left * weights[source] / open_weight)
+        left -= targets[source]
+    return targets
+
+
+def test_the_query_equals_plain_sharing_and_rounds_each_document_up_or_down(spark, tmp_path):
+    draw, sizes, taken = Random(8), Counter(), Counter()
+    sources = draw.choices(["web", "Wiki", "é", "books", None], [60, 25, 2, 4, 9], k=400)
+    rows = [(n, "w " * draw.randint(0, 40) or None, source) for n, source in enumerate(sources)]
+    documents(spark, rows, "source").write.parquet(f"{tmp_path}/documents.parquet")
+    for _, text, source in rows:
+        sizes[source] += len((text or "").split())
+    targets, found = plain_targets(sizes), queries.source_mix(spark, str(tmp_path))
+    for row, (doc_id, text, source) in zip(sorted(found.collect()), rows, strict=True):
+        assert row[:4] == (doc_id, len((text or "").split()), sizes[source], pytest.approx(float(targets[source])))
+        assert abs(row.taken - row.size * targets[source] / sizes[source]) < max(row.size, 1)
+        taken[source] += row.taken
+    assert all(abs(taken[source] - targets[source]) <= 20 for source in sizes) and taken["é"] == 3 * sizes["é"]

@@ -140,3 +140,20 @@ def test_the_query_judges_every_page_with_labels_and_runs_no_python(spark, sampl
     rows = found.collect()
     assert sorted(row.page_id for row in rows) == values(spark.read.parquet(f"{sample_dir}/pages.parquet"), "page_id")
     assert len({row.bad_share for row in rows}) > 5 and all(0 <= row.bad_share_floor < row.bad_share for row in rows)
+
+
+def plain_ruling(url: str | None) -> tuple:
+    host, slash, path = re.split("[?#]", (url or "").partition("://")[2])[0].partition("/")
+    host, path = host.encode().lower().decode(), slash + path
+    fitting = [
+        (domain + prefix, verdict)
+        for verdict, domain, prefix in queries.URL_RULES
+        if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+    ]
+    return host, path, *max(fitting, key=lambda ruling: len(ruling[0]), default=(None, None))
+
+
+def test_the_query_equals_trying_every_rule_on_every_page(spark, small_dir):
+    urls = values(spark.read.parquet(f"{small_dir}/pages.parquet"), "page_id", "url")
+    columns = "page_id", "host", "path", "rule", "IF(rule IS NULL, NULL, verdict)"
+    assert values(queries.url_verdicts(spark, small_dir), *columns) == [(n, *plain_ruling(url)) for n, url in urls]
