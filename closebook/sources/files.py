@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 import uuid
+from bisect import bisect_left
 from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# How the name of a file ends while it is being created.
+DRAFT = ".draft"
+
 
 class Files:
     """The few Hadoop file system calls that the DataFrame API does not offer."""
@@ -56,10 +60,18 @@ class Files:
         """:meth:`create` for a text."""
         self.create(path, text.encode())
 
+    def first_text(self, path: str, text: str) -> str:
+        """Creates the file unless another caller has, and returns the text that it holds."""
+        try:
+            self.create_text(path, text)
+        except FileExistsError:
+            return self.read_text(path)
+        return text
+
     def create(self, path: str, content: bytes) -> None:
         """Makes a new file appear complete or not at all. Of several processes that try, all but one get an error."""
         system, located = self._locate(path)
-        draft_name = f".{uuid.uuid4().hex}.draft"
+        draft_name = f".{uuid.uuid4().hex}{DRAFT}"
         address = system.makeQualified(located).toUri()
         if address.getScheme() == "file":
             _link_into_place(Path(address.getPath()), draft_name, content)
@@ -91,6 +103,31 @@ class Files:
             raise OSError(f"{source} could not be moved to {target}") from cause
 
 
+class NumberedFiles:
+    """Small files in one folder that are numbered from 1 without a gap."""
+
+    def __init__(self, files: Files, folder: str) -> None:
+        self._files, self._folder, self._seen = files, folder, 0
+
+    def newest(self) -> int:
+        """The highest number, or 0. There are no gaps, so it is found without listing years of files."""
+        seen, stride = self._seen, 1
+        while self._files.exists(self.path(seen + stride)):
+            seen, stride = seen + stride, 2 * stride
+        between = range(seen + 1, seen + stride)
+        newest = seen + bisect_left(between, True, key=lambda number: not self._files.exists(self.path(number)))
+        self._seen = newest
+        return newest
+
+    def path(self, number: int) -> str:
+        """Where the file of that number is, or will be."""
+        return f"{self._folder}/{number:012d}.json"
+
+    def read(self, number: int) -> str:
+        """The text of the file of that number."""
+        return self._files.read_text(self.path(number))
+
+
 def _link_into_place(target: Path, draft_name: str, content: bytes) -> None:
     """On a mounted file system a rename would overwrite another process's file, whereas a link fails."""
     target.parent.mkdir(parents=True, exist_ok=True)

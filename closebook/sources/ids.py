@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
 from collections.abc import Mapping
 from contextlib import suppress
 
-from closebook.sources.files import Files
+from closebook.sources.files import Files, NumberedFiles
 
 
 class IdSource:
@@ -18,28 +17,15 @@ class IdSource:
     """
 
     def __init__(self, files: Files, folder: str, highest: Mapping[str, int]) -> None:
-        self._files, self._folder, self._highest = files, folder, highest
-        self._seen = 0
+        self._files, self._grants, self._highest = files, NumberedFiles(files, folder), highest
 
     def take(self, **counts: int) -> dict[str, int]:
         """Reserves that many consecutive ids of each kind, and returns the first free id of every kind."""
         while True:
-            number = self._seen = self._newest()
-            granted = json.loads(self._files.read_text(self._path(number))) if number else {}
+            number = self._grants.newest()
+            granted = json.loads(self._grants.read(number)) if number else {}
             used = {kind: max(highest, granted.get(kind, 0)) for kind, highest in self._highest.items()}
             grant = {kind: last + counts.get(kind, 0) for kind, last in used.items()}
             with suppress(FileExistsError):
-                self._files.create_text(self._path(number + 1), json.dumps(granted | grant))
-                self._seen = number + 1
+                self._files.create_text(self._grants.path(number + 1), json.dumps(granted | grant))
                 return {kind: last + 1 for kind, last in used.items()}
-
-    def _newest(self) -> int:
-        """The number of the last grant. There are no gaps, so it is found without listing years of them."""
-        seen, stride = self._seen, 1
-        while self._files.exists(self._path(seen + stride)):
-            seen, stride = seen + stride, 2 * stride
-        between = range(seen + 1, seen + stride)
-        return seen + bisect_left(between, True, key=lambda number: not self._files.exists(self._path(number)))
-
-    def _path(self, number: int) -> str:
-        return f"{self._folder}/{number:012d}.json"

@@ -7,9 +7,9 @@ A new date touches none and is simply added. Then the files are exchanged as :mo
 so a table holds its old rows or its new ones wherever a job fails or is killed. Files are sorted by date and
 instrument, which lets Parquet skip to the dates that a reader asks for.
 
-Any number of commands may book runs at once. Any other change is refused if its folders have changed since it was
-staged, and :meth:`Warehouse.retrying` makes it again. A DataFrame is good until its files are replaced, so stage rows
-that are needed beyond that.
+Any number of threads and processes may book runs at once. Any other change is refused if its folders have changed since
+it was staged, and :meth:`Warehouse.retrying` makes it again. A DataFrame lists the files of one moment between swaps
+and is good until they are replaced, so stage rows that are needed beyond that.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from closebook.operators.constraints import ENFORCED, guarded, refusals
 from closebook.operators.relational import first_per_key, lookup, narrowed, union_all
 from closebook.session import local_frame, scratch_folder, stage, tune
 from closebook.sources import layout, swaps
-from closebook.sources.files import Files
+from closebook.sources.files import DRAFT, Files
 from closebook.sources.ids import IdSource
 from closebook.sources.layout import Scope
 from closebook.sources.measures import Tally, highest_in_footers, highest_values
@@ -137,6 +137,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = files or Files(spark)
+        self._turns = swaps.Turns(self._files, self.root)
         given = {"seed": seed and self._files.absolute(seed), "buckets": buckets, "lazy": lazy}
         self.seed, self._first_buckets, self._is_lazy = self._remember(given)
         self._seed_tables = open_tables(spark, self.seed) if self.seed else None
@@ -213,10 +214,16 @@ class Warehouse:
 
     def read_scope(self, scope: Scope, wanted: Column | str = "true") -> DataFrame:
         """At least the rows of a scope, as far as they are ``wanted``."""
-        table, marks = scope.table, self._marks(scope.table)
-        own, borrowed = self._scan(scope), self._borrowed(scope, marks)
-        if own is None and marks.started and table.folders == ONE_FOLDER:
-            raise FileNotFoundError(f"{self._path(table)} has lost the folder with its rows")
+        table = scope.table
+
+        def look() -> tuple[DataFrame | None, DataFrame | None]:
+            marks = self._marks(table)
+            own = self._scan(scope)
+            if own is None and marks.started and table.folders == ONE_FOLDER:
+                raise FileNotFoundError(f"{self._path(table)} has lost the folder with its rows")
+            return own, self._borrowed(scope, marks)
+
+        own, borrowed = self._turns.undisturbed(table.name, look)
         parts = [part for part in (own, borrowed) if part is not None]
         rows = union_all(parts or [local_frame(self.spark, [], table.columns)]).where(wanted)
         if table.version_key and own is not None:
@@ -245,11 +252,13 @@ class Warehouse:
     def publish(self, *changes: Staged) -> dict[Table, DataFrame]:
         """Makes changes to several tables all together or not at all, and returns the rows of the changed folders."""
         with swaps.SWAPPING:
-            for change in filter(self._is_overtaken, changes):
-                raise WriteConflict(f"another writer has changed {self._path(change.table)} meanwhile")
-            moves = [move for change in changes for move in self._moves(change)]
-            swaps.swap(self._files, self.root, [change.table.name for change in changes], moves)
-            return {change.table: self._read_back(change, self._path(change.table)) for change in changes}
+            while True:
+                turn = self._turns.newest() + 1
+                for change in filter(self._is_overtaken, changes):
+                    raise WriteConflict(f"another writer has changed {self._path(change.table)} meanwhile")
+                moves = [move for change in changes for move in self._moves(change)]
+                if swaps.swap(self._files, self.root, [change.table.name for change in changes], moves, turn):
+                    return {change.table: self._read_published(change) for change in changes}
 
     def retrying(self, table: Table, work: Callable[[], T], attempts: int = 8) -> T:
         """Calls ``work``, which reads a small table and may change it, again if it fails while another writer does so.
@@ -361,6 +370,13 @@ class Warehouse:
         filed = self.spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{path}" for path in paths))
         return filed.selectExpr(*layout.true_columns(table), *notes)
 
+    def _read_published(self, change: Staged) -> DataFrame:
+        def look() -> DataFrame:
+            swaps.finish_pending(self._files, self.root, change.table.name)
+            return self._read_back(change, self._path(change.table))
+
+        return self._turns.undisturbed(change.table.name, look)
+
     def _read_back(self, change: Staged, base: str) -> DataFrame:
         rows = self._scan(change.scope, base, change.notes)
         return local_frame(self.spark, [], {**change.table.columns, **change.notes}) if rows is None else rows
@@ -497,9 +513,11 @@ class Warehouse:
     def _remember(self, given: Mapping[str, object]) -> list:
         path = f"{self.root}/{_ROOT_FILE}"
         if not self._files.exists(path):
-            if self._files.count(f"{self.root}/*"):
+            # Another process may be creating the warehouse too, so its draft of that file does not count as content.
+            content = [found for found in self._files.paths(f"{self.root}/*") if not found.endswith(DRAFT)]
+            if content and not self._files.exists(path):
                 raise ValueError(f"{self.root} is neither a warehouse nor empty")
-            self._files.create_text(path, json.dumps(given))
+            self._files.first_text(path, json.dumps(given))
         recorded = json.loads(self._files.read_text(path))
         for key, value in given.items():
             if value not in (None, recorded.get(key)):

@@ -38,7 +38,7 @@ class BreakingFiles(Files):
     [
         *(({move: OSError}, "old") for move in range(1, 5)),
         *(({move: Stopped}, "new") for move in range(1, 6)),
-        *(({4: OSError, undoing: Stopped}, "new") for undoing in range(5, 9)),
+        *(({4: OSError, undoing: Stopped}, "old") for undoing in range(5, 9)),
     ],
 )
 def test_a_swap_that_breaks_at_any_rename_ends_on_one_side(spark, tmp_path, errors, left):
@@ -47,7 +47,7 @@ def test_a_swap_that_breaks_at_any_rename_ends_on_one_side(spark, tmp_path, erro
         (tmp_path / path).touch()
     moves = [("a/old", "_swaps/a0"), ("_swaps/a", "a/new"), ("b/old", "_swaps/b0"), ("_swaps/b", "b/new")]
     with pytest.raises((OSError, Stopped)):
-        swaps.swap(BreakingFiles(spark, errors), str(tmp_path), "ab", moves)
+        swaps.swap(BreakingFiles(spark, errors), str(tmp_path), "ab", moves, turn=1)
     swaps.finish_pending(Files(spark), str(tmp_path), "b")
     assert [path.name for path in tmp_path.glob("[ab]/*")] == [left, left]
     assert len(list(tmp_path.glob("_swaps/*"))) == 3 and not list(tmp_path.glob("_pending/*"))
