@@ -11,7 +11,19 @@ from pyspark.sql import DataFrame
 from closebook.config import Settings
 from closebook.functions.dates import checked_range, to_trade_date
 from closebook.operators.preflight import sync_preflight
-from closebook.plans import catchup, daily, disclosures, imports, loads, maintenance, panel, rebuild, repairs, staleness
+from closebook.plans import (
+    catchup,
+    daily,
+    disclosures,
+    imports,
+    loads,
+    losses,
+    maintenance,
+    panel,
+    rebuild,
+    repairs,
+    staleness,
+)
 from closebook.plans.context import FAILED, JobContext
 from closebook.queries.catalogue import catalogue
 from closebook.session import build_session
@@ -99,6 +111,12 @@ def _reorganize(context: JobContext, options: Namespace) -> DataFrame:
     return maintenance.reorganize(context, grown, options.small_bucket)
 
 
+def _lost_folders(context: JobContext, options: Namespace) -> DataFrame:
+    """List the folders that were removed from outside, and how each can be had again."""
+    report = losses.write_off_replaceable if options.write_off else losses.lost_folders
+    return report(context).orderBy("table_name", "folder")
+
+
 def _repair(context: JobContext, _: Namespace) -> DataFrame:
     """Land the corrections of all unclean loads and rerun their dates."""
     return repairs.repair_failed_loads(context).orderBy("request_date", "api_name")
@@ -194,6 +212,9 @@ def _parser() -> ArgumentParser:
     reorganize = command("reorganize", _reorganize)
     reorganize.add_argument("--small-bucket", type=int, default=layout.SMALL_BUCKET_INSTRUMENTS, help="in instruments")
 
+    lost = command("lost-folders", _lost_folders)
+    lost.add_argument("--write-off", action="store_true", help="hand the replaceable ones to catchup and rerun")
+
     import_factors = command("import-factors", _import_factors, reports_steps=True)
     import_factors.add_argument("--version", required=True)
     import_factors.add_argument("path")

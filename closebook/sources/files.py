@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterable
 from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
@@ -12,6 +14,7 @@ from pyspark.sql import SparkSession
 
 # How the name of a file ends while it is being created.
 DRAFT = ".draft"
+_SCHEME_AND_HOST = re.compile(r"([^:/]+:)?(//[^/]*)?")
 
 
 class Files:
@@ -22,10 +25,19 @@ class Files:
         self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
         self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
         self._conf = spark._jsc.hadoopConfiguration()
+        self._systems = {}
 
     def _locate(self, path: str):
-        located = self._path_class(path)
-        return located.getFileSystem(self._conf), located
+        located, host = self._path_class(path), _SCHEME_AND_HOST.match(path).group()
+        if host not in self._systems:
+            self._systems[host] = located.getFileSystem(self._conf)
+        return self._systems[host], located
+
+    def _mounted(self, path: str) -> Path | None:
+        """The path as Python can open it, if it lies on a mounted file system."""
+        system, located = self._locate(path)
+        address = system.makeQualified(located).toUri()
+        return Path(address.getPath()) if address.getScheme() == "file" else None
 
     def absolute(self, path: str) -> str:
         """The path with its scheme, so that it means the same from any working directory."""
@@ -70,12 +82,11 @@ class Files:
 
     def create(self, path: str, content: bytes) -> None:
         """Makes a new file appear complete or not at all. Of several processes that try, all but one get an error."""
-        system, located = self._locate(path)
         draft_name = f".{uuid.uuid4().hex}{DRAFT}"
-        address = system.makeQualified(located).toUri()
-        if address.getScheme() == "file":
-            _link_into_place(Path(address.getPath()), draft_name, content)
+        if mounted := self._mounted(path):
+            _link_into_place(mounted, draft_name, content)
             return
+        system, located = self._locate(path)
         draft = self._path_class(located.getParent(), draft_name)
         stream = system.create(draft, False)
         try:
@@ -85,10 +96,15 @@ class Files:
         if system.exists(located) or not system.rename(draft, located):
             raise FileExistsError(f"{path} was written by another process")
 
-    def make_folder(self, path: str) -> None:
-        """Makes a folder unless it is there."""
-        system, located = self._locate(path)
-        system.mkdirs(located)
+    def make_folders(self, base: str, folders: Iterable[str]) -> None:
+        """Makes those folders below ``base`` that are not there. On a mount, Hadoop would start a process for each."""
+        mounted = self._mounted(base)
+        for folder in folders:
+            if mounted:
+                (mounted / folder).mkdir(parents=True, exist_ok=True)
+            else:
+                system, located = self._locate(f"{base}/{folder}")
+                system.mkdirs(located)
 
     def move(self, source: str, target: str) -> None:
         """Renames a file or folder. A move that has been made already, by whichever process, is no error."""

@@ -9,13 +9,13 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
-from datetime import date
+from datetime import date, timedelta
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.dates import first_of_month, month_folder, year_folder
+from closebook.functions.dates import days_between, first_of_month, month_folder, year_folder
 from closebook.functions.text import safe_name, slug
 from closebook.sources.tables import ONE_FOLDER, Table
 
@@ -174,6 +174,16 @@ def date_folder(table: Table, day: date | None) -> str:
     return folder_path({table.sliced_by: day})
 
 
+def folder_dates(table: Table, folder: str) -> list[date]:
+    """The dates that a folder's name stands for. There are none if the table is not filed by date."""
+    values = dict(part.split("=") for part in folder.split("/"))
+    if values.get("month", "").isdigit():
+        first = date(int(values["year"]), int(values["month"]), 1)
+        return days_between(first, first_of_month(first, 1) - timedelta(days=1))
+    day = values.get(table.sliced_by, _NO_VALUE)
+    return [] if day == _NO_VALUE else [date.fromisoformat(day)]
+
+
 def folder_path(values: Mapping[str, object]) -> str:
     """The nested folders of these values."""
     spelled = {folder: "" if value is None else safe_name(str(value)) for folder, value in values.items()}

@@ -10,6 +10,9 @@ instrument, which lets Parquet skip to the dates that a reader asks for.
 Any number of threads and processes may book runs at once. Any other change is refused if its folders have changed since
 it was staged, and :meth:`Warehouse.retrying` makes it again. A DataFrame lists the files of one moment between swaps
 and is good until they are replaced, so stage rows that are needed beyond that.
+
+A folder stays even when it is emptied, and arrives together with an empty twin below the table's ``_folders``. A twin
+without its folder therefore means that rows were lost, and reading or changing them is an error.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, islice
 from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
@@ -47,6 +50,7 @@ _ROOT_FILE = "_warehouse.json"
 # Small files beside a table's folders say that none of it is left in the seed, which folders of it have been copied
 # from there so far, and how many buckets it has.
 _STARTED, _COPIED, _BUCKETS = "_table_started", "_copied-", "_buckets-"
+_TWINS = "_folders"
 _WRITE_OPTIONS = {
     # Parquet skips whole row groups and pages, so both are kept short enough to hold few dates.
     "parquet.block.row.count.limit": 1 << 17,
@@ -59,6 +63,10 @@ class WriteConflict(RuntimeError):
     """A change was refused, and has changed nothing, because another writer came in between."""
 
 
+class LostFolders(FileNotFoundError):
+    """Folders that a table had are gone. Restore them, or accept the loss with :meth:`Warehouse.write_off`."""
+
+
 class Export:
     """A read-only folder with one ``<table>.parquet``, a file or a folder of files, per table."""
 
@@ -158,6 +166,14 @@ class Warehouse:
         """The folders here that may hold rows of these dates (of one name)."""
         return self._files.paths(f"{self._path(table)}/{Scope.of(table, dates, name).pattern()}")
 
+    def lost_folders(self, table: Table, *, name: str | None = None) -> list[str]:
+        """The folders (of one name) that were removed from outside, as paths below the table's root."""
+        return self._between_swaps(table, lambda: self._lost(Scope.of(table, None, name)))
+
+    def write_off(self, table: Table, *, name: str | None = None) -> None:
+        """Accepts that the rows of the :meth:`lost_folders` are gone. The folders are there again, and empty."""
+        self._files.make_folders(self._path(table), self.lost_folders(table, name=name))
+
     def buckets(self, table: Table) -> int | None:
         """Over how many folders the table spreads its instruments, if any. A new table is sized by the market."""
         if "bucket" not in table.folders:
@@ -170,6 +186,7 @@ class Warehouse:
         if not self._marks(table).started and self._is_seeded(table):
             found.append(self._seed_tables.highest(table, *columns))
         if self._files.exists(self._path(table)):
+            self._refuse_lost(Scope(table))
             found.append(highest_in_footers(self.spark, self._path(table), layout.file_schema(table), columns))
         return [max(values) for values in zip(*found)]
 
@@ -219,8 +236,10 @@ class Warehouse:
         def look() -> tuple[DataFrame | None, DataFrame | None]:
             marks = self._marks(table)
             own = self._scan(scope)
-            if own is None and marks.started and table.folders == ONE_FOLDER:
-                raise FileNotFoundError(f"{self._path(table)} has lost the folder with its rows")
+            if table.folders != ONE_FOLDER:
+                self._refuse_lost(scope)
+            elif own is None and marks.started:
+                raise LostFolders(f"{self._path(table)} has lost the folder with its rows")
             return own, self._borrowed(scope, marks)
 
         own, borrowed = self._turns.undisturbed(table.name, look)
@@ -243,11 +262,13 @@ class Warehouse:
     ) -> Staged:
         """The first half of :meth:`overwrite`, optionally into another number of buckets. It changes no table."""
         scope, rows = Scope(table), guarded(table, table.conform(rows, *notes))
-        return self._stage(scope, rows, self._data_files(scope, rows), None, buckets=buckets, notes=notes)
+        change = self._stage(scope, rows, self._data_files(scope, rows), None, buckets=buckets, notes=notes)
+        self._files.make_folders(self._staged_path(change), self._lost(scope))
+        return change
 
     def read_staged(self, change: Staged) -> DataFrame:
         """The rows of a prepared change, until it is published."""
-        return self._read_back(change, f"{self.root}/{change.folder}/{change.table.name}")
+        return self._read_back(change, self._staged_path(change))
 
     def publish(self, *changes: Staged) -> dict[Table, DataFrame]:
         """Makes changes to several tables all together or not at all, and returns the rows of the changed folders."""
@@ -278,7 +299,9 @@ class Warehouse:
         """Adds ``rows`` in new files. A table whose keys are enforced takes an :meth:`upsert` instead."""
         if table in ENFORCED:
             raise ValueError(f"appending to {table.name} could repeat a stored key")
-        self.publish(self._stage(Scope.around(table, []), table.conform(rows), [], lambda stored: stored))
+        change = self._stage(Scope.around(table, []), table.conform(rows), [], lambda stored: stored)
+        self._refuse_lost(Scope.around(table, self._found(Scope(table), self._staged_path(change))))
+        self.publish(change)
 
     def book(self, table: Table, rows: Iterable[Mapping[str, object]]) -> None:
         """Appends a few rows held in Python as one new file. That takes no Spark job and disturbs no other writer."""
@@ -359,11 +382,35 @@ class Warehouse:
     def _scan(self, scope: Scope, base: str | None = None, notes: Mapping[str, str] | None = None) -> DataFrame | None:
         """The rows in a scope's folders here, if it has any such folder."""
         base = base or self._path(scope.table)
-        if scope.is_open:
-            scope = scope.closed(self._files.paths(f"{base}/{scope.pattern(down_to_dates=True)}"))
-        if scope.is_empty or not self._files.count(f"{base}/{scope.pattern()}"):
-            return None
-        return self._load(scope.table, base, [scope.pattern()], notes or {})
+        scope = self._closed(scope, base)
+        return self._load(scope.table, base, [scope.pattern()], notes or {}) if self._found(scope, base) else None
+
+    def _closed(self, scope: Scope, base: str) -> Scope:
+        if not scope.is_open:
+            return scope
+        return scope.closed(self._files.paths(f"{base}/{scope.pattern(down_to_dates=True)}"))
+
+    def _found(self, scope: Scope, base: str) -> set[str]:
+        """The scope's folders that exist below ``base``."""
+        scope, depth = self._closed(scope, base), len(scope.table.folders)
+        paths = [] if scope.is_empty else self._files.paths(f"{base}/{scope.pattern()}")
+        return {"/".join(path.split("/")[-depth:]) for path in paths}
+
+    def _lost(self, scope: Scope) -> list[str]:
+        twins = self._found(scope, f"{self._path(scope.table)}/{_TWINS}")
+        return sorted(twins and twins - self._found(scope, self._path(scope.table)))
+
+    def _refuse_lost(self, scope: Scope) -> None:
+        # A swap that is being taken back looks like a loss for a moment, so a loss is confirmed between swaps.
+        if self._lost(scope) and (lost := self._between_swaps(scope.table, lambda: self._lost(scope))):
+            raise LostFolders(f"{self._path(scope.table)} has lost {len(lost)} of its folders, the first is {lost[0]}")
+
+    def _between_swaps(self, table: Table, look: Callable[[], T]) -> T:
+        def after_pending() -> T:
+            swaps.finish_pending(self._files, self.root, table.name)
+            return look()
+
+        return self._turns.undisturbed(table.name, after_pending)
 
     def _load(self, table: Table, base: str, paths: Sequence[str], notes: Mapping[str, str]) -> DataFrame:
         schema = ", ".join([layout.filed_schema(table), *map(" ".join, notes.items())])
@@ -371,11 +418,7 @@ class Warehouse:
         return filed.selectExpr(*layout.true_columns(table), *notes)
 
     def _read_published(self, change: Staged) -> DataFrame:
-        def look() -> DataFrame:
-            swaps.finish_pending(self._files, self.root, change.table.name)
-            return self._read_back(change, self._path(change.table))
-
-        return self._turns.undisturbed(change.table.name, look)
+        return self._between_swaps(change.table, lambda: self._read_back(change, self._path(change.table)))
 
     def _read_back(self, change: Staged, base: str) -> DataFrame:
         rows = self._scan(change.scope, base, change.notes)
@@ -427,6 +470,8 @@ class Warehouse:
         ``seen`` lists all files of the scope, where the old ones are only some of them.
         """
         table, marks, buckets = scope.table, self._marks(scope.table), buckets or self.buckets(scope.table)
+        if staying:
+            self._refuse_lost(scope)
         typed = {name: rows.schema[name].dataType.simpleString() for name in notes}
         copying = scope if self._is_lazy and self._is_seeded(table) else Scope(table)
         borrowed = self._borrowed(copying, marks) if staying else None
@@ -445,7 +490,7 @@ class Warehouse:
         if tally:
             filed = tally.watch(filed, f"IF(_is_new, {table.sliced_by}, NULL)")
         order = dict.fromkeys([*table.folders, *filter(table.columns.get, (table.sliced_by, "instrument_id"))])
-        target = f"{self.root}/{change.folder}/{table.name}"
+        target = self._staged_path(change)
         with refusals():
             writer = filed.drop("_is_new").sortWithinPartitions(*order).write.options(**_WRITE_OPTIONS)
             writer.parquet(target, partitionBy=list(table.folders))
@@ -472,11 +517,13 @@ class Warehouse:
 
     def _moves(self, change: Staged) -> list[swaps.Move]:
         """The renames that set a change's old files aside and put its new ones in place. A new folder moves whole."""
-        table, staged = change.table, f"{self.root}/{change.folder}/{change.table.name}"
+        table, staged = change.table, self._staged_path(change)
         new = [_below_root(table, path) for path in self._files.paths(f"{staged}/{Scope(table).pattern()}/[!_.]*")]
-        if table.folders == ONE_FOLDER and not new and not self.folders(table, []):
-            new.append(layout.folder_path({ONE_FOLDER[0]: "all"}))
-            self._files.make_folder(f"{staged}/{new[0]}")
+        if table.folders == ONE_FOLDER and not new:
+            self._files.make_folders(staged, [layout.folder_path({ONE_FOLDER[0]: "all"})])
+        folders = sorted(self._found(Scope(table), staged))
+        twins = [f"{_TWINS}/{folder}" for folder in folders]
+        self._files.make_folders(staged, twins)
         marks = [path.rpartition("/")[2] for path in self._files.paths(f"{staged}/_*")]
         old = list(change.old_files)
         buckets = any(mark.startswith(_BUCKETS) for mark in marks) and self._marks(table).buckets
@@ -484,12 +531,11 @@ class Warehouse:
             old.append(f"{_BUCKETS}{buckets}")
         if table.takes_bookings:
             # Otherwise a booking could make the table's folder just before the staged one is moved there.
-            self._files.make_folder(self._path(table))
+            self._files.make_folders(self.root, [table.name])
 
         is_missing = cache(lambda path: not self._files.exists(f"{self.root}/{path}"))
-        new += [mark for mark in marks if is_missing(f"{table.name}/{mark}")]
-        ways = (list(accumulate([table.name, *path.split("/")], "{}/{}".format)) for path in new)
-        arriving = dict.fromkeys(next(filter(is_missing, way[:-1]), way[-1]) for way in ways)
+        ways = (accumulate([table.name, *path.split("/")], "{}/{}".format) for path in [*new, *folders, *twins, *marks])
+        arriving = dict.fromkeys(path for way in ways for path in islice(filter(is_missing, way), 1))
         aside = [(f"{table.name}/{file}", f"{change.folder}/replaced-{number}") for number, file in enumerate(old)]
         return aside + [(f"{change.folder}/{path}", path) for path in arriving]
 
@@ -527,6 +573,9 @@ class Warehouse:
     def _path(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
+    def _staged_path(self, change: Staged) -> str:
+        return f"{self.root}/{change.folder}/{change.table.name}"
+
     def _is_seeded(self, table: Table) -> bool:
         return self._seed_tables is not None and self._seed_tables.exists(table)
 
