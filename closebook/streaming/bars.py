@@ -18,6 +18,7 @@ from closebook.operators import adjustment, features, validation
 from closebook.operators.bars import BAR_KEY, current_bars, in_traded_markets
 from closebook.operators.calendar import distinct_dates
 from closebook.operators.instruments import active
+from closebook.operators.relational import shuffled
 from closebook.operators.rolling import instrument_series
 from closebook.plans.context import JobContext
 from closebook.session import materialize
@@ -59,7 +60,7 @@ def _update_checks(context: JobContext, batch: DataFrame) -> None:
         )
     )
     dates = distinct_dates(by_key)
-    stored = warehouse.read_slices(KEY_COUNTS, dates).selectExpr(*BAR_KEY, "struct(*) AS stored")
+    stored = shuffled(warehouse.read_slices(KEY_COUNTS, dates).selectExpr(*BAR_KEY, "struct(*) AS stored"))
     this_batch = F.lit(context.micro_batch)
     uncounted = by_key.join(stored, list(BAR_KEY), "left").where(~F.col("stored.last_batch").eqNullSafe(this_batch))
     sums = {name: F.expr(f"{name} + coalesce(stored.{name}, 0)") for name in _ADDED_UP}
