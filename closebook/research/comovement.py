@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.numbers import NEGLIGIBLE
-from closebook.operators.relational import lookup
+from closebook.operators.relational import broadcast_if_few, lookup, narrowed, shuffled
 from closebook.research.series import ordinary_returns
-from closebook.session import materialize, stage
+from closebook.session import materialize
 
 MIN_RETURNS = 60
 # Profiles are made dense this many at a time.
 BLOCK_PROFILES = 1000
-# Random hyperplanes per profile, and how many 64-bit words of their signs screen a candidate pair.
+# Random hyperplanes per profile, and how many 64-bit words of their signs screen a pair within its bucket.
 HYPERPLANES = 1024
 SCREEN_WORDS = 4
 
@@ -129,6 +129,9 @@ def similar_pairs(
     Profiles are hashed by the signs of random projections (Charikar, 2002), and only those that share a band of signs
     are compared. Bands get longer with the number of profiles, which keeps buckets small, and more numerous, so that a
     pair right at the threshold is missed with about ``miss_rate``.
+
+    In a market with a common factor, loosely related pairs grow with the square of the instruments. They are told from
+    close ones by their signs, first a few and then all, so that only close pairs have their profiles fetched.
     """
     disagree = acos(threshold) / pi
     band_bits = min(max(ceil(log2(max(profiles.count, 2))) - 1, 8), 40)
@@ -144,7 +147,7 @@ def similar_pairs(
             buckets = np.tile(np.arange(bands), (len(ids), 1))
             for bit in range(band_bits):
                 buckets = buckets * 2 + signs[:, picks[:, bit]]
-            screen = np.packbits(signs[:, : 64 * SCREEN_WORDS], axis=1).view(np.int64)
+            screen = np.packbits(signs, axis=1).view(np.int64)
             yield {"id": ids, "profile": matrix, "screen": screen, "buckets": buckets}
 
     hashed = materialize(
@@ -152,39 +155,53 @@ def similar_pairs(
             signatures, "id bigint, profile array<double>, screen array<bigint>, buckets array<bigint>"
         )
     )
-    bits = 64 * SCREEN_WORDS
-    most_differing = bits * disagree + 4 * sqrt(bits * disagree * (1 - disagree))
+
+    def most_differing(bits: int, deviations: int) -> int:
+        return int(bits * disagree + deviations * sqrt(bits * disagree * (1 - disagree)))
+
+    candidates = _candidate_pairs(hashed, most_differing(64 * SCREEN_WORDS, 4), block_size)
+    differing = " + ".join(f"bit_count(screen[{n}] ^ peer_screen[{n}])" for n in range(HYPERPLANES // 64))
+    close = _with_both(candidates, hashed, "screen").where(f"{differing} <= {most_differing(HYPERPLANES, 5)}")
+    close = materialize(close.selectExpr("id", "peer_id"))
+    paired = narrowed(hashed, close.selectExpr("explode(array(id, peer_id)) AS id").distinct())
     cosine = "aggregate(zip_with(profile, peer_profile, (a, b) -> a * b), 0D, (total, term) -> total + term)"
     return (
-        _candidate_pairs(hashed, most_differing, block_size)
-        .join(hashed.selectExpr("id", "profile"), "id")
-        .join(hashed.selectExpr("id AS peer_id", "profile AS peer_profile"), "peer_id")
+        _with_both(close, paired, "profile")
         .selectExpr("id AS instrument_id", "peer_id", f"{cosine} AS similarity")
         .where(F.col("similarity") >= threshold)
     )
 
 
-def _candidate_pairs(hashed: DataFrame, most_differing: float, block_size: int) -> DataFrame:
+def _with_both(pairs: DataFrame, hashed: DataFrame, column: str) -> DataFrame:
+    """Adds a column of each pair's first member, and that of its second as ``peer_<column>``."""
+    own, peers = hashed.selectExpr("id", column), hashed.selectExpr("id AS peer_id", f"{column} AS peer_{column}")
+    return pairs.join(shuffled(own), "id").join(shuffled(peers), "peer_id")
+
+
+def _candidate_pairs(hashed: DataFrame, most_differing: int, block_size: int) -> DataFrame:
     """The distinct pairs that share a bucket and differ in few of their screening signs.
 
     A bucket with more than ``block_size`` members is cut into blocks, and each pair of blocks is a join key of its own,
-    so a crowd of near copies is spread over many tasks without losing a pair.
+    so a crowd of near copies is spread over many tasks without losing a pair. Both sides of the join are the same rows
+    under the same keys, and so share one shuffle.
     """
     words = [f"word_{index}" for index in range(SCREEN_WORDS)]
     screen = (f"screen[{n}] AS {word}" for n, word in enumerate(words))
-    members = stage(hashed.selectExpr("id", *screen, "explode(buckets) AS bucket"), "bands")
-    shared = members.groupBy("bucket").count().where("count > 1")
-    sizes = shared.selectExpr("bucket", f"ceil(count / {block_size}) AS blocks")
-    cells = lookup(members, sizes, ["bucket"], "inner").selectExpr(
-        "*", "pmod(xxhash64(id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS peer_block"
-    )
-    peers = cells.selectExpr(
-        "bucket", "peer_block AS block", "block AS peer_block", *(f"{name} AS peer_{name}" for name in ("id", *words))
+    members = hashed.selectExpr("id", *screen, "explode(buckets) AS bucket")
+    crowded = members.groupBy("bucket").count().where(f"count > {block_size}")
+    sizes = materialize(crowded.selectExpr("bucket", f"ceil(count / {block_size}) AS blocks"))
+    cell = "least(block, peer_block) * blocks + greatest(block, peer_block) AS cell"
+    cells = (
+        lookup(members, broadcast_if_few(sizes), ["bucket"])
+        .fillna(1, "blocks")
+        .selectExpr("*", "pmod(xxhash64(id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS peer_block")
+        .selectExpr("bucket", cell, "IF(block = peer_block, NULL, block < peer_block) AS side", "id", *words)
     )
-    differing = " + ".join(f"bit_count({word} ^ peer_{word})" for word in words)
+    differing = " + ".join(f"bit_count(own.{word} ^ peer.{word})" for word in words)
     return (
-        cells.join(peers.hint("merge"), ["bucket", "block", "peer_block"])
-        .where(f"id < peer_id AND {differing} <= {int(most_differing)}")
-        .selectExpr("id", "peer_id")
+        cells.alias("own")
+        .join(shuffled(cells.alias("peer")), ["bucket", "cell"])
+        .where(f"own.id < peer.id AND (own.side = peer.side) IS NOT TRUE AND {differing} <= {most_differing}")
+        .selectExpr("own.id AS id", "peer.id AS peer_id")
         .distinct()
     )

@@ -163,3 +163,18 @@ def test_studies_of_a_market_without_enough_history_are_empty(spark, odd_dir):
     profiles = comovement.Profiles.of(inputs.adjusted(spark, odd_dir).where("trade_date < '2024-02-01'"))
     assert comovement.leading_factor(profiles).isEmpty()
     assert comovement.similar_pairs(profiles).isEmpty()
+
+
+def test_profiles_are_fetched_for_close_pairs_but_not_for_loosely_related_ones(spark, monkeypatch):
+    random, fetched, with_both = np.random.default_rng(3), {}, comovement._with_both
+    returns = dict(enumerate(random.normal(0, 0.01, 400) + random.normal(0, 0.01, (60, 400))))
+    returns[60] = returns[0] + random.normal(0, 0.002, 400)
+
+    def counting(pairs, hashed, column):
+        fetched[column] = pairs.count()
+        return with_both(pairs, hashed, column)
+
+    monkeypatch.setattr(comovement, "_with_both", counting)
+    pairs = comovement.similar_pairs(comovement.Profiles.of(walks(spark, returns)))
+    assert values(pairs, "instrument_id", "peer_id") == [(0, 60)]
+    assert fetched["profile"] < fetched["screen"] / 10
