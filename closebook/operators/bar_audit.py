@@ -13,7 +13,7 @@ from closebook.operators.bars import BAR_KEY, in_traded_markets, traded_keys
 from closebook.operators.calendar import open_dates
 from closebook.operators.instruments import listed_spans
 from closebook.operators.relational import lookup, union_all
-from closebook.operators.rolling import instrument_series, simple_return
+from closebook.operators.rolling import by_instrument, instrument_series, simple_return
 from closebook.operators.validation import is_covered
 from closebook.sources.tables import Table
 
@@ -88,13 +88,22 @@ def missing_sessions(raw: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def flat_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
-    """Each run of at least ``min_bars`` consecutive current bars with exactly the same close."""
+    """Each run of at least ``min_bars`` consecutive current bars with exactly the same close.
+
+    Nearly every bar is a run of its own, so short runs are dropped while the bars are still in order. The aggregate
+    then holds only the runs that are returned.
+    """
     series = instrument_series()
+    lasts = F.lead("run", max(min_bars - 1, 0)).over(series) == F.col("run")
     return (
-        bars.withColumns(
+        by_instrument(bars)
+        .withColumns(
             {"moved": F.col("close") != F.lag("close").over(series), "is_last": F.lead("close").over(series).isNull()}
         )
         .withColumn("run", F.count_if("moved").over(series))
+        .withColumn("long_run", F.when(lasts, F.col("run")))
+        .withColumn("last_long_run", F.max("long_run").over(series))
+        .where("run = last_long_run")
         .groupBy("instrument_id", "run")
         .agg(
             F.expr("min(trade_date) AS run_start"),
@@ -104,7 +113,6 @@ def flat_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
             F.expr("count_if(volume = 0) AS zero_volume_bars"),
             F.expr("bool_or(is_last) AS is_ongoing"),
         )
-        .where(F.col("bars") >= min_bars)
         .drop("run")
     )
 

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from math import isqrt
+from math import ceil, isqrt
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from closebook.sources.measures import input_bytes
+
+# That much Parquet holds about 300,000 bars.
+TASK_INPUT_BYTES = 8 << 20
 # Below this share of the sum of squares, what is left after taking out the mean is rounding and not variation.
 _CANCELLATION = 1e-13
 
@@ -18,6 +22,17 @@ def instrument_series() -> WindowSpec:
     return Window.partitionBy("instrument_id").orderBy("trade_date")
 
 
+def by_instrument(bars: DataFrame) -> DataFrame:
+    """Deals whole instruments out to a number of tasks that grows with the files that the bars come from.
+
+    Spark sizes tasks by their compressed shuffle, and only up to a fixed number of them, while each sort of a task
+    holds its bars in full. Joins and windows by instrument reuse this shuffle. Small inputs are left to Spark.
+    """
+    cores = bars.sparkSession.sparkContext.defaultParallelism
+    waves = ceil(input_bytes(bars) / TASK_INPUT_BYTES / cores)
+    return bars.repartition(waves * cores, "instrument_id") if waves > 1 else bars
+
+
 def simple_return(price: str, bars: int, series: WindowSpec) -> Column:
     """The price over the one that many rows earlier, minus 1; null without such a row or if its price is zero."""
     return F.try_divide(price, F.lag(price, bars).over(series)) - 1

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from closebook.queries import quality
 from closebook.sources import tables
 from closebook.streaming import bars as bar_streams
-from tests.builders import bar, day, frame, values
+from tests.builders import bar, day, frame, values, write_tables
 from tests.plans import plan_of
 
 
@@ -30,6 +32,20 @@ def join_keys(plans: list[str], kind: str) -> list[str]:
     return re.findall(rf"\) {kind}.*\nLeft keys \[\d+]: (.*)", "".join(plans))
 
 
+@pytest.fixture
+def long_market(spark, tmp_path, monkeypatch) -> str:
+    """Bars that count as three tasks a core. Instrument n begins with a run of n % 7 equal closes."""
+    rows = [bar(n, day(at), 100 if at < n % 7 else 200 + at) for n in range(700) for at in range(6)]
+    folder = write_tables(tmp_path, {tables.RAW_PRICES: rows, tables.EVENTS: []})
+    share = Path(tables.RAW_PRICES.path_in(folder)).stat().st_size // (3 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr("closebook.operators.rolling.TASK_INPUT_BYTES", share)
+    return folder
+
+
+def tasks_a_core(rows: DataFrame) -> float:
+    return rows.rdd.getNumPartitions() / rows.sparkSession.sparkContext.defaultParallelism
+
+
 def test_the_check_stream_broadcasts_no_keys_just_because_their_files_are_small(
     spark, seeded, written_plans, monkeypatch
 ):
@@ -40,3 +56,10 @@ def test_the_check_stream_broadcasts_no_keys_just_because_their_files_are_small(
         job.apply_batch(context, frame(spark, tables.RAW_PRICES, [bar(first + n, day(0)) for n in range(20)]))
     assert values(context.warehouse.read(job.result), "price_rows", "surplus_rows") == [(40, 5)]
     assert join_keys(written_plans, "SortMergeJoin") and not join_keys(written_plans, "BroadcastHashJoin")
+
+
+def test_flat_runs_are_found_in_as_many_tasks_as_the_input_calls_for(spark, long_market):
+    runs = quality.stale_price_runs(spark, long_market)
+    expected = [(n, day(0), n % 7, n % 7 == 6) for n in range(700) if n % 7 >= 5]
+    assert values(runs, "instrument_id", "run_start", "bars", "is_ongoing") == expected
+    assert tasks_a_core(runs) >= 3
