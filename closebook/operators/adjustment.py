@@ -17,6 +17,7 @@ from closebook.operators.actions import dated_events
 from closebook.operators.bars import BAR_KEY, current_bars, in_traded_markets, traded_keys
 from closebook.operators.ordering import running_product, running_sum, with_running
 from closebook.operators.relational import narrowed
+from closebook.operators.rolling import by_instrument
 
 AS_KNOWN_VERSION = "as_known"
 FACTOR_PLACES = 10
@@ -102,7 +103,7 @@ def adjusted_bars(raw: DataFrame, events: DataFrame, through: str = "shares_outs
 
     Keeping both in one row spares later steps a join between raw and adjusted prices.
     """
-    return apply_factors(with_factors(current_bars(raw, through), adjusting_events(events)))
+    return apply_factors(with_factors(by_instrument(current_bars(raw, through)), adjusting_events(events)))
 
 
 def adjusted_by(raw: DataFrame, factors: DataFrame) -> DataFrame:
@@ -204,6 +205,6 @@ def backward_adjusted(raw: DataFrame, events: DataFrame) -> DataFrame:
             F.product("ratio").over(newest_first).alias("later_ratio"),
         )
     )
-    bars = with_step_in_force(current_bars(raw, "volume"), steps).fillna(1.0, "later_ratio")
+    bars = with_step_in_force(by_instrument(current_bars(raw, "volume")), steps).fillna(1.0, "later_ratio")
     prices = (f"try_divide({price}, later_ratio) AS back_{price}" for price in PRICES)
     return bars.selectExpr(*BAR_KEY, "later_ratio", *prices, "volume * later_ratio AS back_volume")

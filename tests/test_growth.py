@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from closebook.queries import quality
+from closebook.queries import quality, research
 from closebook.sources import tables
 from closebook.streaming import bars as bar_streams
 from tests.builders import bar, day, frame, values, write_tables
@@ -63,3 +63,9 @@ def test_flat_runs_are_found_in_as_many_tasks_as_the_input_calls_for(spark, long
     expected = [(n, day(0), n % 7, n % 7 == 6) for n in range(700) if n % 7 >= 5]
     assert values(runs, "instrument_id", "run_start", "bars", "is_ongoing") == expected
     assert tasks_a_core(runs) >= 3
+
+
+def test_total_returns_are_built_in_as_many_tasks_as_the_input_calls_for(spark, long_market):
+    series = research.total_return_series(spark, long_market)
+    assert values(series.where("instrument_id = 5"), "return_index") == pytest.approx([*5 * [100], 205])
+    assert tasks_a_core(series) >= 3
