@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from closebook.operators import bars
+from closebook.plans import builds, staleness
 from closebook.queries import quality, research
 from closebook.sources import tables
 from closebook.streaming import bars as bar_streams
-from tests.builders import bar, day, frame, values, write_tables
+from tests.builders import bar, day, event, frame, instrument, values, write_tables
 from tests.plans import plan_of
 
 
@@ -69,3 +72,25 @@ def test_total_returns_are_built_in_as_many_tasks_as_the_input_calls_for(spark,
     series = research.total_return_series(spark, long_market)
     assert values(series.where("instrument_id = 5"), "return_index") == pytest.approx([*5 * [100], 205])
     assert tasks_a_core(series) >= 3
+
+
+def test_keys_are_unpacked_after_their_last_shuffle_and_none_is_lost(spark):
+    dates = [None, date(1969, 12, 31), *map(day, range(130))]
+    rows = [{**bar(n, day(0)), "trade_date": when} for n in (None, 1, 1) for when in dates]
+    keys = bars.traded_keys(frame(spark, tables.RAW_PRICES, rows))
+    assert values(keys, *bars.BAR_KEY) == [(n, when) for n in (None, 1) for when in dates]
+    assert plan_of(keys).index("Generate") < plan_of(keys).index("Exchange")
+
+
+def test_outdated_dates_that_have_prices_are_found_without_opening_a_snapshot(spark, seeded, monkeypatch):
+    dates, opened = [day(0), day(1), day(2)], set()
+    context = seeded({tables.RAW_PRICES: [bar(1, when) for when in dates], tables.INSTRUMENTS: [instrument(1)]})
+    warehouse, read = context.warehouse, context.warehouse.read_scope
+    adjusted = builds.build_adjusted(context, dates, from_events=True).written[tables.ADJUSTED_PRICES]
+    builds.build_universe(context, dates, adjusted)
+    warehouse.overwrite(tables.EVENTS, frame(spark, tables.EVENTS, [event(1, "SPLIT", day(1), 2)]))
+    monkeypatch.setattr(warehouse, "read_scope", lambda scope, *rest: opened.add(scope.table) or read(scope, *rest))
+    stale = staleness.stale_rows(context)
+    assert staleness.outdated_dates(context, stale) == dates[1:] and tables.UNIVERSE not in opened
+    warehouse.clear(tables.ADJUSTED_PRICES, [day(2)])
+    assert staleness.outdated_dates(context, stale) == dates[1:] and tables.UNIVERSE in opened
