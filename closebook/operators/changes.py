@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.config import FeatureSpec
-from closebook.operators.relational import union_all
+from closebook.operators.relational import narrowed, union_all
+from closebook.session import materialize
 
 # A number has changed if it moved by more than this share of its old size, or of 1 if that is larger.
 TOLERANCE = 1e-6
@@ -25,12 +26,10 @@ class Snapshots(NamedTuple):
 
 def snapshot_changes(old: Snapshots, new: Snapshots, spec: FeatureSpec) -> DataFrame:
     """Each row that ``entered``, ``left``, has another ``reason`` or other ``features``, with its new features."""
-    sides = _side_by_side(
-        old_place=old.universe.select(*_KEY, "included_flag", "exclusion_reason"),
-        new_place=new.universe.select(*_KEY, "included_flag", "exclusion_reason"),
-        old=old.features.select(*_KEY, *spec.columns),
-        new=new.features.select(*_KEY, *spec.columns),
-    )
+    places = [side.universe.select(*_KEY, "included_flag", "exclusion_reason") for side in (old, new)]
+    features = [side.features.select(*_KEY, *spec.columns) for side in (old, new)]
+    places, features = _where_unequal("instrument_id", places, features)
+    sides = _side_by_side(old_place=places[0], new_place=places[1], old=features[0], new=features[1])
     was_in, is_in = (F.col(f"{side}.included_flag").eqNullSafe(True) for side in ("old_place", "new_place"))
     change = (
         F.when(is_in & ~was_in, "entered")
@@ -61,6 +60,25 @@ def feature_change_counts(old: DataFrame, new: DataFrame, spec: FeatureSpec) ->
     return counts.where("features_added + features_dropped + features_changed > 0")
 
 
+def _where_unequal(column: str, *pairs: list[DataFrame]) -> list[list[DataFrame]]:
+    """Pairs of old and new rows, without the values of ``column`` whose rows are the same on both sides of every pair.
+
+    A row count and a 64-bit checksum for each value tell that, and they are all that is shuffled of unchanged rows.
+    """
+
+    def signed(rows: DataFrame, pair: int, sign: int) -> DataFrame:
+        # A hash passes over nulls, so it is told where they are. Its halves are summed apart, which cannot overflow.
+        cells = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns)
+        return rows.selectExpr(column, f"xxhash64({pair}, {cells}) AS digest", f"{sign} AS rows").selectExpr(
+            column, "rows", "rows * shiftright(digest, 32) AS high", "rows * (digest & 4294967295) AS low"
+        )
+
+    terms = union_all(signed(rows, n, sign) for n, pair in enumerate(pairs) for rows, sign in zip(pair, (-1, 1)))
+    balances = terms.groupBy(column).agg(F.expr("sum(rows) <> 0 OR sum(high) <> 0 OR sum(low) <> 0 AS differs"))
+    unequal = materialize(balances.where("differs").select(column))
+    return [[narrowed(rows, unequal) for rows in pair] for pair in pairs]
+
+
 def _side_by_side(**sides: DataFrame) -> DataFrame:
     """One row per key, with each side's other columns as a struct or null: a full join of all in a single shuffle."""
     packed = (rows.select(*_KEY, F.struct(*rows.columns[len(_KEY) :]).alias(name)) for name, rows in sides.items())

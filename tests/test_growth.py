@@ -9,7 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from closebook.operators import bars
+from closebook.config import FeatureSpec
+from closebook.operators import bars, changes
 from closebook.plans import builds, staleness
 from closebook.queries import quality, research
 from closebook.sources import tables
@@ -45,6 +46,28 @@ def long_market(spark, tmp_path, monkeypatch) -> str:
     return folder
 
 
+@pytest.fixture
+def compared_rows(monkeypatch) -> list[int]:
+    """How many rows each side brings to a comparison of snapshots."""
+    counts, compare = [], changes._side_by_side
+
+    def counting(**sides):
+        counts.extend(rows.count() for rows in sides.values())
+        return compare(**sides)
+
+    monkeypatch.setattr(changes, "_side_by_side", counting)
+    return counts
+
+
+def snapshots(spark, edits: dict) -> changes.Snapshots:
+    """Twenty members on three dates, with other values for some pairs of instrument and date."""
+    usual = {"included_flag": True, "ret_5d": 0.5}
+    keys = [(n, day(at)) for n in range(20) for at in range(3)]
+    rows = [{"instrument_id": n, "snapshot_date": when, **usual, **edits.get((n, when), {})} for n, when in keys]
+    stores = tables.UNIVERSE, tables.feature_table(FeatureSpec())
+    return changes.Snapshots(*(frame(spark, table, rows) for table in stores))
+
+
 def tasks_a_core(rows: DataFrame) -> float:
     return rows.rdd.getNumPartitions() / rows.sparkSession.sparkContext.defaultParallelism
 
@@ -94,3 +117,11 @@ def test_outdated_dates_that_have_prices_are_found_without_opening_a_snapshot(sp
     assert staleness.outdated_dates(context, stale) == dates[1:] and tables.UNIVERSE not in opened
     warehouse.clear(tables.ADJUSTED_PRICES, [day(2)])
     assert staleness.outdated_dates(context, stale) == dates[1:] and tables.UNIVERSE in opened
+
+
+def test_only_instruments_with_other_snapshot_rows_are_compared(spark, compared_rows):
+    edits = {(3, day(1)): {"ret_5d": None, "ret_20d": 0.5}, (4, day(2)): {"included_flag": False}}
+    found = changes.snapshot_changes(snapshots(spark, {}), snapshots(spark, edits), FeatureSpec())
+    expected = [(3, "features", ["ret_5d", "ret_20d"]), (4, "left", [])]
+    assert values(found, "instrument_id", "change", "changed_features") == expected
+    assert compared_rows == [6, 6, 6, 6]
