@@ -50,7 +50,8 @@ def snapshot_changes(old: Snapshots, new: Snapshots, spec: FeatureSpec) -> DataF
 
 def feature_change_counts(old: DataFrame, new: DataFrame, spec: FeatureSpec) -> DataFrame:
     """For each date whose features differ, how many instruments were added, dropped and changed."""
-    sides = _side_by_side(old=old.select(*_KEY, *spec.columns), new=new.select(*_KEY, *spec.columns))
+    (features,) = _where_unequal("snapshot_date", [side.select(*_KEY, *spec.columns) for side in (old, new)])
+    sides = _side_by_side(old=features[0], new=features[1])
     in_both = F.expr("old IS NOT NULL AND new IS NOT NULL")
     counts = sides.groupBy(F.col("snapshot_date").alias("trade_date")).agg(
         F.expr("count_if(old IS NULL) AS features_added"),

@@ -125,3 +125,10 @@ def test_only_instruments_with_other_snapshot_rows_are_compared(spark, compared_
     expected = [(3, "features", ["ret_5d", "ret_20d"]), (4, "left", [])]
     assert values(found, "instrument_id", "change", "changed_features") == expected
     assert compared_rows == [6, 6, 6, 6]
+
+
+def test_only_dates_with_other_feature_rows_are_compared(spark, compared_rows):
+    new = snapshots(spark, {(3, day(1)): {"ret_5d": 0.6}, (4, day(1)): {"instrument_id": 99}})
+    counts = changes.feature_change_counts(snapshots(spark, {}).features, new.features, FeatureSpec())
+    assert values(counts, *counts.columns) == [(day(1), 1, 1, 1)]
+    assert compared_rows == [20, 20]
