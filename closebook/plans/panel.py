@@ -12,7 +12,7 @@ from closebook.config import FeatureSpec
 from closebook.functions.dates import checked_range
 from closebook.operators.bars import current_bars
 from closebook.operators.calendar import distinct_dates
-from closebook.operators.relational import union_all
+from closebook.operators.relational import shuffled, union_all
 from closebook.plans.context import EXPORT_PANEL, SUCCESS, WARNING, JobContext, Outcome
 from closebook.session import local_frame
 from closebook.sources import tables
@@ -72,14 +72,14 @@ def export_panel(
     notes = {day: grades[day].status_note if day in grades else UNGRADED_NOTE for day in dates if day not in ready}
 
     def of_bars(bars: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-        return bars.selectExpr("instrument_id", "trade_date AS snapshot_date", *columns)
+        return shuffled(bars.selectExpr("instrument_id", "trade_date AS snapshot_date", *columns))
 
     with context.booked(EXPORT_PANEL, dates) as run:
         members = warehouse.read_slices(tables.UNIVERSE, ready, name=universe).where("included_flag")
         raw = current_bars(warehouse.read_slices(tables.RAW_PRICES, ready), through=_SIZES[-1])
         rows = (
             warehouse.read_slices(feature_table, ready, name=features.name)
-            .join(members.select(*_KEY, *_NAMES), _KEY)
+            .join(shuffled(members.select(*_KEY, *_NAMES)), _KEY)
             .join(of_bars(warehouse.read_slices(tables.ADJUSTED_PRICES, ready), _PRICES), _KEY, "left")
             .join(of_bars(raw, _SIZES), _KEY, "left")
         )

@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from closebook.config import FeatureSpec
-from closebook.operators import bars, changes
-from closebook.plans import builds, staleness
+from closebook.operators import bars, changes, validation
+from closebook.plans import builds, panel, staleness
 from closebook.queries import quality, research
 from closebook.sources import tables
 from closebook.streaming import bars as bar_streams
-from tests.builders import bar, day, event, frame, instrument, values, write_tables
+from tests.builders import bar, day, event, frame, instrument, readiness_row, values, write_tables
 from tests.plans import plan_of
 
 
@@ -132,3 +132,20 @@ def test_only_dates_with_other_feature_rows_are_compared(spark, compared_rows):
     counts = changes.feature_change_counts(snapshots(spark, {}).features, new.features, FeatureSpec())
     assert values(counts, *counts.columns) == [(day(1), 1, 1, 1)]
     assert compared_rows == [20, 20]
+
+
+def test_repeats_are_counted_exactly_without_a_distinct_over_all_bars(spark):
+    ids = [-(2**63), -65, -1, 0, 63, 63, 64, 2**63 - 1, 2**63 - 1, None]
+    counts = validation.price_counts(frame(spark, tables.RAW_PRICES, [bar(n, day(0)) for n in ids]))
+    assert values(counts, *counts.columns) == [(day(0), 10, 3, 0, 0)]
+    assert "distinct" not in plan_of(counts)
+
+
+def test_the_panel_joins_its_tables_without_broadcasting_one(spark, seeded, written_plans):
+    member = {"instrument_id": 1, "snapshot_date": day(0), "included_flag": True, "universe_name": "all"}
+    spec = FeatureSpec()
+    stored = dict.fromkeys((tables.UNIVERSE, tables.feature_table(spec)), [{**member, "feature_set_name": spec.name}])
+    stored |= dict.fromkeys((tables.RAW_PRICES, tables.ADJUSTED_PRICES), [bar(1, day(0), adj_close=7.0)])
+    context = seeded({**stored, tables.READINESS: [readiness_row(day(0), True)]})
+    assert values(panel.export_panel(context, "all", spec).panel, "adj_close", "volume") == [(7, 100)]
+    assert len(join_keys(written_plans, "SortMergeJoin")) == 3
