@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from closebook.config import FeatureSpec, UniverseSpec
 from closebook.functions.dates import first_of_month
-from closebook.operators.bars import in_index_families, index_closes, of_instruments
+from closebook.operators.bars import in_index_families, index_closes
+from closebook.operators.day_sets import day_block, holds_day, packed_days
 from closebook.operators.instruments import todays_roster
 from closebook.operators.relational import union_all
 from closebook.operators.rolling import (
+    by_instrument,
     instrument_series,
     rolling_max,
     rolling_moments,
@@ -123,7 +125,15 @@ def member_features(
 
 
 def snapshot_features(adjusted: DataFrame, snapshots: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
-    """The features of the included rows of stored universe snapshots."""
-    members = snapshots.where("included_flag").selectExpr("instrument_id", "snapshot_date")
-    featured = with_features(of_instruments(adjusted, members), spec)
-    return featured.selectExpr("*", "trade_date AS snapshot_date").join(members, members.columns, "left_semi")
+    """The features of the included rows of stored universe snapshots.
+
+    Each instrument's dates as a member are joined as one row, in the shuffle that its windows need anyway.
+    """
+    members = snapshots.where("included_flag AND snapshot_date IS NOT NULL").select("instrument_id", "snapshot_date")
+    memberships = packed_days(members, "snapshot_date").groupBy("instrument_id").agg(
+        F.expr("map_from_entries(collect_list(struct(day_block, day_bits))) AS member_days")
+    )
+    is_member = holds_day(F.try_element_at("member_days", day_block("trade_date")), "trade_date")
+    history = by_instrument(adjusted).join(memberships.hint("shuffle_hash"), "instrument_id")
+    featured = with_features(history.withColumn("is_member", is_member).drop("member_days"), spec)
+    return featured.where("is_member").drop("is_member").selectExpr("*", "trade_date AS snapshot_date")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from closebook.config import FeatureSpec
-from closebook.operators import bars, changes, validation
+from closebook.operators import bars, changes, features, validation
 from closebook.plans import builds, panel, staleness
 from closebook.queries import quality, research
 from closebook.sources import tables
@@ -149,3 +149,15 @@ def test_the_panel_joins_its_tables_without_broadcasting_one(spark, seeded, writ
     context = seeded({**stored, tables.READINESS: [readiness_row(day(0), True)]})
     assert values(panel.export_panel(context, "all", spec).panel, "adj_close", "volume") == [(7, 100)]
     assert len(join_keys(written_plans, "SortMergeJoin")) == 3
+
+
+def test_features_are_not_shuffled_again_to_pick_the_members(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    prices = [bar(n, day(at), adj_close=100.0 + at) for n in (1, 2) for at in range(80)]
+    places = [(1, day(5), True), (1, day(5), True), (1, day(6), False), (1, day(75), True), (1, None, True)]
+    stored = [dict(zip(("instrument_id", "snapshot_date", "included_flag"), place)) for place in places]
+    adjusted, universe = frame(session, tables.ADJUSTED_PRICES, prices), frame(session, tables.UNIVERSE, stored)
+    found = features.snapshot_features(adjusted, universe)
+    assert values(found, "snapshot_date", "ret_5d") == [(day(5), 105 / 100 - 1), (day(75), 175 / 170 - 1)]
+    assert plan_of(found).index("Window") < plan_of(found).index("Exchange")
