@@ -161,3 +161,12 @@ def test_features_are_not_shuffled_again_to_pick_the_members(spark):
     found = features.snapshot_features(adjusted, universe)
     assert values(found, "snapshot_date", "ret_5d") == [(day(5), 105 / 100 - 1), (day(75), 175 / 170 - 1)]
     assert plan_of(found).index("Window") < plan_of(found).index("Exchange")
+
+
+def test_a_rewrite_spells_out_folder_names_only_after_its_shuffle(spark, seeded, written_plans):
+    warehouse, table = seeded().warehouse, tables.ADJUSTED_PRICES
+    rows = frame(spark, table, [bar(n, day(at), asset_type="ETF") for n in range(50) for at in (0, 1, 40)])
+    stored = warehouse.publish(warehouse.prepare(table, rows, buckets=2))[table]
+    assert (stored.count(), len(stored.inputFiles())) == (150, 4)
+    (shuffled,) = re.findall(r"\) Exchange\nInput .*", written_plans[-1])
+    assert not re.search("year|month|bucket|true_asset_type", shuffled)
