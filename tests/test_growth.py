@@ -170,3 +170,19 @@ def test_a_rewrite_spells_out_folder_names_only_after_its_shuffle(spark, seeded,
     assert (stored.count(), len(stored.inputFiles())) == (150, 4)
     (shuffled,) = re.findall(r"\) Exchange\nInput .*", written_plans[-1])
     assert not re.search("year|month|bucket|true_asset_type", shuffled)
+
+
+@pytest.mark.parametrize("limit", [0, 50])
+def test_restating_a_long_history_shuffles_stored_rows_by_key_only_as_a_last_resort(
+    spark, seeded, written_plans, monkeypatch, limit
+):
+    monkeypatch.setattr("closebook.operators.relational.MAX_BROADCAST_KEYS", limit)
+    warehouse, table, dates = seeded().warehouse, bar_streams.CURRENT_BARS, [None, *map(day, range(150))]
+    old = {(n, when): 1 for n in (None, 1, 2) for when in dates}
+    sent = {(n, when): 2 for n in (None, 1) for when in dates[::2]}
+    for closes in (old, sent):
+        rows = [{**bar(n, day(0), close), "trade_date": when} for (n, when), close in closes.items()]
+        warehouse.upsert(table, frame(spark, table, rows), bars.BAR_KEY)
+    expected = [(*key, close) for key, close in (old | sent).items()]
+    assert values(warehouse.read(table), *bars.BAR_KEY, "close") == expected
+    assert bool(join_keys(written_plans, "SortMergeJoin")) == (limit == 0)
