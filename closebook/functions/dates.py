restate_reloaded_dates: read only the dates that are in question

Symptom: A rerun after a reload read whole histories of bars and snapshots to learn about a few dates, and read or copied snapshots that it then threw away.
Evidence: On 3.3M bars the profiler's event log shows 12.7M rows read to list built dates, 9.9M to look for stale rows on the loaded dates, 3.6M to see which queued dates traded, 19.8M for the two snapshot rebuilds, whose NOT IN and "rows that stay" filters never reached Parquet, and 2.7M for a universe copy that nothing used.
Fix: Let each of these reads prune: take snapshot dates from their folders, spell "other dates" as a list Parquet can skip by, look for stale rows once and on the changed dates only, read bars only for queued dates that are not open, skip replaced snapshot files by their footers, and drop the unused copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 5106 -> 4946 s, shuffle 11.29 -> 11.11 GB, spill 0.00 -> 0.00 GB, read 20.53 -> 13.57 GB, longest task 31 -> 41 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 22254 -> 19336 s, shuffle 74.20 -> 73.13 GB, spill 1.84 -> 1.79 GB, read 101.14 -> 68.40 GB, longest task 96 -> 93 s, peak JVM execution memory of a task 1745 -> 1745 MB; with hot keys, at 1 GB of input CPU 4519 -> 4048 s, shuffle 10.06 -> 9.87 GB, spill 0.00 -> 0.00 GB, read 18.81 -> 12.29 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -45,6 +45,19 @@ def on_dates(column: str, dates: Iterable[date | str]) -> Column:
     return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
 
 
+def off_dates(column: str, dates: Collection[date]) -> Column:
+    """The negation of :func:`on_dates`.
+
+    Parquet skips row groups by a long ``IN`` list but not by a ``NOT IN``, so the days between the dates are listed
+    instead, unless they outnumber them.
+    """
+    days = sorted(map(to_trade_date, dates))
+    if not days or (days[-1] - days[0]).days >= 2 * len(days):
+        return ~on_dates(column, days)
+    gaps = sorted(set(days_between(days[0], days[-1])).difference(days))
+    return ~in_range(column, days[0], days[-1]) | on_dates(column, gaps)
+
+
 def in_range(column: str, start: date | str | None, end: date | str | None) -> Column:
     """True where ``column`` lies in the inclusive range; a missing end is open."""
     first, last = checked_range(start, end)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from closebook.config import UniverseSpec
-from closebook.functions.dates import on_dates
+from closebook.functions.dates import off_dates, on_dates
 from closebook.operators import adjustment, bars, calendar, features, readiness, universe, validation
 from closebook.operators.instruments import todays_roster
 from closebook.operators.preflight import sync_preflight
@@ -79,8 +79,9 @@ def adjusted_history(
     stale = staleness.stale_rows(context, min(older), max(older)) if older else None
     behind = [] if stale is None else calendar.distinct_dates(stale.where("bar_is_stale"))
     behind += staleness.queued(context, staleness.LOADED)
-    is_fresh = on_dates("trade_date", sorted(set(built).difference(behind)))
-    return stored.where(is_fresh).select(*_SCREENED).union(_adjust(context, raw.where(~is_fresh)).select(*_SCREENED))
+    fresh = sorted(set(built).difference(behind))
+    kept = stored.where(on_dates("trade_date", fresh)).select(*_SCREENED)
+    return kept.union(_adjust(context, raw.where(off_dates("trade_date", fresh))).select(*_SCREENED))
 
 
 def validate(
@@ -122,10 +123,11 @@ def validate(
     return run
 
 
-def build_factors(context: JobContext, dates: Collection[date]) -> JobRun:
+def build_factors(context: JobContext, dates: Collection[date], *, readers_withheld: bool = False) -> JobRun:
     """Upserts the factors of the configured version by instrument and date. Keys that the dates lack stay.
 
-    A date whose corporate actions were not synced is built all the same, and only warns.
+    A date whose corporate actions were not synced is built all the same, and only warns. With ``readers_withheld`` the
+    caller has seen to :func:`~closebook.plans.staleness.before_rebuild`.
     """
     warehouse, version = context.warehouse, context.settings.adjustment.factor_version
     with context.booked(BUILD_FACTORS, dates) as run:
@@ -134,7 +136,8 @@ def build_factors(context: JobContext, dates: Collection[date]) -> JobRun:
         table, tally = tables.FACTORS, Tally(dates, summed="derived_from_event_count")
         with alongside(context.spark, lambda: _preflights(context, dates)) as preflights:
             if _has_rows(context, table, dates, version):
-                staleness.before_rebuild(context, dates)
+                if not readers_withheld:
+                    staleness.before_rebuild(context, dates)
                 run.written[table] = warehouse.upsert(table, rows, FACTOR_KEY, tally=tally)
             else:
                 run.written[table] = warehouse.replace(table, rows, dates, name=version, tally=tally)
@@ -150,16 +153,18 @@ def build_factors(context: JobContext, dates: Collection[date]) -> JobRun:
     return run
 
 
-def build_adjusted(context: JobContext, dates: Collection[date], *, from_events: bool = False) -> JobRun:
+def build_adjusted(
+    context: JobContext, dates: Collection[date], *, from_events: bool = False, readers_withheld: bool = False
+) -> JobRun:
     """Stores the dates' prices, adjusted with the stored factors of the configured version.
 
     A date without any such factor gets no rows and fails. With ``from_events`` the version's factors are worked out in
     the same pass instead, for callers that keep no factor table. A stale factor gives a stale bar; the dates that read
-    one, or read the stale bars replaced here, are withheld first.
+    one, or read the stale bars replaced here, are withheld first, unless the caller has those ``readers_withheld``.
     """
     warehouse, table, version = context.warehouse, tables.ADJUSTED_PRICES, context.settings.adjustment.factor_version
     with context.booked(BUILD_ADJUSTED, dates) as run:
-        if _has_rows(context, table, dates):
+        if not readers_withheld and _has_rows(context, table, dates):
             staleness.before_rebuild(context, dates)
         if from_events:
             adjusted = adjusted_on(context, dates)

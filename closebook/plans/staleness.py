@@ -15,6 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.dates import off_dates, on_dates
 from closebook.functions.event_types import affects_factor
 from closebook.operators import adjustment, freshness
 from closebook.operators.actions import dated_events
@@ -77,11 +78,14 @@ def settle(context: JobContext, dates: Collection[date], *causes: str) -> None:
         warehouse.retrying(RERUN_QUEUE, lambda: warehouse.replace(RERUN_QUEUE, no_rows, waiting, only=settled))
 
 
-def stale_rows(context: JobContext, start: date | None = None, end: date | None = None) -> DataFrame | None:
+def stale_rows(
+    context: JobContext, start: date | None = None, end: date | None = None, only: Collection[date] | None = None
+) -> DataFrame | None:
     """The keys in a range whose stored factor or adjusted bar is behind the stored events, or ``None`` without any.
 
     The columns are those of :func:`~closebook.operators.freshness.stale_keys`. One scan that shuffles no bars finds the
     instruments concerned, and only their buckets are compared row by row. The version ``as_known`` is never stale.
+    ``only`` narrows the range to some of its dates.
     """
     warehouse, version = context.warehouse, context.settings.adjustment.factor_version
     stores = {tables.FACTORS: freshness.factor_states, tables.ADJUSTED_PRICES: freshness.bar_states}
@@ -90,7 +94,8 @@ def stale_rows(context: JobContext, start: date | None = None, end: date | None
         return None
 
     def stored(read: Callable[[Table], DataFrame]) -> DataFrame:
-        return union_all(states(read(table), version) for table, states in stores.items())
+        rows = union_all(states(read(table), version) for table, states in stores.items())
+        return rows if only is None else rows.where(on_dates("trade_date", only))
 
     everything = stored(lambda table: warehouse.read(table, start, end))
     suspects = materialize(freshness.stale_instruments(everything, warehouse.read(tables.EVENTS)))
@@ -141,10 +146,16 @@ def backlog(context: JobContext) -> DataFrame:
 
 
 def built_dates(context: JobContext, start: date) -> list[date]:
-    """The dates from ``start`` on that have adjusted prices or a snapshot. No earlier month is opened."""
-    read = context.warehouse.read
-    found = [read(table, start).selectExpr(f"{table.sliced_by} AS trade_date") for table in _built_tables(context)]
-    return distinct_dates(union_all(found)) if found else []
+    """The dates from ``start`` on that have adjusted prices or a snapshot. No earlier month is opened.
+
+    The snapshots' folders tell most of them, and rows are read only for the others.
+    """
+    warehouse, built = context.warehouse, _built_tables(context)
+    if not built:
+        return []
+    filed = {day for table in built for day in warehouse.filed_dates(table, start)}
+    rows = union_all(warehouse.read(table, start).selectExpr(f"{table.sliced_by} AS trade_date") for table in built)
+    return sorted(filed.union(distinct_dates(rows.where(off_dates("trade_date", filed)))))
 
 
 def snapshots_reading(context: JobContext, changed: Collection[date]) -> list[date]:
@@ -167,9 +178,13 @@ def before_change(
     enqueue(context, LOOKBACK, dependent)
 
 
-def before_rebuild(context: JobContext, dates: Collection[date]) -> None:
-    """Withholds the readers of stale rows among the dates. Once those are rebuilt, nothing else would tell of them."""
-    withhold(context, outdated_dates(context, stale_rows(context, min(dates), max(dates))))
+def before_rebuild(context: JobContext, dates: Collection[date], *, between: bool = True) -> None:
+    """Withholds the readers of stale rows among the dates. Once those are rebuilt, nothing else would tell of them.
+
+    The days ``between`` the dates count too, which a caller that goes on to restate all prices can do without.
+    """
+    stale = stale_rows(context, min(dates), max(dates), only=None if between else dates)
+    withhold(context, outdated_dates(context, stale))
 
 
 def before_sync(context: JobContext, changed_events: DataFrame) -> DataFrame:

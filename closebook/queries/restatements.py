@@ -63,7 +63,8 @@ def rerun_restated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     context = sandbox(spark, data_dir)
     with context.batch("restate"):
         with alongside(spark, lambda: loads.parse_feed(context, ACTION_FEED)) as parsed:
-            old = _build_all(context)
+            _build_all(context)
+            old = _copied_snapshots(context)
         loads.sync_actions(context, parsed.result())
         rebuild.rerun_queued(context)
     return changes.snapshot_changes(old, _snapshots(context), context.settings.features)
@@ -79,14 +80,15 @@ def restate_reloaded_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     with context.batch("restate"):
         dates = builds.accountable_dates(context)
         builds.validate(context, dates)
-        old = _build_all(context)
+        _build_all(context)
+        old_features = stage(_snapshots(context).features, "features")
         builds.update_readiness(context, dates)
         old_notes = stage(notes("old_note"), "old-notes")
         loads.ingest_prices(context, loads.parse_feed(context, PRICE_FEED))
         loads.ingest_index(context, loads.parse_feed(context, INDEX_FEED))
         loaded = context.dates_frame(staleness.queued(context, staleness.LOADED))
         rebuild.rerun_queued(context)
-    counts = changes.feature_change_counts(old.features, _snapshots(context).features, context.settings.features)
+    counts = changes.feature_change_counts(old_features, _snapshots(context).features, context.settings.features)
     return (
         loaded.selectExpr("trade_date", f"'{staleness.LOADED}' AS cause")
         .join(counts, "trade_date", "full")
@@ -96,11 +98,14 @@ def restate_reloaded_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _build_all(context: JobContext) -> changes.Snapshots:
-    """Stores factors, adjusted prices and snapshots for all dates, and returns a copy of the snapshots."""
+def _build_all(context: JobContext) -> None:
+    """Stores factors, adjusted prices and snapshots for all dates."""
     dates = builds.traded_dates(context)
     builds.build_factors(context, dates)
     builds.build_snapshots(context, dates, builds.build_adjusted(context, dates).written[tables.ADJUSTED_PRICES])
+
+
+def _copied_snapshots(context: JobContext) -> changes.Snapshots:
     universe, features = _snapshots(context)
     copies = concurrently(context.spark, lambda: stage(universe, "universe"), lambda: stage(features, "features"))
     return changes.Snapshots(*copies)

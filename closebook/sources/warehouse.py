@@ -168,6 +168,17 @@ class Warehouse:
         """The folders here that may hold rows of these dates (of one name)."""
         return self._files.paths(f"{self._path(table)}/{Scope.of(table, dates, name).pattern()}")
 
+    def filed_dates(self, table: Table, start: date) -> set[date]:
+        """The dates from ``start`` on that have a file in a folder of their own here, and so are sure to have rows.
+
+        That takes no Spark job. It tells nothing of a table that is filed by month, or of rows still in the seed.
+        """
+        if table.sliced_by not in table.folders:
+            return set()
+        scope = Scope(table, start=start)
+        files = self._between_swaps(table, lambda: self._data_files(self._closed(scope, self._path(table))))
+        return {day for file in files for day in layout.folder_dates(table, file.rpartition("/")[0])}
+
     def lost_folders(self, table: Table, *, name: str | None = None) -> list[str]:
         """The folders (of one name) that were removed from outside, as paths below the table's root."""
         return self._between_swaps(table, lambda: self._lost(Scope.of(table, None, name)))
@@ -341,7 +352,9 @@ class Warehouse:
 
         seen = self._data_files(scope, rows)
         touched = self._holding(table, seen, chosen)
-        change = self._stage(scope, checked, touched, staying, seen=seen, notes=notes, tally=tally)
+        # In a date's own folder only another name with the same safe spelling can stay, which footers rule out.
+        may_stay = _has_other_name(table, name) if table.sliced_by in table.folders and only is None else "true"
+        change = self._stage(scope, checked, touched, staying, may_stay=may_stay, seen=seen, notes=notes, tally=tally)
         return self.publish(change)[table].where(chosen)
 
     def upsert(
@@ -462,6 +475,7 @@ class Warehouse:
         old_files: list[str],
         staying: Callable[[DataFrame], DataFrame] | None,
         *,
+        may_stay: Column | str = "true",
         seen: list[str] | None = None,
         buckets: int | None = None,
         notes: Sequence[str] = (),
@@ -469,7 +483,8 @@ class Warehouse:
     ) -> Staged:
         """Writes ``rows``, with the ``staying`` part of the old files and of the seed, beside the table.
 
-        ``seen`` lists all files of the scope, where the old ones are only some of them.
+        Of the old files only the rows that ``may_stay`` are read. ``seen`` lists all files of the scope, where the old
+        ones are only some of them.
         """
         table, marks, buckets = scope.table, self._marks(scope.table), buckets or self.buckets(scope.table)
         if staying:
@@ -479,7 +494,7 @@ class Warehouse:
         borrowed = self._borrowed(copying, marks) if staying else None
         copied = None if borrowed is None else copying
         change = Staged(scope, f"_swaps/{uuid.uuid4().hex}", old_files, typed, seen or old_files, copied, marks.copied)
-        stored = [self._load(table, self._path(table), old_files, {})] if staying and old_files else []
+        stored = [self._load(table, self._path(table), old_files, {}).where(may_stay)] if staying and old_files else []
         if borrowed is not None:
             stored.append(_filed_where(table, borrowed, buckets, copying.condition()))
         content = rows.withColumn("_is_new", F.lit(True))
@@ -611,6 +626,10 @@ def _has_name(table: Table, name: str | None) -> Column:
     return F.lit(True) if name is None else F.col(table.named_by) == name
 
 
+def _has_other_name(table: Table, name: str | None) -> Column:
+    return F.lit(False) if name is None else ~F.col(table.named_by).eqNullSafe(name)
+
+
 def _on_dates(table: Table, dates: Collection[date | None]) -> Column:
     dated = on_dates(table.sliced_by, sorted(filter(None, dates)))
     return dated | F.col(table.sliced_by).isNull() if None in dates else dated
