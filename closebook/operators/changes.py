@@ -77,7 +77,8 @@ def _where_unequal(column: str, *pairs: list[DataFrame]) -> list[list[DataFrame]
     terms = union_all(signed(rows, n, sign) for n, pair in enumerate(pairs) for rows, sign in zip(pair, (-1, 1)))
     balances = terms.groupBy(column).agg(F.expr("sum(rows) <> 0 OR sum(high) <> 0 OR sum(low) <> 0 AS differs"))
     unequal = materialize(balances.where("differs").select(column))
-    return [[narrowed(rows, unequal) for rows in pair] for pair in pairs]
+    count = unequal.count()
+    return [[narrowed(rows, unequal, count) for rows in pair] for pair in pairs]
 
 
 def _side_by_side(**sides: DataFrame) -> DataFrame:

@@ -101,8 +101,9 @@ def restate_reloaded_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def _build_all(context: JobContext) -> None:
     """Stores factors, adjusted prices and snapshots for all dates."""
     dates = builds.traded_dates(context)
-    builds.build_factors(context, dates)
-    builds.build_snapshots(context, dates, builds.build_adjusted(context, dates).written[tables.ADJUSTED_PRICES])
+    factor_run = builds.build_factors(context, dates)
+    adjusted = builds.build_adjusted(context, dates, factor_run=factor_run)
+    builds.build_snapshots(context, dates, adjusted.written[tables.ADJUSTED_PRICES])
 
 
 def _copied_snapshots(context: JobContext) -> changes.Snapshots:
