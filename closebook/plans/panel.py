@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.config import FeatureSpec
-from closebook.functions.dates import checked_range
+from closebook.functions.dates import checked_range, off_dates
 from closebook.operators.bars import current_bars
 from closebook.operators.calendar import distinct_dates
 from closebook.operators.relational import shuffled, union_all
@@ -67,7 +67,8 @@ def export_panel(
     grades = {row.trade_date: row for row in warehouse.read(tables.READINESS, *span).collect()}
     named = {feature_table: features.name, table: name, WITHHELD_DATES: name}
     known = union_all(warehouse.read(stored, *span, name=named[stored]).select("snapshot_date") for stored in named)
-    dates = sorted({*grades, *distinct_dates(known, "snapshot_date")})
+    ungraded = off_dates("snapshot_date", [day for day in grades if day]) | F.col("snapshot_date").isNull()
+    dates = sorted({*grades, *distinct_dates(known.where(ungraded), "snapshot_date")})
     ready = {day for day, grade in grades.items() if grade.research_ready}
     notes = {day: grades[day].status_note if day in grades else UNGRADED_NOTE for day in dates if day not in ready}
 

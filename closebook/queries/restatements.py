@@ -8,7 +8,7 @@ from closebook.operators import changes
 from closebook.operators.adjustment import AS_KNOWN_VERSION
 from closebook.operators.freshness import NOTICEABLE
 from closebook.plans import builds, loads, rebuild, staleness
-from closebook.plans.context import JobContext
+from closebook.plans.context import JobContext, JobRun
 from closebook.queries.inputs import sandbox
 from closebook.session import alongside, concurrently, stage
 from closebook.sources import tables
@@ -79,10 +79,9 @@ def restate_reloaded_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     with context.batch("restate"):
         dates = builds.accountable_dates(context)
-        builds.validate(context, dates)
-        _build_all(context)
+        runs = [builds.validate(context, dates), *_build_all(context)]
         old_features = stage(_snapshots(context).features, "features")
-        builds.update_readiness(context, dates)
+        builds.update_readiness(context, dates, runs=runs)
         old_notes = stage(notes("old_note"), "old-notes")
         loads.ingest_prices(context, loads.parse_feed(context, PRICE_FEED))
         loads.ingest_index(context, loads.parse_feed(context, INDEX_FEED))
@@ -98,12 +97,13 @@ def restate_reloaded_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _build_all(context: JobContext) -> None:
-    """Stores factors, adjusted prices and snapshots for all dates."""
+def _build_all(context: JobContext) -> list[JobRun]:
+    """Stores factors, adjusted prices and snapshots for all dates, and returns the runs of prices and features."""
     dates = builds.traded_dates(context)
-    factor_run = builds.build_factors(context, dates)
-    adjusted = builds.build_adjusted(context, dates, factor_run=factor_run)
-    builds.build_snapshots(context, dates, adjusted.written[tables.ADJUSTED_PRICES])
+    with staleness.building_prices(context):
+        factor_run = builds.build_factors(context, dates)
+        adjusted = builds.build_adjusted(context, dates, factor_run=factor_run)
+    return [adjusted, builds.build_snapshots(context, dates, adjusted.written[tables.ADJUSTED_PRICES])]
 
 
 def _copied_snapshots(context: JobContext) -> changes.Snapshots:
